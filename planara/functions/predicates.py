@@ -1,0 +1,102 @@
+"""Exact spatial predicates on points, edges and outlines. No tolerance is applied anywhere."""
+
+from collections.abc import Callable
+
+from planara.functions.boxes import Box
+from planara.functions.literals import Sql
+from planara.functions.orientation import side
+from planara.functions.outlines import edge_box
+
+EdgeTest = Callable[[Sql, Sql], Sql]
+
+
+def location(outline: Sql, x: Sql = "x", y: Sql = "y") -> Sql:
+    """Where a point lies in a polygon: true inside, false outside, null on a ring.
+
+    Each edge that a ray from the point to the right crosses flips the answer; an edge through the point voids it.
+    """
+    flip = f"""IF(
+        {x} < least(_edge.x1, _edge.x2),
+        {y} < _edge.y2,
+        array(false, NULL, {y} < _edge.y2)[int({side("_edge", x, y)}) + 1])"""
+    misses_edge = f"{y} < _edge.y1 OR {y} > _edge.y2 OR {x} > greatest(_edge.x1, _edge.x2)"
+    return f"""aggregate({outline}, false, (_inside, _chain) -> CASE
+        WHEN {y} < _chain.miny OR {y} > _chain.maxy OR {x} > _chain.maxx THEN _inside
+        WHEN {x} < _chain.minx THEN _inside != (_chain.chord.y1 <= {y} AND {y} < _chain.chord.y2)
+        ELSE aggregate(_chain.edges, _inside, (_odd, _edge) -> IF({misses_edge}, _odd, _odd != {flip})) END)"""
+
+
+def holds(outline: Sql, x: Sql = "x", y: Sql = "y") -> Sql:
+    """Whether a point lies inside a polygon or on one of its rings."""
+    return f"({location(outline, x, y)} IS NOT FALSE)"
+
+
+def holds_inside(outline: Sql, x: Sql = "x", y: Sql = "y") -> Sql:
+    """Whether a point lies inside a polygon and on none of its rings."""
+    return f"({location(outline, x, y)} IS TRUE)"
+
+
+def holds_any_start(polygon: Sql, other: Sql) -> Sql:
+    """Whether a polygon holds a chosen vertex of some ring or path of another outline.
+
+    If the two outlines do not meet, that vertex stands for its whole ring.
+    """
+    return f"exists({other}, _part_of -> _part_of.first AND {holds(polygon, '_part_of.chord.x1', '_part_of.chord.y1')})"
+
+
+def holds_every_start(polygon: Sql, other: Sql) -> Sql:
+    """Whether a polygon holds a chosen vertex of every ring or path of another outline."""
+    held = holds(polygon, "_part_of.chord.x1", "_part_of.chord.y1")
+    return f"forall({other}, _part_of -> NOT _part_of.first OR {held})"
+
+
+def _straddle(one: Sql, other: Sql, comparison: str) -> Sql:
+    """Whether the ends of each edge lie on different sides of the other edge."""
+    sides = " * ".join(side("_two.line", f"_two.ends.x{end}", f"_two.ends.y{end}") for end in (1, 2))
+    both_ways = f"array(struct({one} AS line, {other} AS ends), struct({other} AS line, {one} AS ends))"
+    return f"({edge_box(one).meets(edge_box(other))} AND forall({both_ways}, _two -> {sides} {comparison} 0))"
+
+
+def edges_meet(one: Sql, other: Sql) -> Sql:
+    """Whether two upward edges share a point. Either may have no length."""
+    return _straddle(one, other, "<=")
+
+
+def edges_cross(one: Sql, other: Sql) -> Sql:
+    """Whether two upward edges share exactly one point, and it is an end of neither."""
+    return _straddle(one, other, "<")
+
+
+def any_edge_pair(left: Sql, right: Sql, test: EdgeTest) -> Sql:
+    """Whether a test holds for an edge of one outline and an edge of another; only close edges are tried."""
+    left_box, right_box = Box.named("_left."), Box.named("_right.")
+    return f"""exists({left}, _left -> exists({right}, _right -> {left_box.meets(right_box)}
+        AND exists(_left.edges, _one -> {edge_box("_one").meets(right_box)}
+            AND exists(_right.edges, _other -> {test("_one", "_other")}))))"""
+
+
+def count_edge_pairs(left: Sql, right: Sql, test: EdgeTest) -> Sql:
+    """The number of pairs for which :func:`any_edge_pair` would hold."""
+    partners = f"size(filter(_right.edges, _other -> {test('_one', '_other')}))"
+    in_chains = f"aggregate(_left.edges, _so_far, (_count, _one) -> _count + {partners})"
+    near = Box.named("_left.").meets(Box.named("_right."))
+    return f"""aggregate({left}, 0L, (_total, _left) ->
+        aggregate({right}, _total, (_so_far, _right) -> IF({near}, {in_chains}, _so_far)))"""
+
+
+def outlines_meet(left: Sql, right: Sql) -> Sql:
+    """Whether two outlines share a point; what they enclose is not looked at."""
+    return any_edge_pair(left, right, edges_meet)
+
+
+def intersects(left: Sql, right: Sql, left_filled: bool = True, right_filled: bool = True) -> Sql:
+    """Whether two shapes share a point. A filled outline is a polygon; any other is a path."""
+    nestings = [
+        f"struct({outer} AS around, {inner} AS within)"
+        for outer, inner, filled in ((left, right, left_filled), (right, left, right_filled))
+        if filled
+    ]
+    if not nestings:
+        return outlines_meet(left, right)
+    nested = f"exists(array({', '.join(nestings)}), _nest -> {holds_any_start('_nest.around', '_nest.within')})"
+    return f"({nested} OR {outlines_meet(left, right)})"
