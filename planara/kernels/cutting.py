@@ -85,14 +85,14 @@ def _sorted_edges(shapes: tuple[pa.Array, ...]) -> _Edges:
 def _sweep(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Visit the pairs of edges that overlap in height.
 
-    Returns what a ray from each lower end crosses among the edges wholly to the right, and the remaining pairs
-    whose boxes meet, in both orders.
+    A ray starts just left of each edge's lower end. Returns what it crosses among the edge itself and the edges
+    wholly to its right, and the remaining pairs whose boxes meet, in both orders.
     """
     bottom, top = edges.low.imag.copy(), edges.high.imag.copy()
     west, east = np.minimum(edges.low.real, edges.high.real), np.maximum(edges.low.real, edges.high.real)
     following = np.arange(len(bottom)) + 1
     n_partners = np.searchsorted(edges.row + 1j * bottom, edges.row + 1j * top, "right") - following
-    crossed, subjects, others = np.zeros(len(bottom), np.int8), [], []
+    crossed, subjects, others = edges.shape * (bottom < top), [], []
     block_starts = np.flatnonzero(run_starts(np.cumsum(n_partners) // _PAIRS_AT_ONCE))
     for block in np.split(following - 1, block_starts[1:]):
         lower, upper = ranges(following[block], n_partners[block])

@@ -111,11 +111,12 @@ def _search(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     batches = measure(queries.groupBy("region").agg(*named(n_batches=f"ceil(count(*) / {batch_rows})")))
     dealt = lookup(queries, batches, ["region"]).selectExpr(*queries.columns, "pmod(xxhash64(query), n_batches) AS batch")
     copied = lookup(targets, batches, ["region"]).selectExpr("*", "explode(sequence(0L, n_batches - 1)) AS batch")
+    copied = copied.selectExpr("target", *(f"{name} AS target_{name}" for name in ("x", "y", "region", "batch")))
 
     def search(asked: pa.Table, candidates: pa.Table) -> pa.Table:
         candidates = candidates.sort_by("target")
         keys, places = candidates["target"].combine_chunks(), _positions(asked["x"], asked["y"])
-        find = nearest_finder(_positions(candidates["x"], candidates["y"]), k)
+        find = nearest_finder(_positions(candidates["target_x"], candidates["target_y"]), k)
         matches = []
         for some in np.array_split(places, len(asked) // _QUERIES_AT_ONCE + 1, axis=1):
             query, target, squared = find(some)
@@ -124,7 +125,8 @@ def _search(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
 
     match = StructType([StructField("target", targets.schema["target"].dataType)]).add("squared", "double")
     result = StructType([*queries.schema, StructField("matches", ArrayType(match))])
-    return dealt.groupBy("region", "batch").cogroup(copied.groupBy("region", "batch")).applyInArrow(search, result)
+    groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("target_region", "target_batch"))
+    return groups.applyInArrow(search, result)
 
 
 def _positions(x: pa.Array, y: pa.Array) -> np.ndarray:

@@ -29,7 +29,7 @@ _ADLER_MODULUS = 65521
 def save_png(pixels: DataFrame, canvas: Canvas, path: str) -> None:
     """Save ``px, py, argb`` as one file. Pixels without a row are transparent."""
     whole = Tiling(canvas, 1, 1)
-    save_png_tiles(whole.split(pixels), whole, lambda tile_x, tile_y: path)
+    save_png_tiles(whole.split(pixels.select("px", "py", "argb")), whole, lambda tile_x, tile_y: path)
 
 
 def save_png_tiles(tiles: DataFrame, tiling: Tiling, path_of: Callable[[int, int], str]) -> None:
