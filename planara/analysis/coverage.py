@@ -8,7 +8,7 @@ from planara.operators.candidates import index_both
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.joins import spatial_join
 from planara.operators.overlay import overlap_areas
-from planara.plans.staging import named
+from planara.plans.staging import named, union_all
 
 # Overlaps of at most this many square degrees are slivers between polygons that were meant to touch.
 SLIVER_AREA = 1e-10
@@ -36,7 +36,7 @@ def best_coverage(windows: DataFrame, probes: DataFrame) -> DataFrame:
 def levels_per_zone(windows: DataFrame, zones: DataFrame) -> DataFrame:
     """For each zone the number of windows it meets, and their distinct ``payloads`` as ascending text."""
     levels, zones = index_both(_by_level(windows), zones)
-    matches = spatial_join(levels, zones).unionByName(zones.cells.rows.select(*zones.attributes), allowMissingColumns=True)
+    matches = union_all([spatial_join(levels, zones), zones.attribute_rows()])
     payloads = "nullif(array_join(CAST(sort_array(collect_set(payload)) AS ARRAY<STRING>), ','), '')"
     return matches.groupBy(*zones.attributes).agg(*named(n_windows="coalesce(sum(n_copies), 0)", payloads=payloads))
 
@@ -60,7 +60,7 @@ def coverage_gaps(windows: DataFrame, districts: DataFrame, points: DataFrame) -
     held = spatial_join(districts, sites).distinct()
     counts = named(n_landmarks="coalesce(sum(n_copies), 0)", n_uncovered="sum(IF(NOT is_covered, n_copies, 0))")
     return (
-        held.unionByName(districts.cells.rows.select("district_id"), allowMissingColumns=True)
+        union_all([held, districts.attribute_rows()])
         .groupBy("district_id")
         .agg(*counts)
         .selectExpr("*", "try_divide(n_uncovered, n_landmarks) AS uncovered_share")

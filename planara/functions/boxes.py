@@ -44,9 +44,7 @@ class Box(NamedTuple):
     def grown(self, distance: float) -> "Box":
         """A box around all points whose computed distance from this one may be ``distance`` or less."""
         reach = double(distance * (1 + 1e-9))
-        return Box(
-            f"({self.minx} - {reach})", f"({self.miny} - {reach})", f"({self.maxx} + {reach})", f"({self.maxy} + {reach})"
-        )
+        return Box(*(f"({bound} {sign} {reach})" for bound, sign in zip(self, "--++"))) if distance else self
 
     def common(self, other: "Box") -> "Box":
         return Box(

@@ -1,6 +1,7 @@
 """Planar lengths, areas, centroids and distances, in the units of the coordinates."""
 
 from planara.functions.boxes import Box
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql, double
 from planara.functions.vertices import per_edge
 
@@ -13,10 +14,6 @@ def total(values: Sql) -> Sql:
     return f"aggregate({values}, 0D, (_total, _value) -> _total + _value)"
 
 
-def zero_below(value: Sql, smallest: float) -> Sql:
-    return f"IF({value} < {double(smallest)}, 0D, {value})"
-
-
 def squared_distance(x1: Sql, y1: Sql, x2: Sql, y2: Sql) -> Sql:
     return f"(({x1} - {x2}) * ({x1} - {x2}) + ({y1} - {y2}) * ({y1} - {y2}))"
 
@@ -50,22 +47,14 @@ def area_moments(rings: Sql = "rings") -> Sql:
         (_all, _one) -> struct(_all.area + _one.area AS area, _all.x + _one.x AS x, _all.y + _one.y AS y))"""
 
 
-def distance_to_edges(edges: Sql, x: Sql = "x", y: Sql = "y") -> Sql:
-    """The least distance from a point to any point of the edges; null without edges."""
-    along_x, along_y = "(_edge.x2 - _edge.x1)", "(_edge.y2 - _edge.y1)"
-    squared = f"""CASE
-        WHEN ({x} - _edge.x1) * {along_x} + ({y} - _edge.y1) * {along_y} <= 0
-            THEN {squared_distance(x, y, "_edge.x1", "_edge.y1")}
-        WHEN ({x} - _edge.x2) * {along_x} + ({y} - _edge.y2) * {along_y} >= 0
-            THEN {squared_distance(x, y, "_edge.x2", "_edge.y2")}
-        ELSE pow((({x} - _edge.x1) * {along_y} - ({y} - _edge.y1) * {along_x}) / hypot({along_x}, {along_y}), 2) END"""
-    return f"sqrt(array_min(transform({edges}, _edge -> {squared})))"
-
-
-def distance_to_outline(outline: Sql, limit: float, x: Sql = "x", y: Sql = "y") -> Sql:
-    """The distance from a point to an outline if it is at most ``limit``; otherwise larger than that, or null."""
-    near = f"filter({outline}, _chain -> {Box.named('_chain.').grown(limit).holds(x, y)})"
-    return distance_to_edges(f"flatten({near}.edges)", x, y)
+def distance_to_edge(edge: Edge, x: Sql = "x", y: Sql = "y") -> Sql:
+    """The least distance from a point to any point of an edge."""
+    x1, y1, x2, y2 = edge
+    along_x, along_y = f"({x2} - {x1})", f"({y2} - {y1})"
+    return f"""CASE
+        WHEN ({x} - {x1}) * {along_x} + ({y} - {y1}) * {along_y} <= 0 THEN sqrt({squared_distance(x, y, x1, y1)})
+        WHEN ({x} - {x2}) * {along_x} + ({y} - {y2}) * {along_y} >= 0 THEN sqrt({squared_distance(x, y, x2, y2)})
+        ELSE try_divide(abs(({x} - {x1}) * {along_y} - ({y} - {y1}) * {along_x}), sqrt({squared_distance(*edge)})) END"""
 
 
 def squared_gap(one: Box, other: Box) -> Sql:

@@ -2,24 +2,45 @@
 
 Double arithmetic settles nearly all cases. Where its error could change the sign, the determinant is summed
 again without error (Shewchuk, "Adaptive precision floating-point arithmetic and fast robust geometric
-predicates", 1997). The result is exact for coordinates that are 0 or between 1e-140 and 1e140 in magnitude.
+predicates", 1997). The result is exact for coordinates that are 0 or between 1e-100 and 1e100 in magnitude.
 """
 
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql, double
 
 _RELATIVE_ERROR = double(1e-15)
 _SPLITTER = double(2**27 + 1)
 
 
-def side(edge: Sql, x: Sql, y: Sql) -> Sql:
-    """1 if the point is left of the line through an edge (a struct of ``x1, y1, x2, y2``), -1 if right, else 0."""
-    x1, y1, x2, y2 = (f"{edge}.{field}" for field in ("x1", "y1", "x2", "y2"))
+def side(edge: Edge, x: Sql, y: Sql) -> Sql:
+    """1 if the point is left of the line through an edge, -1 if it is right, and 0 if it is on it."""
+    return f"nanvl({_quick_side(edge, x, y)}, {_exact_side(edge, x, y)})"
+
+
+def straddle(one: Edge, other: Edge) -> Sql:
+    """How two edges whose boxes meet lie to each other: -1 if they cross between their ends, 0 if they share a
+    point in any other way, and 1 if they share none."""
+    tests = [(line, *end) for line, ends in ((one, other), (other, one)) for end in ends.ends()]
+    combined = "greatest({} * {}, {} * {})".format
+    listed = ", ".join(f"struct({', '.join(line.columns())}, {x} AS x, {y} AS y)" for line, x, y in tests)
+    sides = f"transform(array({listed}), _test -> {_exact_side(Edge.named('_test.'), '_test.x', '_test.y')})"
+    exact = f"transform(array({sides}), _sides -> {combined(*(f'_sides[{n}]' for n in range(4)))})[0]"
+    return f"nanvl({combined(*(_quick_side(*test) for test in tests))}, {exact})"
+
+
+def _quick_side(edge: Edge, x: Sql, y: Sql) -> Sql:
+    """The side by double arithmetic, or NaN if that cannot be trusted."""
+    x1, y1, x2, y2 = edge
     first, second = f"({x2} - {x1}) * ({y} - {y1})", f"({y2} - {y1}) * ({x} - {x1})"
-    terms = _exact_products([x1, f"-{x1}", x2, f"-{x2}", x, f"-({x})"], [y2, y, y, y1, y1, y2])
     return f"""CASE
         WHEN abs({first} - {second}) >= {_RELATIVE_ERROR} * abs({first}) THEN sign({first} - {second})
         WHEN {x} = {x2} AND {y} = {y2} THEN 0D
-        ELSE {_sign_of_sum(terms)} END"""
+        ELSE double('NaN') END"""
+
+
+def _exact_side(edge: Edge, x: Sql, y: Sql) -> Sql:
+    x1, y1, x2, y2 = edge
+    return _sign_of_sum(_exact_products([x1, f"-({x1})", x2, f"-({x2})", x, f"-({x})"], [y2, y, y, y1, y1, y2]))
 
 
 def _halves(value: Sql) -> tuple[Sql, Sql]:

@@ -1,59 +1,59 @@
 """Outlines: the edges of a shape, arranged so that a test need not look at all of them.
 
-An outline is an array of chains. A chain holds a run of consecutive ``edges``, the box around them, the ``chord``
-from its first vertex to its last, and whether it is the ``first`` chain of its ring. Every edge is stored with
-its lower end first (its left end if it is level).
-
-Outside its box, a chain divides the plane exactly as its chord does. So a test opens only the chains near the
-place that it asks about, and costs about the square root of the number of vertices.
+An outline is an array of chains. A chain is a run of consecutive vertices ``xs, ys`` with the box around them and
+the number of the ring or path (``line``) that it belongs to. Tests open only the chains near the place they ask
+about, so their cost grows with about the square root of the number of vertices.
 """
 
 from planara.functions.boxes import Box
-from planara.functions.literals import Sql
-from planara.functions.vertices import per_edge
+from planara.functions.literals import Sql, double
 
 _SHORTEST_CHAIN = 16
 
+# To the right of every shape.
+FAR_RIGHT = double(1e100)
 
-def upward_edge(one_end: Sql, other_end: Sql) -> Sql:
-    """The edge between two vertices, lower end first."""
-
-    def edge(start: Sql, end: Sql) -> Sql:
-        return f"struct({start}.x AS x1, {start}.y AS y1, {end}.x AS x2, {end}.y AS y2)"
-
-    rises = f"IF({one_end}.y = {other_end}.y, {one_end}.x <= {other_end}.x, {one_end}.y < {other_end}.y)"
-    return f"IF({rises}, {edge(one_end, other_end)}, {edge(other_end, one_end)})"
 
+def _chain(box: Box, line: Sql, xs: Sql, ys: Sql, is_ray: bool = False) -> Sql:
+    return f"struct({', '.join(box.columns())}, {line} AS line, {is_ray} AS is_ray, {xs} AS xs, {ys} AS ys)"
 
-def edge_box(edge: Sql) -> Box:
-    """The box around an upward edge."""
-    return Box(f"least({edge}.x1, {edge}.x2)", f"{edge}.y1", f"greatest({edge}.x1, {edge}.x2)", f"{edge}.y2")
 
-
-def box_edges(box: Box) -> Sql:
-    """The four sides of a box as upward edges."""
-    west, south, east, north = box
-    sides = [(west, south, east, south), (west, north, east, north), (west, south, west, north), (east, south, east, north)]
-    return f"array({', '.join('struct({} AS x1, {} AS y1, {} AS x2, {} AS y2)'.format(*side) for side in sides)})"
+def _ray(x: Sql, y: Sql, line: Sql) -> Sql:
+    return _chain(Box(x, y, FAR_RIGHT, y), line, f"array({x}, {FAR_RIGHT})", f"array({y}, {y})", is_ray=True)
 
 
 def outline(lines: Sql) -> Sql:
     """The outline of an array of rings or paths."""
     length = f"greatest({_SHORTEST_CHAIN}, int(sqrt(size(_line))))"
-    runs = f"transform(sequence(1, size(_line) - 1, {length}), _start -> slice(_line, _start, {length} + 1))"
-    chain = f"""struct(
-        {", ".join(Box.around("_run").columns())},
-        _number = 0 AS first,
-        {upward_edge("_run[0]", "element_at(_run, -1)")} AS chord,
-        {per_edge("_run", upward_edge("_from", "_to"))} AS edges)"""
-    return f"flatten(transform({lines}, _line -> transform({runs}, (_run, _number) -> {chain})))"
+    slices = f"transform(sequence(1, size(_line) - 1, {length}), _start -> slice(_line, _start, {length} + 1))"
+    runs = f"transform({slices}, _slice -> struct(_slice.x AS x, _slice.y AS y))"
+    chain = _chain(Box.around("_run"), "_number", "_run.x", "_run.y")
+    return f"flatten(transform({lines}, (_line, _number) -> transform({runs}, _run -> {chain})))"
+
+
+def rays(lines: Sql) -> Sql:
+    """For each ring or path, a chain from its first vertex far to the right.
+
+    The edges of a polygon that such a ray crosses tell whether the vertex is inside that polygon.
+    """
+    return f"transform({lines}, (_line, _number) -> {_ray('_line[0].x', '_line[0].y', '_number')})"
+
+
+def box_outline(box: Box) -> Sql:
+    west, south, east, north = box
+    xs, ys = f"array({west}, {east}, {east}, {west}, {west})", f"array({south}, {south}, {north}, {north}, {south})"
+    return f"array({_chain(box, '0', xs, ys)})"
+
 
+def box_rays(box: Box) -> Sql:
+    return f"array({_ray(box.minx, box.miny, '0')})"
 
-def all_edges(chains: Sql) -> Sql:
-    return f"flatten({chains}.edges)"
 
+def runs_near(chains: Sql, box: Box) -> Sql:
+    """The runs ``xs, ys`` of a coarser shape that equals the given one within a box.
 
-def edges_near(chains: Sql, box: Box) -> Sql:
-    """The edges of a coarser shape that equals the given one within a box: far chains shrink to their chords."""
-    near = Box.named("_chain.").meets(box)
-    return f"flatten(transform({chains}, _chain -> IF({near}, _chain.edges, array(_chain.chord))))"
+    Outside its own box a chain divides the plane just as its chord does, so far chains shrink to their two ends.
+    """
+    chord = ", ".join(f"array(_chain.{axis}[0], element_at(_chain.{axis}, -1)) AS {axis}" for axis in ("xs", "ys"))
+    whole = "_chain.xs AS xs, _chain.ys AS ys"
+    return f"transform({chains}, _chain -> IF({Box.named('_chain.').meets(box)}, struct({whole}), struct({chord})))"

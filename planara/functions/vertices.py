@@ -1,5 +1,6 @@
 """Arrays of vertices: rings and paths."""
 
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql
 
 
@@ -17,7 +18,7 @@ def per_edge(vertices: Sql, value: Sql) -> Sql:
 
 def edges(vertices: Sql) -> Sql:
     """The edges in written order, each a struct of ``x1, y1, x2, y2``."""
-    return per_edge(vertices, "struct(_from.x AS x1, _from.y AS y1, _to.x AS x2, _to.y AS y2)")
+    return per_edge(vertices, Edge.between("_from", "_to").struct())
 
 
 def without_repeats(vertices: Sql) -> Sql:

@@ -1,12 +1,14 @@
 """Bringing text files into tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.functions.vertices import vertex_count
 from planara.geometry import Kind, kind_of
 from planara.operators.collections import as_polygons, combine, keep, to_wkt
+from planara.plans.staging import together
 from planara.sinks.tables import write_table
 from planara.sources.loading import Input, reporting_loader
 
@@ -56,5 +58,6 @@ def _write_combined(
     spark: SparkSession, inputs: Inputs, output: str, table: str, convert: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     with reporting_loader(spark, output) as load:
-        parts = {name: convert(as_polygons(load(source, layout, name))) for name, (source, layout) in inputs.items()}
+        loaded = together(spark, *(partial(load, source, layout, name) for name, (source, layout) in inputs.items()))
+        parts = {name: convert(as_polygons(shapes)) for name, shapes in zip(inputs, loaded)}
         return write_table(combine(parts), f"{output}/{table}")

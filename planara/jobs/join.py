@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from planara.operators.aggregation import list_matches
 from planara.operators.collections import keep, to_wkt
 from planara.operators.joins import Predicate, spatial_join
-from planara.plans.staging import named, stage, together
+from planara.plans.staging import named, together
 from planara.sinks.tables import write_table
 from planara.sources.loading import Input, reporting_loader
 
@@ -39,9 +40,11 @@ def join_files(
     and ``counts`` the number of objects of each matched window.
     """
     with reporting_loader(spark, output) as load:
-        windows, objects = load(windows, window_layout, "windows"), load(objects, object_layout, "objects")
+        windows, objects = together(
+            spark, partial(load, windows, window_layout, "windows"), partial(load, objects, object_layout, "objects")
+        )
         details = [name for name in ("piece", "payload") if name in windows.columns]
-        windows = stage(keep(windows, "line_id AS window_id", *details))
+        windows = keep(windows, "line_id AS window_id", *details)
         _, pairs = together(
             spark,
             lambda: write_table(to_wkt(windows), f"{output}/windows"),

@@ -118,8 +118,11 @@ def choropleth(
 ) -> DataFrame:
     """Fill each window by the number of objects it meets, and lay the outlines of windows or objects on top."""
     with reporting_loader(spark, output) as load:
-        windows, objects = load(windows, window_layout, "windows"), load(objects, object_layout, "objects")
-        windows, objects = together(spark, lambda: stage(collapse_copies(windows)), lambda: stage(collapse_copies(objects)))
+        windows, objects = together(
+            spark,
+            lambda: stage(collapse_copies(load(windows, window_layout, "windows"))),
+            lambda: stage(collapse_copies(load(objects, object_layout, "objects"))),
+        )
 
     def fills() -> DataFrame:
         matches = spatial_join(keep(windows, "fingerprint"), keep(objects, "n_copies"))

@@ -3,14 +3,14 @@
 import json
 import logging
 from collections.abc import Callable
-from functools import cache, partial, reduce
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
 from planara.jobs import maps
-from planara.plans.staging import stage, together
+from planara.plans.staging import together, union_all
 from planara.raster.canvas import DOUBLE_SCREEN, SCREEN, Canvas
 from planara.sources.loading import Input, reporting_loader
 
@@ -51,7 +51,7 @@ def map_suite(
     record("running")
     with reporting_loader(spark, output) as load:
         inputs = {"polygons": polygons, "rectangles": rectangles, "points": points}
-        steps = _steps(spark, cache(lambda layout: stage(load(inputs[layout], layout))), cells, granules)
+        steps = _steps(spark, cache(lambda layout: load(inputs[layout], layout)), cells, granules)
         for number, step in enumerate(steps, 1):
             try:
                 summaries.append(_summary(number, step, step.render(f"{output}/{step.name}")))
@@ -60,7 +60,7 @@ def map_suite(
                 raise MapFailed(f"map {number}, {step.name}, failed") from error
             finished.append(step.name)
     record("succeeded")
-    return reduce(DataFrame.unionByName, summaries)
+    return union_all(summaries)
 
 
 def _steps(spark: SparkSession, loaded: Callable[[str], DataFrame], cells: DataFrame, granules: DataFrame) -> list[_Step]:

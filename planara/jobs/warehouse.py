@@ -12,7 +12,7 @@ from planara.operators.collections import collapse_copies, keep
 from planara.operators.joins import spatial_join
 from planara.operators.validity import repair_shapes
 from planara.plans.skew import top_per_group
-from planara.plans.staging import named, stage, together
+from planara.plans.staging import named, stage, together, union_all
 from planara.sinks.incremental import MergedTable
 from planara.sinks.tables import write_table
 from planara.sources.wkt import from_wkt
@@ -95,5 +95,5 @@ def _count_points(shapes: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``n_points`` of each shape with good WKT. A point in two of its pieces counts once."""
     pieces = index_shapes(keep(from_wkt(shapes), "shape_id"))
     held = spatial_join(pieces, sites).distinct()
-    every_shape = held.unionByName(pieces.cells.rows.select("shape_id"), allowMissingColumns=True)
+    every_shape = union_all([held, pieces.attribute_rows()])
     return every_shape.groupBy("shape_id").agg(*named(n_points="coalesce(sum(n_copies), 0)"))

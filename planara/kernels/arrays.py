@@ -1,16 +1,41 @@
 """Ragged arrays: between Arrow lists and flat NumPy arrays with the row that each item belongs to."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Segments(NamedTuple):
+    """Directed segments, each with the row that it belongs to."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Segments":
+        return Segments(*(values[chosen] for values in self))
+
+
 def unpack(lists: pa.Array, *corners: tuple[str, str]) -> tuple[np.ndarray, ...]:
     """The row of each struct in an array of lists, and one position for each named pair of its fields."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     items = lists.flatten()
     positions = (items.field(x).to_numpy() + 1j * items.field(y).to_numpy() for x, y in corners)
-    return np.repeat(np.arange(len(lists)), lengths), *positions
+    return _owners(lists), *positions
+
+
+def unpack_edges(outlines: pa.Array) -> Segments:
+    """The edges in an array of lists of runs, which are structs of ``xs`` and ``ys``."""
+    runs = outlines.flatten()
+    run = _owners(runs.field("xs"))
+    vertices = runs.field("xs").flatten().to_numpy() + 1j * runs.field("ys").flatten().to_numpy()
+    starts = np.flatnonzero(run[:-1] == run[1:])
+    return Segments(_owners(outlines)[run[starts]], vertices[starts], vertices[starts + 1])
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from planara.kernels.arrays import ranges, run_starts, unpack
+from planara.kernels.arrays import Segments, ranges, run_starts, sums, unpack_edges
 from planara.kernels.exact import crossing, side
 
 FIRST, SECOND, BOTH = 1, 2, 3
@@ -37,6 +37,12 @@ class Stretches(NamedTuple):
     def held_by(self) -> np.ndarray:
         return self.left | self.right | self.along
 
+    def border_of(self, shapes: int) -> Segments:
+        """The stretches that have just these shapes on one side only, directed so that this side is the left."""
+        upward = self.left == shapes
+        start, end = np.where(upward, self.start, self.end), np.where(upward, self.end, self.start)
+        return Segments(self.row, start, end).take(self.leading & (upward != (self.right == shapes)) & (start != end))
+
 
 class _Edges(NamedTuple):
     row: np.ndarray
@@ -59,7 +65,12 @@ class _Events(NamedTuple):
 
 
 def cut(*shapes: pa.Array) -> Stretches:
-    """The stretches of each row's one or two lists of upward edges. Equal edges of a row are reported once.
+    """The stretches of each row's one or two shapes, which are given as lists of runs."""
+    return cut_segments(*map(unpack_edges, shapes))
+
+
+def cut_segments(*shapes: Segments) -> Stretches:
+    """The stretches of each row's one or two shapes. Equal edges of a row are reported once.
 
     The first and last stretch of an edge are kept even if rounding leaves them without length.
     """
@@ -67,14 +78,34 @@ def cut(*shapes: pa.Array) -> Stretches:
     left_at_low, subject, other = _sweep(edges)
     is_subject = run_starts(edges.row, edges.low, edges.high)
     subjects = np.flatnonzero(is_subject)
-    opening = _Events(subjects, edges.low[subjects], _AT_LOW_END)
     contacts = _contacts(edges, subject[is_subject[subject]], other[is_subject[subject]], left_at_low)
-    own = _overlaps(edges, subjects, subjects)
-    return _stretches(edges, [opening._replace(flips=left_at_low[subjects]), *own, *contacts])
+    opening, closing = _overlaps(edges, subjects, subjects)
+    return _stretches(edges, [opening._replace(flips=left_at_low[subjects]), closing, *contacts])
+
+
+def holds_lone_points(polygons: pa.Array, shapes: pa.Array) -> np.ndarray:
+    """Whether each polygon holds all edges of its shape that have no length, which :func:`cut` leaves out."""
+    point_row, points, ends = _upward(unpack_edges(shapes))
+    point_row, points = point_row[points == ends], points[points == ends]
+    row, low, high = _upward(unpack_edges(polygons))
+    first = np.searchsorted(row, point_row)
+    tested, edge = ranges(first, np.searchsorted(row, point_row, "right") - first)
+    point, low, high = points[tested], low[edge], high[edge]
+    sides = side(low, high, point)
+    on_edge = (sides == 0) & ~_is_lower(point, low) & ~_is_lower(high, point)
+    crossed = (sides > 0) & (low.imag <= point.imag) & (point.imag < high.imag)
+    held = (sums(tested, on_edge, len(points)) > 0) | (sums(tested, crossed, len(points)) % 2 == 1)
+    return sums(point_row, ~held, len(polygons)) == 0
 
 
-def _sorted_edges(shapes: tuple[pa.Array, ...]) -> _Edges:
-    unpacked = [unpack(edges, ("x1", "y1"), ("x2", "y2")) for edges in shapes]
+def _upward(edges: Segments) -> Segments:
+    row, start, end = edges
+    rises = _is_lower(start, end)
+    return Segments(row, np.where(rises, start, end), np.where(rises, end, start))
+
+
+def _sorted_edges(shapes: tuple[Segments, ...]) -> _Edges:
+    unpacked = list(map(_upward, shapes))
     row, low, high = (np.concatenate(parts) for parts in zip(*unpacked))
     shape = np.repeat(np.array([FIRST, SECOND][: len(shapes)], np.int8), [len(part[0]) for part in unpacked])
     order = np.lexsort((high.real, high.imag, low.real, low.imag, row))
@@ -118,7 +149,8 @@ def _contacts(edges: _Edges, subject: np.ndarray, other: np.ndarray, left_at_low
     in_line = (side_a == 0) & (side_b == 0)
     overlaps = _overlaps(edges, subject[in_line], other[in_line])
 
-    subject, other, a, b, c, d = (values[side_a * side_b < 0] for values in (subject, other, a, b, c, d))
+    parted = np.flatnonzero(side_a * side_b < 0)
+    subject, other, a, b, c, d = (values[parted] for values in (subject, other, a, b, c, d))
     side_c, side_d = side(a, b, c), side(a, b, d)
     position = np.where(side_c == 0, c, d)
     through, meets = side_c * side_d < 0, side_c * side_d <= 0
@@ -133,7 +165,8 @@ def _overlaps(edges: _Edges, subject: np.ndarray, other: np.ndarray) -> list[_Ev
     low, high = edges.low[subject], edges.high[subject]
     start = np.where(_is_lower(low, edges.low[other]), edges.low[other], low)
     end = np.where(_is_lower(edges.high[other], high), edges.high[other], high)
-    subject, other, low, high, start, end = (v[_is_lower(start, end)] for v in (subject, other, low, high, start, end))
+    overlap = np.flatnonzero(_is_lower(start, end))
+    subject, other, low, high, start, end = (values[overlap] for values in (subject, other, low, high, start, end))
     counts = np.array([edges.shape[other] == FIRST, edges.shape[other] == SECOND, other < subject], np.int8)
     return [
         _Events(subject, start, np.where(start == low, _AT_LOW_END, _BETWEEN_ENDS), 0, *counts),
@@ -145,11 +178,19 @@ def _is_lower(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(one.imag == other.imag, one.real < other.real, one.imag < other.imag)
 
 
+def _order_along_edges(edges: _Edges, events: _Events) -> np.ndarray:
+    """Most events are at an end of their edge, so only the others need to be sorted by position."""
+    order, between = np.arange(len(events.edge)), np.flatnonzero(events.place == _BETWEEN_ENDS)
+    edge, position = events.edge[between], events.position[between]
+    heading = np.where(edges.high[edge].real < edges.low[edge].real, -1, 1)
+    order[between] = between[np.lexsort((position.real * heading, position.imag))]
+    return order[np.argsort((3 * events.edge + events.place)[order], kind="stable")]
+
+
 def _stretches(edges: _Edges, batches: list[_Events]) -> Stretches:
     """Put the events in order along each edge and add up their effects."""
     events = _Events(*(np.concatenate(field) for field in zip(*(np.broadcast_arrays(*batch) for batch in batches))))
-    heading = np.where(edges.high.real < edges.low.real, -1, 1)[events.edge]
-    order = np.lexsort((events.place, events.position.real * heading, events.position.imag, events.edge))
+    order = _order_along_edges(edges, events)
     events = _Events(*(field[order] for field in events))
 
     opens_edge = run_starts(events.edge)

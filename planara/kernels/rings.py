@@ -2,62 +2,109 @@
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from planara.kernels.arrays import cross, pack, ranges, run_starts, structs, sums
+from planara.kernels.arrays import Segments, cross, pack, ranges, run_starts, structs, sums
+from planara.kernels.cutting import FIRST, SECOND, cut_segments
 from planara.kernels.exact import side
 
 REGION_TYPE = "struct<polygons: array<array<array<struct<x: double, y: double>>>>, area: double>"
 
+_MOST_RECUTS = 10
+_ANGLE_ERROR = 1e-12
 
-def trace(row: np.ndarray, start: np.ndarray, end: np.ndarray, n_rows: int) -> pa.StructArray:
-    """The ``polygons`` and ``area`` of each row, from segments that have the region on their left.
 
-    Segments may meet only at their ends. No ring touches itself, and vertices within a straight run are left out.
-    """
-    order = np.lexsort((np.angle(end - start), start.imag, start.real, row))
-    row, start, end = (values[order[start[order] != end[order]]] for values in (row, start, end))
-    opens_node = run_starts(row, start)
-    loops = list(_loops(_successors(row, start, end, opens_node).tolist(), np.cumsum(opens_node).tolist()))
+class _Rings(NamedTuple):
+    """The ``edges`` of all rings in order, the ``ring`` of each edge, and the ``first`` and ``last`` edge of each ring."""
 
-    sizes = np.array([len(loop) for loop in loops], int)
-    walk = np.fromiter(chain.from_iterable(loops), int)
-    ring, first = np.repeat(np.arange(len(loops)), sizes), np.cumsum(sizes) - sizes
-    here, ahead, origin, ring_row = start[walk], end[walk], start[walk[first]][ring], row[walk[first]]
-    area = sums(ring, cross(here - origin, ahead - origin) / 2, len(loops))
+    edges: Segments
+    ring: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def edges_of(self, ring: int) -> Segments:
+        return self.edges.take(np.arange(self.first[ring], self.last[ring] + 1))
 
-    behind = np.roll(here, 1)
-    behind[first] = here[first + sizes - 1]
-    is_corner = side(behind, ahead, here) != 0
-    corners, n_corners = here[is_corner], np.bincount(ring[is_corner], minlength=len(loops))
-    area[n_corners < 3] = 0
-    shell = _shells(ring_row, area, here, ahead, first, sizes)
 
-    kept = np.lexsort((area < 0, shell))
+def trace(border: Segments, n_rows: int) -> pa.StructArray:
+    """The ``polygons`` and ``area`` of each row, from segments that have the region on their left.
+
+    No ring touches itself, and vertices within a straight run are left out.
+    """
+    rings = _rings(_untangled(border))
+    (row, here, ahead), ring, first, last = rings
+    behind = np.roll(here, 1)
+    behind[first] = here[last]
+    turns = side(behind, here, ahead)
+    # A ring turns at its leftmost vertex the way it runs as a whole: to the left around a shell.
+    sense = turns[np.lexsort((here.imag, here.real, ring))[first]]
+    size = np.abs(sums(ring, cross(here - here[first][ring], ahead - here[first][ring]) / 2, len(first)))
+    shell = _shells(rings, sense, size)
+
+    kept = np.lexsort((sense < 0, shell))
     kept = kept[shell[kept] >= 0]
+    n_corners = np.bincount(ring[turns != 0], minlength=len(first))
     owner, step = ranges(np.zeros(len(kept), int), n_corners[kept] + 1)
-    vertices = corners[(np.cumsum(n_corners) - n_corners)[kept][owner] + step % n_corners[kept][owner]]
+    vertices = here[turns != 0][(np.cumsum(n_corners) - n_corners)[kept][owner] + step % n_corners[kept][owner]]
     closed = pack(structs(x=vertices.real, y=vertices.imag), owner, len(kept))
-    is_shell = area[kept] > 0
+    is_shell, row = sense[kept] > 0, row[first[kept]]
     polygons = pack(closed, np.cumsum(is_shell) - 1, is_shell.sum())
-    return structs(
-        polygons=pack(polygons, ring_row[kept[is_shell]], n_rows), area=sums(ring_row[kept], area[kept], n_rows)
-    )
-
-
-def _successors(row: np.ndarray, start: np.ndarray, end: np.ndarray, opens_node: np.ndarray) -> np.ndarray:
-    """For each segment, the one that turns most to the left at its end. Segments come sorted by start and angle."""
-    backward = np.angle(start - end)
-    arriving = np.lexsort((backward, end.imag, end.real, row))
-    node = np.cumsum(opens_node) - 1
-    first, degree = np.flatnonzero(opens_node)[node], np.bincount(node)[node]
-    # Arriving and leaving segments alternate around a node, so only the phase is to be found.
-    arrives_first = backward[arriving[first]] < np.angle(end - start)[first]
+    return structs(polygons=pack(polygons, row[is_shell], n_rows), area=sums(row, (sense * size)[kept], n_rows))
+
+
+def _untangled(border: Segments) -> Segments:
+    """The border with segments that meet only at their ends.
+
+    Moving a crossing to the nearest doubles bends a slanted edge by a last digit, which can carry it over a vertex
+    close by. Such rows are cut again until nothing changes.
+    """
+    along, settled = border.end - border.start, []
+    doubtful = border.row[(along.real != 0) & (along.imag != 0)]
+    for _ in range(_MOST_RECUTS):
+        if not len(doubtful):
+            break
+        is_doubtful = np.isin(border.row, doubtful)
+        settled.append(border.take(~is_doubtful))
+        stretches = cut_segments(border.take(is_doubtful))
+        border, doubtful = stretches.border_of(FIRST), stretches.row[stretches.start != stretches.edge_low]
+    return Segments(*map(np.concatenate, zip(border, *settled)))
+
+
+def _rings(border: Segments) -> _Rings:
+    """Go on from each segment with the one that turns most to the left."""
+    row, start, end = border
+    leaving, arriving = _around_nodes(border), _around_nodes(Segments(row, end, start))
+    node = np.cumsum(run_starts(row[leaving], start[leaving])) - 1
+    first, degree = np.searchsorted(node, node), np.bincount(node)[node]
+    # Arriving and leaving segments alternate around a node, so it is enough to know which kind comes first.
+    arrives_first = _precedes(start[leaving], start[arriving[first]], end[leaving[first]])
     successors = np.empty(len(row), int)
-    successors[arriving] = first + (np.arange(len(row)) - first - arrives_first) % degree
-    return successors
+    successors[np.argsort(leaving)[arriving]] = first + (np.arange(len(row)) - first - arrives_first) % degree
+
+    loops = list(_loops(successors.tolist(), node.tolist()))
+    sizes = np.array([len(loop) for loop in loops], int)
+    edges = border.take(leaving[np.fromiter(chain.from_iterable(loops), int)])
+    return _Rings(edges, np.repeat(np.arange(len(loops)), sizes), np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1)
+
+
+def _around_nodes(spokes: Segments) -> np.ndarray:
+    """The order of segments by row, by start, and then counterclockwise."""
+    row, hub, tip = spokes
+    order = np.lexsort((np.angle(tip - hub), hub.imag, hub.real, row))
+    later = np.flatnonzero(~run_starts(row[order], hub[order]))
+    while len(misplaced := later[_precedes(hub[order[later]], tip[order[later]], tip[order[later - 1]])]):
+        swapped = misplaced[np.diff(misplaced, prepend=-2) > 1]
+        order[swapped], order[swapped - 1] = order[swapped - 1], order[swapped]
+    return order
+
+
+def _precedes(hub: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether one point has a smaller angle than another, as seen from a hub."""
+    gap = np.angle(other - hub) - np.angle(one - hub)
+    return np.where(np.abs(gap) < _ANGLE_ERROR, side(hub, one, other), gap) > 0
 
 
 def _loops(successors: list[int], start_nodes: list[int]) -> Iterator[list[int]]:
@@ -76,26 +123,20 @@ def _loops(successors: list[int], start_nodes: list[int]) -> Iterator[list[int]]
                     del passed[start_nodes[walk.pop()]]
 
 
-def _shells(
-    row: np.ndarray, area: np.ndarray, here: np.ndarray, ahead: np.ndarray, first: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
+def _shells(rings: _Rings, sense: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The shell of each ring: itself if it runs counterclockwise, else the smallest shell around it, else -1."""
-    shell = np.where(area > 0, np.arange(len(area)), -1)
-    holes = np.flatnonzero(area < 0)
+    shell, holes = np.where(sense > 0, np.arange(len(sense)), -1), np.flatnonzero(sense < 0)
     if not len(holes):
         return shell
-    west, east = np.minimum.reduceat(here.real, first), np.maximum.reduceat(here.real, first)
-    south, north = np.minimum.reduceat(here.imag, first), np.maximum.reduceat(here.imag, first)
+    row, vertices = rings.edges.row[rings.first], rings.edges.start
+    reach = np.maximum.reduceat([vertices.real, vertices.imag, -vertices.real, -vertices.imag], rings.first, axis=1)
 
-    def surrounds(ring: int, point: complex) -> bool:
-        span = slice(first[ring], first[ring] + sizes[ring])
-        return abs(np.angle((ahead[span] - point) * np.conj(here[span] - point)).sum()) > np.pi
+    def surrounds(ring: int, hole: int) -> bool:
+        stretches = cut_segments(rings.edges_of(ring), rings.edges_of(hole))
+        return (stretches.left[stretches.along == SECOND] & FIRST).any()
 
     for hole, low, high in zip(holes, np.searchsorted(row, row[holes]), np.searchsorted(row, row[holes], "right")):
-        rings = slice(low, high)
-        wider = (west[rings] <= west[hole]) & (east[rings] >= east[hole])
-        taller = (south[rings] <= south[hole]) & (north[rings] >= north[hole])
-        around = sorted(low + np.flatnonzero(wider & taller & (area[rings] > 0)), key=area.__getitem__)
-        middle = (here[first[hole]] + ahead[first[hole]]) / 2
-        shell[hole] = next((ring for ring in around if ring == around[-1] or surrounds(ring, middle)), -1)
+        has_larger_box = (reach[:, low:high] >= reach[:, [hole]]).all(axis=0)
+        around = sorted(low + np.flatnonzero(has_larger_box & (sense[low:high] > 0)), key=size.__getitem__)
+        shell[hole] = next((ring for ring in around if ring == around[-1] or surrounds(ring, hole)), -1)
     return shell

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
 from planara.geometry import attributes_of
-from planara.operators.candidates import Shapes
+from planara.operators.candidates import Shapes, index_shapes
 from planara.operators.collections import collapse_copies, keep, with_fingerprint
-from planara.operators.joins import Predicate, locate_points, spatial_join
+from planara.operators.joins import Predicate, spatial_join
+from planara.operators.points import locate_points
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage
+from planara.plans.staging import named, stage, union_all
 
 
 def per_window(
@@ -41,7 +42,7 @@ def count_per_window(
     def summarize(matches: DataFrame) -> DataFrame:
         return matches.groupBy("fingerprint", *values).count().groupBy("fingerprint").agg(*named(**counts))
 
-    return per_window(windows, keep(objects, *values), summarize, "left", predicate).fillna(0, list(counts))
+    return per_window(windows, objects, summarize, "left", predicate).fillna(0, list(counts))
 
 
 def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggregates: Sql) -> DataFrame:
@@ -50,7 +51,9 @@ def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggr
     Each point also takes part once with nulls for the window, so that no join is needed to keep those without a
     match. Points that are not ``eligible`` match nothing.
     """
-    matches = spatial_join(windows, points.where(eligible)).unionByName(points, allowMissingColumns=True)
+    windows = index_shapes(windows)
+    points = points if windows.cells.fits_broadcast() else stage(points)
+    matches = union_all([spatial_join(windows, points).where(eligible), points])
     return matches.groupBy(*points.columns).agg(*named(**aggregates))
 
 

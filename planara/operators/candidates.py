@@ -1,19 +1,19 @@
 """Collections made ready for joins, and the pairs of their shapes whose boxes meet."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from planara.functions.boxes import Box
 from planara.functions.literals import Sql
-from planara.functions.outlines import edges_near, outline
+from planara.functions.outlines import box_outline, box_rays, outline, rays
 from planara.geometry import BOX, Kind, attributes_of, kind_of
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_boxes
 from planara.plans.staging import together
 
+_LINES = {Kind.POLYGON: "rings", Kind.PATH: "array(path)"}
+
 
 @dataclass(frozen=True)
 class ShapeIndex:
@@ -23,23 +23,28 @@ class ShapeIndex:
     kind: Kind
     attributes: list[str]
 
+    def attribute_rows(self) -> DataFrame:
+        return self.cells.rows.select(*self.attributes)
+
 
 Shapes = DataFrame | ShapeIndex
 
 
 def outline_of(shapes: DataFrame) -> Sql:
-    return outline("rings" if kind_of(shapes) is Kind.POLYGON else "array(path)")
+    kind = kind_of(shapes)
+    return box_outline(Box.named()) if kind is Kind.RECTANGLE else outline(_LINES[kind])
 
 
-def index_shapes(shapes: Shapes) -> ShapeIndex:
-    """Prepare polygons, paths or rectangles once for any number of joins."""
+def index_shapes(shapes: Shapes, margin: float = 0.0) -> ShapeIndex:
+    """Prepare polygons, paths or rectangles once for any number of joins, with a ``margin`` around their boxes."""
     if isinstance(shapes, ShapeIndex):
         return shapes
     kind, attributes = kind_of(shapes), attributes_of(shapes)
     if kind is Kind.POINT:
         raise ValueError("points need no index: pass them as the objects of a join")
-    detail = [] if kind is Kind.RECTANGLE else [f"{outline_of(shapes)} AS outline"]
-    return ShapeIndex(CellIndex.build(shapes.selectExpr(*attributes, *BOX, *detail)), kind, attributes)
+    detail = [f"{outline(_LINES[kind])} AS outline", f"{rays(_LINES[kind])} AS rays"] if kind in _LINES else []
+    box = Box.named().grown(margin)
+    return ShapeIndex(CellIndex.build(shapes.selectExpr(*attributes, *box.columns(), *detail)), kind, attributes)
 
 
 def index_both(left: Shapes, right: Shapes) -> list[ShapeIndex]:
@@ -49,7 +54,7 @@ def index_both(left: Shapes, right: Shapes) -> list[ShapeIndex]:
 
 
 def index_sections(paths: DataFrame) -> ShapeIndex:
-    """Index paths chain by chain, so that a long path is a candidate only where it really runs."""
+    """Index paths chain by chain, for measures that add up along them. A long path is then spread over many tasks."""
     attributes = attributes_of(paths)
     chains = paths.selectExpr(*attributes, f"explode({outline_of(paths)}) AS chain")
     sections = chains.selectExpr(*attributes, *(f"chain.{bound}" for bound in BOX), "array(chain) AS outline")
@@ -59,23 +64,18 @@ def index_sections(paths: DataFrame) -> ShapeIndex:
 def candidate_pairs(left: ShapeIndex, right: ShapeIndex) -> DataFrame:
     """The pairs whose boxes meet, with the attributes of both and their geometry as ``left_*`` and ``right_*``."""
     require_distinct(left.attributes, right.attributes)
-    pairs = join_boxes(left.cells, right.cells, shared=["outline"])
-    for name, index, box in (("left_outline", left, LEFT), ("right_outline", right, RIGHT)):
+    pairs = join_boxes(left.cells, right.cells, shared=["outline", "rays"])
+    for side, index, box in (("left_", left, LEFT), ("right_", right, RIGHT)):
         if index.kind is Kind.RECTANGLE:
-            pairs = pairs.selectExpr("*", f"{outline(box.rings())} AS {name}")
+            pairs = pairs.selectExpr("*", f"{box_outline(box)} AS {side}outline", f"{box_rays(box)} AS {side}rays")
     return pairs
 
 
-def measure_pairs(
-    pairs: DataFrame, columns: Sequence[Sql], name: str, measure: Callable[[pa.Array, pa.Array], pa.Array]
-) -> DataFrame:
-    """Select columns of candidate pairs, and a number computed from the edges of each shape near the other."""
-    edges = [f"{edges_near('left_outline', RIGHT)} AS _left_edges", f"{edges_near('right_outline', LEFT)} AS _right_edges"]
-    # Marked as non-deterministic only so that a filter on the number does not compute it a second time.
-    measured = F.arrow_udf(measure, "double").asNondeterministic()("_left_edges", "_right_edges")
-    return pairs.selectExpr(*columns, *edges).withColumn(name, measured).drop("_left_edges", "_right_edges")
-
-
 def require_distinct(left: list[str], right: list[str]) -> None:
     if clashing := sorted(set(left) & set(right)):
         raise ValueError(f"both sides of the join have the columns {clashing}; rename or drop them on one side")
+
+
+def require_area(windows: ShapeIndex) -> None:
+    if windows.kind is Kind.PATH:
+        raise ValueError("only polygons and rectangles can hold other geometries")

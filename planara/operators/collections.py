@@ -1,7 +1,6 @@
 """Operations on a collection as a whole: conversion, extent, viewport and copies."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +9,7 @@ from planara.functions.boxes import Box
 from planara.functions.literals import Sql, string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, named, stage
+from planara.plans.staging import bind, named, stage, union_all
 
 
 def box_of(shapes: DataFrame) -> Box:
@@ -29,8 +28,7 @@ def keep(shapes: DataFrame, *attributes: Sql) -> DataFrame:
 
 def combine(collections: dict[str, DataFrame]) -> DataFrame:
     """Several collections as one, with each row's ``source``. Columns that a collection lacks are null."""
-    labelled = [rows.selectExpr(f"{string(name)} AS source", "*") for name, rows in collections.items()]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
+    return union_all(rows.selectExpr(f"{string(name)} AS source", "*") for name, rows in collections.items())
 
 
 def to_wkt(shapes: DataFrame) -> DataFrame:

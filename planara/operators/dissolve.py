@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planara.functions.outlines import all_edges, edges_near
-from planara.kernels.arrays import pack, structs, unpack
+from planara.functions.edges import Edge
+from planara.functions.outlines import runs_near
+from planara.kernels.arrays import Segments, pack, structs, unpack
 from planara.kernels.cutting import BOTH, Stretches, cut
 from planara.kernels.rings import REGION_TYPE, trace
+from planara.kernels.udf import as_udf
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies
 from planara.plans.cells import LEFT, RIGHT, join_own_boxes
@@ -36,12 +38,11 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     grouped = polygons.selectExpr("*", f"struct({', '.join(by)}) AS _group")
     index = index_shapes(collapse_copies(grouped, ["_group"])).cells
-    alone = index.rows.selectExpr("_group", f"{all_edges('outline')} AS edges")
-    paired = join_own_boxes(index, "fingerprint", on=["_group"]).selectExpr(
-        "_group", f"{edges_near('left_outline', RIGHT)} AS one", f"{edges_near('right_outline', LEFT)} AS other"
+    paired = join_own_boxes(index, on=["_group"]).selectExpr(
+        "_group", f"{runs_near('left_outline', RIGHT)} AS one", f"{runs_near('right_outline', LEFT)} AS other"
     )
-    changes = alone.select("_group", F.inline(F.arrow_udf(_own_changes, _CHANGES)("edges"))).unionByName(
-        paired.select("_group", F.inline(F.arrow_udf(_mutual_changes, _CHANGES)("one", "other")))
+    changes = index.rows.select("_group", F.inline(as_udf(_own_changes, _CHANGES)("outline"))).unionByName(
+        paired.select("_group", F.inline(as_udf(_mutual_changes, _CHANGES)("one", "other")))
     )
     borders = (
         _border_segments(changes)
@@ -55,7 +56,7 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
 def trace_borders(regions: DataFrame) -> DataFrame:
     """Replace ``segments``, which run from ``x1, y1`` to ``x2, y2`` with the region on their left, by ``polygons``
     and their ``area``."""
-    traced = regions.withColumn("region", F.arrow_udf(_traced, REGION_TYPE)("segments"))
+    traced = regions.withColumn("region", as_udf(_traced, REGION_TYPE)("segments"))
     return traced.selectExpr("* EXCEPT (segments, region)", "region.*")
 
 
@@ -70,14 +71,14 @@ def _border_segments(changes: DataFrame) -> DataFrame:
         f"lead(y) {along}) AS next_y",
         *(f"sum({count}) {so_far} > 0 AS {count}" for count in ("on_left", "on_right", "hidden")),
     )
-    upward, downward = "x AS x1, y AS y1, next_x AS x2, next_y AS y2", "next_x AS x1, next_y AS y1, x AS x2, y AS y2"
+    segment = Edge("x", "y", "next_x", "next_y").turned_unless("on_left")
     on_border = stretches.where("on_left != on_right AND NOT hidden AND (x != next_x OR y != next_y)")
-    return on_border.selectExpr("_group", f"IF(on_left, struct({upward}), struct({downward})) AS segment")
+    return on_border.selectExpr("_group", f"{segment.struct()} AS segment")
 
 
-def _own_changes(edges: pa.Array) -> pa.Array:
-    stretches = cut(edges)
-    return _as_changes(stretches, np.ones(len(stretches.row), bool), len(edges))
+def _own_changes(outline: pa.Array) -> pa.Array:
+    stretches = cut(outline)
+    return _as_changes(stretches, np.ones(len(stretches.row), bool), len(outline))
 
 
 def _mutual_changes(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -108,4 +109,4 @@ def _as_changes(stretches: Stretches, counted: np.ndarray, n_rows: int) -> pa.Ar
 
 
 def _traced(segments: pa.Array) -> pa.Array:
-    return trace(*unpack(segments, ("x1", "y1"), ("x2", "y2")), len(segments))
+    return trace(Segments(*unpack(segments, ("x1", "y1"), ("x2", "y2"))), len(segments))

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from planara.functions import measures, predicates
-from planara.functions.boxes import Box
+from planara.functions import measures
+from planara.functions.edges import Edge
 from planara.functions.literals import double
 from planara.geometry import Kind, attributes_of, kind_of
-from planara.operators.candidates import outline_of, require_distinct
-from planara.operators.collections import as_polygons, box_of, collapse_copies
+from planara.operators.candidates import index_shapes, require_distinct
+from planara.operators.collections import as_polygons, box_of, collapse_copies, keep
+from planara.operators.points import relate_points
 from planara.plans.cells import CellIndex, join_points
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, named
-
-_SAME_DISTANCE = double(measures.SMALLEST_DISTANCE)
+from planara.plans.staging import named
 
 
 def distance_join(shapes: DataFrame, points: DataFrame, limit: float) -> DataFrame:
@@ -22,38 +21,32 @@ def distance_join(shapes: DataFrame, points: DataFrame, limit: float) -> DataFra
     """
     if not limit >= 0:
         raise ValueError("the distance must not be negative")
-    shapes = as_polygons(shapes)
-    attributes, reach = attributes_of(shapes), box_of(shapes).grown(limit).columns()
+    attributes = attributes_of(shapes)
     require_distinct(attributes, points.columns)
     if kind_of(shapes) is Kind.POINT:
+        reach = box_of(shapes).grown(limit).columns()
         index = CellIndex.build(shapes.selectExpr(*attributes, "x AS _centre_x", "y AS _centre_y", *reach))
         squared = measures.squared_distance("x", "y", "_centre_x", "_centre_y")
         pairs = join_points(points, index).where(f"{squared} <= {double(limit * limit)}")
         return pairs.selectExpr(*attributes, *points.columns, f"sqrt({squared}) AS distance")
-    index = CellIndex.build(shapes.selectExpr(*attributes, f"{outline_of(shapes)} AS outline", *reach))
-    distance = measures.distance_to_outline("outline", limit)
-    if kind_of(shapes) is Kind.POLYGON:
-        distance = f"IF({predicates.holds('outline')}, 0D, {distance})"
-    pairs = bind(join_points(points, index), "distance", distance).where(f"distance <= {double(limit)}")
-    reported = measures.zero_below("distance", measures.SMALLEST_DISTANCE)
-    return pairs.selectExpr(*attributes, *points.columns, f"{reported} AS distance")
+
+    index = index_shapes(as_polygons(shapes), margin=limit)
+    pairs = relate_points(index, points, limit, gap=f"min({measures.distance_to_edge(Edge.named())})")
+    distance = f"IF(is_held OR gap < {double(measures.SMALLEST_DISTANCE)}, 0D, gap) AS distance"
+    return pairs.where(f"is_held OR gap <= {double(limit)}").selectExpr(*attributes, *points.columns, distance)
 
 
-def nearest_path(points: DataFrame, paths: DataFrame, key: str, limit: float) -> DataFrame:
-    """Add to each point the ``key`` of the nearest path within ``limit`` and its ``distance``; nulls without one.
+def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, limit: float) -> DataFrame:
+    """Add to each point the ``key`` of the nearest shape within ``limit`` and its ``distance``; nulls without one.
 
-    Among paths that are equally near but for rounding, as at a junction, the lowest key wins.
+    Among shapes that are equally near but for rounding, as roads at a junction, the lowest key wins.
     """
-    distinct = collapse_copies(paths, **{key: f"min({key})"})
-    chains = distinct.selectExpr(key, f"explode({outline_of(paths)}) AS chain")
-    index = CellIndex.build(chains.selectExpr(key, "chain.edges", *Box.named("chain.").grown(limit).columns()))
-    near = bind(join_points(points.select("x", "y").distinct(), index), "distance", measures.distance_to_edges("edges"))
-    reported = measures.zero_below("min(distance)", measures.SMALLEST_DISTANCE)
+    distinct = keep(collapse_copies(shapes, **{key: f"min({key})"}), key)
     nearest = (
-        near.where(f"distance <= {double(limit)}")
-        .selectExpr("x", "y", key, "distance", "min(distance) OVER (PARTITION BY x, y) AS shortest")
-        .where(f"distance <= shortest + {_SAME_DISTANCE}")
+        distance_join(distinct, points.select("x", "y").distinct(), limit)
+        .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS shortest")
+        .where(f"distance <= shortest + {double(measures.SMALLEST_DISTANCE)}")
         .groupBy("x", "y")
-        .agg(*named(**{key: f"min({key})"}, distance=reported))
+        .agg(*named(**{key: f"min({key})"}, distance="min(distance)"))
     )
     return lookup(points, nearest, ["x", "y"], "left")

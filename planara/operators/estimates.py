@@ -47,7 +47,7 @@ def estimate_pairs(
         f"array({', '.join(Box.named('right_'))}) AS stratum", f"greatest(floor(1 / ({sample_size} * ({share}))), 1) AS stride"
     )
     placed = lookup(objects.selectExpr("*", f"array({', '.join(place)}) AS stratum"), strides, ["stratum"])
-    sample = keep(placed.where(f"pmod(xxhash64({key}), stride) = 0"), "stride")
+    sample = keep(placed.where(f"pmod(xxhash64({key}), stride) = 0"), key, "stride")
     matches = spatial_join(windows, sample) if distance is None else distance_join(windows, sample, distance)
     return matches.selectExpr("coalesce(sum(n_copies * stride), 0) AS n_pairs")
 

@@ -1,19 +1,16 @@
-"""Spatial joins: a grid join finds the pairs whose boxes meet, and an exact predicate decides on each."""
+"""Spatial joins: a grid join finds the pairs whose boxes meet, and exact tests on their edges decide on each."""
 
-from collections.abc import Sequence
 from typing import Literal
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from planara.functions import predicates
 from planara.functions.boxes import Box
-from planara.functions.literals import Sql
-from planara.functions.outlines import all_edges, edges_near
+from planara.functions.outlines import runs_near
 from planara.geometry import BOX, Kind, attributes_of, kind_of
-from planara.kernels.cutting import FIRST, SECOND, cut
+from planara.kernels.arrays import sums
+from planara.kernels.cutting import FIRST, SECOND, cut, holds_lone_points
+from planara.kernels.udf import as_udf
 from planara.operators.candidates import (
     ShapeIndex,
     Shapes,
@@ -21,11 +18,13 @@ from planara.operators.candidates import (
     index_both,
     index_shapes,
     outline_of,
+    require_area,
     require_distinct,
 )
-from planara.operators.collections import as_polygons
+from planara.operators.edges import RAY_CROSSES, meetings
+from planara.operators.points import locate_points
 from planara.plans.cells import RIGHT, join_own_boxes, join_points
-from planara.plans.staging import bind
+from planara.plans.staging import named
 
 Predicate = Literal["intersects", "covers", "interior"]
 
@@ -36,92 +35,67 @@ def spatial_join(windows: Shapes, objects: Shapes, predicate: Predicate = "inter
     * ``intersects``: they share a point; touching counts.
     * ``covers``: the window holds every point of the object; touching its border from inside is allowed.
     * ``interior``: the object is a point that the window holds and that lies on none of its rings.
+
+    Crowded places are split by a hash of the attributes, so rows should carry an id.
     """
     if predicate not in ("intersects", "covers", "interior"):
         raise ValueError(f"unknown predicate {predicate!r}")
     if isinstance(objects, DataFrame) and kind_of(objects) is Kind.POINT:
-        return _points_in(index_shapes(windows), objects, strictly=predicate == "interior")
+        held = locate_points(windows, objects)
+        return (held.where("interior") if predicate == "interior" else held).drop("interior")
     if predicate == "interior":
         raise ValueError("only points can be joined by 'interior'")
     if predicate == "covers":
         return _covered(index_shapes(windows), objects)
     left, right = index_both(windows, objects)
-    pairs = candidate_pairs(left, right).where(_intersects(left.kind, right.kind))
-    return pairs.select(*left.attributes, *right.attributes)
-
-
-def locate_points(windows: Shapes, points: DataFrame) -> DataFrame:
-    """Each window with the points it holds, and whether each is in its ``interior`` rather than on its border."""
-    windows = index_shapes(windows)
-    candidates, location = _point_candidates(windows, points)
-    held = bind(candidates, "_location", location).where("_location IS NOT FALSE")
-    return held.selectExpr(*windows.attributes, *points.columns, "_location IS TRUE AS interior")
+    return _intersecting(candidate_pairs(left, right), left.kind, right.kind, left.attributes + right.attributes)
 
 
-def intersecting_pairs(shapes: Shapes, key: str, on: Sequence[str] = ()) -> DataFrame:
+def self_join(shapes: Shapes) -> DataFrame:
     """Each pair of shapes of one collection that share a point, once and in either order.
 
-    All columns, geometry included, come with the prefixes ``left_`` and ``right_``.
+    Their attributes come with the prefixes ``left_`` and ``right_``.
     """
     index = index_shapes(shapes)
-    return join_own_boxes(index.cells, key, on).where(_intersects(index.kind, index.kind))
+    attributes = [side + name for side in ("left_", "right_") for name in index.attributes]
+    return _intersecting(join_own_boxes(index.cells), index.kind, index.kind, attributes)
 
 
-def _intersects(left: Kind, right: Kind) -> Sql:
+def _intersecting(pairs: DataFrame, left: Kind, right: Kind, attributes: list[str]) -> DataFrame:
+    """Two shapes share a point if their edges do, or if some ring or path of one starts inside the other."""
     if left is right is Kind.RECTANGLE:
-        return "true"
-    return predicates.intersects("left_outline", "right_outline", left is not Kind.PATH, right is not Kind.PATH)
-
-
-def _require_area(windows: ShapeIndex) -> None:
-    if windows.kind is Kind.PATH:
-        raise ValueError("only polygons and rectangles can hold other geometries")
-
-
-def _points_in(windows: ShapeIndex, points: DataFrame, strictly: bool) -> DataFrame:
-    candidates, location = _point_candidates(windows, points)
-    matches = candidates.where(f"{location} IS {'TRUE' if strictly else 'NOT FALSE'}")
-    return matches.select(*windows.attributes, *points.columns)
-
-
-def _point_candidates(windows: ShapeIndex, points: DataFrame) -> tuple[DataFrame, Sql]:
-    """The points in each window's box, and where they lie: true inside, null on the border, false outside."""
-    _require_area(windows)
-    require_distinct(windows.attributes, points.columns)
-    in_rectangle = "IF(minx < x AND x < maxx AND miny < y AND y < maxy, true, NULL)"
-    location = in_rectangle if windows.kind is Kind.RECTANGLE else predicates.location("outline")
-    return join_points(points, windows.cells), location
-
-
-def _covered(windows: ShapeIndex, objects: DataFrame) -> DataFrame:
+        return pairs.select(*attributes)
+    pair = ["left_entry", "right_entry", *attributes]
+    outlines = [
+        f"{side}outline" if other is Kind.PATH else f"concat({side}outline, {side}rays) AS {side}outline"
+        for side, other in (("left_", right), ("right_", left))
+    ]
+    # The 64-bit tag of a ray cancels itself out unless the ray crosses an odd number of edges.
+    ray = "xxhash64(left_is_ray, IF(left_is_ray, left_line, right_line))"
+    matches = f"any(NOT (left_is_ray OR right_is_ray)) OR bit_xor(IF({RAY_CROSSES}, {ray}, 0)) != 0"
+    decided = meetings(pairs.selectExpr(*pair, *outlines), pair).groupBy(*pair).agg(*named(_matches=matches))
+    return decided.where("_matches").select(*attributes)
+
+
+def _covered(windows: ShapeIndex, objects: Shapes) -> DataFrame:
     """A covered object has its whole box within the window's, so one corner is enough to find the candidates."""
-    _require_area(windows)
+    require_area(windows)
     if isinstance(objects, ShapeIndex):
         raise ValueError("'covers' takes its objects without an index")
-    objects = as_polygons(objects)
-    attributes = attributes_of(objects)
-    require_distinct(windows.attributes, attributes)
-    visitors = objects.selectExpr(
-        *attributes, *(f"{bound} AS right_{bound}" for bound in BOX), f"{outline_of(objects)} AS right_outline"
-    )
+    require_distinct(windows.attributes, attributes_of(objects))
+    attributes, is_filled = windows.attributes + attributes_of(objects), kind_of(objects) is not Kind.PATH
+
+    def stays_inside(window: pa.Array, shape: pa.Array) -> pa.Array:
+        """Whether no stretch of a shape's edges, nor what it fills beside any edge, lies outside the window."""
+        stretches = cut(window, shape)
+        strays = (stretches.along == SECOND) & (stretches.held_by() & FIRST == 0)
+        spills = is_filled & ((stretches.left == SECOND) | (stretches.right == SECOND))
+        return pa.array((sums(stretches.row, strays | spills, len(window)) == 0) & holds_lone_points(window, shape))
+
+    box = [f"{bound} AS right_{bound}" for bound in BOX]
+    visitors = objects.selectExpr(*attributes_of(objects), *box, f"{outline_of(objects)} AS right_outline")
     pairs = join_points(visitors, windows.cells, RIGHT.minx, RIGHT.miny).where(Box.named().covers(RIGHT))
     if windows.kind is Kind.POLYGON:
-        pairs = pairs.selectExpr(
-            *windows.attributes,
-            *attributes,
-            f"{predicates.holds_every_start('outline', 'right_outline')} AS _starts_inside",
-            f"{edges_near('outline', RIGHT)} AS _window_edges",
-            f"{all_edges('right_outline')} AS _object_edges",
-        )
-        stays_inside, filled = F.arrow_udf(_stays_inside, "boolean"), F.lit(kind_of(objects) is Kind.POLYGON)
-        pairs = pairs.where("_starts_inside").where(stays_inside("_window_edges", "_object_edges", filled))
-    return pairs.select(*windows.attributes, *attributes)
-
-
-def _stays_inside(window: pa.Array, shape: pa.Array, filled: pa.Array) -> pa.Array:
-    """Whether no stretch of a shape's edges, nor what it fills beside any edge, lies outside the window."""
-    stretches = cut(window, shape)
-    strays = (stretches.along == SECOND) & (stretches.held_by() & FIRST == 0)
-    spills = (stretches.left == SECOND) | (stretches.right == SECOND)
-    outside = strays | (spills & filled.to_numpy(zero_copy_only=False)[stretches.row])
-    return pa.array(np.bincount(stretches.row[outside], minlength=len(window)) == 0)
+        pairs = pairs.selectExpr(*attributes, f"{runs_near('outline', RIGHT)} AS left_outline", "right_outline")
+        pairs = pairs.where(as_udf(stays_inside, "boolean")("left_outline", "right_outline"))
+    return pairs.select(*attributes)

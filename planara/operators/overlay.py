@@ -4,6 +4,8 @@ The grid join finds the candidate pairs and trims each shape to the edges near i
 are then cut against each other inside the task that holds it.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,27 +13,28 @@ from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
 from planara.functions.literals import double
-from planara.functions.outlines import box_edges, edges_near
+from planara.functions.outlines import box_outline, runs_near
 from planara.geometry import BOX, attributes_of
 from planara.kernels.arrays import cross, sums
 from planara.kernels.cutting import BOTH, SECOND, cut
 from planara.kernels.rings import REGION_TYPE, trace
+from planara.kernels.udf import as_udf
 from planara.operators.candidates import (
     Shapes,
     candidate_pairs,
     index_both,
     index_sections,
     index_shapes,
-    measure_pairs,
     outline_of,
 )
-from planara.plans.staging import together
+from planara.plans.cells import LEFT, RIGHT
+from planara.plans.staging import fence, together
 
 
 def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFrame:
     """The attributes of each two polygons whose common ``area`` exceeds a threshold."""
     left, right = index_both(left, right)
-    pairs = measure_pairs(candidate_pairs(left, right), left.attributes + right.attributes, "area", _common_area)
+    pairs = _measure_pairs(candidate_pairs(left, right), left.attributes + right.attributes, "area", _common_area)
     return pairs.where(f"area > {double(more_than)}")
 
 
@@ -42,7 +45,7 @@ def lengths_within(paths: DataFrame, polygons: Shapes) -> DataFrame:
     """
     sections, polygons = together(paths.sparkSession, lambda: index_sections(paths), lambda: index_shapes(polygons))
     attributes = sections.attributes + polygons.attributes
-    pairs = measure_pairs(candidate_pairs(sections, polygons), attributes, "length", _held_length)
+    pairs = _measure_pairs(candidate_pairs(sections, polygons), attributes, "length", _held_length)
     return pairs.where("length > 0").groupBy(*attributes).agg(F.sum("length").alias("length"))
 
 
@@ -54,35 +57,32 @@ def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0)
     """
     size, attributes = double(tile_size), attributes_of(polygons)
     tile = Box(f"(cx * {size})", f"(cy * {size})", f"((cx + 1) * {size})", f"((cy + 1) * {size})")
-    common = F.arrow_udf(_common_region, REGION_TYPE).asNondeterministic()
     return (
         polygons.selectExpr(*attributes, *BOX, f"{outline_of(polygons)} AS outline")
         .selectExpr("*", f"explode(sequence(floor(minx / {size}), floor(maxx / {size}))) AS cx")
         .selectExpr("*", f"explode(sequence(floor(miny / {size}), floor(maxy / {size}))) AS cy")
-        .selectExpr(*attributes, "cx", "cy", f"{edges_near('outline', tile)} AS edges", f"{box_edges(tile)} AS frame")
-        .select(*attributes, "cx", "cy", common("edges", "frame").alias("region"))
-        .select(*attributes, "cx", "cy", "region.*")
+        .selectExpr(*attributes, "cx", "cy", f"{runs_near('outline', tile)} AS runs", f"{box_outline(tile)} AS frame")
+        .select(*attributes, "cx", "cy", F.inline(F.array(as_udf(_common_region, REGION_TYPE)("runs", "frame"))))
         .where(f"area > {double(more_than)}")
     )
 
 
-def _common_border(first: pa.Array, second: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of the segments that have the common region of two polygons on their left only."""
-    stretches = cut(first, second)
-    upward = stretches.left == BOTH
-    on_border = stretches.leading & (upward != (stretches.right == BOTH))
-    start, end = np.where(upward, stretches.start, stretches.end), np.where(upward, stretches.end, stretches.start)
-    return stretches.row[on_border], start[on_border], end[on_border]
+def _measure_pairs(
+    pairs: DataFrame, attributes: list[str], name: str, measure: Callable[[pa.Array, pa.Array], pa.Array]
+) -> DataFrame:
+    runs = [f"{runs_near('left_outline', RIGHT)} AS _left_runs", f"{runs_near('right_outline', LEFT)} AS _right_runs"]
+    measured = as_udf(measure, "double")("_left_runs", "_right_runs")
+    return fence(pairs.selectExpr(*attributes, *runs).select(*attributes, measured.alias(name)))
 
 
 def _common_area(first: pa.Array, second: pa.Array) -> pa.Array:
-    row, start, end = _common_border(first, second)
+    row, start, end = cut(first, second).border_of(BOTH)
     origin = start[np.searchsorted(row, row)]
     return pa.array(sums(row, cross(start - origin, end - origin) / 2, len(first)))
 
 
 def _common_region(first: pa.Array, second: pa.Array) -> pa.Array:
-    return trace(*_common_border(first, second), len(first))
+    return trace(cut(first, second).border_of(BOTH), len(first))
 
 
 def _held_length(path: pa.Array, polygon: pa.Array) -> pa.Array:

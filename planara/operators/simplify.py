@@ -2,18 +2,20 @@
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from planara.functions import predicates, vertices
+from planara.functions import vertices
 from planara.functions.boxes import Box
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql
-from planara.functions.outlines import edge_box, upward_edge
-from planara.geometry import attributes_of
+from planara.functions.orientation import straddle
+from planara.geometry import BOX, attributes_of
 from planara.kernels.simplification import kept_positions
+from planara.kernels.udf import as_udf
+from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, edge_rows
 from planara.operators.joins import spatial_join
 from planara.plans.cells import CellIndex, join_own_boxes
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, named, stage, together
+from planara.plans.staging import bind, fence, named, stage, together
 
 
 def simplify_paths(paths: DataFrame, tolerance: float) -> DataFrame:
@@ -34,9 +36,9 @@ def simplify_borders(polygons: DataFrame, key: str, tolerance: float) -> DataFra
     """
     attributes = attributes_of(polygons)
     merged = f"transform(rings, _ring -> {vertices.without_repeats('_ring')})"
-    polygons = stage(polygons.selectExpr(*attributes, f"{merged} AS rings"))
+    polygons = stage(polygons.selectExpr(*attributes, f"{merged} AS rings", *BOX))
     rings = polygons.selectExpr("explode(rings) AS ring")
-    corners, edges = together(polygons.sparkSession, lambda: stage(_corners(rings)), lambda: _edge_index(rings))
+    corners, edges = together(polygons.sparkSession, lambda: stage(_corners(rings)), lambda: _edge_index(polygons))
     pins = corners.where("is_fork").select("x", "y").unionByName(_ends_of_touched_edges(edges)).distinct()
     shortcuts = stage(_shortcuts(_arcs(_mark(polygons, key, pins)), tolerance))
     passed = _harmless(shortcuts, corners, edges.rows).selectExpr("inline(slice(detour, 2, size(detour) - 2))")
@@ -53,7 +55,7 @@ def _kept(path: str, tolerance: float) -> Column:
     def positions(paths: pa.Array) -> pa.Array:
         return kept_positions(paths, tolerance)
 
-    return F.arrow_udf(positions, "array<int>")(path)
+    return as_udf(positions, "array<int>")(path)
 
 
 def _is_distinct(ring: Sql) -> Sql:
@@ -72,19 +74,17 @@ def _corners(rings: DataFrame) -> DataFrame:
     return visits.groupBy("x", "y").agg(*named(is_fork="min(way) != max(way) OR any(turns)"))
 
 
-def _edge_index(rings: DataFrame) -> CellIndex:
-    edges = rings.selectExpr(f"explode({vertices.per_edge('ring', upward_edge('_from', '_to'))}) AS edge").distinct()
-    return CellIndex.build(edges.selectExpr("edge", *edge_box("edge").columns()))
+def _edge_index(polygons: DataFrame) -> CellIndex:
+    edges = edge_rows(polygons).selectExpr(*Edge.named().upward().columns()).distinct()
+    return CellIndex.build(edges.selectExpr("*", *Edge.named().box().columns()))
 
 
 def _ends_of_touched_edges(edges: CellIndex) -> DataFrame:
     """The ends of the edges that meet an edge with which they have no end in common."""
-    left, right = (
-        f"array(struct({edge}.x1 AS x, {edge}.y1 AS y), struct({edge}.x2 AS x, {edge}.y2 AS y))"
-        for edge in ("left_edge", "right_edge")
-    )
-    touch = f"NOT arrays_overlap({left}, {right}) AND {predicates.edges_meet('left_edge', 'right_edge')}"
-    return join_own_boxes(edges, "edge").where(touch).selectExpr(f"inline(concat({left}, {right}))")
+    are_joined = " OR ".join(LEFT_EDGE.has_end(*end) for end in RIGHT_EDGE.ends())
+    close = fence(join_own_boxes(edges).where(f"NOT ({are_joined})").select(*LEFT_EDGE, *RIGHT_EDGE))
+    ends = f"stack(4, {', '.join([*LEFT_EDGE, *RIGHT_EDGE])}) AS (x, y)"
+    return close.where(f"{straddle(LEFT_EDGE, RIGHT_EDGE)} <= 0").selectExpr(ends)
 
 
 def _mark(polygons: DataFrame, key: str, positions: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _shortcuts(arcs: DataFrame, tolerance: float) -> DataFrame:
         .selectExpr(
             "detour",
             f"{vertices.fingerprint('detour')} AS shortcut",
-            f"{upward_edge('detour[0]', 'element_at(detour, -1)')} AS edge",
+            f"{Edge.between('detour[0]', 'element_at(detour, -1)').upward().struct()} AS edge",
         )
     )
 
@@ -134,5 +134,5 @@ def _harmless(shortcuts: DataFrame, corners: DataFrame, edges: DataFrame) -> Dat
         "shortcut", "size(detour) AS n_own", "array(concat(detour, slice(detour, 1, 1))) AS rings", *Box.around("detour").columns()
     )
     clear = spatial_join(slivers, corners.select("x", "y")).groupBy("shortcut", "n_own").count().where("count = n_own")
-    single = shortcuts.select("edge").unionByName(edges.select("edge")).groupBy("edge").count().where("count = 1")
+    single = shortcuts.select("edge").unionByName(edges.selectExpr(f"{Edge.named().struct()} AS edge")).groupBy("edge").count().where("count = 1")
     return shortcuts.join(clear, "shortcut", "left_semi").join(single, "edge", "left_semi")

@@ -1,38 +1,46 @@
-"""How the shapes of one collection touch each other."""
+"""How the shapes of one collection touch each other. Pairs are reported as ``left_id < right_id``."""
+
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from planara.functions import predicates
-from planara.functions.boxes import Box
 from planara.functions.literals import Sql
 from planara.kernels.arrays import sums
 from planara.kernels.cutting import BOTH, cut
-from planara.operators.candidates import index_shapes, measure_pairs
+from planara.kernels.udf import as_udf
+from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep, with_fingerprint
 from planara.operators.components import connected_components
-from planara.operators.joins import intersecting_pairs
+from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, meetings
+from planara.operators.joins import self_join
 from planara.plans.cells import LEFT, RIGHT, join_own_boxes
 from planara.plans.skew import lookup
 from planara.plans.staging import named, stage
 
 
-def _ordered_ids(key: str) -> list[Sql]:
-    return [f"least(left_{key}, right_{key}) AS left_id", f"greatest(left_{key}, right_{key}) AS right_id"]
+def _close_pairs(shapes: DataFrame, key: str) -> tuple[DataFrame, list[Sql]]:
+    """The pairs whose boxes meet, and the columns that put their keys in order."""
+    ids = [f"least(left_{key}, right_{key}) AS left_id", f"greatest(left_{key}, right_{key}) AS right_id"]
+    return join_own_boxes(index_shapes(keep(shapes, key)).cells), ids
 
 
 def rectangle_overlaps(rectangles: DataFrame, key: str) -> DataFrame:
-    """Each two rectangles that share a point, as ``left_id < right_id``, with their common rectangle."""
-    pairs = intersecting_pairs(keep(rectangles, key), key)
-    return pairs.selectExpr(*_ordered_ids(key), *LEFT.common(RIGHT).columns())
+    """Each two rectangles that share a point, with their common rectangle."""
+    pairs, ids = _close_pairs(rectangles, key)
+    return pairs.selectExpr(*ids, *LEFT.common(RIGHT).columns())
 
 
 def adjacent_polygons(polygons: DataFrame, key: str) -> DataFrame:
-    """Each two polygons whose rings share a point, as ``left_id < right_id``, with their ``shared_length``."""
-    pairs = join_own_boxes(index_shapes(keep(polygons, key)).cells, key)
-    neighbours = pairs.where(predicates.outlines_meet("left_outline", "right_outline"))
-    return measure_pairs(neighbours, _ordered_ids(key), "shared_length", _shared_length)
+    """Each two polygons whose rings share a point, with the ``shared_length`` of the stretches that lie on both."""
+    touching = {
+        name: f"collect_set(struct(array({x1}, {x2}) AS xs, array({y1}, {y2}) AS ys))"
+        for name, (x1, y1, x2, y2) in (("one", LEFT_EDGE), ("other", RIGHT_EDGE))
+    }
+    neighbours = meetings(*_close_pairs(polygons, key)).groupBy("left_id", "right_id").agg(*named(**touching))
+    length = as_udf(_shared_length, "double")("one", "other")
+    return neighbours.select("left_id", "right_id", length.alias("shared_length"))
 
 
 def _shared_length(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -42,33 +50,26 @@ def _shared_length(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 def path_contacts(paths: DataFrame, key: str) -> DataFrame:
-    """Each two paths that share a point, as ``left_id < right_id``.
+    """Each two paths that share a point.
 
     ``n_shared_vertices`` counts the positions that are a vertex of both. ``crosses_between_vertices`` flags a
     crossing that has no vertex on either path, which a routing graph would miss.
     """
-
-    def vertices_near(outline: Sql, other: Sql) -> Sql:
-        close = f"exists({other}, _far -> {Box.named('_chain.').meets(Box.named('_far.'))})"
-        ends = "array(struct(_edge.x1 AS x, _edge.y1 AS y), struct(_edge.x2 AS x, _edge.y2 AS y))"
-        return f"flatten(transform(flatten(filter({outline}, _chain -> {close}).edges), _edge -> {ends}))"
-
-    left, right = vertices_near("left_outline", "right_outline"), vertices_near("right_outline", "left_outline")
-    crosses = predicates.any_edge_pair("left_outline", "right_outline", predicates.edges_cross)
-    return intersecting_pairs(keep(paths, key), key).selectExpr(
-        *_ordered_ids(key),
-        f"size(array_intersect({left}, {right})) AS n_shared_vertices",
-        f"{crosses} AS crosses_between_vertices",
-    )
+    # Adding 0 turns -0 into 0, which a set would otherwise keep apart.
+    starts, ends = (f"collect_set(IF({RIGHT_EDGE.has_end(x, y)}, array({x} + 0, {y} + 0), NULL))" for x, y in LEFT_EDGE.ends())
+    summary = named(n_shared_vertices=f"size(array_union({starts}, {ends}))", crosses_between_vertices="any(is_crossing)")
+    return meetings(*_close_pairs(paths, key)).groupBy("left_id", "right_id").agg(*summary)
 
 
 def connected_shapes(shapes: DataFrame, key: str) -> DataFrame:
-    """Group shapes by chains of touching or overlapping: each ``key`` with the lowest one of its group as
-    ``component_id``, and the size ``n_shapes`` of the group."""
+    """Group shapes by chains of touching or overlapping.
+
+    Each ``key`` comes with the lowest key of its group as ``component_id``, and the group's size ``n_shapes``.
+    """
     shapes = stage(keep(shapes, key))
     distinct = index_shapes(collapse_copies(shapes, node=f"min({key})"))
-    links = intersecting_pairs(distinct, "node").selectExpr("left_node AS node", "right_node AS other")
-    nodes = stage(connected_components(distinct.cells.rows.select("node", "fingerprint", "n_copies"), links))
+    links = self_join(replace(distinct, attributes=["node"])).toDF("node", "other")
+    nodes = stage(connected_components(distinct.attribute_rows(), links))
     groups = nodes.groupBy("component").agg(*named(component_id="min(node)", n_shapes="sum(n_copies)"))
     labelled = lookup(nodes, groups, ["component"]).select("fingerprint", "component_id", "n_shapes")
     return lookup(with_fingerprint(shapes).select(key, "fingerprint"), labelled, ["fingerprint"]).drop("fingerprint")

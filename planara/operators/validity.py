@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from planara.functions import measures, predicates, vertices, wkt
+from planara.functions import measures, wkt
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql, double
 from planara.functions.orientation import side
-from planara.functions.outlines import outline
+from planara.functions.outlines import outline, rays
 from planara.geometry import BOX, attributes_of
 from planara.operators.dissolve import dissolve
-from planara.plans.staging import bind
+from planara.operators.edges import LEFT_EDGE, RAY_CROSSES, RIGHT_EDGE, meetings
+from planara.plans.staging import bind, named
 
 
 def measure_polygons(polygons: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def measure_polygons(polygons: DataFrame) -> DataFrame:
 
 
 def audit_polygons(polygons: DataFrame) -> DataFrame:
-    """Add the first defect of each polygon as its ``status``, or ``valid``. Nothing is shuffled.
+    """The attributes of each polygon, which must tell them apart, with its first defect as ``status``, or ``valid``.
 
     * ``flat``: all vertices of some ring lie on one line.
     * ``self_contact``: a ring touches or crosses itself.
@@ -32,19 +34,31 @@ def audit_polygons(polygons: DataFrame) -> DataFrame:
     * ``hole_outside``: a hole is not inside the shell.
     * ``nested_holes``: a hole lies inside another.
     """
-    holes = "slice(_borders, 2, size(_borders))"
-    status = f"""CASE
-        WHEN _borders IS NULL THEN 'flat'
-        WHEN exists(_borders, _border -> {_meets_itself("_border")}) THEN 'self_contact'
-        WHEN size(_borders) = 1 THEN 'valid'
-        WHEN {_any_two("_borders", "<", predicates.outlines_meet("_a", "_b"))} THEN 'rings_meet'
-        WHEN NOT {predicates.holds_every_start("_borders[0]", f"flatten({holes})")} THEN 'hole_outside'
-        WHEN {_any_two(holes, "!=", predicates.holds_any_start("_a", "_b"))} THEN 'nested_holes'
+    known = [*attributes_of(polygons), "_is_flat", "_n_holes"]
+    described = polygons.selectExpr(
+        *attributes_of(polygons),
+        f"exists(rings, _ring -> {_is_flat('_ring')}) AS _is_flat",
+        "size(rings) - 1 AS _n_holes",
+        f"{outline('rings')} AS right_outline",
+        f"slice({rays('rings')}, 2, size(rings)) AS hole_rays",
+    )
+    with_itself = described.selectExpr(*known, "concat(right_outline, hole_rays) AS left_outline", "right_outline")
+    have_length = " AND ".join(f"({edge.x1} != {edge.x2} OR {edge.y1} != {edge.y2})" for edge in (LEFT_EDGE, RIGHT_EDGE))
+    tallies = named(
+        n_meetings=f"count_if({have_length} AND NOT left_is_ray)",
+        n_edges=f"count_if({have_length} AND left_chain_no = right_chain_no AND left_edge_no = right_edge_no)",
+        is_inside=f"count_if({RAY_CROSSES}) % 2 = 1 AND left_line != right_line",
+    )
+    ring_pairs = meetings(with_itself, known).groupBy(*known, "left_line", "right_line").agg(*tallies)
+    # In a simple ring each edge meets itself and its two neighbours, and no other.
+    status = """CASE
+        WHEN _is_flat THEN 'flat'
+        WHEN any(left_line = right_line AND n_meetings > 3 * n_edges) THEN 'self_contact'
+        WHEN any(left_line != right_line AND n_meetings > 0) THEN 'rings_meet'
+        WHEN count_if(is_inside AND right_line = 0) < _n_holes THEN 'hole_outside'
+        WHEN any(is_inside AND right_line > 0) THEN 'nested_holes'
         ELSE 'valid' END"""
-    borders = f"""CASE WHEN NOT exists(_merged, _ring -> {_is_flat("_ring")})
-        THEN transform(_merged, _ring -> {outline("array(_ring)")}) END"""
-    merged = bind(polygons, "_merged", f"transform(rings, _ring -> {vertices.without_repeats('_ring')})")
-    return bind(bind(merged, "_borders", borders), "status", status).drop("_merged", "_borders")
+    return ring_pairs.groupBy(*known).agg(*named(status=status)).drop("_is_flat", "_n_holes")
 
 
 def repair_shapes(pieces: DataFrame, by: list[str]) -> DataFrame:
@@ -60,17 +74,6 @@ def repair_shapes(pieces: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _is_flat(ring: Sql) -> Sql:
-    first_edge = vertices.edges(f"slice({ring}, 1, 2)")
-    return f"forall({first_edge}, _base -> forall({ring}, _vertex -> {side('_base', '_vertex.x', '_vertex.y')} = 0))"
-
-
-def _meets_itself(border: Sql) -> Sql:
-    """In a simple ring each edge meets itself and its two neighbours, and no other."""
-    n_edges = f"aggregate({border}, 0, (_n_edges, _chain) -> _n_edges + size(_chain.edges))"
-    return f"{predicates.count_edge_pairs(border, border, predicates.edges_meet)} > 3 * {n_edges}"
-
-
-def _any_two(borders: Sql, comparison: str, test: Sql) -> Sql:
-    """Whether a test on ``_a`` and ``_b`` holds for two outlines whose positions compare as given."""
-    partners = f"filter({borders}, (_b, _b_at) -> _a_at {comparison} _b_at AND {test})"
-    return f"size(filter({borders}, (_a, _a_at) -> size({partners}) > 0)) > 0"
+    span = f"array(struct(array_min({ring}) AS low, array_max({ring}) AS high))"
+    on_line = f"{side(Edge.between('_span.low', '_span.high'), '_vertex.x', '_vertex.y')} = 0"
+    return f"forall({span}, _span -> forall({ring}, _vertex -> {on_line}))"

@@ -9,162 +9,168 @@ Grids whose hosts are measured to be small are broadcast, and guests are not shu
 grids are joined by a shuffle in which crowded cells are split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
-from planara.functions.literals import Sql, double, doubles
-from planara.plans.skew import salted_join
-from planara.plans.staging import row_bytes, stage, stage_measured
+from planara.functions.literals import Sql, double
+from planara.plans.skew import SALTS, salted_join
+from planara.plans.staging import row_bytes, stage, stage_measured, union_all
 from planara.session import broadcast_limit
 
 LEFT, RIGHT = Box.named("left_"), Box.named("right_")
 
-# The cells of level n are 4^n wide. Coordinates beyond the widest cell fall in the outermost cells.
-_LEVELS = range(-10, 14)
-_GROWTH = 4.0
-_CELL_KEY = ["_cell_size", "_cell_x", "_cell_y"]
+# The cells of grid n are 4^n times as wide as the finest. Coordinates beyond the widest fall in the outermost cells.
+_GRIDS = range(24)
+_FINEST_CELL = 2.0**-20
+_CELL_KEY = ["_grid", "_cell_x", "_cell_y"]
+_PLACEMENT = [*_CELL_KEY, *SALTS]
 _SHARE_WORTH_A_GRID = 0.05
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Staged rows with a box and the ``cell_size`` of their grid. Build it once and join it any number of times.
+    """Staged rows with a box, an ``entry`` number and the number of their ``grid``, for any number of joins.
 
     ``grid_bytes`` bounds the size of each grid's rows once they are copied to all of their cells.
     """
 
     rows: DataFrame
-    grid_bytes: dict[float, float]
+    grid_bytes: dict[int, int]
+    prefix: str = ""
 
     @classmethod
     def build(cls, boxes: DataFrame) -> "CellIndex":
-        extent = f"greatest(maxx - minx, maxy - miny, {double(_GROWTH ** _LEVELS[0])})"
-        level = f"int(greatest(ceil(least(log({_GROWTH}D, {extent}), {_LEVELS[-1]})), {_LEVELS[0]}))"
-        staged, per_level = stage_measured(
-            boxes.selectExpr("*", f"{level} AS _level", f"{row_bytes(boxes.schema)} + 32L AS _bytes"),
-            counts=f"array({', '.join(f'sum(IF(_level = {n}, 1L, 0L))' for n in _LEVELS)})",
-            sizes=f"array({', '.join(f'sum(IF(_level = {n}, _bytes, 0L))' for n in _LEVELS)})",
+        extent = f"greatest(maxx - minx, maxy - miny, {double(_FINEST_CELL)}) / {double(_FINEST_CELL)}"
+        fitting = f"int(ceil(least(log2({extent}) / 2, {_GRIDS[-1]})))"
+        entries = boxes.withColumn("entry", F.monotonically_increasing_id())
+        staged, per_grid = stage_measured(
+            entries.selectExpr("*", f"{fitting} AS _fitting", f"{row_bytes(entries.schema)} + 32L AS _bytes"),
+            counts=f"array({', '.join(f'sum(IF(_fitting = {n}, 1L, 0L))' for n in _GRIDS)})",
+            sizes=f"array({', '.join(f'sum(IF(_fitting = {n}, _bytes, 0L))' for n in _GRIDS)})",
         )
-        cell_sizes, grid_bytes = _choose_grids(*([n or 0 for n in per_level[name]] for name in ("counts", "sizes")))
-        cell_size = f"{doubles(cell_sizes)}[_level - ({_LEVELS[0]})] AS cell_size"
-        return cls(staged.selectExpr("* EXCEPT (_level, _bytes)", cell_size), grid_bytes)
+        chosen, grid_bytes = _choose_grids(*([n or 0 for n in per_grid[name]] for name in ("counts", "sizes")))
+        return cls(staged.selectExpr("* EXCEPT (_fitting, _bytes)", f"{_listed(chosen)}[_fitting] AS grid"), grid_bytes)
 
-    def prefixed(self, prefix: str, columns: Sequence[str]) -> "CellIndex":
-        return replace(self, rows=self.rows.withColumnsRenamed({name: prefix + name for name in columns}))
+    def fits_broadcast(self) -> bool:
+        return sum(self.grid_bytes.values()) <= broadcast_limit(self.rows.sparkSession)
 
+    def prefixed(self, prefix: str, also: Sequence[str]) -> "CellIndex":
+        """The same index with a prefix on the names of its own columns and of some others."""
+        renamed = {name: prefix + name for name in ("entry", "grid", *Box.named(), *also)}
+        return replace(self, rows=self.rows.withColumnsRenamed(renamed), prefix=prefix)
 
-def _choose_grids(counts: list[int], sizes: list[int]) -> tuple[list[float], dict[float, float]]:
-    """The cell size for the boxes of each level, and the bytes that each grid then holds at most.
+
+def _choose_grids(counts: list[int], sizes: list[int]) -> tuple[list[int], dict[int, int]]:
+    """The grid in which to file the boxes that fit each grid, and the bytes that each one in use then holds at most.
 
     Every grid in use costs each guest one more lookup. So the few smallest boxes move up to the first well-filled
-    level, and larger ones move down to the grid below as long as their extra copies stay cheap.
+    grid, and larger ones move down to the grid below as long as their extra copies stay cheap.
     """
     enough = _SHARE_WORTH_A_GRID * sum(counts)
-    used = next(level for level, so_far in zip(_LEVELS, accumulate(counts)) if so_far >= enough)
-    cell_sizes, grid_bytes = [], {_GROWTH**used: 0.0}
-
-    def copies(level: int) -> float:
-        return (_GROWTH ** max(level - used, 0) + 1) ** 2
+    used = next(grid for grid, so_far in zip(_GRIDS, accumulate(counts)) if so_far >= enough)
+    chosen, grid_bytes = [], {}
+
+    def copies(fitting: int) -> int:
+        return (4 ** max(fitting - used, 0) + 1) ** 2
+
+    for fitting, size in zip(_GRIDS, sizes):
+        if fitting > used and size * copies(fitting) > sum(sizes):
+            used = fitting
+        chosen.append(used)
+        grid_bytes[used] = grid_bytes.get(used, 0) + size * copies(fitting)
+    return chosen, grid_bytes
+
+
+def join_points(
+    points: DataFrame,
+    index: CellIndex,
+    x: Sql = "x",
+    y: Sql = "y",
+    refine: Callable[[DataFrame], DataFrame] = lambda candidates: candidates,
+) -> DataFrame:
+    """Pair each point with the indexed rows whose box holds it.
 
-    for level, size in zip(_LEVELS, sizes):
-        if level > used and size * copies(level) > sum(sizes):
-            used = level
-        cell_sizes.append(_GROWTH**used)
-        grid_bytes[_GROWTH**used] = grid_bytes.get(_GROWTH**used, 0.0) + size * copies(level)
-    return cell_sizes, grid_bytes
+    ``refine`` is applied where the pairs arise. If it groups by all their scalar columns, it adds no shuffle to a
+    shuffled join, nor to a broadcast one whose points are partitioned by some of their columns.
+    """
+    points = points if index.fits_broadcast() else stage(points)
 
+    def guests(grids: list[int]) -> DataFrame:
+        return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box(x, y, x, y))
 
-def join_points(points: DataFrame, index: CellIndex, x: Sql = "x", y: Sql = "y") -> DataFrame:
-    """Pair each point with the indexed rows whose box holds it."""
-    visits = _visit(points, Box(x, y, x, y), index, "", list(index.grid_bytes), on=())
-    return visits.where(Box.named().holds(x, y)).drop(*_CELL_KEY, "cell_size")
+    visits = _visit(guests, index, list(index.grid_bytes), (), Box.named().holds(x, y))
+    return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visits)
 
 
 def join_boxes(left: CellIndex, right: CellIndex, shared: Sequence[str] = ()) -> DataFrame:
     """Pair the rows of two indexes whose boxes meet.
 
-    The box columns, and any others named in ``shared``, get the prefixes ``left_`` and ``right_``.
+    The columns of the index, and any others named in ``shared``, get the prefixes ``left_`` and ``right_``.
     """
-    clashing = [*Box.named(), "cell_size", *shared]
-    sides = [("left_", left.prefixed("left_", clashing)), ("right_", right.prefixed("right_", clashing))]
-    smaller, larger = sorted(sides, key=lambda side: sum(side[1].grid_bytes.values()))
+    sides = [left.prefixed("left_", shared), right.prefixed("right_", shared)]
+    smaller, larger = sorted(sides, key=lambda index: sum(index.grid_bytes.values()))
     # Where both boxes are filed in the same grid, the smaller collection is the host.
-    found = [_hosted_pairs(*larger, *smaller, on_tie="true"), _hosted_pairs(*smaller, *larger, on_tie=None)]
-    return reduce(DataFrame.unionByName, [pairs for pairs in found if pairs is not None])
+    return union_all(_hosted_pairs(larger, smaller, on_tie="true") + _hosted_pairs(smaller, larger, on_tie=None))
 
 
-def join_own_boxes(index: CellIndex, key: str, on: Sequence[str] = ()) -> DataFrame:
+def join_own_boxes(index: CellIndex, on: Sequence[str] = ()) -> DataFrame:
     """Each pair of rows of one index whose boxes meet and that agree in ``on``, once and in either order.
 
-    ``key`` tells such rows apart. All columns but those in ``on`` get the prefixes ``left_`` and ``right_``.
+    All columns but those in ``on`` get the prefixes ``left_`` and ``right_``.
     """
     columns = [name for name in index.rows.columns if name not in on]
     left, right = index.prefixed("left_", columns), index.prefixed("right_", columns)
-    return _hosted_pairs("left_", left, "right_", right, on_tie=f"left_{key} < right_{key}", on=on)
+    return union_all(_hosted_pairs(left, right, on_tie="left_entry < right_entry", on=on))
 
 
-def _hosted_pairs(
-    guest: str, guests: CellIndex, host: str, hosts: CellIndex, on_tie: Sql | None, on: Sequence[str] = ()
-) -> DataFrame | None:
+def _hosted_pairs(guests: CellIndex, hosts: CellIndex, on_tie: Sql | None, on: Sequence[str] = ()) -> list[DataFrame]:
     """The pairs whose host is in a coarser grid than the guest, or in the same one if ``on_tie`` holds."""
-    finest = min(guests.grid_bytes)
-    grids = [size for size in hosts.grid_bytes if size > finest or (on_tie and size == finest)]
-    if not grids:
-        return None
-    overlap = LEFT.common(RIGHT)
-    return (
-        _visit(guests.rows, Box.named(guest), hosts, host, grids, on, guest_grid=f"{guest}cell_size")
-        .where(
-            f"{LEFT.meets(RIGHT)} AND ({guest}cell_size < _cell_size OR {on_tie or 'false'})"
-            f" AND _cell_x = {_cell(overlap.minx)} AND _cell_y = {_cell(overlap.miny)}"
-        )
-        .drop(*_CELL_KEY, "left_cell_size", "right_cell_size")
+    finest, own_grid, overlap = min(guests.grid_bytes), f"{guests.prefix}grid", LEFT.common(RIGHT)
+    reachable = [grid for grid in hosts.grid_bytes if grid > finest or (on_tie and grid == finest)]
+    condition = (
+        f"{LEFT.meets(RIGHT)} AND ({own_grid} < _grid OR {on_tie or 'false'})"
+        f" AND _cell_x = {_cell(overlap.minx)} AND _cell_y = {_cell(overlap.miny)}"
     )
 
+    def visiting(grids: list[int]) -> DataFrame:
+        rows = guests.rows.selectExpr("*", f"explode({_listed(grids)}) AS _grid").where(f"{own_grid} <= _grid")
+        return _with_cells(rows, Box.named(guests.prefix))
+
+    return [pairs.drop(*_PLACEMENT, own_grid) for pairs in _visit(visiting, hosts, reachable, on, condition)]
+
 
 def _visit(
-    guests: DataFrame,
-    guest_box: Box,
-    hosts: CellIndex,
-    host: str,
-    grids: list[float],
-    on: Sequence[str],
-    guest_grid: Sql | None = None,
-) -> DataFrame:
-    """Pair guests with the hosts of their cells in the given grids. Guests with a grid of their own are staged."""
+    guests: Callable[[list[int]], DataFrame], hosts: CellIndex, grids: list[int], on: Sequence[str], condition: Sql
+) -> Iterator[DataFrame]:
+    """Pair guests with the hosts of their cells: once for the grids to broadcast, and once for those to shuffle."""
     by_bytes = sorted(grids, key=hosts.grid_bytes.get)
-    limit = broadcast_limit(guests.sparkSession)
-    n_small = sum(total <= limit for total in accumulate(hosts.grid_bytes[size] for size in by_bytes))
-    small, large = by_bytes[:n_small], by_bytes[n_small:]
-    if large and guest_grid is None:
-        guests = stage(guests)
-
-    def keyed(sizes: list[float]) -> tuple[DataFrame, DataFrame]:
-        visiting = guests.selectExpr("*", f"explode({doubles(sizes)}) AS _cell_size")
-        if guest_grid:
-            visiting = visiting.where(f"{guest_grid} <= _cell_size")
-        at_home = hosts.rows.selectExpr("*", f"{host}cell_size AS _cell_size")
-        at_home = at_home.where(f"array_contains({doubles(sizes)}, _cell_size)")
-        return _with_cells(visiting, guest_box), _with_cells(at_home, Box.named(host))
-
-    keys, found = [*_CELL_KEY, *on], []
+    limit = broadcast_limit(hosts.rows.sparkSession)
+    n_small = sum(total <= limit for total in accumulate(hosts.grid_bytes[grid] for grid in by_bytes))
+    small, large, keys = by_bytes[:n_small], by_bytes[n_small:], [*_CELL_KEY, *on]
+
+    def at_home(some_grids: list[int]) -> DataFrame:
+        rows = hosts.rows.withColumnRenamed(f"{hosts.prefix}grid", "_grid")
+        return _with_cells(rows.where(f"array_contains({_listed(some_grids)}, _grid)"), Box.named(hosts.prefix))
+
     if small:
-        visiting, at_home = keyed(small)
-        found.append(visiting.join(F.broadcast(at_home), keys))
+        yield guests(small).join(F.broadcast(at_home(small)), keys).where(condition).drop(*_CELL_KEY)
     if large:
-        found.append(salted_join(*keyed(large), keys))
-    return reduce(DataFrame.unionByName, found)
+        yield salted_join(guests(large), at_home(large), keys).where(condition)
+
+
+def _listed(grids: Sequence[int]) -> Sql:
+    return f"array({', '.join(map(str, grids))})"
 
 
 def _cell(coordinate: Sql) -> Sql:
-    edge = _GROWTH ** _LEVELS[-1]
-    return f"floor(least(greatest({coordinate}, {double(-edge)}), {double(edge)}) / _cell_size)"
+    edge = _FINEST_CELL * 4 ** _GRIDS[-1]
+    finest = f"floor(least(greatest({coordinate}, {double(-edge)}), {double(edge)}) * {double(1 / _FINEST_CELL)})"
+    return f"shiftright({finest}, 2 * _grid)"
 
 
 def _with_cells(rows: DataFrame, box: Box) -> DataFrame:

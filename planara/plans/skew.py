@@ -12,6 +12,8 @@ from planara.functions.literals import Sql
 from planara.plans.staging import named, row_bytes, stage, stage_measured
 from planara.session import broadcast_limit, task_rows
 
+SALTS = ("_left_salt", "_right_salt")
+
 # Only the busiest keys are split, which bounds the list that is broadcast. All others are joined unsplit.
 _MOST_SPLIT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 2_500
@@ -38,7 +40,7 @@ def lookup(
     table = table if isinstance(table, Measured) else measure(table)
     if table.n_bytes <= broadcast_limit(rows.sparkSession):
         return _join(rows, table.rows, keys, how, condition, "broadcast")
-    return salted_join(stage(rows), table.rows, keys, how, condition)
+    return salted_join(stage(rows), table.rows, keys, how, condition).drop(*SALTS)
 
 
 def salted_join(
@@ -49,13 +51,14 @@ def salted_join(
     The rows of such a key are dealt into parts on each side, and every left part meets every right part once.
     Only an inner join deals the right side; in left, semi and anti joins each left row sees all of its partners.
     Both sides are read twice, so they should be staged or cheap.
+
+    If any key was split, the result keeps the :data:`SALTS`: grouping by them and the keys needs no further shuffle.
     """
     splits = _busy_keys(left, right, keys, split_right=how == "inner")
     if splits is None:
         return _join(left, right, keys, how, condition, "merge")
-    salts = ["_left_salt", "_right_salt"]
     left, right = _salted(left, splits, keys, "left", "right"), _salted(right, splits, keys, "right", "left")
-    return _join(left, right, [*keys, *salts], how, condition, "merge").drop(*salts)
+    return _join(left, right, [*keys, *SALTS], how, condition, "merge")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sql, limit: int, rank: str = "rank") -> DataFrame:

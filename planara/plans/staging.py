@@ -3,10 +3,12 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,7 @@ from planara.functions.literals import Sql
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
+_staged: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,10 +57,27 @@ def bind(frame: DataFrame, name: str, expression: Sql) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def fence(frame: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that later filters cannot pass.
+
+    Pushed down, they would compute their columns a second time, and a lambda among those would take the earlier
+    filters out of generated code.
+    """
+    return frame.selectExpr("inline(array(struct(*)))")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames. Columns that a frame lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep it in the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame now and keep it in the shared folder, unless it is such a frame already."""
+    if frame not in _staged:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _staged.add(frame)
+    return frame
 
 
 def stage_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any]]:

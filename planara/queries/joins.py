@@ -118,7 +118,7 @@ def shape_distance_join(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_road(spark: SparkSession, folder: str) -> DataFrame:
     """Each landmark with its nearest road, if one is near."""
     tables = Tables(spark, folder)
-    return distance.nearest_path(tables.landmarks(), tables.roads(), "road_id", NEAR).drop("x", "y")
+    return distance.nearest_shape(tables.landmarks(), tables.roads(), "road_id", NEAR).drop("x", "y")
 
 
 def knn_query(spark: SparkSession, folder: str, x: float = -97.25, y: float = 38.6, k: int = 100) -> DataFrame:

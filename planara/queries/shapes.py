@@ -23,7 +23,7 @@ def polygon_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def polygon_validity(spark: SparkSession, folder: str) -> DataFrame:
     """The first defect of every stored polygon, or ``valid``."""
-    return validity.audit_polygons(Tables(spark, folder).shapes("piece")).select("shape_id", "piece", "status")
+    return validity.audit_polygons(Tables(spark, folder).shapes("piece"))
 
 
 def polygon_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """From geometries to pixels. Pixels are summed within each task first, so shuffles shrink to the size of the image."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from planara.functions.edges import Edge
 from planara.functions.literals import Sql
 from planara.functions.orientation import side
-from planara.functions.outlines import upward_edge
 from planara.geometry import Kind, attributes_of, kind_of
-from planara.operators.collections import as_polygons, in_view
+from planara.operators.collections import in_view
+from planara.operators.edges import edge_rows
 from planara.plans.staging import named
 from planara.raster.canvas import Canvas
 
@@ -35,7 +34,6 @@ def draw_points(points: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFra
 
 def draw_outlines(shapes: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
     """Aggregate paths or polygons by the pixels that their edges step through, each shape once per pixel."""
-    shapes = as_polygons(shapes)
     attributes = attributes_of(shapes)
 
     def steps_off_image(end: int) -> Sql:
@@ -45,15 +43,12 @@ def draw_outlines(shapes: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataF
         advance = f"(({axis}2 - {axis}1) * step + n_steps div 2)"
         return f"{axis}1 + ({advance} - pmod({advance}, n_steps)) div n_steps"
 
+    in_pixels = Edge(canvas.column("x1"), canvas.row("y1"), canvas.column("x2"), canvas.row("y2"))
     # An edge needs as many steps to reach the image as it starts away from it, so far ends cost nothing.
     first, last = steps_off_image(1), f"n_steps - {steps_off_image(2)}"
     marks = (
-        _vertex_pairs(shapes, attributes)
-        .selectExpr(
-            *attributes,
-            *(f"{canvas.column(f'{end}.x')} AS x{n}" for n, end in ((1, "one_end"), (2, "other_end"))),
-            *(f"{canvas.row(f'{end}.y')} AS y{n}" for n, end in ((1, "one_end"), (2, "other_end"))),
-        )
+        edge_rows(shapes)
+        .selectExpr(*attributes, *in_pixels.columns())
         .selectExpr("*", "greatest(abs(x2 - x1), abs(y2 - y1), 1) AS n_steps")
         .selectExpr("*", f"{_each(first, last)} AS step")
         .selectExpr(*attributes, f"{position('x')} AS px", f"{position('y')} AS py")
@@ -67,19 +62,18 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
     Only left and lower edges count as inside, so neighbours never both fill a centre on their border. Each edge
     notes the first centre at or right of it in every pixel row; the centres between alternate notes are inside.
     """
-    polygons = as_polygons(polygons)
     attributes = attributes_of(polygons)
 
     def last_row_at_or_above(y: Sql) -> Sql:
         return f"{canvas.row(y)} - int({canvas.centre_y(canvas.row(y))} < {y})"
 
-    top = f"greatest({last_row_at_or_above('edge.y2')} + 1, 0)"
-    bottom = f"least({last_row_at_or_above('edge.y1')}, {canvas.height - 1})"
-    crossing = "edge.x1 + (y - edge.y1) / (edge.y2 - edge.y1) * (edge.x2 - edge.x1)"
-    first_centre = f"nearest + int({side('edge', 'x', 'y')} > 0)"
+    top = f"greatest({last_row_at_or_above('y2')} + 1, 0)"
+    bottom = f"least({last_row_at_or_above('y1')}, {canvas.height - 1})"
+    crossing = "x1 + (y - y1) / (y2 - y1) * (x2 - x1)"
+    first_centre = f"nearest + int({side(Edge.named(), 'x', 'y')} > 0)"
     filled = (
-        _vertex_pairs(in_view(polygons, canvas.view), attributes)
-        .selectExpr(*attributes, f"{upward_edge('one_end', 'other_end')} AS edge")
+        edge_rows(in_view(polygons, canvas.view))
+        .selectExpr(*attributes, *Edge.named().upward().columns())
         .selectExpr("*", f"{_each(top, bottom)} AS py")
         .selectExpr("*", f"{canvas.centre_y('py')} AS y")
         .selectExpr("*", f"{canvas.column(f'({crossing})')} AS nearest")
@@ -111,14 +105,6 @@ def _draw_rectangles(rectangles: DataFrame, canvas: Canvas) -> DataFrame:
     return _per_pixel(marks.where(canvas.shows()), {"weight": "sum(count)"})
 
 
-def _vertex_pairs(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row per edge, with the vertices ``one_end`` and ``other_end``."""
-    line = "explode(rings)" if kind_of(shapes) is Kind.POLYGON else "path"
-    ends = "arrays_zip(slice(line, 1, size(line) - 1), slice(line, 2, size(line) - 1))"
-    lines = shapes.selectExpr(*attributes, f"{line} AS line")
-    return lines.selectExpr(*attributes, f"inline({ends}) AS (one_end, other_end)")
-
-
 def _each(first: Sql, last: Sql) -> Sql:
     """Generate the integers from first to last, or none if last is the smaller."""
     return f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END)"

@@ -8,6 +8,8 @@ TASK_ROWS = "spark.planara.taskRows"
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Geometry costs much time per byte, so even small shuffle partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,7 +26,7 @@ def build_session(name: str = "planara", master: str | None = None, settings: di
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, at which one side of a join is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -41,10 +41,18 @@ class MergedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Sql):
-        self._spark, self._path, self._schema, self._part = spark, path, StructType.fromDDL(schema), f"bigint({part})"
+        self._spark, self._path, self._schema, self._part = spark, path, StructType.fromDDL(schema), part
         self._files = Files(spark)
-        manifests = [name for name in self._files.names_in(f"{path}/manifests") if name.endswith(".json")]
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else -1
+        self.version = _newest_version(self._files, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "MergedTable":
+        """A table that a job has written."""
+        files = Files(spark)
+        if (version := _newest_version(files, path)) < 0:
+            raise FileNotFoundError(f"no table has been published in {path}")
+        manifest = json.loads(files.read(_manifest_path(path, version)))
+        return cls(spark, path, manifest["schema"], manifest["part"])
 
     def read(self, parts: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The current rows, or those of some parts or of an earlier version."""
@@ -75,18 +83,19 @@ class MergedTable:
     def replace(self, parts: Collection[int], rows: DataFrame, version: int) -> None:
         """Publish a version in which the rows take the place of the named parts and of all parts they fall in."""
         folder = self._folder(version)
-        write_table(rows.to(self._schema).selectExpr("*", f"{self._part} AS part"), folder, folders=["part"])
+        write_table(rows.to(self._schema).selectExpr("*", f"bigint({self._part}) AS part"), folder, folders=["part"])
         written = [int(name.removeprefix("part=")) for name in self._files.names_in(folder) if name.startswith("part=")]
         untouched = {part: holder for part, holder in self._holders(self.version).items() if part not in parts}
-        manifest = {"part": self._part, "holders": untouched | dict.fromkeys(written, version)}
-        self._files.publish(self._manifest(version), json.dumps(manifest).encode())
+        holders = untouched | dict.fromkeys(written, version)
+        manifest = {"schema": self._schema.toDDL(), "part": self._part, "holders": holders}
+        self._files.publish(_manifest_path(self._path, version), json.dumps(manifest).encode())
         self.version = version
 
     def _holders(self, version: int) -> dict[int, int]:
         """For each part, the version whose folder holds its rows."""
         if version < 0:
             return {}
-        manifest = json.loads(self._files.read(self._manifest(version)))
+        manifest = json.loads(self._files.read(_manifest_path(self._path, version)))
         if manifest["part"] != self._part:
             raise ValueError(f"{self._path} is divided by {manifest['part']}, not by {self._part}")
         return {int(part): holder for part, holder in manifest["holders"].items()}
@@ -94,8 +103,14 @@ class MergedTable:
     def _folder(self, version: int) -> str:
         return f"{self._path}/version-{version:010d}"
 
-    def _manifest(self, version: int) -> str:
-        return f"{self._path}/manifests/{version:010d}.json"
+
+def _manifest_path(table: str, version: int) -> str:
+    return f"{table}/manifests/{version:010d}.json"
+
+
+def _newest_version(files: Files, table: str) -> int:
+    names = files.names_in(f"{table}/manifests")
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
 
 
 def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:

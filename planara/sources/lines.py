@@ -31,7 +31,7 @@ class Source:
     number of fields before the geometry, and ``partitions`` the number of tasks that parse it.
     """
 
-    location: str | Sequence[str]
+    location: Sequence[str] | str
     format: Literal["text", "parquet"] = "text"
     separator: str | None = None
     offset: int = 0
@@ -61,6 +61,11 @@ class Parsed:
             raise ValueError(f"on_bad must be 'drop', 'keep' or 'fail', not {on_bad!r}")
         return self.rows.where(wanted[on_bad]).drop("line_text", "reason")
 
+    def staged(self) -> "Parsed":
+        """Parse now, once for all later uses. Only bad lines keep their text."""
+        text = "IF(reason IS NULL, NULL, line_text)"
+        return Parsed(stage(self.rows.withColumn("line_text", F.expr(text))))
+
     def rejected(self) -> DataFrame:
         """The lines without a geometry, headers included."""
         return self.rows.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")

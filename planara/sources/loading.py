@@ -45,7 +45,7 @@ def load(spark: SparkSession, source: Source, layout: str, cache: StorageLevel |
 def reporting_loader(spark: SparkSession, output: str) -> Iterator[Callable[..., DataFrame]]:
     """Provide ``load(source, layout, name=layout)``, which also lists the bad lines in ``<output>/rejected/<name>``.
 
-    The lists are written while the job goes on, and are complete when the block is left.
+    Each source is parsed once. The lists are written while the job goes on, and are complete when the block is left.
     """
     reports = []
 
@@ -58,7 +58,7 @@ def reporting_loader(spark: SparkSession, output: str) -> Iterator[Callable[...,
         def load_and_report(source: Input, layout: str, name: str | None = None) -> DataFrame:
             if isinstance(source, DataFrame):
                 return source
-            parsed = parse(spark, source, layout)
+            parsed = parse(spark, source, layout).staged()
             reports.append(background.submit(report, parsed, f"{output}/rejected/{name or layout}"))
             return parsed.shapes("fail" if source.on_bad == "fail" else "drop")
 

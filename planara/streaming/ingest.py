@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.functions.boxes import Box
-from planara.plans.staging import named, stage, together
+from planara.plans.staging import named, together
 from planara.sinks.incremental import BatchLog
-from planara.sources.lines import LINE_SCHEMA, Parsed, number_lines, with_origin
+from planara.sources.lines import LINE_SCHEMA, number_lines, with_origin
 from planara.sources.wkt import parse_wkt_lines
 from planara.streaming.feeds import Feed
 
@@ -35,8 +35,7 @@ def ingest_wkt_stream(spark: SparkSession, lines: Feed, output: str) -> DataFram
     def handle(arrived: DataFrame, batch: int) -> None:
         if lines.format == "text":
             arrived = number_lines(arrived, tallies.read(before=batch).selectExpr("sum(n_lines)").first()[0] or 0)
-        checked = parse_wkt_lines(arrived).rows
-        parsed = Parsed(stage(checked.selectExpr("* EXCEPT (line_text)", "IF(reason IS NULL, NULL, line_text) AS line_text")))
+        parsed = parse_wkt_lines(arrived).staged()
         together(
             spark,
             lambda: polygons.append(parsed.shapes(), batch),
