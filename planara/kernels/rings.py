@@ -13,7 +13,8 @@ from planara.kernels.exact import side
 
 REGION_TYPE = "struct<polygons: array<array<array<struct<x: double, y: double>>>>, area: double>"
 
-_MOST_RECUTS = 10
+# Nearly all rows settle at once. Slivers next to an axis, where doubles lie very close, can take dozens of cuts.
+_MOST_RECUTS = 1000
 _ANGLE_ERROR = 1e-12
 
 

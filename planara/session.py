@@ -10,6 +10,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Geometry costs much time per byte, so even small shuffle partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Jobs and micro-batches repeat the same stages, so their generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -4,7 +4,7 @@ import numpy as np
 
 from planara.queries import joins
 from tests.support import geometry
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows, checks
 from tests.support.tables import box_of, grouped, intersecting, nearby
 
 
@@ -16,89 +16,100 @@ def without_noise(distance: float) -> float:
     return distance if distance >= 1e-12 else 0.0
 
 
-def test_polygon_join_job(spark, folder, plain):
+@checks(joins.polygon_join_job)
+def test_polygon_join_job(rows, plain):
     zones = grouped(plain.coverage_with_zones, lambda pair: (pair[0].line_id, pair[0].piece, pair[0].payload))
     expected = [(*window, len(pairs), listed(zone.line_id for _, zone in pairs)) for window, pairs in zones.items()]
-    assert_rows(joins.polygon_join_job(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_windows_per_object(spark, folder, plain):
+@checks(joins.windows_per_object)
+def test_windows_per_object(rows, plain):
     levels = grouped(plain.coverage_with_zones, lambda pair: pair[1].line_id, lambda pair: pair[0].payload)
     expected = [(zone.line_id, len(levels[zone.line_id]), listed(set(levels[zone.line_id])) or None) for zone in plain.zones]
-    assert_rows(joins.windows_per_object(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_point_in_polygon_join(spark, folder, plain):
+@checks(joins.point_in_polygon_join)
+def test_point_in_polygon_join(rows, plain):
     expected = [(zone.line_id, probe.point_id, probe.payload) for zone, probe in plain.zones_with_probes]
-    assert_rows(joins.point_in_polygon_join(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_polygon_polygon_join(spark, folder, plain):
+@checks(joins.polygon_polygon_join)
+def test_polygon_polygon_join(rows, plain):
     pairs = intersecting(plain.coverage, plain.shapes)
     expected = [(window.id, window.piece, shape.id, shape.piece, window.payload, shape.payload) for window, shape in pairs]
-    assert_rows(joins.polygon_polygon_join(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_polygon_covers_join(spark, folder, plain):
+@checks(joins.polygon_covers_join)
+def test_polygon_covers_join(rows, plain):
     expected = [
         (window.id, window.piece, shape.id, shape.piece)
         for window, shape in nearby(plain.coverage, plain.shapes)
         if geometry.covers(window.rings, shape.rings)
     ]
-    assert_rows(joins.polygon_covers_join(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_window_covers_rect(spark, folder, plain):
+@checks(joins.window_covers_rect)
+def test_window_covers_rect(rows, plain):
     expected = [
         (zone.line_id, box.line_id)
         for zone, box in nearby(plain.zones, plain.boxes)
         if geometry.covers(zone.rings, geometry.rectangle(*box_of(box)))
     ]
-    assert_rows(joins.window_covers_rect(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_road_zone_join(spark, folder, plain):
+@checks(joins.road_zone_join)
+def test_road_zone_join(rows, plain):
     expected = [
         (road.line_id, zone.line_id)
         for road, zone in nearby(plain.roads, plain.zones)
         if geometry.intersect([road.path], zone.rings, left_filled=False)
     ]
-    assert_rows(joins.road_zone_join(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_join_result_size(spark, folder, plain):
+@checks(joins.join_result_size)
+def test_join_result_size(rows, plain):
     def sizes(matches):
         pairs = [(zone.line_id, point.line_id) for zone, point in matches]
         return len(pairs), len({zone for zone, _ in pairs}), len({point for _, point in pairs}), *min(pairs, default=(None, None))
 
     held = plain.zones_with_landmarks
     inside = [(zone, point) for zone, point in held if not geometry.on_border(zone.rings, (point.x, point.y))]
-    assert_rows(joins.join_result_size(spark, folder), [("covers", *sizes(held)), ("interior", *sizes(inside))])
+    assert_rows(rows, [("covers", *sizes(held)), ("interior", *sizes(inside))])
 
 
-def test_join_size_estimates_are_close(spark, folder, plain):
+@checks(joins.join_size_estimate)
+def test_join_size_estimates_are_close(rows, plain):
     true_sizes = {
         "zones_probes": len(plain.zones_with_probes),
         "coverage_zones": len(plain.coverage_with_zones),
         "landmarks_probes": len(plain.stated("distance_join")),
     }
-    estimates = dict(rows_of(joins.join_size_estimate(spark, folder)))
+    estimates = dict(rows)
     assert estimates.keys() == true_sizes.keys()
     for name, size in true_sizes.items():
         assert abs(estimates[name] - size) <= 0.1 * size
 
 
-def test_shape_distance_join(spark, folder, plain):
+@checks(joins.shape_distance_join)
+def test_shape_distance_join(rows, plain):
     def distance(pair):
         shape, point = pair[0].rings, (pair[1].x, pair[1].y)
         return 0.0 if geometry.holds(shape, point) else geometry.distance_to(shape, point)
 
     pieces = grouped(nearby(plain.shapes, plain.landmarks, 0.011), lambda pair: (pair[0].id, pair[1].line_id), distance)
     expected = [(*pair, without_noise(min(distances))) for pair, distances in pieces.items() if min(distances) <= 0.01]
-    assert_rows(joins.shape_distance_join(spark, folder), expected, tolerance=1e-8)
+    assert_rows(rows, expected, tolerance=1e-8)
 
 
-def test_nearest_road(spark, folder, plain):
+@checks(joins.nearest_road)
+def test_nearest_road(rows, plain):
     measured = [
         (point.line_id, geometry.distance_to([road.path], (point.x, point.y)), road.line_id)
         for road, point in nearby(plain.roads, plain.landmarks, 0.011)
@@ -112,10 +123,11 @@ def test_nearest_road(spark, folder, plain):
         return min(road for distance, road in roads if distance <= least + 1e-12), without_noise(least)
 
     expected = [(point.line_id, *nearest(candidates[point.line_id])) for point in plain.landmarks]
-    assert_rows(joins.nearest_road(spark, folder), expected, tolerance=1e-8)
+    assert_rows(rows, expected, tolerance=1e-8)
 
 
-def test_knn_join(spark, folder, plain):
+@checks(joins.knn_join)
+def test_knn_join(rows, plain):
     landmarks = sorted(plain.landmarks)
     xs, ys = np.array([point.x for point in landmarks]), np.array([point.y for point in landmarks])
     expected = []
@@ -125,4 +137,4 @@ def test_knn_join(spark, folder, plain):
             best = squared.argmin()
             expected.append((probe.point_id, rank, landmarks[best].line_id, math.sqrt(squared[best])))
             squared[best] = np.inf
-    assert_rows(joins.knn_join(spark, folder), expected)
+    assert_rows(rows, expected)

@@ -1,11 +1,11 @@
 from planara.queries import loading
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows, checks
 from tests.support.geometry import from_text, rectangle
 from tests.support.tables import box_of
 
 
-def test_wkt_table_loses_nothing(spark, folder, plain):
-    rows = rows_of(loading.wkt_table_roundtrip(spark, folder))
+@checks(loading.wkt_table_roundtrip)
+def test_wkt_table_loses_nothing(rows, plain):
     assert all(wkt.startswith("POLYGON ((") for _, _, wkt, *_ in rows)
     assert_rows(
         [(line_id, piece, from_text(wkt), *rest) for line_id, piece, wkt, *rest in rows],
@@ -13,13 +13,13 @@ def test_wkt_table_loses_nothing(spark, folder, plain):
     )
 
 
-def test_exported_wkt_reads_back_as_the_same_vertices(spark, folder, plain):
+@checks(loading.csv_to_wkt_export)
+def test_exported_wkt_reads_back_as_the_same_vertices(rows, plain):
     expected = [
         *(("landmark_lines", row.line_id, "POINT", [(row.x, row.y)], 1) for row in plain.landmarks),
         *(("road_lines", row.line_id, "LINESTRING", row.path, len(row.path)) for row in plain.roads),
         *(("box_lines", row.line_id, "POLYGON", [rectangle(*box_of(row))], 5) for row in plain.boxes),
         *(("zone_lines", row.line_id, "POLYGON", [row.rings], len(row.rings[0])) for row in plain.zones),
     ]
-    rows = rows_of(loading.csv_to_wkt_export(spark, folder))
     assert all(wkt.startswith(f"{geom_type} (") for _, _, geom_type, wkt, _ in rows)
     assert_rows([(*key, from_text(wkt), n_vertices) for *key, wkt, n_vertices in rows], expected)

@@ -6,11 +6,12 @@ import pytest
 
 from planara.queries import reports
 from tests.support import geometry
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows, checks
 from tests.support.tables import grouped, holding, intersecting, nearby
 
 
-def test_best_coverage_at_point(spark, folder, plain):
+@checks(reports.best_coverage_at_point)
+def test_best_coverage_at_point(rows, plain):
     windows = grouped(holding(plain.coverage, plain.probes), lambda pair: pair[1], lambda pair: pair[0])
 
     def best(probe):
@@ -20,47 +21,52 @@ def test_best_coverage_at_point(spark, folder, plain):
         return window.line_id, window.piece, window.payload, None if probe.payload is None else probe.payload - window.payload
 
     expected = [(probe.point_id, len(windows[probe]), *best(probe)) for probe in plain.probes]
-    assert_rows(reports.best_coverage_at_point(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_coverage_gaps_by_district(spark, folder, plain):
+@checks(reports.coverage_gaps_by_district)
+def test_coverage_gaps_by_district(rows, plain):
     covered = {point for _, point in holding(plain.coverage, plain.landmarks)}
     points = grouped(holding(plain.districts, plain.landmarks), lambda pair: pair[0].id, lambda pair: pair[1])
     counts = {(piece.id, len(set(points[piece.id])), len(set(points[piece.id]) - covered)) for piece in plain.districts}
     expected = [(district, held, uncovered, uncovered / held if held else None) for district, held, uncovered in counts]
-    assert_rows(reports.coverage_gaps_by_district(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_area_weighted_payload(spark, folder, plain):
+@checks(reports.area_weighted_payload)
+def test_area_weighted_payload(rows, plain):
     overlaps = [
         (zone.line_id, window.payload, geometry.common_area(window.rings, zone.rings))
         for window, zone in plain.coverage_with_zones
     ]
     expected = []
-    for zone, rows in grouped([row for row in overlaps if row[2] > 1e-10], lambda row: row[0]).items():
-        _, payloads, areas = zip(*rows)
-        expected.append((zone, len(rows), sum(areas), fmean(payloads, areas)))
-    assert_rows(reports.area_weighted_payload(spark, folder), expected, tolerance=1e-8)
+    for zone, found in grouped([row for row in overlaps if row[2] > 1e-10], lambda row: row[0]).items():
+        _, payloads, areas = zip(*found)
+        expected.append((zone, len(found), sum(areas), fmean(payloads, areas)))
+    assert_rows(rows, expected, tolerance=1e-8)
 
 
-def test_district_lookup(spark, folder, plain):
+@checks(reports.district_lookup)
+def test_district_lookup(rows, plain):
     names = dict(plain.select("SELECT district_id, district_name FROM districts"))
     found = grouped(plain.district_ids_with_probes, lambda pair: pair[1].point_id, lambda pair: pair[0])
     lowest = {point: min(found[point], default=None) for (point,) in plain.select("SELECT point_id FROM probe_points")}
     expected = [(point, district, names.get(district), len(found[point])) for point, district in lowest.items()]
-    assert_rows(reports.district_lookup(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_road_length_by_district(spark, folder, plain):
+@checks(reports.road_length_by_district)
+def test_road_length_by_district(rows, plain):
     lengths = {district.id: [] for district in plain.districts}
     for (district, _), pairs in grouped(nearby(plain.districts, plain.roads), lambda pair: (pair[0].id, pair[1].line_id)).items():
         length = geometry.held_length(pairs[0][1].path, [piece.rings for piece, _ in pairs])
         lengths[district] += [length] if length > 1e-9 else []
     expected = [(district, len(found), sum(found)) for district, found in lengths.items()]
-    assert_rows(reports.road_length_by_district(spark, folder), expected, tolerance=1e-9)
+    assert_rows(rows, expected, tolerance=1e-9)
 
 
-def test_top_zones_per_district(spark, folder, plain):
+@checks(reports.top_zones_per_district)
+def test_top_zones_per_district(rows, plain):
     devices = grouped(plain.zones_with_probes, lambda pair: pair[0].line_id, lambda pair: pair[1].device_id)
     counts = {zone: (len(set(found) - {None}), len(found)) for zone, found in devices.items()}
     entries = {(district.id, zone.line_id) for district, zone in intersecting(plain.districts, plain.zones)}
@@ -70,19 +76,21 @@ def test_top_zones_per_district(spark, folder, plain):
         for district, zones in grouped(ranked, lambda row: row[0], lambda row: row[3]).items()
         for rank, zone in enumerate(zones[:3], 1)
     ]
-    assert_rows(reports.top_zones_per_district(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_zonal_temperature(spark, folder, plain):
+@checks(reports.zonal_temperature)
+def test_zonal_temperature(rows, plain):
     pairs = holding(plain.zones, [cell for cell in plain.readings if cell.acquired_at])
     expected = []
     for key, cells in grouped(pairs, lambda pair: (pair[0].line_id, pair[1].acquired_at.date()), lambda pair: pair[1]).items():
         values = [cell.lst for cell in cells]
         expected.append((*key, len(cells), len({cell.granule_id for cell in cells}), min(values), max(values), fmean(values)))
-    assert_rows(reports.zonal_temperature(spark, folder), expected, tolerance=1e-12)
+    assert_rows(rows, expected, tolerance=1e-12)
 
 
-def test_swath_polygonize(spark, folder, plain):
+@checks(reports.swath_polygonize)
+def test_swath_polygonize(rows, plain):
     readings = grouped(plain.readings, lambda cell: (math.floor(cell.x * 64), math.floor(cell.y * 64)), lambda cell: cell.lst)
     classes = {square: max(values) // 250 for square, values in readings.items()}
 
@@ -91,7 +99,6 @@ def test_swath_polygonize(spark, folder, plain):
         return [other for other in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)) if classes.get(other) == classes[square]]
 
     regions = grouped(classes, geometry.components(classes, [(one, other) for one in classes for other in alike(one)]).get)
-    rows = rows_of(reports.swath_polygonize(spark, folder))
     assert_rows(
         [row[:5] for row in rows],
         [(*first, classes[first], len(found), sum(4 - len(alike(square)) for square in found)) for first, found in regions.items()],
@@ -103,8 +110,9 @@ def test_swath_polygonize(spark, folder, plain):
         assert all(geometry.holds(polygon, ((x + 0.5) / 64, (y + 0.5) / 64)) for x, y in regions[cx, cy])
 
 
-def test_colour_class_breaks_are_near_their_quantiles(spark, folder, plain):
-    breaks = grouped(sorted(rows_of(reports.colour_class_breaks(spark, folder))), lambda row: row[0], lambda row: row[1:])
+@checks(reports.colour_class_breaks)
+def test_colour_class_breaks_are_near_their_quantiles(rows, plain):
+    breaks = grouped(sorted(rows), lambda row: row[0], lambda row: row[1:])
     for variable in ("lst", "error_lst", "emis_31", "emis_32"):
         values = sorted(value for (value,) in plain.select(f"SELECT {variable} FROM located_cells WHERE {variable} > 0"))
         assert [number for number, _ in breaks[variable]] == (list(range(1, 16)) if values else [])

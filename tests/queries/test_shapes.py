@@ -6,7 +6,7 @@ import pytest
 
 from planara.queries import shapes
 from tests.support import geometry, simplifying
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows, checks
 from tests.support.tables import box_of, grouped, holding, intersecting, nearby
 
 
@@ -22,7 +22,8 @@ def assert_is_union(wkt: str | None, area: float, pieces: list) -> None:
     assert geometry.differing_area(polygons, pieces) <= 1e-8 * area + 1e-14
 
 
-def test_polygon_measures(spark, folder, plain):
+@checks(shapes.polygon_measures)
+def test_polygon_measures(rows, plain):
     def measures(rings):
         moments = [[part * (-1 if n else 1) for part in geometry.ring_moments(ring)] for n, ring in enumerate(rings)]
         area, x, y = map(sum, zip(*moments))
@@ -30,39 +31,40 @@ def test_polygon_measures(spark, folder, plain):
         return (0.0, perimeter, None, None) if area < 1e-14 else (float(area), perimeter, float(x / area), float(y / area))
 
     expected = [(shape.id, shape.piece, *box_of(shape), *measures(shape.rings)) for shape in plain.shapes]
-    assert_rows(shapes.polygon_measures(spark, folder), expected, tolerance=1e-10)
+    assert_rows(rows, expected, tolerance=1e-10)
 
 
-def test_polygon_validity(spark, folder, plain):
+@checks(shapes.polygon_validity)
+def test_polygon_validity(rows, plain):
     expected = [(shape.id, shape.piece, geometry.defect(shape.rings)) for shape in plain.shapes]
-    assert_rows(shapes.polygon_validity(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_polygon_repair(spark, folder, plain):
+@checks(shapes.polygon_repair)
+def test_polygon_repair(rows, plain):
     pieces = grouped(plain.shapes, lambda shape: (shape.id, shape.payload), lambda shape: shape.rings)
-    rows = rows_of(shapes.polygon_repair(spark, folder))
     assert_rows([(shape_id, payload) for shape_id, _, _, payload in rows], pieces)
     for shape_id, wkt, area, payload in rows:
         assert_is_union(wkt, area, pieces[shape_id, payload])
 
 
-def test_coverage_dissolve(spark, folder, plain):
+@checks(shapes.coverage_dissolve)
+def test_coverage_dissolve(rows, plain):
     pieces = grouped(plain.coverage, lambda window: (window.file_name, window.payload), lambda window: window.rings)
-    rows = rows_of(shapes.coverage_dissolve(spark, folder))
     assert_rows([row[:3] for row in rows], [(*key, len(group)) for key, group in pieces.items()])
     for file_name, payload, _, area, wkt in rows:
         assert wkt is None or wkt.startswith("MULTIPOLYGON")
         assert_is_union(wkt, area, pieces[file_name, payload])
 
 
-def test_vector_tile_clip(spark, folder, plain):
+@checks(shapes.vector_tile_clip)
+def test_vector_tile_clip(rows, plain):
     parts = {}
     for zone in plain.zones:
         west, south, east, north = (math.floor(bound * 4) for bound in box_of(zone))
         for cx, cy in product(range(west, east + 1), range(south, north + 1)):
             parts[zone.line_id, cx, cy] = [zone.rings, geometry.rectangle(cx / 4, cy / 4, (cx + 1) / 4, (cy + 1) / 4)]
     areas = [(*key, geometry.common_area(*both)) for key, both in parts.items()]
-    rows = rows_of(shapes.vector_tile_clip(spark, folder))
     assert_rows([row[:4] for row in rows], [row for row in areas if row[3] > 1e-10], tolerance=1e-8)
     for *key, area, wkt in rows:
         polygons, (zone, tile) = geometry.from_text(wkt), parts[tuple(key)]
@@ -72,7 +74,8 @@ def test_vector_tile_clip(spark, folder, plain):
         assert sum(geometry.common_area(zone, polygon) for polygon in polygons) == pytest.approx(area, rel=1e-6)
 
 
-def test_duplicate_geometries(spark, folder, plain):
+@checks(shapes.duplicate_geometries)
+def test_duplicate_geometries(rows, plain):
     def form(zone):
         cycle = geometry.merged(zone.rings[0])[:-1] or zone.rings[0][:1]
         turns = (way[n:] + way[:n] for way in (cycle, cycle[::-1]) for n in range(len(way)))
@@ -80,26 +83,29 @@ def test_duplicate_geometries(spark, folder, plain):
 
     groups = grouped(plain.zones, form, lambda zone: zone.line_id).values()
     expected = [(line_id, min(group), len(group)) for group in groups for line_id in group]
-    assert_rows(shapes.duplicate_geometries(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_zone_adjacency(spark, folder, plain):
+@checks(shapes.zone_adjacency)
+def test_zone_adjacency(rows, plain):
     expected = [
         (left.line_id, right.line_id, geometry.shared_length(left.rings, right.rings))
         for left, right in ordered_pairs(plain.zones)
         if geometry.borders_meet(left.rings, right.rings)
     ]
-    assert_rows(shapes.zone_adjacency(spark, folder), expected, tolerance=1e-9)
+    assert_rows(rows, expected, tolerance=1e-9)
 
 
-def test_zone_components(spark, folder, plain):
+@checks(shapes.zone_components)
+def test_zone_components(rows, plain):
     links = [(left.line_id, right.line_id) for left, right in intersecting(plain.zones, plain.zones)]
     lowest = geometry.components([zone.line_id for zone in plain.zones], links)
     sizes = Counter(lowest.values())
-    assert_rows(shapes.zone_components(spark, folder), [(zone, first, sizes[first]) for zone, first in lowest.items()])
+    assert_rows(rows, [(zone, first, sizes[first]) for zone, first in lowest.items()])
 
 
-def test_road_crossings(spark, folder, plain):
+@checks(shapes.road_crossings)
+def test_road_crossings(rows, plain):
     def crosses(left, right):
         left, right = geometry.edges([left]), geometry.edges([right])
         return any(geometry.cross_properly(left[i], right[j]) for i, j in geometry.close_edges(left, right))
@@ -109,11 +115,12 @@ def test_road_crossings(spark, folder, plain):
         for left, right in ordered_pairs(plain.roads)
         if geometry.borders_meet([left.path], [right.path])
     ]
-    assert_rows(shapes.road_crossings(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_simplified_roads_stay_close_and_are_short(spark, folder, plain):
-    paths, rows = {road.line_id: road.path for road in plain.roads}, rows_of(shapes.simplify_roads(spark, folder))
+@checks(shapes.simplify_roads)
+def test_simplified_roads_stay_close_and_are_short(rows, plain):
+    paths = {road.line_id: road.path for road in plain.roads}
     assert_rows([row[:2] for row in rows], [(road_id, len(path)) for road_id, path in paths.items()])
     for road_id, _, n_after, wkt in rows:
         kept = geometry.from_text(wkt)
@@ -122,14 +129,15 @@ def test_simplified_roads_stay_close_and_are_short(spark, folder, plain):
     assert sum(row[2] for row in rows) <= 1.01 * fewest
 
 
-def test_simplified_zones_keep_their_topology(spark, folder, plain):
-    rows = rows_of(shapes.zone_border_simplify(spark, folder))
+@checks(shapes.zone_border_simplify)
+def test_simplified_zones_keep_their_topology(rows, plain):
     after = {zone_id: geometry.from_text(wkt)[0] for zone_id, _, _, wkt in rows}
     simplifying.assert_same_topology({zone.line_id: zone.rings for zone in plain.zones}, after, 0.001)
     assert sum(row[2] for row in rows) <= 0.9 * sum(row[1] for row in rows)
 
 
-def test_join_count_refresh(spark, folder, plain):
+@checks(shapes.join_count_refresh)
+def test_join_count_refresh(rows, plain):
     def counts(pieces):
         held = Counter(shape for shape, _ in {(piece.id, point.line_id) for piece, point in holding(pieces, plain.landmarks)})
         return {piece.id: held[piece.id] for piece in pieces}
@@ -137,4 +145,4 @@ def test_join_count_refresh(spark, folder, plain):
     old, by_edit = counts(plain.shapes), counts(plain.select("FROM wkt_polygons WHERE source = 'shape_edits'"))
     new = {shape: old.get(shape) if edit is None else by_edit[edit] for shape, _, _, edit in plain.stated("shape_upsert")}
     expected = [(shape, old.get(shape), new.get(shape)) for shape in old | new if old.get(shape) != new.get(shape)]
-    assert_rows(shapes.join_count_refresh(spark, folder), expected)
+    assert_rows(rows, expected)

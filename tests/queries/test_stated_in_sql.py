@@ -1,9 +1,7 @@
 """The queries whose results are also stated in SQL."""
 
-import pytest
-
 from planara.queries import grids, joins, loading, shapes, streams
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_rows, checks
 
 EXACT = [
     loading.wkt_ingest,
@@ -31,11 +29,11 @@ EXACT = [
 WITH_SUMMED_LENGTHS = [loading.read_polygon_csv, loading.read_line_csv]
 
 
-@pytest.mark.parametrize("query", EXACT)
-def test_equals_its_statement(spark, folder, plain, query):
-    assert_rows(query(spark, folder), plain.stated(query.__name__))
+@checks(*EXACT)
+def test_equals_its_statement(rows, plain, query):
+    assert_rows(rows, plain.stated(query.__name__))
 
 
-@pytest.mark.parametrize("query", WITH_SUMMED_LENGTHS)
-def test_equals_its_statement_but_for_the_last_digits(spark, folder, plain, query):
-    assert_rows(query(spark, folder), plain.stated(query.__name__), tolerance=1e-13)
+@checks(*WITH_SUMMED_LENGTHS)
+def test_equals_its_statement_but_for_the_last_digits(rows, plain, query):
+    assert_rows(rows, plain.stated(query.__name__), tolerance=1e-13)

@@ -1,28 +1,31 @@
 from statistics import fmean
 
 from planara.queries import streams
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_rows, checks
 from tests.support.images import Picture
 from tests.support.tables import grouped
 
 
-def test_stream_district_counts(spark, folder, plain):
+@checks(streams.stream_district_counts)
+def test_stream_district_counts(rows, plain):
     timed = [(district, probe) for district, probe in plain.district_ids_with_probes if probe.observed_at]
     hours = grouped(timed, lambda pair: (pair[0], pair[1].observed_at.replace(minute=0, second=0, microsecond=0)))
     expected = []
     for key, pairs in hours.items():
         payloads = [probe.payload for _, probe in pairs if probe.payload is not None]
         expected.append((*key, len(pairs), fmean(payloads) if payloads else None))
-    assert_rows(streams.stream_district_counts(spark, folder), expected, tolerance=1e-12)
+    assert_rows(rows, expected, tolerance=1e-12)
 
 
-def test_stream_heat_tiles(spark, folder, plain):
+@checks(streams.stream_heat_tiles)
+def test_stream_heat_tiles(rows, plain):
     image = Picture().blurred(Picture().points((probe.x, probe.y) for probe in plain.probes))
     expected = [(px, py, px // 250, py // 150, weight) for (px, py), weight in image.items()]
-    assert_rows(streams.stream_heat_tiles(spark, folder), expected)
+    assert_rows(rows, expected)
 
 
-def test_stream_zone_transitions(spark, folder, plain):
+@checks(streams.stream_zone_transitions)
+def test_stream_zone_transitions(rows, plain):
     zones = grouped(plain.zones_with_probes, lambda pair: pair[1], lambda pair: pair[0].line_id)
     usable = [probe for probe in plain.probes if probe.device_id is not None and probe.observed_at]
     inside, expected = {}, []
@@ -31,4 +34,4 @@ def test_stream_zone_transitions(spark, folder, plain):
         for zone in before ^ now:
             expected.append((probe.point_id, zone, probe.device_id, probe.observed_at, "enter" if zone in now else "exit"))
         inside[probe.device_id] = now
-    assert_rows(streams.stream_zone_transitions(spark, folder), expected)
+    assert_rows(rows, expected)

@@ -1,13 +1,21 @@
 """Comparing a DataFrame with expected rows, in any order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def checks(*queries: Callable) -> pytest.MarkDecorator:
+    """Marks a test as one of the ``rows`` of each of these queries."""
+    return pytest.mark.parametrize("query", queries)
+
+
+def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
+    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 0.0) -> None:
