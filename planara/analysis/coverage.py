@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from planara.geometry import attributes_of
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_both
-from planara.operators.collections import collapse_copies, keep
+from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.joins import spatial_join
 from planara.operators.overlay import overlap_areas
 from planara.plans.staging import named, union_all
@@ -35,23 +34,28 @@ def best_coverage(windows: DataFrame, probes: DataFrame) -> DataFrame:
 
 def levels_per_zone(windows: DataFrame, zones: DataFrame) -> DataFrame:
     """For each zone the number of windows it meets, and their distinct ``payloads`` as ascending text."""
-    levels, zones = index_both(_by_level(windows), zones)
-    matches = union_all([spatial_join(levels, zones), zones.attribute_rows()])
-    payloads = "nullif(array_join(CAST(sort_array(collect_set(payload)) AS ARRAY<STRING>), ','), '')"
-    return matches.groupBy(*zones.attributes).agg(*named(n_windows="coalesce(sum(n_copies), 0)", payloads=payloads))
+    payloads = "array_join(CAST(sort_array(collect_set(payload)) AS ARRAY<STRING>), ',')"
+
+    def summarize(distinct_zones: DataFrame) -> DataFrame:
+        matches = spatial_join(_by_level(windows), distinct_zones)
+        return matches.groupBy("fingerprint").agg(*named(n_windows="sum(n_copies)", payloads=payloads))
+
+    return per_geometry(zones, summarize, "left").fillna(0, ["n_windows"])
 
 
 def area_weighted_levels(windows: DataFrame, zones: DataFrame) -> DataFrame:
     """For each overlapped zone the mean payload of its windows, each weighted by the area that it overlaps."""
-    overlaps = overlap_areas(_by_level(windows), zones, more_than=SLIVER_AREA)
-    return overlaps.groupBy(*attributes_of(zones)).agg(
-        *named(
-            n_windows="sum(n_copies)",
-            overlap_area="sum(n_copies * area)",
-            mean_payload="sum(n_copies * area * payload) / sum(n_copies * area)",
-        )
+    summary = named(
+        n_windows="sum(n_copies)",
+        overlap_area="sum(n_copies * area)",
+        mean_payload="sum(n_copies * area * payload) / sum(n_copies * area)",
     )
 
+    def summarize(distinct_zones: DataFrame) -> DataFrame:
+        return overlap_areas(_by_level(windows), distinct_zones, SLIVER_AREA).groupBy("fingerprint").agg(*summary)
+
+    return per_geometry(zones, summarize)
+
 
 def coverage_gaps(windows: DataFrame, districts: DataFrame, points: DataFrame) -> DataFrame:
     """For each ``district_id`` the number of points that it holds, and how many of them no window reaches."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from planara.operators.aggregation import per_window
+from planara.operators.collections import per_geometry
+from planara.operators.joins import spatial_join
 from planara.operators.sampling import in_squares
 from planara.plans.staging import named
 from planara.raster.polygonize import polygonize
@@ -16,7 +17,8 @@ def daily_zone_temperature(zones: DataFrame, cells: DataFrame, granules: DataFra
     readings = swaths.with_pass_time(swaths.readings(cells).dropDuplicates(swaths.CELL_KEY), granules)
     points = readings.selectExpr(*swaths.CELL_KEY, "date(acquired_at) AS pass_date", "lst", "x", "y")
 
-    def summarize(matches: DataFrame) -> DataFrame:
+    def summarize(distinct_zones: DataFrame) -> DataFrame:
+        matches = spatial_join(distinct_zones, points)
         scenes = matches.groupBy("fingerprint", "pass_date", "granule_id").agg(
             *named(n="count(*)", low="min(lst)", high="max(lst)", total="sum(lst)")
         )
@@ -25,7 +27,7 @@ def daily_zone_temperature(zones: DataFrame, cells: DataFrame, granules: DataFra
             *named(min_lst="min(low)", max_lst="max(high)", mean_lst="sum(total) / sum(n)"),
         )
 
-    return per_window(zones, points, summarize)
+    return per_geometry(zones, summarize)
 
 
 def temperature_regions(cells: DataFrame, granules: DataFrame, class_width: int = 250) -> DataFrame:

@@ -100,7 +100,8 @@ def _member(group: str, field: str) -> str:
 def _add_options(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     if kind in _GROUPS:
         for field in fields(kind):
-            _add_options(parser, _member(name, field.name), _main_type(field.type), getattr(default, field.name, field.default))
+            own_default = getattr(default, field.name, field.default)
+            _add_options(parser, _member(name, field.name), _main_type(field.type), own_default)
     else:
         presence = {"required": True} if default is MISSING else {"default": default, "help": "default: %(default)s"}
         parser.add_argument("--" + name.replace("_", "-"), **presence | _reading(kind))

@@ -23,6 +23,10 @@ class Box(NamedTuple):
     def fixed(cls, envelope: Envelope) -> "Box":
         return cls(*map(double, envelope))
 
+    @classmethod
+    def point(cls, x: Sql = "x", y: Sql = "y") -> "Box":
+        return cls(x, y, x, y)
+
     @classmethod
     def between(cls, x1: Sql, y1: Sql, x2: Sql, y2: Sql) -> "Box":
         """The box with two given opposite corners."""
@@ -37,9 +41,9 @@ class Box(NamedTuple):
         """The four bounds under their usual column names."""
         return [f"{bound} AS {name}" for bound, name in zip(self, BOX)]
 
-    def overall(self) -> "Box":
-        """Aggregates for the box around the boxes of all rows."""
-        return Box(f"min({self.minx})", f"min({self.miny})", f"max({self.maxx})", f"max({self.maxy})")
+    def overall(self) -> dict[str, Sql]:
+        """Aggregates, by name, for the box around the boxes of all rows."""
+        return {name: f"{name[:3]}({bound})" for name, bound in zip(BOX, self)}
 
     def grown(self, distance: float) -> "Box":
         """A box around all points whose computed distance from this one may be ``distance`` or less."""
@@ -67,7 +71,7 @@ class Box(NamedTuple):
         )
 
     def holds(self, x: Sql = "x", y: Sql = "y") -> Sql:
-        return self.covers(Box(x, y, x, y))
+        return self.covers(Box.point(x, y))
 
     def rings(self) -> Sql:
         """The box as a polygon: one ring of five vertices, counterclockwise from the lower left corner."""

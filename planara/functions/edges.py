@@ -39,6 +39,9 @@ class Edge(NamedTuple):
         """The same edge with its lower end first, or its left end if it is level."""
         return self.turned_unless(f"IF({self.y1} = {self.y2}, {self.x1} <= {self.x2}, {self.y1} < {self.y2})")
 
+    def has_length(self) -> Sql:
+        return f"({self.x1} != {self.x2} OR {self.y1} != {self.y2})"
+
     def has_end(self, x: Sql, y: Sql) -> Sql:
         return "(" + " OR ".join(f"{end_x} = {x} AND {end_y} = {y}" for end_x, end_y in self.ends()) + ")"
 

@@ -2,7 +2,7 @@
 
 from planara.functions.boxes import Box
 from planara.functions.edges import Edge
-from planara.functions.literals import Sql, double
+from planara.functions.literals import Sql
 from planara.functions.vertices import per_edge
 
 # Areas and distances below these are noise of double arithmetic on degrees, and are reported as 0.
@@ -51,10 +51,11 @@ def distance_to_edge(edge: Edge, x: Sql = "x", y: Sql = "y") -> Sql:
     """The least distance from a point to any point of an edge."""
     x1, y1, x2, y2 = edge
     along_x, along_y = f"({x2} - {x1})", f"({y2} - {y1})"
+    across = f"abs(({x} - {x1}) * {along_y} - ({y} - {y1}) * {along_x})"
     return f"""CASE
         WHEN ({x} - {x1}) * {along_x} + ({y} - {y1}) * {along_y} <= 0 THEN sqrt({squared_distance(x, y, x1, y1)})
         WHEN ({x} - {x2}) * {along_x} + ({y} - {y2}) * {along_y} >= 0 THEN sqrt({squared_distance(x, y, x2, y2)})
-        ELSE try_divide(abs(({x} - {x1}) * {along_y} - ({y} - {y1}) * {along_x}), sqrt({squared_distance(*edge)})) END"""
+        ELSE try_divide({across}, sqrt({squared_distance(*edge)})) END"""
 
 
 def squared_gap(one: Box, other: Box) -> Sql:

@@ -15,7 +15,11 @@ from planara.sources.loading import Input, reporting_loader
 # Collections by name, each with its layout.
 Inputs = dict[str, tuple[Input, str]]
 
-_WKT_TYPES = {Kind.POINT: ("POINT", "1"), Kind.PATH: ("LINESTRING", "size(path)"), Kind.POLYGON: ("POLYGON", vertex_count())}
+_WKT_TYPES = {
+    Kind.POINT: ("POINT", "1"),
+    Kind.PATH: ("LINESTRING", "size(path)"),
+    Kind.POLYGON: ("POLYGON", vertex_count()),
+}
 
 
 def ingest(spark: SparkSession, lines: Input, output: str, layout: str = "wkt") -> DataFrame:

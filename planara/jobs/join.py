@@ -4,13 +4,13 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from planara.operators.aggregation import list_matches
 from planara.operators.collections import keep, to_wkt
 from planara.operators.joins import Predicate, spatial_join
 from planara.plans.staging import named, together
-from planara.sinks.tables import write_table
+from planara.sinks.tables import write_measured, write_table
 from planara.sources.loading import Input, reporting_loader
 
 log = logging.getLogger(__name__)
@@ -45,15 +45,15 @@ def join_files(
         )
         details = [name for name in ("piece", "payload") if name in windows.columns]
         windows = keep(windows, "line_id AS window_id", *details)
+        objects = keep(objects, "line_id AS object_id")
         _, pairs = together(
             spark,
             lambda: write_table(to_wkt(windows), f"{output}/windows"),
-            lambda: write_table(spatial_join(windows, keep(objects, "line_id AS object_id"), predicate), f"{output}/pairs"),
+            lambda: write_table(spatial_join(windows, objects, predicate), f"{output}/pairs"),
         )
-    window, summary = ["window_id", *details], Observation()
+    window = ["window_id", *details]
     counts = pairs.groupBy(*window).agg(*named(n_objects="count(*)"))
-    write_table(counts.observe(summary, *named(n="count(*)", first=f"min(struct({', '.join(window)}))")), f"{output}/counts")
-    first = summary.get["first"]
-    report = JoinReport(list_matches(pairs, window, "object_id"), summary.get["n"], first and dict(zip(window, first)))
-    log.info("%d windows have a match; the first is %s", report.n_windows, report.first_window)
-    return report
+    summary = write_measured(counts, f"{output}/counts", n="count(*)", first=f"min(struct({', '.join(window)}))")
+    first_window = dict(zip(window, summary["first"])) if summary["n"] else None
+    log.info("%d windows have a match; the first is %s", summary["n"], first_window)
+    return JoinReport(list_matches(pairs, window, "object_id"), summary["n"], first_window)

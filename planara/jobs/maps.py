@@ -79,7 +79,12 @@ def _heat(shapes: DataFrame, canvas: Canvas, radius: int) -> DataFrame:
 
 
 def heat_image(
-    spark: SparkSession, shapes: Input, output: str, layout: str = "rectangles", canvas: Canvas = SCREEN, radius: int = 2
+    spark: SparkSession,
+    shapes: Input,
+    output: str,
+    layout: str = "rectangles",
+    canvas: Canvas = SCREEN,
+    radius: int = 2,
 ) -> DataFrame:
     """Draw a blurred heat map as one image."""
     with reporting_loader(spark, output) as load:
@@ -149,8 +154,8 @@ def swath_map(
     size: tuple[int, int] = (1000, 600),
 ) -> DataFrame:
     """Plot the positive values of thinned satellite scenes over their own extent, the greatest in each pixel."""
-    points = sample_points(cells, granules, [variable], increment, offset, swap_axes).where("z > 0").select("x", "y", "z")
-    points, extent = stage_measured(points, **box_of(points).overall()._asdict())
+    points = sample_points(cells, granules, [variable], increment, offset, swap_axes).where("z > 0")
+    points, extent = stage_measured(keep(points, "z"), **box_of(points).overall())
     canvas = Canvas(*size, Envelope(**{name: bound or 0.0 for name, bound in extent.items()}))
     return save_image(colour(draw_points(points, canvas, z="max(z)"), SWATH_RAMP, "z"), canvas, output)
 

@@ -32,7 +32,7 @@ def store_by_place(spark: SparkSession, points: DataFrame, output: str, key: str
 
 
 def points_in_window(stored: DataFrame, window: Envelope) -> DataFrame:
-    """The points of a table from :func:`store_by_place` in a closed window. Other folders and row groups are skipped."""
+    """The points of a table from :func:`store_by_place` in a closed window. Data far from it is not read."""
     west, south, east, north = (int(bound // _BLOCK_SIZE) for bound in window)
     nearby = stored.where(f"block_x >= {west} AND block_x <= {east} AND block_y >= {south} AND block_y <= {north}")
     return in_view(nearby, window).drop(*_BLOCK)
@@ -49,9 +49,10 @@ def balance_grid(
     grid = BalancedGrid.fit(points, n_strips, n_cells)
     members = grid.assign(points).selectExpr("strip", "cell", "true AS is_point")
     members = members.unionByName(grid.assign(windows).selectExpr("strip", "cell", "false AS is_point"))
-    loads = members.groupBy("strip", "cell").agg(*named(n_points="count_if(is_point)", n_windows="count_if(NOT is_point)"))
+    counts = {"n_points": "count_if(is_point)", "n_windows": "count_if(NOT is_point)"}
+    loads = members.groupBy("strip", "cell").agg(*named(**counts))
     cells = write_table(grid.table(spark), f"{output}/grid")
-    return cells.join(loads, ["strip", "cell"], "left").fillna(0, ["n_points", "n_windows"])
+    return cells.join(loads, ["strip", "cell"], "left").fillna(0, list(counts))
 
 
 def learn_regions(spark: SparkSession, points: DataFrame, output: str, per_side: int = 4) -> DataFrame:

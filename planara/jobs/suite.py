@@ -63,18 +63,23 @@ def map_suite(
     return union_all(summaries)
 
 
-def _steps(spark: SparkSession, loaded: Callable[[str], DataFrame], cells: DataFrame, granules: DataFrame) -> list[_Step]:
+def _steps(
+    spark: SparkSession, loaded: Callable[[str], DataFrame], cells: DataFrame, granules: DataFrame
+) -> list[_Step]:
     def scatter(folder: str) -> DataFrame:
         forms = [partial(job, spark, loaded("polygons"), folder) for job in (maps.scatter_map, maps.vector_map)]
         return together(spark, *forms)[0]
 
+    def choropleth(folder: str) -> DataFrame:
+        return maps.choropleth(spark, loaded("polygons"), loaded("points"), folder)
+
     def tiled(folder: str, **options: object) -> DataFrame:
         return maps.heat_tiles(spark, loaded("rectangles"), folder, **options)
 
     return [
         _Step("scatter_plot", scatter),
         _Step("heat_map", lambda folder: maps.heat_image(spark, loaded("rectangles"), folder)),
-        _Step("choropleth_map", lambda folder: maps.choropleth(spark, loaded("polygons"), loaded("points"), folder), "fill"),
+        _Step("choropleth_map", choropleth, "fill"),
         _Step("heat_map_stitched", partial(tiled, keep_tiles=False, stitch=True)),
         _Step("heat_map_tiles", tiled),
         _Step("heat_map_tiles_and_image", partial(tiled, canvas=DOUBLE_SCREEN, stitch=True), canvas=DOUBLE_SCREEN),

@@ -7,11 +7,12 @@ the winner, also if it was a delete, so edits may come late, twice or in any num
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.functions import wkt
+from planara.functions.vertices import fingerprint
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.joins import spatial_join
 from planara.operators.validity import repair_shapes
-from planara.plans.skew import top_per_group
+from planara.plans.skew import lookup, top_per_group
 from planara.plans.staging import named, stage, together, union_all
 from planara.sinks.incremental import MergedTable
 from planara.sinks.tables import write_table
@@ -29,7 +30,9 @@ def merge_edits(spark: SparkSession, shapes: DataFrame, edits: DataFrame, output
     """
     schema = f"shape_id bigint, wkt string, payload int, {_WINNER_SCHEMA}, edit_kind string"
     table = MergedTable(spark, f"{output}/shapes", schema, _bucket("shape_id", n_buckets))
-    quarantine = MergedTable(spark, f"{output}/rejected_edits", f"{EDIT_SCHEMA}, reason string", _bucket("edit_id", n_buckets))
+    quarantine = MergedTable(
+        spark, f"{output}/rejected_edits", f"{EDIT_SCHEMA}, reason string", _bucket("edit_id", n_buckets)
+    )
     _, checked = together(spark, lambda: table.create(lambda: shapes), lambda: stage(check_edits(edits)))
     together(
         spark,
@@ -50,7 +53,9 @@ def refresh_counts(
     schema = f"shape_id bigint, n_points bigint, {_WINNER_SCHEMA}"
     table = MergedTable(spark, f"{output}/counts", schema, _bucket("shape_id", n_buckets))
     sites, winners = together(
-        spark, lambda: stage(collapse_copies(points)), lambda: stage(_newest(check_edits(edits).where("reason IS NULL")))
+        spark,
+        lambda: stage(collapse_copies(points)),
+        lambda: stage(_newest(check_edits(edits).where("reason IS NULL"))),
     )
     _, recounted = together(
         spark,
@@ -92,8 +97,9 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def _count_points(shapes: DataFrame, sites: DataFrame) -> DataFrame:
-    """The ``n_points`` of each shape with good WKT. A point in two of its pieces counts once."""
-    pieces = index_shapes(keep(from_wkt(shapes), "shape_id"))
-    held = spatial_join(pieces, sites).distinct()
-    every_shape = union_all([held, pieces.attribute_rows()])
-    return every_shape.groupBy("shape_id").agg(*named(n_points="coalesce(sum(n_copies), 0)"))
+    """The ``n_points`` of each shape with good WKT. Equal texts are joined once, and no point counts twice."""
+    texts = shapes.selectExpr("shape_id", "wkt", f"{fingerprint('wkt')} AS text")
+    pieces = index_shapes(keep(from_wkt(texts.dropDuplicates(["text"])), "text"))
+    held = union_all([spatial_join(pieces, sites).distinct(), pieces.attribute_rows()])
+    counts = held.groupBy("text").agg(*named(n_points="coalesce(sum(n_copies), 0)"))
+    return lookup(texts.drop("wkt"), counts, ["text"]).drop("text")

@@ -19,7 +19,7 @@ _ANGLE_ERROR = 1e-12
 
 
 class _Rings(NamedTuple):
-    """The ``edges`` of all rings in order, the ``ring`` of each edge, and the ``first`` and ``last`` edge of each ring."""
+    """The ``edges`` of all rings in order, the ``ring`` of each, and the ``first`` and ``last`` of each ring."""
 
     edges: Segments
     ring: np.ndarray

@@ -6,16 +6,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A step maps arrays of equal length to one more.
+Step = Callable[..., pa.Array]
+
 # A step unfolds each row into hundreds of items. Slices of this many rows keep them within the processor's cache.
 _ROWS_AT_ONCE = 1024
 
 
-def as_udf(step: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """An Arrow UDF from a step that maps arrays of equal length to one more."""
+def in_slices(step: Step) -> Step:
+    """The same step, working through its rows a slice at a time."""
 
     def sliced(*columns: pa.Array) -> pa.Array:
         starts = range(0, max(len(columns[0]), 1), _ROWS_AT_ONCE)
-        return pa.concat_arrays([step(*(column.slice(start, _ROWS_AT_ONCE) for column in columns)) for start in starts])
+        return pa.concat_arrays([step(*(column.slice(at, _ROWS_AT_ONCE) for column in columns)) for at in starts])
 
     sliced.__name__ = step.__name__.lstrip("_")
-    return F.arrow_udf(sliced, result_type)
+    return sliced
+
+
+def as_udf(step: Step, result_type: str) -> Callable[..., Column]:
+    return F.arrow_udf(in_slices(step), result_type)

@@ -31,7 +31,7 @@ class Centres:
 
         Stops once moving the centres would lower the sum of squared distances by less than ``tolerance`` of it.
         """
-        points, bounds = stage_measured(points.select("x", "y"), **Box("x", "y", "x", "y").overall()._asdict())
+        points, bounds = stage_measured(points.select("x", "y"), **Box.point().overall())
         if bounds["minx"] is None:
             return cls([])
         extent = Envelope(**bounds)
@@ -43,7 +43,8 @@ class Centres:
             outliers = sorted((region.farthest for region in regions if region.farthest.squared > 0), reverse=True)
             added = [(far.x, far.y) for far in outliers[: per_side**2 - len(regions)]]
             gain = sum(region.n_points * centres._squared_shift(region) for region in regions)
-            if not added and len(regions) == len(centres.positions) and gain <= tolerance * sum(r.cost for r in regions):
+            is_complete = not added and len(regions) == len(centres.positions)
+            if is_complete and gain <= tolerance * sum(region.cost for region in regions):
                 break
             centres = cls([(region.x, region.y) for region in regions] + added)
         return centres
@@ -92,5 +93,7 @@ def _summaries(assigned: DataFrame, extent: Envelope) -> list[Row]:
         steps = f"double(sum(CAST(floor({_share(axis, extent)} / {double(_STEP)}) AS DECIMAL(18))))"
         return f"least(greatest({low} + {steps} / count(*) * {double(_STEP)} * {span}, min({axis})), max({axis}))"
 
-    summary = named(n_points="count(*)", x=mean("x"), y=mean("y"), cost="sum(squared)", farthest="max(struct(squared, x, y))")
+    summary = named(
+        n_points="count(*)", x=mean("x"), y=mean("y"), cost="sum(squared)", farthest="max(struct(squared, x, y))"
+    )
     return sorted(assigned.groupBy("region").agg(*summary).collect())

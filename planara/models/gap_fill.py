@@ -39,7 +39,8 @@ def fill_gaps(cells: DataFrame, held_out: Sql = "false") -> DataFrame:
     )
     clear = cells.where("z IS NOT NULL")
     in_scene = lookup(cells, clear.groupBy("granule_id").agg(*named(scene_mean="avg(z)")), ["granule_id"], "left")
-    guess = f"coalesce(level + row_slope * r + col_slope * c, far_mean, scene_mean, {double(overall['mean'] or _MILD_DAY)})"
+    last_resort = double(overall["mean"] or _MILD_DAY)
+    guess = f"coalesce(level + row_slope * r + col_slope * c, far_mean, scene_mean, {last_resort})"
     examples = stage(in_scene.join(_surroundings(clear), _BLOCK, "left").selectExpr("*", f"{guess} AS guess"))
 
     features = [f"coalesce({mean} - guess, 0)" for mean in ("near_mean", "far_mean", "scene_mean")]
@@ -50,8 +51,9 @@ def fill_gaps(cells: DataFrame, held_out: Sql = "false") -> DataFrame:
 
 def _surroundings(clear: DataFrame) -> DataFrame:
     """For each block, the plane through the clear cells next to it and the mean of those further out."""
-    terms = {"n": "1", "r": "r", "c": "c", "z": "z", "rr": "r * r", "rc": "r * c", "cc": "c * c", "rz": "r * z", "cz": "c * z"}
-    blocks = clear.groupBy(*_BLOCK).agg(*named(**{name: f"sum({term})" for name, term in terms.items()}))
+    # Sums of the row r and column c within the block, the reading z, and their products.
+    sums = {name: f"sum({' * '.join(name)})" for name in ("r", "c", "z", "rr", "rc", "cc", "rz", "cz")}
+    blocks = clear.groupBy(*_BLOCK).agg(*named(n="count(*)", **sums))
 
     # The same sums, with rows and columns counted from a block that lies dr rows and dc columns before this one.
     shifted = {

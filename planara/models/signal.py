@@ -33,7 +33,8 @@ def predict_signal(probes: DataFrame, coverage: DataFrame, held_out: Sql = "fals
     means = ["mean_overall"]
     for n in _HALVINGS:
         others = f"(sum_{n} - coalesce(known, 0) + {_PRIOR_WEIGHT} * {means[-1]})"
-        examples = examples.selectExpr("*", f"{others} / (n_{n} - int(known IS NOT NULL) + {_PRIOR_WEIGHT}) AS mean_{n}")
+        n_others = f"(n_{n} - int(known IS NOT NULL) + {_PRIOR_WEIGHT})"
+        examples = examples.selectExpr("*", f"{others} / {n_others} AS mean_{n}")
         means.append(f"mean_{n}")
 
     local = means.pop()

@@ -1,37 +1,17 @@
-"""Summaries of spatial joins. Matches are aggregated in the task that finds them, so pairs are not shuffled."""
+"""Summaries of spatial joins: by window, by point, and overall."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
-from planara.geometry import attributes_of
 from planara.operators.candidates import Shapes, index_shapes
-from planara.operators.collections import collapse_copies, keep, with_fingerprint
+from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
-from planara.plans.skew import lookup
 from planara.plans.staging import named, stage, union_all
 
 
-def per_window(
-    windows: DataFrame,
-    objects: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    how: str = "inner",
-    predicate: Predicate = "intersects",
-) -> DataFrame:
-    """The attributes of each window with a summary of its matches; ``how="left"`` keeps windows without any.
-
-    Windows with the same geometry are joined just once. ``summarize`` gets the matches with the ``fingerprint`` of
-    their window, and must keep that column.
-    """
-    windows = stage(with_fingerprint(windows))
-    distinct = keep(windows, "fingerprint").dropDuplicates(["fingerprint"])
-    summaries = summarize(spatial_join(distinct, objects, predicate))
-    return lookup(windows.select(*attributes_of(windows)), summaries, ["fingerprint"], how).drop("fingerprint")
-
-
 def count_per_window(
     windows: DataFrame, objects: DataFrame, predicate: Predicate = "intersects", distinct: str | None = None
 ) -> DataFrame:
@@ -39,10 +19,11 @@ def count_per_window(
     values = [distinct] if distinct else []
     counts = {"n_objects": "sum(count)"} | {"n_distinct": f"count({value})" for value in values}
 
-    def summarize(matches: DataFrame) -> DataFrame:
+    def count(distinct_windows: DataFrame) -> DataFrame:
+        matches = spatial_join(distinct_windows, objects, predicate)
         return matches.groupBy("fingerprint", *values).count().groupBy("fingerprint").agg(*named(**counts))
 
-    return per_window(windows, objects, summarize, "left", predicate).fillna(0, list(counts))
+    return per_geometry(windows, count, "left").fillna(0, list(counts))
 
 
 def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggregates: Sql) -> DataFrame:
@@ -82,7 +63,8 @@ def point_join_sizes(windows: DataFrame, points: DataFrame, window_key: str, poi
     )
 
     def sizes(predicate: str) -> Sql:
-        of_windows, of_points = (f"FILTER (WHERE predicate = '{predicate}' AND {side})" for side in ("is_window", "NOT is_window"))
+        of_windows = f"FILTER (WHERE predicate = '{predicate}' AND is_window)"
+        of_points = f"FILTER (WHERE predicate = '{predicate}' AND NOT is_window)"
         return f"""struct(
             '{predicate}' AS predicate,
             coalesce(sum(n_pairs) {of_windows}, 0) AS n_pairs,

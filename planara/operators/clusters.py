@@ -15,6 +15,7 @@ from planara.functions.measures import squared_distance, squared_gap
 from planara.operators.collections import collapse_copies
 from planara.operators.components import connected_components
 from planara.operators.distance import distance_join
+from planara.operators.grids import regular_cells
 from planara.plans.skew import lookup, measure
 from planara.plans.staging import named, stage
 
@@ -31,11 +32,7 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     form a cluster, named by their lowest ``key``. A border point joins the lowest cluster among its core neighbours.
     """
     points = stage(points.select(key, "x", "y"))
-    size = double(radius * _CELL_RADII)
-    sites = collapse_copies(points, site=f"min({key})").selectExpr("*", f"floor(x / {size}) AS cx", f"floor(y / {size}) AS cy")
-    filled = sites.groupBy(*_CELL).agg(*named(is_crowded=f"sum(n_copies) >= {min_points}")).where("is_crowded")
-    sites = stage(lookup(sites, filled, _CELL, "left"))
-
+    sites = _sites(points, key, radius * _CELL_RADII, min_points)
     sparse = sites.where("is_crowded IS NULL").selectExpr("site AS sparse_site", "x", "y")
     around_sparse = stage(distance_join(sparse, sites, radius).select("sparse_site", "site", "n_copies"))
     thin = around_sparse.groupBy("sparse_site").agg(*named(is_thin=f"sum(n_copies) < {min_points}")).where("is_thin")
@@ -45,15 +42,23 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     clustered = measure(lookup(cores, _cell_clusters(cores, radius), _CELL).select("site", "cluster_id"))
     adopted = lookup(around_sparse, clustered, ["site"]).selectExpr("sparse_site AS site", "cluster_id")
     cluster_ids = adopted.unionByName(clustered.rows).groupBy("site").agg(*named(cluster_id="min(cluster_id)"))
-    members = sites.join(cluster_ids, "site").selectExpr("x", "y", "IF(is_thin, 'border', 'core') AS role", "cluster_id")
-    return lookup(points, members, ["x", "y"], "left").selectExpr(key, "coalesce(role, 'noise') AS role", "cluster_id")
+    members = sites.join(cluster_ids, "site").select("x", "y", "is_thin", "cluster_id")
+    role = "CASE WHEN cluster_id IS NULL THEN 'noise' WHEN is_thin THEN 'border' ELSE 'core' END AS role"
+    return lookup(points, members, ["x", "y"], "left").selectExpr(key, role, "cluster_id")
+
+
+def _sites(points: DataFrame, key: str, cell_size: float, min_points: int) -> DataFrame:
+    """The distinct positions with their cell, which ``is_crowded`` if it alone makes its points core points."""
+    sites = regular_cells(collapse_copies(points, site=f"min({key})"), cell_size).drop("is_first")
+    cells = regular_cells(points, cell_size).groupBy(*_CELL).agg(*named(is_crowded=f"count(*) >= {min_points}"))
+    return stage(lookup(sites, cells.where("is_crowded"), _CELL, "left"))
 
 
 def _cell_clusters(cores: DataFrame, radius: float) -> DataFrame:
     """The ``cluster_id`` of each cell with core points."""
     extremes = ", ".join(f"{pick}(struct(x, y), {axis})" for pick in ("min_by", "max_by") for axis in "xy")
-    bounds = Box("x", "y", "x", "y").overall().columns()
-    summary = f"struct({', '.join(bounds)}, array_distinct(array({extremes})) AS extremes)"
+    bounds = ", ".join(f"{bound} AS {name}" for name, bound in Box.point().overall().items())
+    summary = f"struct({bounds}, array_distinct(array({extremes})) AS extremes)"
     cells = stage(cores.groupBy(*_CELL).agg(*named(node="min(site)", summary=summary)))
     labelled = stage(connected_components(cells.select(*_CELL, "node"), _cell_links(cells, cores, radius)))
     clusters = labelled.groupBy("component").agg(*named(cluster_id="min(node)"))
@@ -79,7 +84,7 @@ def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
         .selectExpr("*", f"{outermost_meet} AS is_linked")
     )
     seekers = lookup(cores.select(*_CELL, "x", "y"), close.where("NOT is_linked").drop("summary"), _CELL)
-    seekers = seekers.where(f"{squared_gap(Box('x', 'y', 'x', 'y'), Box.named('other_summary.'))} {within}")
+    seekers = seekers.where(f"{squared_gap(Box.point(), Box.named('other_summary.'))} {within}")
     partners = cores.selectExpr("cx AS other_cx", "cy AS other_cy", "x AS other_x", "y AS other_y")
     is_neighbour = f"{squared_distance('x', 'y', 'other_x', 'other_y')} {within}"
     found = lookup(seekers.drop("other_summary"), partners, ["other_cx", "other_cy"], "left_semi", is_neighbour)

@@ -1,6 +1,6 @@
 """Operations on a collection as a whole: conversion, extent, viewport and copies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from planara.plans.staging import bind, named, stage, union_all
 
 
 def box_of(shapes: DataFrame) -> Box:
-    return Box("x", "y", "x", "y") if kind_of(shapes) is Kind.POINT else Box.named()
+    return Box.point() if kind_of(shapes) is Kind.POINT else Box.named()
 
 
 def as_polygons(shapes: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def to_wkt(shapes: DataFrame) -> DataFrame:
 
 def extent(shapes: DataFrame) -> DataFrame:
     """One row with ``n_geometries`` and the box around them all, which is null without geometries."""
-    return shapes.selectExpr("count(*) AS n_geometries", *box_of(shapes).overall().columns())
+    return shapes.agg(*named(n_geometries="count(*)", **box_of(shapes).overall()))
 
 
 def in_view(shapes: DataFrame, view: Envelope) -> DataFrame:
@@ -66,14 +66,24 @@ def with_fingerprint(shapes: DataFrame) -> DataFrame:
 def collapse_copies(shapes: DataFrame, by: Sequence[str] = (), **aggregates: Sql) -> DataFrame:
     """One row for each distinct geometry and value of ``by``, with ``n_copies`` and the given aggregates.
 
-    Joining the result keeps the work linear when many rows share one geometry. Shapes keep their ``fingerprint``,
-    by which results can be handed back to the copies.
+    Joining the result keeps the work linear when many rows share one geometry. Shapes keep their ``fingerprint``.
     """
-    geometry = kind_of(shapes).value
-    if kind_of(shapes) is Kind.POINT:
-        return shapes.groupBy(*by, *geometry).agg(*named(n_copies="count(*)", **aggregates))
-    one_copy = {column: f"any_value({column})" for column in geometry}
-    return with_fingerprint(shapes).groupBy(*by, "fingerprint").agg(*named(n_copies="count(*)", **aggregates, **one_copy))
+    kind, summary = kind_of(shapes), named(n_copies="count(*)", **aggregates)
+    if kind is Kind.POINT:
+        return shapes.groupBy(*by, *kind.value).agg(*summary)
+    one_copy = named(**{column: f"any_value({column})" for column in kind.value})
+    return with_fingerprint(shapes).groupBy(*by, "fingerprint").agg(*summary, *one_copy)
+
+
+def per_geometry(shapes: DataFrame, compute: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+    """Compute something once for each distinct geometry, and join it to the attributes of all shapes that have it.
+
+    ``compute`` gets the geometries with their ``fingerprint`` and must keep that column. With ``how="left"``, shapes
+    for which it returns nothing are kept.
+    """
+    shapes = stage(with_fingerprint(shapes))
+    results = compute(keep(shapes, "fingerprint").dropDuplicates(["fingerprint"]))
+    return lookup(shapes.select(*attributes_of(shapes)), results, ["fingerprint"], how).drop("fingerprint")
 
 
 def duplicate_polygons(polygons: DataFrame, key: str) -> DataFrame:

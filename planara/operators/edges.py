@@ -23,6 +23,15 @@ RAY_CROSSES: Sql = """(left_is_ray AND (right_y1 > left_y1) != (right_y2 > left_
     OR right_is_ray AND (left_y1 > right_y1) != (left_y2 > right_y1))"""
 
 
+def vertex_rows(polygons: DataFrame) -> DataFrame:
+    """One row per written vertex ``x, y`` of each polygon, numbered from 0 by ``ring`` and ``seq``."""
+    return (
+        polygons.selectExpr("*", "posexplode(rings) AS (ring, _vertices)")
+        .selectExpr("*", "posexplode(_vertices) AS (seq, _vertex)")
+        .select(*attributes_of(polygons), "ring", "seq", "_vertex.x", "_vertex.y")
+    )
+
+
 def edge_rows(shapes: DataFrame) -> DataFrame:
     """One row per edge ``x1, y1, x2, y2`` of each path, rectangle or polygon, with the attributes of its shape."""
     shapes = as_polygons(shapes)

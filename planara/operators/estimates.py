@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
 from planara.functions.literals import double
-from planara.geometry import BOX
 from planara.operators.collections import box_of, collapse_copies, keep
 from planara.operators.distance import distance_join
 from planara.operators.joins import spatial_join
-from planara.plans.cells import CellIndex, join_boxes
+from planara.plans.cells import RIGHT, CellIndex, join_boxes
 from planara.plans.skew import lookup
 from planara.plans.staging import named, stage, stage_measured, together
 
@@ -37,21 +36,28 @@ def estimate_pairs(
         lambda: CellIndex.build(windows.groupBy(*named(**reach._asdict())).agg(*named(n_windows="sum(n_copies)"))),
         lambda: CellIndex.build(objects.groupBy(*named(**place._asdict())).agg(*named(n_objects="count(*)"))),
     )
-    loads = join_boxes(crowds, strata).groupBy(*(f"right_{bound}" for bound in BOX), "n_objects").agg(
-        *named(load="sum(n_windows)")
-    )
-    loads, total = stage_measured(loads, objects="sum(n_objects)", pairs="sum(CAST(n_objects AS DECIMAL(18)) * load)")
-    share = f"1D / {total['objects'] or 1} + load / {double(total['pairs'] or 1)}"
-    # One in `stride` objects is drawn. Whole weights make the sum independent of the order of the rows.
-    strides = loads.selectExpr(
-        f"array({', '.join(Box.named('right_'))}) AS stratum", f"greatest(floor(1 / ({sample_size} * ({share}))), 1) AS stride"
-    )
-    placed = lookup(objects.selectExpr("*", f"array({', '.join(place)}) AS stratum"), strides, ["stratum"])
-    sample = keep(placed.where(f"pmod(xxhash64({key}), stride) = 0"), key, "stride")
+    placed = objects.selectExpr("*", f"array({', '.join(place)}) AS stratum")
+    weighted = lookup(placed, _strides(crowds, strata, sample_size), ["stratum"])
+    sample = keep(weighted.where(f"xxhash64({key}) % stride = 0"), key, "stride")
     matches = spatial_join(windows, sample) if distance is None else distance_join(windows, sample, distance)
     return matches.selectExpr("coalesce(sum(n_copies * stride), 0) AS n_pairs")
 
 
+def _strides(crowds: CellIndex, strata: CellIndex, sample_size: int) -> DataFrame:
+    """For each ``stratum`` of objects that may have a match, the ``stride``: one in so many of them is drawn.
+
+    Whole weights make the estimate independent of the order of the rows.
+    """
+    near = join_boxes(crowds, strata).groupBy("n_objects", *named(stratum=f"array({', '.join(RIGHT)})"))
+    loads, total = stage_measured(
+        near.agg(*named(load="sum(n_windows)")),
+        objects="sum(n_objects)",
+        pairs="sum(CAST(n_objects AS DECIMAL(18)) * load)",
+    )
+    chance = f"{sample_size} * (1D / {total['objects'] or 1} + load / {double(total['pairs'] or 1)})"
+    return loads.selectExpr("stratum", f"greatest(floor(1 / ({chance})), 1) AS stride")
+
+
 def _snapped(box: Box, size: float) -> Box:
     """The box in whole grid cells. Boxes that meet still do."""
     return Box(*(f"double(floor({bound} / {double(size)}))" for bound in box))

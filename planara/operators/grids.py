@@ -47,8 +47,8 @@ class BalancedGrid:
         box = box_of(shapes)
         centres = shapes.selectExpr(f"{box.minx} / 2 + {box.maxx} / 2 AS x", f"{box.miny} / 2 + {box.maxy} / 2 AS y")
         x_cuts = centres.selectExpr(_quantiles("x", n_strips)).first()[0] or [0.0] * (n_strips - 1)
-        strips = centres.groupBy(*named(strip=_interval(doubles(x_cuts), "x"))).agg(*named(cuts=_quantiles("y", n_cells)))
-        y_cuts = dict(strips.collect())
+        strips = centres.groupBy(*named(strip=_interval(doubles(x_cuts), "x")))
+        y_cuts = dict(strips.agg(*named(cuts=_quantiles("y", n_cells))).collect())
         return cls(x_cuts, [y_cuts.get(strip, [0.0] * (n_cells - 1)) for strip in range(n_strips)])
 
     @classmethod
@@ -77,8 +77,9 @@ class BalancedGrid:
         y_cuts = f"array({', '.join(map(doubles, self.y_cuts))})[strip]"
         axes = (("strip", doubles(self.x_cuts), box.minx, box.maxx), ("cell", y_cuts, box.miny, box.maxy))
         for name, cuts, low, high in axes:
-            shapes = shapes.selectExpr("*", f"explode(sequence({_interval(cuts, low)}, {_interval(cuts, high)})) AS {name}")
-            shapes = shapes.where(f"get({cuts}, {name} - 1) IS DISTINCT FROM get({cuts}, {name})")
+            touched = f"explode(sequence({_interval(cuts, low)}, {_interval(cuts, high)}))"
+            has_width = f"get({cuts}, {name} - 1) IS DISTINCT FROM get({cuts}, {name})"
+            shapes = shapes.selectExpr("*", f"{touched} AS {name}").where(has_width)
         return shapes
 
 

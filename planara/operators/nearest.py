@@ -3,28 +3,26 @@
 Nearness is ``dx * dx + dy * dy`` in double arithmetic, and the lower key wins a tie.
 """
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from planara.functions.boxes import Box
 from planara.functions.literals import double
 from planara.functions.measures import squared_distance
-from planara.geometry import BOX
 from planara.kernels.arrays import pack, structs
 from planara.kernels.point_tree import PointTree, nearest_finder
+from planara.kernels.udf import as_udf, in_slices
 from planara.plans.skew import lookup, measure, top_per_group
-from planara.plans.staging import named, stage, stage_measured
-from planara.session import task_rows
+from planara.plans.staging import named, row_bytes, stage, stage_measured
+from planara.session import broadcast_limit, task_rows
 
 _BUCKETS_PER_NEIGHBOUR = 16
 _SAMPLES_PER_REGION = 32
 _MOST_REGION_SPLITS = 16
-_QUERIES_AT_ONCE = 8192
 
 
 def nearest_to(points: DataFrame, x: float, y: float, k: int, key: str) -> DataFrame:
@@ -45,30 +43,29 @@ def nearest_to(points: DataFrame, x: float, y: float, k: int, key: str) -> DataF
 def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key: str, target_key: str) -> DataFrame:
     """For each query point its k nearest targets: both keys, a ``rank`` from 1 and the ``distance``.
 
-    Targets are cut into regions that each fit a task. A query searches the region it falls in, and then only those
-    other regions that come closer than its k-th match there.
+    Targets that are counted to fit one task are broadcast, and the queries are not shuffled. More are cut into
+    regions that do. A query then searches the region it falls in, and after that only those other regions that come
+    closer than its k-th match there.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     # Of the targets at one position, only the k lowest can ever be chosen.
     eligible = top_per_group(targets.selectExpr(f"{target_key} AS target", "x", "y"), ["x", "y"], "target", k)
-    targets, counted = stage_measured(eligible.drop("rank"), n="count(*)")
-    queries = queries.selectExpr(f"{query_key} AS query", "x", "y")
-    n_regions = counted["n"] / task_rows(queries.sparkSession)
-    if n_regions <= 1:
-        found = _search(*(side.selectExpr("*", "0L AS region") for side in (queries, targets)), k)
-        ranked = found.selectExpr("query", "posexplode(matches) AS (place, match)")
-        ranked = ranked.selectExpr("query", "place + 1 AS rank", "match.*")
+    targets, size = stage_measured(eligible.drop("rank"), rows="count(*)", bytes=f"sum({row_bytes(eligible.schema)})")
+    queries, spark = queries.selectExpr(f"{query_key} AS query", "x", "y"), queries.sparkSession
+    if size["rows"] <= task_rows(spark) and (size["bytes"] or 0) <= broadcast_limit(spark):
+        matches = as_udf(_matcher(targets.toArrow(), k), _matches_type(targets))("x", "y")
+        ranked = queries.select("query", F.posexplode(matches)).selectExpr("query", "pos + 1 AS rank", "col.*")
     else:
-        matches = _search_regions(queries, targets, k, counted["n"], math.ceil(math.log2(n_regions)))
-        ranked = top_per_group(matches, ["query"], "squared, target", k)
+        ranked = top_per_group(_search_regions(queries, targets, k, size["rows"]), ["query"], "squared, target", k)
     return ranked.selectExpr(f"query AS {query_key}", "rank", f"target AS {target_key}", "sqrt(squared) AS distance")
 
 
-def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: int, n_splits: int) -> DataFrame:
+def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: int) -> DataFrame:
     """The best matches of each query in every region that may hold one of its neighbours."""
-    n_splits = min(n_splits, _MOST_REGION_SPLITS)
-    sample = targets.select("x", "y").sample(min(1.0, (_SAMPLES_PER_REGION << n_splits) / n_targets), seed=0).toArrow()
+    n_splits = min((n_targets // task_rows(targets.sparkSession)).bit_length(), _MOST_REGION_SPLITS)
+    share = min(1.0, (_SAMPLES_PER_REGION << n_splits) / n_targets)
+    sample = targets.select("x", "y").sample(share, seed=0).toArrow()
     regions, _ = PointTree.build(_positions(sample["x"], sample["y"]), min(n_splits, len(sample).bit_length() - 1))
 
     @F.arrow_udf("bigint")
@@ -92,7 +89,7 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: i
 
 def _around_targets(regions: PointTree, targets: DataFrame) -> PointTree:
     """The same regions, with boxes around all of their targets instead of the sampled ones."""
-    bounds = dict(zip(BOX, Box("x", "y", "x", "y").overall()))
+    bounds = Box.point().overall()
     boxes = targets.groupBy("region").agg(*named(**bounds)).toArrow()
     low, high = np.full((2, regions.n_leaves), np.inf), np.full((2, regions.n_leaves), -np.inf)
     low[:, boxes["region"].to_numpy()] = _positions(boxes["minx"], boxes["miny"])
@@ -105,28 +102,38 @@ def _search(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
 
     The queries of a busy region are dealt into batches of bounded size, and each batch gets a copy of its targets.
     """
-    spark = queries.sparkSession
-    queries, counted = stage_measured(queries, n="count(*)")
-    batch_rows = min(task_rows(spark), max(counted["n"] // spark.sparkContext.defaultParallelism, _QUERIES_AT_ONCE))
-    batches = measure(queries.groupBy("region").agg(*named(n_batches=f"ceil(count(*) / {batch_rows})")))
-    dealt = lookup(queries, batches, ["region"]).selectExpr(*queries.columns, "pmod(xxhash64(query), n_batches) AS batch")
-    copied = lookup(targets, batches, ["region"]).selectExpr("*", "explode(sequence(0L, n_batches - 1)) AS batch")
-    copied = copied.selectExpr("target", *(f"{name} AS target_{name}" for name in ("x", "y", "region", "batch")))
+    n_batches = f"ceil(count(*) / {task_rows(queries.sparkSession)})"
+    queries = stage(queries)
+    batches = measure(queries.groupBy("region").agg(*named(n_batches=n_batches)))
+    dealt = lookup(queries, batches, ["region"]).selectExpr("*", "pmod(xxhash64(query), n_batches) AS batch")
+    copied = lookup(targets, batches, ["region"]).selectExpr(
+        "region AS own_region", "explode(sequence(0L, n_batches - 1)) AS for_batch", "struct(target, x, y) AS point"
+    )
+    columns = queries.columns
 
     def search(asked: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by("target")
-        keys, places = candidates["target"].combine_chunks(), _positions(asked["x"], asked["y"])
-        find = nearest_finder(_positions(candidates["target_x"], candidates["target_y"]), k)
-        matches = []
-        for some in np.array_split(places, len(asked) // _QUERIES_AT_ONCE + 1, axis=1):
-            query, target, squared = find(some)
-            matches.append(pack(structs(target=keys.take(target), squared=squared), query, some.shape[1]))
-        return asked.drop_columns("batch").append_column("matches", pa.chunked_array(matches))
-
-    match = StructType([StructField("target", targets.schema["target"].dataType)]).add("squared", "double")
-    result = StructType([*queries.schema, StructField("matches", ArrayType(match))])
-    groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("target_region", "target_batch"))
-    return groups.applyInArrow(search, result)
+        points = pa.Table.from_struct_array(candidates["point"].combine_chunks())
+        matches = in_slices(_matcher(points, k))(asked["x"].combine_chunks(), asked["y"].combine_chunks())
+        return asked.select(columns).append_column("matches", matches)
+
+    groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("own_region", "for_batch"))
+    return groups.applyInArrow(search, f"{queries.schema.toDDL()}, matches {_matches_type(targets)}")
+
+
+def _matcher(targets: pa.Table, k: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A step that lists the best matches of each position among the targets."""
+    targets = targets.sort_by("target")
+    keys, find = targets["target"].combine_chunks(), nearest_finder(_positions(targets["x"], targets["y"]), k)
+
+    def best_matches(x: pa.Array, y: pa.Array) -> pa.Array:
+        query, target, squared = find(_positions(x, y))
+        return pack(structs(target=keys.take(target), squared=squared), query, len(x))
+
+    return best_matches
+
+
+def _matches_type(targets: DataFrame) -> str:
+    return f"array<struct<target: {targets.schema['target'].dataType.simpleString()}, squared: double>>"
 
 
 def _positions(x: pa.Array, y: pa.Array) -> np.ndarray:

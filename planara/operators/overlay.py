@@ -56,7 +56,7 @@ def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0)
     threshold.
     """
     size, attributes = double(tile_size), attributes_of(polygons)
-    tile = Box(f"(cx * {size})", f"(cy * {size})", f"((cx + 1) * {size})", f"((cy + 1) * {size})")
+    tile = Box(f"(cx * {size})", f"(cy * {size})", f"((cx + 1D) * {size})", f"((cy + 1D) * {size})")
     return (
         polygons.selectExpr(*attributes, *BOX, f"{outline_of(polygons)} AS outline")
         .selectExpr("*", f"explode(sequence(floor(minx / {size}), floor(maxx / {size}))) AS cx")

@@ -32,7 +32,7 @@ def relate_points(shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, **a
     A polygon holds a point if a ray from it to the right crosses an odd number of edges. Further aggregates see at
     least the edges ``x1, y1, x2, y2`` within ``reach`` of the point.
     """
-    edge, near = Edge.named(), Box("x", "y", "x", "y").grown(reach)
+    edge, near = Edge.named(), Box.point().grown(reach)
     if shapes.kind is Kind.POLYGON:
         near = near._replace(maxx=FAR_RIGHT)
     # The first edge of a shape always takes part, to count the rows of a point that are equal in every column.
@@ -53,4 +53,5 @@ def relate_points(shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, **a
 
     is_inside = "n_crossings div n_rows % 2 = 1" if shapes.kind is Kind.POLYGON else "false"
     related = join_points(points, shapes.cells, refine=tally).selectExpr("*", "explode(sequence(1, n_rows))")
-    return related.selectExpr(*shapes.attributes, *points.columns, f"on_border OR {is_inside} AS is_held", "on_border", *aggregates)
+    findings = [f"on_border OR {is_inside} AS is_held", "on_border", *aggregates]
+    return related.selectExpr(*shapes.attributes, *points.columns, *findings)

@@ -11,7 +11,8 @@ from planara.functions.orientation import straddle
 from planara.geometry import BOX, attributes_of
 from planara.kernels.simplification import kept_positions
 from planara.kernels.udf import as_udf
-from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, edge_rows
+from planara.operators.collections import keep
+from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, edge_rows, vertex_rows
 from planara.operators.joins import spatial_join
 from planara.plans.cells import CellIndex, join_own_boxes
 from planara.plans.skew import lookup
@@ -66,10 +67,11 @@ def _is_distinct(ring: Sql) -> Sql:
 def _corners(rings: DataFrame) -> DataFrame:
     """The distinct vertices. One ``is_fork`` unless every ring passes it between the same two other vertices."""
     before, after = "ring[IF(_at = 0, greatest(size(ring) - 2, 0), _at - 1)]", "ring[least(_at + 1, size(ring) - 1)]"
+    way = f"xxhash64(sort_array(array({before}, {after})))"
     visits = (
         rings.selectExpr("ring", "posexplode(ring) AS (_at, vertex)")
         .where(_is_distinct("ring"))
-        .selectExpr("vertex.*", f"xxhash64(sort_array(array({before}, {after}))) AS way", f"{before} = {after} AS turns")
+        .selectExpr("vertex.*", f"{way} AS way", f"{before} = {after} AS turns")
     )
     return visits.groupBy("x", "y").agg(*named(is_fork="min(way) != max(way) OR any(turns)"))
 
@@ -89,11 +91,9 @@ def _ends_of_touched_edges(edges: CellIndex) -> DataFrame:
 
 def _mark(polygons: DataFrame, key: str, positions: DataFrame) -> DataFrame:
     """Add ``marks``: for each ring, the sorted places at which it passes one of the positions."""
-    visits = polygons.selectExpr(key, "posexplode(rings) AS (number, ring)")
-    visits = visits.selectExpr(key, "number", "posexplode(ring) AS (place, vertex)").select("*", "vertex.*").drop("vertex")
-    found = lookup(visits, positions, ["x", "y"], "left_semi")
-    marks = found.groupBy(key).agg(*named(found="sort_array(collect_list(struct(number, place)))"))
-    of_ring = "coalesce(filter(found, _mark -> _mark.number = _number).place, array())"
+    found = lookup(vertex_rows(keep(polygons, key)), positions, ["x", "y"], "left_semi")
+    marks = found.groupBy(key).agg(*named(found="sort_array(collect_list(struct(ring, seq)))"))
+    of_ring = "coalesce(filter(found, _mark -> _mark.ring = _number).seq, array())"
     marked = polygons.join(marks, key, "left")
     return bind(marked, "marks", f"transform(rings, (_ring, _number) -> {of_ring})").drop("found")
 
@@ -130,9 +130,10 @@ def _shortcuts(arcs: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _harmless(shortcuts: DataFrame, corners: DataFrame, edges: DataFrame) -> DataFrame:
-    slivers = shortcuts.selectExpr(
-        "shortcut", "size(detour) AS n_own", "array(concat(detour, slice(detour, 1, 1))) AS rings", *Box.around("detour").columns()
-    )
-    clear = spatial_join(slivers, corners.select("x", "y")).groupBy("shortcut", "n_own").count().where("count = n_own")
-    single = shortcuts.select("edge").unionByName(edges.selectExpr(f"{Edge.named().struct()} AS edge")).groupBy("edge").count().where("count = 1")
-    return shortcuts.join(clear, "shortcut", "left_semi").join(single, "edge", "left_semi")
+    """The shortcuts that enclose no vertices with their detour but its own, and whose edge is a new one."""
+    sliver = "array(concat(detour, slice(detour, 1, 1))) AS rings"
+    slivers = shortcuts.selectExpr("shortcut", "size(detour) AS n_own", sliver, *Box.around("detour").columns())
+    swept = spatial_join(slivers, corners.select("x", "y")).groupBy("shortcut", "n_own").count()
+    all_edges = shortcuts.select("edge").unionByName(edges.selectExpr(f"{Edge.named().struct()} AS edge"))
+    single = all_edges.groupBy("edge").count().where("count = 1")
+    return shortcuts.join(swept.where("count = n_own"), "shortcut", "left_semi").join(single, "edge", "left_semi")

@@ -56,8 +56,12 @@ def path_contacts(paths: DataFrame, key: str) -> DataFrame:
     crossing that has no vertex on either path, which a routing graph would miss.
     """
     # Adding 0 turns -0 into 0, which a set would otherwise keep apart.
-    starts, ends = (f"collect_set(IF({RIGHT_EDGE.has_end(x, y)}, array({x} + 0, {y} + 0), NULL))" for x, y in LEFT_EDGE.ends())
-    summary = named(n_shared_vertices=f"size(array_union({starts}, {ends}))", crosses_between_vertices="any(is_crossing)")
+    starts, ends = (
+        f"collect_set(IF({RIGHT_EDGE.has_end(x, y)}, array({x} + 0, {y} + 0), NULL))" for x, y in LEFT_EDGE.ends()
+    )
+    summary = named(
+        n_shared_vertices=f"size(array_union({starts}, {ends}))", crosses_between_vertices="any(is_crossing)"
+    )
     return meetings(*_close_pairs(paths, key)).groupBy("left_id", "right_id").agg(*summary)
 
 

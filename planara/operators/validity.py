@@ -16,12 +16,13 @@ from planara.plans.staging import bind, named
 def measure_polygons(polygons: DataFrame) -> DataFrame:
     """The box, ``area``, ``perimeter`` and centroid of each polygon. One without area has no centroid."""
     has_area = f"moments.area >= {double(measures.SMALLEST_AREA)}"
+    centroid = {f"centroid_{axis}": f"rings[0][0].{axis} + moments.{axis} / moments.area" for axis in "xy"}
     return bind(polygons, "moments", measures.area_moments("rings")).selectExpr(
         *attributes_of(polygons),
         *BOX,
         f"IF({has_area}, moments.area, 0D) AS area",
         f"{measures.perimeter('rings')} AS perimeter",
-        *(f"IF({has_area}, rings[0][0].{axis} + moments.{axis} / moments.area, NULL) AS centroid_{axis}" for axis in "xy"),
+        *(f"IF({has_area}, {value}, NULL) AS {name}" for name, value in centroid.items()),
     )
 
 
@@ -43,7 +44,7 @@ def audit_polygons(polygons: DataFrame) -> DataFrame:
         f"slice({rays('rings')}, 2, size(rings)) AS hole_rays",
     )
     with_itself = described.selectExpr(*known, "concat(right_outline, hole_rays) AS left_outline", "right_outline")
-    have_length = " AND ".join(f"({edge.x1} != {edge.x2} OR {edge.y1} != {edge.y2})" for edge in (LEFT_EDGE, RIGHT_EDGE))
+    have_length = f"{LEFT_EDGE.has_length()} AND {RIGHT_EDGE.has_length()}"
     tallies = named(
         n_meetings=f"count_if({have_length} AND NOT left_is_ray)",
         n_edges=f"count_if({have_length} AND left_chain_no = right_chain_no AND left_edge_no = right_edge_no)",

@@ -101,7 +101,7 @@ def join_points(
     points = points if index.fits_broadcast() else stage(points)
 
     def guests(grids: list[int]) -> DataFrame:
-        return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box(x, y, x, y))
+        return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
 
     visits = _visit(guests, index, list(index.grid_bytes), (), Box.named().holds(x, y))
     return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visits)

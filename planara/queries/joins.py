@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.analysis.coverage import levels_per_zone
+from planara.geometry import Envelope
 from planara.jobs import places
 from planara.jobs.join import join_files
-from planara.geometry import Envelope
 from planara.operators import distance, nearest, topology
 from planara.operators.aggregation import count_per_window, point_join_sizes
 from planara.operators.collections import combine
@@ -21,7 +21,8 @@ NEAR = 0.01
 def polygon_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: each coverage window with the zones that it meets."""
     tables = Tables(spark, folder)
-    return join_files(spark, tables.source("coverage_lines"), tables.source("zone_lines"), tables.output("join")).matches
+    windows, zones = tables.source("coverage_lines"), tables.source("zone_lines")
+    return join_files(spark, windows, zones, tables.output("join")).matches
 
 
 def windows_per_object(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def point_range_query(spark: SparkSession, folder: str, window: Envelope = Envel
 def distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each landmark with the probes near it."""
     tables = Tables(spark, folder)
-    return distance.distance_join(tables.landmarks(), tables.probes(), NEAR).select("landmark_id", "point_id", "distance")
+    return distance.distance_join(tables.landmarks(), tables.probes(), NEAR).drop("x", "y")
 
 
 def shape_distance_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from planara.functions.vertices import is_closed, vertex_count
 from planara.geometry import BOX
 from planara.jobs import ingest
 from planara.operators.collections import combine, extent, in_view, keep, to_wkt
+from planara.operators.edges import vertex_rows
 from planara.queries.tables import LINE_TABLES, Tables
 from planara.raster.canvas import MAINLAND
 from planara.sources.loading import parse, reporting_loader
@@ -43,11 +44,7 @@ def wkt_bad_records(spark: SparkSession, folder: str) -> DataFrame:
 def wkt_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Every written vertex of the coverage polygons, numbered by piece, ring and position."""
     polygons = Tables(spark, folder).collection("coverage_lines", "line_id", "piece", "payload")
-    return (
-        polygons.selectExpr("*", "posexplode(rings) AS (ring, vertices)")
-        .selectExpr("*", "posexplode(vertices) AS (seq, vertex)")
-        .select("line_id", "piece", "ring", "seq", "vertex.x", "vertex.y", "payload")
-    )
+    return vertex_rows(polygons).select("line_id", "piece", "ring", "seq", "x", "y", "payload")
 
 
 def read_polygon_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +75,18 @@ def read_line_csv(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     with reporting_loader(spark, tables.output("roads")) as load:
         roads = load(tables.source("road_lines"), "paths")
-    shape = ["size(path) AS n_vertices", f"{is_closed('path')} AS is_closed", f"{measures.length('path')} AS path_length"]
+    shape = [
+        "size(path) AS n_vertices",
+        f"{is_closed('path')} AS is_closed",
+        f"{measures.length('path')} AS path_length",
+    ]
     return roads.selectExpr("line_id", *shape, *BOX)
 
 
 def swath_sample_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every fifth cell of the listed satellite scenes, as one point per variable."""
     tables = Tables(spark, folder)
-    return sample_points(tables.table("swath_cells"), tables.table("swath_granules"))
+    return sample_points(*tables.scenes())
 
 
 def custom_mapper_segments(spark: SparkSession, folder: str) -> DataFrame:

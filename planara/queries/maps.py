@@ -35,7 +35,8 @@ def scatter_plot_tiles(spark: SparkSession, folder: str) -> DataFrame:
 def choropleth_map(spark: SparkSession, folder: str) -> DataFrame:
     """The zones filled by their numbers of landmarks, under their outlines."""
     tables = Tables(spark, folder)
-    return maps.choropleth(spark, tables.source("zone_lines"), tables.source("landmark_lines"), tables.output("choropleth"))
+    zones, landmarks = tables.source("zone_lines"), tables.source("landmark_lines")
+    return maps.choropleth(spark, zones, landmarks, tables.output("choropleth"))
 
 
 def choropleth_poster(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +49,7 @@ def choropleth_poster(spark: SparkSession, folder: str) -> DataFrame:
 def swath_scatter_plot(spark: SparkSession, folder: str) -> DataFrame:
     """The surface temperature of the listed scenes, over their own extent."""
     tables = Tables(spark, folder)
-    cells, granules = tables.table("swath_cells"), tables.table("swath_granules")
-    return maps.swath_map(spark, cells, granules, tables.output("swath_plot")).drop("shade")
+    return maps.swath_map(spark, *tables.scenes(), tables.output("swath_plot")).drop("shade")
 
 
 def heat_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def map_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     """Render the seven standard maps, and report the size and the largest value of each."""
     tables = Tables(spark, folder)
     texts = map(tables.source, ("zone_lines", "box_lines", "landmark_lines"))
-    return map_suite(spark, *texts, tables.table("swath_cells"), tables.table("swath_granules"), tables.output("maps"))
+    return map_suite(spark, *texts, *tables.scenes(), tables.output("maps"))
 
 
 def point_scatter_plot(spark: SparkSession, folder: str) -> DataFrame:

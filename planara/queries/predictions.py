@@ -22,8 +22,8 @@ def landmark_kind_model(spark: SparkSession, folder: str) -> DataFrame:
     kind = trim_blanks("substring_index(rest, ',', 1)")
     landmarks = stage(Tables(spark, folder).landmarks(f"nullif(lower({kind}), '') AS kind"))
     is_example = "kind IS NOT NULL AND landmark_id % 5 != 0"
-    predicted = predict_labels(landmarks.where(f"NOT ({is_example})"), landmarks.where(is_example), "landmark_id", "kind")
-    return predicted.select("landmark_id", "kind", "predicted")
+    asked, examples = landmarks.where(f"NOT ({is_example})"), landmarks.where(is_example)
+    return predict_labels(asked, examples, "landmark_id", "kind").select("landmark_id", "kind", "predicted")
 
 
 def swath_gap_fill(spark: SparkSession, folder: str) -> DataFrame:

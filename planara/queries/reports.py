@@ -48,14 +48,13 @@ def top_zones_per_district(spark: SparkSession, folder: str) -> DataFrame:
 def zonal_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """The surface temperature of each zone, day by day."""
     tables = Tables(spark, folder)
-    return temperature.daily_zone_temperature(tables.zones(), tables.table("swath_cells"), tables.table("swath_granules"))
+    return temperature.daily_zone_temperature(tables.zones(), *tables.scenes())
 
 
 def swath_polygonize(spark: SparkSession, folder: str) -> DataFrame:
     """Trace the temperature raster into polygons of 5 K classes, saved in the layout of the coverage files."""
     tables = Tables(spark, folder)
-    cells, granules = tables.table("swath_cells"), tables.table("swath_granules")
-    return trace_temperature(spark, cells, granules, tables.output("temperature_regions"))
+    return trace_temperature(spark, *tables.scenes(), tables.output("temperature_regions"))
 
 
 def colour_class_breaks(spark: SparkSession, folder: str) -> DataFrame:

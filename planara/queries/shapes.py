@@ -81,12 +81,12 @@ def zone_border_simplify(spark: SparkSession, folder: str) -> DataFrame:
 def shape_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored shapes after the feed of edits has been merged into them."""
     tables = Tables(spark, folder)
-    shapes, edits = tables.table("stored_shapes"), tables.table("shape_edits")
+    shapes, edits = tables.table("stored_shapes"), tables.edits()
     return warehouse.merge_edits(spark, shapes, edits, tables.output("warehouse"))
 
 
 def join_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored numbers of landmarks per shape up to date after the edits, and report what changed."""
     tables = Tables(spark, folder)
-    shapes, edits = tables.shape_texts(), tables.table("shape_edits")
+    shapes, edits = tables.shape_texts(), tables.edits()
     return warehouse.refresh_counts(spark, shapes, edits, tables.landmarks(), tables.output("landmark_counts"))

@@ -40,14 +40,15 @@ landmarks AS (
 ),
 coverage_fields AS NOT MATERIALIZED (
     SELECT *, string_split(rtrim(line_text, ';'), ';') AS fields,
-        if(len(fields) > 1, try_cast(regexp_extract(fields[-1], '^[ \t]*([+-]?\d+)[ \t]*$', 1) AS INTEGER), NULL) AS payload
+        if(len(fields) > 1, try_cast(regexp_extract(fields[-1], '^[ \t]*([+-]?\d+)[ \t]*$', 1) AS INTEGER), NULL)
+            AS payload
     FROM coverage_lines
 ),
 wkt_texts AS NOT MATERIALIZED (
     SELECT *,
         nullif(upper(regexp_extract(wkt, '^[ \t]*([A-Za-z]*)', 1)), '') AS geom_type,
-        regexp_replace(regexp_replace(regexp_replace(wkt, '^[ \t]*[A-Za-z]*', ''), '[ \t]+', ' ', 'g'), ' ?([(),]) ?', '\1', 'g')
-            AS body,
+        regexp_replace(regexp_replace(wkt, '^[ \t]*[A-Za-z]*', ''), '[ \t]+', ' ', 'g') AS spaced,
+        regexp_replace(spaced, ' ?([(),]) ?', '\1', 'g') AS body,
         if(geom_type = 'POLYGON', '(' || body || ')', body) AS nested
     FROM (
         SELECT 'coverage_lines' AS source, line_id AS id, file_name, fields[1] AS wkt, payload FROM coverage_fields
@@ -69,7 +70,8 @@ wkt_rows AS NOT MATERIALIZED (
         geom_type IN ('POLYGON', 'MULTIPOLYGON')
         AND regexp_full_match(nested, '\(\(\([-+.0-9eE (),]*\)\)\)')
         AND list_bool_and([len(ring) >= 4 AND ring[1] = ring[-1] FOR ring IN flatten(pieces)])
-        AND list_bool_and([coalesce(len(v) = 2 AND isfinite(v[1]) AND isfinite(v[2]), false) FOR v IN flatten(flatten(pieces))]),
+        AND list_bool_and([coalesce(len(v) = 2 AND isfinite(v[1]) AND isfinite(v[2]), false)
+            FOR v IN flatten(flatten(pieces))]),
         false) AS is_good
     FROM wkt_numbers
 ),
@@ -78,7 +80,8 @@ wkt_polygons AS NOT MATERIALIZED (
         list_min([v[1] FOR v IN flatten(rings)]) AS minx, list_min([v[2] FOR v IN flatten(rings)]) AS miny,
         list_max([v[1] FOR v IN flatten(rings)]) AS maxx, list_max([v[2] FOR v IN flatten(rings)]) AS maxy
     FROM (
-        SELECT source, id, file_name, payload, (generate_subscripts(pieces, 1) - 1)::INTEGER AS piece, unnest(pieces) AS rings
+        SELECT source, id, file_name, payload,
+            (generate_subscripts(pieces, 1) - 1)::INTEGER AS piece, unnest(pieces) AS rings
         FROM wkt_rows
         WHERE is_good
     )

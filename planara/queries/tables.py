@@ -75,6 +75,9 @@ class Tables:
     def shape_texts(self) -> DataFrame:
         return spread(self.table("stored_shapes"), "shape_id")
 
+    def edits(self) -> DataFrame:
+        return spread(self.table("shape_edits"), "edit_id")
+
     def shapes(self, *attributes: str) -> DataFrame:
         return keep(from_wkt(self.shape_texts()), "shape_id", *attributes)
 
@@ -89,5 +92,9 @@ class Tables:
         """The located probes, each once."""
         return probes.once(self.deliveries(), *attributes)
 
+    def scenes(self) -> tuple[DataFrame, DataFrame]:
+        """The cells of the satellite scenes, and the index of their granules."""
+        return self.table("swath_cells"), self.table("swath_granules")
+
     def listed_cells(self) -> DataFrame:
-        return swaths.listed(self.table("swath_cells"), self.table("swath_granules"))
+        return swaths.listed(*self.scenes())

@@ -16,9 +16,8 @@ def blur(pixels: DataFrame, canvas: Canvas, radius: int = 2) -> DataFrame:
     """
     if radius < 0:
         raise ValueError("the radius must not be negative")
-    taps = ", ".join(
-        f"struct({shift} AS shift, {comb(2 * radius, radius + shift)}L AS factor)" for shift in range(-radius, radius + 1)
-    )
+    factors = {shift: comb(2 * radius, radius + shift) for shift in range(-radius, radius + 1)}
+    taps = ", ".join(f"struct({shift} AS shift, {factor}L AS factor)" for shift, factor in factors.items())
     for moved in (("px + shift AS px", "py"), ("px", "py + shift AS py")):
         spread = pixels.selectExpr("*", f"inline(array({taps}))").selectExpr(*moved, "weight * factor AS weight")
         pixels = spread.where(canvas.shows()).groupBy("px", "py").agg(*named(weight="sum(weight)"))

@@ -55,7 +55,8 @@ def save_png_tiles(tiles: DataFrame, tiling: Tiling, path_of: Callable[[int, int
     blank = cache(lambda n_rows: _compress(np.zeros((n_rows, width), ">u4")))
 
     def chunks(tile_x: int, tile_y: int) -> Iterator[bytes]:
-        yield _SIGNATURE + _chunk(b"IHDR", struct.pack(">II", width, height) + _RGBA_8_BITS) + _chunk(b"IDAT", _ZLIB_HEADER)
+        yield _SIGNATURE + _chunk(b"IHDR", struct.pack(">II", width, height) + _RGBA_8_BITS)
+        yield _chunk(b"IDAT", _ZLIB_HEADER)
         so_far = zlib.adler32(b"")
         for top in range(0, height, band_height):
             n_rows = min(band_height, height - top)

@@ -1,9 +1,12 @@
 """Parquet tables that a job writes as a whole. Running the job again replaces them, so no row is ever doubled."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+
+from planara.functions.literals import Sql
+from planara.plans.staging import named
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
@@ -21,8 +24,8 @@ def write_as_arranged(rows: DataFrame, path: str, folders: Sequence[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write a table and return its number of rows."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS n_rows")).write.mode("overwrite").parquet(path)
-    return written.get["n_rows"]
+def write_measured(rows: DataFrame, path: str, **aggregates: Sql) -> dict[str, Any]:
+    """Write a table and compute aggregates over it in the same pass."""
+    observation = Observation()
+    rows.observe(observation, *named(**aggregates)).write.mode("overwrite").parquet(path)
+    return observation.get

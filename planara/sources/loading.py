@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from planara.sinks.tables import write_counted
+from planara.sinks.tables import write_measured
 from planara.sources.delimited import parse_paths, parse_points, parse_polygons, parse_rectangles
 from planara.sources.lines import Parsed, Source, read_lines
 from planara.sources.wkt import parse_wkt_lines
@@ -51,7 +51,8 @@ def reporting_loader(spark: SparkSession, output: str) -> Iterator[Callable[...,
 
     @inheritable_thread_target(spark)
     def report(parsed: Parsed, path: str) -> None:
-        log.info("%d lines gave no geometry; they are listed in %s", write_counted(parsed.rejected(), path), path)
+        written = write_measured(parsed.rejected(), path, n_lines="count(*)")
+        log.info("%d lines gave no geometry; they are listed in %s", written["n_lines"], path)
 
     with ThreadPoolExecutor() as background:
 

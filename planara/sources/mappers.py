@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planara.functions import text, vertices
+from planara.functions.edges import Edge
 from planara.sources.lines import Source, read_lines
 
 # Given the name of the text column, a mapper returns a column with an array of structs: the geometries of the line.
@@ -27,9 +28,10 @@ def python_mapper(geometries_of: Callable[[str], Iterable[tuple]], fields: str)
 
 def segment_mapper(line: str) -> Column:
     """Map a comma-separated path to its edges of positive length, each with the position ``seq`` of its start."""
-    segment = "struct(_at AS seq, _edge.x1 AS x1, _edge.y1 AS y1, _edge.x2 AS x2, _edge.y2 AS y2)"
+    edge = Edge.named("_edge.")
+    segment = f"struct(_at AS seq, {', '.join(edge.columns())})"
     segments = f"transform({vertices.edges('_path')}, (_edge, _at) -> {segment})"
-    with_length = f"filter({segments}, _edge -> _edge.x1 != _edge.x2 OR _edge.y1 != _edge.y2)"
+    with_length = f"filter({segments}, _edge -> {edge.has_length()})"
     is_path = f"{text.all_finite('_numbers')} AND size(_numbers) % 2 = 0"
     good = f"filter(array({text.numbers(text.fields(line, ','))}), _numbers -> {is_path})"
     paths = f"transform({good}, _numbers -> {vertices.paired('_numbers')})"

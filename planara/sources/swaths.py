@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
+from planara.plans.skew import lookup
 from planara.sources.probes import GLOBE
 
 GRANULE_SCHEMA = "granule_id bigint, file_name string, acquired_at timestamp_ntz"
@@ -22,17 +23,14 @@ HAS_READING: Sql = "lst > 0"
 
 
 def listed(cells: DataFrame, granules: DataFrame) -> DataFrame:
-    """The cells of the granules that the index names.
-
-    Spark broadcasts an index that it finds small, and otherwise splits the partitions of oversized granules.
-    """
-    return cells.join(granules.select("granule_id"), "granule_id", "left_semi")
+    """The cells of the granules that the index names."""
+    return lookup(cells, granules.select("granule_id").distinct(), ["granule_id"], "left_semi")
 
 
 def with_pass_time(cells: DataFrame, granules: DataFrame) -> DataFrame:
     """The cells of the listed granules whose time is known, each with its ``acquired_at``."""
     times = granules.where("acquired_at IS NOT NULL").select("granule_id", "acquired_at").distinct()
-    return cells.join(times, "granule_id")
+    return lookup(cells, times, ["granule_id"])
 
 
 def readings(cells: DataFrame) -> DataFrame:

@@ -43,13 +43,16 @@ def count_districts_hourly(spark: SparkSession, probes: Feed, districts: DataFra
 
 
 def keep_heat_tiles(
-    spark: SparkSession, probes: Feed, output: str, canvas: Canvas = SCREEN, tiles: tuple[int, int] = (4, 4), radius: int = 2
+    spark: SparkSession, probes: Feed, output: str, canvas: Canvas = SCREEN, tiles: tuple[
+        int, int
+    ] = (4, 4), radius: int = 2
 ) -> DataFrame:
     """Keep the tiles of a blurred heat map of the probes.
 
     Blurring is linear, so each batch is blurred alone and added to just the tiles that it reaches.
     """
-    tiling, deliveries, key = Tiling(canvas, *tiles), FirstDeliveries(spark, output), ["tile_x", "tile_y", "local_x", "local_y"]
+    tiling, deliveries = Tiling(canvas, *tiles), FirstDeliveries(spark, output)
+    key = ["tile_x", "tile_y", "local_x", "local_y"]
     schema = "tile_x int, tile_y int, local_x int, local_y int, weight bigint"
     stored = MergedTable(spark, f"{output}/tiles", schema, part=f"tile_y * {tiling.across} + tile_x")
 

@@ -11,7 +11,8 @@ from planara.streaming.feeds import Feed
 
 _BOX_SCHEMA = "minx double, miny double, maxx double, maxy double"
 _POLYGON_SCHEMA = (
-    f"line_id bigint, file_name string, payload int, piece int, rings array<array<struct<x: double, y: double>>>, {_BOX_SCHEMA}"
+    "line_id bigint, file_name string, payload int, piece int,"
+    f" rings array<array<struct<x: double, y: double>>>, {_BOX_SCHEMA}"
 )
 _COUNTS = {
     "n_lines": "count_if(piece IS NULL OR piece = 0)",
@@ -30,11 +31,14 @@ def ingest_wkt_stream(spark: SparkSession, lines: Feed, output: str) -> DataFram
     polygons = BatchLog(spark, f"{output}/polygons", _POLYGON_SCHEMA)
     rejected = BatchLog(spark, f"{output}/rejected", f"{LINE_SCHEMA}, reason string")
     tallies = BatchLog(spark, f"{output}/tallies", _TALLY_SCHEMA)
-    extent = Box.named().overall()._asdict()
+    is_text = lines.format == "text"
+    extent = Box.named().overall()
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        if lines.format == "text":
+        if is_text:
             arrived = number_lines(arrived, tallies.read(before=batch).selectExpr("sum(n_lines)").first()[0] or 0)
+        if arrived.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+            arrived = arrived.repartition(cores, "line_id")
         parsed = parse_wkt_lines(arrived).staged()
         together(
             spark,
@@ -43,6 +47,6 @@ def ingest_wkt_stream(spark: SparkSession, lines: Feed, output: str) -> DataFram
             lambda: tallies.append(parsed.rows.groupBy("file_name").agg(*named(**_COUNTS, **extent)), batch),
         )
 
-    stream = with_origin(lines.read(spark, "value string")) if lines.format == "text" else lines.read(spark, LINE_SCHEMA)
+    stream = with_origin(lines.read(spark, "value string")) if is_text else lines.read(spark, LINE_SCHEMA)
     lines.run(stream, output, handle)
     return tallies.read().groupBy("file_name").agg(*named(**{name: f"sum({name})" for name in _COUNTS}, **extent))

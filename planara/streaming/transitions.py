@@ -4,29 +4,39 @@ A transition depends on a probe and the one before it, so a late probe can withd
 reported. Each batch therefore stores its probes with the zones that hold them, and recomputes the days it affects.
 
 A device's track is compared hour by hour, so even the busiest device is spread over many tasks. The last probe of
-each hour is stored separately and carried into the device's next active hour as its predecessor.
+each hour is stored separately and carried into the device's next active hour as its predecessor. Zones with the
+same geometry are tracked as one, and told apart only in the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_shapes
-from planara.operators.collections import keep
-from planara.plans.staging import named, stage_measured
+from planara.operators.collections import keep, with_fingerprint
+from planara.plans.skew import lookup, measure
+from planara.plans.staging import named, stage_measured, together
 from planara.sinks.incremental import BatchLog, MergedTable
 from planara.sources.loading import Input, reporting_loader
 from planara.sources.probes import PROBE_SCHEMA, located, once
 from planara.streaming.feeds import Feed
 
 _DAY = "unix_date(date(observed_at))"
-_VISIT_SCHEMA = "device_id bigint, day int, hour int, observed_at timestamp_ntz, point_id bigint, zones array<bigint>"
+_VISIT_SCHEMA = (
+    "device_id bigint, day int, hour int, observed_at timestamp_ntz, point_id bigint,"
+    " zones array<struct<high: bigint, low: bigint>>"
+)
 _TRANSITION_SCHEMA = "point_id bigint, zone_id bigint, device_id bigint, observed_at timestamp_ntz, transition string"
 
 
 def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, output: str) -> DataFrame:
     """Keep a table with an ``enter`` or ``exit`` for each probe and zone in which its device's membership changes."""
     with reporting_loader(spark, output) as load:
-        index = index_shapes(keep(load(zones, "polygons"), "line_id AS zone_id"))
+        zones = with_fingerprint(keep(load(zones, "polygons"), "line_id AS zone_id"))
+        index, copies = together(
+            spark,
+            lambda: index_shapes(keep(zones, "fingerprint").dropDuplicates(["fingerprint"])),
+            lambda: measure(zones.select("fingerprint", "zone_id")),
+        )
     visits = BatchLog(spark, f"{output}/visits", _VISIT_SCHEMA)
     hour_ends = BatchLog(spark, f"{output}/hour_ends", _VISIT_SCHEMA)
     transitions = MergedTable(spark, f"{output}/transitions", _TRANSITION_SCHEMA, part=_DAY)
@@ -34,12 +44,13 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
     def handle(arrived: DataFrame, batch: int) -> None:
         if batch <= transitions.version:
             return
-        placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(zone_id)")
+        placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(fingerprint)")
         timed = placed.selectExpr("*", f"{_DAY} AS day", "hour(observed_at) AS hour").sortWithinPartitions("day")
         new_ends = hour_ends.append(_last_of_hour(visits.append(timed, batch)), batch)
         carried, days = _carried_over(new_ends, hour_ends.read(before=batch))
         tracks = visits.read().unionByName(carried, allowMissingColumns=True)
-        transitions.replace(days, _changes(tracks.where(tracks["day"].isin(days))), batch)
+        changes = _changes(tracks.where(tracks["day"].isin(days)))
+        transitions.replace(days, lookup(changes, copies, ["fingerprint"]), batch)
 
     stream = located(probes.read(spark, PROBE_SCHEMA)).where("device_id IS NOT NULL AND observed_at IS NOT NULL")
     probes.run(stream, output, handle)
@@ -47,7 +58,9 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
 
 
 def _last_of_hour(visits: DataFrame, **more: str) -> DataFrame:
-    hours = visits.groupBy("device_id", "day", "hour").agg(*named(last="max(struct(observed_at, point_id, zones))", **more))
+    hours = visits.groupBy("device_id", "day", "hour").agg(
+        *named(last="max(struct(observed_at, point_id, zones))", **more)
+    )
     return hours.selectExpr("* EXCEPT (last)", "last.*")
 
 
@@ -72,5 +85,5 @@ def _changes(visits: DataFrame) -> DataFrame:
         visits.selectExpr("*", f"{before} AS before")
         .where("is_carried IS NULL")
         .selectExpr("*", f"stack(2, 'enter', {entered}, 'exit', {left}) AS (transition, changed)")
-        .selectExpr("point_id", "explode(changed) AS zone_id", "device_id", "observed_at", "transition")
+        .selectExpr("point_id", "explode(changed) AS fingerprint", "device_id", "observed_at", "transition")
     )

@@ -26,7 +26,9 @@ def test_polygon_join_job(rows, plain):
 @checks(joins.windows_per_object)
 def test_windows_per_object(rows, plain):
     levels = grouped(plain.coverage_with_zones, lambda pair: pair[1].line_id, lambda pair: pair[0].payload)
-    expected = [(zone.line_id, len(levels[zone.line_id]), listed(set(levels[zone.line_id])) or None) for zone in plain.zones]
+    expected = [
+        (zone.line_id, len(levels[zone.line_id]), listed(set(levels[zone.line_id])) or None) for zone in plain.zones
+    ]
     assert_rows(rows, expected)
 
 
@@ -39,7 +41,9 @@ def test_point_in_polygon_join(rows, plain):
 @checks(joins.polygon_polygon_join)
 def test_polygon_polygon_join(rows, plain):
     pairs = intersecting(plain.coverage, plain.shapes)
-    expected = [(window.id, window.piece, shape.id, shape.piece, window.payload, shape.payload) for window, shape in pairs]
+    expected = [
+        (window.id, window.piece, shape.id, shape.piece, window.payload, shape.payload) for window, shape in pairs
+    ]
     assert_rows(rows, expected)
 
 
@@ -77,7 +81,8 @@ def test_road_zone_join(rows, plain):
 def test_join_result_size(rows, plain):
     def sizes(matches):
         pairs = [(zone.line_id, point.line_id) for zone, point in matches]
-        return len(pairs), len({zone for zone, _ in pairs}), len({point for _, point in pairs}), *min(pairs, default=(None, None))
+        first = min(pairs, default=(None, None))
+        return len(pairs), len({zone for zone, _ in pairs}), len({point for _, point in pairs}), *first
 
     held = plain.zones_with_landmarks
     inside = [(zone, point) for zone, point in held if not geometry.on_border(zone.rings, (point.x, point.y))]

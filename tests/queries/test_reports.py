@@ -18,7 +18,8 @@ def test_best_coverage_at_point(rows, plain):
         if not windows[probe]:
             return None, None, None, None
         window = min(windows[probe], key=lambda window: (-window.payload, window.line_id, window.piece))
-        return window.line_id, window.piece, window.payload, None if probe.payload is None else probe.payload - window.payload
+        difference = None if probe.payload is None else probe.payload - window.payload
+        return window.line_id, window.piece, window.payload, difference
 
     expected = [(probe.point_id, len(windows[probe]), *best(probe)) for probe in plain.probes]
     assert_rows(rows, expected)
@@ -58,7 +59,9 @@ def test_district_lookup(rows, plain):
 @checks(reports.road_length_by_district)
 def test_road_length_by_district(rows, plain):
     lengths = {district.id: [] for district in plain.districts}
-    for (district, _), pairs in grouped(nearby(plain.districts, plain.roads), lambda pair: (pair[0].id, pair[1].line_id)).items():
+    for (district, _), pairs in grouped(
+        nearby(plain.districts, plain.roads), lambda pair: (pair[0].id, pair[1].line_id)
+    ).items():
         length = geometry.held_length(pairs[0][1].path, [piece.rings for piece, _ in pairs])
         lengths[district] += [length] if length > 1e-9 else []
     expected = [(district, len(found), sum(found)) for district, found in lengths.items()]
@@ -70,7 +73,9 @@ def test_top_zones_per_district(rows, plain):
     devices = grouped(plain.zones_with_probes, lambda pair: pair[0].line_id, lambda pair: pair[1].device_id)
     counts = {zone: (len(set(found) - {None}), len(found)) for zone, found in devices.items()}
     entries = {(district.id, zone.line_id) for district, zone in intersecting(plain.districts, plain.zones)}
-    ranked = sorted((district, -counts[zone][0], -counts[zone][1], zone) for district, zone in entries if zone in counts)
+    ranked = sorted(
+        (district, -counts[zone][0], -counts[zone][1], zone) for district, zone in entries if zone in counts
+    )
     expected = [
         (district, rank, zone, *counts[zone])
         for district, zones in grouped(ranked, lambda row: row[0], lambda row: row[3]).items()
@@ -83,25 +88,38 @@ def test_top_zones_per_district(rows, plain):
 def test_zonal_temperature(rows, plain):
     pairs = holding(plain.zones, [cell for cell in plain.readings if cell.acquired_at])
     expected = []
-    for key, cells in grouped(pairs, lambda pair: (pair[0].line_id, pair[1].acquired_at.date()), lambda pair: pair[1]).items():
+    for key, cells in grouped(
+        pairs, lambda pair: (pair[0].line_id, pair[1].acquired_at.date()), lambda pair: pair[1]
+    ).items():
         values = [cell.lst for cell in cells]
-        expected.append((*key, len(cells), len({cell.granule_id for cell in cells}), min(values), max(values), fmean(values)))
+        expected.append(
+            (*key, len(cells), len({cell.granule_id for cell in cells}), min(values), max(values), fmean(values))
+        )
     assert_rows(rows, expected, tolerance=1e-12)
 
 
 @checks(reports.swath_polygonize)
 def test_swath_polygonize(rows, plain):
-    readings = grouped(plain.readings, lambda cell: (math.floor(cell.x * 64), math.floor(cell.y * 64)), lambda cell: cell.lst)
+    readings = grouped(
+        plain.readings, lambda cell: (math.floor(cell.x * 64), math.floor(cell.y * 64)), lambda cell: cell.lst
+    )
     classes = {square: max(values) // 250 for square, values in readings.items()}
 
     def alike(square):
         x, y = square
-        return [other for other in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)) if classes.get(other) == classes[square]]
+        return [
+            other for other in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)) if classes.get(other) == classes[square]
+        ]
 
-    regions = grouped(classes, geometry.components(classes, [(one, other) for one in classes for other in alike(one)]).get)
+    regions = grouped(
+        classes, geometry.components(classes, [(one, other) for one in classes for other in alike(one)]).get
+    )
     assert_rows(
         [row[:5] for row in rows],
-        [(*first, classes[first], len(found), sum(4 - len(alike(square)) for square in found)) for first, found in regions.items()],
+        [
+            (*first, classes[first], len(found), sum(4 - len(alike(square)) for square in found))
+            for first, found in regions.items()
+        ],
     )
     for cx, cy, _, n_squares, _, wkt in rows:
         (polygon,) = geometry.from_text(wkt)
@@ -114,7 +132,9 @@ def test_swath_polygonize(rows, plain):
 def test_colour_class_breaks_are_near_their_quantiles(rows, plain):
     breaks = grouped(sorted(rows), lambda row: row[0], lambda row: row[1:])
     for variable in ("lst", "error_lst", "emis_31", "emis_32"):
-        values = sorted(value for (value,) in plain.select(f"SELECT {variable} FROM located_cells WHERE {variable} > 0"))
+        values = sorted(
+            value for (value,) in plain.select(f"SELECT {variable} FROM located_cells WHERE {variable} > 0")
+        )
         assert [number for number, _ in breaks[variable]] == (list(range(1, 16)) if values else [])
         for number, value in breaks[variable]:
             below, up_to = bisect_left(values, value), bisect_right(values, value)

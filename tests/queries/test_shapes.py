@@ -28,7 +28,12 @@ def test_polygon_measures(rows, plain):
         moments = [[part * (-1 if n else 1) for part in geometry.ring_moments(ring)] for n, ring in enumerate(rings)]
         area, x, y = map(sum, zip(*moments))
         perimeter = sum(math.dist(*edge) for edge in geometry.edges(rings))
-        return (0.0, perimeter, None, None) if area < 1e-14 else (float(area), perimeter, float(x / area), float(y / area))
+        return (0.0, perimeter, None, None) if area < 1e-14 else (
+            float(area),
+            perimeter,
+            float(x / area),
+            float(y / area),
+        )
 
     expected = [(shape.id, shape.piece, *box_of(shape), *measures(shape.rings)) for shape in plain.shapes]
     assert_rows(rows, expected, tolerance=1e-10)
@@ -139,10 +144,14 @@ def test_simplified_zones_keep_their_topology(rows, plain):
 @checks(shapes.join_count_refresh)
 def test_join_count_refresh(rows, plain):
     def counts(pieces):
-        held = Counter(shape for shape, _ in {(piece.id, point.line_id) for piece, point in holding(pieces, plain.landmarks)})
+        held = Counter(
+            shape for shape, _ in {(piece.id, point.line_id) for piece, point in holding(pieces, plain.landmarks)}
+        )
         return {piece.id: held[piece.id] for piece in pieces}
 
     old, by_edit = counts(plain.shapes), counts(plain.select("FROM wkt_polygons WHERE source = 'shape_edits'"))
-    new = {shape: old.get(shape) if edit is None else by_edit[edit] for shape, _, _, edit in plain.stated("shape_upsert")}
+    new = {
+        shape: old.get(shape) if edit is None else by_edit[edit] for shape, _, _, edit in plain.stated("shape_upsert")
+    }
     expected = [(shape, old.get(shape), new.get(shape)) for shape in old | new if old.get(shape) != new.get(shape)]
     assert_rows(rows, expected)

@@ -32,6 +32,8 @@ def test_stream_zone_transitions(rows, plain):
     for probe in sorted(usable, key=lambda probe: (probe.observed_at, probe.point_id)):
         before, now = inside.get(probe.device_id, set()), set(zones[probe])
         for zone in before ^ now:
-            expected.append((probe.point_id, zone, probe.device_id, probe.observed_at, "enter" if zone in now else "exit"))
+            expected.append(
+                (probe.point_id, zone, probe.device_id, probe.observed_at, "enter" if zone in now else "exit")
+            )
         inside[probe.device_id] = now
     assert_rows(rows, expected)

@@ -8,8 +8,15 @@ from tests.support.geometry import components
 def density_clusters(points: list[tuple], radius: float, min_points: int) -> list[tuple]:
     """The key, role and cluster of each ``(key, x, y)``."""
     keys, xs, ys = (np.array([point[n] for point in points]) for n in range(3))
-    neighbours = {key: keys[(xs - x) * (xs - x) + (ys - y) * (ys - y) <= radius * radius].tolist() for key, x, y in points}
+    neighbours = {
+        key: keys[(xs - x) * (xs - x) + (ys - y) * (ys - y) <= radius * radius].tolist() for key, x, y in points
+    }
     cores = {key for key, near in neighbours.items() if len(near) >= min_points}
     cluster = components(cores, [(key, other) for key in cores for other in neighbours[key] if other in cores])
-    joined = {key: min((cluster[other] for other in near if other in cores), default=None) for key, near in neighbours.items()}
-    return [(key, "core" if key in cores else "noise" if found is None else "border", found) for key, found in joined.items()]
+    joined = {
+        key: min((cluster[other] for other in near if other in cores), default=None) for key, near in neighbours.items()
+    }
+    return [
+        (key, "core" if key in cores else "noise" if found is None else "border", found)
+        for key, found in joined.items()
+    ]

@@ -28,7 +28,9 @@ def polygons(spark: SparkSession, shapes, key: str = "id") -> DataFrame:
 
 
 def paths(spark: SparkSession, lines, key: str = "id") -> DataFrame:
-    return frame(spark, [(n, line, *box([line])) for n, line in enumerate(lines)], f"{key} bigint, path {_VERTICES}, {_BOX}")
+    return frame(
+        spark, [(n, line, *box([line])) for n, line in enumerate(lines)], f"{key} bigint, path {_VERTICES}, {_BOX}"
+    )
 
 
 def rectangles(spark: SparkSession, boxes, key: str = "id") -> DataFrame:
@@ -75,7 +77,9 @@ class Lattice:
         def one_ring(patch):
             vertices = self._vertices(*patch, self._random.choice([3, 3, 3, 4, 4, 4, 5, 6, 7, 19]))
             west, south, east, north = box([vertices])
-            return ring(*self._random.choice([vertices, vertices, [(west, south), (east, south), (east, north), (west, north)]]))
+            return ring(
+                *self._random.choice([vertices, vertices, [(west, south), (east, south), (east, north), (west, north)]])
+            )
 
         patches = [self._patch() for _ in range(n)]
         return [[one_ring(patch) for _ in range(self._random.choice([1, 1, 1, 2]))] for patch in patches]

@@ -64,7 +64,12 @@ def on_border(polygon, point) -> bool:
 def holds(polygon, point) -> bool:
     """Even-odd, by a ray that goes upward."""
     x = point[0]
-    spanning = [(min(a, b), max(a, b)) for ring in polygon for a, b in pairwise(ring) if (a[0] <= x <= b[0] or b[0] <= x <= a[0])]
+    spanning = [
+        (min(a, b), max(a, b))
+        for ring in polygon
+        for a, b in pairwise(ring)
+        if (a[0] <= x <= b[0] or b[0] <= x <= a[0])
+    ]
     if any(on_edge(point, edge) for edge in spanning):
         return True
     return sum(x < b[0] and turn(a, b, point) < 0 for a, b in spanning) % 2 == 1
@@ -89,7 +94,9 @@ def borders_meet(left, right) -> bool:
 
 
 def intersect(left, right, left_filled=True) -> bool:
-    inside = any(holds(right, ring[0]) for ring in left) or (left_filled and any(holds(left, ring[0]) for ring in right))
+    inside = any(holds(right, ring[0]) for ring in left) or (
+        left_filled and any(holds(left, ring[0]) for ring in right)
+    )
     return inside or borders_meet(left, right)
 
 
@@ -192,7 +199,9 @@ def union_area(polygons) -> float:
 
 def differing_area(left: list, right: list) -> float:
     """The area that just one of two lists of polygons holds."""
-    return area_where([*left, *right], lambda inside: inside[:, : len(left)].any(axis=1) != inside[:, len(left) :].any(axis=1))
+    return area_where(
+        [*left, *right], lambda inside: inside[:, : len(left)].any(axis=1) != inside[:, len(left) :].any(axis=1)
+    )
 
 
 def merged(ring) -> list:
@@ -228,7 +237,9 @@ def ring_moments(ring) -> tuple[Fraction, Fraction, Fraction]:
     fans = [(a[0] * b[1] - a[1] * b[0], a[0] + b[0], a[1] + b[1]) for a, b in pairwise(map(_exact, ring))]
     area = sum(twice for twice, _, _ in fans) / 2
     sign = (area > 0) - (area < 0)
-    return sign * area, sign * sum(twice * x for twice, x, _ in fans) / 6, sign * sum(twice * y for twice, _, y in fans) / 6
+    return sign * area, sign * sum(
+        twice * x for twice, x, _ in fans
+    ) / 6, sign * sum(twice * y for twice, _, y in fans) / 6
 
 
 def is_valid_region(polygons) -> bool:

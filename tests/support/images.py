@@ -31,7 +31,9 @@ class Picture:
         return 0 <= pixel[0] < self.width and 0 <= pixel[1] < self.height
 
     def points(self, points) -> Counter:
-        return Counter(self.pixel(x, y) for x, y in points if self.minx <= x <= self.maxx and self.miny <= y <= self.maxy)
+        return Counter(
+            self.pixel(x, y) for x, y in points if self.minx <= x <= self.maxx and self.miny <= y <= self.maxy
+        )
 
     def outlines(self, shapes) -> Counter:
         image = Counter()

@@ -29,7 +29,11 @@ def nearby(left: list, right: list, margin: float = 0.0) -> list[tuple]:
 
 
 def holding(polygons: list, points: list) -> list[tuple]:
-    return [(polygon, point) for polygon, point in nearby(polygons, points) if geometry.holds(polygon.rings, (point.x, point.y))]
+    return [
+        (polygon, point)
+        for polygon, point in nearby(polygons, points)
+        if geometry.holds(polygon.rings, (point.x, point.y))
+    ]
 
 
 def intersecting(left: list, right: list) -> list[tuple]:

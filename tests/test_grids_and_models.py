@@ -45,7 +45,9 @@ def test_a_grid_without_spread_has_empty_cells_that_nothing_meets(spark, tmp_pat
 
 def test_quadtree_stops_at_its_greatest_depth(spark):
     points = frames.points(spark, [(0.1, 0.1)] * 5 + [(3.0, 0.1), (-1.0, -1.0), (-2.0, -3.0)])
-    assert_rows(quadtree_cells(points, capacity=2, max_depth=3, root_size=4), [(0, -1, -1, 2), (1, 1, 0, 1), (3, 0, 0, 5)])
+    assert_rows(
+        quadtree_cells(points, capacity=2, max_depth=3, root_size=4), [(0, -1, -1, 2), (1, 1, 0, 1), (3, 0, 0, 5)]
+    )
 
 
 def test_thinning_and_centres_do_not_depend_on_row_order(spark):
@@ -55,7 +57,9 @@ def test_thinning_and_centres_do_not_depend_on_row_order(spark):
     assert Centres.fit(reordered, per_side=2) == Centres.fit(points, per_side=2)
 
 
-@pytest.mark.parametrize("positions", [[], [(0.1, 0.1)] * 3, [(0.1, 0.1), (0.1, 0.1), (0.2, 0.1), (0.3, 0.1), (90.0, 7.0)]])
+@pytest.mark.parametrize(
+    "positions", [[], [(0.1, 0.1)] * 3, [(0.1, 0.1), (0.1, 0.1), (0.2, 0.1), (0.3, 0.1), (90.0, 7.0)]]
+)
 def test_few_positions_are_their_own_centres(spark, tmp_path, positions):
     assigned = places.learn_regions(spark, frames.points(spark, positions), str(tmp_path))
     assert_rows(assigned.select("centre_x", "centre_y"), positions)
@@ -83,7 +87,9 @@ def test_signal_model_uses_the_coverage_and_never_a_held_out_level(spark):
 
     def predictions(held_out_level):
         rows = [(n, n / 2 + 0.2, 0.5, level - 4 if n % 5 else held_out_level) for n, level in enumerate(levels)]
-        predicted = predict_signal(frames.frame(spark, [*rows, (201, -170.0, 0.0, None)], PROBES), coverage, "point_id % 5 = 0")
+        predicted = predict_signal(
+            frames.frame(spark, [*rows, (201, -170.0, 0.0, None)], PROBES), coverage, "point_id % 5 = 0"
+        )
         return dict(rows_of(predicted.select("point_id", "predicted")))
 
     found = predictions(0)
@@ -93,7 +99,11 @@ def test_signal_model_uses_the_coverage_and_never_a_held_out_level(spark):
 
 def test_gap_fill_continues_a_slope_and_never_uses_a_held_out_reading(spark):
     def predictions(hidden_value):
-        slope = [(1, r, c, hidden_value if (r // 3, c // 3) == (2, 2) else 14000 + 20 * r - 7 * c) for r in range(15) for c in range(15)]
+        slope = [
+            (1, r, c, hidden_value if (r // 3, c // 3) == (2, 2) else 14000 + 20 * r - 7 * c)
+            for r in range(15)
+            for c in range(15)
+        ]
         cells = frames.frame(spark, [*slope, *slope[:40], (2, 0, 0, None)], CELLS)
         return {row[:3]: row[4] for row in rows_of(fill_gaps(cells, "scan_row div 3 = 2 AND scan_col div 3 = 2"))}
 
@@ -104,12 +114,16 @@ def test_gap_fill_continues_a_slope_and_never_uses_a_held_out_reading(spark):
 
 def test_models_answer_without_any_examples(spark):
     lone = frames.frame(spark, [(1, 0.0, 0.0, None)], PROBES)
-    assert_rows(predict_signal(lone, frames.polygons(spark, []).selectExpr("*", "0 AS payload")).select("predicted"), [(0.0,)])
+    assert_rows(
+        predict_signal(lone, frames.polygons(spark, []).selectExpr("*", "0 AS payload")).select("predicted"), [(0.0,)]
+    )
     assert_rows(predict_labels(lone, lone.limit(0), "point_id", "payload").select("predicted"), [(None,)])
     assert fill_gaps(frames.frame(spark, [(1, 0, 0, 0)], CELLS)).first().predicted > 0
 
 
 def test_labels_follow_the_neighbourhood(spark):
-    examples = frames.points(spark, [(n / 10, 0.0) for n in range(-20, 21)]).selectExpr("*", "IF(x < 0 OR id = 35, 'park', 'shop') AS kind")
+    examples = frames.points(spark, [(n / 10, 0.0) for n in range(-20, 21)]).selectExpr(
+        "*", "IF(x < 0 OR id = 35, 'park', 'shop') AS kind"
+    )
     predicted = predict_labels(frames.points(spark, [(-50.0, 3.0), (1.5, 0.0)]), examples, "id", "kind", k=5)
     assert_rows(predicted.select("id", "predicted"), [(0, "park"), (1, "shop")])

@@ -55,7 +55,9 @@ def test_join_writes_windows_pairs_counts_and_bad_lines(spark, text_file, output
     assert_rows(spark.read.parquet(f"{output}/counts"), [(2, 0, -90, 2), (2, 1, -90, 1)])
     reloaded = from_wkt(spark.read.parquet(f"{output}/windows").drop("piece"))
     assert_rows(reloaded.select("payload", "maxx"), [(-70, 51.0), (-90, 4.0), (-90, 14.0)])
-    assert_rows(spark.read.parquet(f"{output}/rejected/windows").select("line_id", "reason"), [(0, "header"), (3, "geometry")])
+    assert_rows(
+        spark.read.parquet(f"{output}/rejected/windows").select("line_id", "reason"), [(0, "header"), (3, "geometry")]
+    )
     assert_rows(spark.read.parquet(f"{output}/rejected/objects"), [(0, "zones.csv", "x,y", "short")])
 
 
@@ -75,7 +77,9 @@ def test_ingest_after_a_stop_leaves_no_row_twice_and_spares_other_files(spark, t
 
 def test_tiles_and_stitched_image_hold_the_same_pixels(spark, text_file, output):
     maps.heat_tiles(spark, text_file("earlier.csv", ["0,0,20,10"]), str(output), canvas=CANVAS, tiles=(2, 2))
-    pixels = maps.heat_tiles(spark, text_file("boxes.csv", ["8,8,12,9", "1,2"]), str(output), canvas=CANVAS, tiles=(2, 2), stitch=True)
+    pixels = maps.heat_tiles(
+        spark, text_file("boxes.csv", ["8,8,12,9", "1,2"]), str(output), canvas=CANVAS, tiles=(2, 2), stitch=True
+    )
     assert read_png(output / "map-stitched.png") == ((20, 10), colours(pixels))
     from_tiles = {}
     for x, y in [(0, 0), (0, 1), (1, 0), (1, 1)]:
@@ -86,10 +90,15 @@ def test_tiles_and_stitched_image_hold_the_same_pixels(spark, text_file, output)
 
 
 def test_choropleth_lays_outlines_over_fills(spark, text_file, output):
-    zones, points = text_file("zones.csv", ["1,1,9,1,9,8,1,8"] * 2 + ["12,1,18,1,18,8"]), text_file("points.csv", ["2,2", "9,8", "2,2"])
+    zones = text_file("zones.csv", ["1,1,9,1,9,8,1,8"] * 2 + ["12,1,18,1,18,8"])
+    points = text_file("points.csv", ["2,2", "9,8", "2,2"])
     pixels = maps.choropleth(spark, zones, points, str(output), canvas=CANVAS)
     values = {(px, py): rest for px, py, *rest in rows_of(pixels)}
-    assert (values[5, 5], values[1, 5], values[18, 5]) == ([6, 0, argb(red=0)], [6, 2, argb(255, 0, 0, 0)], [0, 1, argb(255, 0, 128, 0)])
+    assert (values[5, 5], values[1, 5], values[18, 5]) == (
+        [6, 0, argb(red=0)],
+        [6, 2, argb(255, 0, 0, 0)],
+        [0, 1, argb(255, 0, 128, 0)],
+    )
     assert (17, 6) not in values and read_png(output / "map.png") == ((20, 10), colours(pixels))
 
 
@@ -115,10 +124,16 @@ def test_the_suite_names_the_failing_map_and_completes_when_run_again(spark, tex
     scenes = frames.frame(spark, [], swaths.CELL_SCHEMA), frames.frame(spark, [], swaths.GRANULE_SCHEMA)
     with pytest.raises(MapFailed, match="map 2, heat_map,"):
         map_suite(spark, zones, Source(str(tmp_path / "boxes.csv")), points, *scenes, str(output))
-    assert json.loads((output / "status.json").read_text()) == {"status": "failed", "finished": ["scatter_plot"], "failed": "heat_map"}
+    assert json.loads((output / "status.json").read_text()) == {
+        "status": "failed",
+        "finished": ["scatter_plot"],
+        "failed": "heat_map",
+    }
     assert not (output / "choropleth_map").exists()
 
-    rows = sorted(rows_of(map_suite(spark, zones, text_file("boxes.csv", ["-95,35,-95,35"]), points, *scenes, str(output))))
+    rows = sorted(
+        rows_of(map_suite(spark, zones, text_file("boxes.csv", ["-95,35,-95,35"]), points, *scenes, str(output)))
+    )
     assert [row[4:] for row in rows[1:]] == [(25, 36), (rows[0][4], 0), (25, 36), (25, 36), (25, 36), (0, None)]
     assert json.loads((output / "status.json").read_text())["status"] == "succeeded"
     assert all(any((output / row[1]).glob("*.png")) for row in rows) and (output / "scatter_plot" / "map.svg").exists()
@@ -127,12 +142,17 @@ def test_the_suite_names_the_failing_map_and_completes_when_run_again(spark, tex
 
 def test_command_line_with_a_settings_file(spark, text_file, output, tmp_path, capsys):
     boxes = text_file("boxes.txt", ["name|2|2|6|5"])
-    (tmp_path / "boxes.args").write_text(f"--shapes {boxes.location}  # made up\n--shapes-separator '|' --shapes-offset 1\n--shapes-partitions 3")
+    (tmp_path / "boxes.args").write_text(
+        f"--shapes {boxes.location}  # made up\n--shapes-separator '|' --shapes-offset 1\n--shapes-partitions 3"
+    )
     canvas = ["--canvas-width", "20", "--canvas-height", "10", "--canvas-view", "0", "0", "20", "10"]
     cli.main(["heat", f"@{tmp_path}/boxes.args", "--output", str(output), "--radius", "1", *canvas])
     picture = Picture(20, 10, 0, 0, 20, 10)
     expected = picture.blurred(picture.outlines([geometry.rectangle(2, 2, 6, 5)]), (1, 2, 1))
-    assert_rows(spark.read.parquet(f"{output}/pixels").select("px", "py", "weight"), [(*pixel, n) for pixel, n in expected.items()])
+    assert_rows(
+        spark.read.parquet(f"{output}/pixels").select("px", "py", "weight"),
+        [(*pixel, n) for pixel, n in expected.items()],
+    )
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 

@@ -28,12 +28,16 @@ def nearest(position, targets, k: int) -> list[tuple[int, int, float]]:
 def test_nearest_neighbours(spark, at_any_size, k):
     queries, targets = scattered(1, 90), scattered(2, 150)
     found = nearest_neighbours(frames.points(spark, queries), frames.points(spark, targets, "other"), k, "id", "other")
-    assert_rows(found, [(key, *match) for key, position in enumerate(queries) for match in nearest(position, targets, k)])
+    assert_rows(
+        found, [(key, *match) for key, position in enumerate(queries) for match in nearest(position, targets, k)]
+    )
 
 
 @pytest.mark.parametrize("targets", [[], [(3.0, 4.0), (3.0, 4.0)]])
 def test_fewer_targets_than_asked_for(spark, targets):
-    found = nearest_neighbours(frames.points(spark, [(0.0, 0.0)]), frames.points(spark, targets, "other"), 3, "id", "other")
+    found = nearest_neighbours(
+        frames.points(spark, [(0.0, 0.0)]), frames.points(spark, targets, "other"), 3, "id", "other"
+    )
     assert_rows(found, [(0, *match) for match in nearest((0, 0), targets, 3)])
 
 
@@ -49,7 +53,9 @@ def test_components_of_chains_stars_and_loners(spark, at_any_size):
     links = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 300)] + [(-5, 310), (310, -5), (320, 320)]
     random.Random(1).shuffle(links)
     nodes = range(-5, 330)
-    labelled = connected_components(frames.frame(spark, zip(nodes), "node bigint"), frames.frame(spark, links, "node bigint, other bigint"))
+    labelled = connected_components(
+        frames.frame(spark, zip(nodes), "node bigint"), frames.frame(spark, links, "node bigint, other bigint")
+    )
     groups = grouped(rows_of(labelled), lambda row: row[1], lambda row: row[0]).values()
     assert {node: min(group) for group in groups for node in group} == geometry.components(nodes, links)
 

@@ -27,7 +27,11 @@ def wavy_disc(x: float, radius: float, n: int) -> list:
 def test_overlap_areas(spark, grain):
     lattice = Lattice(1, **LATTICES[grain])
     left, right = lattice.polygons(30), lattice.polygons(30)
-    areas = [(i, j, geometry.common_area(left[i], right[j])) for i, j in product(range(30), repeat=2) if geometry.intersect(left[i], right[j])]
+    areas = [
+        (i, j, geometry.common_area(left[i], right[j]))
+        for i, j in product(range(30), repeat=2)
+        if geometry.intersect(left[i], right[j])
+    ]
     found = overlap_areas(frames.polygons(spark, left, "window"), frames.polygons(spark, right), more_than=1e-10)
     assert_rows(found, [row for row in areas if row[2] > 1e-10], tolerance=1e-8)
 
@@ -46,7 +50,9 @@ def test_dissolved_groups_hold_what_their_pieces_hold(spark, grain):
     shapes = Lattice(3, size=5, **LATTICES[grain]).polygons(160)
     merged = dissolve(frames.polygons(spark, shapes).selectExpr("*", "id % 40 AS batch"), ["batch"])
     rows = rows_of(merged.selectExpr("batch", "n_pieces", "area", region_text("polygons")))
-    assert_rows([row[:3] for row in rows], [(n, 4, geometry.union_area(shapes[n::40])) for n in range(40)], tolerance=1e-8)
+    assert_rows(
+        [row[:3] for row in rows], [(n, 4, geometry.union_area(shapes[n::40])) for n in range(40)], tolerance=1e-8
+    )
     for batch, _, _, wkt in rows:
         assert geometry.differing_area(geometry.from_text(wkt), shapes[batch::40]) < 1e-12
         assert geometry.is_valid_region(geometry.from_text(wkt)), wkt
@@ -54,7 +60,14 @@ def test_dissolved_groups_hold_what_their_pieces_hold(spark, grain):
 
 def test_dissolving_large_polygons_with_holes_and_islands(spark, at_any_size):
     lake = [wavy_disc(0, 10, 400), wavy_disc(0, 6, 90)]
-    shapes = [lake, lake, [wavy_disc(0, 3, 50), wavy_disc(0, 1, 20)], [wavy_disc(12, 4, 200)], [square(30, 0)], [square(31, 1)]]
+    shapes = [
+        lake,
+        lake,
+        [wavy_disc(0, 3, 50), wavy_disc(0, 1, 20)],
+        [wavy_disc(12, 4, 200)],
+        [square(30, 0)],
+        [square(31, 1)],
+    ]
     merged = dissolve(frames.polygons(spark, shapes).selectExpr("*", "int(NULL) AS batch"), ["batch"])
     ((batch, n_pieces, area, wkt),) = rows_of(merged.selectExpr("batch", "n_pieces", "area", region_text("polygons")))
     assert (batch, n_pieces, area) == (None, 6, pytest.approx(geometry.union_area(shapes)))
@@ -67,8 +80,13 @@ def test_dissolving_large_polygons_with_holes_and_islands(spark, at_any_size):
 def test_repair_keeps_both_loops_and_frees_a_stray_hole(spark):
     figure_eight, flat = [ring((0, 0), (2, 2), (2, 0), (0, 2))], [ring((0, 0), (1, 1), (2, 2))]
     pinched = [ring((0, 0), (2, 0), (1, 1), (3, 1), (2, 0), (4, 0), (4, 4), (0, 4))]
-    shapes = frames.polygons(spark, [figure_eight, [square(0, 0), square(5, 5)], flat, pinched, [ring((1, 1), (1, 1), (1, 1))]])
-    rows = [(key, [len(polygon) for polygon in geometry.from_text(wkt)], area) for key, wkt, area in rows_of(repair_shapes(shapes, ["id"]))]
+    shapes = frames.polygons(
+        spark, [figure_eight, [square(0, 0), square(5, 5)], flat, pinched, [ring((1, 1), (1, 1), (1, 1))]]
+    )
+    rows = [
+        (key, [len(polygon) for polygon in geometry.from_text(wkt)], area)
+        for key, wkt, area in rows_of(repair_shapes(shapes, ["id"]))
+    ]
     assert_rows(rows, [(0, [1, 1], 2.0), (1, [1, 1], 2.0), (2, [], 0.0), (3, [2], 15.0), (4, [], 0.0)])
 
 
@@ -102,7 +120,9 @@ def test_audit_finds_every_kind_of_defect(spark):
 
 def test_tiny_polygons_far_from_the_origin_keep_their_precision(spark):
     tiny = square(-120.5, 45.25, 2**-20)
-    measured = measure_polygons(frames.polygons(spark, [[tiny], [tiny[::-1]], [square(0, 0, 4), square(0, 0, 2)], [tiny, tiny]]))
+    measured = measure_polygons(
+        frames.polygons(spark, [[tiny], [tiny[::-1]], [square(0, 0, 4), square(0, 0, 2)], [tiny, tiny]])
+    )
     of_tiny = (2.0**-40, 2.0**-18, -120.5 + 2**-21, 45.25 + 2**-21)
     expected = [(0, *of_tiny), (1, *of_tiny), (2, 12.0, 24.0, 7 / 3, 7 / 3), (3, 0.0, 2.0**-17, None, None)]
     assert_rows(measured.select("id", "area", "perimeter", "centroid_x", "centroid_y"), expected, tolerance=1e-14)

@@ -40,7 +40,9 @@ def test_probes_are_shuffled_only_to_drop_repeats_when_polygons_are_few(spark, f
 
 def test_many_polygons_are_joined_by_one_shuffle_of_each_side(spark, as_if_huge, plan_of):
     lattice = Lattice(1)
-    plan = plan_of(spatial_join(frames.polygons(spark, lattice.polygons(50), "window"), frames.points(spark, lattice.all_points())))
+    plan = plan_of(
+        spatial_join(frames.polygons(spark, lattice.polygons(50), "window"), frames.points(spark, lattice.all_points()))
+    )
     assert "SortMergeJoin" in plan and "_left_salt" in plan and n_shuffles(plan) == 2
 
 
@@ -69,17 +71,24 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
 
 
 def test_groups_are_trimmed_before_they_are_shuffled(spark, plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_per_group(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], "id", 3)))
+    assert re.search(
+        r"WindowGroupLimit .* Partial",
+        plan_of(top_per_group(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], "id", 3)),
+    )
 
 
 def test_row_sizes_are_upper_bounds(spark):
-    rows = spark.sql("SELECT repeat('é', 500) AS text, array_repeat(struct(array(1D, 2D) AS xs), 10) AS runs, map(1, 'a') AS tags")
+    rows = spark.sql(
+        "SELECT repeat('é', 500) AS text, array_repeat(struct(array(1D, 2D) AS xs), 10) AS runs, map(1, 'a') AS tags"
+    )
     assert 1000 + 10 * 56 <= rows.selectExpr(row_bytes(rows.schema)).first()[0] <= 2000
 
 
 def test_a_window_query_skips_far_folders(spark, tmp_path, plan_of):
     positions = [(x * 4.0, y * 4.0) for x in range(-8, 8) for y in range(-4, 4)]
-    found = points_in_window(store_by_place(spark, frames.points(spark, positions), str(tmp_path), "id"), Envelope(-16, 0, -12, 5))
+    found = points_in_window(
+        store_by_place(spark, frames.points(spark, positions), str(tmp_path), "id"), Envelope(-16, 0, -12, 5)
+    )
     assert_rows(found.select("x", "y"), [(-16, 0), (-16, 4), (-12, 0), (-12, 4)])
     details = plan_of(found, "formatted")
     assert re.search(r"PartitionFilters: .*block_x.*block_y", details) and "LessThanOrEqual(y,5.0)" in details

@@ -37,7 +37,10 @@ def test_drawing_every_kind(spark, both):
     assert_rows(draw(frames.points(spark, positions), canvas), as_rows(picture.points(positions)))
     assert_rows(draw(frames.polygons(spark, shapes), canvas), as_rows(picture.outlines(shapes)))
     assert_rows(draw(frames.paths(spark, lines), canvas), as_rows(picture.outlines([line] for line in lines)))
-    assert_rows(draw(frames.rectangles(spark, boxes), canvas), as_rows(picture.outlines(geometry.rectangle(*box) for box in boxes)))
+    assert_rows(
+        draw(frames.rectangles(spark, boxes), canvas),
+        as_rows(picture.outlines(geometry.rectangle(*box) for box in boxes)),
+    )
 
 
 def test_filling(spark, both):
@@ -80,11 +83,22 @@ def test_ramps(spark):
 
 
 def test_overlay_mixes_by_opacity(spark):
-    front = [(0, 0, argb(255, 9, 8, 7)), (1, 0, argb(0, 9, 8, 7)), (2, 0, argb(51, 255, 0, 0)), (3, 0, argb(7, 1, 2, 3))]
+    front = [
+        (0, 0, argb(255, 9, 8, 7)),
+        (1, 0, argb(0, 9, 8, 7)),
+        (2, 0, argb(51, 255, 0, 0)),
+        (3, 0, argb(7, 1, 2, 3)),
+    ]
     back = [(px, 0, argb(255, 0, 0, 200)) for px in (0, 1, 2, 4)]
     mixed = overlay(*(frames.frame(spark, rows, PIXELS("argb")) for rows in (front, back))).drop("py")
     blue = argb(255, 0, 0, 200)
-    expected = [(0, "both", front[0][2]), (1, "both", blue), (2, "both", argb(255, 51, 0, 160)), (3, "front", front[3][2]), (4, "back", blue)]
+    expected = [
+        (0, "both", front[0][2]),
+        (1, "both", blue),
+        (2, "both", argb(255, 51, 0, 160)),
+        (3, "front", front[3][2]),
+        (4, "back", blue),
+    ]
     assert_rows(mixed, expected)
 
 

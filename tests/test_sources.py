@@ -64,16 +64,30 @@ DELIMITED_LINES = {
             "1,2,,Zürich, North ,,": (1.0, 2.0, ",Zürich, North "),
             "1,": "short",
             "1;2": "short",
-            **dict.fromkeys(["NaN,1", "1,Infinity", ",1", "−1,1", "1f,1", "0x1p3,1", "1e999,1", "1 2,3", "e,1"], "not_number"),
+            **dict.fromkeys(
+                ["NaN,1", "1,Infinity", ",1", "−1,1", "1f,1", "0x1p3,1", "1e999,1", "1 2,3", "e,1"], "not_number"
+            ),
         },
     ),
     "rectangles": (
         ["minx", "miny", "maxx", "maxy"],
-        {"3,1,-2,4,name": (-2.0, 1.0, 3.0, 4.0), "1,1,1,1": (1.0,) * 4, "": "short", "a,b,c,,": "short", "1,2,3, ": "not_number"},
+        {
+            "3,1,-2,4,name": (-2.0, 1.0, 3.0, 4.0),
+            "1,1,1,1": (1.0,) * 4,
+            "": "short",
+            "a,b,c,,": "short",
+            "1,2,3, ": "not_number",
+        },
     ),
     "paths": (
         ["size(path)", "maxx"],
-        {"0,0,0,0,": (2, 0.0), "0,0,5,1,0,0": (3, 5.0), "0,0": "short", "0,0,1,1,2": "unpaired", "0,0,1,1,x,2": "not_number"},
+        {
+            "0,0,0,0,": (2, 0.0),
+            "0,0,5,1,0,0": (3, 5.0),
+            "0,0": "short",
+            "0,0,1,1,2": "unpaired",
+            "0,0,1,1,x,2": "not_number",
+        },
     ),
     "polygons": (
         ["was_open", "size(rings[0])"],
@@ -97,9 +111,14 @@ def test_wkt_lines(spark, either_sql_mode):
     expected = []
     for line, outcome in WKT_LINES.items():
         is_bad = isinstance(outcome, str)
-        expected += [(line, outcome, None, None, None)] if is_bad else [(line, None, n, *found) for n, found in enumerate(outcome)]
+        expected += [(line, outcome, None, None, None)] if is_bad else [
+            (line, None, n, *found) for n, found in enumerate(outcome)
+        ]
     rows = LAYOUTS["wkt"](lines_of(spark, WKT_LINES)).shapes(on_bad="keep")
-    assert_rows(rows.selectExpr("line_text", "reason", "piece", "IF(reason IS NULL, payload, NULL)", "array_size(rings)"), expected)
+    assert_rows(
+        rows.selectExpr("line_text", "reason", "piece", "IF(reason IS NULL, payload, NULL)", "array_size(rings)"),
+        expected,
+    )
 
 
 @pytest.mark.parametrize("layout", DELIMITED_LINES)
@@ -110,7 +129,9 @@ def test_delimited_lines(spark, either_sql_mode, layout):
         for line, outcome in outcomes.items()
     ]
     rows = LAYOUTS[layout](lines_of(spark, outcomes)).shapes(on_bad="keep")
-    assert_rows(rows.selectExpr("line_text", "reason", *(f"IF(reason IS NULL, {column}, NULL)" for column in columns)), expected)
+    assert_rows(
+        rows.selectExpr("line_text", "reason", *(f"IF(reason IS NULL, {column}, NULL)" for column in columns)), expected
+    )
 
 
 def test_the_failing_mode_names_the_line_and_ignores_headers(spark):
@@ -123,12 +144,17 @@ def test_the_failing_mode_names_the_line_and_ignores_headers(spark):
 def test_very_long_lines_are_read_whole(spark):
     long_line = f"POLYGON (({', '.join(f'{n} {n % 7}' for n in [*range(60_000), 0])}));1"
     parsed = LAYOUTS["wkt"](lines_of(spark, [long_line, long_line.replace("59999 ", "59999x ")]))
-    assert_rows(parsed.rows.selectExpr("array_size(rings[0])", "maxx", "reason"), [(60_001, 59_999.0, None), (None, None, "geometry")])
+    assert_rows(
+        parsed.rows.selectExpr("array_size(rings[0])", "maxx", "reason"),
+        [(60_001, 59_999.0, None), (None, None, "geometry")],
+    )
 
 
 def test_a_coverage_file_loads_in_order(spark, tmp_path):
     cell = "POLYGON (({0} 48.02,{1} 48.02,{1} 48.01,{0} 48.01,{0} 48.02))".format
-    (tmp_path / "cells.csv").write_text(f"WKT;DN\n{cell(16.31, 16.32)};-120\n{cell(16.33, 16.34)};-106\n{cell(16.34, 16.35)};-106")
+    (tmp_path / "cells.csv").write_text(
+        f"WKT;DN\n{cell(16.31, 16.32)};-120\n{cell(16.33, 16.34)};-106\n{cell(16.34, 16.35)};-106"
+    )
     polygons = load(spark, Source(str(tmp_path / "cells.csv")), "wkt", cache=StorageLevel.MEMORY_ONLY)
     assert rows_of(polygons.orderBy("line_id").select("payload")) == [(-120,), (-106,), (-106,)]
     assert polygons.storageLevel == StorageLevel.MEMORY_ONLY
@@ -136,7 +162,11 @@ def test_a_coverage_file_loads_in_order(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
-    texts = {"a 1+1.csv": [f"first {n}" for n in range(700)], "b.csv.gz": ["", "packed"], "c.csv": [f"last {n}" for n in range(900)]}
+    texts = {
+        "a 1+1.csv": [f"first {n}" for n in range(700)],
+        "b.csv.gz": ["", "packed"],
+        "c.csv": [f"last {n}" for n in range(900)],
+    }
     for name, lines in texts.items():
         content = "\r\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
@@ -161,7 +191,9 @@ def test_mappers_yield_any_number_of_geometries(spark, tmp_path):
     (tmp_path / "tracks.txt").write_text("0,0,1,0,1,0,1,2\n5,5\nnonsense\n")
     source = Source(str(tmp_path))
     assert_rows(read_mapped(spark, source, segment_mapper).drop("file_name"), [(0, 0, 0, 0, 1, 0), (0, 2, 1, 0, 1, 2)])
-    large_numbers = python_mapper(lambda line: [(float(field),) for field in line.split(",") if field in ("2", "5")], "x double")
+    large_numbers = python_mapper(
+        lambda line: [(float(field),) for field in line.split(",") if field in ("2", "5")], "x double"
+    )
     assert_rows(read_mapped(spark, source, large_numbers).drop("file_name"), [(0, 2.0), (1, 5.0), (1, 5.0)])
 
 
@@ -173,16 +205,26 @@ def test_awkward_doubles_survive_wkt(spark):
 def test_stored_wkt_is_classified(spark):
     double = "MULTIPOLYGON (((0 0, 4 0, 4 4, 0 0)), ((5 5, 6 5, 6 6, 5 5)))"
     table = frames.frame(spark, enumerate([TRIANGLE, None, " ", "42", "polygon empty", double]), "id int, wkt string")
-    common = [(0, "POLYGON", "ok"), (1, None, "missing"), (2, None, "missing"), (3, None, "unsupported"), (4, "POLYGON", "malformed")]
+    common = [
+        (0, "POLYGON", "ok"),
+        (1, None, "missing"),
+        (2, None, "missing"),
+        (3, None, "unsupported"),
+        (4, "POLYGON", "malformed"),
+    ]
     columns = ["id", "geom_type", "status"]
     assert_rows(check_wkt(table).select(columns), common + [(5, "MULTIPOLYGON", "ok")] * 2)
-    assert_rows(check_wkt(table, split_multipolygons=False).select(columns), [*common, (5, "MULTIPOLYGON", "unsupported")])
+    assert_rows(
+        check_wkt(table, split_multipolygons=False).select(columns), [*common, (5, "MULTIPOLYGON", "unsupported")]
+    )
     with pytest.raises(PySparkException, match="unsupported geometry: 42"):
         check_wkt(table, fail_on_unsupported=True).collect()
 
 
 def test_swath_sampling_takes_its_stride_and_axes(spark):
-    cells = [(1, row, col, 10.0 + row, 20.0 + col, 100 * row + col, None, 0, 0, 0) for row in range(5) for col in range(3)]
+    cells = [
+        (1, row, col, 10.0 + row, 20.0 + col, 100 * row + col, None, 0, 0, 0) for row in range(5) for col in range(3)
+    ]
     lost, unlisted = (1, 7, 1, -999.0, -999.0, 5, 0, 0, 0, 0), (2, 1, 1, 0.0, 0.0, 5, 0, 0, 0, 0)
     cells = frames.frame(spark, [*cells, *cells, lost, unlisted], swaths.CELL_SCHEMA)
     granules = frames.frame(spark, [(1, "scene", None)] * 2, swaths.GRANULE_SCHEMA)

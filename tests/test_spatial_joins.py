@@ -53,7 +53,9 @@ def test_paths_and_rectangles_join_with_polygons(spark):
     windows, paths = frames.polygons(spark, shapes, "window"), frames.paths(spark, lines, "path_id")
     rectangles, as_rings = frames.rectangles(spark, boxes), [geometry.rectangle(*box) for box in boxes]
     assert_rows(spatial_join(paths, windows), matching(lines, shapes, lambda a, b: geometry.intersect([a], b, False)))
-    assert_rows(spatial_join(windows, paths, "covers"), matching(shapes, lines, lambda a, b: geometry.covers(a, [b], False)))
+    assert_rows(
+        spatial_join(windows, paths, "covers"), matching(shapes, lines, lambda a, b: geometry.covers(a, [b], False))
+    )
     assert_rows(spatial_join(windows, rectangles), matching(shapes, as_rings, geometry.intersect))
     assert_rows(spatial_join(windows, rectangles, "covers"), matching(shapes, as_rings, geometry.covers))
     assert_rows(spatial_join(rectangles, windows, "covers"), matching(as_rings, shapes, geometry.covers))
@@ -72,7 +74,9 @@ def test_boxes_of_wildly_different_sizes(spark, at_any_size):
     draw = random.Random(5)
 
     def box():
-        x, y, size = draw.gauss(0, 0.1), draw.gauss(0, 0.1), draw.choice([0, 1e-9, 1e-3, 0.01, 0.01, 0.01, 0.3, 40, 1e30])
+        x, y, size = draw.gauss(0, 0.1), draw.gauss(0, 0.1), draw.choice(
+            [0, 1e-9, 1e-3, 0.01, 0.01, 0.01, 0.3, 40, 1e30]
+        )
         return x - size * draw.random(), y - size * draw.random(), x + size * draw.random(), y + size * draw.random()
 
     left, right = [box() for _ in range(150)], [box() for _ in range(100)] + [(0.0, 0.0, 0.01, 0.01)] * 50
@@ -155,12 +159,16 @@ def test_distance_from_polygons(spark):
 
 
 def test_the_limit_itself_is_within_reach(spark):
-    centres, points = frames.points(spark, [(0.0, 0.0)], "centre"), frames.points(spark, [(3.0, -4.0), (5.0, 1e-6), (-5.0, 0.0)])
+    centres, points = frames.points(spark, [(0.0, 0.0)], "centre"), frames.points(
+        spark, [(3.0, -4.0), (5.0, 1e-6), (-5.0, 0.0)]
+    )
     assert_rows(distance_join(centres, points, 5).select("id", "distance"), [(0, 5.0), (2, 5.0)])
 
 
 def test_the_lowest_key_wins_at_a_junction(spark):
-    roads = frames.paths(spark, [[(9.0, 9.0), (9.0, 9.0)], [(0.0, 0.0), (-3.0, 0.0)], [(0.0, -3.0), (0.0, 0.0)]] * 2, "road")
+    roads = frames.paths(
+        spark, [[(9.0, 9.0), (9.0, 9.0)], [(0.0, 0.0), (-3.0, 0.0)], [(0.0, -3.0), (0.0, 0.0)]] * 2, "road"
+    )
     points = frames.points(spark, [(0.6, 0.8), (0.5, -1.0), (9.0, 8.0), (5.0, 5.0), (0.6, 0.8)])
     expected = [(0, 1, 1.0), (1, 2, 0.5), (2, 0, 1.0), (3, None, None), (4, 1, 1.0)]
     assert_rows(nearest_shape(points, roads, "road", 2).select("id", "road", "distance"), expected, tolerance=1e-12)

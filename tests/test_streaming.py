@@ -24,7 +24,9 @@ def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2024, 3, day, hour, minute)
 
 
-def probe(point_id: int, time: datetime | None, x: float | None, device: int | None = 1, payload: int | None = None) -> tuple:
+def probe(
+    point_id: int, time: datetime | None, x: float | None, device: int | None = 1, payload: int | None = None
+) -> tuple:
     return point_id, device, time, at(20, point_id), x, 1.0, payload
 
 
@@ -76,7 +78,12 @@ def test_district_counts(spark, landing, interrupted):
     def job():
         return count_districts_hourly(spark, landing.feed, districts, landing.output)
 
-    first = [probe(1, at(10, 2, 59), 2.0, payload=-80), probe(2, at(19), 4.0), probe(3, None, 1.0), probe(4, at(19), None)]
+    first = [
+        probe(1, at(10, 2, 59), 2.0, payload=-80),
+        probe(2, at(19), 4.0),
+        probe(3, None, 1.0),
+        probe(4, at(19), None),
+    ]
     landing.deliver(first + first[:1])
     job()
     landing.deliver([first[0], probe(5, at(10, 2), 1.0, payload=-71), probe(6, at(1), 7.0, payload=-60)])
@@ -101,9 +108,13 @@ def test_late_probes_withdraw_and_add_transitions(spark, landing, interrupted):
     zones = frames.polygons(spark, [geometry.rectangle(0, 0, 2, 2), geometry.rectangle(2, 0, 4, 2)], "line_id")
 
     def job():
-        return track_zone_transitions(spark, landing.feed, zones, landing.output).select("point_id", "zone_id", "transition")
+        return track_zone_transitions(spark, landing.feed, zones, landing.output).select(
+            "point_id", "zone_id", "transition"
+        )
 
-    landing.deliver([probe(1, at(5), 1.0), probe(2, at(9), 1.0), probe(3, at(9), 3.0, device=2), probe(4, at(9), 1.0, device=None)])
+    landing.deliver(
+        [probe(1, at(5), 1.0), probe(2, at(9), 1.0), probe(3, at(9), 3.0, device=2), probe(4, at(9), 1.0, device=None)]
+    )
     assert_rows(job(), [(1, 0, "enter"), (3, 1, "enter")])
     landing.deliver([probe(5, at(2), 1.0), probe(1, at(5), 1.0)])
     assert_rows(interrupted(job), [(5, 0, "enter"), (3, 1, "enter")])
@@ -113,10 +124,23 @@ def test_late_probes_withdraw_and_add_transitions(spark, landing, interrupted):
 
 
 def test_neither_clouds_nor_older_passes_replace_a_temperature(spark, landing):
-    granules = frames.frame(spark, [(1, "a", at(2)), (1, "a", at(2)), (2, "b", at(3)), (3, "c", at(1)), (4, "d", None)], swaths.GRANULE_SCHEMA)
-    for scenes in ([(1, 0.0, 100), (1, -1.0, 100)], [(2, 0.0, 0), (2, -1.0, 50)], [(3, 0.0, 300), (4, 0.0, 400), (5, 0.0, 500)]):
-        landing.deliver([(scene, 0, n, 0.0, lon, lst, 0, 0, 0, 0) for n, (scene, lon, lst) in enumerate(scenes)], swaths.CELL_SCHEMA)
-    assert_rows(keep_newest_temperature(spark, landing.feed, granules, landing.output), [(0, 0, at(2), 1, 100), (-64, 0, at(3), 2, 50)])
+    granules = frames.frame(
+        spark,
+        [(1, "a", at(2)), (1, "a", at(2)), (2, "b", at(3)), (3, "c", at(1)), (4, "d", None)],
+        swaths.GRANULE_SCHEMA,
+    )
+    for scenes in (
+        [(1, 0.0, 100), (1, -1.0, 100)],
+        [(2, 0.0, 0), (2, -1.0, 50)],
+        [(3, 0.0, 300), (4, 0.0, 400), (5, 0.0, 500)],
+    ):
+        landing.deliver(
+            [(scene, 0, n, 0.0, lon, lst, 0, 0, 0, 0) for n, (scene, lon, lst) in enumerate(scenes)], swaths.CELL_SCHEMA
+        )
+    assert_rows(
+        keep_newest_temperature(spark, landing.feed, granules, landing.output),
+        [(0, 0, at(2), 1, 100), (-64, 0, at(3), 2, 50)],
+    )
 
 
 def test_text_files_are_ingested_as_they_land(spark, landing):

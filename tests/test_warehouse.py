@@ -26,7 +26,13 @@ EDITS = [
     (108, 5, LATE, "DELETE", None, None),
     (109, 7, LATE, "delete", None, None),
 ]
-MERGED = [(2, LARGE, None, 106), (3, "broken", None, None), (4, LARGE, 40, None), (5, SMALL, 50, None), (6, TWICE, 60, 102)]
+MERGED = [
+    (2, LARGE, None, 106),
+    (3, "broken", None, None),
+    (4, LARGE, 40, None),
+    (5, SMALL, 50, None),
+    (6, TWICE, 60, 102),
+]
 
 
 @pytest.fixture
@@ -34,7 +40,9 @@ def shapes(spark):
     return frames.frame(spark, SHAPES, "shape_id bigint, wkt string, payload int")
 
 
-@pytest.mark.parametrize("batches", [[EDITS * 2], [EDITS[:5], EDITS[3:], []], [EDITS[5:], EDITS[:5]]], ids=["once", "late", "reversed"])
+@pytest.mark.parametrize(
+    "batches", [[EDITS * 2], [EDITS[:5], EDITS[3:], []], [EDITS[5:], EDITS[:5]]], ids=["once", "late", "reversed"]
+)
 def test_batches_and_their_order_do_not_matter(spark, shapes, tmp_path, batches):
     for edits in batches:
         merged = merge_edits(spark, shapes, frames.frame(spark, edits, EDIT_SCHEMA), str(tmp_path))
@@ -59,7 +67,11 @@ def test_a_merge_that_stops_before_publishing_changes_nothing(spark, shapes, tmp
 def test_an_update_rewrites_only_the_parts_it_affects(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "key int, n bigint", part="key div 10")
     for version, rows in ((0, [(1, 1), (11, 1)]), (1, [(11, 5), (-25, 1)]), (1, [(11, 5), (-25, 1)])):
-        table.merge(frames.frame(spark, rows, "key int, n bigint"), lambda both: both.groupBy("key").sum("n").toDF("key", "n"), version)
+        table.merge(
+            frames.frame(spark, rows, "key int, n bigint"),
+            lambda both: both.groupBy("key").sum("n").toDF("key", "n"),
+            version,
+        )
     assert_rows(table.read(), [(-25, 1), (1, 1), (11, 6)])
     assert_rows(table.read(version=0), [(1, 1), (11, 1)])
     assert sorted(part.name for part in tmp_path.glob("version-*1/part=*")) == ["part=-2", "part=1"]
