@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_both
 from planara.operators.collections import collapse_copies, keep, per_geometry
+from planara.operators.dissolve import union_areas
 from planara.operators.joins import spatial_join
-from planara.operators.overlay import overlap_areas
+from planara.operators.overlay import held_areas, intersections, overlap_areas
 from planara.plans.staging import named, union_all
 
 # Overlaps of at most this many square degrees are slivers between polygons that were meant to touch.
@@ -57,6 +58,21 @@ def area_weighted_levels(windows: DataFrame, zones: DataFrame) -> DataFrame:
     return per_geometry(zones, summarize)
 
 
+def covered_share(windows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's ``area``, the ``covered_area`` that at least one window reaches, and their ratio."""
+
+    def covered(distinct_zones: DataFrame) -> DataFrame:
+        parts = intersections(keep(collapse_copies(windows)), distinct_zones)
+        reached = union_areas(parts, ["fingerprint"]).withColumnRenamed("area", "reached")
+        return held_areas(distinct_zones).join(reached, "fingerprint", "left")
+
+    return per_geometry(zones, covered).selectExpr(
+        "* EXCEPT (reached)",
+        "least(greatest(reached, 0D), area) AS covered_area",
+        "try_divide(covered_area, area) AS covered_share",
+    )
+
+
 def coverage_gaps(windows: DataFrame, districts: DataFrame, points: DataFrame) -> DataFrame:
     """For each ``district_id`` the number of points that it holds, and how many of them no window reaches."""
     windows, districts = index_both(keep(collapse_copies(windows), "true AS reaches"), districts)

@@ -49,6 +49,15 @@ class Files:
             for chunk in chunks:
                 stream.write(chunk)
 
+    def claim(self, folder: str) -> None:
+        """Note beside a folder that this library writes it. One that exists without such a note is refused."""
+        parent, slash, name = folder.rstrip("/").rpartition("/")
+        note = f"{parent}{slash}.{name}.planara"
+        if not self.exists(note):
+            if self.exists(folder):
+                raise FileExistsError(f"{folder} was not written by this library and is left alone")
+            self.write(note, [])
+
     def publish(self, path: str, content: bytes) -> None:
         """Write a new file under a draft name first, so that readers see all of it or nothing."""
         draft = f"{path}.draft"

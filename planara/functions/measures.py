@@ -26,6 +26,14 @@ def perimeter(rings: Sql = "rings") -> Sql:
     return total(f"transform({rings}, _ring -> {length('_ring')})")
 
 
+def covered_length(spans: Sql) -> Sql:
+    """How much of a scale from 0 upward is covered by spans, which are structs of ``start`` and ``length``."""
+    fresh = "greatest(_span.length - greatest(_so_far.reach - _span.start, 0D), 0D)"
+    reach = "greatest(_so_far.reach, _span.start + _span.length)"
+    grown = f"struct(_so_far.covered + {fresh} AS covered, {reach} AS reach)"
+    return f"aggregate(sort_array({spans}), struct(0D AS covered, 0D AS reach), (_so_far, _span) -> {grown}).covered"
+
+
 def area_moments(rings: Sql = "rings") -> Sql:
     """The ``area`` of a polygon and its moments ``x`` and ``y`` about its first vertex, as a struct.
 

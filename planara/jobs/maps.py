@@ -139,7 +139,7 @@ def choropleth(
         return colour(pixels, OUTLINE_RAMP, "outline").drop("shade")
 
     pixels = overlay(*together(spark, outlines, fills)).fillna(0).select("px", "py", "fill", "outline", "argb")
-    return save_image(pixels, canvas, output)
+    return save_image(stage(pixels), canvas, output)
 
 
 def swath_map(

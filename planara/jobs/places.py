@@ -13,7 +13,7 @@ from planara.operators.grids import BalancedGrid
 from planara.operators.sampling import merge_sketches, sketch_squares
 from planara.plans.staging import named, stage
 from planara.sinks.incremental import MergedTable
-from planara.sinks.tables import write_as_arranged, write_table
+from planara.sinks.tables import write_as_arranged, write_table, write_wkt_files
 
 # Stored points lie in one folder per block of 16 degrees. Within it they are sorted by ever finer squares, so the
 # least and greatest x and y that Parquet keeps for each row group describe a compact area.
@@ -76,5 +76,5 @@ def trace_temperature(
     """Trace regions of equal temperature class into the folder ``regions``, as text files in the WKT layout."""
     regions = temperature_regions(cells, granules, class_width)
     regions = stage(regions.selectExpr("* EXCEPT (rings)", f"{polygon_text()} AS wkt"))
-    regions.selectExpr("wkt AS WKT", "payload").write.csv(f"{output}/regions", "overwrite", sep=";", header=True)
+    write_wkt_files(regions, f"{output}/regions")
     return regions

@@ -64,5 +64,13 @@ def sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
     return np.bincount(rows, values, n_rows).astype(float)
 
 
+def sums_before(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the earlier values of each sorted row. Summing shares keeps a huge row from blurring the others."""
+    totals = np.bincount(rows, values)[rows]
+    shares = np.divide(values, totals, out=np.zeros(len(rows)), where=(totals > 0) & np.isfinite(totals))
+    before = np.cumsum(shares) - shares
+    return (before - before[np.searchsorted(rows, rows)]) * totals
+
+
 def cross(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one.real * other.imag - one.imag * other.real

@@ -30,7 +30,7 @@ class Stretches(NamedTuple):
     left: np.ndarray  # the shapes that fill the plane just left of the stretch, going upward
     right: np.ndarray
     along: np.ndarray  # the shapes with an edge along it
-    n_first: np.ndarray  # how many edges of the first shape run along it
+    n_in_first: np.ndarray  # how many times its edge occurs in the first shape
     leading: np.ndarray  # true for just one of the stretches that coincide
     touched: np.ndarray  # whether it starts where an edge of the other shape meets its edge
 
@@ -49,6 +49,7 @@ class _Edges(NamedTuple):
     shape: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    is_distinct: np.ndarray  # false for an edge that repeats the one before
 
 
 class _Events(NamedTuple):
@@ -76,9 +77,8 @@ def cut_segments(*shapes: Segments) -> Stretches:
     """
     edges = _sorted_edges(shapes)
     left_at_low, subject, other = _sweep(edges)
-    is_subject = run_starts(edges.row, edges.low, edges.high)
-    subjects = np.flatnonzero(is_subject)
-    contacts = _contacts(edges, subject[is_subject[subject]], other[is_subject[subject]], left_at_low)
+    subjects, wanted = np.flatnonzero(edges.is_distinct), edges.is_distinct[subject]
+    contacts = _contacts(edges, subject[wanted], other[wanted], left_at_low)
     opening, closing = _overlaps(edges, subjects, subjects)
     return _stretches(edges, [opening._replace(flips=left_at_low[subjects]), closing, *contacts])
 
@@ -110,7 +110,8 @@ def _sorted_edges(shapes: tuple[Segments, ...]) -> _Edges:
     shape = np.repeat(np.array([FIRST, SECOND][: len(shapes)], np.int8), [len(part[0]) for part in unpacked])
     order = np.lexsort((high.real, high.imag, low.real, low.imag, row))
     order = order[low[order] != high[order]]
-    return _Edges(row[order], shape[order], low[order], high[order])
+    row, low, high = row[order], low[order], high[order]
+    return _Edges(row, shape[order], low, high, run_starts(row, low, high))
 
 
 def _sweep(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,7 +200,7 @@ def _stretches(edges: _Edges, batches: list[_Events]) -> Stretches:
     before_edge = (flipped ^ events.flips)[opens_edge][np.cumsum(opens_edge) - 1]
     left = (flipped ^ before_edge)[kept]
     n_first, n_second, n_earlier, touches = (np.cumsum(field)[kept] for field in events[-4:])
-    edge = events.edge[kept]
+    edge, distinct = events.edge[kept], np.cumsum(edges.is_distinct)
     return Stretches(
         row=edges.row[edge],
         edge_low=edges.low[edge],
@@ -209,7 +210,7 @@ def _stretches(edges: _Edges, batches: list[_Events]) -> Stretches:
         left=left,
         right=left ^ (FIRST * (n_first % 2) + SECOND * (n_second % 2)),
         along=FIRST * (n_first > 0) + SECOND * (n_second > 0),
-        n_first=n_first,
+        n_in_first=np.bincount(distinct, edges.shape == FIRST)[distinct[edge]],
         leading=n_earlier == 0,
         touched=np.diff(touches, prepend=0) > 0,
     )

@@ -56,7 +56,7 @@ def point_join_sizes(windows: DataFrame, points: DataFrame, window_key: str, poi
     points = keep(collapse_copies(points, point=f"min({point_key})"), "point", "n_copies AS n_points")
     members = (
         locate_points(windows, points)
-        .selectExpr("*", "explode(IF(interior, array('covers', 'interior'), array('covers'))) AS predicate")
+        .selectExpr("*", "explode(IF(on_border, array('covers'), array('covers', 'interior'))) AS predicate")
         .selectExpr("*", "stack(2, true, window, n_windows, false, point, n_points) AS (is_window, member, n_members)")
         .groupBy("predicate", "is_window", "member", "n_members")
         .agg(*named(n_pairs="sum(n_windows * n_points)", first_point="min(point)"))

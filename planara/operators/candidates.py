@@ -1,5 +1,6 @@
 """Collections made ready for joins, and the pairs of their shapes whose boxes meet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,7 @@ from planara.plans.cells import LEFT, RIGHT, CellIndex, join_boxes
 from planara.plans.staging import together
 
 _LINES = {Kind.POLYGON: "rings", Kind.PATH: "array(path)"}
+_INDEX_NAMES = {"entry", "grid", "outline", "rays"}
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ def index_shapes(shapes: Shapes, margin: float = 0.0) -> ShapeIndex:
     kind, attributes = kind_of(shapes), attributes_of(shapes)
     if kind is Kind.POINT:
         raise ValueError("points need no index: pass them as the objects of a join")
+    require_distinct(attributes)
     detail = [f"{outline(_LINES[kind])} AS outline", f"{rays(_LINES[kind])} AS rays"] if kind in _LINES else []
     box = Box.named().grown(margin)
     return ShapeIndex(CellIndex.build(shapes.selectExpr(*attributes, *box.columns(), *detail)), kind, attributes)
@@ -71,7 +74,10 @@ def candidate_pairs(left: ShapeIndex, right: ShapeIndex) -> DataFrame:
     return pairs
 
 
-def require_distinct(left: list[str], right: list[str]) -> None:
+def require_distinct(left: Sequence[str], right: Sequence[str] = ()) -> None:
+    """Refuse attributes that the other side of a join has too, or that the index needs for itself."""
+    if taken := sorted(_INDEX_NAMES.intersection([*left, *right])):
+        raise ValueError(f"joins use the column names {taken} themselves; rename or drop these columns")
     if clashing := sorted(set(left) & set(right)):
         raise ValueError(f"both sides of the join have the columns {clashing}; rename or drop them on one side")
 

@@ -19,9 +19,9 @@ from planara.kernels.cutting import BOTH, Stretches, cut
 from planara.kernels.rings import REGION_TYPE, trace
 from planara.kernels.udf import as_udf
 from planara.operators.candidates import index_shapes
-from planara.operators.collections import collapse_copies
-from planara.plans.cells import LEFT, RIGHT, join_own_boxes
-from planara.plans.staging import named
+from planara.operators.collections import collapse_copies, keep
+from planara.plans.cells import LEFT, RIGHT, CellIndex, join_own_boxes
+from planara.plans.staging import named, union_all
 
 # At a position x, y on the edge x1, y1, x2, y2: how the numbers of polygons on its two sides change, and the
 # number of other edges that speak for the same stretch.
@@ -36,34 +36,47 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Input rings may cross; each polygon is read by the even-odd rule. Parts without area are left out.
     """
-    grouped = polygons.selectExpr("*", f"struct({', '.join(by)}) AS _group")
-    index = index_shapes(collapse_copies(grouped, ["_group"])).cells
-    paired = join_own_boxes(index, on=["_group"]).selectExpr(
-        "_group", f"{runs_near('left_outline', RIGHT)} AS one", f"{runs_near('right_outline', LEFT)} AS other"
-    )
-    changes = index.rows.select("_group", F.inline(as_udf(_own_changes, _CHANGES)("outline"))).unionByName(
-        paired.select("_group", F.inline(as_udf(_mutual_changes, _CHANGES)("one", "other")))
-    )
+    index = _index_groups(polygons, by)
     borders = (
-        _border_segments(changes)
-        .unionByName(index.rows.select("_group", "n_copies"), allowMissingColumns=True)
+        union_all([_border_segments(index), index.rows.select("_group", "n_copies")])
         .groupBy("_group")
         .agg(*named(n_pieces="sum(n_copies)", segments="collect_list(segment)"))
     )
     return trace_borders(borders).select("_group.*", "n_pieces", "polygons", "area")
 
 
+def union_areas(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``area`` of the union of each group that has any. It is summed along the border, so nothing is gathered."""
+    trapezoid = "(segment.x1 - segment.x2) * (segment.y1 + segment.y2) / 2"
+    areas = _border_segments(_index_groups(polygons, by)).groupBy("_group").agg(*named(area=f"sum({trapezoid})"))
+    return areas.select("_group.*", "area")
+
+
 def trace_borders(regions: DataFrame) -> DataFrame:
-    """Replace ``segments``, which run from ``x1, y1`` to ``x2, y2`` with the region on their left, by ``polygons``
-    and their ``area``."""
+    """Replace ``segments``, edges that have the region on their left, by ``polygons`` and their ``area``."""
     traced = regions.withColumn("region", as_udf(_traced, REGION_TYPE)("segments"))
     return traced.selectExpr("* EXCEPT (segments, region)", "region.*")
 
 
-def _border_segments(changes: DataFrame) -> DataFrame:
+def _index_groups(polygons: DataFrame, by: Sequence[str]) -> CellIndex:
+    """The distinct polygons of each ``_group``. As a struct, the group is a join key even if it holds nulls."""
+    grouped = keep(polygons, f"struct({', '.join(by)}) AS _group")
+    return index_shapes(collapse_copies(grouped, ["_group"])).cells
+
+
+def _changes_along_edges(index: CellIndex) -> DataFrame:
+    paired = join_own_boxes(index, on=["_group"]).selectExpr(
+        "_group", f"{runs_near('left_outline', RIGHT)} AS one", f"{runs_near('right_outline', LEFT)} AS other"
+    )
+    own = index.rows.select("_group", F.inline(as_udf(_own_changes, _CHANGES)("outline")))
+    return own.unionByName(paired.select("_group", F.inline(as_udf(_mutual_changes, _CHANGES)("one", "other"))))
+
+
+def _border_segments(index: CellIndex) -> DataFrame:
+    """Each ``segment`` of the border of each group, directed so that the group lies on its left."""
     along = "OVER (PARTITION BY x1, y1, x2, y2, _group ORDER BY y, IF(x2 < x1, -x, x)"
     so_far = f"{along} ROWS UNBOUNDED PRECEDING)"
-    stretches = changes.selectExpr(
+    stretches = _changes_along_edges(index).selectExpr(
         "_group",
         "x",
         "y",

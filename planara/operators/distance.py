@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from planara.functions import measures
-from planara.functions.edges import Edge
 from planara.functions.literals import double
 from planara.geometry import Kind, attributes_of, kind_of
 from planara.operators.candidates import index_shapes, require_distinct
 from planara.operators.collections import as_polygons, box_of, collapse_copies, keep
-from planara.operators.points import relate_points
+from planara.operators.points import NEAR_EDGE, relate_points
 from planara.plans.cells import CellIndex, join_points
 from planara.plans.skew import lookup
 from planara.plans.staging import named
@@ -31,9 +30,9 @@ def distance_join(shapes: DataFrame, points: DataFrame, limit: float) -> DataFra
         return pairs.selectExpr(*attributes, *points.columns, f"sqrt({squared}) AS distance")
 
     index = index_shapes(as_polygons(shapes), margin=limit)
-    pairs = relate_points(index, points, limit, gap=f"min({measures.distance_to_edge(Edge.named())})")
-    distance = f"IF(is_held OR gap < {double(measures.SMALLEST_DISTANCE)}, 0D, gap) AS distance"
-    return pairs.where(f"is_held OR gap <= {double(limit)}").selectExpr(*attributes, *points.columns, distance)
+    pairs = relate_points(index, points, limit, _gap=f"min({measures.distance_to_edge(NEAR_EDGE)})")
+    distance = f"IF(is_held OR _gap < {double(measures.SMALLEST_DISTANCE)}, 0D, _gap) AS distance"
+    return pairs.where(f"is_held OR _gap <= {double(limit)}").selectExpr(*attributes, *points.columns, distance)
 
 
 def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, limit: float) -> DataFrame:

@@ -42,7 +42,7 @@ def spatial_join(windows: Shapes, objects: Shapes, predicate: Predicate = "inter
         raise ValueError(f"unknown predicate {predicate!r}")
     if isinstance(objects, DataFrame) and kind_of(objects) is Kind.POINT:
         held = locate_points(windows, objects)
-        return (held.where("interior") if predicate == "interior" else held).drop("interior")
+        return (held.where("NOT on_border") if predicate == "interior" else held).drop("on_border")
     if predicate == "interior":
         raise ValueError("only points can be joined by 'interior'")
     if predicate == "covers":

@@ -8,15 +8,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
 from planara.functions.literals import double
+from planara.functions.measures import covered_length
 from planara.functions.outlines import box_outline, runs_near
 from planara.geometry import BOX, attributes_of
-from planara.kernels.arrays import cross, sums
-from planara.kernels.cutting import BOTH, SECOND, cut
+from planara.kernels.arrays import Segments, cross, pack, structs, sums, sums_before
+from planara.kernels.cutting import BOTH, FIRST, SECOND, cut
 from planara.kernels.rings import REGION_TYPE, trace
 from planara.kernels.udf import as_udf
 from planara.operators.candidates import (
@@ -28,25 +29,46 @@ from planara.operators.candidates import (
     outline_of,
 )
 from planara.plans.cells import LEFT, RIGHT
-from planara.plans.staging import fence, together
+from planara.plans.staging import bind, fence, named, together
+
+_SPANS = "array<struct<start: double, length: double>>"
+
+
+def held_areas(polygons: DataFrame) -> DataFrame:
+    """The attributes of each polygon with the ``area`` that it holds, also if its rings cross."""
+    outlined = bind(polygons, "_outline", outline_of(polygons))
+    return outlined.select(*attributes_of(polygons), as_udf(_own_area, "double")("_outline").alias("area"))
 
 
 def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFrame:
     """The attributes of each two polygons whose common ``area`` exceeds a threshold."""
     left, right = index_both(left, right)
-    pairs = _measure_pairs(candidate_pairs(left, right), left.attributes + right.attributes, "area", _common_area)
+    attributes = left.attributes + right.attributes
+    pairs = _cut_pairs(candidate_pairs(left, right), attributes, "area", as_udf(_common_area, "double"))
     return pairs.where(f"area > {double(more_than)}")
 
 
+def intersections(left: Shapes, right: Shapes) -> DataFrame:
+    """The valid polygons that each two polygons have in common, as a collection with the attributes of both."""
+    left, right = index_both(left, right)
+    attributes = left.attributes + right.attributes
+    pairs = _cut_pairs(candidate_pairs(left, right), attributes, "region", as_udf(_common_region, REGION_TYPE))
+    polygons = pairs.selectExpr(*attributes, "explode(region.polygons) AS rings")
+    return polygons.selectExpr("*", *Box.around("rings[0]").columns())
+
+
 def lengths_within(paths: DataFrame, polygons: Shapes) -> DataFrame:
-    """The ``length`` of each path that each polygon holds, if any; stretches along a ring count.
+    """The ``length`` of each path that each region holds, if any; stretches along a ring count.
 
-    The attributes of both sides identify the pair.
+    The attributes of both sides identify the pair. Polygons with equal attributes form one region, and a stretch
+    that several of them hold counts once.
     """
     sections, polygons = together(paths.sparkSession, lambda: index_sections(paths), lambda: index_shapes(polygons))
     attributes = sections.attributes + polygons.attributes
-    pairs = _measure_pairs(candidate_pairs(sections, polygons), attributes, "length", _held_length)
-    return pairs.where("length > 0").groupBy(*attributes).agg(F.sum("length").alias("length"))
+    section = ["left_entry", *attributes]
+    held = _cut_pairs(candidate_pairs(sections, polygons), section, "spans", as_udf(_held_spans, _SPANS))
+    in_sections = held.groupBy(*section).agg(*named(length=covered_length("flatten(collect_list(spans))")))
+    return in_sections.groupBy(*attributes).agg(*named(length="sum(length)")).where("length > 0")
 
 
 def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0) -> DataFrame:
@@ -67,25 +89,34 @@ def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0)
     )
 
 
-def _measure_pairs(
-    pairs: DataFrame, attributes: list[str], name: str, measure: Callable[[pa.Array, pa.Array], pa.Array]
-) -> DataFrame:
+def _cut_pairs(pairs: DataFrame, attributes: list[str], name: str, step: Callable[..., Column]) -> DataFrame:
+    """The attributes of candidate pairs, and a column computed from the runs of each shape near the other."""
     runs = [f"{runs_near('left_outline', RIGHT)} AS _left_runs", f"{runs_near('right_outline', LEFT)} AS _right_runs"]
-    measured = as_udf(measure, "double")("_left_runs", "_right_runs")
-    return fence(pairs.selectExpr(*attributes, *runs).select(*attributes, measured.alias(name)))
+    trimmed = pairs.selectExpr(*attributes, *runs)
+    return fence(trimmed.select(*attributes, step("_left_runs", "_right_runs").alias(name)))
 
 
-def _common_area(first: pa.Array, second: pa.Array) -> pa.Array:
-    row, start, end = cut(first, second).border_of(BOTH)
+def _area_within(border: Segments, n_rows: int) -> pa.Array:
+    row, start, end = border
     origin = start[np.searchsorted(row, row)]
-    return pa.array(sums(row, cross(start - origin, end - origin) / 2, len(first)))
+    return pa.array(sums(row, cross(start - origin, end - origin) / 2, n_rows))
+
+
+def _own_area(polygon: pa.Array) -> pa.Array:
+    return _area_within(cut(polygon).border_of(FIRST), len(polygon))
+
+
+def _common_area(first: pa.Array, second: pa.Array) -> pa.Array:
+    return _area_within(cut(first, second).border_of(BOTH), len(first))
 
 
 def _common_region(first: pa.Array, second: pa.Array) -> pa.Array:
     return trace(cut(first, second).border_of(BOTH), len(first))
 
 
-def _held_length(path: pa.Array, polygon: pa.Array) -> pa.Array:
+def _held_spans(path: pa.Array, polygon: pa.Array) -> pa.Array:
+    """What a polygon holds of a path, as spans on a scale along the path's edges that is the same for any polygon."""
     stretches = cut(path, polygon)
-    passes = stretches.n_first * stretches.leading * (stretches.held_by() & SECOND > 0)
-    return pa.array(sums(stretches.row, passes * np.abs(stretches.end - stretches.start), len(path)))
+    row, lengths = stretches.row, stretches.n_in_first * np.abs(stretches.end - stretches.start)
+    held = (stretches.held_by() & SECOND > 0) & (lengths > 0)
+    return pack(structs(start=sums_before(row, lengths)[held], length=lengths[held]), row[held], len(path))

@@ -13,45 +13,47 @@ from planara.operators.edges import with_chains, with_edges
 from planara.plans.cells import join_points
 from planara.plans.staging import named
 
+# The edge that further aggregates of relate_points can refer to.
+NEAR_EDGE = Edge.named("_")
+
 
 def locate_points(windows: Shapes, points: DataFrame) -> DataFrame:
-    """Each window with the points it holds, and whether each is in its ``interior`` rather than on its border."""
+    """Each window with the points it holds, and whether each lies ``on_border`` rather than in its interior."""
     windows = index_shapes(windows)
     require_area(windows)
     require_distinct(windows.attributes, points.columns)
-    if windows.kind is Kind.RECTANGLE:
-        held, interior = join_points(points, windows.cells), "minx < x AND x < maxx AND miny < y AND y < maxy"
-    else:
-        held, interior = relate_points(windows, points).where("is_held"), "NOT on_border"
-    return held.selectExpr(*windows.attributes, *points.columns, f"{interior} AS interior")
+    if windows.kind is Kind.POLYGON:
+        return relate_points(windows, points).where("is_held").drop("is_held")
+    on_border = "x IN (minx, maxx) OR y IN (miny, maxy) AS on_border"
+    return join_points(points, windows.cells).selectExpr(*windows.attributes, *points.columns, on_border)
 
 
 def relate_points(shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, **aggregates: Sql) -> DataFrame:
     """Each shape with the points in its indexed box, and whether each ``is_held`` and lies ``on_border``.
 
     A polygon holds a point if a ray from it to the right crosses an odd number of edges. Further aggregates see at
-    least the edges ``x1, y1, x2, y2`` within ``reach`` of the point.
+    least the edges within ``reach`` of the point.
     """
-    edge, near = Edge.named(), Box.point().grown(reach)
-    if shapes.kind is Kind.POLYGON:
+    edge, near, is_filled = NEAR_EDGE, Box.point().grown(reach), shapes.kind is Kind.POLYGON
+    if is_filled:
         near = near._replace(maxx=FAR_RIGHT)
     # The first edge of a shape always takes part, to count the rows of a point that are equal in every column.
-    is_first = "(chain_no = 0 AND edge_no = 0)"
+    is_first = "(_chain_no = 0 AND _edge_no = 0)"
     tallies = named(
-        n_rows="count_if(is_first)",
-        on_border=f"any(side = 0 AND {edge.box().holds()})",
-        n_crossings="count_if((y1 > y) != (y2 > y) AND IF(y1 < y2, side, -side) > 0)",
+        _n_rows="count_if(_is_first)",
+        _n_crossings="count_if((_y1 > y) != (_y2 > y) AND IF(_y1 < _y2, _side, -_side) > 0)",
+        on_border=f"any(_side = 0 AND {edge.box().holds()})",
         **aggregates,
     )
 
     def tally(candidates: DataFrame) -> DataFrame:
         pair = [name for name in candidates.columns if name not in (*BOX, "outline", "rays")]
-        chains = with_chains(candidates).where(f"chain_no = 0 OR {Box.named('chain.').meets(near)}")
-        edges = with_edges(chains).where(f"{edge.box().meets(near)} OR {is_first}")
-        edges = edges.selectExpr(*pair, *edge, f"{is_first} AS is_first")
-        return edges.selectExpr("*", f"{side(edge, 'x', 'y')} AS side").groupBy(*pair).agg(*tallies)
-
-    is_inside = "n_crossings div n_rows % 2 = 1" if shapes.kind is Kind.POLYGON else "false"
-    related = join_points(points, shapes.cells, refine=tally).selectExpr("*", "explode(sequence(1, n_rows))")
-    findings = [f"on_border OR {is_inside} AS is_held", "on_border", *aggregates]
-    return related.selectExpr(*shapes.attributes, *points.columns, *findings)
+        chains = with_chains(candidates.selectExpr(*pair, "outline AS _outline"), "_")
+        edges = with_edges(chains.where(f"_chain_no = 0 OR {Box.named('_chain.').meets(near)}"), "_")
+        edges = edges.where(f"{edge.box().meets(near)} OR {is_first}")
+        edges = edges.selectExpr(*pair, *edge, f"{is_first} AS _is_first")
+        return edges.selectExpr("*", f"{side(edge, 'x', 'y')} AS _side").groupBy(*pair).agg(*tallies)
+
+    related = join_points(points, shapes.cells, refine=tally).selectExpr("*", "explode(sequence(1, _n_rows)) AS _row")
+    is_held = f"on_border OR {is_filled} AND _n_crossings div _n_rows % 2 = 1 AS is_held"
+    return related.selectExpr(*shapes.attributes, *points.columns, is_held, "on_border", *aggregates)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.jobs import maps
 from planara.jobs.suite import map_suite
-from planara.operators.collections import swap_axes
 from planara.plans.staging import stage, together
 from planara.queries.tables import Tables
-from planara.raster.canvas import DOUBLE_SCREEN, MAINLAND, POSTER, SCREEN, Canvas, Tiling
+from planara.raster.canvas import DOUBLE_SCREEN, POSTER, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, overlay
 from planara.raster.drawing import draw, fill_polygons
 
@@ -96,7 +95,7 @@ def point_scatter_plot(spark: SparkSession, folder: str) -> DataFrame:
     probes = stage(Tables(spark, folder).probes().select("x", "y"))
 
     def picture(swapped: bool) -> DataFrame:
-        pixels = draw(swap_axes(probes), Canvas(view=MAINLAND.swapped())) if swapped else draw(probes, SCREEN)
+        pixels = draw(probes, Canvas(swap_axes=swapped))
         return colour(pixels, maps.SCATTER_RAMP).selectExpr(f"{swapped} AS swapped", "px", "py", "weight", "argb")
 
     plain, turned = together(spark, partial(picture, False), partial(picture, True))

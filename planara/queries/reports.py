@@ -27,6 +27,12 @@ def area_weighted_payload(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.area_weighted_levels(tables.coverage("payload"), tables.zones())
 
 
+def zone_coverage_share(spark: SparkSession, folder: str, weakest_level: int = -95) -> DataFrame:
+    """The share of each zone's area in which some window promises a usable signal level."""
+    tables = Tables(spark, folder)
+    return coverage.covered_share(tables.coverage("payload").where(f"payload >= {weakest_level}"), tables.zones())
+
+
 def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every probe, located or not, with its district."""
     tables = Tables(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql, double
 from planara.geometry import Envelope
+from planara.operators import collections
 
 # The mainland of the United States, in degrees of longitude and latitude.
 MAINLAND = Envelope(minx=-126.79018, miny=24.863836, maxx=-64.630926, maxy=50.0)
@@ -17,16 +18,26 @@ _FARTHEST_PIXEL = 2**30
 
 @dataclass(frozen=True)
 class Canvas:
-    """An image of ``width`` by ``height`` pixels that shows the closed rectangle ``view``."""
+    """An image of ``width`` by ``height`` pixels that shows the closed rectangle ``view``.
+
+    With ``swap_axes``, y runs across the image and x runs up.
+    """
 
     width: int = 1000
     height: int = 600
     view: Envelope = MAINLAND
+    swap_axes: bool = False
 
     def __post_init__(self) -> None:
         if self.width < 1 or self.height < 1 or self.view.maxx < self.view.minx or self.view.maxy < self.view.miny:
             raise ValueError(f"{self} has no pixels or an inverted view")
 
+    def orient(self, shapes: DataFrame) -> tuple[DataFrame, "Canvas"]:
+        """Shapes and a canvas that give the same image with x running across, as the methods below assume."""
+        if not self.swap_axes:
+            return shapes, self
+        return collections.swap_axes(shapes), Canvas(self.width, self.height, self.view.swapped())
+
     def column(self, x: Sql) -> Sql:
         """The pixel column of a coordinate, on or off the image. The right edge of the view is in the last one."""
         return _pixel(x, self.view.minx, self.view.maxx, self.width)

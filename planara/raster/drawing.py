@@ -28,29 +28,31 @@ def draw(shapes: DataFrame, canvas: Canvas) -> DataFrame:
 
 def draw_points(points: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
     """Aggregate the points within the view by pixel."""
+    points, canvas = canvas.orient(points)
     px, py = f"least({canvas.column('x')}, {canvas.width - 1})", f"greatest({canvas.row('y')}, 0)"
     return _per_pixel(in_view(points, canvas.view).selectExpr("*", f"{px} AS px", f"{py} AS py"), aggregates)
 
 
 def draw_outlines(shapes: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
     """Aggregate paths or polygons by the pixels that their edges step through, each shape once per pixel."""
+    shapes, canvas = canvas.orient(shapes)
     attributes = attributes_of(shapes)
 
     def steps_off_image(end: int) -> Sql:
         return f"greatest(0, -x{end}, x{end} - {canvas.width - 1}, -y{end}, y{end} - {canvas.height - 1})"
 
     def position(axis: str) -> Sql:
-        advance = f"(({axis}2 - {axis}1) * step + n_steps div 2)"
-        return f"{axis}1 + ({advance} - pmod({advance}, n_steps)) div n_steps"
+        advance = f"(({axis}2 - {axis}1) * _step + _n_steps div 2)"
+        return f"{axis}1 + ({advance} - pmod({advance}, _n_steps)) div _n_steps"
 
     in_pixels = Edge(canvas.column("x1"), canvas.row("y1"), canvas.column("x2"), canvas.row("y2"))
     # An edge needs as many steps to reach the image as it starts away from it, so far ends cost nothing.
-    first, last = steps_off_image(1), f"n_steps - {steps_off_image(2)}"
+    first, last = steps_off_image(1), f"_n_steps - {steps_off_image(2)}"
     marks = (
         edge_rows(shapes)
         .selectExpr(*attributes, *in_pixels.columns())
-        .selectExpr("*", "greatest(abs(x2 - x1), abs(y2 - y1), 1) AS n_steps")
-        .selectExpr("*", f"{_each(first, last)} AS step")
+        .selectExpr("*", "greatest(abs(x2 - x1), abs(y2 - y1), 1) AS _n_steps")
+        .selectExpr("*", f"{_each(first, last)} AS _step")
         .selectExpr(*attributes, f"{position('x')} AS px", f"{position('y')} AS py")
     )
     return _per_pixel(marks.where(canvas.shows()).distinct(), aggregates)
@@ -62,6 +64,7 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
     Only left and lower edges count as inside, so neighbours never both fill a centre on their border. Each edge
     notes the first centre at or right of it in every pixel row; the centres between alternate notes are inside.
     """
+    polygons, canvas = canvas.orient(polygons)
     attributes = attributes_of(polygons)
 
     def last_row_at_or_above(y: Sql) -> Sql:
@@ -70,24 +73,25 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
     top = f"greatest({last_row_at_or_above('y2')} + 1, 0)"
     bottom = f"least({last_row_at_or_above('y1')}, {canvas.height - 1})"
     crossing = "x1 + (y - y1) / (y2 - y1) * (x2 - x1)"
-    first_centre = f"nearest + int({side(Edge.named(), 'x', 'y')} > 0)"
+    first_centre = f"_nearest + int({side(Edge.named(), 'x', 'y')} > 0)"
     filled = (
         edge_rows(in_view(polygons, canvas.view))
         .selectExpr(*attributes, *Edge.named().upward().columns())
         .selectExpr("*", f"{_each(top, bottom)} AS py")
         .selectExpr("*", f"{canvas.centre_y('py')} AS y")
-        .selectExpr("*", f"{canvas.column(f'({crossing})')} AS nearest")
-        .selectExpr("*", f"{canvas.centre_x('nearest')} AS x")
+        .selectExpr("*", f"{canvas.column(f'({crossing})')} AS _nearest")
+        .selectExpr("*", f"{canvas.centre_x('_nearest')} AS x")
         .groupBy(*attributes, "py")
-        .agg(*named(notes=f"sort_array(collect_list(least(greatest({first_centre}, 0), {canvas.width})))"))
-        .selectExpr("*", "explode(sequence(0, size(notes) - 2, 2)) AS run")
-        .selectExpr(*attributes, "py", f"{_each('notes[run]', 'notes[run + 1] - 1')} AS px")
+        .agg(*named(_notes=f"sort_array(collect_list(least(greatest({first_centre}, 0), {canvas.width})))"))
+        .selectExpr("*", "explode(sequence(0, size(_notes) - 2, 2)) AS _run")
+        .selectExpr(*attributes, "py", f"{_each('_notes[_run]', '_notes[_run + 1] - 1')} AS px")
     )
     return _per_pixel(filled, aggregates)
 
 
 def _draw_rectangles(rectangles: DataFrame, canvas: Canvas) -> DataFrame:
     """Rectangles that fall on the same pixels are counted first, and their border is walked once."""
+    rectangles, canvas = canvas.orient(rectangles)
     columns = [f"least(greatest({canvas.column(x)}, -1), {canvas.width})" for x in ("minx", "maxx")]
     rows = [f"least(greatest({canvas.row(y)}, -1), {canvas.height})" for y in ("maxy", "miny")]
     corners = named(

@@ -8,6 +8,9 @@ TASK_ROWS = "spark.planara.taskRows"
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sizes estimated from compressed text say little about its geometries, so Spark broadcasts only what it measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Geometry costs much time per byte, so even small shuffle partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Jobs and micro-batches repeat the same stages, so their generated code is worth keeping and sharing.

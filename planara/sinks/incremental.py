@@ -20,9 +20,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write the rows of a batch and return them as read back."""
-        folder = f"{self._path}/batch={batch}"
-        rows.to(self._schema).write.mode("overwrite").parquet(folder)
-        return _read(self._spark, self._schema, [folder])
+        return write_table(rows.to(self._schema), f"{self._path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

@@ -1,4 +1,4 @@
-"""PNG files from pixel tables. No image is ever held whole.
+"""PNG files from pixel tables. No process ever paints a whole large image.
 
 Tasks paint and compress horizontal bands. Each band ends on a flush point of the deflate format, so the file is
 just the compressed bands in order. Their size depends on the canvas alone, not on the data that was drawn.
@@ -11,12 +11,16 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from planara.files import Files
+from planara.plans.staging import stage
 from planara.raster.canvas import Canvas, Tiling
 
+_BAND = ["tile_x", "tile_y", "top"]
 _PIXELS_PER_BAND = 1 << 19
+# The compressed bands of a larger canvas are fetched one partition at a time.
+_PIXELS_FETCHED_AT_ONCE = 40_000_000
 
 # Fixed parts of the PNG and zlib formats.
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -36,31 +40,21 @@ def save_png_tiles(tiles: DataFrame, tiling: Tiling, path_of: Callable[[int, int
     """Save one file for every tile, empty ones included."""
     width, height = tiling.tile_width, tiling.tile_height
     band_height = max(_PIXELS_PER_BAND // width, 1)
-
-    def paint(band: pa.Table) -> pa.Table:
-        top = band["top"][0].as_py()
-        colours = band["argb"].to_numpy().astype(np.uint32)
-        image = np.zeros((min(band_height, height - top), width), ">u4")
-        image[band["local_y"].to_numpy() - top, band["local_x"].to_numpy()] = colours << 8 | colours >> 24
-        data, checksum = _compress(image)
-        key = band.select(["tile_x", "tile_y", "top"]).slice(0, 1)
-        return key.append_column("data", [[data]]).append_column("checksum", [[checksum]])
-
-    bands = (
-        tiles.selectExpr("tile_x", "tile_y", f"local_y - local_y % {band_height} AS top", "local_x", "local_y", "argb")
-        .groupBy("tile_x", "tile_y", "top")
-        .applyInArrow(paint, "tile_x int, tile_y int, top int, data binary, checksum bigint")
-    )
-    painted = {(band.tile_x, band.tile_y, band.top): (bytes(band.data), band.checksum) for band in bands.collect()}
+    bands = _painted_bands(tiles, tiling, band_height)
+    upcoming = next(bands, None)
     blank = cache(lambda n_rows: _compress(np.zeros((n_rows, width), ">u4")))
 
     def chunks(tile_x: int, tile_y: int) -> Iterator[bytes]:
+        nonlocal upcoming
         yield _SIGNATURE + _chunk(b"IHDR", struct.pack(">II", width, height) + _RGBA_8_BITS)
         yield _chunk(b"IDAT", _ZLIB_HEADER)
         so_far = zlib.adler32(b"")
         for top in range(0, height, band_height):
             n_rows = min(band_height, height - top)
-            data, checksum = painted.get((tile_x, tile_y, top)) or blank(n_rows)
+            if upcoming and upcoming[:3] == (tile_x, tile_y, top):
+                (data, checksum), upcoming = upcoming[3:], next(bands, None)
+            else:
+                data, checksum = blank(n_rows)
             so_far = _joined_checksum(so_far, checksum, n_rows * (1 + 4 * width))
             yield _chunk(b"IDAT", data)
         yield _chunk(b"IDAT", _FINAL_BLOCK + struct.pack(">I", so_far)) + _chunk(b"IEND", b"")
@@ -70,6 +64,28 @@ def save_png_tiles(tiles: DataFrame, tiling: Tiling, path_of: Callable[[int, int
         files.write(path_of(*tile), chunks(*tile))
 
 
+def _painted_bands(tiles: DataFrame, tiling: Tiling, band_height: int) -> Iterator[Row]:
+    """The tile, top row, compressed data and checksum of each band that has pixels, in order."""
+    width, height = tiling.tile_width, tiling.tile_height
+
+    def paint(band: pa.Table) -> pa.Table:
+        top = band["top"][0].as_py()
+        colours = band["argb"].to_numpy().astype(np.uint32)
+        image = np.zeros((min(band_height, height - top), width), ">u4")
+        image[band["local_y"].to_numpy() - top, band["local_x"].to_numpy()] = colours << 8 | colours >> 24
+        data, checksum = _compress(image)
+        return band.select(_BAND).slice(0, 1).append_column("data", [[data]]).append_column("checksum", [[checksum]])
+
+    bands = (
+        tiles.selectExpr("tile_x", "tile_y", f"local_y - local_y % {band_height} AS top", "local_x", "local_y", "argb")
+        .groupBy(*_BAND)
+        .applyInArrow(paint, "tile_x int, tile_y int, top int, data binary, checksum bigint")
+    )
+    if tiling.canvas.width * tiling.canvas.height <= _PIXELS_FETCHED_AT_ONCE:
+        return iter(sorted(bands.collect()))
+    return stage(bands).orderBy(*_BAND).toLocalIterator()
+
+
 def _compress(image: np.ndarray) -> tuple[bytes, int]:
     """The rows of an image, each after a zero byte for "no filter", as deflate blocks, and their Adler-32."""
     rows = np.pad(image.view(np.uint8), ((0, 0), (1, 0)))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planara.files import Files
-from planara.functions.literals import Sql, string
+from planara.functions.literals import string
 from planara.geometry import Kind, attributes_of, kind_of
 from planara.operators.collections import as_polygons, in_view
 from planara.raster.canvas import Canvas
+from planara.sinks.tables import writer
 
 _STYLE = 'fill="none" stroke="green" stroke-width="1" stroke-linecap="round"'
 
@@ -18,13 +19,14 @@ def svg_elements(shapes: DataFrame, canvas: Canvas) -> DataFrame:
 
     A polygon gives one row per ring.
     """
+    shapes, canvas = canvas.orient(shapes)
     shapes = as_polygons(in_view(shapes, canvas.view))
     tag, line = {
         Kind.POLYGON: ("polygon", "explode(rings)"),
         Kind.PATH: ("polyline", "path"),
         Kind.POINT: ("polyline", "array_repeat(struct(x, y), 2)"),
     }[kind_of(shapes)]
-    pixel: Sql = f"concat(string({canvas.column('_vertex.x')}), ',', string({canvas.row('_vertex.y')}))"
+    pixel = f"concat(string({canvas.column('_vertex.x')}), ',', string({canvas.row('_vertex.y')}))"
     attributes = attributes_of(shapes)
     return (
         shapes.selectExpr(*attributes, f"{line} AS line")
@@ -39,7 +41,7 @@ def save_svg_fragments(elements: DataFrame, order: Sequence[str], canvas: Canvas
     opening = string(f'<svg xmlns="http://www.w3.org/2000/svg" {size}>')
     frame = elements.sparkSession.sql(f"VALUES (0, {opening}), (2, '</svg>') AS frame(section, element)")
     document = elements.selectExpr("1 AS section", *order, "element").unionByName(frame, allowMissingColumns=True)
-    document.orderBy("section", *order).select("element").write.mode("overwrite").text(folder)
+    writer(document.orderBy("section", *order).select("element"), folder).text(folder)
 
 
 def join_svg_fragments(files: Files, folder: str, path: str) -> None:

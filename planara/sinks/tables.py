@@ -1,14 +1,21 @@
-"""Parquet tables that a job writes as a whole. Running the job again replaces them, so no row is ever doubled."""
+"""Tables that a job writes as a whole. Running the job again replaces them, so no row is ever doubled."""
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 
+from planara.files import Files
 from planara.functions.literals import Sql
 from planara.plans.staging import named
 
 
+def writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of this library's earlier output at a path, and of nothing else."""
+    Files(rows.sparkSession).claim(path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Write a table and return it as read back.
 
@@ -20,12 +27,17 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order:
 
 def write_as_arranged(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Like :func:`write_table`, but each task writes the rows that it has, in their order."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
+    writer(rows, path).partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_measured(rows: DataFrame, path: str, **aggregates: Sql) -> dict[str, Any]:
     """Write a table and compute aggregates over it in the same pass."""
     observation = Observation()
-    rows.observe(observation, *named(**aggregates)).write.mode("overwrite").parquet(path)
+    writer(rows.observe(observation, *named(**aggregates)), path).parquet(path)
     return observation.get
+
+
+def write_wkt_files(rows: DataFrame, folder: str) -> None:
+    """Write ``wkt`` and ``payload`` as semicolon-separated text files with a header, which the WKT layout reads."""
+    writer(rows.selectExpr("wkt AS WKT", "payload"), folder).csv(folder, sep=";", header=True)

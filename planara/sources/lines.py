@@ -19,7 +19,6 @@ OnBad = Literal["drop", "keep", "fail"]
 
 # Parsing costs far more per byte than scanning, so inputs too small for Spark to split are spread by hand.
 _BYTES_WORTH_A_TASK = 96 << 10
-_SMALLEST_SCAN_SPLIT = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -84,15 +83,12 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a freshly read table out to idle cores if its files are too few and small to occupy them."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    paths = table.inputFiles()
-    if len(paths) >= cores:
-        return table
-    files = Files(table.sparkSession)
-    size = sum(files.size(unquote(path)) for path in paths)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks, key) if tasks > max(len(paths), size // _SMALLEST_SCAN_SPLIT) else table
+    """Deal freshly read rows out to idle cores if their files are too few and small to occupy them."""
+    n_splits, n_tasks = table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism
+    if n_splits < n_tasks and (paths := table.inputFiles()):
+        files = Files(table.sparkSession)
+        n_tasks = min(n_tasks, sum(files.size(unquote(path)) for path in paths) // _BYTES_WORTH_A_TASK)
+    return table.repartition(n_tasks, key) if n_splits < n_tasks else table
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.functions.boxes import Box
 from planara.plans.staging import named, together
 from planara.sinks.incremental import BatchLog
-from planara.sources.lines import LINE_SCHEMA, number_lines, with_origin
+from planara.sources.lines import LINE_SCHEMA, number_lines, spread, with_origin
 from planara.sources.wkt import parse_wkt_lines
 from planara.streaming.feeds import Feed
 
@@ -37,9 +37,7 @@ def ingest_wkt_stream(spark: SparkSession, lines: Feed, output: str) -> DataFram
     def handle(arrived: DataFrame, batch: int) -> None:
         if is_text:
             arrived = number_lines(arrived, tallies.read(before=batch).selectExpr("sum(n_lines)").first()[0] or 0)
-        if arrived.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
-            arrived = arrived.repartition(cores, "line_id")
-        parsed = parse_wkt_lines(arrived).staged()
+        parsed = parse_wkt_lines(spread(arrived, "line_id")).staged()
         together(
             spark,
             lambda: polygons.append(parsed.shapes(), batch),

@@ -47,6 +47,20 @@ def test_area_weighted_payload(rows, plain):
     assert_rows(rows, expected, tolerance=1e-8)
 
 
+@checks(reports.zone_coverage_share)
+def test_zone_coverage_share(rows, plain):
+    def is_covered(inside):
+        return inside[:, 0] & inside[:, 1:].any(axis=1)
+
+    usable = [pair for pair in plain.coverage_with_zones if pair[0].payload >= -95]
+    windows = grouped(usable, lambda pair: pair[1].line_id, lambda pair: pair[0].rings)
+    for (zone_id, *found), zone in zip(sorted(rows), sorted(plain.zones), strict=True):
+        area = geometry.union_area([zone.rings])
+        covered = geometry.area_where([zone.rings, *windows[zone_id]], is_covered, (zone.minx, zone.maxx))
+        assert zone_id == zone.line_id
+        assert found == pytest.approx([area, covered, covered / area if area else None], rel=1e-8, abs=1e-11)
+
+
 @checks(reports.district_lookup)
 def test_district_lookup(rows, plain):
     names = dict(plain.select("SELECT district_id, district_name FROM districts"))

@@ -91,5 +91,5 @@ def read_png(path: Path) -> tuple[tuple[int, int], dict]:
     rows = rows.reshape(height, 1 + 4 * width)
     assert not rows[:, 0].any()
     image = rows[:, 1:].reshape(height, width, 4)
-    drawn = np.argwhere(image.any(axis=2)).tolist()
+    drawn = np.argwhere(image.view(np.uint32)[:, :, 0]).tolist()
     return (width, height), {(px, py): argb(*np.roll(image[py, px], 1).tolist()) for py, px in drawn}

@@ -75,6 +75,14 @@ def test_ingest_after_a_stop_leaves_no_row_twice_and_spares_other_files(spark, t
     assert (output / "notes.txt").exists() and not (output / "shapes" / "_temporary").exists()
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, text_file, output):
+    (output / "shapes").mkdir(parents=True)
+    (output / "shapes" / "precious.txt").write_text("not the job's")
+    with pytest.raises(FileExistsError, match="left alone"):
+        ingest.ingest(spark, text_file("windows.csv", WINDOWS), str(output))
+    assert (output / "shapes" / "precious.txt").exists()
+
+
 def test_tiles_and_stitched_image_hold_the_same_pixels(spark, text_file, output):
     maps.heat_tiles(spark, text_file("earlier.csv", ["0,0,20,10"]), str(output), canvas=CANVAS, tiles=(2, 2))
     pixels = maps.heat_tiles(

@@ -45,6 +45,15 @@ def test_lengths_within(spark, grain):
     assert_rows(found.where("length > 1e-9"), [row for row in lengths if row[2] > 1e-9], tolerance=1e-9)
 
 
+def test_pieces_of_one_region_hold_a_stretch_once(spark):
+    lattice = Lattice(6)
+    lines, shapes = lattice.paths(15), lattice.polygons(24)
+    regions = frames.polygons(spark, shapes).selectExpr("id % 3 AS region", "* EXCEPT (id)")
+    lengths = [(i, j, geometry.held_length(lines[i], shapes[j::3])) for i, j in product(range(15), range(3))]
+    found = lengths_within(frames.paths(spark, lines), regions)
+    assert_rows(found, [row for row in lengths if row[2] > 0], tolerance=1e-9)
+
+
 @pytest.mark.parametrize("grain", LATTICES)
 def test_dissolved_groups_hold_what_their_pieces_hold(spark, grain):
     shapes = Lattice(3, size=5, **LATTICES[grain]).polygons(160)

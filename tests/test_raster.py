@@ -4,14 +4,13 @@ from collections import Counter
 import pytest
 
 from planara.geometry import Envelope
-from planara.operators.collections import swap_axes
 from planara.raster.canvas import Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, heat_ramp, overlay
 from planara.raster.drawing import draw, fill_polygons
 from planara.raster.filters import blur
 from planara.sinks.png import save_png
 from tests.support import frames, geometry
-from tests.support.comparing import assert_rows, rows_of
+from tests.support.comparing import assert_rows
 from tests.support.frames import Lattice
 from tests.support.images import Picture, argb, read_png
 
@@ -64,7 +63,10 @@ def test_a_view_without_extent_has_one_pixel_in_use(spark):
 def test_swapped_axes(spark):
     shapes = Lattice(3).polygons(10)
     turned = [[[(y, x) for x, y in ring] for ring in shape] for shape in shapes]
-    assert_rows(swap_axes(frames.polygons(spark, shapes)), rows_of(frames.polygons(spark, turned)))
+    canvas, picture = Canvas(9, 7, Envelope(-3, -1, 2, 5), swap_axes=True), Picture(9, 7, -1, -3, 5, 2)
+    assert_rows(draw(frames.polygons(spark, shapes), canvas), as_rows(picture.outlines(turned)))
+    filled = Counter(pixel for shape in turned for pixel in picture.filled(shape))
+    assert_rows(fill_polygons(frames.polygons(spark, shapes), canvas, n="count(*)"), as_rows(filled))
 
 
 @pytest.mark.parametrize("factors", [(1,), (1, 2, 1), (1, 6, 15, 20, 15, 6, 1)])
@@ -109,9 +111,9 @@ def test_stitching_undoes_uneven_tiling(spark):
     assert_rows(tiling.stitch(tiles).select("px", "py", "weight"), rows)
 
 
-@pytest.mark.parametrize("n_pixels", [0, 500])
-def test_png_of_several_bands_reads_back(spark, tmp_path, n_pixels):
+@pytest.mark.parametrize("n_pixels, height", [(0, 1001), (500, 1001), (500, 20_001)])
+def test_png_of_several_bands_reads_back(spark, tmp_path, n_pixels, height):
     draw_at = random.Random(1).choice
     image = {(draw_at(range(2001)), draw_at([0, 261, 262, 1000])): draw_at(range(1, 2**32)) for _ in range(n_pixels)}
-    save_png(frames.frame(spark, as_rows(image), PIXELS("argb")), Canvas(2001, 1001), str(tmp_path / "image.png"))
-    assert read_png(tmp_path / "image.png") == ((2001, 1001), image)
+    save_png(frames.frame(spark, as_rows(image), PIXELS("argb")), Canvas(2001, height), str(tmp_path / "image.png"))
+    assert read_png(tmp_path / "image.png") == ((2001, height), image)

@@ -120,6 +120,8 @@ def test_misuse_is_refused(spark):
     windows = frames.polygons(spark, [SQUARE])
     with pytest.raises(ValueError, match="both sides"):
         spatial_join(windows, frames.points(spark, []))
+    with pytest.raises(ValueError, match=r"use the column names \['grid'\]"):
+        spatial_join(windows, frames.points(spark, [], "grid"))
     with pytest.raises(ValueError, match="unknown predicate"):
         spatial_join(windows, windows, "near")
     with pytest.raises(ValueError, match="no geometry"):
