@@ -53,7 +53,8 @@ def join_files(
         )
     window = ["window_id", *details]
     counts = pairs.groupBy(*window).agg(*named(n_objects="count(*)"))
-    summary = write_measured(counts, f"{output}/counts", n="count(*)", first=f"min(struct({', '.join(window)}))")
+    first = f"min(struct({', '.join(window)}))"
+    summary = write_measured(counts, f"{output}/counts", n="count(*)", first=first, longest="max(n_objects)")
     first_window = dict(zip(window, summary["first"])) if summary["n"] else None
     log.info("%d windows have a match; the first is %s", summary["n"], first_window)
-    return JoinReport(list_matches(pairs, window, "object_id"), summary["n"], first_window)
+    return JoinReport(list_matches(pairs, window, "object_id", summary["longest"] or 0), summary["n"], first_window)

@@ -11,7 +11,7 @@ from planara.raster.canvas import MAINLAND, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, heat_ramp, overlay
 from planara.raster.drawing import draw, draw_outlines, draw_points, fill_polygons
 from planara.raster.filters import blur, zoom_out
-from planara.sinks.images import save_image, save_tiles
+from planara.sinks.images import save_image, save_tiled_image, save_tiles
 from planara.sinks.png import save_png
 from planara.sinks.svg import join_svg_fragments, save_svg_fragments, svg_elements
 from planara.sinks.tables import write_table
@@ -74,7 +74,8 @@ def vector_map(
     return elements
 
 
-def _heat(shapes: DataFrame, canvas: Canvas, radius: int) -> DataFrame:
+def render_heat(shapes: DataFrame, canvas: Canvas, radius: int = 2) -> DataFrame:
+    """The blurred and coloured pixels of a collection, ready to be saved in any number of forms."""
     return colour(blur(draw(_identified(shapes), canvas), canvas, radius), heat_ramp)
 
 
@@ -88,7 +89,7 @@ def heat_image(
 ) -> DataFrame:
     """Draw a blurred heat map as one image."""
     with reporting_loader(spark, output) as load:
-        return save_image(_heat(load(shapes, layout), canvas, radius), canvas, output)
+        return save_image(render_heat(load(shapes, layout), canvas, radius), canvas, output)
 
 
 def heat_tiles(
@@ -103,12 +104,9 @@ def heat_tiles(
     stitch: bool = False,
 ) -> DataFrame:
     """Draw a blurred heat map in tiles. Save the tiles, the image stitched from them, or both."""
-    tiling = Tiling(canvas, *tiles)
     with reporting_loader(spark, output) as load:
-        pixels = tiling.split(_heat(load(shapes, layout), canvas, radius))
-    if keep_tiles:
-        pixels = save_tiles(pixels, tiling, output)
-    return save_image(tiling.stitch(pixels), canvas, output, "-stitched") if stitch else pixels
+        pixels = render_heat(load(shapes, layout), canvas, radius)
+    return save_tiled_image(pixels, Tiling(canvas, *tiles), output, keep_tiles, stitch)
 
 
 def choropleth(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.files import Files
 from planara.jobs import maps
 from planara.plans.staging import together, union_all
-from planara.raster.canvas import DOUBLE_SCREEN, SCREEN, Canvas
+from planara.raster.canvas import DOUBLE_SCREEN, SCREEN, Canvas, Tiling
+from planara.sinks.images import save_image, save_tiled_image
 from planara.sources.loading import Input, reporting_loader
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,8 @@ def map_suite(
 ) -> DataFrame:
     """Render the seven standard maps in order, each into a folder of its name, and summarize what was saved.
 
-    Every text input is parsed once. The run stops at the first map that fails; ``status.json`` tells how far it got.
+    Every text input is parsed once, and heat maps of one size share their rendering. The run stops at the first map
+    that fails; ``status.json`` tells how far it got.
     """
     files, summaries, finished = Files(spark), [], []
 
@@ -73,12 +75,16 @@ def _steps(
     def choropleth(folder: str) -> DataFrame:
         return maps.choropleth(spark, loaded("polygons"), loaded("points"), folder)
 
-    def tiled(folder: str, **options: object) -> DataFrame:
-        return maps.heat_tiles(spark, loaded("rectangles"), folder, **options)
+    @cache
+    def heat(canvas: Canvas) -> DataFrame:
+        return maps.render_heat(loaded("rectangles"), canvas)
+
+    def tiled(folder: str, canvas: Canvas = SCREEN, **forms: bool) -> DataFrame:
+        return save_tiled_image(heat(canvas), Tiling(canvas, 4, 4), folder, **forms)
 
     return [
         _Step("scatter_plot", scatter),
-        _Step("heat_map", lambda folder: maps.heat_image(spark, loaded("rectangles"), folder)),
+        _Step("heat_map", lambda folder: save_image(heat(SCREEN), SCREEN, folder)),
         _Step("choropleth_map", choropleth, "fill"),
         _Step("heat_map_stitched", partial(tiled, keep_tiles=False, stitch=True)),
         _Step("heat_map_tiles", tiled),

@@ -71,7 +71,7 @@ def refresh_counts(
 
 def repair_table(spark: SparkSession, shapes: DataFrame, output: str) -> DataFrame:
     """Write the table ``repaired``: every shape with readable WKT as valid polygons of the same region."""
-    repaired = repair_shapes(from_wkt(shapes), ["shape_id", "payload"])
+    repaired = repair_shapes(shapes.select("shape_id", "wkt", "payload"))
     return write_table(repaired.select("shape_id", "wkt", "area", "payload"), f"{output}/repaired")
 
 

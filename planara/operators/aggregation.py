@@ -10,6 +10,7 @@ from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
 from planara.plans.staging import named, stage, union_all
+from planara.session import task_rows
 
 
 def count_per_window(
@@ -38,13 +39,19 @@ def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggr
     return matches.groupBy(*points.columns).agg(*named(**aggregates))
 
 
-def list_matches(pairs: DataFrame, window: Sequence[str], object_key: str) -> DataFrame:
+def list_matches(pairs: DataFrame, window: Sequence[str], object_key: str, longest: int) -> DataFrame:
     """Each matched window with ``n_objects`` and the ascending, comma-joined ``object_ids``.
 
-    A window's list is a single value, so this is for reading and export; compute on the pairs themselves.
+    If the ``longest`` list is too much for a task, ranges of ids are sorted and spelled in parallel first. A list is
+    still a single value in the end, so this is for reading and export; compute on the pairs themselves.
     """
     listed = f"array_join(CAST(sort_array(collect_list({object_key})) AS ARRAY<STRING>), ',')"
-    return pairs.groupBy(*window).agg(*named(n_objects="count(*)", object_ids=listed))
+    summary = named(n_objects="count(*)", object_ids=listed)
+    if longest <= (ids_per_range := task_rows(pairs.sparkSession)):
+        return pairs.groupBy(*window).agg(*summary)
+    ranges = pairs.groupBy(*window, *named(id_range=f"{object_key} div {ids_per_range}")).agg(*summary)
+    joined = "array_join(sort_array(collect_list(struct(id_range, object_ids))).object_ids, ',')"
+    return ranges.groupBy(*window).agg(*named(n_objects="sum(n_objects)", object_ids=joined))
 
 
 def point_join_sizes(windows: DataFrame, points: DataFrame, window_key: str, point_key: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A stretch of an edge is on the border of the union if the group fills exactly one of its sides. What fills them is
 found piece by piece and pair by pair, and summed along each edge by a window. So no task ever holds the polygons of
-a whole group: only the finished border, which is the size of the result, is gathered to be joined into rings.
+a whole group: only the finished border of each cluster of polygons is gathered, to be joined into rings.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from planara.kernels.rings import REGION_TYPE, trace
 from planara.kernels.udf import as_udf
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
+from planara.operators.components import connected_components
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_own_boxes
-from planara.plans.staging import named, union_all
+from planara.plans.staging import named, stage, union_all
 
 # At a position x, y on the edge x1, y1, x2, y2: how the numbers of polygons on its two sides change, and the
 # number of other edges that speak for the same stretch.
@@ -37,12 +39,16 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     Input rings may cross; each polygon is read by the even-odd rule. Parts without area are left out.
     """
     index = _index_groups(polygons, by)
-    borders = (
-        union_all([_border_segments(index), index.rows.select("_group", "n_copies")])
-        .groupBy("_group")
-        .agg(*named(n_pieces="sum(n_copies)", segments="collect_list(segment)"))
-    )
-    return trace_borders(borders).select("_group.*", "n_pieces", "polygons", "area")
+    # If all polygons together are few, so are those of any group.
+    if index.fits_broadcast():
+        return _merged(index).select("_group.*", "n_pieces", "polygons", "area")
+    summary = named(n_pieces="sum(n_pieces)", polygons="flatten(collect_list(polygons))", area="sum(area)")
+    return _merged_clusters(index).groupBy(*by).agg(*summary)
+
+
+def dissolve_clusters(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like :func:`dissolve`, but with a row for each cluster of a group whose boxes are clear of all the rest."""
+    return _merged_clusters(_index_groups(polygons, by))
 
 
 def union_areas(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -64,6 +70,19 @@ def _index_groups(polygons: DataFrame, by: Sequence[str]) -> CellIndex:
     return index_shapes(collapse_copies(grouped, ["_group"])).cells
 
 
+def _merged(index: CellIndex) -> DataFrame:
+    members = union_all([_border_segments(index), index.rows.select("_group", "n_copies")])
+    borders = members.groupBy("_group").agg(*named(n_pieces="sum(n_copies)", segments="collect_list(segment)"))
+    return trace_borders(borders)
+
+
+def _merged_clusters(index: CellIndex) -> DataFrame:
+    links = join_own_boxes(index, on=["_group"]).selectExpr("left_entry AS node", "right_entry AS other")
+    labelled = connected_components(index.rows.selectExpr("*", "entry AS node"), links)
+    clusters = labelled.selectExpr("* EXCEPT (_group, node, component)", "struct(_group AS whole, component) AS _group")
+    return _merged(replace(index, rows=stage(clusters))).select("_group.whole.*", "n_pieces", "polygons", "area")
+
+
 def _changes_along_edges(index: CellIndex) -> DataFrame:
     paired = join_own_boxes(index, on=["_group"]).selectExpr(
         "_group", f"{runs_near('left_outline', RIGHT)} AS one", f"{runs_near('right_outline', LEFT)} AS other"

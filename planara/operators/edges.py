@@ -14,7 +14,7 @@ from planara.functions.literals import Sql
 from planara.functions.orientation import straddle
 from planara.geometry import Kind, attributes_of, kind_of
 from planara.operators.collections import as_polygons
-from planara.plans.staging import fence
+from planara.plans.staging import bind
 
 LEFT_EDGE, RIGHT_EDGE = Edge.named("left_"), Edge.named("right_")
 
@@ -73,6 +73,6 @@ def meetings(pairs: DataFrame, columns: Sequence[Sql]) -> DataFrame:
     close = with_edges(close, "right_").where(LEFT_EDGE.box().meets(RIGHT_EDGE.box()))
     details = ["{0}chain_no", "{0}edge_no", "{0}chain.line AS {0}line", "{0}chain.is_ray AS {0}is_ray"]
     described = [detail.format(side) for side in ("left_", "right_") for detail in details]
-    tested = close.selectExpr(*columns, *LEFT_EDGE, *RIGHT_EDGE, *described)
-    tested = tested.selectExpr("*", f"{straddle(LEFT_EDGE, RIGHT_EDGE)} AS _straddle")
-    return fence(tested).where("_straddle <= 0").selectExpr("* EXCEPT (_straddle)", "_straddle < 0 AS is_crossing")
+    close = close.selectExpr(*columns, *LEFT_EDGE, *RIGHT_EDGE, *described)
+    meeting = bind(close, "_straddle", straddle(LEFT_EDGE, RIGHT_EDGE)).where("_straddle <= 0")
+    return meeting.selectExpr("* EXCEPT (_straddle)", "_straddle < 0 AS is_crossing")

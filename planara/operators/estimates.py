@@ -7,7 +7,7 @@ from planara.functions.literals import double
 from planara.operators.collections import box_of, collapse_copies, keep
 from planara.operators.distance import distance_join
 from planara.operators.joins import spatial_join
-from planara.plans.cells import RIGHT, CellIndex, join_boxes
+from planara.plans.cells import CellIndex, join_boxes
 from planara.plans.skew import lookup
 from planara.plans.staging import named, stage, stage_measured, together
 
@@ -22,35 +22,40 @@ def estimate_pairs(
 ) -> DataFrame:
     """One row with the estimated ``n_pairs`` of windows and objects that meet, or lie within a distance.
 
-    Only a sample of the objects is joined, and each match counts for the inverse of its object's chance. A uniform
-    sample would miss the few objects on a hot spot, so chances rise with the number of windows around. Those are
-    counted between strata: boxes snapped to a grid of ``stratum_size``. The sample is drawn by a hash of ``key``.
+    Only a sample of the objects is joined, with the windows around it, and each match counts for the inverse of its
+    object's chance. A uniform sample would miss the few objects on a hot spot, so chances rise with the number of
+    windows nearby. Those are counted between strata: boxes snapped to a grid of ``stratum_size``. The sample is drawn
+    by a hash of ``key``, so the same input gives the same estimate.
     """
-    spark = windows.sparkSession
-    windows, objects = together(
-        spark, lambda: stage(keep(collapse_copies(windows), "n_copies")), lambda: stage(keep(objects, key))
-    )
     reach, place = _snapped(box_of(windows).grown(distance or 0), stratum_size), _snapped(box_of(objects), stratum_size)
-    crowds, strata = together(
-        spark,
-        lambda: CellIndex.build(windows.groupBy(*named(**reach._asdict())).agg(*named(n_windows="sum(n_copies)"))),
-        lambda: CellIndex.build(objects.groupBy(*named(**place._asdict())).agg(*named(n_objects="count(*)"))),
+    (windows, crowds), (objects, strata) = together(
+        windows.sparkSession,
+        lambda: _stratified(windows, reach, "crowd", "n_windows"),
+        lambda: _stratified(objects, place, "stratum", "n_objects"),
     )
-    placed = objects.selectExpr("*", f"array({', '.join(place)}) AS stratum")
-    weighted = lookup(placed, _strides(crowds, strata, sample_size), ["stratum"])
-    sample = keep(weighted.where(f"xxhash64({key}) % stride = 0"), key, "stride")
+    near = stage(join_boxes(crowds, strata).select("crowd", "n_windows", "stratum", "n_objects"))
+    drawn = lookup(objects, _strides(near, sample_size), ["stratum"]).where(f"xxhash64({key}) % stride = 0")
+    sample = stage(keep(drawn, key, "stratum", "stride"))
+    around_sample = lookup(windows, near.join(sample, "stratum", "left_semi").select("crowd"), ["crowd"], "left_semi")
+    windows = keep(collapse_copies(around_sample), "n_copies")
     matches = spatial_join(windows, sample) if distance is None else distance_join(windows, sample, distance)
     return matches.selectExpr("coalesce(sum(n_copies * stride), 0) AS n_pairs")
 
 
-def _strides(crowds: CellIndex, strata: CellIndex, sample_size: int) -> DataFrame:
+def _stratified(shapes: DataFrame, box: Box, name: str, count: str) -> tuple[DataFrame, CellIndex]:
+    """The shapes with their stratum, and an index of the strata with their sizes."""
+    placed = stage(shapes).selectExpr("*", f"array({', '.join(box)}) AS {name}")
+    sizes = placed.groupBy(name).agg(*named(**{count: "count(*)"}))
+    return placed, CellIndex.build(sizes.selectExpr("*", *Box(*(f"double({name}[{n}])" for n in range(4))).columns()))
+
+
+def _strides(near: DataFrame, sample_size: int) -> DataFrame:
     """For each ``stratum`` of objects that may have a match, the ``stride``: one in so many of them is drawn.
 
     Whole weights make the estimate independent of the order of the rows.
     """
-    near = join_boxes(crowds, strata).groupBy("n_objects", *named(stratum=f"array({', '.join(RIGHT)})"))
     loads, total = stage_measured(
-        near.agg(*named(load="sum(n_windows)")),
+        near.groupBy("stratum", "n_objects").agg(*named(load="sum(n_windows)")),
         objects="sum(n_objects)",
         pairs="sum(CAST(n_objects AS DECIMAL(18)) * load)",
     )
@@ -60,4 +65,4 @@ def _strides(crowds: CellIndex, strata: CellIndex, sample_size: int) -> DataFram
 
 def _snapped(box: Box, size: float) -> Box:
     """The box in whole grid cells. Boxes that meet still do."""
-    return Box(*(f"double(floor({bound} / {double(size)}))" for bound in box))
+    return Box(*(f"floor({bound} / {double(size)})" for bound in box))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
@@ -17,7 +17,7 @@ from planara.kernels.arrays import pack, structs
 from planara.kernels.point_tree import PointTree, nearest_finder
 from planara.kernels.udf import as_udf, in_slices
 from planara.plans.skew import lookup, measure, top_per_group
-from planara.plans.staging import named, row_bytes, stage, stage_measured
+from planara.plans.staging import named, row_bytes, stage, stage_measured, union_all
 from planara.session import broadcast_limit, task_rows
 
 _BUCKETS_PER_NEIGHBOUR = 16
@@ -55,18 +55,26 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key
     queries, spark = queries.selectExpr(f"{query_key} AS query", "x", "y"), queries.sparkSession
     if size["rows"] <= task_rows(spark) and (size["bytes"] or 0) <= broadcast_limit(spark):
         matches = as_udf(_matcher(targets.toArrow(), k), _matches_type(targets))("x", "y")
-        ranked = queries.select("query", F.posexplode(matches)).selectExpr("query", "pos + 1 AS rank", "col.*")
+        ranked = _ranked(queries, matches)
     else:
-        ranked = top_per_group(_search_regions(queries, targets, k, size["rows"]), ["query"], "squared, target", k)
+        ranked = _search_regions(queries, targets, k, size["rows"])
     return ranked.selectExpr(f"query AS {query_key}", "rank", f"target AS {target_key}", "sqrt(squared) AS distance")
 
 
-def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: int) -> DataFrame:
-    """The best matches of each query in every region that may hold one of its neighbours."""
+def _ranked(queries: DataFrame, matches: Column | str) -> DataFrame:
+    return queries.select("query", F.posexplode(matches)).selectExpr("query", "col.*", "pos + 1 AS rank")
+
+
+def _regions(targets: DataFrame, n_targets: int) -> PointTree:
+    """Regions with about equally many targets, from a sample of bounded size."""
     n_splits = min((n_targets // task_rows(targets.sparkSession)).bit_length(), _MOST_REGION_SPLITS)
     share = min(1.0, (_SAMPLES_PER_REGION << n_splits) / n_targets)
     sample = targets.select("x", "y").sample(share, seed=0).toArrow()
-    regions, _ = PointTree.build(_positions(sample["x"], sample["y"]), min(n_splits, len(sample).bit_length() - 1))
+    return PointTree.build(_positions(sample["x"], sample["y"]), min(n_splits, len(sample).bit_length() - 1))[0]
+
+
+def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: int) -> DataFrame:
+    regions = _regions(targets, n_targets)
 
     @F.arrow_udf("bigint")
     def home(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -80,17 +88,18 @@ def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: i
         query, region = occupied.leaves_within(_positions(x, y), reach.to_numpy())
         return pack(pa.array(region), query, len(x))
 
-    at_home = stage(_search(queries.withColumn("region", home("x", "y")), targets, k))
+    at_home = _search(queries.withColumn("region", home("x", "y")), targets, k)
     reach = F.expr(f"coalesce(get(matches, {k - 1}).squared, double('inf'))")
-    others = F.explode(F.array_remove(within("x", "y", reach), F.col("region"))).alias("region")
-    abroad = _search(at_home.select("query", "x", "y", others), targets, k)
-    return at_home.unionByName(abroad).selectExpr("query", "inline(matches)")
+    at_home = stage(at_home.withColumn("others", F.array_remove(within("x", "y", reach), F.col("region"))))
+    settled, unsettled = at_home.where("size(others) = 0"), at_home.where("size(others) > 0")
+    abroad = _search(unsettled.selectExpr("query", "x", "y", "explode(others) AS region"), targets, k)
+    contenders = union_all([unsettled, abroad]).selectExpr("query", "inline(matches)")
+    return _ranked(settled, "matches").unionByName(top_per_group(contenders, ["query"], "squared, target", k))
 
 
 def _around_targets(regions: PointTree, targets: DataFrame) -> PointTree:
     """The same regions, with boxes around all of their targets instead of the sampled ones."""
-    bounds = Box.point().overall()
-    boxes = targets.groupBy("region").agg(*named(**bounds)).toArrow()
+    boxes = targets.groupBy("region").agg(*named(**Box.point().overall())).toArrow()
     low, high = np.full((2, regions.n_leaves), np.inf), np.full((2, regions.n_leaves), -np.inf)
     low[:, boxes["region"].to_numpy()] = _positions(boxes["minx"], boxes["miny"])
     high[:, boxes["region"].to_numpy()] = _positions(boxes["maxx"], boxes["maxy"])

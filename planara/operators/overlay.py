@@ -1,4 +1,4 @@
-"""What two shapes have in common: areas, lengths and clipped polygons.
+"""What a shape holds and what two shapes have in common: areas, lengths and polygons.
 
 The grid join finds the candidate pairs and trims each shape to the edges near its partner. The edges of a pair
 are then cut against each other inside the task that holds it.
@@ -28,8 +28,9 @@ from planara.operators.candidates import (
     index_shapes,
     outline_of,
 )
+from planara.operators.grids import regular_cells
 from planara.plans.cells import LEFT, RIGHT
-from planara.plans.staging import bind, fence, named, together
+from planara.plans.staging import bind, named, together
 
 _SPANS = "array<struct<start: double, length: double>>"
 
@@ -40,6 +41,12 @@ def held_areas(polygons: DataFrame) -> DataFrame:
     return outlined.select(*attributes_of(polygons), as_udf(_own_area, "double")("_outline").alias("area"))
 
 
+def held_regions(polygons: DataFrame) -> DataFrame:
+    """The attributes of each polygon with what it holds as valid ``polygons``, and their ``area``."""
+    outlined = bind(polygons, "_outline", outline_of(polygons))
+    return outlined.select(*attributes_of(polygons), F.inline(F.array(as_udf(_own_region, REGION_TYPE)("_outline"))))
+
+
 def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFrame:
     """The attributes of each two polygons whose common ``area`` exceeds a threshold."""
     left, right = index_both(left, right)
@@ -79,21 +86,19 @@ def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0)
     """
     size, attributes = double(tile_size), attributes_of(polygons)
     tile = Box(f"(cx * {size})", f"(cy * {size})", f"((cx + 1D) * {size})", f"((cy + 1D) * {size})")
-    return (
-        polygons.selectExpr(*attributes, *BOX, f"{outline_of(polygons)} AS outline")
-        .selectExpr("*", f"explode(sequence(floor(minx / {size}), floor(maxx / {size}))) AS cx")
-        .selectExpr("*", f"explode(sequence(floor(miny / {size}), floor(maxy / {size}))) AS cy")
-        .selectExpr(*attributes, "cx", "cy", f"{runs_near('outline', tile)} AS runs", f"{box_outline(tile)} AS frame")
-        .select(*attributes, "cx", "cy", F.inline(F.array(as_udf(_common_region, REGION_TYPE)("runs", "frame"))))
-        .where(f"area > {double(more_than)}")
+    outlined = polygons.selectExpr(*attributes, *BOX, f"{outline_of(polygons)} AS _outline")
+    framed = regular_cells(outlined, tile_size).selectExpr(
+        *attributes, "cx", "cy", f"{runs_near('_outline', tile)} AS _runs", f"{box_outline(tile)} AS _frame"
     )
+    clipped = bind(framed, "_region", as_udf(_common_region, REGION_TYPE)("_runs", "_frame"))
+    return clipped.select(*attributes, "cx", "cy", "_region.*").where(f"area > {double(more_than)}")
 
 
 def _cut_pairs(pairs: DataFrame, attributes: list[str], name: str, step: Callable[..., Column]) -> DataFrame:
     """The attributes of candidate pairs, and a column computed from the runs of each shape near the other."""
     runs = [f"{runs_near('left_outline', RIGHT)} AS _left_runs", f"{runs_near('right_outline', LEFT)} AS _right_runs"]
     trimmed = pairs.selectExpr(*attributes, *runs)
-    return fence(trimmed.select(*attributes, step("_left_runs", "_right_runs").alias(name)))
+    return bind(trimmed, name, step("_left_runs", "_right_runs")).select(*attributes, name)
 
 
 def _area_within(border: Segments, n_rows: int) -> pa.Array:
@@ -106,6 +111,10 @@ def _own_area(polygon: pa.Array) -> pa.Array:
     return _area_within(cut(polygon).border_of(FIRST), len(polygon))
 
 
+def _own_region(polygon: pa.Array) -> pa.Array:
+    return trace(cut(polygon).border_of(FIRST), len(polygon))
+
+
 def _common_area(first: pa.Array, second: pa.Array) -> pa.Array:
     return _area_within(cut(first, second).border_of(BOTH), len(first))
 

@@ -16,7 +16,7 @@ from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, edge_rows, vertex_row
 from planara.operators.joins import spatial_join
 from planara.plans.cells import CellIndex, join_own_boxes
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, fence, named, stage, together
+from planara.plans.staging import bind, named, stage, together
 
 
 def simplify_paths(paths: DataFrame, tolerance: float) -> DataFrame:
@@ -84,9 +84,9 @@ def _edge_index(polygons: DataFrame) -> CellIndex:
 def _ends_of_touched_edges(edges: CellIndex) -> DataFrame:
     """The ends of the edges that meet an edge with which they have no end in common."""
     are_joined = " OR ".join(LEFT_EDGE.has_end(*end) for end in RIGHT_EDGE.ends())
-    close = fence(join_own_boxes(edges).where(f"NOT ({are_joined})").select(*LEFT_EDGE, *RIGHT_EDGE))
+    close = bind(join_own_boxes(edges).where(f"NOT ({are_joined})"), "straddle", straddle(LEFT_EDGE, RIGHT_EDGE))
     ends = f"stack(4, {', '.join([*LEFT_EDGE, *RIGHT_EDGE])}) AS (x, y)"
-    return close.where(f"{straddle(LEFT_EDGE, RIGHT_EDGE)} <= 0").selectExpr(ends)
+    return close.where("straddle <= 0").selectExpr(ends)
 
 
 def _mark(polygons: DataFrame, key: str, positions: DataFrame) -> DataFrame:

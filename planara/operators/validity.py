@@ -8,9 +8,12 @@ from planara.functions.literals import Sql, double
 from planara.functions.orientation import side
 from planara.functions.outlines import outline, rays
 from planara.geometry import BOX, attributes_of
+from planara.operators.collections import keep
 from planara.operators.dissolve import dissolve
 from planara.operators.edges import LEFT_EDGE, RAY_CROSSES, RIGHT_EDGE, meetings
+from planara.operators.overlay import held_regions
 from planara.plans.staging import bind, named
+from planara.sources.wkt import from_wkt
 
 
 def measure_polygons(polygons: DataFrame) -> DataFrame:
@@ -62,15 +65,18 @@ def audit_polygons(polygons: DataFrame) -> DataFrame:
     return ring_pairs.groupBy(*known).agg(*named(status=status)).drop("_is_flat", "_n_holes")
 
 
-def repair_shapes(pieces: DataFrame, by: list[str]) -> DataFrame:
-    """Rewrite the pieces of each shape as valid ``wkt`` of the same region, with its ``area``.
+def repair_shapes(shapes: DataFrame) -> DataFrame:
+    """Rewrite each readable ``wkt`` as valid text of the same region, with its ``area``.
 
-    Both loops of a figure eight are kept, and a hole outside its shell becomes a polygon. A shape without area
-    gets no text.
+    Both loops of a figure eight are kept, and a hole outside its shell becomes a polygon. A shape without area gets
+    no text. Only multipolygons are shuffled, to merge their pieces; the other columns must tell them apart.
     """
+    others, is_single = shapes.drop("wkt").columns, f"{wkt.geometry_type('wkt')} = 'POLYGON'"
+    single = held_regions(keep(from_wkt(shapes.where(is_single)), *others))
+    merged = dissolve(from_wkt(shapes.where(f"NOT {is_single}")), others).drop("n_pieces")
     has_area = f"area >= {double(measures.SMALLEST_AREA)}"
-    return dissolve(pieces, by).selectExpr(
-        *by, f"IF({has_area}, {wkt.region_text('polygons')}, NULL) AS wkt", f"IF({has_area}, area, 0D) AS area"
+    return single.unionByName(merged).selectExpr(
+        *others, f"IF({has_area}, {wkt.region_text('polygons')}, NULL) AS wkt", f"IF({has_area}, area, 0D) AS area"
     )
 
 

@@ -17,7 +17,10 @@ SALTS = ("_left_salt", "_right_salt")
 # Only the busiest keys are split, which bounds the list that is broadcast. All others are joined unsplit.
 _MOST_SPLIT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 2_500
+# Shuffling a row costs about as much as comparing this many pairs.
 _COMPARISONS_PER_ROW = 40
+# Splitting one key further than this would copy more rows without occupying more tasks.
+_PARTS_PER_PARTITION = 16
 
 
 class Measured(NamedTuple):
@@ -95,16 +98,17 @@ def _busy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], split_rig
     )
     if not busiest:
         return None
+    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def parts(n_left: float, n_right: float) -> tuple[int, int]:
-        tasks = max(n_left * n_right / most_pairs, 1)
+        n_parts = min(max(n_left / most_rows, n_right / most_rows, n_left * n_right / most_pairs), most_parts)
         # Parts of equal size on both sides copy the fewest rows.
-        balanced = min(tasks, n_right / math.sqrt(most_pairs))
-        right_parts = math.ceil(max(n_right / most_rows, balanced, 1)) if split_right else 1
-        return math.ceil(max(n_left / most_rows, min(tasks / right_parts, n_left), 1)), right_parts
+        balanced = math.sqrt(n_parts * n_right / max(n_left, 1)) if split_right else 1
+        right_parts = math.ceil(min(max(balanced, 1), n_parts))
+        return math.ceil(n_parts / right_parts), right_parts
 
     schema = StructType([left.schema[key] for key in keys]).add("_left_parts", "integer").add("_right_parts", "integer")
-    return spark.createDataFrame([(*row[:-2], *parts(*row[-2:])) for row in busiest], schema)
+    return spark.createDataFrame([(*key, *parts(n_left, n_right)) for *key, n_left, n_right in busiest], schema)
 
 
 def _salted(rows: DataFrame, splits: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:

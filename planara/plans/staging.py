@@ -48,22 +48,14 @@ def named(**expressions: Sql) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def bind(frame: DataFrame, name: str, expression: Sql) -> DataFrame:
+def bind(frame: DataFrame, name: str, value: Sql | Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
-    A filter on a plain projection is pushed below it with a copy of the expression for every mention of the
-    column. Filters stay above a generator.
+    A filter on a plain projection is pushed below it, with a copy of the expression for every mention of the column.
+    A lambda in that copy would also take the earlier filters out of generated code. Filters stay above a generator.
     """
-    return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
-def fence(frame: DataFrame) -> DataFrame:
-    """The same rows, behind a generator that later filters cannot pass.
-
-    Pushed down, they would compute their columns a second time, and a lambda among those would take the earlier
-    filters out of generated code.
-    """
-    return frame.selectExpr("inline(array(struct(*)))")
+    computed = frame.withColumn("_bound", F.expr(value) if isinstance(value, str) else value)
+    return computed.selectExpr("* EXCEPT (_bound)", f"explode(array(_bound)) AS {name}")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from planara.operators.aggregation import count_per_window, point_join_sizes
 from planara.operators.collections import combine
 from planara.operators.estimates import estimate_pairs
 from planara.operators.joins import spatial_join
-from planara.plans.staging import named, together
+from planara.plans.staging import named, stage, together
 from planara.queries.tables import Tables
 
 # What counts as near, in degrees.
@@ -86,7 +86,7 @@ def join_result_size(spark: SparkSession, folder: str) -> DataFrame:
 def join_size_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many pairs three joins would give, before paying for them."""
     tables = Tables(spark, folder)
-    zones, probes = tables.zones(), tables.probes()
+    zones, probes = together(spark, lambda: stage(tables.zones()), lambda: stage(tables.probes()))
     joins = {
         "zones_probes": lambda: estimate_pairs(zones, probes, "point_id"),
         "coverage_zones": lambda: estimate_pairs(tables.coverage(), zones, "zone_id"),

@@ -26,3 +26,13 @@ def save_tiles(tiles: DataFrame, tiling: Tiling, output: str) -> DataFrame:
         lambda: save_png_tiles(tiles, tiling, lambda x, y: f"{output}/map-{x}-{y}.png"),
     )
     return table
+
+
+def save_tiled_image(
+    pixels: DataFrame, tiling: Tiling, output: str, keep_tiles: bool = True, stitch: bool = False
+) -> DataFrame:
+    """Cut an image into tiles. Save these, the image stitched from them with the suffix ``-stitched``, or both."""
+    if not (keep_tiles or stitch):
+        raise ValueError("neither the tiles nor the stitched image would be saved")
+    tiles = save_tiles(tiling.split(pixels), tiling, output) if keep_tiles else tiling.split(pixels)
+    return save_image(tiling.stitch(tiles), tiling.canvas, output, "-stitched") if stitch else tiles

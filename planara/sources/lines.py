@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Literal
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,11 +105,13 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(text: DataFrame, first_id: int = 0) -> DataFrame:
     """Number the rows of :func:`with_origin` consecutively, by file path and then by position in the file.
 
-    No line is shuffled: only the line counts of the splits are put in order and summed.
+    No line is shuffled: only one count per split is fetched, put in order and summed.
     """
     split = ["file_path", "split_start"]
     scanned = stage(text.withColumn("scan_order", F.monotonically_increasing_id()))
-    sizes = scanned.groupBy(*split).agg(*named(n_lines="count(*)", first_scanned="min(scan_order)"))
-    before = "sum(n_lines) OVER (ORDER BY file_path, split_start) - n_lines"
-    shifts = sizes.selectExpr(*split, f"{first_id}L + {before} - first_scanned AS shift")
-    return lookup(scanned, shifts, split).selectExpr("scan_order + shift AS line_id", "file_name", "line_text")
+    sizes = scanned.groupBy(*split).agg(*named(n_lines="count(*)", last_scanned="max(scan_order)")).toArrow()
+    sizes = sizes.sort_by([(column, "ascending") for column in split])
+    last_ids = first_id - 1 + np.cumsum(sizes["n_lines"].to_numpy())
+    shifts = sizes.select(split).append_column("shift", [last_ids - sizes["last_scanned"].to_numpy()])
+    numbered = lookup(scanned, text.sparkSession.createDataFrame(shifts), split)
+    return numbered.selectExpr("scan_order + shift AS line_id", "file_name", "line_text")

@@ -5,7 +5,7 @@ import pytest
 
 from planara.functions.wkt import region_text
 from planara.operators.collections import duplicate_polygons
-from planara.operators.dissolve import dissolve
+from planara.operators.dissolve import dissolve, dissolve_clusters
 from planara.operators.overlay import clip_to_tiles, lengths_within, overlap_areas
 from planara.operators.validity import audit_polygons, measure_polygons, repair_shapes
 from planara.raster.polygonize import polygonize
@@ -86,17 +86,23 @@ def test_dissolving_large_polygons_with_holes_and_islands(spark, at_any_size):
     assert geometry.is_valid_region(geometry.from_text(wkt))
 
 
+def test_a_group_can_be_dissolved_cluster_by_cluster(spark):
+    shapes = frames.polygons(spark, [[square(x, 0)] for x in (0, 1, 2, 2, 7, 8, 20)]).selectExpr("*", "'a' AS batch")
+    clusters = dissolve_clusters(shapes, ["batch"]).selectExpr("batch", "n_pieces", "area", "size(polygons[0][0])")
+    assert_rows(clusters, [("a", 4, 3.0, 5), ("a", 2, 2.0, 5), ("a", 1, 1.0, 5)])
+
+
 def test_repair_keeps_both_loops_and_frees_a_stray_hole(spark):
     figure_eight, flat = [ring((0, 0), (2, 2), (2, 0), (0, 2))], [ring((0, 0), (1, 1), (2, 2))]
     pinched = [ring((0, 0), (2, 0), (1, 1), (3, 1), (2, 0), (4, 0), (4, 4), (0, 4))]
-    shapes = frames.polygons(
-        spark, [figure_eight, [square(0, 0), square(5, 5)], flat, pinched, [ring((1, 1), (1, 1), (1, 1))]]
-    )
+    broken = [figure_eight, [square(0, 0), square(5, 5)], flat, pinched, [ring((1, 1), (1, 1), (1, 1))]]
+    side_by_side = "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((0 0, 1 1, 0 1, 0 0)))"
+    shapes = frames.frame(spark, enumerate([*map(geometry.to_text, broken), side_by_side, None]), "id int, wkt string")
     rows = [
         (key, [len(polygon) for polygon in geometry.from_text(wkt)], area)
-        for key, wkt, area in rows_of(repair_shapes(shapes, ["id"]))
+        for key, wkt, area in rows_of(repair_shapes(shapes))
     ]
-    assert_rows(rows, [(0, [1, 1], 2.0), (1, [1, 1], 2.0), (2, [], 0.0), (3, [2], 15.0), (4, [], 0.0)])
+    assert_rows(rows, [(0, [1, 1], 2.0), (1, [1, 1], 2.0), (2, [], 0.0), (3, [2], 15.0), (4, [], 0.0), (5, [1], 1.0)])
 
 
 def test_tiles_add_up_to_their_polygon(spark):

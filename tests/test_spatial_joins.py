@@ -4,7 +4,7 @@ from itertools import combinations, product
 
 import pytest
 
-from planara.operators.aggregation import count_per_window, per_point, point_join_sizes
+from planara.operators.aggregation import count_per_window, list_matches, per_point, point_join_sizes
 from planara.operators.distance import distance_join, nearest_shape
 from planara.operators.estimates import estimate_pairs
 from planara.operators.joins import self_join, spatial_join
@@ -116,6 +116,12 @@ def test_joins_with_nothing_on_one_side(spark):
     assert_rows(sizes, [("covers", 0, 0, 0, None, None), ("interior", 0, 0, 0, None, None)])
 
 
+def test_matches_are_listed_in_numeric_order(spark, at_any_size):
+    pairs = spark.range(-70, 130).selectExpr("id = 5 AS window", "id").repartition(3)
+    many = ",".join(str(n) for n in range(-70, 130) if n != 5)
+    assert_rows(list_matches(pairs, ["window"], "id", longest=199), [(False, 199, many), (True, 1, "5")])
+
+
 def test_misuse_is_refused(spark):
     windows = frames.polygons(spark, [SQUARE])
     with pytest.raises(ValueError, match="both sides"):
