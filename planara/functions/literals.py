@@ -14,5 +14,10 @@ def doubles(values: Iterable[float]) -> Sql:
     return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"
 
 
+def is_among(value: Sql, integers: Iterable[int]) -> Sql:
+    """A membership test that Parquet scans can use to skip data. It holds for no value if the list is empty."""
+    return f"{value} IN ({', '.join(map(str, integers)) or 'NULL'})"
+
+
 def string(value: str) -> Sql:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

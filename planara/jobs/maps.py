@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
-from planara.geometry import Envelope
+from planara.geometry import Envelope, Kind, attributes_of, kind_of
 from planara.operators.collections import box_of, collapse_copies, keep
 from planara.operators.joins import spatial_join
 from planara.plans.staging import named, stage, stage_measured, together
@@ -32,7 +32,16 @@ def _identified(shapes: DataFrame) -> DataFrame:
 
 
 def _identity(shapes: DataFrame) -> list[str]:
-    return [name for name in ("line_id", "piece") if name in shapes.columns]
+    """The columns that tell shapes apart. For loaded text, the line and the piece are enough."""
+    attributes = attributes_of(shapes)
+    return [name for name in attributes if name in ("line_id", "piece")] if "line_id" in attributes else attributes
+
+
+def _with_copies(shapes: DataFrame) -> DataFrame:
+    """The distinct shapes with their ``n_copies``. Points are cheaper to join than to collapse."""
+    if kind_of(shapes) is Kind.POINT:
+        return _identified(shapes).selectExpr("*", "1L AS n_copies")
+    return stage(collapse_copies(shapes))
 
 
 def scatter_map(
@@ -123,12 +132,12 @@ def choropleth(
     with reporting_loader(spark, output) as load:
         windows, objects = together(
             spark,
-            lambda: stage(collapse_copies(load(windows, window_layout, "windows"))),
-            lambda: stage(collapse_copies(load(objects, object_layout, "objects"))),
+            lambda: _with_copies(load(windows, window_layout, "windows")),
+            lambda: _with_copies(load(objects, object_layout, "objects")),
         )
 
     def fills() -> DataFrame:
-        matches = spatial_join(keep(windows, "fingerprint"), keep(objects, "n_copies"))
+        matches = spatial_join(keep(windows, "fingerprint"), objects.withColumnRenamed("fingerprint", "object"))
         counted = windows.join(matches.groupBy("fingerprint").agg(*named(n_objects="sum(n_copies)")), "fingerprint")
         return colour(fill_polygons(counted, canvas, fill="sum(n_objects * n_copies)"), FILL_RAMP, "fill").drop("shade")
 

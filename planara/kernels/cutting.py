@@ -5,6 +5,7 @@ another edge crosses. Both are decided by exact side tests, so shared borders an
 like any other case.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,9 +77,10 @@ def cut_segments(*shapes: Segments) -> Stretches:
     The first and last stretch of an edge are kept even if rounding leaves them without length.
     """
     edges = _sorted_edges(shapes)
-    left_at_low, subject, other = _sweep(edges)
-    subjects, wanted = np.flatnonzero(edges.is_distinct), edges.is_distinct[subject]
-    contacts = _contacts(edges, subject[wanted], other[wanted], left_at_low)
+    # A ray from just left of an edge crosses the edge itself, unless that is level.
+    left_at_low = edges.shape * (edges.low.imag < edges.high.imag)
+    contacts = [events for pairs in _sweep(edges, left_at_low) for events in _contacts(edges, *pairs, left_at_low)]
+    subjects = np.flatnonzero(edges.is_distinct)
     opening, closing = _overlaps(edges, subjects, subjects)
     return _stretches(edges, [opening._replace(flips=left_at_low[subjects]), closing, *contacts])
 
@@ -114,31 +116,25 @@ def _sorted_edges(shapes: tuple[Segments, ...]) -> _Edges:
     return _Edges(row, shape[order], low, high, run_starts(row, low, high))
 
 
-def _sweep(edges: _Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Visit the pairs of edges that overlap in height.
+def _sweep(edges: _Edges, left_at_low: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Visit the pairs of edges that overlap in height, a bounded number at a time, and yield those whose boxes meet.
 
-    A ray starts just left of each edge's lower end. Returns what it crosses among the edge itself and the edges
-    wholly to its right, and the remaining pairs whose boxes meet, in both orders.
+    An edge wholly to the right of another matters only to its ray, which is noted in ``left_at_low``.
     """
     bottom, top = edges.low.imag.copy(), edges.high.imag.copy()
     west, east = np.minimum(edges.low.real, edges.high.real), np.maximum(edges.low.real, edges.high.real)
     following = np.arange(len(bottom)) + 1
     n_partners = np.searchsorted(edges.row + 1j * bottom, edges.row + 1j * top, "right") - following
-    crossed, subjects, others = edges.shape * (bottom < top), [], []
     block_starts = np.flatnonzero(run_starts(np.cumsum(n_partners) // _PAIRS_AT_ONCE))
     for block in np.split(following - 1, block_starts[1:]):
-        lower, upper = ranges(following[block], n_partners[block])
-        lower = block[lower]
-        near = np.ones(len(lower), bool)
-        for subject, other in ((lower, upper), (upper, lower)):
-            to_the_right = west[other] > east[subject]
-            near &= ~to_the_right
-            subject, other = subject[to_the_right], other[to_the_right]
-            hit = (bottom[other] <= bottom[subject]) & (bottom[subject] < top[other])
-            np.bitwise_xor.at(crossed, subject[hit], edges.shape[other[hit]])
-        subjects += [lower[near], upper[near]]
-        others += [upper[near], lower[near]]
-    return crossed, np.concatenate(subjects), np.concatenate(others)
+        owner, upper = ranges(following[block], n_partners[block])
+        subject, other = np.append(block[owner], upper), np.append(upper, block[owner])
+        is_right = west[other] > east[subject]
+        hit = is_right & (bottom[other] <= bottom[subject]) & (bottom[subject] < top[other])
+        np.bitwise_xor.at(left_at_low, subject[hit], edges.shape[other[hit]])
+        is_left = np.roll(is_right, len(upper))
+        near = np.flatnonzero(~is_right & ~is_left & edges.is_distinct[subject])
+        yield subject[near], other[near]
 
 
 def _contacts(edges: _Edges, subject: np.ndarray, other: np.ndarray, left_at_low: np.ndarray) -> list[_Events]:

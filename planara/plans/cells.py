@@ -5,10 +5,11 @@ whose cells are about as large as it is, and is the *host* there. Points and sma
 they look up their own cell in every grid that has hosts. A pair of boxes is kept only in the cell that holds the
 lower left corner of their overlap (Dittrich and Seeger, ICDE 2000), so no pair has to be removed afterwards.
 
-Grids whose hosts are measured to be small are broadcast, and guests are not shuffled for them. The remaining
-grids are joined by a shuffle in which crowded cells are split.
+Grids whose hosts are measured to be small are broadcast, and guests are not shuffled for them. For the remaining
+grids the guests are broadcast if they are small. Otherwise both sides are shuffled, and crowded cells are split.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
-from planara.plans.skew import SALTS, salted_join
-from planara.plans.staging import row_bytes, stage, stage_measured, union_all
+from planara.plans.skew import SALTS, measure, salted_join
+from planara.plans.staging import row_bytes, stage_measured, union_all
 from planara.session import broadcast_limit
 
 LEFT, RIGHT = Box.named("left_"), Box.named("right_")
@@ -30,6 +31,8 @@ _FINEST_CELL = 2.0**-20
 _CELL_KEY = ["_grid", "_cell_x", "_cell_y"]
 _PLACEMENT = [*_CELL_KEY, *SALTS]
 _SHARE_WORTH_A_GRID = 0.05
+# Its cell key makes even the narrowest point at most this many times as large.
+_KEYED_POINT_GROWTH = 2
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,11 @@ class CellIndex:
         chosen, grid_bytes = _choose_grids(*([n or 0 for n in per_grid[name]] for name in ("counts", "sizes")))
         return cls(staged.selectExpr("* EXCEPT (_fitting, _bytes)", f"{_listed(chosen)}[_fitting] AS grid"), grid_bytes)
 
+    def n_bytes(self) -> int:
+        return sum(self.grid_bytes.values())
+
     def fits_broadcast(self) -> bool:
-        return sum(self.grid_bytes.values()) <= broadcast_limit(self.rows.sparkSession)
+        return self.n_bytes() <= broadcast_limit(self.rows.sparkSession)
 
     def prefixed(self, prefix: str, also: Sequence[str]) -> "CellIndex":
         """The same index with a prefix on the names of its own columns and of some others."""
@@ -98,12 +104,12 @@ def join_points(
     ``refine`` is applied where the pairs arise. If it groups by all their scalar columns, it adds no shuffle to a
     shuffled join, nor to a broadcast one whose points are partitioned by some of their columns.
     """
-    points = points if index.fits_broadcast() else stage(points)
+    points, n_bytes = (points, math.inf) if index.fits_broadcast() else measure(points)
 
     def guests(grids: list[int]) -> DataFrame:
         return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
 
-    visits = _visit(guests, index, list(index.grid_bytes), (), Box.named().holds(x, y))
+    visits = _visit(guests, _KEYED_POINT_GROWTH * n_bytes, index, list(index.grid_bytes), Box.named().holds(x, y))
     return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visits)
 
 
@@ -113,7 +119,7 @@ def join_boxes(left: CellIndex, right: CellIndex, shared: Sequence[str] = ()) ->
     The columns of the index, and any others named in ``shared``, get the prefixes ``left_`` and ``right_``.
     """
     sides = [left.prefixed("left_", shared), right.prefixed("right_", shared)]
-    smaller, larger = sorted(sides, key=lambda index: sum(index.grid_bytes.values()))
+    smaller, larger = sorted(sides, key=CellIndex.n_bytes)
     # Where both boxes are filed in the same grid, the smaller collection is the host.
     return union_all(_hosted_pairs(larger, smaller, on_tie="true") + _hosted_pairs(smaller, larger, on_tie=None))
 
@@ -141,13 +147,19 @@ def _hosted_pairs(guests: CellIndex, hosts: CellIndex, on_tie: Sql | None, on: S
         rows = guests.rows.selectExpr("*", f"explode({_listed(grids)}) AS _grid").where(f"{own_grid} <= _grid")
         return _with_cells(rows, Box.named(guests.prefix))
 
-    return [pairs.drop(*_PLACEMENT, own_grid) for pairs in _visit(visiting, hosts, reachable, on, condition)]
+    visits = _visit(visiting, guests.n_bytes(), hosts, reachable, condition, on)
+    return [pairs.drop(*_PLACEMENT, own_grid) for pairs in visits]
 
 
 def _visit(
-    guests: Callable[[list[int]], DataFrame], hosts: CellIndex, grids: list[int], on: Sequence[str], condition: Sql
+    guests: Callable[[list[int]], DataFrame],
+    guest_bytes_per_grid: float,
+    hosts: CellIndex,
+    grids: list[int],
+    condition: Sql,
+    on: Sequence[str] = (),
 ) -> Iterator[DataFrame]:
-    """Pair guests with the hosts of their cells: once for the grids to broadcast, and once for those to shuffle."""
+    """Pair guests with the hosts of their cells: once for the grids that can be broadcast, and once for the rest."""
     by_bytes = sorted(grids, key=hosts.grid_bytes.get)
     limit = broadcast_limit(hosts.rows.sparkSession)
     n_small = sum(total <= limit for total in accumulate(hosts.grid_bytes[grid] for grid in by_bytes))
@@ -159,7 +171,9 @@ def _visit(
 
     if small:
         yield guests(small).join(F.broadcast(at_home(small)), keys).where(condition).drop(*_CELL_KEY)
-    if large:
+    if large and guest_bytes_per_grid * len(large) <= limit:
+        yield at_home(large).join(F.broadcast(guests(large)), keys).where(condition).drop(*_CELL_KEY)
+    elif large:
         yield salted_join(guests(large), at_home(large), keys).where(condition)
 
 

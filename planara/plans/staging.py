@@ -74,6 +74,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def stage_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any]]:
     """Stage a frame and compute aggregates over it in the same pass."""
+    if frame in _staged:
+        return frame, frame.agg(*named(**aggregates)).first().asDict()
     observation = Observation()
     staged = stage(frame.observe(observation, *named(**aggregates)))
     return staged, observation.get

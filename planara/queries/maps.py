@@ -92,14 +92,14 @@ def map_suite_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_scatter_plot(spark: SparkSession, folder: str) -> DataFrame:
     """The density of the probes in two pictures: as they are, and with the axes ``swapped``."""
-    probes = stage(Tables(spark, folder).probes().select("x", "y"))
+    probes = Tables(spark, folder).probes()
 
     def picture(swapped: bool) -> DataFrame:
-        pixels = draw(probes, Canvas(swap_axes=swapped))
-        return colour(pixels, maps.SCATTER_RAMP).selectExpr(f"{swapped} AS swapped", "px", "py", "weight", "argb")
+        return draw(probes, Canvas(swap_axes=swapped)).selectExpr(f"{swapped} AS swapped", "*")
 
-    plain, turned = together(spark, partial(picture, False), partial(picture, True))
-    return plain.unionByName(turned)
+    # Drawn in one query, the two pictures share the shuffle that drops repeated probes.
+    both = stage(union_all(map(picture, (False, True))))
+    return union_all(colour(both.where(one), maps.SCATTER_RAMP) for one in ("NOT swapped", "swapped")).drop("shade")
 
 
 def point_heat_map(spark: SparkSession, folder: str, radius: int = 1, tiles: tuple[int, int] = (2, 2)) -> DataFrame:

@@ -36,7 +36,7 @@ def draw_points(points: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFra
 def draw_outlines(shapes: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
     """Aggregate paths or polygons by the pixels that their edges step through, each shape once per pixel."""
     shapes, canvas = canvas.orient(shapes)
-    attributes = attributes_of(shapes)
+    attributes = _telling_apart(shapes)
 
     def steps_off_image(end: int) -> Sql:
         return f"greatest(0, -x{end}, x{end} - {canvas.width - 1}, -y{end}, y{end} - {canvas.height - 1})"
@@ -65,7 +65,7 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
     notes the first centre at or right of it in every pixel row; the centres between alternate notes are inside.
     """
     polygons, canvas = canvas.orient(polygons)
-    attributes = attributes_of(polygons)
+    attributes = _telling_apart(polygons)
 
     def last_row_at_or_above(y: Sql) -> Sql:
         return f"{canvas.row(y)} - int({canvas.centre_y(canvas.row(y))} < {y})"
@@ -109,6 +109,12 @@ def _draw_rectangles(rectangles: DataFrame, canvas: Canvas) -> DataFrame:
     return _per_pixel(marks.where(canvas.shows()), {"weight": "sum(count)"})
 
 
+def _telling_apart(shapes: DataFrame) -> list[str]:
+    if not (attributes := attributes_of(shapes)):
+        raise ValueError("shapes need a column that tells them apart, such as an id, to be drawn")
+    return attributes
+
+
 def _each(first: Sql, last: Sql) -> Sql:
     """Generate the integers from first to last, or none if last is the smaller."""
     return f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END)"

@@ -112,4 +112,4 @@ def _newest_version(files: Files, table: str) -> int:
 
 
 def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.range(0).limit(0).select().to(schema)

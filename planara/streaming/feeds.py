@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
-from planara.plans.staging import stage_measured
+from planara.functions.literals import is_among
 from planara.sinks.incremental import BatchLog
 
 
@@ -54,10 +54,11 @@ class FirstDeliveries:
 
     def admit(self, probes: DataFrame, batch: int) -> DataFrame:
         """The new probes of a batch, each once. They count as seen for all later batches."""
-        fresh = probes.selectExpr("* EXCEPT (arrived_at)", f"coalesce({self._HOUR}, 0) AS arrival_hour")
-        fresh, found = stage_measured(fresh.dropDuplicates(["point_id"]), hours="collect_set(arrival_hour)")
-        if batch > 0:
-            earlier = self._seen.read(before=batch)
-            fresh = fresh.join(earlier.where(earlier["arrival_hour"].isin(found["hours"])), "point_id", "left_anti")
-        self._seen.append(fresh.sortWithinPartitions("arrival_hour"), batch)
-        return fresh.drop("arrival_hour")
+        ids = probes.selectExpr(f"coalesce({self._HOUR}, 0) AS arrival_hour", "point_id")
+        noted = self._seen.append(ids.sortWithinPartitions("arrival_hour"), batch)
+        fresh = probes.drop("arrived_at").dropDuplicates(["point_id"])
+        if batch == 0:
+            return fresh
+        hours = [row.arrival_hour for row in noted.select("arrival_hour").distinct().collect()]
+        earlier = self._seen.read(before=batch).where(is_among("arrival_hour", hours))
+        return fresh.join(earlier.select("point_id").distinct(), "point_id", "left_anti")

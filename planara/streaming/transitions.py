@@ -1,26 +1,29 @@
 """When devices enter and leave zones.
 
 A transition depends on a probe and the one before it, so a late probe can withdraw transitions that were already
-reported. Each batch therefore stores its probes with the zones that hold them, and recomputes the days it affects.
+reported. Each batch therefore stores its probes as visits, with the zones that hold them, and recomputes the parts of
+the tracks that it affects.
 
-A device's track is compared hour by hour, so even the busiest device is spread over many tasks. The last probe of
-each hour is stored separately and carried into the device's next active hour as its predecessor. Zones with the
-same geometry are tracked as one, and told apart only in the result.
+Tracks are compared hour by hour, so even the busiest device is spread over many tasks. The last visit of each hour
+is stored separately, as the predecessor of the device's next active hour. Zones with the same geometry are tracked
+as one, and told apart only in the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planara.functions.literals import Sql, is_among
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import keep, with_fingerprint
 from planara.plans.skew import lookup, measure
-from planara.plans.staging import named, stage_measured, together
+from planara.plans.staging import named, together
 from planara.sinks.incremental import BatchLog, MergedTable
 from planara.sources.loading import Input, reporting_loader
 from planara.sources.probes import PROBE_SCHEMA, located, once
 from planara.streaming.feeds import Feed
 
 _DAY = "unix_date(date(observed_at))"
+_DEVICE_HOUR = ["device_id", "day", "hour"]
 _VISIT_SCHEMA = (
     "device_id bigint, day int, hour int, observed_at timestamp_ntz, point_id bigint,"
     " zones array<struct<high: bigint, low: bigint>>"
@@ -45,45 +48,45 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
         if batch <= transitions.version:
             return
         placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(fingerprint)")
-        timed = placed.selectExpr("*", f"{_DAY} AS day", "hour(observed_at) AS hour").sortWithinPartitions("day")
-        new_ends = hour_ends.append(_last_of_hour(visits.append(timed, batch)), batch)
-        carried, days = _carried_over(new_ends, hour_ends.read(before=batch))
-        tracks = visits.read().unionByName(carried, allowMissingColumns=True)
-        changes = _changes(tracks.where(tracks["day"].isin(days)))
-        transitions.replace(days, lookup(changes, copies, ["fingerprint"]), batch)
+        new_visits = visits.append(_with_hour(placed).sortWithinPartitions("day"), batch)
+        new_ends = hour_ends.append(_last_of_hour(new_visits), batch)
+        stale = measure(_stale_hours(new_ends, hour_ends.read(before=batch)))
+        days = [row.day for row in stale.rows.select("day").distinct().collect()]
+
+        changes = _changes(lookup(visits.read().where(is_among("day", days)), stale, _DEVICE_HOUR))
+        still_valid = lookup(_with_hour(transitions.read(days)), stale, _DEVICE_HOUR, "left_anti").drop("day", "hour")
+        recomputed = lookup(changes, copies, ["fingerprint"]).drop("fingerprint")
+        transitions.replace(days, still_valid.unionByName(recomputed), batch)
 
     stream = located(probes.read(spark, PROBE_SCHEMA)).where("device_id IS NOT NULL AND observed_at IS NOT NULL")
     probes.run(stream, output, handle)
     return transitions.read()
 
 
-def _last_of_hour(visits: DataFrame, **more: str) -> DataFrame:
-    hours = visits.groupBy("device_id", "day", "hour").agg(
-        *named(last="max(struct(observed_at, point_id, zones))", **more)
-    )
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{_DAY} AS day", "hour(observed_at) AS hour")
+
+
+def _last_of_hour(visits: DataFrame, **aggregates: Sql) -> DataFrame:
+    hours = visits.groupBy(*_DEVICE_HOUR).agg(*named(last="max(struct(observed_at, point_id, zones))", **aggregates))
     return hours.selectExpr("* EXCEPT (last)", "last.*")
 
 
-def _carried_over(new_ends: DataFrame, earlier_ends: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The last visit of each hour, filed under its device's next active hour, and the days that new visits affect."""
+def _stale_hours(new_ends: DataFrame, earlier_ends: DataFrame) -> DataFrame:
+    """The hours of a device that have new visits or follow one that has, each with the ``zones_at_start``."""
+    earlier_ends = earlier_ends.join(new_ends, "device_id", "left_semi")
     flagged = new_ends.selectExpr("*", "true AS is_new").unionByName(earlier_ends.selectExpr("*", "false AS is_new"))
-    following = "lead(struct(day, hour)) OVER (PARTITION BY device_id ORDER BY day, hour) AS following"
-    ends, affected = stage_measured(
-        _last_of_hour(flagged, is_new="any(is_new)").selectExpr("*", following),
-        own="collect_set(IF(is_new, day, NULL))",
-        next="collect_set(IF(is_new, following.day, NULL))",
-    )
-    carried = ends.selectExpr("device_id", "following.*", "observed_at", "point_id", "zones", "true AS is_carried")
-    return carried, sorted({*affected["own"], *affected["next"]})
+    previous = "lag(struct(is_new, zones)) OVER (PARTITION BY device_id ORDER BY day, hour) AS previous"
+    hours = _last_of_hour(flagged, is_new="any(is_new)").selectExpr("*", previous)
+    return hours.where("is_new OR previous.is_new").selectExpr(*_DEVICE_HOUR, "previous.zones AS zones_at_start")
 
 
 def _changes(visits: DataFrame) -> DataFrame:
     """A probe that was delivered again follows its own copy, and so changes nothing."""
-    before = "lag(zones, 1, array()) OVER (PARTITION BY device_id, day, hour ORDER BY observed_at, point_id)"
+    within_hour = "lag(zones) OVER (PARTITION BY device_id, day, hour ORDER BY observed_at, point_id)"
     entered, left = "array_except(zones, before)", "array_except(before, zones)"
     return (
-        visits.selectExpr("*", f"{before} AS before")
-        .where("is_carried IS NULL")
+        visits.selectExpr("*", f"coalesce({within_hour}, zones_at_start, array()) AS before")
         .selectExpr("*", f"stack(2, 'enter', {entered}, 'exit', {left}) AS (transition, changed)")
         .selectExpr("point_id", "explode(changed) AS fingerprint", "device_id", "observed_at", "transition")
     )

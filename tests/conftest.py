@@ -1,6 +1,5 @@
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,21 +38,28 @@ def plain(folder: str) -> PlainTables:
     return PlainTables(folder)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Changes settings of the session until the end of the test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
     for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+def as_if_huge(configure: Callable[[dict], None]) -> None:
     """Make small inputs take the paths of huge ones: nothing fits a broadcast, and few rows fit a task."""
-    with _settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield
+    configure({BROADCAST_BYTES: 0, TASK_ROWS: 20, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -12,7 +12,8 @@ from planara.operators.joins import spatial_join
 from planara.plans.skew import lookup, top_per_group
 from planara.plans.staging import row_bytes, shared_folder, stage
 from planara.queries import joins
-from tests.support import frames
+from planara.session import BROADCAST_BYTES
+from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.frames import Lattice
 
@@ -46,6 +47,15 @@ def test_many_polygons_are_joined_by_one_shuffle_of_each_side(spark, as_if_huge,
     assert "SortMergeJoin" in plan and "_left_salt" in plan and n_shuffles(plan) == 2
 
 
+def test_few_points_travel_to_many_polygons(spark, configure, plan_of):
+    configure({BROADCAST_BYTES: 2000})
+    shapes, positions = Lattice(1).polygons(50), [(0.0, 0.0), (1.5, 2.0)]
+    joined = spatial_join(frames.polygons(spark, shapes, "window"), frames.points(spark, positions))
+    assert "SortMergeJoin" not in plan_of(joined)
+    held = [(n, *point) for n, shape in enumerate(shapes) for point in positions if geometry.holds(shape, point)]
+    assert_rows(joined.drop("id"), held)
+
+
 def test_polygon_joins_use_no_nested_loops_and_no_python(spark, at_any_size, plan_of):
     shapes = Lattice(1).polygons(50)
     plan = plan_of(spatial_join(frames.polygons(spark, shapes, "window"), frames.polygons(spark, shapes)))
@@ -60,13 +70,10 @@ def test_salting_changes_no_result(spark, as_if_huge, how):
     assert_rows(lookup(rows, table, ["key"], how, "id % 5 != value % 7"), rows_of(expected))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = lookup(spark.range(3000).selectExpr("id", "7L AS key"), spark.range(10).toDF("key"), ["key"])
-        loads = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    joined = lookup(spark.range(3000).selectExpr("id", "7L AS key"), spark.range(10).toDF("key"), ["key"])
+    loads = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 3000 and max(loads) < 3000 / 4
 
 

@@ -101,10 +101,8 @@ def lines_of(spark, texts):
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def either_sql_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+def either_sql_mode(configure, request):
+    configure({"spark.sql.ansi.enabled": request.param})
 
 
 def test_wkt_lines(spark, either_sql_mode):
@@ -161,7 +159,7 @@ def test_a_coverage_file_loads_in_order(spark, tmp_path):
     polygons.unpersist()
 
 
-def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
+def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     texts = {
         "a 1+1.csv": [f"first {n}" for n in range(700)],
         "b.csv.gz": ["", "packed"],
@@ -170,11 +168,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, lines in texts.items():
         content = "\r\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    try:
-        numbered = read_lines(spark, Source([str(tmp_path / "c.csv"), str(tmp_path / "[ab]*")], partitions=5))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    numbered = read_lines(spark, Source([str(tmp_path / "c.csv"), str(tmp_path / "[ab]*")], partitions=5))
     in_order = [(name, line) for name, lines in texts.items() for line in lines]
     assert_rows(numbered, [(n, *line) for n, line in enumerate(in_order)])
     assert numbered.rdd.getNumPartitions() == 5
