@@ -28,13 +28,10 @@ VIEWER_TILE_PIXELS = 256
 
 
 def _identified(shapes: DataFrame) -> DataFrame:
-    return keep(shapes, *_identity(shapes))
-
-
-def _identity(shapes: DataFrame) -> list[str]:
-    """The columns that tell shapes apart. For loaded text, the line and the piece are enough."""
-    attributes = attributes_of(shapes)
-    return [name for name in attributes if name in ("line_id", "piece")] if "line_id" in attributes else attributes
+    """The shapes with no more attributes than tell them apart. For loaded text, those are the line and the piece."""
+    if "line_id" not in shapes.columns:
+        return shapes
+    return keep(shapes, *(name for name in ("line_id", "piece") if name in shapes.columns))
 
 
 def _with_copies(shapes: DataFrame) -> DataFrame:
@@ -77,8 +74,9 @@ def vector_map(
 ) -> DataFrame:
     """Draw shapes as SVG, in the order of their lines: as a folder ``fragments`` and as the file ``map.svg``."""
     with reporting_loader(spark, output) as load:
-        elements = stage(svg_elements(_identified(load(shapes, layout)), canvas))
-        save_svg_fragments(elements, _identity(elements), canvas, f"{output}/fragments")
+        shapes = _identified(load(shapes, layout))
+        elements = stage(svg_elements(shapes, canvas))
+        save_svg_fragments(elements, attributes_of(shapes), canvas, f"{output}/fragments")
     join_svg_fragments(Files(spark), f"{output}/fragments", f"{output}/map.svg")
     return elements
 
