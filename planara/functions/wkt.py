@@ -9,7 +9,7 @@ _RING = rf"{BLANKS}\({_VERTEX}(?:,{_VERTEX}){{3,}}+\){BLANKS}"
 _POLYGON = rf"{BLANKS}\({_RING}(?:,{_RING})*+\){BLANKS}"
 _POLYGONAL = rf"{BLANKS}(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON){BLANKS}\({_POLYGON}(?:,{_POLYGON})*+\){BLANKS})"
 _BETWEEN_POLYGONS = rf"\){BLANKS}\){BLANKS},"
-_BETWEEN_RINGS = rf"\){BLANKS},"
+_STARTS_MULTI = f"^{BLANKS}[Mm]"
 
 
 def geometry_type(wkt: Sql) -> Sql:
@@ -19,9 +19,12 @@ def geometry_type(wkt: Sql) -> Sql:
 
 def coordinates(wkt: Sql) -> Sql:
     """The numbers of a POLYGON or MULTIPOLYGON, nested by piece and ring; check them with :func:`is_sound`."""
-    ring = f"try_cast(regexp_extract_all(_ring, {string(_NUMBER)}, 0) AS ARRAY<DOUBLE>)"
-    piece = f"transform(split(_piece, {string(_BETWEEN_RINGS)}), _ring -> {ring})"
-    pieces = f"transform(split({wkt}, {string(_BETWEEN_POLYGONS)}), _piece -> {piece})"
+    # Once the pattern has vouched for the structure, splits at single characters do; they need no further matching.
+    spaced = r"replace(replace(substring_index(_ring, '(', -1), ',', ' '), '\t', ' ')"
+    ring = f"try_cast(array_remove(split({spaced}, ' '), '') AS ARRAY<DOUBLE>)"
+    rings = r"filter(split(_piece, '\\)'), _text -> contains(_text, '('))"
+    texts = f"IF({wkt} RLIKE {string(_STARTS_MULTI)}, split({wkt}, {string(_BETWEEN_POLYGONS)}), array({wkt}))"
+    pieces = f"transform({texts}, _piece -> transform({rings}, _ring -> {ring}))"
     return f"CASE WHEN {matches(wkt, _POLYGONAL)} THEN {pieces} END"
 
 
