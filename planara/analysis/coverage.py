@@ -8,7 +8,7 @@ from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.dissolve import union_areas
 from planara.operators.joins import spatial_join
 from planara.operators.overlay import held_areas, intersections, overlap_areas
-from planara.plans.staging import named, union_all
+from planara.plans.frames import named, union_all
 
 # Overlaps of at most this many square degrees are slivers between polygons that were meant to touch.
 SLIVER_AREA = 1e-10

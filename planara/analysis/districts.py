@@ -8,8 +8,8 @@ from planara.operators.candidates import index_both
 from planara.operators.collections import with_fingerprint
 from planara.operators.joins import spatial_join
 from planara.operators.overlay import lengths_within
+from planara.plans.frames import named
 from planara.plans.skew import top_per_group
-from planara.plans.staging import named
 from planara.sources.probes import GLOBE
 
 # A road that runs at most this many degrees in a district merely touches it.

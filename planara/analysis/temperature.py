@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from planara.operators.collections import per_geometry
 from planara.operators.joins import spatial_join
 from planara.operators.sampling import in_squares
-from planara.plans.staging import named
+from planara.plans.frames import named
 from planara.raster.polygonize import polygonize
 from planara.sources import swaths
 

@@ -1,6 +1,6 @@
 """Python values as SQL literals."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 Sql = str
 
@@ -11,13 +11,21 @@ def double(value: float) -> Sql:
 
 
 def doubles(values: Iterable[float]) -> Sql:
+    """An array of doubles, which may be empty."""
     return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"
 
 
+def each_of(rows: Iterable[Sequence[int]], *names: str) -> Sql:
+    """A generator that repeats its input row for each row of integers, which it adds under the given names."""
+    structs = (", ".join(f"{value}L AS {name}" for value, name in zip(row, names, strict=True)) for row in rows)
+    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+
+
 def is_among(value: Sql, integers: Iterable[int]) -> Sql:
     """A membership test that Parquet scans can use to skip data. It holds for no value if the list is empty."""
     return f"{value} IN ({', '.join(map(str, integers)) or 'NULL'})"
 
 
 def string(value: str) -> Sql:
+    """A quoted string with the very same characters."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

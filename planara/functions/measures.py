@@ -11,18 +11,22 @@ SMALLEST_DISTANCE = 1e-12
 
 
 def total(values: Sql) -> Sql:
+    """The sum of an array of doubles."""
     return f"aggregate({values}, 0D, (_total, _value) -> _total + _value)"
 
 
 def squared_distance(x1: Sql, y1: Sql, x2: Sql, y2: Sql) -> Sql:
+    """``dx * dx + dy * dy``, the one formula by which all distances between points are compared."""
     return f"(({x1} - {x2}) * ({x1} - {x2}) + ({y1} - {y2}) * ({y1} - {y2}))"
 
 
 def length(vertices: Sql) -> Sql:
+    """The length of a path or ring."""
     return total(per_edge(vertices, "hypot(_to.x - _from.x, _to.y - _from.y)"))
 
 
 def perimeter(rings: Sql = "rings") -> Sql:
+    """The length of all rings of a polygon, holes included."""
     return total(f"transform({rings}, _ring -> {length('_ring')})")
 
 

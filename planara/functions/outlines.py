@@ -40,12 +40,14 @@ def rays(lines: Sql) -> Sql:
 
 
 def box_outline(box: Box) -> Sql:
+    """The outline of a box, built without a lambda."""
     west, south, east, north = box
     xs, ys = f"array({west}, {east}, {east}, {west}, {west})", f"array({south}, {south}, {north}, {north}, {south})"
     return f"array({_chain(box, '0', xs, ys)})"
 
 
 def box_rays(box: Box) -> Sql:
+    """The one ray of a box."""
     return f"array({_ray(box.minx, box.miny, '0')})"
 
 

@@ -16,10 +16,12 @@ def matches(text: Sql, pattern: str) -> Sql:
 
 
 def is_blank(text: Sql) -> Sql:
+    """Whether a text has nothing but spaces and tabs."""
     return matches(text, BLANKS)
 
 
 def trim_blanks(text: Sql) -> Sql:
+    """Remove spaces and tabs from both ends."""
     return rf"trim(BOTH ' \t' FROM {text})"
 
 

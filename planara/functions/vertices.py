@@ -27,6 +27,7 @@ def without_repeats(vertices: Sql) -> Sql:
 
 
 def is_closed(vertices: Sql) -> Sql:
+    """Whether the last vertex equals the first in value."""
     return f"({vertices}[0] = element_at({vertices}, -1))"
 
 

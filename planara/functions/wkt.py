@@ -52,10 +52,12 @@ def point_text(x: Sql = "x", y: Sql = "y") -> Sql:
 
 
 def path_text(path: Sql = "path") -> Sql:
+    """LINESTRING text."""
     return f"concat('LINESTRING ', {_vertex_list(path)})"
 
 
 def polygon_text(rings: Sql = "rings") -> Sql:
+    """POLYGON text, with rings and vertices in their stored order."""
     return f"concat('POLYGON ', {_ring_list(rings)})"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.functions.vertices import vertex_count
 from planara.geometry import Kind, kind_of
 from planara.operators.collections import as_polygons, combine, keep, to_wkt
-from planara.plans.staging import together
+from planara.plans.concurrency import together
 from planara.sinks.tables import write_table
 from planara.sources.loading import Input, reporting_loader
 

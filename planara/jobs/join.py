@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.operators.aggregation import list_matches
 from planara.operators.collections import keep, to_wkt
 from planara.operators.joins import Predicate, spatial_join
-from planara.plans.staging import named, together
+from planara.plans.concurrency import together
+from planara.plans.frames import named
 from planara.sinks.tables import write_measured, write_table
 from planara.sources.loading import Input, reporting_loader
 

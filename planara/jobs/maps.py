@@ -6,7 +6,9 @@ from planara.files import Files
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
 from planara.operators.collections import box_of, collapse_copies, keep
 from planara.operators.joins import spatial_join
-from planara.plans.staging import named, stage, stage_measured, together
+from planara.plans.concurrency import together
+from planara.plans.frames import named
+from planara.plans.staging import stage, stage_measured
 from planara.raster.canvas import MAINLAND, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, heat_ramp, overlay
 from planara.raster.drawing import draw, draw_outlines, draw_points, fill_polygons

@@ -11,7 +11,8 @@ from planara.models.centres import Centres
 from planara.operators.collections import in_view, keep
 from planara.operators.grids import BalancedGrid
 from planara.operators.sampling import merge_sketches, sketch_squares
-from planara.plans.staging import named, stage
+from planara.plans.frames import named
+from planara.plans.staging import stage
 from planara.sinks.incremental import MergedTable
 from planara.sinks.tables import write_as_arranged, write_table, write_wkt_files
 

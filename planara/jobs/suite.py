@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
 from planara.jobs import maps
-from planara.plans.staging import together, union_all
+from planara.plans.concurrency import together
+from planara.plans.frames import union_all
 from planara.raster.canvas import DOUBLE_SCREEN, SCREEN, Canvas, Tiling
 from planara.sinks.images import save_image, save_tiled_image
 from planara.sources.loading import Input, reporting_loader

@@ -12,8 +12,10 @@ from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.joins import spatial_join
 from planara.operators.validity import repair_shapes
+from planara.plans.concurrency import together
+from planara.plans.frames import named, union_all
 from planara.plans.skew import lookup, top_per_group
-from planara.plans.staging import named, stage, together, union_all
+from planara.plans.staging import stage
 from planara.sinks.incremental import MergedTable
 from planara.sinks.tables import write_table
 from planara.sources.wkt import from_wkt

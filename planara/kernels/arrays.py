@@ -39,6 +39,7 @@ def _owners(lists: pa.Array) -> np.ndarray:
 
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """An array of structs from one array per field."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], names=list(fields))
 
 
@@ -61,6 +62,7 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    """The sum of the values of each row, 0 for rows without any."""
     return np.bincount(rows, values, n_rows).astype(float)
 
 
@@ -73,4 +75,5 @@ def sums_before(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def cross(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The cross product: twice the signed area of the triangle that two vectors span."""
     return one.real * other.imag - one.imag * other.real

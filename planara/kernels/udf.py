@@ -25,4 +25,5 @@ def in_slices(step: Step) -> Step:
 
 
 def as_udf(step: Step, result_type: str) -> Callable[..., Column]:
+    """A column function that hands its arguments to a step as Arrow arrays."""
     return F.arrow_udf(in_slices(step), result_type)

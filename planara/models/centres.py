@@ -13,7 +13,8 @@ from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double, doubles
 from planara.functions.measures import squared_distance
 from planara.geometry import Envelope
-from planara.plans.staging import named, stage_measured
+from planara.plans.frames import named
+from planara.plans.staging import stage_measured
 
 # Means are summed in whole steps of this share of the extent, which makes them independent of the order of rows.
 _STEP = 2.0**-40

@@ -10,10 +10,11 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from planara.functions.literals import Sql, double
+from planara.functions.literals import Sql, double, each_of
 from planara.models.linear import LinearModel
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage, stage_measured
+from planara.plans.staging import stage, stage_measured
 from planara.sources.swaths import CELL_KEY, HAS_READING
 
 _BLOCK_SIZE = 3
@@ -23,6 +24,20 @@ _MILD_DAY = 14_400
 # Keeps a plane level in a direction in which its cells do not spread.
 _SLOPE_DAMPING = 0.5
 
+# A block is summarized by its number n of clear cells, and by the sums of their row r, column c, reading z and the
+# products of those. These are the same sums as seen from a block that lies dr rows and dc columns before it.
+_SHIFTED_SUMS = {
+    "n": "n",
+    "r": "r + dr * n",
+    "c": "c + dc * n",
+    "z": "z",
+    "rr": "rr + 2 * dr * r + dr * dr * n",
+    "rc": "rc + dr * c + dc * r + dr * dc * n",
+    "cc": "cc + 2 * dc * c + dc * dc * n",
+    "rz": "rz + dr * z",
+    "cz": "cz + dc * z",
+}
+
 
 def fill_gaps(cells: DataFrame, held_out: Sql = "false") -> DataFrame:
     """The ``predicted`` temperature of each cell that has no reading or is held out; ``lst`` is null for the former."""
@@ -41,7 +56,8 @@ def fill_gaps(cells: DataFrame, held_out: Sql = "false") -> DataFrame:
     in_scene = lookup(cells, clear.groupBy("granule_id").agg(*named(scene_mean="avg(z)")), ["granule_id"], "left")
     last_resort = double(overall["mean"] or _MILD_DAY)
     guess = f"coalesce(level + row_slope * r + col_slope * c, far_mean, scene_mean, {last_resort})"
-    examples = stage(in_scene.join(_surroundings(clear), _BLOCK, "left").selectExpr("*", f"{guess} AS guess"))
+    planes = _planes(_surroundings(clear))
+    examples = stage(in_scene.join(planes, _BLOCK, "left").selectExpr("*", f"{guess} AS guess"))
 
     features = [f"coalesce({mean} - guess, 0)" for mean in ("near_mean", "far_mean", "scene_mean")]
     model = LinearModel.fit(examples.where("z IS NOT NULL"), features, "z - guess")
@@ -50,47 +66,37 @@ def fill_gaps(cells: DataFrame, held_out: Sql = "false") -> DataFrame:
 
 
 def _surroundings(clear: DataFrame) -> DataFrame:
-    """For each block, the plane through the clear cells next to it and the mean of those further out."""
-    # Sums of the row r and column c within the block, the reading z, and their products.
-    sums = {name: f"sum({' * '.join(name)})" for name in ("r", "c", "z", "rr", "rc", "cc", "rz", "cz")}
-    blocks = clear.groupBy(*_BLOCK).agg(*named(n="count(*)", **sums))
-
-    # The same sums, with rows and columns counted from a block that lies dr rows and dc columns before this one.
-    shifted = {
-        "n": "n",
-        "r": "r + dr * n",
-        "c": "c + dc * n",
-        "z": "z",
-        "rr": "rr + 2 * dr * r + dr * dr * n",
-        "rc": "rc + dr * c + dc * r + dr * dc * n",
-        "cc": "cc + 2 * dc * c + dc * dc * n",
-        "rz": "rz + dr * z",
-        "cz": "cz + dc * z",
-    }
-    steps = [step for step in product(range(-2 * _BLOCK_SIZE, 3 * _BLOCK_SIZE, _BLOCK_SIZE), repeat=2) if any(step)]
+    """For each block, the means of the :data:`_SHIFTED_SUMS` over the blocks next to it, and the ``far_mean``."""
+    sums = {name: f"sum({' * '.join(name)})" for name in _SHIFTED_SUMS} | {"n": "count(*)"}
+    steps = [(_BLOCK_SIZE * down, _BLOCK_SIZE * across) for down, across in product(range(-2, 3), repeat=2)]
     is_near = f"greatest(abs(dr), abs(dc)) = {_BLOCK_SIZE}"
-    means = {name: f"sum(IF({is_near}, {term}, NULL)) / sum(IF({is_near}, n, NULL))" for name, term in shifted.items()}
-    spreads = (
-        blocks.selectExpr("*", f"inline(array({', '.join(f'struct({dr} AS dr, {dc} AS dc)' for dr, dc in steps)}))")
-        .groupBy(
-            "granule_id",
-            *named(block_row=f"block_row - dr div {_BLOCK_SIZE}", block_col=f"block_col - dc div {_BLOCK_SIZE}"),
-        )
-        .agg(*named(**means, far_mean=f"sum(IF({is_near}, NULL, z)) / sum(IF({is_near}, NULL, n))"))
-        .selectExpr(
-            "*",
-            f"rr - r * r + {_SLOPE_DAMPING}D AS rows",
-            f"cc - c * c + {_SLOPE_DAMPING}D AS cols",
-            "rc - r * c AS mixed",
-            "rz - r * z AS by_row",
-            "cz - c * z AS by_col",
-        )
+    near, far = f"FILTER (WHERE {is_near})", f"FILTER (WHERE NOT {is_near})"
+    means = {name: f"sum({term}) {near} / sum(n) {near}" for name, term in _SHIFTED_SUMS.items()}
+    seen_from = named(block_row=f"block_row - dr div {_BLOCK_SIZE}", block_col=f"block_col - dc div {_BLOCK_SIZE}")
+    return (
+        clear.groupBy(*_BLOCK)
+        .agg(*named(**sums))
+        .selectExpr("*", each_of(filter(any, steps), "dr", "dc"))
+        .groupBy("granule_id", *seen_from)
+        .agg(*named(**means, far_mean=f"sum(z) {far} / sum(n) {far}"))
+    )
+
+
+def _planes(surroundings: DataFrame) -> DataFrame:
+    """The least-squares plane of each block's surroundings, from their variances and covariances."""
+    spreads = surroundings.selectExpr(
+        "*",
+        f"rr - r * r + {double(_SLOPE_DAMPING)} AS var_r",
+        f"cc - c * c + {double(_SLOPE_DAMPING)} AS var_c",
+        "rc - r * c AS cov_rc",
+        "rz - r * z AS cov_rz",
+        "cz - c * z AS cov_cz",
     )
     return spreads.selectExpr(
         *_BLOCK,
         "z AS near_mean",
         "far_mean",
-        "(by_row * cols - by_col * mixed) / (rows * cols - mixed * mixed) AS row_slope",
-        "(by_col * rows - by_row * mixed) / (rows * cols - mixed * mixed) AS col_slope",
+        "(cov_rz * var_c - cov_cz * cov_rc) / (var_r * var_c - cov_rc * cov_rc) AS row_slope",
+        "(cov_cz * var_r - cov_rz * cov_rc) / (var_r * var_c - cov_rc * cov_rc) AS col_slope",
         "z - row_slope * r - col_slope * c AS level",
     )

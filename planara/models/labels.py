@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from planara.operators.nearest import nearest_neighbours
-from planara.plans.staging import named
+from planara.plans.frames import named
 
 
 def predict_labels(points: DataFrame, examples: DataFrame, key: str, label: str, k: int = 15) -> DataFrame:

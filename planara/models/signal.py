@@ -7,8 +7,9 @@ from planara.models.linear import LinearModel
 from planara.operators.aggregation import per_point
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.sampling import in_squares
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage_measured
+from planara.plans.staging import stage_measured
 
 # Measurements are averaged in nested squares: 1, 1/8, 1/32 and 1/128 degree wide.
 _FINEST_PER_DEGREE = 128

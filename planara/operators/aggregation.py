@@ -9,7 +9,8 @@ from planara.operators.candidates import Shapes, index_shapes
 from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
-from planara.plans.staging import named, stage, union_all
+from planara.plans.frames import named, union_all
+from planara.plans.staging import stage
 from planara.session import task_rows
 
 

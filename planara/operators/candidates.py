@@ -11,7 +11,7 @@ from planara.functions.literals import Sql
 from planara.functions.outlines import box_outline, box_rays, outline, rays
 from planara.geometry import BOX, Kind, attributes_of, kind_of
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_boxes
-from planara.plans.staging import together
+from planara.plans.concurrency import together
 
 _LINES = {Kind.POLYGON: "rings", Kind.PATH: "array(path)"}
 _INDEX_NAMES = {"entry", "grid", "outline", "rays"}
@@ -33,6 +33,7 @@ Shapes = DataFrame | ShapeIndex
 
 
 def outline_of(shapes: DataFrame) -> Sql:
+    """The expression for the outline of a collection's shapes."""
     kind = kind_of(shapes)
     return box_outline(Box.named()) if kind is Kind.RECTANGLE else outline(_LINES[kind])
 
@@ -51,6 +52,7 @@ def index_shapes(shapes: Shapes, margin: float = 0.0) -> ShapeIndex:
 
 
 def index_both(left: Shapes, right: Shapes) -> list[ShapeIndex]:
+    """Prepare the two sides of a join at the same time."""
     if isinstance(left, ShapeIndex):
         return [left, index_shapes(right)]
     return together(left.sparkSession, partial(index_shapes, left), partial(index_shapes, right))
@@ -83,5 +85,6 @@ def require_distinct(left: Sequence[str], right: Sequence[str] = ()) -> None:
 
 
 def require_area(windows: ShapeIndex) -> None:
+    """Refuse paths as the side that is to hold the other."""
     if windows.kind is Kind.PATH:
         raise ValueError("only polygons and rectangles can hold other geometries")

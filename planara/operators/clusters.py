@@ -10,14 +10,15 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
-from planara.functions.literals import double
+from planara.functions.literals import double, each_of
 from planara.functions.measures import squared_distance, squared_gap
 from planara.operators.collections import collapse_copies
 from planara.operators.components import connected_components
 from planara.operators.distance import distance_join
 from planara.operators.grids import regular_cells
+from planara.plans.frames import named
 from planara.plans.skew import lookup, measure
-from planara.plans.staging import named, stage
+from planara.plans.staging import stage
 
 # A cell is 0.7 radii wide: its diagonal is just below the radius, and neighbours are at most two cells apart.
 _CELL_RADII = 0.7
@@ -72,12 +73,11 @@ def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     come close to the other's box each look for a single partner there.
     """
     within = f"<= {double(radius * radius)}"
-    steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in _CELLS_AHEAD)
     ahead = cells.selectExpr("cx AS other_cx", "cy AS other_cy", "node AS other", "summary AS other_summary")
     outermost_meet = f"""exists(summary.extremes, _one -> exists(other_summary.extremes, _other ->
         {squared_distance("_one.x", "_one.y", "_other.x", "_other.y")} {within}))"""
     close = stage(
-        cells.selectExpr("*", f"inline(array({steps}))")
+        cells.selectExpr("*", each_of(_CELLS_AHEAD, "dx", "dy"))
         .selectExpr(*cells.columns, "cx + dx AS other_cx", "cy + dy AS other_cy")
         .join(ahead, ["other_cx", "other_cy"])
         .where(f"{squared_gap(Box.named('summary.'), Box.named('other_summary.'))} {within}")

@@ -8,11 +8,13 @@ from planara.functions import vertices, wkt
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
+from planara.plans.frames import bind, named, union_all
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, named, stage, union_all
+from planara.plans.staging import stage
 
 
 def box_of(shapes: DataFrame) -> Box:
+    """The box of each shape; that of a point has no extent."""
     return Box.point() if kind_of(shapes) is Kind.POINT else Box.named()
 
 

@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage, stage_measured
+from planara.plans.staging import stage, stage_measured
 from planara.session import task_rows
 
 
@@ -30,12 +31,12 @@ def _labels(links: DataFrame, depth: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     most_links = task_rows(links.sparkSession)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_stars, _gathered(batches, 2 * most_links))
 
     drawn = links.selectExpr("node", "other", *(f"xxhash64({depth}, {end}) AS {end}_lot" for end in ("node", "other")))
     # A task that is run again may batch its links differently. Staging keeps the stars of two attempts from mixing.
-    stars = stage(drawn.mapInArrow(contract, "node bigint, centre bigint, lot bigint"))
+    stars = stage(drawn.mapInArrow(to_stars, "node bigint, centre bigint, lot bigint"))
     # A node is in at most one star of each gathered batch, which bounds its set of centres.
     members = stars.groupBy("node").agg(*named(centres="sort_array(collect_set(struct(lot, centre))).centre"))
     members, remaining = stage_measured(members, n_links="sum(size(centres) - 1)")

@@ -23,7 +23,8 @@ from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.components import connected_components
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_own_boxes
-from planara.plans.staging import named, stage, union_all
+from planara.plans.frames import named, union_all
+from planara.plans.staging import stage
 
 # At a position x, y on the edge x1, y1, x2, y2: how the numbers of polygons on its two sides change, and the
 # number of other edges that speak for the same stretch.

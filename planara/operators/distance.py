@@ -9,8 +9,8 @@ from planara.operators.candidates import index_shapes, require_distinct
 from planara.operators.collections import as_polygons, box_of, collapse_copies, keep
 from planara.operators.points import NEAR_EDGE, relate_points
 from planara.plans.cells import CellIndex, join_points
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named
 
 
 def distance_join(shapes: DataFrame, points: DataFrame, limit: float) -> DataFrame:

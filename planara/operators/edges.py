@@ -14,7 +14,7 @@ from planara.functions.literals import Sql
 from planara.functions.orientation import straddle
 from planara.geometry import Kind, attributes_of, kind_of
 from planara.operators.collections import as_polygons
-from planara.plans.staging import bind
+from planara.plans.frames import bind
 
 LEFT_EDGE, RIGHT_EDGE = Edge.named("left_"), Edge.named("right_")
 

@@ -8,8 +8,10 @@ from planara.operators.collections import box_of, collapse_copies, keep
 from planara.operators.distance import distance_join
 from planara.operators.joins import spatial_join
 from planara.plans.cells import CellIndex, join_boxes
+from planara.plans.concurrency import together
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage, stage_measured, together
+from planara.plans.staging import stage, stage_measured
 
 
 def estimate_pairs(

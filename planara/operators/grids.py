@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.functions.literals import Sql, double, doubles
 from planara.geometry import BOX
 from planara.operators.collections import box_of
-from planara.plans.staging import named
+from planara.plans.frames import named
 
 _GRID_SCHEMA = pa.schema([("strip", pa.int32()), ("cell", pa.int32()), *((bound, pa.float64()) for bound in BOX)])
 

@@ -24,7 +24,7 @@ from planara.operators.candidates import (
 from planara.operators.edges import RAY_CROSSES, meetings
 from planara.operators.points import locate_points
 from planara.plans.cells import RIGHT, join_own_boxes, join_points
-from planara.plans.staging import named
+from planara.plans.frames import named
 
 Predicate = Literal["intersects", "covers", "interior"]
 

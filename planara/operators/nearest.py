@@ -16,8 +16,10 @@ from planara.functions.measures import squared_distance
 from planara.kernels.arrays import pack, structs
 from planara.kernels.point_tree import PointTree, nearest_finder
 from planara.kernels.udf import as_udf, in_slices
+from planara.plans.frames import named, union_all
+from planara.plans.sizes import row_bytes
 from planara.plans.skew import lookup, measure, top_per_group
-from planara.plans.staging import named, row_bytes, stage, stage_measured, union_all
+from planara.plans.staging import stage, stage_measured
 from planara.session import broadcast_limit, task_rows
 
 _BUCKETS_PER_NEIGHBOUR = 16

@@ -30,7 +30,8 @@ from planara.operators.candidates import (
 )
 from planara.operators.grids import regular_cells
 from planara.plans.cells import LEFT, RIGHT
-from planara.plans.staging import bind, named, together
+from planara.plans.concurrency import together
+from planara.plans.frames import bind, named
 
 _SPANS = "array<struct<start: double, length: double>>"
 

@@ -11,7 +11,7 @@ from planara.geometry import BOX, Kind
 from planara.operators.candidates import ShapeIndex, Shapes, index_shapes, require_area, require_distinct
 from planara.operators.edges import with_chains, with_edges
 from planara.plans.cells import join_points
-from planara.plans.staging import named
+from planara.plans.frames import named
 
 # The edge that further aggregates of relate_points can refer to.
 NEAR_EDGE = Edge.named("_")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import doubles
+from planara.plans.frames import named
 from planara.plans.skew import top_per_group
-from planara.plans.staging import named
 
 # 2^14 registers: small sets are counted almost exactly, large ones with a standard error below 1%.
 _SKETCH_BITS = 14

@@ -15,8 +15,10 @@ from planara.operators.collections import keep
 from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, edge_rows, vertex_rows
 from planara.operators.joins import spatial_join
 from planara.plans.cells import CellIndex, join_own_boxes
+from planara.plans.concurrency import together
+from planara.plans.frames import bind, named
 from planara.plans.skew import lookup
-from planara.plans.staging import bind, named, stage, together
+from planara.plans.staging import stage
 
 
 def simplify_paths(paths: DataFrame, tolerance: float) -> DataFrame:
@@ -44,7 +46,7 @@ def simplify_borders(polygons: DataFrame, key: str, tolerance: float) -> DataFra
     shortcuts = stage(_shortcuts(_arcs(_mark(polygons, key, pins)), tolerance))
     passed = _harmless(shortcuts, corners, edges.rows).selectExpr("inline(slice(detour, 2, size(detour) - 2))")
 
-    # A ring that was flat to begin with is padded, so that it can still be written and read as a ring.
+    # A ring that only goes out and back may end up as one edge. It is padded, so that it can still be read as a ring.
     remaining = f"filter(_ring, (_vertex, _at) -> {_is_distinct('_ring')} AND NOT array_contains(marks[_number], _at))"
     closed = "concat(_open, array_repeat(_open[0], greatest(1, 4 - size(_open))))"
     rebuilt = f"transform(transform(rings, (_ring, _number) -> {remaining}), _open -> {closed})"

@@ -16,8 +16,9 @@ from planara.operators.components import connected_components
 from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, meetings
 from planara.operators.joins import self_join
 from planara.plans.cells import LEFT, RIGHT, join_own_boxes
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage
+from planara.plans.staging import stage
 
 
 def _close_pairs(shapes: DataFrame, key: str) -> tuple[DataFrame, list[Sql]]:

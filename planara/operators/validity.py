@@ -12,7 +12,7 @@ from planara.operators.collections import keep
 from planara.operators.dissolve import dissolve
 from planara.operators.edges import LEFT_EDGE, RAY_CROSSES, RIGHT_EDGE, meetings
 from planara.operators.overlay import held_regions
-from planara.plans.staging import bind, named
+from planara.plans.frames import bind, named
 from planara.sources.wkt import from_wkt
 
 

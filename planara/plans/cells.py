@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
+from planara.plans.frames import union_all
+from planara.plans.sizes import row_bytes
 from planara.plans.skew import SALTS, measure, salted_join
-from planara.plans.staging import row_bytes, stage_measured, union_all
+from planara.plans.staging import stage_measured
 from planara.session import broadcast_limit
 
 LEFT, RIGHT = Box.named("left_"), Box.named("right_")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from planara.functions.literals import Sql
-from planara.plans.staging import named, row_bytes, stage, stage_measured
+from planara.plans.frames import named
+from planara.plans.sizes import row_bytes
+from planara.plans.staging import stage, stage_measured
 from planara.session import broadcast_limit, task_rows
 
 SALTS = ("_left_salt", "_right_salt")

@@ -3,19 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Any
 from urllib.parse import urlparse
 from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from planara.functions.literals import Sql
+from planara.plans.frames import named
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
@@ -43,26 +38,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def named(**expressions: Sql) -> list[Column]:
-    """SQL expressions as columns with the given names."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
-
-
-def bind(frame: DataFrame, name: str, value: Sql | Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
-
-    A filter on a plain projection is pushed below it, with a copy of the expression for every mention of the column.
-    A lambda in that copy would also take the earlier filters out of generated code. Filters stay above a generator.
-    """
-    computed = frame.withColumn("_bound", F.expr(value) if isinstance(value, str) else value)
-    return computed.selectExpr("* EXCEPT (_bound)", f"explode(array(_bound)) AS {name}")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames. Columns that a frame lacks are null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, unless it is such a frame already."""
     if frame not in _staged:
@@ -79,37 +54,3 @@ def stage_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict
     observation = Observation()
     staged = stage(frame.observe(observation, *named(**aggregates)))
     return staged, observation.get
-
-
-def row_bytes(schema: StructType) -> Sql:
-    """An upper bound on the size of each row in memory."""
-    return _struct_bytes("", schema)
-
-
-def _struct_bytes(prefix: str, schema: StructType) -> Sql:
-    parts = [_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
-    fixed = 8 + sum(int(part) for part in parts if part.isdigit())
-    return " + ".join([str(fixed), *(part for part in parts if not part.isdigit())])
-
-
-def _value_bytes(value: Sql, data_type: DataType) -> Sql:
-    if isinstance(data_type, (StringType, BinaryType)):
-        return f"coalesce(16L + octet_length({value}), 8L)"
-    if isinstance(data_type, StructType):
-        fields = _struct_bytes(f"{value}.", data_type)
-        return str(8 + int(fields)) if fields.isdigit() else f"8 + {fields}"
-    if isinstance(data_type, MapType):
-        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        return _value_bytes(f"map_entries({value})", ArrayType(entry))
-    if isinstance(data_type, ArrayType):
-        item = _value_bytes("_item", data_type.elementType)
-        summed = f"aggregate({value}, 0L, (_bytes, _item) -> _bytes + {item})"
-        return f"coalesce(24L + {f'{item}L * array_size({value})' if item.isdigit() else summed}, 8L)"
-    return "8"
-
-
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

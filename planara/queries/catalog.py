@@ -10,6 +10,7 @@ from planara.sinks.tables import write_table
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules."""
     return {
         name: function
         for module in (loading, joins, maps, shapes, reports, grids, streams, predictions)

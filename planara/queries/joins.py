@@ -11,7 +11,9 @@ from planara.operators.aggregation import count_per_window, point_join_sizes
 from planara.operators.collections import combine
 from planara.operators.estimates import estimate_pairs
 from planara.operators.joins import spatial_join
-from planara.plans.staging import named, stage, together
+from planara.plans.concurrency import together
+from planara.plans.frames import named
+from planara.plans.staging import stage
 from planara.queries.tables import Tables
 
 # What counts as near, in degrees.

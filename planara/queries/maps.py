@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.jobs import maps
 from planara.jobs.suite import map_suite
-from planara.plans.staging import stage, together, union_all
+from planara.plans.concurrency import together
+from planara.plans.frames import union_all
+from planara.plans.staging import stage
 from planara.queries.tables import Tables
 from planara.raster.canvas import DOUBLE_SCREEN, POSTER, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, overlay

@@ -16,6 +16,7 @@ _SHIFTS = {"alpha": 24, "red": 16, "green": 8, "blue": 0}
 
 
 def argb(**channels: Sql | int) -> Sql:
+    """A colour from ``alpha``, ``red``, ``green`` and ``blue``, each from 0 to 255."""
     return " + ".join(f"bigint({channels[name]}) * {1 << shift}" for name, shift in _SHIFTS.items())
 
 

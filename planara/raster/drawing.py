@@ -8,7 +8,7 @@ from planara.functions.orientation import side
 from planara.geometry import Kind, attributes_of, kind_of
 from planara.operators.collections import in_view
 from planara.operators.edges import edge_rows
-from planara.plans.staging import named
+from planara.plans.frames import named
 from planara.raster.canvas import Canvas
 
 

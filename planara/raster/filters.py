@@ -4,7 +4,8 @@ from math import comb
 
 from pyspark.sql import DataFrame
 
-from planara.plans.staging import named
+from planara.functions.literals import each_of
+from planara.plans.frames import named
 from planara.raster.canvas import Canvas
 
 
@@ -16,10 +17,10 @@ def blur(pixels: DataFrame, canvas: Canvas, radius: int = 2) -> DataFrame:
     """
     if radius < 0:
         raise ValueError("the radius must not be negative")
-    factors = {shift: comb(2 * radius, radius + shift) for shift in range(-radius, radius + 1)}
-    taps = ", ".join(f"struct({shift} AS shift, {factor}L AS factor)" for shift, factor in factors.items())
-    for moved in (("px + shift AS px", "py"), ("px", "py + shift AS py")):
-        spread = pixels.selectExpr("*", f"inline(array({taps}))").selectExpr(*moved, "weight * factor AS weight")
+    shifts = range(-radius, radius + 1)
+    taps = each_of([(shift, comb(2 * radius, radius + shift)) for shift in shifts], "shift", "factor")
+    for moved in (("int(px + shift) AS px", "py"), ("px", "int(py + shift) AS py")):
+        spread = pixels.selectExpr("*", taps).selectExpr(*moved, "weight * factor AS weight")
         pixels = spread.where(canvas.shows()).groupBy("px", "py").agg(*named(weight="sum(weight)"))
     return pixels
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from planara.functions.literals import Sql, double
+from planara.functions.literals import Sql, double, each_of
 from planara.operators.components import connected_components
 from planara.operators.dissolve import trace_borders
-from planara.plans.staging import named, stage
+from planara.plans.frames import named
+from planara.plans.staging import stage
 
 # Sides are shuffled in blocks of 256 by 256 squares, so that nearly all links are contracted where they arise.
 _BLOCK_BITS = 9
@@ -18,10 +19,9 @@ def polygonize(squares: DataFrame, value: str, square_size: float) -> DataFrame:
     Each region comes with its first square (lowest ``cx``, then ``cy``), ``n_squares``, the number ``n_sides`` of
     sides on its border, and its ``rings``.
     """
-    outward = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in _DIRECTIONS)
     # A side is known by its midpoint, in half squares. Two squares of one value on a side link; one alone borders.
     sides = stage(
-        squares.selectExpr("*", f"inline(array({outward}))")
+        squares.selectExpr("*", each_of(_DIRECTIONS, "dx", "dy"))
         .selectExpr(value, f"cx * {2**32} + cy + {2**31} AS square", "2 * cx + 1 + dx AS mx", "2 * cy + 1 + dy AS my")
         .selectExpr("*", f"shiftright(mx, {_BLOCK_BITS}) AS block_x", f"shiftright(my, {_BLOCK_BITS}) AS block_y")
         .repartition("block_x", "block_y")

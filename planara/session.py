@@ -32,8 +32,15 @@ def build_session(name: str = "planara", master: str | None = None, settings: di
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size, in bytes, at which one side of a join is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+    """The largest measured size, in bytes, at which one side of a join is sent to every executor.
+
+    Unless it is set, a session in which Spark itself may not broadcast at run time gets no broadcasts from here either.
+    """
+    if chosen := spark.conf.get(BROADCAST_BYTES, None):
+        return int(chosen)
+    static_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    threshold = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or static_threshold
+    return 0 if threshold.startswith("-") else 128 << 20
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from planara.plans.staging import together
+from planara.plans.concurrency import together
 from planara.raster.canvas import Canvas, Tiling
 from planara.sinks.png import save_png, save_png_tiles
 from planara.sinks.tables import write_table

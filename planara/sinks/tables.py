@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 
 from planara.files import Files
 from planara.functions.literals import Sql
-from planara.plans.staging import named
+from planara.plans.frames import named
 
 
 def writer(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -6,7 +6,7 @@ from planara.functions import text
 from planara.functions.boxes import Box
 from planara.functions.literals import string
 from planara.functions.vertices import is_closed, paired
-from planara.plans.staging import bind
+from planara.plans.frames import bind
 from planara.sources.lines import LINE_COLUMNS, Parsed
 
 _CHECKED = (*LINE_COLUMNS, "reason")

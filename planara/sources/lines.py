@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planara.files import Files
+from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import named, stage
+from planara.plans.staging import stage
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 LINE_COLUMNS = ("line_id", "file_name", "line_text")

@@ -6,7 +6,7 @@ from planara.functions import text, wkt
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql
 from planara.functions.vertices import paired
-from planara.plans.staging import bind
+from planara.plans.frames import bind
 from planara.sources.lines import LINE_COLUMNS, Parsed
 
 # A line that starts with this text is a header, wherever it stands.

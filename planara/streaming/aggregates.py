@@ -7,7 +7,7 @@ from planara.operators.candidates import index_shapes
 from planara.operators.collections import keep
 from planara.operators.joins import spatial_join
 from planara.operators.sampling import in_squares
-from planara.plans.staging import named
+from planara.plans.frames import named
 from planara.raster.canvas import SCREEN, Canvas, Tiling
 from planara.raster.drawing import draw
 from planara.raster.filters import blur

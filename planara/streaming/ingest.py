@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.functions.boxes import Box
-from planara.plans.staging import named, together
+from planara.plans.concurrency import together
+from planara.plans.frames import named
 from planara.sinks.incremental import BatchLog
 from planara.sources.lines import LINE_SCHEMA, number_lines, spread, with_origin
 from planara.sources.wkt import parse_wkt_lines

@@ -15,8 +15,9 @@ from planara.functions.literals import Sql, is_among
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import keep, with_fingerprint
+from planara.plans.concurrency import together
+from planara.plans.frames import named
 from planara.plans.skew import lookup, measure
-from planara.plans.staging import named, together
 from planara.sinks.incremental import BatchLog, MergedTable
 from planara.sources.loading import Input, reporting_loader
 from planara.sources.probes import PROBE_SCHEMA, located, once

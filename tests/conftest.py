@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from planara.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from planara.session import TASK_ROWS, build_session
 from tests.support.tables import PlainTables
 
 
@@ -59,7 +59,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def as_if_huge(configure: Callable[[dict], None]) -> None:
     """Make small inputs take the paths of huge ones: nothing fits a broadcast, and few rows fit a task."""
-    configure({BROADCAST_BYTES: 0, TASK_ROWS: 20, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    configure({TASK_ROWS: 20, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(params=["small", "huge"])

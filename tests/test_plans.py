@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from planara.geometry import Envelope
 from planara.jobs.places import points_in_window, store_by_place
 from planara.operators.joins import spatial_join
+from planara.plans.sizes import row_bytes
 from planara.plans.skew import lookup, top_per_group
-from planara.plans.staging import row_bytes, shared_folder, stage
+from planara.plans.staging import shared_folder, stage
 from planara.queries import joins
 from planara.session import BROADCAST_BYTES
 from tests.support import frames, geometry
