@@ -120,7 +120,7 @@ def stretches(lines, cutters) -> Iterator[tuple]:
 
 def _across(polygon, low: float, high: float) -> list:
     """The edges of a polygon that reach into a range of x, each as a line of its own."""
-    return [edge for edge in edges(polygon) if min(edge)[0] <= high and max(edge)[0] >= low]
+    return [(a, b) for a, b in edges(polygon) if (a[0] <= high or b[0] <= high) and (a[0] >= low or b[0] >= low)]
 
 
 def covers(window, shape, filled=True) -> bool:
@@ -146,7 +146,9 @@ def covers(window, shape, filled=True) -> bool:
 
 def held_length(path, polygons) -> float:
     total = 0.0
-    for edge in pairwise(path):
+    sides = edges([path])
+    for n in sorted({n for _, n in meeting_boxes(list(map(box, polygons)), [box([side]) for side in sides])}):
+        edge = sides[n]
         near = [_across(polygon, min(edge)[0], max(edge)[0]) for polygon in polygons]
         parts = stretches([edge], [line for lines in near for line in lines])
         total += sum(_length(start, end) for start, middle, end in parts if any(holds(lines, middle) for lines in near))
@@ -178,19 +180,18 @@ def area_where(polygons, is_inside: Callable[[np.ndarray], np.ndarray], x_range=
     crossings = [(slanted[i], lines[j]) for i, j in close_edges(slanted, lines) if cross_properly(slanted[i], lines[j])]
     breaks = {end[0] for edge in lines for end in edge} | {float(_crossing(*pair)[0]) for pair in crossings}
     owner, (x1, y1, x2, y2) = np.array([n for n, _ in owned], int), np.array(lines, float).reshape(-1, 4).T
-    area = 0.0
-    for low, high in pairwise(np.unique(np.clip(sorted(breaks), *x_range))):
-        i = np.flatnonzero((np.minimum(x1, x2) <= low) & (np.maximum(x1, x2) >= high))
-        heights = y1[i] - y1[0] + ((low - x1[i]) + (high - x1[i])) / 2 / (x2[i] - x1[i]) * (y2[i] - y1[i])
-        order = np.argsort(heights)
-        inside = np.cumsum(owner[i][order][:-1, None] == np.arange(len(polygons)), axis=0) % 2 == 1
-        area += (high - low) * np.diff(heights[order])[is_inside(inside)].sum()
-    return float(area)
+    breaks = np.unique(np.clip(sorted(breaks), *x_range))
+    slab, i = np.nonzero((np.minimum(x1, x2) <= breaks[:-1, None]) & (np.maximum(x1, x2) >= breaks[1:, None]))
+    low, high = breaks[slab], breaks[slab + 1]
+    heights = y1[i] - y1[:1] + ((low - x1[i]) + (high - x1[i])) / 2 / (x2[i] - x1[i]) * (y2[i] - y1[i])
+    order = np.lexsort((heights, slab))
+    inside = np.logical_xor.accumulate(owner[i[order], None] == np.arange(len(polygons)))[:-1]
+    return float(((high - low)[order][:-1] * np.diff(heights[order]))[is_inside(inside)].sum())
 
 
 def common_area(left, right) -> float:
-    x_range = max(box(left)[0], box(right)[0]), min(box(left)[2], box(right)[2])
-    return area_where([left, right], lambda inside: inside.all(axis=1), x_range)
+    wests, _, easts, _ = zip(box(left), box(right))
+    return area_where([left, right], lambda inside: inside.all(axis=1), (max(wests), min(easts)))
 
 
 def union_area(polygons) -> float:
