@@ -23,6 +23,8 @@ from planara.plans.staging import stage, stage_measured
 from planara.session import broadcast_limit, task_rows
 
 _BUCKETS_PER_NEIGHBOUR = 16
+# Building one search tree over more targets than this would keep the whole cluster waiting.
+_MOST_BROADCAST_TARGETS = 1_000_000
 _SAMPLES_PER_REGION = 32
 _MOST_REGION_SPLITS = 16
 
@@ -45,9 +47,9 @@ def nearest_to(points: DataFrame, x: float, y: float, k: int, key: str) -> DataF
 def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key: str, target_key: str) -> DataFrame:
     """For each query point its k nearest targets: both keys, a ``rank`` from 1 and the ``distance``.
 
-    Targets that are counted to fit one task are broadcast, and the queries are not shuffled. More are cut into
-    regions that do. A query then searches the region it falls in, and after that only those other regions that come
-    closer than its k-th match there.
+    Targets that are measured to be few and small are broadcast, and the queries are not shuffled. Otherwise they are
+    cut into regions that each fit a task. A query then searches the region it falls in, and after that only those
+    other regions that come closer than its k-th match there.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -55,7 +57,7 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key
     eligible = top_per_group(targets.selectExpr(f"{target_key} AS target", "x", "y"), ["x", "y"], "target", k)
     targets, size = stage_measured(eligible.drop("rank"), rows="count(*)", bytes=f"sum({row_bytes(eligible.schema)})")
     queries, spark = queries.selectExpr(f"{query_key} AS query", "x", "y"), queries.sparkSession
-    if size["rows"] <= task_rows(spark) and (size["bytes"] or 0) <= broadcast_limit(spark):
+    if size["rows"] <= _MOST_BROADCAST_TARGETS and (size["bytes"] or 0) <= broadcast_limit(spark):
         matches = as_udf(_matcher(targets.toArrow(), k), _matches_type(targets))("x", "y")
         ranked = _ranked(queries, matches)
     else:
