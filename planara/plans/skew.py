@@ -1,12 +1,11 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 
 from planara.functions.literals import Sql
 from planara.plans.frames import named
@@ -16,8 +15,8 @@ from planara.session import broadcast_limit, task_rows
 
 SALTS = ("_left_salt", "_right_salt")
 
-# Only the busiest keys are split, which bounds the list that is broadcast. All others are joined unsplit.
-_MOST_SPLIT_KEYS = 10_000
+# A table of busy keys up to this size is broadcast in any session. A larger one goes through Spark's own skew join.
+_SPLIT_TABLE_BYTES = 16 << 20
 _SAMPLED_ROWS_PER_TASK = 2_500
 # Shuffling a row costs about as much as comparing this many pairs.
 _COMPARISONS_PER_ROW = 40
@@ -39,11 +38,19 @@ def measure(table: DataFrame) -> Measured:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner", condition: Sql = "true"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Sql = "true",
+    most_bytes: int | None = None,
 ) -> DataFrame:
-    """Join rows to a table that is broadcast if its measured size allows, and salted otherwise."""
+    """Join rows to a table that is broadcast if its measured size allows, and salted otherwise.
+
+    The size allowed is ``most_bytes`` if given, and else the session's limit.
+    """
     table = table if isinstance(table, Measured) else measure(table)
-    if table.n_bytes <= broadcast_limit(rows.sparkSession):
+    if table.n_bytes <= (broadcast_limit(rows.sparkSession) if most_bytes is None else most_bytes):
         return _join(rows, table.rows, keys, how, condition, "broadcast")
     return salted_join(stage(rows), table.rows, keys, how, condition).drop(*SALTS)
 
@@ -90,33 +97,28 @@ def _busy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], split_rig
     share = min(1.0, _SAMPLED_ROWS_PER_TASK / most_rows)
     on_left = left.select(*keys).sample(share, seed=1).selectExpr("*", "true AS _is_left")
     on_right = right.select(*keys).sample(share, seed=2).selectExpr("*", "false AS _is_left")
-    busiest = (
+    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = f"least(greatest(_left / {most_rows}, _right / {most_rows}, _left * _right / {most_pairs}), {most_parts})"
+    # Parts of equal size on both sides copy the fewest rows.
+    balanced = "sqrt(_parts * _right / greatest(_left, 1))" if split_right else "1"
+    splits = measure(
         on_left.unionByName(on_right)
         .groupBy(*keys)
         .agg(*named(_left=f"count_if(_is_left) / {share}D", _right=f"count_if(NOT _is_left) / {share}D"))
-        .where(f"greatest(_left, _right) > {most_rows} OR _left * _right > {most_pairs}")
-        .orderBy(F.expr(f"_left * _right + (_left + _right) * {_COMPARISONS_PER_ROW}").desc())
-        .take(_MOST_SPLIT_KEYS)
+        .selectExpr("*", f"{n_parts} AS _parts")
+        .where("_parts > 1")
+        .selectExpr("*", f"int(ceil(least(greatest({balanced}, 1), _parts))) AS _right_parts")
+        .selectExpr(*keys, "int(ceil(_parts / _right_parts)) AS _left_parts", "_right_parts")
     )
-    if not busiest:
+    if not splits.n_bytes:
         return None
-    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def parts(n_left: float, n_right: float) -> tuple[int, int]:
-        n_parts = min(max(n_left / most_rows, n_right / most_rows, n_left * n_right / most_pairs), most_parts)
-        # Parts of equal size on both sides copy the fewest rows.
-        balanced = math.sqrt(n_parts * n_right / max(n_left, 1)) if split_right else 1
-        right_parts = math.ceil(min(max(balanced, 1), n_parts))
-        return math.ceil(n_parts / right_parts), right_parts
-
-    schema = StructType([left.schema[key] for key in keys]).add("_left_parts", "integer").add("_right_parts", "integer")
-    return spark.createDataFrame([(*key, *parts(n_left, n_right)) for *key, n_left, n_right in busiest], schema)
+    return splits.rows.hint("broadcast" if splits.n_bytes <= _SPLIT_TABLE_BYTES else "merge")
 
 
 def _salted(rows: DataFrame, splits: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Deal rows by a hash of their values, so that a task that is run again deals them the same way."""
     scalars = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return rows.join(F.broadcast(splits), list(keys), "left").selectExpr(
+    return rows.join(splits, list(keys), "left").selectExpr(
         *(f"`{name}`" for name in rows.columns),
         f"int(pmod(xxhash64({scalars or 0}), coalesce(_{own}_parts, 1))) AS _{own}_salt",
         f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_salt",

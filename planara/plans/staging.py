@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 from weakref import WeakSet
@@ -13,6 +15,7 @@ from planara.functions.literals import Sql
 from planara.plans.frames import named
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folder_lock = threading.Lock()
 _staged: WeakSet[DataFrame] = WeakSet()
 
@@ -47,10 +50,51 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Stage a frame as Parquet. That takes longer to set up, but far less room, and readers skip unused columns."""
+    if frame not in _staged:
+        spark = frame.sparkSession
+        path = scratch_folder(spark, "stored")
+        with _releasing_shuffles(spark):
+            frame.write.parquet(path)
+        frame = spark.read.schema(frame.schema).parquet(path)
+        _staged.add(frame)
+    return frame
+
+
 def stage_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any]]:
     """Stage a frame and compute aggregates over it in the same pass."""
+    return _measured(stage, frame, aggregates)
+
+
+def store_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a frame and compute aggregates over it in the same pass."""
+    return _measured(store, frame, aggregates)
+
+
+def rereadable(frame: DataFrame) -> DataFrame:
+    """Exempt from staging a frame that is cheap to compute again, such as a projection of files."""
+    _staged.add(frame)
+    return frame
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregates: dict[str, Sql]
+) -> tuple[DataFrame, dict[str, Any]]:
     if frame in _staged:
         return frame, frame.agg(*named(**aggregates)).first().asDict()
     observation = Observation()
-    staged = stage(frame.observe(observation, *named(**aggregates)))
-    return staged, observation.get
+    return keep(frame.observe(observation, *named(**aggregates))), observation.get
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write when it ends, unless the session says otherwise."""
+    if spark.conf.get(_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP_SETTING)

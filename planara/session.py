@@ -1,16 +1,21 @@
 """The Spark session that the jobs expect, and the settings that they read from it."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.planara.broadcastBytes"
 TASK_ROWS = "spark.planara.taskRows"
 
+_SPARK_THRESHOLDS = ("spark.sql.adaptive.autoBroadcastJoinThreshold", "spark.sql.autoBroadcastJoinThreshold")
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sizes estimated from compressed text say little about its geometries, so Spark broadcasts only what it measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(_DEFAULT_BROADCAST_BYTES),
     # Geometry costs much time per byte, so even small shuffle partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Jobs and micro-batches repeat the same stages, so their generated code is worth keeping and sharing.
@@ -34,13 +39,13 @@ def build_session(name: str = "planara", master: str | None = None, settings: di
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, at which one side of a join is sent to every executor.
 
-    Unless it is set, a session in which Spark itself may not broadcast at run time gets no broadcasts from here either.
+    Unless it is set, a threshold that the session has for Spark's own broadcasts applies here too.
     """
-    if chosen := spark.conf.get(BROADCAST_BYTES, None):
-        return int(chosen)
-    static_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    threshold = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or static_threshold
-    return 0 if threshold.startswith("-") else 128 << 20
+    for setting in (BROADCAST_BYTES, *_SPARK_THRESHOLDS):
+        if chosen := spark.conf.get(setting, None):
+            number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", chosen.lower()).groups()
+            return max(int(number), 0) << 10 * " kmgtp".index(unit)
+    return _DEFAULT_BROADCAST_BYTES
 
 
 def task_rows(spark: SparkSession) -> int:
