@@ -6,8 +6,6 @@ in a file votes for the places where templates would start; where all anchors of
 verified. Anchors are mandatory words, so the frequencies decide how much is verified, and no notice is lost by them.
 """
 
-import re
-import string as characters
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -18,9 +16,9 @@ from planara.functions.literals import Sql, double, string
 from planara.llm.columns import attach, let, text_of
 from planara.llm.licence_templates import MENTIONS, NOTICES, Template
 
-# Runs of digits, lower-case ASCII letters and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TO_LOWER = (characters.ascii_uppercase, characters.ascii_lowercase)
+# Words are runs of ASCII letters and digits and of anything beyond ASCII. A-Z is folded, and all else becomes a space.
+_ASCII = "".join(map(chr, range(128)))
+_FOLDED = "".join(char.lower() if char.isalnum() else " " for char in _ASCII)
 _ANCHORS_PER_TEMPLATE = 3
 # A bare phrase names a licence, but does not say that it applies.
 _MENTION_SCORE = 0.5
@@ -119,11 +117,12 @@ def _phrases(template: Template) -> list[list[str]]:
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.translate(str.maketrans(*_TO_LOWER)))
+    return [word for word in wording.translate(str.maketrans(_ASCII, _FOLDED)).split(" ") if word]
 
 
 def _words(text: str) -> Sql:
-    return f"regexp_extract_all(translate({text_of(text)}, {', '.join(map(string, _TO_LOWER))}), {string(_WORD)}, 0)"
+    folded = f"translate({text_of(text)}, string(X'{_ASCII.encode().hex()}'), '{_FOLDED}')"
+    return f"array_remove(split({folded}, ' '), '')"
 
 
 def _strings(values: Iterable[str]) -> Sql:

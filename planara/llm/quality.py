@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
-from planara.functions.literals import Sql, double, string
-from planara.kernels.arrays import structs
-from planara.llm.batches import dense, over_texts, split_words
-from planara.llm.columns import WORD, attach, digest, let, quoted, restore, set_aside, text_of
-from planara.plans.frames import bind, named
+from planara.functions.literals import double
+from planara.kernels.arrays import pack, structs
+from planara.llm.batches import code_points, dense, fold, over_texts, split_words
+from planara.llm.columns import attach, digest, let, quoted, restore, set_aside
+from planara.plans.frames import named
 from planara.plans.skew import lookup
 from planara.plans.staging import rereadable, store
 
@@ -17,6 +18,7 @@ _SYMBOL = "[#*$%&|<>]"
 _ASCII_SPACES = " \t\n\v\f\r"
 _REPEATED_WORDS = 3
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LINES_TYPE = "struct<all_words: bigint, lines: array<struct<number: int, line: bigint, n_words: bigint>>>"
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -40,8 +42,9 @@ def remove_frequent_lines(
     """Add ``clean_text``, ``n_removed_lines``, ``n_removed_words`` and ``depleted``.
 
     A line is removed if more than ``most_documents`` documents of its host have it, and more than ``most_share`` of
-    those that have any line. Lines are compared without case, punctuation and the values of numbers; one without a
-    letter or digit always stays. A document is depleted if less than ``least_remaining`` of its words are left.
+    those that have any line. Lines are compared by their letters in lower case and the places of their digits;
+    one without a letter or digit always stays. A document is depleted if less than ``least_remaining`` of its words
+    are left.
 
     Equal texts count as one document, so that repeated rows and much-copied articles do not erase themselves.
     Rows without a host count as one host. Null and blank texts are returned as they are and are not depleted.
@@ -53,38 +56,48 @@ def remove_frequent_lines(
         host=f"xxhash64(string({quoted(host)}))",
         body=f"string({quoted(text)})",
     )
-    hashed = store(rows.selectExpr("row_key", "host", "xxhash64(body) AS document", f"{_lines('body')} AS lines"))
-    lines = hashed.selectExpr("row_key", "host", "document", "inline(lines)")
+    hashed = attach(rows.select("row_key", "host", "body"), over_texts(_hash_lines, "body", _LINES_TYPE))
+    hashed = store(hashed.selectExpr("* EXCEPT (body)", "xxhash64(body) AS document"))
+    lines = hashed.selectExpr("row_key", "host", "document", "all_words", "inline(lines)")
     hosts = hashed.where("size(lines) > 0").groupBy("host").agg(*named(n_on_host="count(DISTINCT document)"))
     counted = lines.groupBy("host", "line").agg(*named(n_documents="count(DISTINCT document)"))
     frequent = lookup(counted.where(f"n_documents > {most_documents}"), hosts, ["host"])
     frequent = frequent.where(f"n_documents > {double(most_share)} * n_on_host").select("host", "line")
     removals = (
         lookup(rereadable(lines), frequent, ["host", "line"], "left_semi")
-        .groupBy("row_key")
+        .groupBy("row_key", "all_words")
         .agg(*named(removed="collect_set(struct(number, n_words))"))
     )
-    # Counting before the join lets Spark leave the texts out of it unless clean_text is read.
-    joined = bind(rows, "n_words", f"regexp_count({text_of('body')}, {string(WORD)})").join(removals, "row_key", "left")
     remaining = let(
         r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed.number), at -> lines[at]), '\n')",
         lines=r"split(body, '\n')",
     )
-    judged = joined.selectExpr(
+    judged = rows.join(removals, "row_key", "left").selectExpr(
         "*",
         f"IF(removed IS NULL, body, {remaining}) AS clean_text",
         "coalesce(array_size(removed), 0L) AS n_removed_lines",
         "coalesce(aggregate(removed.n_words, 0L, (total, n) -> total + n), 0) AS n_removed_words",
-    ).selectExpr("*", f"n_words - n_removed_words < {double(least_remaining)} * n_words AS depleted")
+        f"coalesce(all_words - n_removed_words < {double(least_remaining)} * all_words, false) AS depleted",
+    )
     return restore(judged, docs, "clean_text", "n_removed_lines", "n_removed_words", "depleted")
 
 
-def _lines(text: str) -> Sql:
-    """The ``number``, the hash (``line``) and the ``n_words`` of each line that has a letter or digit."""
-    plain = r"trim(regexp_replace(regexp_replace(lower(raw), r'\p{N}+', '0'), r'[^\p{L}\p{M}0]+', ' '))"
-    entry = f"named_struct('number', number, 'line', xxhash64(plain), 'n_words', regexp_count(raw, {string(WORD)}))"
-    hashed = let(f"IF(plain = '', NULL, {entry})", plain=plain)
-    return rf"filter(transform(split({text_of(text)}, '\n'), (raw, number) -> {hashed}), entry -> entry IS NOT NULL)"
+def _hash_lines(texts: pa.Array) -> pa.Array:
+    """The words of each text, and the ``number``, hash (``line``) and words of each line with a letter or digit."""
+    lists = pc.split_pattern(texts, "\n")
+    rows, firsts = pc.list_parent_indices(lists).to_numpy(), lists.offsets.to_numpy()
+    points, borders = code_points(lists.values)
+    is_blank = np.isin(points, list(map(ord, _ASCII_SPACES)), kind="sort")
+    words_before = np.searchsorted(np.flatnonzero(is_blank[:-1] & ~is_blank[1:]), borders)
+    folded = fold(points, str.isalnum).astype(np.int32)
+    folded[(folded > ord("0")) & (folded <= ord("9"))] = ord("0")
+    kept = np.flatnonzero(folded != ord(" "))
+    plain, bounds = folded[kept], np.searchsorted(kept, borders)
+    filled = np.flatnonzero(np.diff(bounds))
+    hashes = np.array([xxhash.xxh3_64_intdigest(plain[bounds[n] : bounds[n + 1]]) for n in filled], np.uint64)
+    numbers = (filled - firsts[rows[filled]]).astype(np.int32)
+    lines = structs(number=numbers, line=hashes.view(np.int64), n_words=np.diff(words_before)[filled])
+    return structs(all_words=np.diff(words_before[firsts]), lines=pack(lines, rows[filled], len(texts)))
 
 
 def _measure(texts: pa.Array) -> pa.Array:
