@@ -1,7 +1,8 @@
 """Sharding by vector bin packing with the dot-product rule (Panigrahy et al., "Heuristics for vector bin packing").
 
-A group of equal texts demands bytes, tokens and rows. Groups are placed from the largest down, each into the shard whose
-residual capacity has the highest dot product with its demand, among the shards that still have room for its bytes.
+A group of equal texts demands bytes, tokens and rows. Each goes into the shard whose residual capacity has the highest
+dot product with its demand, among the shards that still have room for its bytes. Large groups come early and only small
+ones last, but small ones also come in between: it takes demands of different shapes to balance all three at once.
 
 The few heavy groups are packed first. All others are dealt into lanes of bounded size, which are packed side by side,
 each into its own share of the room that the heavy groups left.
@@ -100,7 +101,8 @@ def _packed(groups: DataFrame, room: np.ndarray) -> DataFrame:
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("bytes", "descending"), ("text_key", "ascending")])
         demands = np.column_stack([lane[name].to_numpy() for name in _DEMANDS])
-        order = np.argsort(-demands.sum(axis=1), kind="stable")
+        turns = np.arange(len(lane)) * np.random.default_rng(0).random(len(lane))
+        order = np.argsort(-demands.sum(axis=1), kind="stable")[np.argsort(turns)]
         # Each lane starts at another shard, so that their small remainders do not pile up in one.
         shards = np.roll(np.arange(len(room), dtype=np.int32), lane["lane"][0].as_py())
         chosen = shards[pack_vectors(demands[order], room[shards] * demands.sum(axis=0))]
