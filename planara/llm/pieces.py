@@ -140,6 +140,9 @@ class PieceEncoder:
 def _decode(ids: pa.Array, sizes: np.ndarray, model: PieceModel) -> pa.Array:
     ids = ids.fill_null(model.unknown).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.surface)), ids, model.unknown)
+    # A piece that shows nothing still ends a character that was being spelled in bytes.
+    follows_blank = np.flatnonzero((pc.binary_length(model.surface).to_numpy() == 0)[ids[:-1]]) + 1
+    ids[follows_blank[np.isin(ids[follows_blank], model.byte_pieces[0x80:0xC0])]] = model.byte_pieces[0xFF]
     surfaces, bounds = model.surface.take(ids), np.append(0, np.cumsum(sizes)).astype(np.int32)
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds, surfaces), b"")
     # Encoding put a word mark before the text. It is in the first piece that shows at all.
