@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from planara.functions import measures
+from planara.functions.literals import double
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_both
 from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.dissolve import union_areas
 from planara.operators.joins import spatial_join
-from planara.operators.overlay import held_areas, intersections, overlap_areas
+from planara.operators.overlay import held_areas, intersections, lengths_by_level, overlap_areas
 from planara.plans.frames import named, union_all
+from planara.plans.staging import stage
 
 # Overlaps of at most this many square degrees are slivers between polygons that were meant to touch.
 SLIVER_AREA = 1e-10
+# Stretches that add up to at most this many degrees are where a path only grazes a polygon.
+SLIVER_LENGTH = 1e-9
 
 
 def _by_level(windows: DataFrame) -> DataFrame:
@@ -73,6 +78,26 @@ def covered_share(windows: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def signal_profile(windows: DataFrame, roads: DataFrame) -> DataFrame:
+    """The length of each road under each ``best_payload``, null for dead stretches, and its ``share`` of the road."""
+    strongest = collapse_copies(windows, payload="max(payload)")
+
+    def profile(distinct_roads: DataFrame) -> DataFrame:
+        distinct_roads = stage(distinct_roads)
+        by_level = lengths_by_level(distinct_roads, strongest, "payload").groupBy("fingerprint")
+        covered = by_level.agg(*named(levels="collect_list(struct(payload, length))", covered="sum(length)"))
+        dead = "struct(int(NULL) AS payload, whole - coalesce(covered, 0) AS length)"
+        return (
+            distinct_roads.selectExpr("fingerprint", f"{measures.length('path')} AS whole")
+            .join(covered, "fingerprint", "left")
+            .selectExpr("fingerprint", "whole", f"inline(concat(coalesce(levels, array()), array({dead})))")
+            .where(f"length > {double(SLIVER_LENGTH)}")
+            .selectExpr("fingerprint", "payload AS best_payload", "length AS level_length", "length / whole AS share")
+        )
+
+    return per_geometry(roads, profile)
+
+
 def coverage_gaps(windows: DataFrame, districts: DataFrame, points: DataFrame) -> DataFrame:
     """For each ``district_id`` the number of points that it holds, and how many of them no window reaches."""
     windows, districts = index_both(keep(collapse_copies(windows), "true AS reaches"), districts)

@@ -14,7 +14,8 @@ SQUARES_PER_DEGREE = 64
 
 def daily_zone_temperature(zones: DataFrame, cells: DataFrame, granules: DataFrame) -> DataFrame:
     """For each zone and ``pass_date``: the numbers of cells and scenes, and the least, greatest and mean reading."""
-    readings = swaths.with_pass_time(swaths.readings(cells).dropDuplicates(swaths.CELL_KEY), granules)
+    readings = swaths.readings(cells).dropDuplicates(swaths.CELL_KEY)
+    readings = swaths.with_pass_time(readings, swaths.pass_times(granules))
     points = readings.selectExpr(*swaths.CELL_KEY, "date(acquired_at) AS pass_date", "lst", "x", "y")
 
     def summarize(distinct_zones: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.geometry import Envelope
-from planara.jobs import ingest, join, maps, places, suite, warehouse
+from planara.jobs import ingest, join, maps, overlay, places, suite, trips, warehouse
 from planara.queries.catalog import run_query
 from planara.raster.canvas import Canvas
+from planara.raster.colours import ChannelRamp
 from planara.session import build_session
 from planara.sources.lines import Source
 from planara.streaming import aggregates
@@ -30,6 +31,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest": ingest.ingest,
     "export-wkt": ingest.export_wkt,
     "scatter": maps.scatter_map,
+    "framed": maps.framed_map,
     "scatter-tiles": maps.tiled_scatter_map,
     "svg": maps.vector_map,
     "heat": maps.heat_image,
@@ -41,8 +43,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-edits": warehouse.merge_edits,
     "refresh-counts": warehouse.refresh_counts,
     "repair": warehouse.repair_table,
+    "overlay": overlay.overlay_shapes,
     "store-by-place": places.store_by_place,
     "balance-grid": places.balance_grid,
+    "save-on-grid": places.save_on_grid,
+    "trip-flows": trips.save_trip_flows,
     "learn-regions": places.learn_regions,
     "sketch-devices": places.sketch_devices,
     "trace-temperature": places.trace_temperature,
@@ -55,7 +60,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 # Parameters of these types become one option per field, such as --windows and --windows-separator.
-_GROUPS = (Source, Feed, Canvas)
+_GROUPS = (Source, Feed, Canvas, ChannelRamp)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planara.geometry import attributes_of
 from planara.operators.aggregation import list_matches
+from planara.operators.candidates import index_in_place
 from planara.operators.collections import keep, to_wkt
 from planara.operators.joins import Predicate, spatial_join
 from planara.plans.concurrency import together
 from planara.plans.frames import named
 from planara.sinks.tables import write_measured, write_table
-from planara.sources.loading import Input, reporting_loader
+from planara.sources.loading import Input, Layout, reporting_loader
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +33,15 @@ def join_files(
     windows: Input,
     objects: Input,
     output: str,
-    window_layout: str = "wkt",
-    object_layout: str = "polygons",
+    window_layout: Layout = "wkt",
+    object_layout: Layout = "polygons",
     predicate: Predicate = "intersects",
 ) -> JoinReport:
     """Join windows with objects, and write three tables.
 
     ``windows`` holds every window as WKT with its payload, ``pairs`` one row for each window and object that match,
-    and ``counts`` the number of objects of each matched window.
+    and ``counts`` the number of objects of each matched window. The pieces of a multipolygon are paired one by one, as
+    ``object_piece``, but counted and listed as one object.
     """
     with reporting_loader(spark, output) as load:
         windows, objects = together(
@@ -46,16 +49,52 @@ def join_files(
         )
         details = [name for name in ("piece", "payload") if name in windows.columns]
         windows = keep(windows, "line_id AS window_id", *details)
-        objects = keep(objects, "line_id AS object_id")
+        pieces = ["piece AS object_piece"] if "piece" in objects.columns else []
+        objects = keep(objects, "line_id AS object_id", *pieces)
         _, pairs = together(
             spark,
             lambda: write_table(to_wkt(windows), f"{output}/windows"),
-            lambda: write_table(spatial_join(windows, objects, predicate), f"{output}/pairs"),
+            lambda: write_table(_join_loaded(windows, objects, predicate), f"{output}/pairs"),
         )
     window = ["window_id", *details]
+    pairs = pairs.select(*window, "object_id").distinct() if pieces else pairs
     counts = pairs.groupBy(*window).agg(*named(n_objects="count(*)"))
     first = f"min(struct({', '.join(window)}))"
     summary = write_measured(counts, f"{output}/counts", n="count(*)", first=first, longest="max(n_objects)")
     first_window = dict(zip(window, summary["first"])) if summary["n"] else None
     log.info("%d windows have a match; the first is %s", summary["n"], first_window)
     return JoinReport(list_matches(pairs, window, "object_id", summary["longest"] or 0), summary["n"], first_window)
+
+
+def join_mapped(
+    spark: SparkSession,
+    windows: Input,
+    window_mapper: Layout,
+    objects: Input,
+    object_mapper: Layout,
+    output: str,
+    predicate: Predicate = "intersects",
+) -> DataFrame:
+    """Join whatever geometries two mappers read, and write the table ``pairs`` with the data of both.
+
+    The lines are ``window_id`` and ``object_id``. Data that both mappers name alike get these two prefixes as well.
+    """
+    with reporting_loader(spark, output) as load:
+        loaded = together(
+            spark, partial(load, windows, window_mapper, "windows"), partial(load, objects, object_mapper, "objects")
+        )
+        windows, objects = (shapes.drop("file_name") for shapes in loaded)
+        shared = set(attributes_of(windows)) & set(attributes_of(objects))
+        windows, objects = (
+            shapes.withColumnsRenamed({name: f"{side}_{name}" for name in shared} | {"line_id": f"{side}_id"})
+            for side, shapes in (("window", windows), ("object", objects))
+        )
+        return write_table(spatial_join(windows, objects, predicate), f"{output}/pairs")
+
+
+def _join_loaded(windows: DataFrame, objects: DataFrame, predicate: Predicate) -> DataFrame:
+    """Join two collections straight from the tables that loading them has left."""
+    if predicate != "intersects":
+        return spatial_join(index_in_place(windows), objects, predicate)
+    sides = (partial(index_in_place, shapes) for shapes in (windows, objects))
+    return spatial_join(*together(windows.sparkSession, *sides))

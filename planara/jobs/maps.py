@@ -1,14 +1,22 @@
 """Drawing collections as scatter plots, heat maps and choropleth maps. Each job returns what it saved."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
+from planara.functions.boxes import Box
+from planara.functions.literals import string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
-from planara.operators.collections import box_of, collapse_copies, keep
+from planara.operators.candidates import index_in_place
+from planara.operators.collections import box_of, first_copies, in_view, keep
 from planara.operators.joins import spatial_join
 from planara.plans.concurrency import together
-from planara.plans.frames import named
-from planara.plans.staging import stage, stage_measured
+from planara.plans.frames import named, union_all
+from planara.plans.skew import lookup
+from planara.plans.staging import rereadable, stage, stage_measured
 from planara.raster.canvas import MAINLAND, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, heat_ramp, overlay
 from planara.raster.drawing import draw, draw_outlines, draw_points, fill_polygons
@@ -17,10 +25,10 @@ from planara.sinks.images import save_image, save_tiled_image, save_tiles
 from planara.sinks.png import save_png
 from planara.sinks.svg import join_svg_fragments, save_svg_fragments, svg_elements
 from planara.sinks.tables import write_table
-from planara.sources.loading import Input, reporting_loader
+from planara.sources.loading import Input, Layout, reporting_loader
 from planara.sources.swaths import sample_points
 
-# The colour scales of the maps: white or black, with one channel that fades as the value rises.
+# The usual colour scales of the maps: white or black, with one channel that fades as the value rises.
 SCATTER_RAMP = ChannelRamp("green")
 FILL_RAMP = ChannelRamp("red")
 OUTLINE_RAMP = ChannelRamp("green", red=0, blue=0)
@@ -38,31 +46,94 @@ def _identified(shapes: DataFrame) -> DataFrame:
 
 def _with_copies(shapes: DataFrame) -> DataFrame:
     """The distinct shapes with their ``n_copies``. Points are cheaper to join than to collapse."""
-    if kind_of(shapes) is Kind.POINT:
-        return _identified(shapes).selectExpr("*", "1L AS n_copies")
-    return stage(collapse_copies(shapes))
+    shapes = _identified(shapes)
+    return shapes.selectExpr("*", "1L AS n_copies") if kind_of(shapes) is Kind.POINT else first_copies(shapes)
+
+
+def _with_extent(shapes: DataFrame) -> tuple[DataFrame, Envelope]:
+    shapes, extent = stage_measured(shapes, **box_of(shapes).overall())
+    return shapes, Envelope(**{name: bound or 0.0 for name, bound in extent.items()})
 
 
 def scatter_map(
-    spark: SparkSession, shapes: Input, output: str, layout: str = "polygons", canvas: Canvas = SCREEN
+    spark: SparkSession,
+    shapes: Input,
+    output: str,
+    layout: Layout = "polygons",
+    canvas: Canvas = SCREEN,
+    ramp: ChannelRamp = SCATTER_RAMP,
 ) -> DataFrame:
     """Draw points or outlines, coloured by how many shapes mark each pixel."""
     with reporting_loader(spark, output) as load:
-        return save_image(colour(draw(_identified(load(shapes, layout)), canvas), SCATTER_RAMP), canvas, output)
+        return save_image(colour(draw(_identified(load(shapes, layout)), canvas), ramp), canvas, output)
+
+
+def framed_map(
+    spark: SparkSession,
+    shapes: Input,
+    output: str,
+    layout: Layout = "polygons",
+    size: tuple[int, int] = (1000, 600),
+    view: Envelope | None = None,
+    ramp: ChannelRamp = SCATTER_RAMP,
+) -> DataFrame:
+    """Draw a scatter plot of any collection over its own extent, unless a view is given. The pixels name the view used."""
+    with reporting_loader(spark, output) as load:
+        loaded = _identified(load(shapes, layout))
+        if view is None:
+            loaded, view = _with_extent(loaded if isinstance(shapes, DataFrame) else rereadable(loaded))
+        canvas = Canvas(*size, view)
+        return save_image(colour(draw(loaded, canvas), ramp).selectExpr("*", *Box.fixed(view).columns()), canvas, output)
+
+
+class Layer(NamedTuple):
+    """One collection of a layered map, and its colours."""
+
+    name: str
+    shapes: Input
+    layout: Layout
+    ramp: ChannelRamp
+
+
+def layered_map(spark: SparkSession, layers: Sequence[Layer], output: str, canvas: Canvas = SCREEN) -> DataFrame:
+    """Stack layers from back to front, as ``pixels``, ``map.png`` and SVG ``fragments``.
+
+    A pixel shows the frontmost ``layer`` that marks it, shaded on the scale of that whole layer. Colours do not mix.
+    """
+
+    def render(depth: int, layer: Layer) -> tuple[DataFrame, DataFrame]:
+        shapes = _identified(load(layer.shapes, layer.layout, layer.name))
+        look = f"struct({depth} AS depth, {string(layer.name)} AS layer, weight, shade, argb) AS look"
+        lot = f"xxhash64({', '.join(['points', *attributes_of(shapes)])}) AS lot"
+        elements = svg_elements(shapes, canvas, layer.ramp).selectExpr(f"{depth} AS depth", lot, "element")
+        return colour(draw(shapes, canvas), layer.ramp).selectExpr("px", "py", look), elements
+
+    if not layers:
+        raise ValueError("a map needs at least one layer")
+    with reporting_loader(spark, output) as load:
+        images, drawings = zip(*together(spark, *(partial(render, *numbered) for numbered in enumerate(layers))))
+    front = union_all(images).groupBy("px", "py").agg(*named(look="max(look)")).select("px", "py", "look.*")
+    pixels, _ = together(
+        spark,
+        lambda: save_image(stage(front.drop("depth")), canvas, output),
+        lambda: save_svg_fragments(stage(union_all(drawings)), ["depth", "lot"], canvas, f"{output}/fragments"),
+    )
+    return pixels
 
 
 def tiled_scatter_map(
     spark: SparkSession,
     shapes: Input,
     output: str,
-    layout: str = "wkt",
+    layout: Layout = "wkt",
     canvas: Canvas = SCREEN,
     tiles: tuple[int, int] = (2, 2),
+    ramp: ChannelRamp = SCATTER_RAMP,
 ) -> DataFrame:
     """Draw a scatter plot once, and save it both in tiles and as one PNG."""
     tiling = Tiling(canvas, *tiles)
     with reporting_loader(spark, output) as load:
-        pixels = colour(draw(_identified(load(shapes, layout)), canvas), SCATTER_RAMP)
+        pixels = colour(draw(_identified(load(shapes, layout)), canvas), ramp)
         table, _ = together(
             spark,
             lambda: save_tiles(tiling.split(pixels), tiling, output),
@@ -72,14 +143,24 @@ def tiled_scatter_map(
 
 
 def vector_map(
-    spark: SparkSession, shapes: Input, output: str, layout: str = "polygons", canvas: Canvas = SCREEN
+    spark: SparkSession,
+    shapes: Input,
+    output: str,
+    layout: Layout = "polygons",
+    canvas: Canvas = SCREEN,
+    ramp: ChannelRamp = SCATTER_RAMP,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Draw shapes as SVG, in the order of their lines: as a folder ``fragments`` and as the file ``map.svg``."""
+    """Draw shapes as SVG, in the order of their lines: as a folder ``fragments`` and as the file ``map.svg``.
+
+    The fragments are written in parallel, the single file by one process; leave it out for large collections.
+    """
     with reporting_loader(spark, output) as load:
         shapes = _identified(load(shapes, layout))
-        elements = stage(svg_elements(shapes, canvas))
+        elements = stage(svg_elements(shapes, canvas, ramp))
         save_svg_fragments(elements, attributes_of(shapes), canvas, f"{output}/fragments")
-    join_svg_fragments(Files(spark), f"{output}/fragments", f"{output}/map.svg")
+    if single_file:
+        join_svg_fragments(Files(spark), f"{output}/fragments", f"{output}/map.svg")
     return elements
 
 
@@ -92,7 +173,7 @@ def heat_image(
     spark: SparkSession,
     shapes: Input,
     output: str,
-    layout: str = "rectangles",
+    layout: Layout = "rectangles",
     canvas: Canvas = SCREEN,
     radius: int = 2,
 ) -> DataFrame:
@@ -105,7 +186,7 @@ def heat_tiles(
     spark: SparkSession,
     shapes: Input,
     output: str,
-    layout: str = "rectangles",
+    layout: Layout = "rectangles",
     canvas: Canvas = SCREEN,
     radius: int = 2,
     tiles: tuple[int, int] = (4, 4),
@@ -123,27 +204,31 @@ def choropleth(
     windows: Input,
     objects: Input,
     output: str,
-    window_layout: str = "polygons",
-    object_layout: str = "points",
+    window_layout: Layout = "polygons",
+    object_layout: Layout = "points",
     canvas: Canvas = SCREEN,
     outline_objects: bool = False,
+    fill_ramp: ChannelRamp = FILL_RAMP,
+    outline_ramp: ChannelRamp = OUTLINE_RAMP,
 ) -> DataFrame:
     """Fill each window by the number of objects it meets, and lay the outlines of windows or objects on top."""
     with reporting_loader(spark, output) as load:
         windows, objects = together(
             spark,
-            lambda: _with_copies(load(windows, window_layout, "windows")),
+            lambda: _with_copies(in_view(load(windows, window_layout, "windows"), canvas.view)),
             lambda: _with_copies(load(objects, object_layout, "objects")),
         )
 
     def fills() -> DataFrame:
-        matches = spatial_join(keep(windows, "fingerprint"), objects.withColumnRenamed("fingerprint", "object"))
-        counted = windows.join(matches.groupBy("fingerprint").agg(*named(n_objects="sum(n_copies)")), "fingerprint")
-        return colour(fill_polygons(counted, canvas, fill="sum(n_objects * n_copies)"), FILL_RAMP, "fill").drop("shade")
+        shown = rereadable(keep(windows, f"struct({', '.join(attributes_of(windows))}) AS shown"))
+        matches = spatial_join(*together(spark, partial(index_in_place, shown), partial(index_in_place, objects)))
+        counted = lookup(shown, matches.groupBy("shown").agg(*named(n_objects="sum(n_copies)")), ["shown"])
+        filled = fill_polygons(counted, canvas, fill="sum(n_objects * shown.n_copies)")
+        return colour(filled, fill_ramp, "fill").drop("shade")
 
     def outlines() -> DataFrame:
         pixels = draw_outlines(objects if outline_objects else windows, canvas, outline="sum(n_copies)")
-        return colour(pixels, OUTLINE_RAMP, "outline").drop("shade")
+        return colour(pixels, outline_ramp, "outline").drop("shade")
 
     pixels = overlay(*together(spark, outlines, fills)).fillna(0).select("px", "py", "fill", "outline", "argb")
     return save_image(stage(pixels), canvas, output)
@@ -159,12 +244,13 @@ def swath_map(
     offset: int = 2,
     swap_axes: bool = True,
     size: tuple[int, int] = (1000, 600),
+    ramp: ChannelRamp = SWATH_RAMP,
 ) -> DataFrame:
     """Plot the positive values of thinned satellite scenes over their own extent, the greatest in each pixel."""
     points = sample_points(cells, granules, [variable], increment, offset, swap_axes).where("z > 0")
-    points, extent = stage_measured(keep(points, "z"), **box_of(points).overall())
-    canvas = Canvas(*size, Envelope(**{name: bound or 0.0 for name, bound in extent.items()}))
-    return save_image(colour(draw_points(points, canvas, z="max(z)"), SWATH_RAMP, "z"), canvas, output)
+    points, extent = _with_extent(keep(points, "z"))
+    canvas = Canvas(*size, extent)
+    return save_image(colour(draw_points(points, canvas, z="max(z)"), ramp, "z"), canvas, output)
 
 
 def density_pyramid(

@@ -1,20 +1,24 @@
 """Storing points, and what is learned from them, by place."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planara.analysis.temperature import temperature_regions
-from planara.functions.literals import double
+from planara.functions.literals import double, is_among
 from planara.functions.wkt import polygon_text
 from planara.geometry import Envelope
 from planara.models.centres import Centres
+from planara.operators.candidates import index_shapes
 from planara.operators.collections import in_view, keep
 from planara.operators.grids import BalancedGrid
+from planara.operators.points import locate_points
 from planara.operators.sampling import merge_sketches, sketch_squares
 from planara.plans.frames import named
-from planara.plans.staging import stage
+from planara.plans.staging import rereadable, stage
 from planara.sinks.incremental import MergedTable
-from planara.sinks.tables import write_as_arranged, write_table, write_wkt_files
+from planara.sinks.tables import read_table, write_as_arranged, write_table, write_wkt_files
 
 # Stored points lie in one folder per block of 16 degrees. Within it they are sorted by ever finer squares, so the
 # least and greatest x and y that Parquet keeps for each row group describe a compact area.
@@ -56,6 +60,34 @@ def balance_grid(
     return cells.join(loads, ["strip", "cell"], "left").fillna(0, list(counts))
 
 
+def save_on_grid(spark: SparkSession, points: DataFrame, output: str, n_cells: int = 64) -> DataFrame:
+    """Derive equally full cells from the points, and save and return them as the table ``grid``.
+
+    The table ``points`` gets one folder per ``cell_id``, for any number of later calls of :func:`join_on_grid`.
+    """
+    n_strips = max((n for n in range(1, math.isqrt(n_cells) + 1) if n_cells % n == 0), default=1)
+    points = stage(points)
+    grid = BalancedGrid.fit(points, n_strips, n_cells // n_strips)
+    write_table(grid.numbered(grid.assign(points)), f"{output}/points", folders=["cell_id"], order=["x"])
+    return write_table(grid.table(spark), f"{output}/grid")
+
+
+def join_on_grid(spark: SparkSession, windows: DataFrame, saved: str) -> DataFrame:
+    """Each window with the points it holds, from the folder of :func:`save_on_grid`, and each point's cell and its bounds.
+
+    The windows are assigned to the saved cells and meet the points within these. Cells without windows are not read,
+    and as a point lies in one cell, no pair is found twice.
+    """
+    cells = spark.read.parquet(f"{saved}/grid")
+    grid = BalancedGrid.from_table(cells)
+    index = index_shapes(grid.numbered(grid.assign(windows)))
+    touched = [row.cell_id for row in index.attribute_rows().select("cell_id").distinct().collect()]
+    points = read_table(spark, f"{saved}/points").where(is_among("cell_id", touched))
+    held = locate_points(index, rereadable(points), on=["cell_id"]).drop("on_border")
+    # The caller's number of cells bounds this broadcast.
+    return held.join(F.broadcast(grid.numbered(cells)), "cell_id")
+
+
 def learn_regions(spark: SparkSession, points: DataFrame, output: str, per_side: int = 4) -> DataFrame:
     """Learn compact nearest-centre regions, save the table ``centres``, and return each point with its region."""
     centres = Centres.fit(points, per_side)

@@ -16,7 +16,7 @@ from planara.plans.concurrency import together
 from planara.plans.frames import named, union_all
 from planara.plans.skew import lookup, top_per_group
 from planara.plans.staging import stage
-from planara.sinks.incremental import MergedTable
+from planara.sinks.incremental import RevisedTable
 from planara.sinks.tables import write_table
 from planara.sources.wkt import from_wkt
 
@@ -25,35 +25,48 @@ EDIT_SCHEMA = "edit_id bigint, shape_id bigint, edited_at timestamp_ntz, edit_ki
 _WINNER_SCHEMA = "edit_id bigint, edited_at timestamp_ntz"
 
 
-def merge_edits(spark: SparkSession, shapes: DataFrame, edits: DataFrame, output: str, n_buckets: int = 8) -> DataFrame:
+def shape_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table ``shapes`` of :func:`merge_edits`, deleted shapes included."""
+    schema = f"shape_id bigint, wkt string, payload int, {_WINNER_SCHEMA}, edit_kind string"
+    return RevisedTable(spark, f"{output}/shapes", schema, "shape_id", _newest)
+
+
+def quarantine_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table ``rejected_edits`` of :func:`merge_edits`."""
+    return RevisedTable(spark, f"{output}/rejected_edits", f"{EDIT_SCHEMA}, reason string", "edit_id", _each_once)
+
+
+def count_table(spark: SparkSession, output: str) -> RevisedTable:
+    """The table ``counts`` of :func:`refresh_counts`."""
+    schema = f"shape_id bigint, n_points bigint, {_WINNER_SCHEMA}"
+    return RevisedTable(spark, f"{output}/counts", schema, "shape_id", _newest)
+
+
+def merge_edits(spark: SparkSession, shapes: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Merge edits into the table ``shapes``, which the first run fills, and return the shapes that then exist.
 
     Edits that cannot be used are kept in the table ``rejected_edits``, each once and with the reason.
     """
-    schema = f"shape_id bigint, wkt string, payload int, {_WINNER_SCHEMA}, edit_kind string"
-    table = MergedTable(spark, f"{output}/shapes", schema, _bucket("shape_id", n_buckets))
-    quarantine = MergedTable(
-        spark, f"{output}/rejected_edits", f"{EDIT_SCHEMA}, reason string", _bucket("edit_id", n_buckets)
-    )
+    table, quarantine = shape_table(spark, output), quarantine_table(spark, output)
     _, checked = together(spark, lambda: table.create(lambda: shapes), lambda: stage(check_edits(edits)))
-    together(
-        spark,
-        lambda: table.merge(checked.where("reason IS NULL"), _newest),
-        lambda: quarantine.merge(checked.where("reason IS NOT NULL"), lambda rows: rows.dropDuplicates(["edit_id"])),
-    )
+
+    def set_aside() -> None:
+        quarantine.create(lambda: checked.limit(0))
+        quarantine.revise(checked.where("reason IS NOT NULL"))
+
+    together(spark, lambda: table.revise(checked.where("reason IS NULL")), set_aside)
     return table.read().where("edit_kind IS DISTINCT FROM 'delete'").select("shape_id", "wkt", "payload", "edit_id")
 
 
 def refresh_counts(
-    spark: SparkSession, shapes: DataFrame, edits: DataFrame, points: DataFrame, output: str, n_buckets: int = 8
+    spark: SparkSession, shapes: DataFrame, edits: DataFrame, points: DataFrame, output: str
 ) -> DataFrame:
     """Keep the table ``counts`` of the points in each shape, and return the counts that the edits changed.
 
     The first run counts all shapes; after that only edited ones are joined. A shape that is absent or has bad WKT
     has a null count.
     """
-    schema = f"shape_id bigint, n_points bigint, {_WINNER_SCHEMA}"
-    table = MergedTable(spark, f"{output}/counts", schema, _bucket("shape_id", n_buckets))
+    table = count_table(spark, output)
     sites, winners = together(
         spark,
         lambda: stage(collapse_copies(points)),
@@ -65,7 +78,7 @@ def refresh_counts(
         lambda: _count_points(winners.where("edit_kind = 'upsert'"), sites),
     )
     before = table.read().selectExpr("shape_id", "n_points AS old_count")
-    table.merge(winners.join(recounted, "shape_id", "left"), _newest)
+    table.revise(winners.join(recounted, "shape_id", "left"))
     after = table.read().join(winners, "shape_id", "left_semi").selectExpr("shape_id", "n_points AS new_count")
     changed = after.join(before, "shape_id", "left").where("old_count IS DISTINCT FROM new_count")
     return changed.select("shape_id", "old_count", "new_count")
@@ -90,8 +103,8 @@ def check_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(key: str, n_buckets: int) -> str:
-    return f"pmod(xxhash64({key}), {n_buckets})"
+def _each_once(edits: DataFrame) -> DataFrame:
+    return edits.dropDuplicates(["edit_id"])
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -41,8 +41,13 @@ class PointTree(NamedTuple):
             split[nodes] = points[axis[nodes], order[_bounds(n_points, level + 1)[1::2]]]
         return cls(depth, axis, split, *_all_boxes(*boxes(depth))), order
 
-    def with_leaf_boxes(self, low: np.ndarray, high: np.ndarray) -> "PointTree":
-        return PointTree(self.depth, self.axis, self.split, *_all_boxes(low, high))
+    @classmethod
+    def of_boxes(cls, n_leaves: int, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> "PointTree":
+        """A tree for :meth:`leaves_within` alone, over the boxes of some numbered leaves; all others are empty."""
+        depth = (n_leaves - 1).bit_length()
+        all_low, all_high = np.full((2, 1 << depth), np.inf), np.full((2, 1 << depth), -np.inf)
+        all_low[:, leaves], all_high[:, leaves] = low, high
+        return cls(depth, np.empty(0, int), np.empty(0), *_all_boxes(all_low, all_high))
 
     def home(self, queries: np.ndarray) -> np.ndarray:
         """The leaf into which each query falls."""

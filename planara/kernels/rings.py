@@ -71,6 +71,8 @@ def _untangled(border: Segments) -> Segments:
         settled.append(border.take(~is_doubtful))
         stretches = cut_segments(border.take(is_doubtful))
         border, doubtful = stretches.border_of(FIRST), stretches.row[stretches.start != stretches.edge_low]
+    if len(doubtful):
+        raise ArithmeticError(f"a border still crosses itself after {_MOST_RECUTS} cuts")
     return Segments(*map(np.concatenate, zip(border, *settled)))
 
 
@@ -125,7 +127,7 @@ def _loops(successors: list[int], start_nodes: list[int]) -> Iterator[list[int]]
 
 
 def _shells(rings: _Rings, sense: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The shell of each ring: itself if it runs counterclockwise, else the smallest shell around it, else -1."""
+    """The shell of each ring: itself if it runs counterclockwise, else the smallest around it; -1 if it has no area."""
     shell, holes = np.where(sense > 0, np.arange(len(sense)), -1), np.flatnonzero(sense < 0)
     if not len(holes):
         return shell
@@ -139,5 +141,7 @@ def _shells(rings: _Rings, sense: np.ndarray, size: np.ndarray) -> np.ndarray:
     for hole, low, high in zip(holes, np.searchsorted(row, row[holes]), np.searchsorted(row, row[holes], "right")):
         has_larger_box = (reach[:, low:high] >= reach[:, [hole]]).all(axis=0)
         around = sorted(low + np.flatnonzero(has_larger_box & (sense[low:high] > 0)), key=size.__getitem__)
-        shell[hole] = next((ring for ring in around if ring == around[-1] or surrounds(ring, hole)), -1)
+        if not around:
+            raise ArithmeticError(f"the hole at {vertices[rings.first[hole]]} lies in no shell")
+        shell[hole] = next(ring for ring in around if ring == around[-1] or surrounds(ring, hole))
     return shell

@@ -31,6 +31,7 @@ class Centres:
         """Learn ``per_side`` squared centres, or one for each position if there are fewer.
 
         Stops once moving the centres would lower the sum of squared distances by less than ``tolerance`` of it.
+        Not getting there in ``most_passes`` is an error.
         """
         points, bounds = stage_measured(points.select("x", "y"), **Box.point().overall())
         if bounds["minx"] is None:
@@ -46,9 +47,9 @@ class Centres:
             gain = sum(region.n_points * centres._squared_shift(region) for region in regions)
             is_complete = not added and len(regions) == len(centres.positions)
             if is_complete and gain <= tolerance * sum(region.cost for region in regions):
-                break
+                return centres
             centres = cls([(region.x, region.y) for region in regions] + added)
-        return centres
+        raise ArithmeticError(f"the centres have not settled after {most_passes} passes")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Centres":

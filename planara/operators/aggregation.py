@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
+from planara.functions.quantiles import cuts_of, interval
 from planara.operators.candidates import Shapes, index_shapes
 from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
 from planara.plans.frames import named, union_all
-from planara.plans.staging import stage
+from planara.plans.skew import lookup
+from planara.plans.staging import rereadable, stage
 from planara.session import task_rows
 
 
@@ -43,14 +45,18 @@ def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggr
 def list_matches(pairs: DataFrame, window: Sequence[str], object_key: str, longest: int) -> DataFrame:
     """Each matched window with ``n_objects`` and the ascending, comma-joined ``object_ids``.
 
-    If the ``longest`` list is too much for a task, ranges of ids are sorted and spelled in parallel first. A list is
-    still a single value in the end, so this is for reading and export; compute on the pairs themselves.
+    If the ``longest`` list is too much for a task, the ids between its quantiles are sorted and spelled in parallel
+    first. A list is still a single value in the end, so this is for reading and export; compute on the pairs themselves.
     """
     listed = f"array_join(CAST(sort_array(collect_list({object_key})) AS ARRAY<STRING>), ',')"
     summary = named(n_objects="count(*)", object_ids=listed)
     if longest <= (ids_per_range := task_rows(pairs.sparkSession)):
         return pairs.groupBy(*window).agg(*summary)
-    ranges = pairs.groupBy(*window, *named(id_range=f"{object_key} div {ids_per_range}")).agg(*summary)
+    n_ranges, keyed = longest // ids_per_range + 1, pairs.selectExpr("*", f"xxhash64({', '.join(window)}) AS _window")
+    long_lists = keyed.groupBy("_window").count().where(f"count > {ids_per_range}")
+    cuts = lookup(rereadable(keyed), long_lists, ["_window"], "left_semi").groupBy("_window")
+    cut = lookup(keyed, cuts.agg(*named(_cuts=cuts_of(object_key, n_ranges))), ["_window"], "left")
+    ranges = cut.groupBy(*window, *named(id_range=interval("_cuts", object_key, n_ranges))).agg(*summary)
     joined = "array_join(sort_array(collect_list(struct(id_range, object_ids))).object_ids, ',')"
     return ranges.groupBy(*window).agg(*named(n_objects="sum(n_objects)", object_ids=joined))
 

@@ -1,7 +1,7 @@
 """Collections made ready for joins, and the pairs of their shapes whose boxes meet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,11 @@ from planara.functions.outlines import box_outline, box_rays, outline, rays
 from planara.geometry import BOX, Kind, attributes_of, kind_of
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_boxes
 from planara.plans.concurrency import together
+from planara.plans.staging import rereadable
 
 _LINES = {Kind.POLYGON: "rings", Kind.PATH: "array(path)"}
+# An outline takes no more room than its vertices do, but for this much per ring or path.
+_BYTES_PER_LINE = 400
 _INDEX_NAMES = {"entry", "grid", "outline", "rays"}
 
 
@@ -51,6 +54,23 @@ def index_shapes(shapes: Shapes, margin: float = 0.0) -> ShapeIndex:
     return ShapeIndex(CellIndex.build(shapes.selectExpr(*attributes, *box.columns(), *detail)), kind, attributes)
 
 
+def index_in_place(shapes: DataFrame) -> Shapes:
+    """Index a projection of staged rows without staging it again. The attributes must tell the shapes apart.
+
+    Outlines are built as the rows are read. Points need no index and are returned as they are.
+    """
+    kind, attributes = kind_of(shapes), attributes_of(shapes)
+    if kind is Kind.POINT:
+        return rereadable(shapes)
+    require_distinct(attributes)
+    entry, lines = f"xxhash64({', '.join(attributes)})", _LINES.get(kind)
+    if not lines:
+        return ShapeIndex(CellIndex.build(shapes, entry), kind, attributes)
+    cells = CellIndex.build(shapes, entry, f"size({lines}) * {_BYTES_PER_LINE}L")
+    rows = cells.rows.selectExpr(*attributes, *BOX, f"{outline(lines)} AS outline", f"{rays(lines)} AS rays", "entry", "grid")
+    return ShapeIndex(replace(cells, rows=rows), kind, attributes)
+
+
 def index_both(left: Shapes, right: Shapes) -> list[ShapeIndex]:
     """Prepare the two sides of a join at the same time."""
     if isinstance(left, ShapeIndex):

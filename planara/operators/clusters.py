@@ -15,15 +15,18 @@ from planara.functions.measures import squared_distance, squared_gap
 from planara.operators.collections import collapse_copies
 from planara.operators.components import connected_components
 from planara.operators.distance import distance_join
-from planara.operators.grids import regular_cells
 from planara.plans.frames import named
 from planara.plans.skew import lookup, measure
 from planara.plans.staging import stage
+from planara.session import task_rows
 
 # A cell is 0.7 radii wide: its diagonal is just below the radius, and neighbours are at most two cells apart.
 _CELL_RADII = 0.7
 _CELLS_AHEAD = [step for step in product(range(-2, 3), repeat=2) if step > (0, 0)]
 _CELL = ["cx", "cy"]
+# Beyond this cell, rounding could put points that are no neighbours together. Each position there is a cell of its own.
+_LAST_CELL = 2**40
+_REMOTE_COLUMN = 2**50
 
 
 def density_clusters(points: DataFrame, key: str, radius: float, min_points: int) -> DataFrame:
@@ -34,13 +37,15 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
     """
     points = stage(points.select(key, "x", "y"))
     sites = _sites(points, key, radius * _CELL_RADII, min_points)
-    sparse = sites.where("is_crowded IS NULL").selectExpr("site AS sparse_site", "x", "y")
-    around_sparse = stage(distance_join(sparse, sites, radius).select("sparse_site", "site", "n_copies"))
+    is_remote = f"cx = {_REMOTE_COLUMN} AS is_remote"
+    sparse = sites.where("is_crowded IS NULL").selectExpr("site AS sparse_site", is_remote, "x", "y")
+    around_sparse = stage(distance_join(sparse, sites, radius).select("sparse_site", "is_remote", "site", "n_copies"))
     thin = around_sparse.groupBy("sparse_site").agg(*named(is_thin=f"sum(n_copies) < {min_points}")).where("is_thin")
     sites = stage(sites.join(thin.withColumnRenamed("sparse_site", "site"), "site", "left"))
 
     cores = sites.where("is_thin IS NULL")
-    clustered = measure(lookup(cores, _cell_clusters(cores, radius), _CELL).select("site", "cluster_id"))
+    of_cell = _cell_clusters(cores, around_sparse.where("is_remote"), radius)
+    clustered = measure(lookup(cores, of_cell, _CELL).select("site", "cluster_id"))
     adopted = lookup(around_sparse, clustered, ["site"]).selectExpr("sparse_site AS site", "cluster_id")
     cluster_ids = adopted.unionByName(clustered.rows).groupBy("site").agg(*named(cluster_id="min(cluster_id)"))
     members = sites.join(cluster_ids, "site").select("x", "y", "is_thin", "cluster_id")
@@ -50,18 +55,27 @@ def density_clusters(points: DataFrame, key: str, radius: float, min_points: int
 
 def _sites(points: DataFrame, key: str, cell_size: float, min_points: int) -> DataFrame:
     """The distinct positions with their cell, which ``is_crowded`` if it alone makes its points core points."""
-    sites = regular_cells(collapse_copies(points, site=f"min({key})"), cell_size).drop("is_first")
-    cells = regular_cells(points, cell_size).groupBy(*_CELL).agg(*named(is_crowded=f"count(*) >= {min_points}"))
+    size = double(cell_size)
+    is_remote = f"greatest(abs(x), abs(y)) / {size} > {_LAST_CELL}"
+    cell = [f"IF({is_remote}, {_REMOTE_COLUMN}, floor(x / {size})) AS cx", f"IF({is_remote}, site, floor(y / {size})) AS cy"]
+    sites = stage(collapse_copies(points, site=f"min({key})").selectExpr("*", *cell))
+    cells = sites.where(f"NOT {is_remote}").groupBy(*_CELL).agg(*named(is_crowded=f"sum(n_copies) >= {min_points}"))
     return stage(lookup(sites, cells.where("is_crowded"), _CELL, "left"))
 
 
-def _cell_clusters(cores: DataFrame, radius: float) -> DataFrame:
+def _cell_clusters(cores: DataFrame, around_remote: DataFrame, radius: float) -> DataFrame:
     """The ``cluster_id`` of each cell with core points."""
     extremes = ", ".join(f"{pick}(struct(x, y), {axis})" for pick in ("min_by", "max_by") for axis in "xy")
     bounds = ", ".join(f"{bound} AS {name}" for name, bound in Box.point().overall().items())
-    summary = f"struct({bounds}, array_distinct(array({extremes})) AS extremes)"
+    n_parts = f"ceil(count(*) / {task_rows(cores.sparkSession)})"
+    summary = f"struct({bounds}, array_distinct(array({extremes})) AS extremes, {n_parts} AS n_parts)"
     cells = stage(cores.groupBy(*_CELL).agg(*named(node="min(site)", summary=summary)))
-    labelled = stage(connected_components(cells.select(*_CELL, "node"), _cell_links(cells, cores, radius)))
+    links = _cell_links(cells, cores, radius)
+    if not around_remote.isEmpty():
+        nodes = lookup(cores, cells.select(*_CELL, "node"), _CELL).select("site", "node")
+        remote_links = around_remote.join(nodes, "site").join(nodes.toDF("sparse_site", "other"), "sparse_site")
+        links = links.union(remote_links.select("node", "other"))
+    labelled = stage(connected_components(cells.select(*_CELL, "node"), links))
     clusters = labelled.groupBy("component").agg(*named(cluster_id="min(node)"))
     return lookup(labelled, clusters, ["component"]).select(*_CELL, "cluster_id")
 
@@ -70,7 +84,7 @@ def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells that have neighbouring core points.
 
     The boxes and the outermost points of two cells settle most pairs. For the rest, the points of one cell that
-    come close to the other's box each look for a single partner there.
+    come close to the other's box each look for a single partner there, in every part of it if it is crowded.
     """
     within = f"<= {double(radius * radius)}"
     ahead = cells.selectExpr("cx AS other_cx", "cy AS other_cy", "node AS other", "summary AS other_summary")
@@ -78,14 +92,17 @@ def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
         {squared_distance("_one.x", "_one.y", "_other.x", "_other.y")} {within}))"""
     close = stage(
         cells.selectExpr("*", each_of(_CELLS_AHEAD, "dx", "dy"))
-        .selectExpr(*cells.columns, "cx + dx AS other_cx", "cy + dy AS other_cy")
+        .selectExpr(*cells.columns, "cx + dx AS other_cx", "try_add(cy, dy) AS other_cy")
         .join(ahead, ["other_cx", "other_cy"])
         .where(f"{squared_gap(Box.named('summary.'), Box.named('other_summary.'))} {within}")
         .selectExpr("*", f"{outermost_meet} AS is_linked")
     )
     seekers = lookup(cores.select(*_CELL, "x", "y"), close.where("NOT is_linked").drop("summary"), _CELL)
     seekers = seekers.where(f"{squared_gap(Box.point(), Box.named('other_summary.'))} {within}")
-    partners = cores.selectExpr("cx AS other_cx", "cy AS other_cy", "x AS other_x", "y AS other_y")
+    seekers = seekers.selectExpr("* EXCEPT (other_summary)", "explode(sequence(0, other_summary.n_parts - 1)) AS part")
+    partners = lookup(cores, cells.select(*_CELL, "summary.n_parts").where("n_parts > 1"), _CELL, "left").selectExpr(
+        *(f"{name} AS other_{name}" for name in (*_CELL, "x", "y")), "coalesce(pmod(xxhash64(site), n_parts), 0) AS part"
+    )
     is_neighbour = f"{squared_distance('x', 'y', 'other_x', 'other_y')} {within}"
-    found = lookup(seekers.drop("other_summary"), partners, ["other_cx", "other_cy"], "left_semi", is_neighbour)
+    found = lookup(seekers, partners, ["other_cx", "other_cy", "part"], "left_semi", is_neighbour)
     return close.where("is_linked").select("node", "other").unionByName(found.select("node", "other"))

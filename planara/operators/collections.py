@@ -9,8 +9,9 @@ from planara.functions.boxes import Box
 from planara.functions.literals import Sql, string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
 from planara.plans.frames import bind, named, union_all
-from planara.plans.skew import lookup
-from planara.plans.staging import stage
+from planara.plans.skew import lookup, measure
+from planara.plans.staging import rereadable, stage, store
+from planara.session import broadcast_limit
 
 
 def box_of(shapes: DataFrame) -> Box:
@@ -77,6 +78,19 @@ def collapse_copies(shapes: DataFrame, by: Sequence[str] = (), **aggregates: Sql
     return with_fingerprint(shapes).groupBy(*by, "fingerprint").agg(*summary, *one_copy)
 
 
+def first_copies(shapes: DataFrame) -> DataFrame:
+    """Of each geometry the shape with the lowest attributes, which must tell shapes apart, and its ``n_copies``.
+
+    The shapes must be cheap to read again. Only fingerprints are shuffled, unless very many geometries are repeated.
+    """
+    own, keyed = f"struct({', '.join(attributes_of(shapes))})", rereadable(with_fingerprint(shapes))
+    counted = keyed.groupBy("fingerprint").agg(*named(_n_copies="count(*)", _first=f"min({own})"))
+    repeated = measure(counted.where("_n_copies > 1"))
+    firsts = lookup(keyed, repeated, ["fingerprint"], "left").where(f"_first IS NULL OR _first = {own}")
+    firsts = firsts.selectExpr(*shapes.columns, "coalesce(_n_copies, 1) AS n_copies")
+    return firsts if repeated.n_bytes <= broadcast_limit(shapes.sparkSession) else store(firsts)
+
+
 def per_geometry(shapes: DataFrame, compute: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
     """Compute something once for each distinct geometry, and join it to the attributes of all shapes that have it.
 
@@ -85,7 +99,7 @@ def per_geometry(shapes: DataFrame, compute: Callable[[DataFrame], DataFrame], h
     """
     shapes = stage(with_fingerprint(shapes))
     results = compute(keep(shapes, "fingerprint").dropDuplicates(["fingerprint"]))
-    return lookup(shapes.select(*attributes_of(shapes)), results, ["fingerprint"], how).drop("fingerprint")
+    return lookup(rereadable(shapes.select(*attributes_of(shapes))), results, ["fingerprint"], how).drop("fingerprint")
 
 
 def duplicate_polygons(polygons: DataFrame, key: str) -> DataFrame:

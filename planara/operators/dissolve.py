@@ -3,8 +3,11 @@
 A stretch of an edge is on the border of the union if the group fills exactly one of its sides. What fills them is
 found piece by piece and pair by pair, and summed along each edge by a window. So no task ever holds the polygons of
 a whole group: only the finished border of each cluster of polygons is gathered, to be joined into rings.
+
+A pile of polygons on one place is first merged in small batches, and the results again, so that its pairs stay few.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planara.functions.boxes import Box
 from planara.functions.edges import Edge
 from planara.functions.outlines import runs_near
+from planara.geometry import BOX
 from planara.kernels.arrays import Segments, pack, structs, unpack
 from planara.kernels.cutting import BOTH, Stretches, cut
 from planara.kernels.rings import REGION_TYPE, trace
@@ -22,9 +27,13 @@ from planara.kernels.udf import as_udf
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.components import connected_components
+from planara.operators.piles import ANCHOR, find_piles
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_own_boxes
 from planara.plans.frames import named, union_all
-from planara.plans.staging import stage
+from planara.plans.skew import lookup
+from planara.plans.staging import stage, stage_measured
+
+_BATCH_POLYGONS = 8
 
 # At a position x, y on the edge x1, y1, x2, y2: how the numbers of polygons on its two sides change, and the
 # number of other edges that speak for the same stretch.
@@ -39,12 +48,8 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Input rings may cross; each polygon is read by the even-odd rule. Parts without area are left out.
     """
-    index = _index_groups(polygons, by)
-    # If all polygons together are few, so are those of any group.
-    if index.fits_broadcast():
-        return _merged(index).select("_group.*", "n_pieces", "polygons", "area")
     summary = named(n_pieces="sum(n_pieces)", polygons="flatten(collect_list(polygons))", area="sum(area)")
-    return _merged_clusters(index).groupBy(*by).agg(*summary)
+    return dissolve_clusters(polygons, by).groupBy(*by).agg(*summary)
 
 
 def dissolve_clusters(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -59,7 +64,7 @@ def union_areas(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     return areas.select("_group.*", "area")
 
 
-def trace_borders(regions: DataFrame) -> DataFrame:
+def _trace_borders(regions: DataFrame) -> DataFrame:
     """Replace ``segments``, edges that have the region on their left, by ``polygons`` and their ``area``."""
     traced = regions.withColumn("region", as_udf(_traced, REGION_TYPE)("segments"))
     return traced.selectExpr("* EXCEPT (segments, region)", "region.*")
@@ -68,13 +73,35 @@ def trace_borders(regions: DataFrame) -> DataFrame:
 def _index_groups(polygons: DataFrame, by: Sequence[str]) -> CellIndex:
     """The distinct polygons of each ``_group``. As a struct, the group is a join key even if it holds nulls."""
     grouped = keep(polygons, f"struct({', '.join(by)}) AS _group")
-    return index_shapes(collapse_copies(grouped, ["_group"])).cells
+    index, n_piled = index_shapes(keep(collapse_copies(grouped, ["_group"]), "_group", "n_copies")).cells, math.inf
+    while (piles := find_piles(index.rows, ["_group"])).n_bytes:
+        anchored = lookup(index.rows.selectExpr("*", f"{ANCHOR} AS _anchor"), piles, ["_group", "_anchor"], "left")
+        anchored, found = stage_measured(anchored, n_piled="count(_n_piled)")
+        # Polygons that share a place without overlapping stay as many when they are merged.
+        if 2 * found["n_piled"] > n_piled:
+            break
+        index, n_piled = _with_batches_merged(replace(index, rows=anchored)), found["n_piled"]
+    return index
+
+
+def _with_batches_merged(index: CellIndex) -> CellIndex:
+    """Replace the piled polygons by the unions of small batches of them. A batch without area leaves a lone vertex."""
+    batch = f"struct(_group AS whole, _anchor, pmod(xxhash64(outline), _n_piled div {_BATCH_POLYGONS}) AS batch)"
+    batches = index.rows.where("_n_piled IS NOT NULL").selectExpr("* EXCEPT (_group)", f"{batch} AS _group")
+    polygons = "IF(size(polygons) > 0, polygons, array(array(array_repeat(_group._anchor, 4))))"
+    unions = (
+        _merged(replace(index, rows=batches))
+        .selectExpr("_group.whole AS _group", "n_pieces", f"posexplode({polygons}) AS (number, rings)")
+        .selectExpr("_group", "IF(number = 0, n_pieces, 0) AS n_copies", "rings", *Box.around("rings[0]").columns())
+    )
+    parts = (index.rows.where("_n_piled IS NULL"), index_shapes(unions).cells.rows)
+    return CellIndex.build(union_all(rows.select("_group", "n_copies", *BOX, "outline") for rows in parts))
 
 
 def _merged(index: CellIndex) -> DataFrame:
     members = union_all([_border_segments(index), index.rows.select("_group", "n_copies")])
     borders = members.groupBy("_group").agg(*named(n_pieces="sum(n_copies)", segments="collect_list(segment)"))
-    return trace_borders(borders)
+    return _trace_borders(borders)
 
 
 def _merged_clusters(index: CellIndex) -> DataFrame:

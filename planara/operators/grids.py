@@ -6,7 +6,8 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from planara.functions.literals import Sql, double, doubles
+from planara.functions.literals import double, doubles
+from planara.functions.quantiles import cuts_of, interval
 from planara.geometry import BOX
 from planara.operators.collections import box_of
 from planara.plans.frames import named
@@ -42,13 +43,15 @@ class BalancedGrid:
     @classmethod
     def fit(cls, shapes: DataFrame, n_strips: int = 8, n_cells: int = 8) -> "BalancedGrid":
         """Balance the centres of a collection, in two scans that shuffle only quantile summaries."""
-        if min(n_strips, n_cells) < 2:
-            raise ValueError("a grid needs at least two strips of two cells")
-        box = box_of(shapes)
+        if min(n_strips, n_cells) < 1:
+            raise ValueError("a grid needs at least one strip of one cell")
+        box, x_cuts, y_cuts = box_of(shapes), [], {}
         centres = shapes.selectExpr(f"{box.minx} / 2 + {box.maxx} / 2 AS x", f"{box.miny} / 2 + {box.maxy} / 2 AS y")
-        x_cuts = centres.selectExpr(_quantiles("x", n_strips)).first()[0] or [0.0] * (n_strips - 1)
-        strips = centres.groupBy(*named(strip=_interval(doubles(x_cuts), "x")))
-        y_cuts = dict(strips.agg(*named(cuts=_quantiles("y", n_cells))).collect())
+        if n_strips > 1:
+            x_cuts = centres.selectExpr(cuts_of("x", n_strips)).first()[0] or [0.0] * (n_strips - 1)
+        if n_cells > 1:
+            strips = centres.groupBy(*named(strip=interval(doubles(x_cuts), "x", n_strips)))
+            y_cuts = dict(strips.agg(*named(cuts=cuts_of("y", n_cells))).collect())
         return cls(x_cuts, [y_cuts.get(strip, [0.0] * (n_cells - 1)) for strip in range(n_strips)])
 
     @classmethod
@@ -62,6 +65,14 @@ class BalancedGrid:
                 y_cuts[row.strip].append(row.miny)
         return cls(x_cuts, y_cuts)
 
+    @property
+    def cells_per_strip(self) -> int:
+        return len(self.y_cuts[0]) + 1
+
+    def numbered(self, rows: DataFrame, name: str = "cell_id") -> DataFrame:
+        """Replace ``strip`` and ``cell`` by one number, counted from 0 strip by strip."""
+        return rows.selectExpr("* EXCEPT (strip, cell)", f"strip * {self.cells_per_strip} + cell AS {name}")
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``strip`` and ``cell`` with its bounds, null where it has none."""
         cells = [
@@ -75,22 +86,20 @@ class BalancedGrid:
         """One row per shape and ``strip`` and ``cell`` with which its box shares a point."""
         box = box_of(shapes)
         y_cuts = f"array({', '.join(map(doubles, self.y_cuts))})[strip]"
-        axes = (("strip", doubles(self.x_cuts), box.minx, box.maxx), ("cell", y_cuts, box.miny, box.maxy))
-        for name, cuts, low, high in axes:
-            touched = f"explode(sequence({_interval(cuts, low)}, {_interval(cuts, high)}))"
-            has_width = f"get({cuts}, {name} - 1) IS DISTINCT FROM get({cuts}, {name})"
-            shapes = shapes.selectExpr("*", f"{touched} AS {name}").where(has_width)
+        axes = (
+            ("strip", doubles(self.x_cuts), len(self.y_cuts), box.minx, box.maxx),
+            ("cell", y_cuts, self.cells_per_strip, box.miny, box.maxy),
+        )
+        for name, cuts, n_parts, low, high in axes:
+            first, last = interval(cuts, low, n_parts), interval(cuts, high, n_parts)
+            if low == high:
+                shapes = shapes.selectExpr("*", f"{first} AS {name}")
+            else:
+                has_width = f"(get({cuts}, {name} - 1) = get({cuts}, {name})) IS NOT TRUE"
+                shapes = shapes.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}").where(has_width)
         return shapes
 
 
-def _quantiles(value: Sql, n_parts: int) -> Sql:
-    return f"percentile_approx({value}, {doubles(part / n_parts for part in range(1, n_parts))}, {1000 * n_parts})"
-
-
-def _interval(cuts: Sql, value: Sql) -> Sql:
-    return f"size(filter({cuts}, _cut -> _cut <= {value}))"
-
-
 def quadtree_cells(points: DataFrame, capacity: int = 500, max_depth: int = 20, root_size: float = 256) -> DataFrame:
     """Squares ``depth, cx, cy`` with their ``n_points``, quartered for as long as they hold more than ``capacity``.
 

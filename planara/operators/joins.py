@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
+from planara.functions.literals import Sql
 from planara.functions.outlines import runs_near
 from planara.geometry import BOX, Kind, attributes_of, kind_of
 from planara.kernels.arrays import sums
@@ -51,14 +52,15 @@ def spatial_join(windows: Shapes, objects: Shapes, predicate: Predicate = "inter
     return _intersecting(candidate_pairs(left, right), left.kind, right.kind, left.attributes + right.attributes)
 
 
-def self_join(shapes: Shapes) -> DataFrame:
+def self_join(shapes: Shapes, worth_testing: Sql = "true") -> DataFrame:
     """Each pair of shapes of one collection that share a point, once and in either order.
 
-    Their attributes come with the prefixes ``left_`` and ``right_``.
+    Their attributes come with the prefixes ``left_`` and ``right_``. Pairs that are not ``worth_testing`` by these
+    are left out untested.
     """
     index = index_shapes(shapes)
     attributes = [side + name for side in ("left_", "right_") for name in index.attributes]
-    return _intersecting(join_own_boxes(index.cells), index.kind, index.kind, attributes)
+    return _intersecting(join_own_boxes(index.cells).where(worth_testing), index.kind, index.kind, attributes)
 
 
 def _intersecting(pairs: DataFrame, left: Kind, right: Kind, attributes: list[str]) -> DataFrame:

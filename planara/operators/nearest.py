@@ -3,11 +3,11 @@
 Nearness is ``dx * dx + dy * dy`` in double arithmetic, and the lower key wins a tie.
 """
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.boxes import Box
@@ -15,18 +15,17 @@ from planara.functions.literals import double
 from planara.functions.measures import squared_distance
 from planara.kernels.arrays import pack, structs
 from planara.kernels.point_tree import PointTree, nearest_finder
-from planara.kernels.udf import as_udf, in_slices
+from planara.kernels.udf import in_slices
+from planara.operators.grids import BalancedGrid
+from planara.plans.concurrency import together
 from planara.plans.frames import named, union_all
-from planara.plans.sizes import row_bytes
 from planara.plans.skew import lookup, measure, top_per_group
-from planara.plans.staging import stage, stage_measured
-from planara.session import broadcast_limit, task_rows
+from planara.plans.staging import rereadable, stage, stage_measured
+from planara.session import task_rows
 
 _BUCKETS_PER_NEIGHBOUR = 16
-# Building one search tree over more targets than this would keep the whole cluster waiting.
-_MOST_BROADCAST_TARGETS = 1_000_000
-_SAMPLES_PER_REGION = 32
-_MOST_REGION_SPLITS = 16
+# A batch of queries builds a search tree of its own, which pays only for at least this share of its targets.
+_QUERIES_PER_TARGET = 0.5
 
 
 def nearest_to(points: DataFrame, x: float, y: float, k: int, key: str) -> DataFrame:
@@ -47,77 +46,61 @@ def nearest_to(points: DataFrame, x: float, y: float, k: int, key: str) -> DataF
 def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key: str, target_key: str) -> DataFrame:
     """For each query point its k nearest targets: both keys, a ``rank`` from 1 and the ``distance``.
 
-    Targets that are measured to be few and small are broadcast, and the queries are not shuffled. Otherwise they are
-    cut into regions that each fit a task. A query then searches the region it falls in, and after that only those
-    other regions that come closer than its k-th match there.
+    Quantiles cut the targets into regions that each fit a task. A query searches the region it falls in, and after that
+    only those other regions whose targets' box comes as close as its k-th match there. Only the cuts and these boxes
+    are collected.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     # Of the targets at one position, only the k lowest can ever be chosen.
     eligible = top_per_group(targets.selectExpr(f"{target_key} AS target", "x", "y"), ["x", "y"], "target", k)
-    targets, size = stage_measured(eligible.drop("rank"), rows="count(*)", bytes=f"sum({row_bytes(eligible.schema)})")
-    queries, spark = queries.selectExpr(f"{query_key} AS query", "x", "y"), queries.sparkSession
-    if size["rows"] <= _MOST_BROADCAST_TARGETS and (size["bytes"] or 0) <= broadcast_limit(spark):
-        matches = as_udf(_matcher(targets.toArrow(), k), _matches_type(targets))("x", "y")
-        ranked = _ranked(queries, matches)
-    else:
-        ranked = _search_regions(queries, targets, k, size["rows"])
+    asking, spark = queries.selectExpr(f"{query_key} AS query", "x", "y"), queries.sparkSession
+    (targets, offered), (queries, asked) = together(
+        spark, lambda: stage_measured(eligible.drop("rank"), n="count(*)"), lambda: stage_measured(asking, n="count(*)")
+    )
+    most_rows = task_rows(spark)
+    n_strips = math.isqrt(offered["n"] // most_rows) + 1
+    grid = BalancedGrid.fit(targets, n_strips, n_strips)
+    targets, queries = (rereadable(grid.numbered(grid.assign(points), "region")) for points in (targets, queries))
+    per_core = asked["n"] / spark.sparkContext.defaultParallelism
+    batch_size = min(int(max(per_core, _QUERIES_PER_TARGET * offered["n"])) + 1, most_rows)
+
+    at_home = _search(queries, targets, k, batch_size)
+    ranked = _ranked(at_home)
+    if n_strips > 1:
+        at_home = _with_other_regions(at_home, targets, k, n_strips**2)
+        settled, unsettled = at_home.where("size(others) = 0"), at_home.where("size(others) > 0")
+        visits = rereadable(unsettled.selectExpr("query", "x", "y", "explode(others) AS region"))
+        contenders = union_all([unsettled, _search(visits, targets, k, batch_size)]).selectExpr("query", "inline(matches)")
+        ranked = _ranked(settled).unionByName(top_per_group(contenders, ["query"], "squared, target", k))
     return ranked.selectExpr(f"query AS {query_key}", "rank", f"target AS {target_key}", "sqrt(squared) AS distance")
 
 
-def _ranked(queries: DataFrame, matches: Column | str) -> DataFrame:
-    return queries.select("query", F.posexplode(matches)).selectExpr("query", "col.*", "pos + 1 AS rank")
-
-
-def _regions(targets: DataFrame, n_targets: int) -> PointTree:
-    """Regions with about equally many targets, from a sample of bounded size."""
-    n_splits = min((n_targets // task_rows(targets.sparkSession)).bit_length(), _MOST_REGION_SPLITS)
-    share = min(1.0, (_SAMPLES_PER_REGION << n_splits) / n_targets)
-    sample = targets.select("x", "y").sample(share, seed=0).toArrow()
-    return PointTree.build(_positions(sample["x"], sample["y"]), min(n_splits, len(sample).bit_length() - 1))[0]
-
-
-def _search_regions(queries: DataFrame, targets: DataFrame, k: int, n_targets: int) -> DataFrame:
-    regions = _regions(targets, n_targets)
+def _ranked(queries: DataFrame) -> DataFrame:
+    return queries.select("query", F.posexplode("matches")).selectExpr("query", "col.*", "pos + 1 AS rank")
 
-    @F.arrow_udf("bigint")
-    def home(x: pa.Array, y: pa.Array) -> pa.Array:
-        return pa.array(regions.home(_positions(x, y)))
 
-    targets = stage(targets.withColumn("region", home("x", "y")))
-    occupied = _around_targets(regions, targets)
+def _with_other_regions(at_home: DataFrame, targets: DataFrame, k: int, n_regions: int) -> DataFrame:
+    """Stage the queries with the ``others``: the regions that may hold better matches than their own."""
+    boxes = targets.groupBy("region").agg(*named(**Box.point().overall())).toArrow()
+    corners = _positions(boxes["minx"], boxes["miny"]), _positions(boxes["maxx"], boxes["maxy"])
+    regions = PointTree.of_boxes(n_regions, boxes["region"].to_numpy(), *corners)
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def within(x: pa.Array, y: pa.Array, reach: pa.Array) -> pa.Array:
-        query, region = occupied.leaves_within(_positions(x, y), reach.to_numpy())
-        return pack(pa.array(region), query, len(x))
+        query, region = regions.leaves_within(_positions(x, y), reach.to_numpy())
+        return pack(pa.array(region, pa.int32()), query, len(x))
 
-    at_home = _search(queries.withColumn("region", home("x", "y")), targets, k)
     reach = F.expr(f"coalesce(get(matches, {k - 1}).squared, double('inf'))")
-    at_home = stage(at_home.withColumn("others", F.array_remove(within("x", "y", reach), F.col("region"))))
-    settled, unsettled = at_home.where("size(others) = 0"), at_home.where("size(others) > 0")
-    abroad = _search(unsettled.selectExpr("query", "x", "y", "explode(others) AS region"), targets, k)
-    contenders = union_all([unsettled, abroad]).selectExpr("query", "inline(matches)")
-    return _ranked(settled, "matches").unionByName(top_per_group(contenders, ["query"], "squared, target", k))
-
-
-def _around_targets(regions: PointTree, targets: DataFrame) -> PointTree:
-    """The same regions, with boxes around all of their targets instead of the sampled ones."""
-    boxes = targets.groupBy("region").agg(*named(**Box.point().overall())).toArrow()
-    low, high = np.full((2, regions.n_leaves), np.inf), np.full((2, regions.n_leaves), -np.inf)
-    low[:, boxes["region"].to_numpy()] = _positions(boxes["minx"], boxes["miny"])
-    high[:, boxes["region"].to_numpy()] = _positions(boxes["maxx"], boxes["maxy"])
-    return regions.with_leaf_boxes(low, high)
+    return stage(at_home.withColumn("others", F.array_remove(within("x", "y", reach), F.col("region"))))
 
 
-def _search(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def _search(queries: DataFrame, targets: DataFrame, k: int, batch_size: int) -> DataFrame:
     """Add to each query its best ``matches`` in its ``region``.
 
     The queries of a busy region are dealt into batches of bounded size, and each batch gets a copy of its targets.
     """
-    n_batches = f"ceil(count(*) / {task_rows(queries.sparkSession)})"
-    queries = stage(queries)
-    batches = measure(queries.groupBy("region").agg(*named(n_batches=n_batches)))
+    batches = measure(queries.groupBy("region").agg(*named(n_batches=f"ceil(count(*) / {batch_size})")))
     dealt = lookup(queries, batches, ["region"]).selectExpr("*", "pmod(xxhash64(query), n_batches) AS batch")
     copied = lookup(targets, batches, ["region"]).selectExpr(
         "region AS own_region", "explode(sequence(0L, n_batches - 1)) AS for_batch", "struct(target, x, y) AS point"
@@ -125,28 +108,19 @@ def _search(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     columns = queries.columns
 
     def search(asked: pa.Table, candidates: pa.Table) -> pa.Table:
-        points = pa.Table.from_struct_array(candidates["point"].combine_chunks())
-        matches = in_slices(_matcher(points, k))(asked["x"].combine_chunks(), asked["y"].combine_chunks())
-        return asked.select(columns).append_column("matches", matches)
-
-    groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("own_region", "for_batch"))
-    return groups.applyInArrow(search, f"{queries.schema.toDDL()}, matches {_matches_type(targets)}")
-
+        points = pa.Table.from_struct_array(candidates["point"].combine_chunks()).sort_by("target")
+        keys, find = points["target"].combine_chunks(), nearest_finder(_positions(points["x"], points["y"]), k)
 
-def _matcher(targets: pa.Table, k: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A step that lists the best matches of each position among the targets."""
-    targets = targets.sort_by("target")
-    keys, find = targets["target"].combine_chunks(), nearest_finder(_positions(targets["x"], targets["y"]), k)
-
-    def best_matches(x: pa.Array, y: pa.Array) -> pa.Array:
-        query, target, squared = find(_positions(x, y))
-        return pack(structs(target=keys.take(target), squared=squared), query, len(x))
-
-    return best_matches
+        def best_matches(x: pa.Array, y: pa.Array) -> pa.Array:
+            query, target, squared = find(_positions(x, y))
+            return pack(structs(target=keys.take(target), squared=squared), query, len(x))
 
+        matches = in_slices(best_matches)(asked["x"].combine_chunks(), asked["y"].combine_chunks())
+        return asked.select(columns).append_column("matches", matches)
 
-def _matches_type(targets: DataFrame) -> str:
-    return f"array<struct<target: {targets.schema['target'].dataType.simpleString()}, squared: double>>"
+    match = f"struct<target: {targets.schema['target'].dataType.simpleString()}, squared: double>"
+    groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("own_region", "for_batch"))
+    return groups.applyInArrow(search, f"{queries.schema.toNullable().toDDL()}, matches array<{match}>")
 
 
 def _positions(x: pa.Array, y: pa.Array) -> np.ndarray:

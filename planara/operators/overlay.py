@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from planara.functions.boxes import Box
 from planara.functions.literals import double
 from planara.functions.measures import covered_length
-from planara.functions.outlines import box_outline, runs_near
+from planara.functions.outlines import box_outline, outline, runs_near
 from planara.geometry import BOX, attributes_of
 from planara.kernels.arrays import Segments, cross, pack, structs, sums, sums_before
 from planara.kernels.cutting import BOTH, FIRST, SECOND, cut
@@ -28,6 +28,7 @@ from planara.operators.candidates import (
     index_shapes,
     outline_of,
 )
+from planara.operators.collections import keep
 from planara.operators.grids import regular_cells
 from planara.plans.cells import LEFT, RIGHT
 from planara.plans.concurrency import together
@@ -56,27 +57,49 @@ def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFr
     return pairs.where(f"area > {double(more_than)}")
 
 
-def intersections(left: Shapes, right: Shapes) -> DataFrame:
-    """The valid polygons that each two polygons have in common, as a collection with the attributes of both."""
+def common_regions(left: Shapes, right: Shapes) -> DataFrame:
+    """The attributes of each two polygons whose boxes meet, with the valid ``polygons`` they share and their ``area``."""
     left, right = index_both(left, right)
     attributes = left.attributes + right.attributes
     pairs = _cut_pairs(candidate_pairs(left, right), attributes, "region", as_udf(_common_region, REGION_TYPE))
-    polygons = pairs.selectExpr(*attributes, "explode(region.polygons) AS rings")
+    return pairs.select(*attributes, "region.*")
+
+
+def intersections(left: Shapes, right: Shapes) -> DataFrame:
+    """The valid polygons that each two polygons have in common, as a collection with the attributes of both."""
+    polygons = common_regions(left, right).selectExpr("* EXCEPT (polygons, area)", "explode(polygons) AS rings")
     return polygons.selectExpr("*", *Box.around("rings[0]").columns())
 
 
+def difference(rows: DataFrame, rings: str, taken: str) -> DataFrame:
+    """Replace two columns of rings by the ``polygons`` that only the first holds, and their ``area``."""
+    outlined = rows.selectExpr("*", f"{outline(rings)} AS _kept", f"{outline(f'coalesce({taken}, array())')} AS _taken")
+    remainders = bind(outlined.drop(rings, taken), "_region", as_udf(_remainder, REGION_TYPE)("_kept", "_taken"))
+    return remainders.selectExpr("* EXCEPT (_kept, _taken, _region)", "_region.*")
+
+
 def lengths_within(paths: DataFrame, polygons: Shapes) -> DataFrame:
     """The ``length`` of each path that each region holds, if any; stretches along a ring count.
 
     The attributes of both sides identify the pair. Polygons with equal attributes form one region, and a stretch
     that several of them hold counts once.
     """
-    sections, polygons = together(paths.sparkSession, lambda: index_sections(paths), lambda: index_shapes(polygons))
-    attributes = sections.attributes + polygons.attributes
-    section = ["left_entry", *attributes]
-    held = _cut_pairs(candidate_pairs(sections, polygons), section, "spans", as_udf(_held_spans, _SPANS))
-    in_sections = held.groupBy(*section).agg(*named(length=covered_length("flatten(collect_list(spans))")))
-    return in_sections.groupBy(*attributes).agg(*named(length="sum(length)")).where("length > 0")
+    held = _spans_by_section(paths, polygons)
+    attributes = held.drop("left_entry", "spans").columns
+    return held.groupBy(*attributes).agg(*named(length=f"sum({covered_length('spans')})")).where("length > 0")
+
+
+def lengths_by_level(paths: DataFrame, polygons: DataFrame, level: str) -> DataFrame:
+    """For each path and level, the ``length`` along which that is the greatest level of the polygons that hold it."""
+    from_top = f"OVER (PARTITION BY left_entry ORDER BY {level} DESC)"
+    return (
+        _spans_by_section(paths, keep(polygons, level))
+        .selectExpr("*", f"flatten(collect_list(spans) {from_top}) AS at_least")
+        .selectExpr("*", f"{covered_length('at_least')} AS reached")
+        .selectExpr("*", f"reached - lag(reached, 1, 0D) {from_top} AS gained")
+        .groupBy(*attributes_of(paths), level)
+        .agg(*named(length="sum(gained)"))
+    )
 
 
 def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0) -> DataFrame:
@@ -95,6 +118,14 @@ def clip_to_tiles(polygons: DataFrame, tile_size: float, more_than: float = 0.0)
     return clipped.select(*attributes, "cx", "cy", "_region.*").where(f"area > {double(more_than)}")
 
 
+def _spans_by_section(paths: DataFrame, polygons: Shapes) -> DataFrame:
+    """The ``spans`` that the polygons with the same attributes hold of each section (``left_entry``) of a path."""
+    sections, polygons = together(paths.sparkSession, lambda: index_sections(paths), lambda: index_shapes(polygons))
+    section = ["left_entry", *sections.attributes, *polygons.attributes]
+    held = _cut_pairs(candidate_pairs(sections, polygons), section, "spans", as_udf(_held_spans, _SPANS))
+    return held.groupBy(*section).agg(*named(spans="flatten(collect_set(spans))"))
+
+
 def _cut_pairs(pairs: DataFrame, attributes: list[str], name: str, step: Callable[..., Column]) -> DataFrame:
     """The attributes of candidate pairs, and a column computed from the runs of each shape near the other."""
     runs = [f"{runs_near('left_outline', RIGHT)} AS _left_runs", f"{runs_near('right_outline', LEFT)} AS _right_runs"]
@@ -124,6 +155,10 @@ def _common_region(first: pa.Array, second: pa.Array) -> pa.Array:
     return trace(cut(first, second).border_of(BOTH), len(first))
 
 
+def _remainder(first: pa.Array, second: pa.Array) -> pa.Array:
+    return trace(cut(first, second).border_of(FIRST), len(first))
+
+
 def _held_spans(path: pa.Array, polygon: pa.Array) -> pa.Array:
     """What a polygon holds of a path, as spans on a scale along the path's edges that is the same for any polygon."""
     stretches = cut(path, polygon)

@@ -1,5 +1,8 @@
 """Points against the shapes around them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
@@ -17,18 +20,24 @@ from planara.plans.frames import named
 NEAR_EDGE = Edge.named("_")
 
 
-def locate_points(windows: Shapes, points: DataFrame) -> DataFrame:
-    """Each window with the points it holds, and whether each lies ``on_border`` rather than in its interior."""
+def locate_points(windows: Shapes, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each window with the points it holds, and whether each lies ``on_border`` rather than in its interior.
+
+    Both sides must also agree in the columns ``on``, such as the cell of a grid that they were both assigned to.
+    """
     windows = index_shapes(windows)
+    windows = replace(windows, attributes=[name for name in windows.attributes if name not in on])
     require_area(windows)
     require_distinct(windows.attributes, points.columns)
     if windows.kind is Kind.POLYGON:
-        return relate_points(windows, points).where("is_held").drop("is_held")
+        return relate_points(windows, points, on=on).where("is_held").drop("is_held")
     on_border = "x IN (minx, maxx) OR y IN (miny, maxy) AS on_border"
-    return join_points(points, windows.cells).selectExpr(*windows.attributes, *points.columns, on_border)
+    return join_points(points, windows.cells, on=on).selectExpr(*windows.attributes, *points.columns, on_border)
 
 
-def relate_points(shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, **aggregates: Sql) -> DataFrame:
+def relate_points(
+    shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, on: Sequence[str] = (), **aggregates: Sql
+) -> DataFrame:
     """Each shape with the points in its indexed box, and whether each ``is_held`` and lies ``on_border``.
 
     A polygon holds a point if a ray from it to the right crosses an odd number of edges. Further aggregates see at
@@ -54,6 +63,7 @@ def relate_points(shapes: ShapeIndex, points: DataFrame, reach: float = 0.0, **a
         edges = edges.selectExpr(*pair, *edge, f"{is_first} AS _is_first")
         return edges.selectExpr("*", f"{side(edge, 'x', 'y')} AS _side").groupBy(*pair).agg(*tallies)
 
-    related = join_points(points, shapes.cells, refine=tally).selectExpr("*", "explode(sequence(1, _n_rows)) AS _row")
+    related = join_points(points, shapes.cells, refine=tally, on=on)
+    related = related.selectExpr("*", "explode(sequence(1, _n_rows)) AS _row")
     is_held = f"on_border OR {is_filled} AND _n_crossings div _n_rows % 2 = 1 AS is_held"
     return related.selectExpr(*shapes.attributes, *points.columns, is_held, "on_border", *aggregates)

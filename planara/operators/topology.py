@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
+from planara.geometry import Kind
 from planara.kernels.arrays import sums
 from planara.kernels.cutting import BOTH, cut
 from planara.kernels.udf import as_udf
-from planara.operators.candidates import index_shapes
+from planara.operators.candidates import ShapeIndex, index_shapes
 from planara.operators.collections import collapse_copies, keep, with_fingerprint
 from planara.operators.components import connected_components
 from planara.operators.edges import LEFT_EDGE, RIGHT_EDGE, meetings
-from planara.operators.joins import self_join
+from planara.operators.joins import self_join, spatial_join
+from planara.operators.piles import find_piles
 from planara.plans.cells import LEFT, RIGHT, join_own_boxes
 from planara.plans.frames import named
 from planara.plans.skew import lookup
@@ -73,8 +75,24 @@ def connected_shapes(shapes: DataFrame, key: str) -> DataFrame:
     """
     shapes = stage(keep(shapes, key))
     distinct = index_shapes(collapse_copies(shapes, node=f"min({key})"))
-    links = self_join(replace(distinct, attributes=["node"])).toDF("node", "other")
+    links = linking_pairs(replace(distinct, attributes=["node"]))
     nodes = stage(connected_components(distinct.attribute_rows(), links))
     groups = nodes.groupBy("component").agg(*named(component_id="min(node)", n_shapes="sum(n_copies)"))
     labelled = lookup(nodes, groups, ["component"]).select("fingerprint", "component_id", "n_shapes")
     return lookup(with_fingerprint(shapes).select(key, "fingerprint"), labelled, ["fingerprint"]).drop("fingerprint")
+
+
+def linking_pairs(shapes: ShapeIndex) -> DataFrame:
+    """Pairs of ``node`` and ``other`` that connect the same shapes as all touching pairs do.
+
+    The shapes that hold the anchor of a pile are linked through it, and only pairs that are still apart are tested.
+    """
+    piles = find_piles(shapes.cells.rows)
+    if shapes.kind is Kind.PATH or not piles.n_bytes:
+        return self_join(shapes).toDF("node", "other")
+    holders = stage(spatial_join(shapes, piles.rows.select("_anchor.*")))
+    stars = lookup(holders, holders.groupBy("x", "y").agg(*named(other="min(node)")), ["x", "y"])
+    rows = stage(connected_components(shapes.cells.rows, stars))
+    grouped = ShapeIndex(replace(shapes.cells, rows=rows), shapes.kind, ["component"])
+    apart = self_join(grouped, "left_component != right_component")
+    return rows.select("node", "component").union(apart).toDF("node", "other")

@@ -22,7 +22,7 @@ from planara.functions.literals import Sql, double
 from planara.plans.frames import union_all
 from planara.plans.sizes import row_bytes
 from planara.plans.skew import SALTS, measure, salted_join
-from planara.plans.staging import stage_measured
+from planara.plans.staging import rereadable, stage_measured
 from planara.session import broadcast_limit
 
 LEFT, RIGHT = Box.named("left_"), Box.named("right_")
@@ -49,12 +49,15 @@ class CellIndex:
     prefix: str = ""
 
     @classmethod
-    def build(cls, boxes: DataFrame) -> "CellIndex":
+    def build(cls, boxes: DataFrame, entry: Sql | None = None, more_bytes: Sql = "0") -> "CellIndex":
+        """Stage and measure the rows. Rows that are staged already and come with an ``entry`` are not copied again."""
         extent = f"greatest(maxx - minx, maxy - miny, {double(_FINEST_CELL)}) / {double(_FINEST_CELL)}"
         fitting = f"int(ceil(least(log2({extent}) / 2, {_GRIDS[-1]})))"
-        entries = boxes.withColumn("entry", F.monotonically_increasing_id())
+        entries = boxes.selectExpr("*", f"{entry or 'monotonically_increasing_id()'} AS entry")
+        n_bytes = f"{row_bytes(entries.schema)} + {more_bytes} + 32L"
+        sized = entries.selectExpr("*", f"{fitting} AS _fitting", f"{n_bytes} AS _bytes")
         staged, per_grid = stage_measured(
-            entries.selectExpr("*", f"{fitting} AS _fitting", f"{row_bytes(entries.schema)} + 32L AS _bytes"),
+            rereadable(sized) if entry else sized,
             counts=f"array({', '.join(f'sum(IF(_fitting = {n}, 1L, 0L))' for n in _GRIDS)})",
             sizes=f"array({', '.join(f'sum(IF(_fitting = {n}, _bytes, 0L))' for n in _GRIDS)})",
         )
@@ -100,8 +103,9 @@ def join_points(
     x: Sql = "x",
     y: Sql = "y",
     refine: Callable[[DataFrame], DataFrame] = lambda candidates: candidates,
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair each point with the indexed rows whose box holds it.
+    """Pair each point with the indexed rows whose box holds it, and that agree with it in the columns ``on``.
 
     ``refine`` is applied where the pairs arise. If it groups by all their scalar columns, it adds no shuffle to a
     shuffled join, nor to a broadcast one whose points are partitioned by some of their columns.
@@ -111,7 +115,7 @@ def join_points(
     def guests(grids: list[int]) -> DataFrame:
         return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
 
-    visits = _visit(guests, _KEYED_POINT_GROWTH * n_bytes, index, list(index.grid_bytes), Box.named().holds(x, y))
+    visits = _visit(guests, _KEYED_POINT_GROWTH * n_bytes, index, list(index.grid_bytes), Box.named().holds(x, y), on)
     return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visits)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.analysis.coverage import levels_per_zone
-from planara.geometry import Envelope
+from planara.geometry import BOX, Envelope
 from planara.jobs import places
-from planara.jobs.join import join_files
+from planara.jobs.join import join_files, join_mapped
 from planara.operators import distance, nearest, topology
 from planara.operators.aggregation import count_per_window, point_join_sizes
 from planara.operators.collections import combine
@@ -15,6 +15,7 @@ from planara.plans.concurrency import together
 from planara.plans.frames import named
 from planara.plans.staging import stage
 from planara.queries.tables import Tables
+from planara.sources.mappers import labelled_box_mapper, wkt_payload_mapper
 
 # What counts as near, in degrees.
 NEAR = 0.01
@@ -27,6 +28,25 @@ def polygon_join_job(spark: SparkSession, folder: str) -> DataFrame:
     return join_files(spark, windows, zones, tables.output("join")).matches
 
 
+def mapper_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The coverage windows and the labelled boxes that meet, both read through mappers with data of their own."""
+    tables = Tables(spark, folder)
+    windows, boxes, output = tables.source("coverage_lines"), tables.source("box_lines"), tables.output("mapped_join")
+    pairs = join_mapped(spark, windows, wkt_payload_mapper, boxes, labelled_box_mapper, output)
+    return pairs.select("window_id", "piece", "object_id", "payload", "label")
+
+
+def saved_grid_join(spark: SparkSession, folder: str, n_cells: int = 64) -> DataFrame:
+    """Save the probes once on a grid of their own, and join both the zones and the coverage with them there."""
+    tables = Tables(spark, folder)
+    saved = tables.output("probe_grid")
+    places.save_on_grid(spark, tables.probes(), saved, n_cells)
+    zones = tables.collection("zone_lines", "line_id AS window_id", "0 AS piece")
+    windows = {"zone_lines": zones, "coverage_lines": tables.coverage("piece")}
+    pairs = combine({name: places.join_on_grid(spark, shapes, saved) for name, shapes in windows.items()})
+    return pairs.select("source", "window_id", "piece", "point_id", "cell_id", *BOX)
+
+
 def windows_per_object(spark: SparkSession, folder: str) -> DataFrame:
     """The main join with its sides swapped: each zone with the number and the levels of the windows it meets."""
     tables = Tables(spark, folder)

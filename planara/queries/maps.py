@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.jobs import maps
 from planara.jobs.suite import map_suite
+from planara.operators.collections import combine
 from planara.plans.concurrency import together
 from planara.plans.frames import union_all
 from planara.plans.staging import stage
-from planara.queries.tables import Tables
+from planara.queries.tables import LINE_TABLES, Tables
 from planara.raster.canvas import DOUBLE_SCREEN, POSTER, SCREEN, Canvas, Tiling
 from planara.raster.colours import ChannelRamp, colour, overlay
 from planara.raster.drawing import draw, fill_polygons
@@ -111,9 +112,29 @@ def point_heat_map(spark: SparkSession, folder: str, radius: int = 1, tiles: tup
     return Tiling(POSTER, *tiles).stitch(saved).select("px", "py", "tile_x", "tile_y", "weight", "shade")
 
 
+def own_extent_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """One scatter plot of each collection, framed by its own extent."""
+    tables = Tables(spark, folder)
+    inputs = tables.inputs(*LINE_TABLES) | {"probe_points": (tables.probes(), "points")}
+    jobs = (partial(maps.framed_map, spark, shapes, tables.output(name), layout) for name, (shapes, layout) in inputs.items())
+    return combine(dict(zip(inputs, together(spark, *jobs)))).select("source", "px", "py", "weight", "argb")
+
+
+def styled_layer_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The landmarks over the roads over the zones, each in colours of its own."""
+    tables = Tables(spark, folder)
+    styles = {
+        "zone_lines": ChannelRamp("red"),
+        "road_lines": ChannelRamp("green", red=0, green=0, blue=0),
+        "landmark_lines": ChannelRamp("blue", inverse=False, green=128, blue=0, alpha=192),
+    }
+    layers = [maps.Layer(name, tables.source(name), LINE_TABLES[name], ramp) for name, ramp in styles.items()]
+    return maps.layered_map(spark, layers, tables.output("layered_map"))
+
+
 def road_outline_pixels(spark: SparkSession, folder: str) -> DataFrame:
     """The number of roads through each pixel."""
-    return draw(Tables(spark, folder).roads(), DOUBLE_SCREEN)
+    return draw(stage(Tables(spark, folder).roads()), DOUBLE_SCREEN)
 
 
 def polygon_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.analysis import coverage, districts, temperature
 from planara.jobs.places import trace_temperature
+from planara.jobs.trips import save_trip_flows
 from planara.operators.sampling import class_breaks
 from planara.queries.tables import Tables
 from planara.sources import probes, swaths
@@ -33,6 +34,18 @@ def zone_coverage_share(spark: SparkSession, folder: str, weakest_level: int = -
     return coverage.covered_share(tables.coverage("payload").where(f"payload >= {weakest_level}"), tables.zones())
 
 
+def road_signal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each road runs under each best promised signal level, and under none."""
+    tables = Tables(spark, folder)
+    return coverage.signal_profile(tables.coverage("payload"), tables.roads())
+
+
+def zone_trip_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips of the devices from zone to zone."""
+    tables = Tables(spark, folder)
+    return save_trip_flows(spark, tables.table("probe_points"), tables.source("zone_lines"), tables.output("trips"))
+
+
 def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every probe, located or not, with its district."""
     tables = Tables(spark, folder)

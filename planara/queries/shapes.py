@@ -6,6 +6,7 @@ from planara.analysis.coverage import SLIVER_AREA
 from planara.functions import wkt
 from planara.functions.vertices import vertex_count
 from planara.jobs import warehouse
+from planara.jobs.overlay import overlay_shapes
 from planara.operators import simplify, topology, validity
 from planara.operators.collections import duplicate_polygons, keep, to_wkt
 from planara.operators.dissolve import dissolve
@@ -43,6 +44,12 @@ def coverage_dissolve(spark: SparkSession, folder: str) -> DataFrame:
     return merged.selectExpr("file_name", "payload", "n_pieces", "area", f"{wkt.multipolygon_text('polygons')} AS wkt")
 
 
+def shape_overlay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored shapes cut into the part under each coverage window and the part under none."""
+    tables = Tables(spark, folder)
+    return overlay_shapes(spark, tables.shape_texts(), tables.source("coverage_lines"), tables.output("overlay"))
+
+
 def vector_tile_clip(spark: SparkSession, folder: str, tile_size: float = 0.25) -> DataFrame:
     """The zones cut at tile borders, for delivery tile by tile."""
     clipped = clip_to_tiles(Tables(spark, folder).zones(), tile_size, more_than=SLIVER_AREA)

@@ -1,19 +1,22 @@
 """The mapping from the plane to pixels, and from pixels to tiles."""
 
+import math
+import sys
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
 
+from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
 from planara.geometry import Envelope
-from planara.operators import collections
+from planara.operators.collections import box_of, in_view, swap_axes
 
 # The mainland of the United States, in degrees of longitude and latitude.
 MAINLAND = Envelope(minx=-126.79018, miny=24.863836, maxx=-64.630926, maxy=50.0)
 
-# Vertices more than this many pixels away are drawn as if they were this far, which keeps line steps within 64 bits.
-_FARTHEST_PIXEL = 2**30
+# Lines between vertices within this many pixels of the image can be stepped in 64-bit integers.
+_NEAR_PIXELS = 2**29
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,34 @@ class Canvas:
         """Shapes and a canvas that give the same image with x running across, as the methods below assume."""
         if not self.swap_axes:
             return shapes, self
-        return collections.swap_axes(shapes), Canvas(self.width, self.height, self.view.swapped())
+        return swap_axes(shapes), Canvas(self.width, self.height, self.view.swapped())
+
+    def near_and_far(self, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The shapes that may show: those for :meth:`near_pixel`, and those that reach so far as to need :meth:`pixel`."""
+        west, south, east, north = self.view
+        across, up = _NEAR_PIXELS / self.width * (east - west), _NEAR_PIXELS / self.height * (north - south)
+        bounds = (west - across, south - up, east + across, north + up)
+        surroundings = Envelope(*(min(max(bound, -sys.float_info.max), sys.float_info.max) for bound in bounds))
+        shown, is_near = in_view(shapes, self.view), Box.fixed(surroundings).covers(box_of(shapes))
+        return shown.where(is_near), shown.where(f"NOT {is_near}")
+
+    def near_pixel(self, x: Sql, y: Sql) -> tuple[Sql, Sql]:
+        """The column and row of a vertex, on or off the image. The right and upper edges of the view are on it."""
+        up = _pixel(y, self.view.miny, self.view.maxy, self.height)
+        return _pixel(x, self.view.minx, self.view.maxx, self.width), f"({self.height - 1} - {up})"
+
+    def pixel(self, x: float, y: float) -> tuple[int, int]:
+        """The same as :meth:`near_pixel`, in integers of any size."""
+        up = _exact_pixel(y, self.view.miny, self.view.maxy, self.height)
+        return _exact_pixel(x, self.view.minx, self.view.maxx, self.width), self.height - 1 - up
 
     def column(self, x: Sql) -> Sql:
-        """The pixel column of a coordinate, on or off the image. The right edge of the view is in the last one."""
-        return _pixel(x, self.view.minx, self.view.maxx, self.width)
+        """The column of a coordinate on the image; -1 stands for anywhere left of it, and the width for right of it."""
+        return f"least(greatest({_pixel(x, self.view.minx, self.view.maxx, self.width)}, -1), {self.width})"
 
     def row(self, y: Sql) -> Sql:
-        return f"({self.height - 1} - {_pixel(y, self.view.miny, self.view.maxy, self.height)})"
+        up = _pixel(y, self.view.miny, self.view.maxy, self.height)
+        return f"({self.height - 1} - least(greatest({up}, -1), {self.height}))"
 
     def centre_x(self, px: Sql) -> Sql:
         return f"({double(self.view.minx)} + ({px} + 0.5D) * {double(self.view.maxx - self.view.minx)} / {self.width})"
@@ -61,9 +84,17 @@ POSTER = Canvas(7000, 4900)
 
 
 def _pixel(coordinate: Sql, low: float, high: float, n_pixels: int) -> Sql:
-    scaled = f"try_divide(({coordinate} - {double(low)}) * {n_pixels}, {double(high - low)})"
-    bounded = f"least(greatest({scaled}, -{_FARTHEST_PIXEL}), {_FARTHEST_PIXEL})"
-    return f"IF({coordinate} = {double(high)}, {n_pixels - 1}, floor({bounded}))"
+    scaled = f"floor(({coordinate} - {double(low)}) * {n_pixels} / {double(high - low)})"
+    if high == low:
+        scaled = f"IF({coordinate} < {double(low)}, -1L, {n_pixels})"
+    return f"least({scaled}, IF({coordinate} <= {double(high)}, {n_pixels - 1}, NULL))"
+
+
+def _exact_pixel(coordinate: float, low: float, high: float, n_pixels: int) -> int:
+    scaled = -1 if coordinate < low else n_pixels
+    if high != low:
+        scaled = math.floor((coordinate - low) * n_pixels / (high - low))
+    return min(scaled, n_pixels - 1) if coordinate <= high else scaled
 
 
 @dataclass(frozen=True)

@@ -35,9 +35,16 @@ class ChannelRamp:
     blue: int = 255
     alpha: int = 255
 
+    def __post_init__(self) -> None:
+        if not all(0 <= getattr(self, name) <= 255 for name in _SHIFTS):
+            raise ValueError(f"{self} has a value outside 0 to 255")
+
+    def at_full_shade(self) -> dict[str, int]:
+        """The four channels of the colour for the largest value."""
+        return {name: getattr(self, name) for name in _SHIFTS} | {self.channel: 0 if self.inverse else 255}
+
     def __call__(self, shade: Sql) -> Sql:
-        base = {name: getattr(self, name) for name in _SHIFTS}
-        return argb(**base | {self.channel: f"255 - {shade}" if self.inverse else shade})
+        return argb(**self.at_full_shade() | {self.channel: f"255 - {shade}" if self.inverse else shade})
 
 
 def heat_ramp(shade: Sql) -> Sql:
@@ -60,7 +67,9 @@ def colour(pixels: DataFrame, ramp: Ramp, value: str = "weight") -> DataFrame:
     The pixels are staged while the largest value is found, so any number of outputs share one rendering.
     """
     pixels, found = stage_measured(pixels, peak=f"max({value})")
-    shaded = pixels.selectExpr("*", f"int(255L * {value} div {found['peak'] or 1}) AS shade")
+    peak = found["peak"] or 1
+    full = "255L" if 255 * peak < 2**63 else "255BD"
+    shaded = pixels.selectExpr("*", f"int({full} * {value} div {peak}) AS shade")
     return shaded.selectExpr("*", f"{ramp('shade')} AS argb")
 
 

@@ -1,6 +1,7 @@
 """From geometries to pixels. Pixels are summed within each task first, so shuffles shrink to the size of the image."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planara.functions.edges import Edge
 from planara.functions.literals import Sql
@@ -29,7 +30,7 @@ def draw(shapes: DataFrame, canvas: Canvas) -> DataFrame:
 def draw_points(points: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
     """Aggregate the points within the view by pixel."""
     points, canvas = canvas.orient(points)
-    px, py = f"least({canvas.column('x')}, {canvas.width - 1})", f"greatest({canvas.row('y')}, 0)"
+    px, py = canvas.near_pixel("x", "y")
     return _per_pixel(in_view(points, canvas.view).selectExpr("*", f"{px} AS px", f"{py} AS py"), aggregates)
 
 
@@ -45,17 +46,24 @@ def draw_outlines(shapes: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataF
         advance = f"(({axis}2 - {axis}1) * _step + _n_steps div 2)"
         return f"{axis}1 + ({advance} - pmod({advance}, _n_steps)) div _n_steps"
 
-    in_pixels = Edge(canvas.column("x1"), canvas.row("y1"), canvas.column("x2"), canvas.row("y2"))
+    @F.udf("array<struct<px: bigint, py: bigint>>", useArrow=True)
+    def far_marks(x1: float, y1: float, x2: float, y2: float) -> list[tuple[int, int]]:
+        return _marks_on_image(canvas.pixel(x1, y1), canvas.pixel(x2, y2), (canvas.width, canvas.height))
+
+    near, far = canvas.near_and_far(shapes)
+    in_pixels = Edge(*canvas.near_pixel("x1", "y1"), *canvas.near_pixel("x2", "y2"))
     # An edge needs as many steps to reach the image as it starts away from it, so far ends cost nothing.
     first, last = steps_off_image(1), f"_n_steps - {steps_off_image(2)}"
     marks = (
-        edge_rows(shapes)
+        edge_rows(near)
         .selectExpr(*attributes, *in_pixels.columns())
         .selectExpr("*", "greatest(abs(x2 - x1), abs(y2 - y1), 1) AS _n_steps")
         .selectExpr("*", f"{_each(first, last)} AS _step")
         .selectExpr(*attributes, f"{position('x')} AS px", f"{position('y')} AS py")
+        .where(canvas.shows())
+        .union(edge_rows(far).select(*attributes, F.inline(far_marks(*Edge.named()))))
     )
-    return _per_pixel(marks.where(canvas.shows()).distinct(), aggregates)
+    return _per_pixel(marks.distinct(), aggregates)
 
 
 def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> DataFrame:
@@ -89,11 +97,20 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
     return _per_pixel(filled, aggregates)
 
 
+def _marks_on_image(start: tuple[int, int], end: tuple[int, int], size: tuple[int, int]) -> list[tuple[int, int]]:
+    """Step an edge of any length. It moves one pixel per step along its longer axis, so few steps can be on the image."""
+    lengths = [abs(b - a) for a, b in zip(start, end)]
+    n_steps, axis = max(*lengths, 1), lengths.index(max(lengths))
+    heading = -1 if end[axis] < start[axis] else 1
+    steps = (step for at in range(size[axis]) if 0 <= (step := (at - start[axis]) * heading) <= n_steps)
+    marks = ([(a * (n_steps - k) + b * k + n_steps // 2) // n_steps for a, b in zip(start, end)] for k in steps)
+    return [(px, py) for px, py in marks if 0 <= px < size[0] and 0 <= py < size[1]]
+
+
 def _draw_rectangles(rectangles: DataFrame, canvas: Canvas) -> DataFrame:
     """Rectangles that fall on the same pixels are counted first, and their border is walked once."""
     rectangles, canvas = canvas.orient(rectangles)
-    columns = [f"least(greatest({canvas.column(x)}, -1), {canvas.width})" for x in ("minx", "maxx")]
-    rows = [f"least(greatest({canvas.row(y)}, -1), {canvas.height})" for y in ("maxy", "miny")]
+    columns, rows = list(map(canvas.column, ("minx", "maxx"))), list(map(canvas.row, ("maxy", "miny")))
     corners = named(
         x1="least({}, {})".format(*columns),
         y1="least({}, {})".format(*rows),

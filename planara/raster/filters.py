@@ -15,8 +15,8 @@ def blur(pixels: DataFrame, canvas: Canvas, radius: int = 2) -> DataFrame:
     Whole numbers keep the result independent of the order of summation. Blurring along one axis and then the other
     makes ``2 (2r + 1)`` rows of a pixel instead of ``(2r + 1)^2``. Tiles that are cut afterwards have no seams.
     """
-    if radius < 0:
-        raise ValueError("the radius must not be negative")
+    if radius < 0 or comb(2 * radius, radius) ** 2 >= 2**63:
+        raise ValueError(f"the radius {radius} is negative, or its factors do not fit in 64 bits")
     shifts = range(-radius, radius + 1)
     taps = each_of([(shift, comb(2 * radius, radius + shift)) for shift in shifts], "shift", "factor")
     for moved in (("int(px + shift) AS px", "py"), ("px", "int(py + shift) AS py")):

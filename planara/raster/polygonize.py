@@ -1,15 +1,25 @@
-"""From a raster of classes back to polygons."""
+"""From a raster of classes back to polygons.
 
+A border is never gathered before it is finished. Its sides are joined into chains block by block, the chains that are
+still open are joined in larger blocks, and so on until each is a ring. Only corners are kept along the way.
+"""
+
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from planara.functions.literals import Sql, double, each_of
+from planara.kernels.chains import join_chains
 from planara.operators.components import connected_components
-from planara.operators.dissolve import trace_borders
-from planara.plans.frames import named
-from planara.plans.staging import stage
+from planara.plans.frames import named, union_all
+from planara.plans.staging import stage, stage_measured
 
 # Sides are shuffled in blocks of 256 by 256 squares, so that nearly all links are contracted where they arise.
 _BLOCK_BITS = 9
+# From one pass over the open chains to the next, blocks grow by this many bits along each axis.
+_GROWTH_BITS = 4
 _DIRECTIONS = ((1, 0), (0, 1), (-1, 0), (0, -1))
 
 
@@ -29,20 +39,55 @@ def polygonize(squares: DataFrame, value: str, square_size: float) -> DataFrame:
         .agg(*named(node="min(square)", other="max(square)"))
         .drop("block_x", "block_y")
     )
-    dx, dy, half = f"(mx - 2 * {_column('node')} - 1)", f"(my - 2 * {_row('node')} - 1)", double(square_size / 2)
-    segment = (
-        f"struct((mx + {dy}) * {half} AS x1, (my - {dx}) * {half} AS y1,"
-        f" (mx - {dy}) * {half} AS x2, (my + {dx}) * {half} AS y2)"
-    )
+    sides = stage(connected_components(sides, sides.where("node != other")))
     summary = named(
         cx=_column("min(node)"),
         cy=_row("min(node)"),
         n_squares="sum(IF(node = other, 1, 2)) div 4",
         n_sides="count_if(node = other)",
-        segments=f"collect_list(IF(node = other, {segment}, NULL))",
     )
-    regions = connected_components(sides, sides.where("node != other")).groupBy("component", value).agg(*summary)
-    return trace_borders(regions).selectExpr("cx", "cy", value, "n_squares", "n_sides", "polygons[0] AS rings")
+    half, lowest = double(square_size / 2), "int(array_position(corners, array_min(corners)))"
+    closed = f"concat(slice(corners, {lowest}, size(corners)), slice(corners, 1, {lowest}))"
+    ring = f"transform({closed}, _corner -> struct(_corner.x * {half} AS x, _corner.y * {half} AS y))"
+    # Each ring starts at its lowest corner, and no hole has one as low as the shell's.
+    rings = _rings(_steps(sides.where("node = other"))).selectExpr("component", f"{ring} AS ring")
+    borders = rings.groupBy("component").agg(*named(rings="sort_array(collect_list(ring))"))
+    regions = sides.groupBy("component", value).agg(*summary).join(borders, "component")
+    return regions.select("cx", "cy", value, "n_squares", "n_sides", "rings")
+
+
+def _steps(border: DataFrame) -> DataFrame:
+    """For each side ``mx, my`` of a border the next one, with the region on the left, and the ``corners`` between.
+
+    Where a region touches itself at a corner the border turns right, so that no ring touches itself.
+    """
+    out_x, out_y = f"(mx - 2 * {_column('node')} - 1)", f"(my - 2 * {_row('node')} - 1)"
+    directed = border.selectExpr("component", "mx", "my", f"-{out_y} AS dx", f"{out_x} AS dy")
+    arriving = directed.selectExpr("*", "mx + dx AS x", "my + dy AS y")
+    leaving = directed.selectExpr("component", "mx AS next_x", "my AS next_y", "mx - dx AS x", "my - dy AS y")
+    onward = "min(struct(dx * (next_y - y) - dy * (next_x - x) AS turn, next_x, next_y))"
+    chosen = arriving.join(leaving, ["component", "x", "y"]).groupBy("component", "x", "y", "mx", "my")
+    corners = "IF(onward.turn = 0, array(), array(struct(x, y))) AS corners"
+    return chosen.agg(*named(onward=onward)).selectExpr("component", "mx", "my", "onward.next_x", "onward.next_y", corners)
+
+
+def _rings(chains: DataFrame) -> DataFrame:
+    """Join chains until each leads back to its own first side."""
+
+    def join_block(block: pa.Table) -> pa.Table:
+        return join_chains(block, ("mx", "my"), ("next_x", "next_y"), "corners", "component").cast(to_arrow_schema(schema))
+
+    schema, is_closed, rings = chains.schema.toNullable(), "mx = next_x AND my = next_y", []
+    for bits in count(_BLOCK_BITS, _GROWTH_BITS):
+        # Shifting the blocks by a third keeps the borders of one pass from being borders in the next.
+        block = {f"block_{axis}": f"shiftright(m{axis} + {(1 << bits) // 3}, {bits})" for axis in "xy"}
+        block["share"] = f"pmod(xxhash64(component), {1 << bits - _BLOCK_BITS})"
+        blocks = chains.select("*", *named(**block)).groupBy(*block)
+        joined, found = stage_measured(blocks.applyInArrow(join_block, schema), n_open=f"count_if(NOT ({is_closed}))")
+        rings.append(joined.where(is_closed))
+        if not found["n_open"]:
+            return union_all(rings)
+        chains = joined.where(f"NOT ({is_closed})")
 
 
 def _column(square: Sql) -> Sql:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from planara.plans.concurrency import together
+from planara.plans.staging import store
 from planara.raster.canvas import Canvas, Tiling
 from planara.sinks.png import save_png, save_png_tiles
 from planara.sinks.tables import write_table
@@ -19,12 +20,12 @@ def save_image(pixels: DataFrame, canvas: Canvas, output: str, suffix: str = "")
 
 
 def save_tiles(tiles: DataFrame, tiling: Tiling, output: str) -> DataFrame:
-    """Write the table ``tiles``, with one folder per tile, and the files ``map-<x>-<y>.png``; return the table."""
-    table, _ = together(
-        tiles.sparkSession,
-        lambda: write_table(tiles, f"{output}/tiles", folders=["tile_x", "tile_y"]),
-        lambda: save_png_tiles(tiles, tiling, lambda x, y: f"{output}/map-{x}-{y}.png"),
-    )
+    """Write the table ``tiles``, with one folder per tile, and the files ``tiles/_png/<x>-<y>.png``; return the table.
+
+    Readers of the table skip that folder, and the next table takes its place too, so no picture outlives its tiling.
+    """
+    table = write_table(tiles, f"{output}/tiles", folders=["tile_x", "tile_y"])
+    save_png_tiles(tiles, tiling, lambda x, y: f"{output}/tiles/_png/{x}-{y}.png")
     return table
 
 
@@ -34,5 +35,5 @@ def save_tiled_image(
     """Cut an image into tiles. Save these, the image stitched from them with the suffix ``-stitched``, or both."""
     if not (keep_tiles or stitch):
         raise ValueError("neither the tiles nor the stitched image would be saved")
-    tiles = save_tiles(tiling.split(pixels), tiling, output) if keep_tiles else tiling.split(pixels)
+    tiles = save_tiles(tiling.split(pixels), tiling, output) if keep_tiles else store(tiling.split(pixels))
     return save_image(tiling.stitch(tiles), tiling.canvas, output, "-stitched") if stitch else tiles

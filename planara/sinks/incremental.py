@@ -1,15 +1,16 @@
 """Parquet tables that grow batch by batch, and that a stopped or repeated batch cannot spoil."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from planara.files import Files
 from planara.functions.literals import Sql
-from planara.plans.staging import stage_measured
-from planara.sinks.tables import write_table
+from planara.plans.skew import lookup
+from planara.plans.staging import rereadable, stage, stage_measured
+from planara.sinks.tables import write_measured, write_table
 
 
 class BatchLog:
@@ -30,6 +31,76 @@ class BatchLog:
         return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
 
 
+class DailyLog:
+    """An append-only table with one folder per ``day``, so that reading a few days never lists the others.
+
+    A batch that is run again adds its rows again; it suits readers to whom repeats make no difference.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+
+    def append(self, rows: DataFrame, order: Sequence[str]) -> None:
+        filed = rows.to(self._schema).selectExpr("*", "day AS folder").hint("rebalance", "folder")
+        filed.sortWithinPartitions("folder", *order).write.mode("append").partitionBy("folder").parquet(self._path)
+
+    def read(self, days: Collection[int]) -> DataFrame:
+        folders = (f"{self._path}/folder={day}" for day in days)
+        return _read(self._spark, self._schema, list(filter(Files(self._spark).exists, folders)))
+
+
+class RevisedTable:
+    """A large base of rows that stays untouched, and beside it the rows that revise it. It takes one writer at a time.
+
+    ``newest`` reduces rows to the one that counts for each ``key``. A revision writes only its own rows. Once they
+    amount to a good share of the base they are folded into a new one; until then, many small folders are made one.
+    """
+
+    _SHARE_WORTH_FOLDING, _MOST_FOLDERS = 0.25, 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, newest: Callable[[DataFrame], DataFrame]):
+        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._key, self._newest, self._files = key, newest, Files(spark)
+        self.version = _newest_version(self._files, path)
+        # The number of rows in each folder in use, the base first.
+        self._sizes = json.loads(self._files.read(_manifest_path(path, self.version))) if self.version >= 0 else {}
+
+    def create(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Fill the base, unless an earlier run has done so."""
+        if self.version < 0:
+            self._publish([], first_rows())
+
+    def read(self) -> DataFrame:
+        """The current rows. Those of the base are not shuffled, as long as the revised keys fit a broadcast."""
+        base, *revisions = self._sizes
+        if not revisions:
+            return self._rows([base])
+        revised = self._rows(revisions)
+        untouched = lookup(self._rows([base]), revised.select(self._key).distinct(), [self._key], "left_anti")
+        return untouched.union(self._newest(revised))
+
+    def revise(self, rows: DataFrame) -> None:
+        """Add rows, which may be older than stored ones; those that the base outranks have no effect."""
+        base, *revisions = self._sizes
+        if sum(map(self._sizes.get, revisions)) > self._SHARE_WORTH_FOLDING * self._sizes[base]:
+            self._publish([], self.read())
+        elif len(revisions) >= self._MOST_FOLDERS:
+            self._publish([base], self._newest(self._rows(revisions)))
+        rows, folders = stage(rows.to(self._schema)), list(self._sizes)
+        rivals = lookup(self._rows(folders[:1]), rows.select(self._key).distinct(), [self._key], "left_semi")
+        self._publish(folders, self._newest(rows.union(rivals)))
+
+    def _publish(self, kept: list[str], rows: DataFrame) -> None:
+        folder = f"version-{self.version + 1:010d}"
+        written = write_measured(rows.to(self._schema), f"{self._path}/{folder}", n_rows="count(*)")
+        sizes = {name: self._sizes[name] for name in kept} | {folder: written["n_rows"]}
+        self._files.publish(_manifest_path(self._path, self.version + 1), json.dumps(sizes).encode())
+        self.version, self._sizes = self.version + 1, sizes
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return rereadable(_read(self._spark, self._schema, [f"{self._path}/{folder}" for folder in folders]))
+
+
 class MergedTable:
     """A table of which each update rewrites only the parts that it affects. It takes one writer at a time.
 

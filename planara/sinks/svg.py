@@ -3,35 +3,44 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planara.files import Files
 from planara.functions.literals import string
 from planara.geometry import Kind, attributes_of, kind_of
-from planara.operators.collections import as_polygons, in_view
+from planara.operators.collections import as_polygons
 from planara.raster.canvas import Canvas
+from planara.raster.colours import ChannelRamp
 from planara.sinks.tables import writer
 
-_STYLE = 'fill="none" stroke="green" stroke-width="1" stroke-linecap="round"'
+_STYLE = 'fill="none" stroke="#{red:02x}{green:02x}{blue:02x}" stroke-opacity="{opacity:.3g}" stroke-linecap="round"'
 
 
-def svg_elements(shapes: DataFrame, canvas: Canvas) -> DataFrame:
+def svg_elements(shapes: DataFrame, canvas: Canvas, ramp: ChannelRamp) -> DataFrame:
     """Replace the geometry of the shapes that may show by pixel ``points`` and an unfilled SVG ``element``.
 
-    A polygon gives one row per ring.
+    A polygon gives one row per ring. Elements are drawn in the colour of the ramp's full shade.
     """
     shapes, canvas = canvas.orient(shapes)
-    shapes = as_polygons(in_view(shapes, canvas.view))
+    shapes = as_polygons(shapes)
     tag, line = {
         Kind.POLYGON: ("polygon", "explode(rings)"),
         Kind.PATH: ("polyline", "path"),
         Kind.POINT: ("polyline", "array_repeat(struct(x, y), 2)"),
     }[kind_of(shapes)]
-    pixel = f"concat(string({canvas.column('_vertex.x')}), ',', string({canvas.row('_vertex.y')}))"
+
+    @F.udf("string", useArrow=True)
+    def far_points(xs: list[float], ys: list[float]) -> str:
+        return " ".join("{},{}".format(*canvas.pixel(x, y)) for x, y in zip(xs, ys))
+
     attributes = attributes_of(shapes)
+    near, far = (some.selectExpr(*attributes, f"{line} AS line") for some in canvas.near_and_far(shapes))
+    pixel = "concat(string({}), ',', string({}))".format(*canvas.near_pixel("_vertex.x", "_vertex.y"))
+    style = _STYLE.format(opacity=ramp.alpha / 255, **ramp.at_full_shade())
     return (
-        shapes.selectExpr(*attributes, f"{line} AS line")
-        .selectExpr(*attributes, f"array_join(transform(line, _vertex -> {pixel}), ' ') AS points")
-        .selectExpr("*", f"""concat('<{tag} points="', points, '" {_STYLE}/>') AS element""")
+        near.selectExpr(*attributes, f"array_join(transform(line, _vertex -> {pixel}), ' ') AS points")
+        .union(far.select(*attributes, far_points("line.x", "line.y")))
+        .selectExpr("*", f"""concat('<{tag} points="', points, '" {style}/>') AS element""")
     )
 
 

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
 from planara.files import Files
 from planara.functions.literals import Sql
 from planara.plans.frames import named
 
+# An empty table in folders has no Parquet file that could tell its columns.
+_COLUMNS_FILE = "_columns"
+
 
 def writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of this library's earlier output at a path, and of nothing else."""
@@ -28,9 +31,16 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), order:
 def write_as_arranged(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Like :func:`write_table`, but each task writes the rows that it has, in their order."""
     writer(rows, path).partitionBy(*folders).parquet(path)
+    if folders:
+        Files(rows.sparkSession).write(f"{path}/{_COLUMNS_FILE}", [rows.schema.toNullable().toDDL().encode()])
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that was written in folders, also one without rows."""
+    return spark.read.schema(Files(spark).read(f"{path}/{_COLUMNS_FILE}").decode()).parquet(path)
+
+
 def write_measured(rows: DataFrame, path: str, **aggregates: Sql) -> dict[str, Any]:
     """Write a table and compute aggregates over it in the same pass."""
     observation = Observation()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from planara.files import Files
 from planara.plans.frames import named
 from planara.plans.skew import lookup
-from planara.plans.staging import stage
+from planara.plans.staging import stage, store
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
@@ -65,7 +65,7 @@ class Parsed:
     def staged(self) -> "Parsed":
         """Parse now, once for all later uses. Only bad lines keep their text."""
         text = "IF(reason IS NULL, NULL, line_text)"
-        return Parsed(stage(self.rows.withColumn("line_text", F.expr(text))))
+        return Parsed(store(self.rows.withColumn("line_text", F.expr(text))))
 
     def rejected(self) -> DataFrame:
         """The lines without a geometry, headers included."""

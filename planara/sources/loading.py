@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planara.sinks.tables import write_measured
 from planara.sources.delimited import parse_paths, parse_points, parse_polygons, parse_rectangles
 from planara.sources.lines import Parsed, Source, read_lines
+from planara.sources.mappers import Mapper, parse_mapped
 from planara.sources.wkt import parse_wkt_lines
 
 log = logging.getLogger(__name__)
@@ -23,19 +24,24 @@ LAYOUTS: dict[str, Callable[..., Parsed]] = {
     "wkt": parse_wkt_lines,
 }
 
+# How lines are read: by the name of a known layout, or through a mapper.
+Layout = str | Mapper
+
 # What a job accepts as a collection: lines that are still to be read, or geometries that have been loaded.
 Input = Source | DataFrame
 
 
-def parse(spark: SparkSession, source: Source, layout: str) -> Parsed:
-    """Read every line of a source in one of the :data:`LAYOUTS`."""
+def parse(spark: SparkSession, source: Source, layout: Layout) -> Parsed:
+    """Read every line of a source in one of the :data:`LAYOUTS`, or through a mapper."""
+    if callable(layout):
+        return parse_mapped(read_lines(spark, source), layout)
     if layout not in LAYOUTS:
         raise ValueError(f"the layout must be one of {sorted(LAYOUTS)}, not {layout!r}")
     separator = {"separator": source.separator} if source.separator else {}
     return LAYOUTS[layout](read_lines(spark, source), offset=source.offset, **separator)
 
 
-def load(spark: SparkSession, source: Source, layout: str, cache: StorageLevel | None = None) -> DataFrame:
+def load(spark: SparkSession, source: Source, layout: Layout, cache: StorageLevel | None = None) -> DataFrame:
     """The geometries of a source, each with the ``line_id`` and ``file_name`` of its line."""
     shapes = parse(spark, source, layout).shapes(source.on_bad)
     return shapes.persist(cache) if cache else shapes
@@ -56,11 +62,12 @@ def reporting_loader(spark: SparkSession, output: str) -> Iterator[Callable[...,
 
     with ThreadPoolExecutor() as background:
 
-        def load_and_report(source: Input, layout: str, name: str | None = None) -> DataFrame:
+        def load_and_report(source: Input, layout: Layout, name: str | None = None) -> DataFrame:
             if isinstance(source, DataFrame):
                 return source
             parsed = parse(spark, source, layout).staged()
-            reports.append(background.submit(report, parsed, f"{output}/rejected/{name or layout}"))
+            name = name or (layout if isinstance(layout, str) else "mapped")
+            reports.append(background.submit(report, parsed, f"{output}/rejected/{name}"))
             return parsed.shapes("fail" if source.on_bad == "fail" else "drop")
 
         yield load_and_report

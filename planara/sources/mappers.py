@@ -5,25 +5,68 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planara.functions import text, vertices
+from planara.functions import text, vertices, wkt
+from planara.functions.boxes import Box
 from planara.functions.edges import Edge
-from planara.sources.lines import Source, read_lines
+from planara.plans.frames import bind, let
+from planara.sources.lines import LINE_COLUMNS, Parsed, Source, read_lines
+from planara.sources.wkt import HEADER_START
 
-# Given the name of the text column, a mapper returns a column with an array of structs: the geometries of the line.
+# Given the name of the text column, a mapper returns a column with an array of structs: the geometries of the line, with
+# any data of their own. An empty array skips the line, as a header; null rejects it as bad.
 Mapper = Callable[[str], Column]
 
 
+def parse_mapped(lines: DataFrame, mapper: Mapper) -> Parsed:
+    """Apply a mapper to every line. Polygons (``rings``) and paths (``path``) get their boxes, ready for joins and maps."""
+    mapped = bind(lines, "_found", mapper("line_text")).where("_found IS NULL OR size(_found) > 0")
+    rows = mapped.selectExpr(*LINE_COLUMNS, "IF(_found IS NULL, 'rejected', NULL) AS reason", "inline_outer(_found)")
+    for column, corners in (("rings", "flatten(rings)"), ("path", "path")):
+        if column in rows.columns and "minx" not in rows.columns:
+            rows = rows.selectExpr("*", *Box.around(corners).columns())
+    return Parsed(rows)
+
+
 def read_mapped(spark: SparkSession, source: Source, mapper: Mapper) -> DataFrame:
     """One row for each geometry that the mapper yields, with the ``line_id`` and ``file_name`` of its line."""
-    return read_lines(spark, source).select("line_id", "file_name", F.inline(mapper("line_text")))
+    return parse_mapped(read_lines(spark, source), mapper).shapes(source.on_bad)
 
 
 def python_mapper(geometries_of: Callable[[str], Iterable[tuple]], fields: str) -> Mapper:
     """A mapper from a Python function, for layouts that expressions cannot read.
 
-    ``fields`` describes the tuples that the function yields, as in ``"x double, y double"``.
+    ``fields`` describes the tuples that the function yields, as in ``"x double, y double"``. It rejects a line by
+    raising ``ValueError``.
     """
-    return F.udf(lambda line: list(geometries_of(line)), f"array<struct<{fields}>>", useArrow=True)
+
+    def mapped(line: str) -> list[tuple] | None:
+        try:
+            return list(geometries_of(line))
+        except ValueError:
+            return None
+
+    return F.udf(mapped, f"array<struct<{fields}>>", useArrow=True)
+
+
+def wkt_payload_mapper(line: str) -> Column:
+    """Map ``WKT;payload`` to the numbered pieces of the WKT, each with the payload. Headers are skipped."""
+    rings = f"transform(_polygon, _ring -> {vertices.paired('_ring')})"
+    pieces = f"transform(_numbers, (_polygon, _at) -> struct(_at AS piece, _payload AS payload, {rings} AS rings))"
+    read = let(
+        f"CASE WHEN _payload IS NOT NULL AND {wkt.is_sound('_numbers')} THEN {pieces} END",
+        _fields=text.fields(line, ";"),
+        _payload=text.integer("element_at(_fields, -1)"),
+        _numbers=wkt.coordinates("_fields[0]"),
+    )
+    return F.expr(f"IF(startswith({line}, '{HEADER_START}'), array(), {read})")
+
+
+def labelled_box_mapper(line: str) -> Column:
+    """Map ``x1,y1,x2,y2,...`` to a rectangle whose ``label`` is the rest of the line, if there is any."""
+    box = ", ".join(Box.between(*(f"_numbers[{at}]" for at in range(4))).columns())
+    labelled = f"array(struct(nullif(array_join(slice(_fields, 5, size(_fields)), ','), '') AS label, {box}))"
+    read = f"CASE WHEN size(_fields) >= 4 AND {text.all_finite('_numbers')} THEN {labelled} END"
+    return F.expr(let(read, _fields=text.fields(line, ","), _numbers=text.numbers("slice(_fields, 1, 4)")))
 
 
 def segment_mapper(line: str) -> Column:
@@ -32,7 +75,6 @@ def segment_mapper(line: str) -> Column:
     segment = f"struct(_at AS seq, {', '.join(edge.columns())})"
     segments = f"transform({vertices.edges('_path')}, (_edge, _at) -> {segment})"
     with_length = f"filter({segments}, _edge -> {edge.has_length()})"
-    is_path = f"{text.all_finite('_numbers')} AND size(_numbers) % 2 = 0"
-    good = f"filter(array({text.numbers(text.fields(line, ','))}), _numbers -> {is_path})"
-    paths = f"transform({good}, _numbers -> {vertices.paired('_numbers')})"
-    return F.expr(f"flatten(transform({paths}, _path -> {with_length}))")
+    is_path = f"{text.all_finite('_numbers')} AND size(_numbers) % 2 = 0 AND size(_numbers) >= 4"
+    read = f"CASE WHEN {is_path} THEN {let(with_length, _path=vertices.paired('_numbers'))} END"
+    return F.expr(let(read, _numbers=text.numbers(text.fields(line, ","))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
-from planara.plans.skew import lookup
+from planara.plans.skew import Measured, lookup, measure
 from planara.sources.probes import GLOBE
 
 GRANULE_SCHEMA = "granule_id bigint, file_name string, acquired_at timestamp_ntz"
@@ -27,9 +27,13 @@ def listed(cells: DataFrame, granules: DataFrame) -> DataFrame:
     return lookup(cells, granules.select("granule_id").distinct(), ["granule_id"], "left_semi")
 
 
-def with_pass_time(cells: DataFrame, granules: DataFrame) -> DataFrame:
-    """The cells of the listed granules whose time is known, each with its ``acquired_at``."""
-    times = granules.where("acquired_at IS NOT NULL").select("granule_id", "acquired_at").distinct()
+def pass_times(granules: DataFrame) -> Measured:
+    """The time of each listed granule that has one, ready for any number of lookups."""
+    return measure(granules.where("acquired_at IS NOT NULL").select("granule_id", "acquired_at").distinct())
+
+
+def with_pass_time(cells: DataFrame, times: Measured) -> DataFrame:
+    """The cells of the granules in :func:`pass_times`, each with its ``acquired_at``."""
     return lookup(cells, times, ["granule_id"])
 
 

@@ -43,9 +43,12 @@ def count_districts_hourly(spark: SparkSession, probes: Feed, districts: DataFra
 
 
 def keep_heat_tiles(
-    spark: SparkSession, probes: Feed, output: str, canvas: Canvas = SCREEN, tiles: tuple[
-        int, int
-    ] = (4, 4), radius: int = 2
+    spark: SparkSession,
+    probes: Feed,
+    output: str,
+    canvas: Canvas = SCREEN,
+    tiles: tuple[int, int] = (4, 4),
+    radius: int = 2,
 ) -> DataFrame:
     """Keep the tiles of a blurred heat map of the probes.
 
@@ -68,13 +71,14 @@ def keep_newest_temperature(spark: SparkSession, cells: Feed, granules: DataFram
     """Keep a raster with the newest clear reading of each square, in whatever order the scenes arrive."""
     schema = "cx bigint, cy bigint, acquired_at timestamp_ntz, granule_id bigint, lst int"
     raster = MergedTable(spark, f"{output}/raster", schema, part="shiftright(cx, 10) * 100 + shiftright(cy, 10)")
+    times = swaths.pass_times(granules)
 
     def newest(rows: DataFrame) -> DataFrame:
         winners = rows.groupBy("cx", "cy").agg(*named(winner="max(struct(acquired_at, granule_id, lst))"))
         return winners.select("cx", "cy", "winner.*")
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        raster.merge(newest(in_squares(swaths.with_pass_time(arrived, granules), SQUARES_PER_DEGREE)), newest, batch)
+        raster.merge(newest(in_squares(swaths.with_pass_time(arrived, times), SQUARES_PER_DEGREE)), newest, batch)
 
     cells.run(swaths.readings(cells.read(spark, swaths.CELL_SCHEMA)), output, handle)
     return raster.read()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planara.files import Files
 from planara.functions.literals import is_among
-from planara.sinks.incremental import BatchLog
+from planara.plans.staging import stage_measured
+from planara.sinks.incremental import DailyLog
 
 
 @dataclass(frozen=True)
@@ -43,22 +44,20 @@ class Feed:
 class FirstDeliveries:
     """Tells the probes that are new to a stream from those that an earlier batch has brought.
 
-    A repeated probe keeps the time of its first arrival. The ids seen so far are stored in order of that hour, so a
-    batch reads only the row groups of the hours that occur in it.
+    A repeated probe keeps the time of its first arrival. The ids seen so far are filed by that day and sorted by that
+    hour, so a batch opens only the days and reads only the row groups that occur in it.
     """
 
     _HOUR = "unix_date(date(arrived_at)) * 24L + hour(arrived_at)"
 
     def __init__(self, spark: SparkSession, output: str):
-        self._seen = BatchLog(spark, f"{output}/seen", "arrival_hour bigint, point_id bigint")
+        self._seen = DailyLog(spark, f"{output}/seen", "day bigint, hour bigint, point_id bigint, batch bigint")
 
     def admit(self, probes: DataFrame, batch: int) -> DataFrame:
         """The new probes of a batch, each once. They count as seen for all later batches."""
-        ids = probes.selectExpr(f"coalesce({self._HOUR}, 0) AS arrival_hour", "point_id")
-        noted = self._seen.append(ids.sortWithinPartitions("arrival_hour"), batch)
-        fresh = probes.drop("arrived_at").dropDuplicates(["point_id"])
-        if batch == 0:
-            return fresh
-        hours = [row.arrival_hour for row in noted.select("arrival_hour").distinct().collect()]
-        earlier = self._seen.read(before=batch).where(is_among("arrival_hour", hours))
-        return fresh.join(earlier.select("point_id").distinct(), "point_id", "left_anti")
+        timed = probes.selectExpr("* EXCEPT (arrived_at)", f"coalesce({self._HOUR}, 0) AS hour")
+        distinct, found = stage_measured(timed.dropDuplicates(["point_id"]), hours="collect_set(hour)")
+        earlier = self._seen.read({hour // 24 for hour in found["hours"]})
+        earlier = earlier.where(f"batch < {batch} AND {is_among('hour', found['hours'])}")
+        self._seen.append(distinct.selectExpr("*", "floor(hour / 24) AS day", f"{batch} AS batch"), order=["hour"])
+        return distinct.drop("hour").join(earlier.select("point_id").distinct(), "point_id", "left_anti")

@@ -4,30 +4,33 @@ A transition depends on a probe and the one before it, so a late probe can withd
 reported. Each batch therefore stores its probes as visits, with the zones that hold them, and recomputes the parts of
 the tracks that it affects.
 
-Tracks are compared hour by hour, so even the busiest device is spread over many tasks. The last visit of each hour
-is stored separately, as the predecessor of the device's next active hour. Zones with the same geometry are tracked
-as one, and told apart only in the result.
+Visits are filed by day, and a compact calendar tells on which days each device was seen. A batch thus opens only the
+days it brings and, for each device, the active days next to them, however long the history is. Tracks are cut by row
+count, so even the busiest device is spread over many tasks. Zones with the same geometry are tracked as one, and told
+apart only in the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planara.functions.literals import Sql, is_among
+from planara.functions.literals import Sql
 from planara.operators.aggregation import per_point
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import keep, with_fingerprint
 from planara.plans.concurrency import together
 from planara.plans.frames import named
+from planara.plans.ordering import with_previous
 from planara.plans.skew import lookup, measure
-from planara.sinks.incremental import BatchLog, MergedTable
+from planara.plans.staging import rereadable, stage
+from planara.sinks.incremental import DailyLog, MergedTable
 from planara.sources.loading import Input, reporting_loader
 from planara.sources.probes import PROBE_SCHEMA, located, once
 from planara.streaming.feeds import Feed
 
 _DAY = "unix_date(date(observed_at))"
-_DEVICE_HOUR = ["device_id", "day", "hour"]
+_DEVICE_DAY = ["device_id", "day"]
+_CALENDAR_PARTS = 16
 _VISIT_SCHEMA = (
-    "device_id bigint, day int, hour int, observed_at timestamp_ntz, point_id bigint,"
-    " zones array<struct<high: bigint, low: bigint>>"
+    "device_id bigint, day int, observed_at timestamp_ntz, point_id bigint, zones array<struct<high: bigint, low: bigint>>"
 )
 _TRANSITION_SCHEMA = "point_id bigint, zone_id bigint, device_id bigint, observed_at timestamp_ntz, transition string"
 
@@ -41,21 +44,25 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
             lambda: index_shapes(keep(zones, "fingerprint").dropDuplicates(["fingerprint"])),
             lambda: measure(zones.select("fingerprint", "zone_id")),
         )
-    visits = BatchLog(spark, f"{output}/visits", _VISIT_SCHEMA)
-    hour_ends = BatchLog(spark, f"{output}/hour_ends", _VISIT_SCHEMA)
+    visits = DailyLog(spark, f"{output}/visits", _VISIT_SCHEMA)
+    by_device = f"pmod(xxhash64(device_id), {_CALENDAR_PARTS})"
+    calendar = MergedTable(spark, f"{output}/calendar", "device_id bigint, days array<int>", by_device)
     transitions = MergedTable(spark, f"{output}/transitions", _TRANSITION_SCHEMA, part=_DAY)
 
     def handle(arrived: DataFrame, batch: int) -> None:
         if batch <= transitions.version:
             return
         placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(fingerprint)")
-        new_visits = visits.append(_with_hour(placed).sortWithinPartitions("day"), batch)
-        new_ends = hour_ends.append(_last_of_hour(new_visits), batch)
-        stale = measure(_stale_hours(new_ends, hour_ends.read(before=batch)))
-        days = [row.day for row in stale.rows.select("day").distinct().collect()]
-
-        changes = _changes(lookup(visits.read().where(is_among("day", days)), stale, _DEVICE_HOUR))
-        still_valid = lookup(_with_hour(transitions.read(days)), stale, _DEVICE_HOUR, "left_anti").drop("day", "hour")
+        placed = stage(_with_day(placed))
+        new_days = stage(placed.groupBy("device_id").agg(*named(days="collect_set(day)")))
+        together(spark, lambda: visits.append(placed, ["device_id"]), lambda: calendar.merge(new_days, _all_days, batch))
+        needed = measure(_needed_days(new_days, calendar.read()))
+        is_stale = dict(needed.rows.groupBy("day").agg(*named(is_stale="any(is_stale)")).collect())
+        days = [day for day in is_stale if is_stale[day]]
+
+        changes = _changes(lookup(rereadable(visits.read(is_stale)), needed, _DEVICE_DAY))
+        reported = rereadable(_with_day(transitions.read(days)))
+        still_valid = lookup(reported, needed, _DEVICE_DAY, "left_anti", "is_stale").drop("day")
         recomputed = lookup(changes, copies, ["fingerprint"]).drop("fingerprint")
         transitions.replace(days, still_valid.unionByName(recomputed), batch)
 
@@ -64,30 +71,35 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
     return transitions.read()
 
 
-def _with_hour(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{_DAY} AS day", "hour(observed_at) AS hour")
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{_DAY} AS day")
+
+
+def _all_days(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("device_id").agg(*named(days="sort_array(array_distinct(flatten(collect_list(days))))"))
 
 
-def _last_of_hour(visits: DataFrame, **aggregates: Sql) -> DataFrame:
-    hours = visits.groupBy(*_DEVICE_HOUR).agg(*named(last="max(struct(observed_at, point_id, zones))", **aggregates))
-    return hours.selectExpr("* EXCEPT (last)", "last.*")
+def _needed_days(new_days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The active days of a device that have new visits or adjoin one that has. Only one that just precedes is not stale."""
 
+    def is_new(step: int) -> Sql:
+        return f"coalesce(array_contains(new_days, get(days, at + {step})), false)"
 
-def _stale_hours(new_ends: DataFrame, earlier_ends: DataFrame) -> DataFrame:
-    """The hours of a device that have new visits or follow one that has, each with the ``zones_at_start``."""
-    earlier_ends = earlier_ends.join(new_ends, "device_id", "left_semi")
-    flagged = new_ends.selectExpr("*", "true AS is_new").unionByName(earlier_ends.selectExpr("*", "false AS is_new"))
-    previous = "lag(struct(is_new, zones)) OVER (PARTITION BY device_id ORDER BY day, hour) AS previous"
-    hours = _last_of_hour(flagged, is_new="any(is_new)").selectExpr("*", previous)
-    return hours.where("is_new OR previous.is_new").selectExpr(*_DEVICE_HOUR, "previous.zones AS zones_at_start")
+    return (
+        calendar.join(new_days.withColumnRenamed("days", "new_days"), "device_id")
+        .selectExpr("*", "posexplode(days) AS (at, day)")
+        .where(" OR ".join(map(is_new, (-1, 0, 1))))
+        .selectExpr(*_DEVICE_DAY, f"{is_new(-1)} OR {is_new(0)} AS is_stale")
+    )
 
 
 def _changes(visits: DataFrame) -> DataFrame:
     """A probe that was delivered again follows its own copy, and so changes nothing."""
-    within_hour = "lag(zones) OVER (PARTITION BY device_id, day, hour ORDER BY observed_at, point_id)"
     entered, left = "array_except(zones, before)", "array_except(before, zones)"
     return (
-        visits.selectExpr("*", f"coalesce({within_hour}, zones_at_start, array()) AS before")
+        with_previous(visits, "device_id", ["observed_at", "point_id"], "zones")
+        .where("is_stale")
+        .selectExpr("*", "coalesce(previous, array()) AS before")
         .selectExpr("*", f"stack(2, 'enter', {entered}, 'exit', {left}) AS (transition, changed)")
         .selectExpr("point_id", "explode(changed) AS fingerprint", "device_id", "observed_at", "transition")
     )

@@ -16,6 +16,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -23,7 +24,7 @@ def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFacto
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     chosen = dict(setting.split("=", 1) for setting in request.config.getoption("--setting", []))
-    session = build_session("planara-tests", "local[*]", settings | chosen)
+    session = build_session("planara-tests", settings=settings | chosen)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

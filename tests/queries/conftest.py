@@ -1,21 +1,60 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support.comparing import rows_of
 
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+# The queries that are also run with the plans of a large cluster, where no join side fits a broadcast.
+SHUFFLED_MODULES = ("planara.queries.joins", "planara.queries.reports")
+SHUFFLED_QUERIES = {
+    "choropleth_map",
+    "choropleth_poster",
+    "coverage_dissolve",
+    "join_count_refresh",
+    "landmark_density_clusters",
+    "landmark_kind_model",
+    "road_crossings",
+    "shape_overlay_job",
+    "shape_upsert",
+    "stream_zone_transitions",
+    "zone_adjacency",
+    "zone_components",
+}
+
+
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    if marker := metafunc.definition.get_closest_marker("checks"):
+        joining = [one for one in marker.args if one.__module__ in SHUFFLED_MODULES or one.__name__ in SHUFFLED_QUERIES]
+        runs = [(query, "broadcast") for query in marker.args] + [(query, "shuffled") for query in joining]
+        metafunc.parametrize("query, plan", runs)
+
+
+def _run(query: Callable, session: SparkSession, folder: str) -> tuple[str, pa.Table]:
+    result = query(session, folder)
+    return ", ".join(map(" ".join, result.dtypes)), result.toArrow()
+
 
 @pytest.fixture(scope="package")
-def results(request, spark, folder) -> Iterator[dict[Callable, Future]]:
+def results(request, spark, folder) -> Iterator[dict[tuple[Callable, str], Future]]:
     """Runs the queries of all selected tests ahead of them, while the tests work out what to expect."""
-    selected = [item.callspec.params["query"] for item in request.session.items if "rows" in item.fixturenames]
+    sessions = {"broadcast": spark, "shuffled": spark.newSession()}
+    sessions["shuffled"].conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    chosen = (item.callspec.params for item in request.session.items if "rows" in item.fixturenames)
+    runs = dict.fromkeys((params["query"], params["plan"]) for params in chosen)
     with ThreadPoolExecutor(3) as pool:
-        yield {query: pool.submit(lambda run=query: run(spark, folder).toArrow()) for query in selected}
+        yield {(query, plan): pool.submit(_run, query, sessions[plan], folder) for query, plan in runs}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def rows(results, query) -> list[tuple]:
-    """The result of the test's query on the standard tables."""
-    return rows_of(results[query].result())
+def rows(results, query, plan) -> list[tuple]:
+    """The result of the test's query on the standard tables, once its column names and types are found right."""
+    columns, table = results[query, plan].result()
+    assert columns == COLUMNS[query.__name__]
+    return rows_of(table)

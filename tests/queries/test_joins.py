@@ -5,7 +5,7 @@ import numpy as np
 from planara.queries import joins
 from tests.support import geometry
 from tests.support.comparing import assert_rows, checks
-from tests.support.tables import box_of, grouped, intersecting, nearby
+from tests.support.tables import box_of, grouped, holding, intersecting, nearby
 
 
 def listed(values) -> str:
@@ -143,3 +143,32 @@ def test_knn_join(rows, plain):
             expected.append((probe.point_id, rank, landmarks[best].line_id, math.sqrt(squared[best])))
             squared[best] = np.inf
     assert_rows(rows, expected)
+
+
+@checks(joins.mapper_join_job)
+def test_mapper_join_job(rows, plain):
+    lines = dict(plain.select("SELECT line_id, line_text FROM box_lines"))
+    labels = {key: ",".join(text.rstrip(",").split(",")[4:]) or None for key, text in lines.items()}
+    expected = [
+        (window.line_id, window.piece, box.line_id, window.payload, labels[box.line_id])
+        for window, box in nearby(plain.coverage, plain.boxes)
+        if geometry.intersect(window.rings, geometry.rectangle(*box_of(box)))
+    ]
+    assert_rows(rows, expected)
+
+
+@checks(joins.saved_grid_join)
+def test_saved_grid_join(rows, plain):
+    expected = [("zone_lines", zone.line_id, 0, probe.point_id) for zone, probe in plain.zones_with_probes]
+    covered = holding(plain.coverage, plain.probes)
+    expected += [("coverage_lines", window.line_id, window.piece, probe.point_id) for window, probe in covered]
+    assert_rows([row[:4] for row in rows], expected)
+
+    ids, xs, ys = map(np.array, zip(*((probe.point_id, probe.x, probe.y) for probe in plain.probes)))
+    most_tied = max(np.unique(values, return_counts=True)[1].max() for values in (xs, ys))
+    cells = grouped(rows, lambda row: row[4:], lambda row: row[3])
+    assert len({cell[0] for cell in cells} & set(range(64))) == len(cells)
+    for (_, *bounds), members in cells.items():
+        west, south, east, north = np.array(bounds, float)
+        inside = ids[~((xs < west) | (xs >= east) | (ys < south) | (ys >= north))]
+        assert set(members) <= set(inside) and len(inside) <= 1.25 * len(ids) / 64 + 2 * most_tied

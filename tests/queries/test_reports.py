@@ -1,5 +1,6 @@
 import math
 from bisect import bisect_left, bisect_right
+from itertools import pairwise, product
 from statistics import fmean
 
 import pytest
@@ -154,3 +155,39 @@ def test_colour_class_breaks_are_near_their_quantiles(rows, plain):
             below, up_to = bisect_left(values, value), bisect_right(values, value)
             assert below < up_to and below / len(values) - 0.001 <= number / 16 <= up_to / len(values) + 0.001
     assert len(breaks) == 4
+
+
+@checks(reports.road_signal_profile)
+def test_road_signal_profile(rows, plain):
+    windows, expected = grouped(nearby(plain.coverage, plain.roads), lambda pair: pair[1].line_id, lambda pair: pair[0]), []
+    for road in plain.roads:
+        near, whole, reached = windows[road.line_id], sum(math.dist(*edge) for edge in pairwise(road.path)), 0.0
+        for level in [*sorted({window.payload for window in near}, reverse=True), None]:
+            stronger = level is not None and [window.rings for window in near if window.payload >= level]
+            length = (geometry.held_length(road.path, stronger) if stronger else whole) - reached
+            expected += [(road.line_id, level, length, length / whole)] if length > 1e-9 else []
+            reached += length
+    assert_rows(rows, expected, tolerance=1e-6)
+
+
+@checks(reports.zone_trip_flows)
+def test_zone_trip_flows(rows, plain):
+    zones = grouped(plain.zones_with_probes, lambda pair: pair[1].point_id, lambda pair: pair[0].line_id)
+    usable, trips = [probe for probe in plain.probes if None not in (probe.device_id, probe.observed_at)], []
+    for probe in sorted(usable, key=lambda probe: (probe.device_id, probe.observed_at, probe.point_id)):
+        last = trips[-1][-1] if trips else None
+        if not last or last.device_id != probe.device_id or (probe.observed_at - last.observed_at).total_seconds() > 1800:
+            trips.append([])
+        trips[-1].append(probe)
+    ends = [(pair, trip) for trip in trips if trip[1:] for pair in product(zones[trip[0].point_id], zones[trip[-1].point_id])]
+    expected = [
+        (
+            *pair,
+            len(made),
+            len({trip[0].device_id for trip in made}),
+            fmean((trip[-1].observed_at - trip[0].observed_at).total_seconds() for trip in made),
+            fmean(sum(math.hypot(b.x - a.x, b.y - a.y) for a, b in pairwise(trip)) for trip in made),
+        )
+        for pair, made in grouped(ends, lambda end: end[0], lambda end: end[1]).items()
+    ]
+    assert_rows(rows, expected, tolerance=1e-9)

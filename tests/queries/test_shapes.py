@@ -155,3 +155,24 @@ def test_join_count_refresh(rows, plain):
     }
     expected = [(shape, old.get(shape), new.get(shape)) for shape in old | new if old.get(shape) != new.get(shape)]
     assert_rows(rows, expected)
+
+
+@checks(shapes.shape_overlay_job)
+def test_shape_overlay_job(rows, plain):
+    windows, expected = grouped(nearby(plain.coverage, plain.shapes), lambda pair: pair[1].id, lambda pair: pair[0]), []
+    for key, pieces in grouped(plain.shapes, lambda piece: piece.id).items():
+        own, near = [piece.rings for piece in pieces], {(one.id, one.piece): one for one in windows[key]}
+        west, _, east, _ = geometry.box([ring for rings in own for ring in rings])
+
+        def area(others: list, is_under: bool) -> float:
+            def is_inside(held):
+                return held[:, : len(own)].any(axis=1) & (held[:, len(own) :].any(axis=1) == is_under)
+
+            return geometry.area_where(own + [one.rings for one in others], is_inside, (west, east))
+
+        expected += [(key, *name, pieces[0].payload, one.payload, area([one], True)) for name, one in near.items()]
+        expected.append((key, None, None, pieces[0].payload, None, area(near.values(), False)))
+    assert_rows([row[:-1] for row in rows], [row for row in expected if row[-1] > 1e-10], tolerance=1e-6)
+    for *_, size, wkt in rows:
+        polygons = geometry.from_text(wkt)
+        assert geometry.is_valid_region(polygons) and geometry.union_area(polygons) == pytest.approx(size, rel=1e-6)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def checks(*queries: Callable) -> pytest.MarkDecorator:
     """Marks a test as one of the ``rows`` of each of these queries."""
-    return pytest.mark.parametrize("query", queries)
+    return pytest.mark.checks.with_args(*queries)
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:

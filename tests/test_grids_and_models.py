@@ -127,3 +127,8 @@ def test_labels_follow_the_neighbourhood(spark):
     )
     predicted = predict_labels(frames.points(spark, [(-50.0, 3.0), (1.5, 0.0)]), examples, "id", "kind", k=5)
     assert_rows(predicted.select("id", "predicted"), [(0, "park"), (1, "shop")])
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        Centres.fit(frames.points(spark, cloud(300)), most_passes=1)

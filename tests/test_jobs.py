@@ -1,6 +1,7 @@
 """What the jobs leave in their output folders. All input, the broken lines included, is made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -8,12 +9,15 @@ import pytest
 
 from planara import cli
 from planara.geometry import Envelope
-from planara.jobs import ingest, maps
-from planara.jobs.join import join_files
+from planara.jobs import ingest, maps, places
+from planara.jobs.join import join_files, join_mapped
 from planara.jobs.suite import MapFailed, map_suite
+from planara.plans.staging import shared_folder
 from planara.raster.canvas import Canvas
+from planara.raster.colours import ChannelRamp
 from planara.sources import swaths
 from planara.sources.lines import Source
+from planara.sources.mappers import labelled_box_mapper, wkt_payload_mapper
 from planara.sources.wkt import from_wkt
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
@@ -61,6 +65,62 @@ def test_join_writes_windows_pairs_counts_and_bad_lines(spark, text_file, output
     assert_rows(spark.read.parquet(f"{output}/rejected/objects"), [(0, "zones.csv", "x,y", "short")])
 
 
+def test_a_multipolygon_counts_as_one_object(spark, text_file, output):
+    windows = text_file("wide.csv", ["POLYGON ((0 0, 20 0, 20 9, 0 9, 0 0));1"])
+    report = join_files(spark, windows, text_file("objects.csv", WINDOWS), str(output), object_layout="wkt")
+    assert_rows(report.matches, [(0, 0, 1, 1, "2")])
+    assert_rows(spark.read.parquet(f"{output}/pairs").select("object_id", "object_piece"), [(2, 0), (2, 1)])
+
+
+@pytest.mark.parametrize("job", [join_files, maps.choropleth])
+def test_the_geometry_of_each_input_is_staged_once_as_parquet(spark, text_file, output, monkeypatch, job):
+    frame, checkpointed = type(spark.range(0)), []
+    checkpoint, staged = frame.checkpoint, Path(shared_folder(spark).removeprefix("file:"))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpointed.extend(rows.columns) or checkpoint(rows))
+    before = set(staged.glob("stored-*"))
+    job(spark, text_file("windows.csv", WINDOWS), text_file("zones.csv", ZONES), str(output), "wkt", "polygons")
+    assert len(set(staged.glob("stored-*")) - before) == 2 and not {"rings", "rays"} & set(checkpointed)
+
+
+def test_mappers_feed_a_join_and_their_rejects_are_reported(spark, text_file, output):
+    windows, boxes = text_file("windows.csv", WINDOWS), text_file("boxes.csv", ["4,4,9,9, Ünter,b,,", "12,1,12,1", "1,2"])
+    pairs = join_mapped(spark, windows, wkt_payload_mapper, boxes, labelled_box_mapper, str(output))
+    assert_rows(pairs, [(2, 0, -90, 0, " Ünter,b"), (2, 1, -90, 1, None)])
+    assert_rows(spark.read.parquet(f"{output}/rejected/*").select("line_text"), [(WINDOWS[3],), ("1,2",)])
+    with pytest.raises(Exception, match="bad line 2 of boxes.csv"):
+        join_mapped(spark, windows, wkt_payload_mapper, replace(boxes, on_bad="fail"), labelled_box_mapper, str(output))
+
+
+@pytest.mark.parametrize("n_cells, n_points", [(1, 30), (7, 30), (12, 30), (4, 0)])
+def test_a_join_on_a_saved_grid_does_not_depend_on_the_grid(spark, output, n_cells, n_points):
+    positions, shapes = [(n % 6 - 3.0, n // 6 - 2.0) for n in range(n_points)], frames.Lattice(1).polygons(20)
+    assert places.save_on_grid(spark, frames.points(spark, positions), str(output), n_cells).count() == n_cells
+    pairs = places.join_on_grid(spark, frames.polygons(spark, shapes, "window"), str(output))
+    held = [(i, j) for i, shape in enumerate(shapes) for j, point in enumerate(positions) if geometry.holds(shape, point)]
+    assert_rows(pairs.select("window", "id"), held)
+
+
+def test_a_framed_map_records_its_extent(spark, text_file, output):
+    pixels = maps.framed_map(spark, text_file("points.csv", ["5,1", "5,3", "x"]), str(output), "points", size=(4, 2))
+    assert_rows(pixels.select("px", "py", "minx", "miny", "maxx", "maxy"), [(3, 0, 5, 1, 5, 3), (3, 1, 5, 1, 5, 3)])
+    assert read_png(output / "map.png") == ((4, 2), colours(pixels))
+
+
+def test_layers_keep_their_colours_and_their_order_in_both_forms(spark, text_file, output):
+    back = maps.Layer("zones", text_file("zones.csv", ZONES[:2]), "polygons", ChannelRamp("red"))
+    front = maps.Layer("points", text_file("points.csv", ["1,1"]), "points", ChannelRamp("blue", False, 1, 2, 3, 51))
+    pixels = colours(maps.layered_map(spark, [back, front], str(output), CANVAS))
+    assert (pixels[1, 8], pixels[2, 8]) == (argb(51, 1, 2, 255), argb(red=0))
+    assert read_png(output / "map.png") == ((20, 10), pixels)
+    root = ElementTree.fromstring("".join(part.read_text() for part in sorted((output / "fragments").glob("part-*"))))
+    assert [(one.get("stroke"), one.get("stroke-opacity")) for one in root] == [("#00ffff", "1"), ("#0102ff", "0.2")]
+
+
+def test_svg_can_be_left_in_fragments(spark, text_file, output):
+    maps.vector_map(spark, text_file("zones.csv", ZONES), str(output), canvas=CANVAS, single_file=False)
+    assert any((output / "fragments").glob("part-*")) and not (output / "map.svg").exists()
+
+
 def test_an_empty_join_is_no_error(spark, text_file, output):
     report = join_files(spark, text_file("windows.csv", WINDOWS[:2]), text_file("zones.csv", []), str(output))
     assert (report.n_windows, report.first_window, report.matches.count()) == (0, None, 0)
@@ -84,17 +144,17 @@ def test_a_folder_that_no_job_made_is_never_replaced(spark, text_file, output):
 
 
 def test_tiles_and_stitched_image_hold_the_same_pixels(spark, text_file, output):
-    maps.heat_tiles(spark, text_file("earlier.csv", ["0,0,20,10"]), str(output), canvas=CANVAS, tiles=(2, 2))
+    maps.heat_tiles(spark, text_file("earlier.csv", ["0,0,20,10"]), str(output), canvas=CANVAS, tiles=(4, 4))
     pixels = maps.heat_tiles(
         spark, text_file("boxes.csv", ["8,8,12,9", "1,2"]), str(output), canvas=CANVAS, tiles=(2, 2), stitch=True
     )
     assert read_png(output / "map-stitched.png") == ((20, 10), colours(pixels))
     from_tiles = {}
     for x, y in [(0, 0), (0, 1), (1, 0), (1, 1)]:
-        size, image = read_png(output / f"map-{x}-{y}.png")
+        size, image = read_png(output / "tiles" / "_png" / f"{x}-{y}.png")
         assert size == (10, 5) and (output / "tiles" / f"tile_x={x}" / f"tile_y={y}").exists() == (y == 0)
         from_tiles |= {(10 * x + px, 5 * y + py): value for (px, py), value in image.items()}
-    assert from_tiles == colours(pixels)
+    assert from_tiles == colours(pixels) and len(list(output.rglob("*.png"))) == 5
 
 
 def test_choropleth_lays_outlines_over_fills(spark, text_file, output):
@@ -144,7 +204,7 @@ def test_the_suite_names_the_failing_map_and_completes_when_run_again(spark, tex
     )
     assert [row[4:] for row in rows[1:]] == [(25, 36), (rows[0][4], 0), (25, 36), (25, 36), (25, 36), (0, None)]
     assert json.loads((output / "status.json").read_text())["status"] == "succeeded"
-    assert all(any((output / row[1]).glob("*.png")) for row in rows) and (output / "scatter_plot" / "map.svg").exists()
+    assert all(any((output / row[1]).rglob("*.png")) for row in rows) and (output / "scatter_plot" / "map.svg").exists()
     assert not any(output.rglob("_temporary"))
 
 

@@ -26,7 +26,7 @@ def nearest(position, targets, k: int) -> list[tuple[int, int, float]]:
 
 @pytest.mark.parametrize("k", [3, 30])
 def test_nearest_neighbours(spark, at_any_size, k):
-    queries, targets = scattered(1, 90), scattered(2, 150)
+    queries, targets = [*scattered(1, 90), (0.0, 0.0)], scattered(2, 150)
     found = nearest_neighbours(frames.points(spark, queries), frames.points(spark, targets, "other"), k, "id", "other")
     assert_rows(
         found, [(key, *match) for key, position in enumerate(queries) for match in nearest(position, targets, k)]
@@ -60,13 +60,16 @@ def test_components_of_chains_stars_and_loners(spark, at_any_size):
     assert {node: min(group) for group in groups for node in group} == geometry.components(nodes, links)
 
 
-def test_density_clusters(spark):
+def test_density_clusters(spark, at_any_size):
     draw = random.Random(6)
     loose = [(draw.uniform(-12, 12), draw.uniform(-12, 12)) for _ in range(700)]
     # Two crowds that are neighbours only through points which are not the outermost of their cells.
     west = [(49.01, 0.01), (49.69, 0.02), (49.02, 0.69), (49.6, 0.6)] * 3
     east = [(51.09, 1.39), (50.41, 1.38), (51.08, 0.71), (50.5, 0.8)] * 3
-    positions = loose + west + east + [(30.0, 30.0)] * 200 + [(31.0, 30.0), (32.0, 30.0)]
+    east += [(50.9 + n / 1000, 1.2) for n in range(50)]
+    remote = [(n * 1e17, 30.0) for n in range(1, 6)] + [(1e100, n / 3) for n in range(9)] + [(-1e19, 0.0)] * 5
+    remote += [(0.7 * 2**40 + n / 4, 0.0) for n in range(-9, 9)]
+    positions = loose + west + east + remote + [(30.0, 30.0)] * 200 + [(31.0, 30.0), (32.0, 30.0)]
     expected = clustering.density_clusters([(key, *position) for key, position in enumerate(positions)], 1, 5)
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     assert_rows(density_clusters(frames.points(spark, positions), "id", 1, 5), expected)

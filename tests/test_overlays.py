@@ -1,13 +1,20 @@
 import math
+import random
 from itertools import product
 
+import numpy as np
 import pytest
 
 from planara.functions.wkt import region_text
+from planara.kernels.arrays import Segments
+from planara.kernels.rings import trace
+from planara.operators.candidates import index_shapes
 from planara.operators.collections import duplicate_polygons
 from planara.operators.dissolve import dissolve, dissolve_clusters
 from planara.operators.overlay import clip_to_tiles, lengths_within, overlap_areas
+from planara.operators.topology import connected_shapes, linking_pairs
 from planara.operators.validity import audit_polygons, measure_polygons, repair_shapes
+from planara.plans.cells import join_own_boxes
 from planara.raster.polygonize import polygonize
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
@@ -163,3 +170,44 @@ def test_polygonize_joins_by_sides_but_not_by_corners(spark):
     regions = polygonize(frames.frame(spark, rows, "cx bigint, cy bigint, mark string"), "mark", 0.5)
     found = regions.selectExpr("cx", "cy", "mark", "n_squares", "n_sides", "transform(rings, ring -> size(ring))")
     assert_rows(found, [(-2, -2, "a", 7, 16, [7, 5]), (0, -3, "a", 1, 4, [5]), (1, -2, "b", 3, 8, [5])])
+
+
+def test_a_region_with_many_holes_is_traced_across_many_blocks(spark):
+    squares = spark.range(3 * 5001).selectExpr("id div 3 - 2000 AS cx", "id % 3 AS cy", "1 AS mark")
+    (region,) = polygonize(squares.where("cy != 1 OR cx % 2 = 0"), "mark", 1).collect()
+    shell, *holes = ([tuple(vertex) for vertex in one] for one in region.rings)
+    assert shell == ring((-2000, 0), (3001, 0), (3001, 3), (-2000, 3))
+    assert holes == [square(x, 1)[::-1] for x in range(-1999, 3000, 2)]
+
+
+def pile(n: int) -> list:
+    draw = random.Random(n)
+    return [[square(draw.randrange(512) / 64, draw.randrange(512) / 64, 16)] for _ in range(n)]
+
+
+def test_a_pile_is_dissolved_in_batches_whose_pairs_grow_with_its_size(spark, monkeypatch):
+    n_pairs = []
+
+    def counted(index, on):
+        n_pairs.append((pairs := join_own_boxes(index, on)).count())
+        return pairs
+
+    monkeypatch.setattr("planara.operators.dissolve.join_own_boxes", counted)
+    flat = [[ring((50, 0), (58 + n / 64, 0), (50, 0))] for n in range(40)]
+    (merged,) = dissolve(frames.polygons(spark, pile(400) + flat).selectExpr("*", "1 AS batch"), ["batch"]).collect()
+    covered = np.zeros((24 * 64, 24 * 64), bool)
+    for (((x, y), *_),) in pile(400):
+        covered[int(x * 64) :, int(y * 64) :][: 16 * 64, : 16 * 64] = True
+    assert (merged.n_pieces, merged.area) == (440, covered.sum() / 64**2) and sum(n_pairs) < 10 * 440
+
+
+def test_a_pile_is_linked_through_its_anchor(spark):
+    shapes = frames.polygons(spark, [*pile(400), [square(23, 12, 3)], [square(90, 0)]], "node")
+    assert linking_pairs(index_shapes(shapes)).count() < 2 * 400
+    assert_rows(connected_shapes(shapes, "node").drop("node").distinct(), [(0, 401), (401, 1)])
+
+
+def test_a_hole_without_a_shell_is_an_error():
+    clockwise = np.array([0, 1j, 1 + 1j, 1])
+    with pytest.raises(ArithmeticError, match="no shell"):
+        trace(Segments(np.zeros(4, int), clockwise, np.roll(clockwise, -1)), 1)

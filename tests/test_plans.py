@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from planara.geometry import Envelope
 from planara.jobs.places import points_in_window, store_by_place
+from planara.operators.aggregation import list_matches
 from planara.operators.joins import spatial_join
+from planara.plans.ordering import in_runs, with_previous
 from planara.plans.sizes import row_bytes
-from planara.plans.skew import lookup, top_per_group
+from planara.plans.skew import SALTS, lookup, salted_join, top_per_group
 from planara.plans.staging import shared_folder, stage
 from planara.queries import joins
-from planara.session import BROADCAST_BYTES
+from planara.session import BROADCAST_BYTES, broadcast_limit
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.frames import Lattice
@@ -111,3 +113,29 @@ def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_every_busy_key_is_split(spark, as_if_huge):
+    rows = spark.range(12_000 * 30).selectExpr("id", "id % 12000 AS key")
+    joined = salted_join(rows, spark.range(12_000).toDF("key"), ["key"])
+    assert joined.select("key", *SALTS).distinct().count() == 2 * 12_000
+
+
+@pytest.mark.parametrize("threshold, limit", [("256k", 256 << 10), ("10MB", 10 << 20), ("500", 500), ("-1", 0)])
+def test_the_sessions_broadcast_threshold_is_respected(spark, configure, threshold, limit):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": threshold})
+    assert broadcast_limit(spark) == limit
+
+
+def test_a_long_track_is_cut_into_runs_that_pass_on_their_last_row(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(2000).selectExpr("int(id >= 1900) AS key", "id AS time", "-id AS value")
+    assert max(n for _, n in rows_of(in_runs(rows, "key", ["time"]).groupBy("run").count())) < 500
+    expected = [(n, None if n in (0, 1900) else 1 - n) for n in range(2000)]
+    assert_rows(with_previous(rows, "key", ["time"], "value").select("time", "previous"), expected)
+
+
+def test_long_lists_of_sparse_ids_are_spelled_in_order(spark, as_if_huge):
+    pairs = spark.range(-100, 100).selectExpr("int(id = 7) AS window", "id * id * id * 1000003 AS object")
+    ids = [str(n**3 * 1000003) for n in range(-100, 100) if n != 7]
+    assert_rows(list_matches(pairs, ["window"], "object", 199), [(0, 199, ",".join(ids)), (1, 1, "343001029")])

@@ -9,6 +9,7 @@ from planara.raster.colours import ChannelRamp, colour, heat_ramp, overlay
 from planara.raster.drawing import draw, fill_polygons
 from planara.raster.filters import blur
 from planara.sinks.png import save_png
+from planara.sinks.svg import svg_elements
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows
 from tests.support.frames import Lattice
@@ -56,6 +57,26 @@ def test_shapes_far_larger_than_the_view_cost_no_more_than_its_pixels(spark):
     assert_rows(fill_polygons(wide, canvas, n="count(*)"), [(px, py, 1) for px in range(4) for py in range(2)])
 
 
+@pytest.mark.parametrize("far", [1e7, 1e9, 1e15, 1e200])
+def test_slanted_edges_keep_their_slope_however_far_they_reach(spark, far):
+    lines = [[(-100.0, 30.0), (far, far / 10)], [(-far / 7, far), (-90.0, 40.0)], [(-100.0, 30.0), (-99.0, 31.0)]]
+    ends, expected = [[Picture().pixel(*vertex) for vertex in line] for line in lines], Counter()
+    for a, b in ends:
+        n = max(abs(a[0] - b[0]), abs(a[1] - b[1]))
+        steps = {*range(min(n, 2000)), *range(max(n - 2000, 0), n + 1)}
+        expected.update(filter(Picture().shows, (tuple((a[i] * (n - k) + b[i] * k + n // 2) // n for i in (0, 1)) for k in steps)))
+    assert_rows(draw(frames.paths(spark, lines), Canvas()), as_rows(expected))
+    drawn = svg_elements(frames.paths(spark, lines), Canvas(), ChannelRamp("red")).select("id", "points")
+    assert_rows(drawn, [(key, "{},{} {},{}".format(*a, *b)) for key, (a, b) in enumerate(ends)])
+
+
+def test_a_wide_blur_is_shaded_exactly_and_too_wide_a_one_refused(spark):
+    pixels = frames.frame(spark, [(0, 0, 1000)], PIXELS("weight"))
+    assert_rows(colour(blur(pixels, Canvas(2, 1), radius=14), heat_ramp).select("px", "shade"), [(0, 255), (1, 238)])
+    with pytest.raises(ValueError, match="do not fit"):
+        blur(pixels, Canvas(2, 1), radius=18)
+
+
 def test_a_view_without_extent_has_one_pixel_in_use(spark):
     assert_rows(draw(frames.points(spark, [(1.0, 2.0), (1.0, 2.5)]), Canvas(9, 5, Envelope(1, 2, 1, 2))), [(8, 0, 1)])
 

@@ -1,5 +1,6 @@
 """Streams must end up with the same tables, however their input is batched, repeated or interrupted."""
 
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from planara.files import Files
 from planara.geometry import Envelope
 from planara.raster.canvas import Canvas
+from planara.sinks.incremental import DailyLog
 from planara.sources import swaths
 from planara.sources.probes import PROBE_SCHEMA
 from planara.streaming.aggregates import count_districts_hourly, keep_heat_tiles, keep_newest_temperature
-from planara.streaming.feeds import Feed
+from planara.streaming.feeds import Feed, FirstDeliveries
 from planara.streaming.ingest import ingest_wkt_stream
 from planara.streaming.transitions import track_zone_transitions
 from tests.support import frames, geometry
@@ -39,7 +41,9 @@ class Landing:
         self.feed = Feed(str(self.folder), files_per_batch=1)
 
     def deliver(self, rows, schema: str = PROBE_SCHEMA) -> None:
-        pq.write_table(frames.table(rows, schema), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        number = len(list(self.folder.iterdir()))
+        pq.write_table(frames.table(rows, schema), path := self.folder / f"{number}.parquet")
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
 
 
 @pytest.fixture
@@ -156,3 +160,26 @@ def test_text_files_are_ingested_as_they_land(spark, landing):
     assert_rows(spark.read.parquet(f"{landing.output}/polygons").select("line_id", "payload"), [(1, -70)])
     rejected = spark.read.parquet(f"{landing.output}/rejected").select("line_id", "reason")
     assert_rows(rejected, [(0, "header"), (2, "blank"), (3, "geometry")])
+
+
+def test_a_batch_opens_no_more_files_as_history_grows(spark, landing, monkeypatch):
+    opened, read = [], DailyLog.read
+
+    def counted(log, days):
+        opened.append(len((rows := read(log, days)).inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DailyLog, "read", counted)
+    deliveries = FirstDeliveries(spark, landing.output)
+    for batch in range(20):
+        rows = [(day, at(day + 1)) for day in {batch, max(batch - 2, 0)}]
+        admitted = deliveries.admit(frames.frame(spark, rows, "point_id bigint, arrived_at timestamp_ntz"), batch)
+        assert_rows(admitted, [(batch,)])
+    assert opened[-1] == opened[4] > 0
+
+    opened.clear()
+    for batch in range(5):
+        landing.deliver([probe(2 * batch, at(batch + 3, 1), 1.0), probe(2 * batch + 1, at(batch + 2, 2), 9.0)])
+    zones = frames.polygons(spark, [geometry.rectangle(0, 0, 2, 2)], "line_id")
+    assert track_zone_transitions(spark, landing.feed, zones, landing.output).count() == 9
+    assert opened[-1] == opened[2] > 0

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from planara.files import Files
-from planara.jobs.warehouse import EDIT_SCHEMA, merge_edits, refresh_counts
+from planara.jobs.warehouse import EDIT_SCHEMA, count_table, merge_edits, quarantine_table, refresh_counts, shape_table
 from planara.sinks.incremental import MergedTable
 from tests.support import frames
 from tests.support.comparing import assert_rows
@@ -47,7 +47,7 @@ def test_batches_and_their_order_do_not_matter(spark, shapes, tmp_path, batches)
     for edits in batches:
         merged = merge_edits(spark, shapes, frames.frame(spark, edits, EDIT_SCHEMA), str(tmp_path))
     assert_rows(merged, MERGED)
-    rejected = MergedTable.open(spark, f"{tmp_path}/rejected_edits").read().select("edit_id", "reason")
+    rejected = quarantine_table(spark, str(tmp_path)).read().select("edit_id", "reason")
     assert_rows(rejected, [(103, "geometry"), (104, "no_shape"), (107, "no_time"), (108, "unknown_kind")])
 
 
@@ -60,10 +60,28 @@ def test_a_merge_that_stops_before_publishing_changes_nothing(spark, shapes, tmp
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Files, "publish", power_cut)
         merge_edits(spark, shapes, edits, str(tmp_path))
-    assert_rows(MergedTable.open(spark, f"{tmp_path}/shapes").read().select(shapes.columns), SHAPES)
+    assert_rows(shape_table(spark, str(tmp_path)).read().select(shapes.columns), SHAPES)
     assert_rows(merge_edits(spark, shapes, edits, str(tmp_path)), MERGED)
 
 
+def test_few_edits_write_few_rows_and_shuffle_no_stored_shape(spark, tmp_path, capsys):
+    stored = spark.range(10_000).selectExpr("id AS shape_id", f"'{SMALL}' AS wkt", "1 AS payload")
+    edits = frames.frame(spark, [(n, n * 7, LATE, "upsert", LARGE, 2) for n in range(50)], EDIT_SCHEMA)
+    merged = merge_edits(spark, stored, edits, str(tmp_path))
+    assert [spark.read.parquet(str(one)).count() for one in sorted(tmp_path.glob("shapes/version-*"))] == [10_000, 50]
+    merged.explain()
+    above_base = capsys.readouterr().out.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_base and "Exchange" not in above_base
+    assert_rows(merged.groupBy("payload").count(), [(1, 9950), (2, 50)])
+
+
+def test_a_delete_that_was_folded_into_the_base_still_outranks_a_late_upsert(spark, shapes, tmp_path):
+    for edits in (EDITS[:3], [], EDITS[5:6]):
+        merged = merge_edits(spark, shapes, frames.frame(spark, edits, EDIT_SCHEMA), str(tmp_path))
+    assert not any("version-0000000000" in path for path in merged.inputFiles())
+    assert merged.where("shape_id = 1").isEmpty()
+
+
 def test_an_update_rewrites_only_the_parts_it_affects(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "key int, n bigint", part="key div 10")
     for version, rows in ((0, [(1, 1), (11, 1)]), (1, [(11, 5), (-25, 1)]), (1, [(11, 5), (-25, 1)])):
@@ -87,5 +105,5 @@ def test_refreshed_counts_equal_a_recount(spark, shapes, tmp_path):
 
     assert_rows(refresh(EDITS[:5]), [(1, 3, None), (6, None, 3)])
     assert_rows(refresh(EDITS), [(2, 3, 4)])
-    stored = MergedTable.open(spark, f"{tmp_path}/counts").read().where("n_points IS NOT NULL")
+    stored = count_table(spark, str(tmp_path)).read().where("n_points IS NOT NULL")
     assert_rows(stored.select("shape_id", "n_points"), [(2, 4), (4, 4), (5, 3), (6, 3)])
