@@ -48,17 +48,18 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(rows, starts - origin, ends - origin, (np.array(hashes) & N_FEATURES - 1).astype(np.int32))
 
 
-def originals(rows: np.ndarray, words: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
+def originals(tokens: Tokens, is_marked: np.ndarray, seen: set[int]) -> np.ndarray:
     """Which texts are not copies of an earlier one with the same label, judged by their smallest hashes of word pairs.
 
-    Without this, every word of a much-copied text would seem to go with its label.
+    Without this, every word of a much-copied text would seem to go with its label. ``seen`` remembers earlier calls.
     """
+    rows, words = tokens.row, tokens.features[0]
     pairs = mix(words[:-1].astype(np.uint64) * N_FEATURES + words[1:].astype(np.uint64))
-    seen, is_original = set(), np.ones(len(is_marked), bool)
+    is_original = np.ones(len(is_marked), bool)
     for row, (start, end) in enumerate(pairwise(np.searchsorted(rows, np.arange(len(is_marked) + 1)))):
         ordered = np.sort(pairs[start : max(start, end - 1)])
         smallest = ordered[run_starts(ordered)][: _MARKS_PER_TEXT + 1].tolist()
-        marks = {(is_marked[row], *smallest[:at], *smallest[at + 1 :]) for at in range(_MARKS_PER_TEXT + 1)}
+        marks = {hash((is_marked[row], *smallest[:at], *smallest[at + 1 :])) for at in range(_MARKS_PER_TEXT + 1)}
         is_original[row] = len(smallest) <= _MARKS_PER_TEXT or seen.isdisjoint(marks)
         seen |= marks
     return is_original
@@ -69,13 +70,11 @@ def has_cue(features: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
 
     A word counts once for each word that it follows, so that repeating a phrase adds no evidence.
     """
-    contexts = (np.roll(features[0], 1).astype(np.int64) * N_FEATURES + features[0]) * 2 + is_marked
-    counted = np.argsort(contexts)
-    counted = counted[run_starts(contexts[counted])]
-    marked, other = (
-        np.bincount(features[:, counted[is_marked[counted] == label]].ravel(), minlength=N_FEATURES)
-        for label in (True, False)
-    )
+    counted = _first_of_each((np.roll(features[0], 1).astype(np.int64) * N_FEATURES + features[0]) * 2 + is_marked)
+    marked, other = np.zeros((2, N_FEATURES), np.int32)
+    for of_tokens in features:
+        np.add.at(marked, of_tokens[counted & is_marked], np.int32(1))
+        np.add.at(other, of_tokens[counted & ~is_marked], np.int32(1))
     is_cue = np.zeros(N_FEATURES, bool)
     if marked.any() and other.any():
         share, tested = marked.sum() / (marked + other).sum(), np.flatnonzero(marked + other >= _LEAST_TESTED)
@@ -84,4 +83,12 @@ def has_cue(features: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
         evidence = (counts * np.log(counts.clip(1) / expected)).sum(axis=0)
         is_lopsided = counts[0] * (1 - share) >= _CUE_RATIO * counts[1] * share
         is_cue[tested] = is_lopsided & (evidence > np.log1p(len(tested)))
-    return is_cue[features].any(axis=0)
+    return np.any([is_cue[of_tokens] for of_tokens in features], axis=0)
+
+
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    """Marks one item for each distinct value. The values are sorted in place, to save a copy."""
+    order, is_first = np.argsort(values), np.zeros(len(values), bool)
+    values.sort()
+    is_first[order] = run_starts(values)
+    return is_first

@@ -25,6 +25,7 @@ THRESHOLD = 0.5
 _RESULT_TYPE = "struct<score: double, toxic_spans: array<struct<start: bigint, end: bigint>>>"
 # The field is trained on chains of this many tokens: all that hold a cue, and up to about this many of the others.
 _CHAIN_TOKENS, _PLAIN_CHAINS = 12, 15_000
+_TRAINING_SLICE_BYTES = 1 << 18
 # The share of toxic tokens is taken of the tokens plus this many, so that one word does not decide a short text.
 _PADDING_TOKENS = 50
 # Before any evidence, a text is harmless, and the share of its tokens that are toxic counts against it.
@@ -60,7 +61,7 @@ def learn_toxicity(
     field = _fit_field(texts, is_toxic)
     if field is None:
         return ToxicityModel(ChainModel(np.zeros(N_FEATURES, np.float32), -np.inf, 0.0), np.array(_ASSUMED_CURVE))
-    evidence = np.concatenate([_tag(texts[part], field)[2] for part in text_slices(texts)])
+    evidence = np.concatenate([_tag(texts[part], field)[2] for part in text_slices(texts, _TRAINING_SLICE_BYTES)])
     curve = fit_logistic(evidence, is_toxic, np.ones(len(texts)), np.array(_ASSUMED_CURVE), _CURVE_PULL)
     return ToxicityModel(field, curve)
 
@@ -99,14 +100,13 @@ def _tag(texts: pa.Array, field: ChainModel) -> tuple[Tokens, np.ndarray, np.nda
 
 
 def _fit_field(texts: pa.Array, is_toxic: np.ndarray) -> ChainModel | None:
-    rows, features = [], []
-    for part in text_slices(texts):
+    rows, features, seen = [], [], set()
+    for part in text_slices(texts, _TRAINING_SLICE_BYTES):
         tokens = tokenize(texts[part])
-        rows.append(tokens.row + part.start)
-        features.append(tokens.features)
+        is_original = originals(tokens, is_toxic[part], seen)[tokens.row]
+        rows.append(tokens.row[is_original] + part.start)
+        features.append(tokens.features[:, is_original])
     rows, features = np.concatenate(rows), np.concatenate(features, axis=1)
-    is_original = originals(rows, features[0], is_toxic)[rows]
-    rows, features = rows[is_original], features[:, is_original]
     is_cue = has_cue(features, is_toxic[rows])
     if not is_cue.any():
         return None
