@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.literals import Sql
+from planara.plans.frames import let
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,13 +46,6 @@ def restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     return rows.select(*given, *added)
 
 
-def let(result: Sql, **values: Sql) -> Sql:
-    """An expression over named values, each computed once per row and free to use the earlier ones."""
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
-
-
 def running(items: Sql, start: Sql, step: Sql) -> Sql:
     """The start and every partial result of folding an array; ``step`` combines ``so_far`` with ``item``.
 

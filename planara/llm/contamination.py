@@ -14,8 +14,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql, double, each_of, string
-from planara.llm.columns import digest, let, quoted, restore, running, set_aside, text_of
-from planara.plans.frames import bind, named
+from planara.llm.columns import digest, quoted, restore, running, set_aside, text_of
+from planara.plans.frames import bind, let, named
 from planara.plans.skew import lookup
 from planara.plans.staging import rereadable, store
 

@@ -8,7 +8,7 @@ take linear time and no stack on very long runs.
 from typing import NamedTuple
 
 from planara.functions.literals import Sql, string
-from planara.llm.columns import let
+from planara.plans.frames import let
 
 
 class Kind(NamedTuple):
@@ -96,7 +96,7 @@ KINDS = (
         "card",
         r"[0-9](?:[\x20-]?[0-9]){13,}+",
         hint="[0-9]",
-        usual_layout=r"^(\d{4}([ -]?)(\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5})|\d{16}(?: \d{16})++)$",
+        usual_layout=r"^\d{4}([ -]?)(\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$",
         valid=_IS_CARD,
         # The leading digits of the large card networks, in numbers of a card's length.
         listed=r"^(3[47]|4\d|5[1-5]|6[025])([ -]?\d){13,14}$",
@@ -114,11 +114,20 @@ KINDS = (
         cues="call|fax|mobile|phone|tel",
         certain=True,
     ),
+    # The next two also find what the patterns above miss by running on into a neighbouring number.
+    Kind(
+        "account",
+        r"(?<!\d)\d{9,19}(?!\d)",
+        hint="[0-9]",
+        usual_layout=r"^\d{16}$",
+        cues="account|card|iban|konto|passport",
+        counter_cues=_CATALOGUE_WORDS,
+    ),
     Kind(
         "local_phone",
-        r"(?<![0-9+][ .-]?)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)",
+        r"(?<!\d)(?:\+1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)",
         hint="[0-9]",
-        usual_layout=r"^(\(\d{3}\) ?|\d{3}-)\d{3}-",
+        usual_layout=r"(\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}$",
         # Toll-free numbers belong to businesses.
         harmless=r"^\(?8(00|33|44|55|66|77|88)",
         cues="call|fax|mobile|phone|tel",

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.literals import Sql, double, string
-from planara.llm.columns import attach, let, text_of
+from planara.llm.columns import attach, text_of
 from planara.llm.licence_templates import MENTIONS, NOTICES, Template
+from planara.plans.frames import let
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII. A-Z is folded, and all else becomes a space.
 _ASCII = "".join(map(chr, range(128)))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.literals import Sql, doubles, string
-from planara.llm.columns import attach, let, quoted, running, text_of
+from planara.llm.columns import attach, quoted, running, text_of
 from planara.llm.labelers import ASSUMED_ACCURACY, KINDS, Kind
 from planara.llm.logistic import fit_logistic, logit, sigmoid
+from planara.plans.frames import let
 
 _CONTEXT_CHARS = 40
 # Properties of a span that no labeler votes on, from which the classifier may learn too.
@@ -70,7 +71,8 @@ def find_personal_data(docs: DataFrame, models: Mapping[Kind, SpanModel], text:
 
     A span has ``start`` and exclusive ``end`` in code points, its ``kind`` and that kind's ``order``, the classifier's
     ``score``, and whether it ``is_certain`` by its kind's validity rule. Certain spans are always reported, others if
-    their score is above one half. Spans of different kinds may overlap. A null or empty text has an empty list.
+    their score is above one half and they reach beyond the span before them. Spans of different kinds may overlap.
+    A null or empty text has an empty list.
     """
     return attach(docs, F.expr(f"named_struct('spans', {_spans(text, models)})"))
 
@@ -106,7 +108,10 @@ def _spans(text: str, models: Mapping[Kind, SpanModel]) -> Sql:
             'is_certain', {"is_valid" if kind.certain else "false"})"""
         for number, (kind, model) in enumerate(models.items())
     }
-    return f"sort_array(filter({_candidates(text, spans)}, span -> span.is_certain OR span.score > 0.5))"
+    return let(
+        "filter(accepted, (span, at) -> span.is_certain OR span.end > coalesce(get(accepted, at - 1).end, 0))",
+        accepted=f"sort_array(filter({_candidates(text, spans)}, span -> span.is_certain OR span.score > 0.5))",
+    )
 
 
 def _candidates(text: str, results: Mapping[Kind, Sql]) -> Sql:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from planara.functions.literals import double
 from planara.kernels.arrays import pack, structs
 from planara.llm.batches import code_points, dense, fold, over_texts, split_words
-from planara.llm.columns import attach, digest, let, quoted, restore, set_aside
-from planara.plans.frames import named
+from planara.llm.columns import attach, digest, quoted, restore, set_aside
+from planara.plans.frames import let, named
 from planara.plans.skew import lookup
 from planara.plans.staging import rereadable, store
 

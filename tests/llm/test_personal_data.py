@@ -35,6 +35,8 @@ def test_labelers_add_spans_and_leave_lookalikes(spark):
         "😀 my card number is 4111-1111-1111-1112 😀": "😀 my card number is [CARD] 😀",
         "call (212) 555-0100 or +44 20 7946 0000": "call [LOCAL_PHONE] or [PHONE]",
         'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
+        "+1 (212) 555-0100 110.111.2.3 4111111111111111": "[LOCAL_PHONE] [IP] [ACCOUNT]",
+        "+1 (212) 555-0100": "[PHONE]",
         "SSN: 123-45-6789": "SSN: [NATIONAL_ID]",
         "ask Mary Example or Dr. Zork Blat at 12 Invented Street": "ask [NAME] or Dr. [NAME] at [ADDRESS]",
         "x@10.1.2.3 and +1.22.33.44.5555": "[EMAIL] and [PHONE]",
