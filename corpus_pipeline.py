@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic, duplicate and contaminated documents, redact, and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last return
-the columns they were given, whatever these are called. Null and empty texts pass every filter and encode to no pieces,
-texts of any length are read whole, and an empty table stays empty.
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
+return the columns they were given, whatever these are called. Null and empty texts pass every filter and encode to no
+pieces, texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
