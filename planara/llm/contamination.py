@@ -100,8 +100,9 @@ def within_radius(probes: DataFrame, items: DataFrame, radius: int, broadcast_by
     entries = entries.selectExpr(*items.columns, "block", "(shiftright(item_print, low) & mask) ^ flip AS bits")
     keyed = probes.selectExpr("*", each_of(layout, "block", "low", "mask"))
     keyed = keyed.selectExpr(*probes.columns, "block", "shiftright(fingerprint, low) & mask AS bits")
-    finds = (f"WHEN bit_count(shiftright(fingerprint ^ item_print, {low}) & {mask}) < 2 THEN {n}" for n, low, mask in layout)
-    condition = f"bit_count(fingerprint ^ item_print) <= {radius} AND block = CASE {' '.join(finds)} END"
+    differing = "fingerprint ^ item_print"
+    finds = (f"WHEN bit_count(shiftright({differing}, {low}) & {mask}) < 2 THEN {n}" for n, low, mask in layout)
+    condition = f"bit_count({differing}) <= {radius} AND block = CASE {' '.join(finds)} END"
     pairs = lookup(rereadable(keyed), entries, ["size", "block", "bits"], "inner", condition, broadcast_bytes)
     return pairs.drop("block", "bits")
 
@@ -142,7 +143,8 @@ def _stretches(rows: DataFrame, weights: DataFrame, sizes: list[tuple[int, int]]
     """
     longest, fewest_hits = max(size for size, _ in sizes), min(fewest for _, fewest in sizes)
     shingles = rows.selectExpr("row_key", f"posexplode({_shingles('body', leak)}) AS (at, shingle)")
-    relative = "transform(found, hit -> struct(hit.at - found[0].at AS at, hit.shingle AS shingle, hit.weight AS weight))"
+    shifted = "struct(hit.at - found[0].at AS at, hit.shingle AS shingle, hit.weight AS weight)"
+    relative = f"transform(found, hit -> {shifted})"
     return (
         lookup(rereadable(shingles), weights, ["shingle"], most_bytes=leak.broadcast_bytes)
         .selectExpr("*", f"explode(array(at div {longest}, at div {longest} - 1)) AS stretch")

@@ -60,7 +60,7 @@ NOTICES = (
         "documentation files",
         ("hereby granted", "free of charge", "any person obtaining a copy"),
     ),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")),
+    Template("mpl-2.0", "subject to the terms of the Mozilla Public License v. 2.0", ("Mozilla Public License", "2.0")),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",

@@ -14,7 +14,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def merges(word: str, ranks: Ranks) -> Iterator[tuple[int, int, int]]:
-    """The rank, start and end of each merge in turn: always the neighbours of lowest rank, and of those the leftmost."""
+    """The rank, start and end of each merge in turn: the neighbours of lowest rank, and of those the leftmost."""
     rank_of, length = ranks.get, len(word)
     end_of, start_before = list(range(1, length + 1)), list(range(-1, length))
     heap = [(rank, at, at + 1, at + 2) for at, rank in enumerate(map(rank_of, pairwise(word))) if rank is not None]

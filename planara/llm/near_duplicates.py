@@ -3,8 +3,8 @@
 1. Each text becomes the k smallest hashes of its shingles. Texts with equal shingle sets become one node.
 2. Inverted lists of these values show which nodes overlap. Resembling nodes share so many values that each needs only
    the lists of its rarest ones, which keeps boilerplate out. Lists that begin with the same node form a neighbourhood.
-3. Neighbourhoods are cut into tiles of bounded size. Within a tile the union-sketch estimate picks clusters of suspects,
-   and only then are their texts fetched and compared exactly.
+3. Neighbourhoods are cut into tiles of bounded size. Within a tile the union-sketch estimate picks clusters of
+   suspects, and only then are their texts fetched and compared exactly.
 4. Tiles report one link per node, never pairs, and connected components join the tiles.
 
 Every tile of a large neighbourhood holds its most typical node. The nodes that reach it need no comparison with each

@@ -45,7 +45,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is kept: not if it is short, mostly repeats itself, or is mostly its source's boilerplate."""
+    """Whether each document is kept: not if it is short, mostly repeats itself, or is mostly boilerplate."""
     failed = f"n_words < {LEAST_WORDS} OR 2 * n_repeat_words > n_words"
     return remove_frequent_lines(measure_texts(table(spark, folder))).selectExpr(
         "doc_id",

@@ -24,7 +24,7 @@ class Resemblance:
     """Two texts resemble each other if they share at least ``percent`` of all the shingles they have between them.
 
     A shingle is ``shingle_words`` consecutive words with A-Z in lower case, or all words of a shorter text. A sketch is
-    the ``sketch_size`` smallest hashes of them, and misjudges a pair at the threshold with a chance under ``miss_rate``.
+    the ``sketch_size`` smallest hashes of them, and misses a pair at the threshold with a chance under ``miss_rate``.
     """
 
     percent: int = 75

@@ -1,8 +1,8 @@
 """Toxicity scores and offending spans from a linear-chain conditional random field.
 
 Labels are given for whole documents. A token of a toxic document is labelled toxic if its word or stem goes with toxic
-documents; all other tokens are labelled harmless, and the field is trained on these tags. Its forward-backward marginals
-add up to the expected number of toxic tokens in a text, which a logistic curve turns into the document's score.
+documents; all other tokens are labelled harmless, and the field is trained on these tags. Its forward-backward
+marginals add up to the expected number of toxic tokens in a text, which a logistic curve turns into its score.
 """
 
 from dataclasses import dataclass

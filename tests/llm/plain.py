@@ -43,7 +43,8 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 def mentions(text: str | None) -> tuple[int, list[tuple[int, str]]]:
     split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    phrases = {tuple(phrase.split()): label for phrase, label in labels.items()}
     found = [(at, phrases[one]) for width in (2, 3) for at, one in enumerate(windows(split, width)) if one in phrases]
     return len(split), sorted(found)
 

@@ -42,13 +42,16 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
         radius,
         1 << 20,
     )
-    near = [(n, m) for n, probe in enumerate(probes) for m, one in enumerate(prints) if (probe ^ one).bit_count() <= radius]
+    near = [
+        (n, m) for n, probe in enumerate(probes) for m, one in enumerate(prints) if (probe ^ one).bit_count() <= radius
+    ]
     assert sorted(pairs.select("probe", "item").collect()) == near
 
 
 def test_rows_go_by_their_own_text_whatever_their_id(spark):
     leaked, clean = hidden(ITEMS[2], 1), prose(99, 50)
-    docs = frame(spark, [(None, leaked), (1, leaked), (1, leaked), (1, clean), (None, clean)], "doc_id int, text string")
+    rows = [(None, leaked), (1, leaked), (1, leaked), (1, clean), (None, clean)]
+    docs = frame(spark, rows, "doc_id int, text string")
     twice = benchmark(spark).union(benchmark(spark)).union(frame(spark, [(None, ITEMS[2])], "a bigint, b string"))
     assert [row.text for row in drop_contaminated(docs, twice).collect()] == [clean, clean]
 

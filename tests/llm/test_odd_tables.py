@@ -50,7 +50,8 @@ def test_an_operator_takes_an_empty_table(spark, name):
 def test_a_stage_keeps_odd_but_clean_rows(spark, folder, name, stage):
     docs = odd_documents(spark)
     result = stage(spark, docs, folder)
-    assert Counter(row[:5] for row in result.collect()) == Counter(set(odd_rows()) if name == "near_dedup" else odd_rows())
+    expected = set(odd_rows()) if name == "near_dedup" else odd_rows()
+    assert Counter(row[:5] for row in result.collect()) == Counter(expected)
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
 
 

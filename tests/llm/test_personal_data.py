@@ -49,9 +49,11 @@ def test_labelers_add_spans_and_leave_lookalikes(spark):
 def test_reliabilities_are_recovered_from_votes_alone():
     draw, accuracy = np.random.default_rng(1), np.array([0.6, 0.93, 0.7, 0.8, 0.88])
     truth = np.where(draw.random(40_000) < 0.4, 1, -1)
-    votes = truth[:, None] * np.where(draw.random((len(truth), 5)) < accuracy, 1, -1) * (draw.random((len(truth), 5)) < 0.7)
+    is_right, is_cast = draw.random((len(truth), 5)) < accuracy, draw.random((len(truth), 5)) < 0.7
+    votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     shapes = draw.random((len(truth), 3)) < 0.5
     features = np.column_stack([np.ones(len(truth)), votes, shapes])
     model = fit_span_model(*np.unique(features, axis=0, return_counts=True))
     assert list(model.accuracy.values()) == pytest.approx(accuracy, abs=0.02)
-    assert np.mean(np.sign(features @ model.weights) == truth) > np.mean(np.sign(votes.sum(axis=1) - 0.5) == truth) + 0.02
+    by_majority = np.sign(votes.sum(axis=1) - 0.5)
+    assert np.mean(np.sign(features @ model.weights) == truth) > np.mean(by_majority == truth) + 0.02

@@ -54,7 +54,8 @@ def test_document_languages(run, read, texts):
     rows = run(queries.document_languages, "held_out boolean, lang_pred string, score double")
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     known = read("documents", "lang")
-    right = [row.lang_pred == known[row.doc_id] for row in rows if row.held_out and known[row.doc_id] and texts[row.doc_id]]
+    judged = [row for row in rows if row.held_out and known[row.doc_id] and texts[row.doc_id]]
+    right = [row.lang_pred == known[row.doc_id] for row in judged]
     assert sum(right) >= 0.98 * len(right)
 
 
@@ -107,7 +108,8 @@ def test_toxicity_scores(run, read):
 
 
 def test_shard_assignment(run, texts):
-    rows = run(queries.shard_assignment, "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int")
+    columns = "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
+    rows = run(queries.shard_assignment, columns)
     for row in rows:
         data = (texts[row.doc_id] or "").encode()
         assert (*row[1:4], row.grown_shard) == (len(data) + 1, zlib.crc32(data), "bytes", None)
