@@ -11,4 +11,5 @@ def cuts_of(value: Sql, n_parts: int) -> Sql:
 def interval(cuts: Sql, value: Sql, n_parts: int) -> Sql:
     """The part that a value falls in, which is the number of cuts up to it, by binary search."""
     steps = ", ".join(str(1 << bit) for bit in reversed(range(n_parts.bit_length())))
-    return f"aggregate(array({steps}), 0, (_at, _step) -> IF(get({cuts}, _at + _step - 1) <= {value}, _at + _step, _at))"
+    advanced = f"IF(get({cuts}, _at + _step - 1) <= {value}, _at + _step, _at)"
+    return f"aggregate(array({steps}), 0, (_at, _step) -> {advanced})"

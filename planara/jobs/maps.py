@@ -77,13 +77,14 @@ def framed_map(
     view: Envelope | None = None,
     ramp: ChannelRamp = SCATTER_RAMP,
 ) -> DataFrame:
-    """Draw a scatter plot of any collection over its own extent, unless a view is given. The pixels name the view used."""
+    """Draw a scatter plot of any collection, over its own extent if no view is given. The pixels name the view."""
     with reporting_loader(spark, output) as load:
         loaded = _identified(load(shapes, layout))
         if view is None:
             loaded, view = _with_extent(loaded if isinstance(shapes, DataFrame) else rereadable(loaded))
         canvas = Canvas(*size, view)
-        return save_image(colour(draw(loaded, canvas), ramp).selectExpr("*", *Box.fixed(view).columns()), canvas, output)
+        pixels = colour(draw(loaded, canvas), ramp).selectExpr("*", *Box.fixed(view).columns())
+        return save_image(pixels, canvas, output)
 
 
 class Layer(NamedTuple):

@@ -45,7 +45,8 @@ def _whole_shapes(table: DataFrame, rejected: str) -> DataFrame:
     write_table(checked.where("status != 'ok'").select("shape_id", "status"), rejected)
     pieces, names = checked.where("status = 'ok'"), ["shape_id", "shape_payload"]
     merged = dissolve(pieces.where("geom_type != 'POLYGON'"), names).where("size(polygons) > 0")
-    merged = merged.selectExpr(*names, "flatten(polygons) AS rings", *Box.around("flatten(flatten(polygons))").columns())
+    box = Box.around("flatten(flatten(polygons))")
+    merged = merged.selectExpr(*names, "flatten(polygons) AS rings", *box.columns())
     return stage(keep(pieces.where("geom_type = 'POLYGON'"), *names).unionByName(merged))
 
 
@@ -55,4 +56,5 @@ def _remainders(shapes: DataFrame, windows: ShapeIndex) -> DataFrame:
     frame = Box(f"minx - {margin}", f"miny - {margin}", f"maxx + {margin}", f"maxy + {margin}")
     clipped = intersections(windows, index_in_place(shapes.selectExpr("shape_id", *frame.columns())))
     covers = dissolve(clipped, ["shape_id"]).selectExpr("shape_id", "flatten(polygons) AS cover")
-    return difference(shapes.select("shape_id", "shape_payload", "rings").join(covers, "shape_id", "left"), "rings", "cover")
+    covered = shapes.select("shape_id", "shape_payload", "rings").join(covers, "shape_id", "left")
+    return difference(covered, "rings", "cover")

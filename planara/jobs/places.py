@@ -73,7 +73,7 @@ def save_on_grid(spark: SparkSession, points: DataFrame, output: str, n_cells: i
 
 
 def join_on_grid(spark: SparkSession, windows: DataFrame, saved: str) -> DataFrame:
-    """Each window with the points it holds, from the folder of :func:`save_on_grid`, and each point's cell and its bounds.
+    """Each window with the points it holds, from the folder of :func:`save_on_grid`, and the cell of each point.
 
     The windows are assigned to the saved cells and meet the points within these. Cells without windows are not read,
     and as a point lies in one cell, no pair is found twice.

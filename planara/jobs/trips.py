@@ -23,10 +23,11 @@ def split_trips(probes: DataFrame, gap_seconds: float = 1800) -> DataFrame:
     A longer pause than the gap starts a new trip, and a lone probe is none. Tracks are cut into runs of bounded size,
     which are condensed side by side; only these legs are then put together per device.
     """
-    usable = once(located(probes).where("device_id IS NOT NULL AND observed_at IS NOT NULL"), "device_id", "observed_at")
+    timed = located(probes).where("device_id IS NOT NULL AND observed_at IS NOT NULL")
+    usable = once(timed, "device_id", "observed_at")
     probe = "struct(observed_at, point_id, x, y)"
     legs = in_runs(usable, "device_id", ["observed_at", "point_id"])
-    legs = legs.selectExpr("device_id", "run", f"{probe} AS first", f"{probe} AS last", "1L AS n_probes", "0D AS length")
+    legs = legs.select("device_id", "run", *named(first=probe, last=probe, n_probes="1L", length="0D"))
     trips = _joined(_joined(legs, ["device_id", "run"], gap_seconds), ["device_id"], gap_seconds)
     seconds = f"timestampdiff(MICROSECOND, first.observed_at, last.observed_at) / {_MICROSECONDS} AS seconds"
     return trips.where("n_probes > 1").selectExpr("*", seconds)
@@ -35,13 +36,15 @@ def split_trips(probes: DataFrame, gap_seconds: float = 1800) -> DataFrame:
 def save_trip_flows(
     spark: SparkSession, probes: DataFrame, zones: Input, output: str, gap_seconds: float = 1800
 ) -> DataFrame:
-    """Write the table ``flows``: the trips from each zone to each zone, their devices, mean duration and mean length."""
+    """Write the table ``flows``: the trips from each zone to each zone, their devices, mean duration and length."""
     with reporting_loader(spark, output) as load:
         zones = with_fingerprint(keep(load(zones, "polygons"), "line_id AS zone_id"))
         copies = measure(zones.select("fingerprint", "zone_id"))
     trip = ["trip", "device_id", "seconds", "length"]
     ends = split_trips(probes, gap_seconds).selectExpr(
-        "first.point_id AS trip", *trip[1:], "stack(2, true, first.x, first.y, false, last.x, last.y) AS (is_first, x, y)"
+        "first.point_id AS trip",
+        *trip[1:],
+        "stack(2, true, first.x, first.y, false, last.x, last.y) AS (is_first, x, y)",
     )
     distinct_zones = keep(zones, "fingerprint").dropDuplicates(["fingerprint"])
     flows = (

@@ -15,7 +15,8 @@ def join_chains(pieces: pa.Table, own: Sequence[str], ahead: Sequence[str], item
     """
     numbers = np.arange(len(pieces))
     links = pieces.select([owner, *ahead]).append_column("piece", [numbers])
-    links = links.join(pieces.select([owner, *own]).append_column("next", [numbers]), [owner, *ahead], [owner, *own], "inner")
+    followers = pieces.select([owner, *own]).append_column("next", [numbers])
+    links = links.join(followers, [owner, *ahead], [owner, *own], "inner", use_threads=False)
     before = numbers.copy()
     before[links["next"].to_numpy()] = links["piece"].to_numpy()
 

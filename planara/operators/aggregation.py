@@ -46,7 +46,7 @@ def list_matches(pairs: DataFrame, window: Sequence[str], object_key: str, longe
     """Each matched window with ``n_objects`` and the ascending, comma-joined ``object_ids``.
 
     If the ``longest`` list is too much for a task, the ids between its quantiles are sorted and spelled in parallel
-    first. A list is still a single value in the end, so this is for reading and export; compute on the pairs themselves.
+    first. A list is still a single value in the end, so this is for reading and export; compute on the pairs.
     """
     listed = f"array_join(CAST(sort_array(collect_list({object_key})) AS ARRAY<STRING>), ',')"
     summary = named(n_objects="count(*)", object_ids=listed)

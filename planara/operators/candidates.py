@@ -67,7 +67,8 @@ def index_in_place(shapes: DataFrame) -> Shapes:
     if not lines:
         return ShapeIndex(CellIndex.build(shapes, entry), kind, attributes)
     cells = CellIndex.build(shapes, entry, f"size({lines}) * {_BYTES_PER_LINE}L")
-    rows = cells.rows.selectExpr(*attributes, *BOX, f"{outline(lines)} AS outline", f"{rays(lines)} AS rays", "entry", "grid")
+    detail = (f"{outline(lines)} AS outline", f"{rays(lines)} AS rays")
+    rows = cells.rows.selectExpr(*attributes, *BOX, *detail, "entry", "grid")
     return ShapeIndex(replace(cells, rows=rows), kind, attributes)
 
 

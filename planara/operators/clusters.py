@@ -57,7 +57,10 @@ def _sites(points: DataFrame, key: str, cell_size: float, min_points: int) -> Da
     """The distinct positions with their cell, which ``is_crowded`` if it alone makes its points core points."""
     size = double(cell_size)
     is_remote = f"greatest(abs(x), abs(y)) / {size} > {_LAST_CELL}"
-    cell = [f"IF({is_remote}, {_REMOTE_COLUMN}, floor(x / {size})) AS cx", f"IF({is_remote}, site, floor(y / {size})) AS cy"]
+    cell = (
+        f"IF({is_remote}, {_REMOTE_COLUMN}, floor(x / {size})) AS cx",
+        f"IF({is_remote}, site, floor(y / {size})) AS cy",
+    )
     sites = stage(collapse_copies(points, site=f"min({key})").selectExpr("*", *cell))
     cells = sites.where(f"NOT {is_remote}").groupBy(*_CELL).agg(*named(is_crowded=f"sum(n_copies) >= {min_points}"))
     return stage(lookup(sites, cells.where("is_crowded"), _CELL, "left"))
@@ -101,7 +104,8 @@ def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     seekers = seekers.where(f"{squared_gap(Box.point(), Box.named('other_summary.'))} {within}")
     seekers = seekers.selectExpr("* EXCEPT (other_summary)", "explode(sequence(0, other_summary.n_parts - 1)) AS part")
     partners = lookup(cores, cells.select(*_CELL, "summary.n_parts").where("n_parts > 1"), _CELL, "left").selectExpr(
-        *(f"{name} AS other_{name}" for name in (*_CELL, "x", "y")), "coalesce(pmod(xxhash64(site), n_parts), 0) AS part"
+        *(f"{name} AS other_{name}" for name in (*_CELL, "x", "y")),
+        "coalesce(pmod(xxhash64(site), n_parts), 0) AS part",
     )
     is_neighbour = f"{squared_distance('x', 'y', 'other_x', 'other_y')} {within}"
     found = lookup(seekers, partners, ["other_cx", "other_cy", "part"], "left_semi", is_neighbour)

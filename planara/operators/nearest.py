@@ -71,7 +71,8 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, k: int, query_key
         at_home = _with_other_regions(at_home, targets, k, n_strips**2)
         settled, unsettled = at_home.where("size(others) = 0"), at_home.where("size(others) > 0")
         visits = rereadable(unsettled.selectExpr("query", "x", "y", "explode(others) AS region"))
-        contenders = union_all([unsettled, _search(visits, targets, k, batch_size)]).selectExpr("query", "inline(matches)")
+        abroad = _search(visits, targets, k, batch_size)
+        contenders = union_all([unsettled, abroad]).selectExpr("query", "inline(matches)")
         ranked = _ranked(settled).unionByName(top_per_group(contenders, ["query"], "squared, target", k))
     return ranked.selectExpr(f"query AS {query_key}", "rank", f"target AS {target_key}", "sqrt(squared) AS distance")
 

@@ -58,7 +58,7 @@ def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFr
 
 
 def common_regions(left: Shapes, right: Shapes) -> DataFrame:
-    """The attributes of each two polygons whose boxes meet, with the valid ``polygons`` they share and their ``area``."""
+    """The attributes of each two polygons whose boxes meet, with their common valid ``polygons`` and ``area``."""
     left, right = index_both(left, right)
     attributes = left.attributes + right.attributes
     pairs = _cut_pairs(candidate_pairs(left, right), attributes, "region", as_udf(_common_region, REGION_TYPE))
@@ -73,7 +73,7 @@ def intersections(left: Shapes, right: Shapes) -> DataFrame:
 
 def difference(rows: DataFrame, rings: str, taken: str) -> DataFrame:
     """Replace two columns of rings by the ``polygons`` that only the first holds, and their ``area``."""
-    outlined = rows.selectExpr("*", f"{outline(rings)} AS _kept", f"{outline(f'coalesce({taken}, array())')} AS _taken")
+    outlined = bind(bind(rows, "_kept", outline(rings)), "_taken", outline(f"coalesce({taken}, array())"))
     remainders = bind(outlined.drop(rings, taken), "_region", as_udf(_remainder, REGION_TYPE)("_kept", "_taken"))
     return remainders.selectExpr("* EXCEPT (_kept, _taken, _region)", "_region.*")
 

@@ -116,7 +116,10 @@ def own_extent_maps(spark: SparkSession, folder: str) -> DataFrame:
     """One scatter plot of each collection, framed by its own extent."""
     tables = Tables(spark, folder)
     inputs = tables.inputs(*LINE_TABLES) | {"probe_points": (tables.probes(), "points")}
-    jobs = (partial(maps.framed_map, spark, shapes, tables.output(name), layout) for name, (shapes, layout) in inputs.items())
+    jobs = (
+        partial(maps.framed_map, spark, shapes, tables.output(name), layout)
+        for name, (shapes, layout) in inputs.items()
+    )
     return combine(dict(zip(inputs, together(spark, *jobs)))).select("source", "px", "py", "weight", "argb")
 
 

@@ -42,7 +42,7 @@ class Canvas:
         return swap_axes(shapes), Canvas(self.width, self.height, self.view.swapped())
 
     def near_and_far(self, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The shapes that may show: those for :meth:`near_pixel`, and those that reach so far as to need :meth:`pixel`."""
+        """The shapes that may show: those for :meth:`near_pixel`, and those so large that they need :meth:`pixel`."""
         west, south, east, north = self.view
         across, up = _NEAR_PIXELS / self.width * (east - west), _NEAR_PIXELS / self.height * (north - south)
         bounds = (west - across, south - up, east + across, north + up)

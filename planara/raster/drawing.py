@@ -98,7 +98,7 @@ def fill_polygons(polygons: DataFrame, canvas: Canvas, **aggregates: Sql) -> Dat
 
 
 def _marks_on_image(start: tuple[int, int], end: tuple[int, int], size: tuple[int, int]) -> list[tuple[int, int]]:
-    """Step an edge of any length. It moves one pixel per step along its longer axis, so few steps can be on the image."""
+    """Step an edge of any length. Each step moves one pixel along its longer axis, so few can be on the image."""
     lengths = [abs(b - a) for a, b in zip(start, end)]
     n_steps, axis = max(*lengths, 1), lengths.index(max(lengths))
     heading = -1 if end[axis] < start[axis] else 1

@@ -68,14 +68,16 @@ def _steps(border: DataFrame) -> DataFrame:
     onward = "min(struct(dx * (next_y - y) - dy * (next_x - x) AS turn, next_x, next_y))"
     chosen = arriving.join(leaving, ["component", "x", "y"]).groupBy("component", "x", "y", "mx", "my")
     corners = "IF(onward.turn = 0, array(), array(struct(x, y))) AS corners"
-    return chosen.agg(*named(onward=onward)).selectExpr("component", "mx", "my", "onward.next_x", "onward.next_y", corners)
+    steps = chosen.agg(*named(onward=onward))
+    return steps.selectExpr("component", "mx", "my", "onward.next_x", "onward.next_y", corners)
 
 
 def _rings(chains: DataFrame) -> DataFrame:
     """Join chains until each leads back to its own first side."""
 
     def join_block(block: pa.Table) -> pa.Table:
-        return join_chains(block, ("mx", "my"), ("next_x", "next_y"), "corners", "component").cast(to_arrow_schema(schema))
+        joined = join_chains(block, ("mx", "my"), ("next_x", "next_y"), "corners", "component")
+        return joined.cast(to_arrow_schema(schema))
 
     schema, is_closed, rings = chains.schema.toNullable(), "mx = next_x AND my = next_y", []
     for bits in count(_BLOCK_BITS, _GROWTH_BITS):

@@ -12,13 +12,13 @@ from planara.plans.frames import bind, let
 from planara.sources.lines import LINE_COLUMNS, Parsed, Source, read_lines
 from planara.sources.wkt import HEADER_START
 
-# Given the name of the text column, a mapper returns a column with an array of structs: the geometries of the line, with
-# any data of their own. An empty array skips the line, as a header; null rejects it as bad.
+# Given the name of the text column, a mapper returns a column with an array of structs: the geometries of the line,
+# with any data of their own. An empty array skips the line, as a header; null rejects it as bad.
 Mapper = Callable[[str], Column]
 
 
 def parse_mapped(lines: DataFrame, mapper: Mapper) -> Parsed:
-    """Apply a mapper to every line. Polygons (``rings``) and paths (``path``) get their boxes, ready for joins and maps."""
+    """Apply a mapper to every line. Polygons (``rings``) and paths (``path``) get their boxes, ready for joins."""
     mapped = bind(lines, "_found", mapper("line_text")).where("_found IS NULL OR size(_found) > 0")
     rows = mapped.selectExpr(*LINE_COLUMNS, "IF(_found IS NULL, 'rejected', NULL) AS reason", "inline_outer(_found)")
     for column, corners in (("rings", "flatten(rings)"), ("path", "path")):

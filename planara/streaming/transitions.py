@@ -30,7 +30,8 @@ _DAY = "unix_date(date(observed_at))"
 _DEVICE_DAY = ["device_id", "day"]
 _CALENDAR_PARTS = 16
 _VISIT_SCHEMA = (
-    "device_id bigint, day int, observed_at timestamp_ntz, point_id bigint, zones array<struct<high: bigint, low: bigint>>"
+    "device_id bigint, day int, observed_at timestamp_ntz, point_id bigint,"
+    " zones array<struct<high: bigint, low: bigint>>"
 )
 _TRANSITION_SCHEMA = "point_id bigint, zone_id bigint, device_id bigint, observed_at timestamp_ntz, transition string"
 
@@ -55,7 +56,9 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
         placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(fingerprint)")
         placed = stage(_with_day(placed))
         new_days = stage(placed.groupBy("device_id").agg(*named(days="collect_set(day)")))
-        together(spark, lambda: visits.append(placed, ["device_id"]), lambda: calendar.merge(new_days, _all_days, batch))
+        together(
+            spark, lambda: visits.append(placed, ["device_id"]), lambda: calendar.merge(new_days, _all_days, batch)
+        )
         needed = measure(_needed_days(new_days, calendar.read()))
         is_stale = dict(needed.rows.groupBy("day").agg(*named(is_stale="any(is_stale)")).collect())
         days = [day for day in is_stale if is_stale[day]]
@@ -80,7 +83,7 @@ def _all_days(entries: DataFrame) -> DataFrame:
 
 
 def _needed_days(new_days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The active days of a device that have new visits or adjoin one that has. Only one that just precedes is not stale."""
+    """The active days of a device that have new visits or adjoin one that has. One that only precedes is not stale."""
 
     def is_new(step: int) -> Sql:
         return f"coalesce(array_contains(new_days, get(days, at + {step})), false)"

@@ -159,7 +159,8 @@ def test_colour_class_breaks_are_near_their_quantiles(rows, plain):
 
 @checks(reports.road_signal_profile)
 def test_road_signal_profile(rows, plain):
-    windows, expected = grouped(nearby(plain.coverage, plain.roads), lambda pair: pair[1].line_id, lambda pair: pair[0]), []
+    windows = grouped(nearby(plain.coverage, plain.roads), lambda pair: pair[1].line_id, lambda pair: pair[0])
+    expected = []
     for road in plain.roads:
         near, whole, reached = windows[road.line_id], sum(math.dist(*edge) for edge in pairwise(road.path)), 0.0
         for level in [*sorted({window.payload for window in near}, reverse=True), None]:
@@ -176,10 +177,12 @@ def test_zone_trip_flows(rows, plain):
     usable, trips = [probe for probe in plain.probes if None not in (probe.device_id, probe.observed_at)], []
     for probe in sorted(usable, key=lambda probe: (probe.device_id, probe.observed_at, probe.point_id)):
         last = trips[-1][-1] if trips else None
-        if not last or last.device_id != probe.device_id or (probe.observed_at - last.observed_at).total_seconds() > 1800:
+        same_device = last and last.device_id == probe.device_id
+        if not same_device or (probe.observed_at - last.observed_at).total_seconds() > 1800:
             trips.append([])
         trips[-1].append(probe)
-    ends = [(pair, trip) for trip in trips if trip[1:] for pair in product(zones[trip[0].point_id], zones[trip[-1].point_id])]
+    trips = [trip for trip in trips if len(trip) > 1]
+    ends = [(pair, trip) for trip in trips for pair in product(zones[trip[0].point_id], zones[trip[-1].point_id])]
     expected = [
         (
             *pair,

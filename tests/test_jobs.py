@@ -83,7 +83,8 @@ def test_the_geometry_of_each_input_is_staged_once_as_parquet(spark, text_file,
 
 
 def test_mappers_feed_a_join_and_their_rejects_are_reported(spark, text_file, output):
-    windows, boxes = text_file("windows.csv", WINDOWS), text_file("boxes.csv", ["4,4,9,9, Ünter,b,,", "12,1,12,1", "1,2"])
+    windows = text_file("windows.csv", WINDOWS)
+    boxes = text_file("boxes.csv", ["4,4,9,9, Ünter,b,,", "12,1,12,1", "1,2"])
     pairs = join_mapped(spark, windows, wkt_payload_mapper, boxes, labelled_box_mapper, str(output))
     assert_rows(pairs, [(2, 0, -90, 0, " Ünter,b"), (2, 1, -90, 1, None)])
     assert_rows(spark.read.parquet(f"{output}/rejected/*").select("line_text"), [(WINDOWS[3],), ("1,2",)])
@@ -96,7 +97,7 @@ def test_a_join_on_a_saved_grid_does_not_depend_on_the_grid(spark, output, n_cel
     positions, shapes = [(n % 6 - 3.0, n // 6 - 2.0) for n in range(n_points)], frames.Lattice(1).polygons(20)
     assert places.save_on_grid(spark, frames.points(spark, positions), str(output), n_cells).count() == n_cells
     pairs = places.join_on_grid(spark, frames.polygons(spark, shapes, "window"), str(output))
-    held = [(i, j) for i, shape in enumerate(shapes) for j, point in enumerate(positions) if geometry.holds(shape, point)]
+    held = [(i, j) for i, shape in enumerate(shapes) for j, one in enumerate(positions) if geometry.holds(shape, one)]
     assert_rows(pairs.select("window", "id"), held)
 
 

@@ -64,7 +64,8 @@ def test_slanted_edges_keep_their_slope_however_far_they_reach(spark, far):
     for a, b in ends:
         n = max(abs(a[0] - b[0]), abs(a[1] - b[1]))
         steps = {*range(min(n, 2000)), *range(max(n - 2000, 0), n + 1)}
-        expected.update(filter(Picture().shows, (tuple((a[i] * (n - k) + b[i] * k + n // 2) // n for i in (0, 1)) for k in steps)))
+        marks = (tuple((a[i] * (n - k) + b[i] * k + n // 2) // n for i in (0, 1)) for k in steps)
+        expected.update(filter(Picture().shows, marks))
     assert_rows(draw(frames.paths(spark, lines), Canvas()), as_rows(expected))
     drawn = svg_elements(frames.paths(spark, lines), Canvas(), ChannelRamp("red")).select("id", "points")
     assert_rows(drawn, [(key, "{},{} {},{}".format(*a, *b)) for key, (a, b) in enumerate(ends)])
