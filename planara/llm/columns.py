@@ -1,5 +1,7 @@
 """Adding columns to tables whose other columns are unknown, and SQL building blocks for work within one row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     return rows.select(*given, *added)
 
 
+def restore_revised(rows: DataFrame, docs: DataFrame, revisions: Mapping[str, Sql]) -> DataFrame:
+    """The columns of ``docs`` that were set aside, each with its revision in its place wherever that is not null."""
+    values = (f"coalesce({revisions.get(name, 'NULL')}, _given_{n})" for n, name in enumerate(docs.columns))
+    return rows.selectExpr(*values).toDF(*docs.columns)
+
+
 def running(items: Sql, start: Sql, step: Sql) -> Sql:
     """The start and every partial result of folding an array; ``step`` combines ``so_far`` with ``item``.
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.functions.literals import Sql, doubles, string
-from planara.llm.columns import attach, quoted, running, text_of
+from planara.llm.columns import attach, restore_revised, running, set_aside, text_of
 from planara.llm.labelers import ASSUMED_ACCURACY, KINDS, Kind
 from planara.llm.logistic import fit_logistic, logit, sigmoid
-from planara.plans.frames import let
+from planara.plans.frames import bind, let
 
 _CONTEXT_CHARS = 40
 # Properties of a span that no labeler votes on, from which the classifier may learn too.
@@ -77,10 +77,11 @@ def find_personal_data(docs: DataFrame, models: Mapping[Kind, SpanModel], text:
     return attach(docs, F.expr(f"named_struct('spans', {_spans(text, models)})"))
 
 
-def redact(docs: DataFrame, models: Mapping[Kind, SpanModel], text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, models: Mapping[Kind, SpanModel], text: str = "text", length: str = "n_chars") -> DataFrame:
     """The same rows and columns, with each span of :func:`find_personal_data` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark, that of the first. A text without spans, also a null one, stays as it is.
+    Overlapping spans become one mark, that of the first. The ``length`` column, if there is one, follows the text.
+    A row without spans, also one with a null text, stays as it is.
     """
 
     def between(start: Sql, end: Sql) -> Sql:
@@ -93,9 +94,9 @@ def redact(docs: DataFrame, models: Mapping[Kind, SpanModel], text: str = "text"
         chars="split(given, '')",
         covered=running("spans", "0", "greatest(so_far, item.end)"),
     )
-    given = f"string({quoted(text)})"
-    redacted = let(f"IF(size(spans) > 0, {rewritten}, given)", given=given, spans=_spans("given", models))
-    return docs.withColumn(text, F.expr(redacted))
+    redacted = let(f"IF(size(spans) > 0, {rewritten}, NULL)", spans=_spans("given", models))
+    rows = bind(set_aside(docs, given=text_of(text)), "redacted", redacted)
+    return restore_revised(rows, docs, {text: "redacted", length: "length(redacted)"})
 
 
 def _spans(text: str, models: Mapping[Kind, SpanModel]) -> Sql:

@@ -38,7 +38,8 @@ def test_an_operator_returns_every_row_and_replaces_only_its_own_columns(spark,
     rows = operator(odd_documents(spark)).collect()
     assert Counter(row[:5] for row in rows) == Counter(odd_rows())
     assert {name for row in rows for name in CLASHING if row[name] != "given"} == replaced
-    assert not any(value is None for row in rows for value in row[5:])
+    nulls = {(name, row.text) for row in rows for name, value in list(row.asDict().items())[5:] if value is None}
+    assert nulls <= {("clean_text", None)}
 
 
 @pytest.mark.parametrize("name", OPERATORS)

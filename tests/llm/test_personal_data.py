@@ -43,7 +43,8 @@ def test_labelers_add_spans_and_leave_lookalikes(spark):
     }
     harmless = ["order 9111111111111112", "commit 0123456789abcdef0123456789abcdef", "General Public License", None, ""]
     docs = documents(spark, [*expected, *harmless])
-    assert column(redact(docs, learn_span_models(docs)), "text") == [*expected.values(), *harmless]
+    redacted = sorted(redact(docs, learn_span_models(docs)).collect())
+    assert redacted == documents(spark, [*expected.values(), *harmless]).collect()
 
 
 def test_reliabilities_are_recovered_from_votes_alone():
