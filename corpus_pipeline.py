@@ -34,9 +34,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]`` in every row, and set ``n_chars`` to the new length."""
-    redacted = redact(docs, learn_span_models(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    """Replace personal data by marks such as ``[EMAIL]`` in every row that has any, and update its ``n_chars``."""
+    return redact(docs, learn_span_models(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
