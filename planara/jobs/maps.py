@@ -46,8 +46,9 @@ def _identified(shapes: DataFrame) -> DataFrame:
 
 def _with_copies(shapes: DataFrame) -> DataFrame:
     """The distinct shapes with their ``n_copies``. Points are cheaper to join than to collapse."""
-    shapes = _identified(shapes)
-    return shapes.selectExpr("*", "1L AS n_copies") if kind_of(shapes) is Kind.POINT else first_copies(shapes)
+    if kind_of(shapes) is Kind.POINT:
+        return _identified(shapes).selectExpr("*", "1L AS n_copies")
+    return first_copies(_identified(shapes)) if "line_id" in shapes.columns else stage(collapse_copies(shapes))
 
 
 def _with_extent(shapes: DataFrame) -> tuple[DataFrame, Envelope]:

@@ -33,7 +33,7 @@ def mapper_join_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     windows, boxes, output = tables.source("coverage_lines"), tables.source("box_lines"), tables.output("mapped_join")
     pairs = join_mapped(spark, windows, wkt_payload_mapper, boxes, labelled_box_mapper, output)
-    return pairs.select("window_id", "piece", "object_id", "payload", "label")
+    return pairs.selectExpr("window_id", "window_piece AS piece", "object_id", "payload", "label")
 
 
 def saved_grid_join(spark: SparkSession, folder: str, n_cells: int = 64) -> DataFrame:

@@ -17,19 +17,26 @@ from planara.sources.wkt import HEADER_START
 Mapper = Callable[[str], Column]
 
 
-def parse_mapped(lines: DataFrame, mapper: Mapper) -> Parsed:
-    """Apply a mapper to every line. Polygons (``rings``) and paths (``path``) get their boxes, ready for joins."""
+def parse_mapped(lines: DataFrame, mapper: Mapper, numbered: bool = True) -> Parsed:
+    """Apply a mapper to every line. Polygons (``rings``) and paths (``path``) get their boxes, ready for joins.
+
+    If ``numbered``, the geometries of a line are told apart by their ``piece``, unless the mapper gives one itself.
+    """
     mapped = bind(lines, "_found", mapper("line_text")).where("_found IS NULL OR size(_found) > 0")
-    rows = mapped.selectExpr(*LINE_COLUMNS, "IF(_found IS NULL, 'rejected', NULL) AS reason", "inline_outer(_found)")
+    reason = "IF(_found IS NULL, 'rejected', NULL) AS reason"
+    rows = mapped.selectExpr(*LINE_COLUMNS, reason, "posexplode_outer(_found) AS (_piece, _one)")
+    rows = rows.selectExpr("* EXCEPT (_one)", "_one.*")
+    if numbered and "piece" not in rows.columns:
+        rows = rows.withColumnRenamed("_piece", "piece")
     for column, corners in (("rings", "flatten(rings)"), ("path", "path")):
         if column in rows.columns and "minx" not in rows.columns:
             rows = rows.selectExpr("*", *Box.around(corners).columns())
-    return Parsed(rows)
+    return Parsed(rows.drop("_piece"))
 
 
 def read_mapped(spark: SparkSession, source: Source, mapper: Mapper) -> DataFrame:
     """One row for each geometry that the mapper yields, with the ``line_id`` and ``file_name`` of its line."""
-    return parse_mapped(read_lines(spark, source), mapper).shapes(source.on_bad)
+    return parse_mapped(read_lines(spark, source), mapper, numbered=False).shapes(source.on_bad)
 
 
 def python_mapper(geometries_of: Callable[[str], Iterable[tuple]], fields: str) -> Mapper:

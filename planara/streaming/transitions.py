@@ -60,10 +60,9 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
             spark, lambda: visits.append(placed, ["device_id"]), lambda: calendar.merge(new_days, _all_days, batch)
         )
         needed = measure(_needed_days(new_days, calendar.read()))
-        is_stale = dict(needed.rows.groupBy("day").agg(*named(is_stale="any(is_stale)")).collect())
-        days = [day for day in is_stale if is_stale[day]]
+        all_days, days = needed.rows.selectExpr("collect_set(day)", "collect_set(IF(is_stale, day, NULL))").first()
 
-        changes = _changes(lookup(rereadable(visits.read(is_stale)), needed, _DEVICE_DAY))
+        changes = _changes(lookup(rereadable(visits.read(all_days)), needed, _DEVICE_DAY))
         reported = rereadable(_with_day(transitions.read(days)))
         still_valid = lookup(reported, needed, _DEVICE_DAY, "left_anti", "is_stale").drop("day")
         recomputed = lookup(changes, copies, ["fingerprint"]).drop("fingerprint")

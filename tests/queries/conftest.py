@@ -33,6 +33,8 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         joining = [one for one in marker.args if one.__module__ in SHUFFLED_MODULES or one.__name__ in SHUFFLED_QUERIES]
         runs = [(query, "broadcast") for query in marker.args] + [(query, "shuffled") for query in joining]
         metafunc.parametrize("query, plan", runs)
+    elif "rows" in metafunc.fixturenames:
+        metafunc.parametrize("plan", ["broadcast"])
 
 
 def _run(query: Callable, session: SparkSession, folder: str) -> tuple[str, pa.Table]:

@@ -17,7 +17,7 @@ from planara.raster.canvas import Canvas
 from planara.raster.colours import ChannelRamp
 from planara.sources import swaths
 from planara.sources.lines import Source
-from planara.sources.mappers import labelled_box_mapper, wkt_payload_mapper
+from planara.sources.mappers import labelled_box_mapper, segment_mapper, wkt_payload_mapper
 from planara.sources.wkt import from_wkt
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
@@ -86,12 +86,19 @@ def test_mappers_feed_a_join_and_their_rejects_are_reported(spark, text_file, ou
     windows = text_file("windows.csv", WINDOWS)
     boxes = text_file("boxes.csv", ["4,4,9,9, Ünter,b,,", "12,1,12,1", "1,2"])
     pairs = join_mapped(spark, windows, wkt_payload_mapper, boxes, labelled_box_mapper, str(output))
-    assert_rows(pairs, [(2, 0, -90, 0, " Ünter,b"), (2, 1, -90, 1, None)])
+    assert_rows(pairs, [(2, 0, -90, 0, 0, " Ünter,b"), (2, 1, -90, 1, 0, None)])
     assert_rows(spark.read.parquet(f"{output}/rejected/*").select("line_text"), [(WINDOWS[3],), ("1,2",)])
     with pytest.raises(Exception, match="bad line 2 of boxes.csv"):
         join_mapped(spark, windows, wkt_payload_mapper, replace(boxes, on_bad="fail"), labelled_box_mapper, str(output))
 
 
+def test_the_geometries_of_one_mapped_line_are_joined_one_by_one(spark, text_file, output):
+    track = text_file("track.csv", ["1,1,2,1,2,2"])
+    report = join_files(spark, text_file("windows.csv", WINDOWS), track, str(output), object_layout=segment_mapper)
+    assert_rows(report.matches, [(2, 0, -90, 1, "0")])
+    assert_rows(spark.read.parquet(f"{output}/pairs").select("object_piece"), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("n_cells, n_points", [(1, 30), (7, 30), (12, 30), (4, 0)])
 def test_a_join_on_a_saved_grid_does_not_depend_on_the_grid(spark, output, n_cells, n_points):
     positions, shapes = [(n % 6 - 3.0, n // 6 - 2.0) for n in range(n_points)], frames.Lattice(1).polygons(20)
