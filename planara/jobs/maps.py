@@ -11,7 +11,7 @@ from planara.functions.boxes import Box
 from planara.functions.literals import string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
 from planara.operators.candidates import index_in_place
-from planara.operators.collections import box_of, first_copies, in_view, keep
+from planara.operators.collections import box_of, collapse_copies, first_copies, in_view, keep
 from planara.operators.joins import spatial_join
 from planara.plans.concurrency import together
 from planara.plans.frames import named, union_all
