@@ -16,6 +16,8 @@ from planara.plans.frames import named
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Dictionaries gain nothing on coordinates, hashes and texts, and nobody waits for a marker file.
+_STORE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _folder_lock = threading.Lock()
 _staged: WeakSet[DataFrame] = WeakSet()
 
@@ -56,7 +58,7 @@ def store(frame: DataFrame) -> DataFrame:
         spark = frame.sparkSession
         path = scratch_folder(spark, "stored")
         with _releasing_shuffles(spark):
-            frame.write.parquet(path)
+            frame.write.options(**_STORE_OPTIONS).parquet(path)
         frame = spark.read.schema(frame.schema).parquet(path)
         _staged.add(frame)
     return frame
