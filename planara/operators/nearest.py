@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from planara.functions.boxes import Box
 from planara.functions.literals import double
@@ -106,7 +108,8 @@ def _search(queries: DataFrame, targets: DataFrame, k: int, batch_size: int) ->
     copied = lookup(targets, batches, ["region"]).selectExpr(
         "region AS own_region", "explode(sequence(0L, n_batches - 1)) AS for_batch", "struct(target, x, y) AS point"
     )
-    columns = queries.columns
+    match = StructType().add("target", targets.schema["target"].dataType).add("squared", "double")
+    schema = StructType(list(queries.schema)).add("matches", ArrayType(match)).toNullable()
 
     def search(asked: pa.Table, candidates: pa.Table) -> pa.Table:
         points = pa.Table.from_struct_array(candidates["point"].combine_chunks()).sort_by("target")
@@ -117,11 +120,10 @@ def _search(queries: DataFrame, targets: DataFrame, k: int, batch_size: int) ->
             return pack(structs(target=keys.take(target), squared=squared), query, len(x))
 
         matches = in_slices(best_matches)(asked["x"].combine_chunks(), asked["y"].combine_chunks())
-        return asked.select(columns).append_column("matches", matches)
+        return asked.append_column("matches", matches).select(schema.names).cast(to_arrow_schema(schema))
 
-    match = f"struct<target: {targets.schema['target'].dataType.simpleString()}, squared: double>"
     groups = dealt.groupBy("region", "batch").cogroup(copied.groupBy("own_region", "for_batch"))
-    return groups.applyInArrow(search, f"{queries.schema.toNullable().toDDL()}, matches array<{match}>")
+    return groups.applyInArrow(search, schema)
 
 
 def _positions(x: pa.Array, y: pa.Array) -> np.ndarray:
