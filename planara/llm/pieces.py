@@ -24,9 +24,9 @@ from planara.llm.columns import attach, quoted
 from planara.llm.piece_model import WORD_MARK, PieceModel, tabulate
 from planara.llm.suffix_array import occurrences
 
-_BATCH_BYTES = 8 << 20
-_INDEXED_BYTES = 400_000
-_DECODED_PIECES = 1 << 20
+_BATCH_BYTES = 2 << 20
+_INDEXED_BYTES = 250_000
+_DECODED_PIECES = 1 << 18
 # The slots for remembered pairs of pieces; a prime, so that all are used.
 _REMEMBERED_PAIRS = 2_000_003
 # Blanks, compatibility forms and unknown characters, which models of other settings treat differently.
