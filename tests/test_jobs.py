@@ -17,7 +17,7 @@ from planara.raster.canvas import Canvas
 from planara.raster.colours import ChannelRamp
 from planara.sources import swaths
 from planara.sources.lines import Source
-from planara.sources.mappers import labelled_box_mapper, segment_mapper, wkt_payload_mapper
+from planara.sources.mappers import labelled_box_mapper, python_mapper, wkt_payload_mapper
 from planara.sources.wkt import from_wkt
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
@@ -93,10 +93,15 @@ def test_mappers_feed_a_join_and_their_rejects_are_reported(spark, text_file, ou
 
 
 def test_the_geometries_of_one_mapped_line_are_joined_one_by_one(spark, text_file, output):
-    track = text_file("track.csv", ["1,1,2,1,2,2"])
-    report = join_files(spark, text_file("windows.csv", WINDOWS), track, str(output), object_layout=segment_mapper)
+    def posts(line: str) -> list[tuple]:
+        return [([(float(x), 1.0), (float(x), 2.0)],) for x in line.split()]
+
+    track = text_file("posts.txt", ["1 2", "none"])
+    mapper = python_mapper(posts, "path array<struct<x: double, y: double>>")
+    report = join_files(spark, text_file("windows.csv", WINDOWS), track, str(output), object_layout=mapper)
     assert_rows(report.matches, [(2, 0, -90, 1, "0")])
     assert_rows(spark.read.parquet(f"{output}/pairs").select("object_piece"), [(0,), (1,)])
+    assert_rows(spark.read.parquet(f"{output}/rejected/objects").select("line_text"), [("none",)])
 
 
 @pytest.mark.parametrize("n_cells, n_points", [(1, 30), (7, 30), (12, 30), (4, 0)])
