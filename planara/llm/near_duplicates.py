@@ -9,6 +9,7 @@
 
 Every tile of a large neighbourhood holds its most typical node. The nodes that reach it need no comparison with each
 other, so a group of near copies costs time in proportion to its size. Only the others meet all tiles, in a second pass.
+Where these are many, as among the pages of one template, the neighbourhood is first split by whole shingle sets.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,18 +19,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from planara.functions.literals import Sql
 from planara.llm.batches import groups, over_texts
 from planara.llm.columns import attach, digest, quoted, restore, set_aside, text_of
 from planara.llm.sketches import SKETCH_TYPE, Comparison, Resemblance, first_reachable
 from planara.operators.components import connected_components
 from planara.plans.frames import named
-from planara.plans.skew import lookup, salted_join
+from planara.plans.skew import Measured, lookup, measure, salted_join
 from planara.plans.staging import rereadable, store, store_measured
 
 # A block of nodes is also cut short when their texts have more shingles than this each, on average.
 _SHINGLES_PER_NODE = 500
+# Beyond this many blocks of nodes that miss their centre, splitting a neighbourhood costs less than comparing them.
+_FEW_GUEST_BLOCKS = 4
+_OWN_BLOCK = "pmod(xxhash64(node), n_blocks)"
 _TILE = ("hood", "block", "guest_block")
-_NODE = ("node", "row_key", "n_shingles", "n_private", "sketch")
+# The lower its oddity, the more typical a node is of its neighbourhood.
+_NODE = ("node", "row_key", "n_shingles", "oddity", "sketch")
 
 
 def near_duplicates(
@@ -86,36 +92,65 @@ def _components(docs: DataFrame, resemblance: Resemblance, key: str, text: str,
 
 def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each node once for every ``hood`` it is in. Two nodes whose sketches overlap enough are in one together."""
-    postings = nodes.selectExpr("node", "size(sketch) AS n_values", "explode(sketch) AS value")
-    lists = store(postings.groupBy("value").agg(*named(n_nodes="count(*)", hood="min(node)")).where("n_nodes > 1"))
+    must_share = f"least({resemblance.fewest_shared}, {_least_overlap(resemblance)})"
+    posted = _rarest_lists(nodes, "sketch", must_share, hood="min(node)").selectExpr(
+        "node", "n_private + 1 / shortest_list AS oddity", "array_distinct(hoods) AS hoods"
+    )
+    return store(posted.join(nodes, "node").select(*_NODE, "hoods")).selectExpr(*_NODE, "explode(hoods) AS hood")
+
+
+def _regrouped(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Smaller neighbourhoods that still hold every resembling pair of these nodes, found from all their shingles.
+
+    This is the positional filter of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
+    A pair meets where its rarest common shingle is listed, and shares none of the ``oddity`` shingles rarer than that.
+    """
+    nodes = store(members.select(*_NODE).drop("oddity").dropDuplicates(["node"]))
+    whole = nodes.join(texts, "row_key").dropDuplicates(["row_key"])
+    sets = store(whole.select("node", over_texts(resemblance.shingles, "text", "array<bigint>").alias("shingles")))
+    posted = store(
+        _rarest_lists(sets, "shingles", _least_overlap(resemblance), hood="xxhash64(min(node), floor(log2(count(*))))")
+        .selectExpr("node", "n_private", "posexplode(hoods) AS (at, hood)")
+        .groupBy("node", "hood")
+        .agg(*named(oddity="bigint(min(n_private + at))"))
+    )
+    hoods = posted.groupBy("hood").agg(*named(least_oddity="min(oddity)"))
+    may_resemble = f"100 * (n_shingles - oddity) >= {resemblance.percent} * (n_shingles + least_oddity)"
+    return store(lookup(posted, hoods, ["hood"]).join(nodes, "node").where(may_resemble).select(*_NODE, "hood"))
+
+
+def _least_overlap(resemblance: Resemblance) -> Sql:
+    return f"(n_values * {resemblance.percent}L + 99) div 100"
+
+
+def _rarest_lists(nodes: DataFrame, values: str, must_share: Sql, hood: Sql) -> DataFrame:
+    """The ``hoods`` of each node's rarest shared values in that order, its ``n_private`` and its ``shortest_list``."""
+    postings = nodes.selectExpr("node", f"size({values}) AS n_values", f"explode({values}) AS value")
+    lists = store(postings.groupBy("value").agg(*named(n_nodes="count(*)", hood=hood)).where("n_nodes > 1"))
     # Of the values that two nodes must share, the rarest cannot be among the most frequent that-many-less-one.
-    must_share = f"least({resemblance.fewest_shared}, (n_values * {resemblance.percent} + 99) div 100)"
-    posted = (
+    rarest = f"slice(hoods, 1, size(hoods) - {must_share} + 1)"
+    return (
         salted_join(postings, lists, ["value"])
         .groupBy("node", "n_values")
-        .agg(*named(hoods="sort_array(collect_list(struct(n_nodes, value, hood))).hood"))
+        .agg(*named(hoods="sort_array(collect_list(struct(n_nodes, value, hood))).hood", shortest_list="min(n_nodes)"))
         .where(f"size(hoods) >= {must_share}")
-        .selectExpr(
-            "node",
-            "n_values - size(hoods) AS n_private",
-            f"array_distinct(slice(hoods, 1, size(hoods) - {must_share} + 1)) AS hoods",
-        )
+        .selectExpr("node", "n_values - size(hoods) AS n_private", "shortest_list", f"{rarest} AS hoods")
     )
-    return store(posted.join(nodes, "node").select(*_NODE, "hoods")).selectExpr(*_NODE, "explode(hoods) AS hood")
 
 
-def _links(members: DataFrame, texts: DataFrame, resemblance: Resemblance, block_nodes: int) -> DataFrame:
+def _links(
+    members: DataFrame, texts: DataFrame, resemblance: Resemblance, block_nodes: int, may_regroup: bool = True
+) -> DataFrame:
     """Links of ``node`` and ``other`` that have the same components as all resembling pairs."""
     n_blocks = f"least(count(*), ceil(greatest(count(*), sum(n_shingles) / {_SHINGLES_PER_NODE}) / {block_nodes}))"
     hoods, sizes = store_measured(
         members.groupBy("hood")
-        .agg(*named(n_nodes="count(*)", n_blocks=n_blocks, centre="min(struct(n_private, node)).node"))
+        .agg(*named(n_nodes="count(*)", n_blocks=n_blocks, centre="min(struct(oddity, node)).node"))
         .where("n_nodes > 1"),
         n_large="count_if(n_blocks > 1)",
     )
     members = lookup(rereadable(members), hoods, ["hood"])
-    own_block = "pmod(xxhash64(node), n_blocks)"
-    blocks = f"explode(IF(node = centre, sequence(0, n_blocks - 1), array({own_block}))) AS block"
+    blocks = f"explode(IF(node = centre, sequence(0, n_blocks - 1), array({_OWN_BLOCK}))) AS block"
     suspects = _suspects(members.selectExpr(*_NODE, "hood", blocks, "0L AS guest_block", "0 AS side"), resemblance)
     if not sizes["n_large"]:
         return _confirmed(suspects, texts, resemblance)
@@ -125,20 +160,32 @@ def _links(members: DataFrame, texts: DataFrame, resemblance: Resemblance, block
     links = _confirmed(suspects, texts, resemblance)
     settled = links.withColumnRenamed("other", "centre")
     guests = store(members.where("node != centre").join(settled, ["node", "centre"], "left_anti"))
-    visited = store(guests.groupBy("hood").agg(*named(n_guest_blocks=n_blocks)))
+    is_crowded = f"{may_regroup} AND n_guest_blocks > {_FEW_GUEST_BLOCKS}"
+    visited, visits = store_measured(
+        guests.groupBy("hood").agg(*named(n_guest_blocks=n_blocks)), n_crowded=f"count_if({is_crowded})"
+    )
+    if visits["n_crowded"]:
+        crowds = _regrouped(lookup(members, visited.where(is_crowded), ["hood"], "left_semi"), texts, resemblance)
+        links = links.union(_links(crowds, texts, resemblance, block_nodes, may_regroup=False))
+    tiles = _guest_tiles(members, guests, measure(visited.where(f"NOT ({is_crowded})")))
+    return links.union(_confirmed(_suspects(tiles, resemblance), texts, resemblance))
+
+
+def _guest_tiles(members: DataFrame, guests: DataFrame, visited: Measured) -> DataFrame:
+    """Tiles in which each block of the guests of a visited neighbourhood meets each block of its members."""
     hosts = lookup(members, visited, ["hood"]).selectExpr(
-        *_NODE, "hood", f"{own_block} AS block", "explode(sequence(0, n_guest_blocks - 1)) AS guest_block", "1 AS side"
+        *_NODE, "hood", f"{_OWN_BLOCK} AS block", "explode(sequence(0, n_guest_blocks - 1)) AS guest_block", "1 AS side"
     )
     guests = lookup(guests, visited, ["hood"]).selectExpr(
         *_NODE, "hood", "explode(sequence(0, n_blocks - 1))", "pmod(xxhash64(node), n_guest_blocks)", "-1"
     )
-    return links.union(_confirmed(_suspects(hosts.union(guests), resemblance), texts, resemblance))
+    return hosts.union(guests)
 
 
 def _suspects(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The nodes that their sketches put into a ``cluster`` with others of their tile."""
     by_sketches = partial(resemblance.by_sketches, fewest_shared=resemblance.fewest_shared)
-    clustered = _clustered(tiles, _TILE, by_sketches, [*_TILE, "side", "node", "row_key", "n_private"])
+    clustered = _clustered(tiles, _TILE, by_sketches, [*_TILE, "side", "node", "row_key", "oddity"])
     return clustered.withColumnRenamed("other", "cluster")
 
 
@@ -159,4 +206,4 @@ def _clustered(
                 yield group.select(columns).take(linked).append_column("other", group["node"].take(first[linked]))
 
     schema = rows.selectExpr(*columns, "node AS other").schema.toNullable()
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "n_private", "node").mapInArrow(cluster, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "oddity", "node").mapInArrow(cluster, schema)

@@ -43,17 +43,13 @@ class Resemblance:
         chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size + 1))
         return sum(tail <= self.miss_rate for tail in accumulate(chances))
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The distinct shingle hashes of each text, in ascending order."""
+        return pa.array(self._sets(texts), pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The size, a 128-bit key and the sketch of each shingle set."""
-        words = self._words(texts)
-        starts = words.window_starts(self.shingle_words)
-        of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(words.distinct.cast("binary"))), np.uint64)
-        in_order, hashes = of_word[words.number], np.zeros(len(starts), np.uint64)
-        for step in range(self.shingle_words):
-            hashes = mix(hashes + in_order[starts + step])
-        bounds = np.searchsorted(words.row[starts], np.arange(len(texts) + 1))
-        ordered = (np.sort(hashes[start:end].view(np.int64)) for start, end in pairwise(bounds))
-        sets = [values[run_starts(values)] for values in ordered]
+        sets = self._sets(texts)
         sizes = np.array([len(values) for values in sets], np.int64)
         retained = np.concatenate([values[: self.sketch_size] for values in sets])
         owners = np.repeat(np.arange(len(texts)), np.minimum(sizes, self.sketch_size))
@@ -89,14 +85,17 @@ class Resemblance:
         owners, shingles = np.divmod(entries[run_starts(entries)], len(starts))
         sizes = np.bincount(owners, minlength=len(docs))
         firsts, n_distinct = np.cumsum(sizes) - sizes, shingles.max() + 1
+        n_shareable = np.bincount(owners[np.bincount(shingles)[shingles] > 1], minlength=len(docs))
+
+        def close_if(shared: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+            return others[100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)]
 
         def compare(one: int, others: np.ndarray) -> np.ndarray:
             held = np.zeros(n_distinct, bool)
             held[shingles[firsts[one] : firsts[one] + sizes[one]]] = True
-            others = self._of_fitting_size(sizes, one, others)
+            others = close_if(np.minimum(n_shareable[one], n_shareable[others]), one, others)
             other, entry = ranges(firsts[others], sizes[others])
-            shared = np.bincount(other[held[shingles[entry]]], minlength=len(others))
-            return others[100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)]
+            return close_if(np.bincount(other[held[shingles[entry]]], minlength=len(others)), one, others)
 
         return compare
 
@@ -104,6 +103,17 @@ class Resemblance:
         own, theirs = sizes[one], sizes[others]
         return others[100 * np.minimum(own, theirs) >= self.percent * np.maximum(own, theirs)]
 
+    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = self._words(texts)
+        starts = words.window_starts(self.shingle_words)
+        of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, as_objects(words.distinct.cast("binary"))), np.uint64)
+        in_order, hashes = of_word[words.number], np.zeros(len(starts), np.uint64)
+        for step in range(self.shingle_words):
+            hashes = mix(hashes + in_order[starts + step])
+        bounds = np.searchsorted(words.row[starts], np.arange(len(texts) + 1))
+        ordered = (np.sort(hashes[start:end].view(np.int64)) for start, end in pairwise(bounds))
+        return [values[run_starts(values)] for values in ordered]
+
     def _words(self, texts: pa.Array) -> Words:
         """The words of the texts. A text with too few for a shingle is filled up with empty ones."""
         words = split_words(pc.ascii_lower(texts))

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from planara.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from planara.llm.near_duplicates import _suspects, drop_near_duplicates, near_duplicates
 from planara.llm.sketches import Resemblance, first_reachable
 from tests.llm import plain
 from tests.llm.corpus import AWKWARD, documents, edited, frame, odd_documents, prose
@@ -29,6 +29,23 @@ def test_no_link_is_lost_between_the_tiles_of_large_neighbourhoods(spark, as_if_
     assert sorted(found.collect()) == plain.components(dict(enumerate(texts)))
 
 
+def test_pages_of_one_template_do_not_all_meet_each_other(spark, monkeypatch):
+    n_tiled = []
+
+    def counted(tiles, resemblance):
+        n_tiled.append(tiles.count())
+        return _suspects(tiles, resemblance)
+
+    monkeypatch.setattr("planara.llm.near_duplicates._suspects", counted)
+    # The template alone links the pages with the least text of their own, some of them right at the threshold.
+    pages = [" ".join([prose(1, 124), *(f"own{n}w{k}" for k in range(18 + n % 60))]) for n in range(300)]
+    texts = pages + [edited(page, n, 1) for n, page in enumerate(pages[::7])]
+    found = near_duplicates(documents(spark, texts), block_nodes=10)
+    assert sorted(found.collect()) == plain.components(dict(enumerate(texts)))
+    first_pass, *later_passes = n_tiled
+    assert sum(later_passes) < first_pass < 5 * len(texts)
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark):
     rows = near_duplicates(odd_documents(spark)).collect()
     assert len(rows) == odd_documents(spark).count()
