@@ -2,7 +2,8 @@
 
 Double arithmetic settles nearly all cases. Where its error could change the sign, the determinant is summed
 again without error (Shewchuk, "Adaptive precision floating-point arithmetic and fast robust geometric
-predicates", 1997). The result is exact for coordinates that are 0 or between 1e-100 and 1e100 in magnitude.
+predicates", 1997). The result is exact if the coordinates other than 0 are between 1e-100 and 1e300 in magnitude, and
+none is over 1e280 times as large as another.
 """
 
 from planara.functions.edges import Edge
@@ -10,6 +11,7 @@ from planara.functions.literals import Sql, double
 
 _RELATIVE_ERROR = double(1e-15)
 _SPLITTER = double(2**27 + 1)
+_SCALED_BITS = 500
 
 
 def side(edge: Edge, x: Sql, y: Sql) -> Sql:
@@ -40,7 +42,14 @@ def _quick_side(edge: Edge, x: Sql, y: Sql) -> Sql:
 
 def _exact_side(edge: Edge, x: Sql, y: Sql) -> Sql:
     x1, y1, x2, y2 = edge
-    return _sign_of_sum(_exact_products([x1, f"-({x1})", x2, f"-({x2})", x, f"-({x})"], [y2, y, y, y1, y1, y2]))
+    xs = _scaled([x1, f"-({x1})", x2, f"-({x2})", x, f"-({x})"], [x1, x2, x])
+    return _sign_of_sum(_exact_products(xs, _scaled([y2, y, y, y1, y1, y2], [y1, y2, y])))
+
+
+def _scaled(values: list[Sql], axis: list[Sql]) -> Sql:
+    """The values times the power of two that brings their axis to where products neither overflow nor vanish."""
+    largest = f"greatest({', '.join(f'abs({coordinate})' for coordinate in axis)}, 1D)"
+    return f"transform(array({', '.join(values)}), _c -> _c * pow(2, {_SCALED_BITS} - rint(log2({largest}))))"
 
 
 def _halves(value: Sql) -> tuple[Sql, Sql]:
@@ -49,10 +58,10 @@ def _halves(value: Sql) -> tuple[Sql, Sql]:
     return high, f"({value} - {high})"
 
 
-def _exact_products(left: list[Sql], right: list[Sql]) -> Sql:
-    """An array of doubles whose exact sum is the dot product of two lists."""
+def _exact_products(left: Sql, right: Sql) -> Sql:
+    """An array of doubles whose exact sum is the dot product of two arrays."""
     parts = ", ".join(f"{a} * {b}" for a in _halves("_u") for b in _halves("_v"))
-    return f"flatten(zip_with(array({', '.join(left)}), array({', '.join(right)}), (_u, _v) -> array({parts})))"
+    return f"flatten(zip_with({left}, {right}, (_u, _v) -> array({parts})))"
 
 
 def _sign_of_sum(terms: Sql) -> Sql:

@@ -5,13 +5,15 @@ the number of the ring or path (``line``) that it belongs to. Tests open only th
 about, so their cost grows with about the square root of the number of vertices.
 """
 
+import sys
+
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
 
 _SHORTEST_CHAIN = 16
 
-# To the right of every shape.
-FAR_RIGHT = double(1e100)
+# No shape reaches further to the right. It is for comparisons only: arithmetic with it would overflow.
+FAR_RIGHT = double(sys.float_info.max)
 
 
 def _chain(box: Box, line: Sql, xs: Sql, ys: Sql, is_ray: bool = False) -> Sql:

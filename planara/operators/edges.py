@@ -65,6 +65,7 @@ def meetings(pairs: DataFrame, columns: Sequence[Sql]) -> DataFrame:
 
     Besides the given columns it has, for either side, the edge, its numbers, its ``line`` and whether it ``is_ray``.
     ``is_crossing`` tells whether the edges have just one point in common, which is an end of neither.
+    A ray ends where the chain that it meets does.
     """
     left_chain, right_chain = Box.named("left_chain."), Box.named("right_chain.")
     chains = with_chains(with_chains(pairs, "left_"), "right_")
@@ -73,6 +74,11 @@ def meetings(pairs: DataFrame, columns: Sequence[Sql]) -> DataFrame:
     close = with_edges(close, "right_").where(LEFT_EDGE.box().meets(RIGHT_EDGE.box()))
     details = ["{0}chain_no", "{0}edge_no", "{0}chain.line AS {0}line", "{0}chain.is_ray AS {0}is_ray"]
     described = [detail.format(side) for side in ("left_", "right_") for detail in details]
-    close = close.selectExpr(*columns, *LEFT_EDGE, *RIGHT_EDGE, *described)
+    close = close.selectExpr(*columns, *_ended("left_", right_chain), *_ended("right_", left_chain), *described)
     meeting = bind(close, "_straddle", straddle(LEFT_EDGE, RIGHT_EDGE)).where("_straddle <= 0")
     return meeting.selectExpr("* EXCEPT (_straddle)", "_straddle < 0 AS is_crossing")
+
+
+def _ended(side: str, other: Box) -> list[Sql]:
+    edge = Edge.named(side)
+    return edge._replace(x2=f"IF({side}chain.is_ray, {other.maxx}, {edge.x2})").columns(side)

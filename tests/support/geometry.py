@@ -15,7 +15,7 @@ def turn(a, b, c) -> int:
     left, right = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
     if c in (a, b):
         return 0
-    if isinstance(c[0], Fraction) or abs(left - right) <= 1e-9 * (abs(left) + abs(right)):
+    if isinstance(c[0], Fraction) or not abs(left - right) > 1e-9 * (abs(left) + abs(right)):
         (ax, ay), (bx, by), (cx, cy) = map(_exact, (a, b, c))
         left, right = (bx - ax) * (cy - ay), (by - ay) * (cx - ax)
     return (left > right) - (left < right)

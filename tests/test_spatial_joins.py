@@ -40,6 +40,16 @@ def test_polygons_that_intersect(spark, lattice):
     assert_rows(joined, matching(left, right, geometry.intersect))
 
 
+@pytest.mark.parametrize("step", [1e120, 1e290])
+def test_shapes_at_huge_coordinates(spark, step):
+    lattice = Lattice(8, step, origin=-step)
+    left, right, positions = lattice.polygons(30), lattice.polygons(30), lattice.all_points()[::3]
+    windows = frames.polygons(spark, left, "window")
+    assert_rows(spatial_join(windows, frames.polygons(spark, right)), matching(left, right, geometry.intersect))
+    held = spatial_join(windows, frames.points(spark, positions)).select("window", "id")
+    assert_rows(held, matching(left, positions, geometry.holds))
+
+
 def test_polygons_that_cover(spark, lattice):
     left = lattice.polygons(60)
     right = left + lattice.polygons(60)
