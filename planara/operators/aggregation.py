@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from planara.functions.literals import Sql
 from planara.functions.quantiles import cuts_of, interval
+from planara.geometry import Kind, kind_of
 from planara.operators.candidates import Shapes, index_shapes
 from planara.operators.collections import collapse_copies, keep, per_geometry
+from planara.operators.crowds import partial_counts
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
 from planara.plans.frames import named, union_all
@@ -19,13 +21,21 @@ from planara.session import task_rows
 def count_per_window(
     windows: DataFrame, objects: DataFrame, predicate: Predicate = "intersects", distinct: str | None = None
 ) -> DataFrame:
-    """Every window with its ``n_objects``, and the number ``n_distinct`` of values that they have in a column."""
+    """Every window with its ``n_objects``, and the number ``n_distinct`` of values that they have in a column.
+
+    Points stream past windows that can be broadcast. If they have to be shuffled anyway, they are summed beforehand.
+    """
     values = [distinct] if distinct else []
-    counts = {"n_objects": "sum(count)"} | {"n_distinct": f"count({value})" for value in values}
+    counts = {"n_objects": "sum(n_copies)"} | {"n_distinct": f"count({value})" for value in values}
 
     def count(distinct_windows: DataFrame) -> DataFrame:
-        matches = spatial_join(distinct_windows, objects, predicate)
-        return matches.groupBy("fingerprint", *values).count().groupBy("fingerprint").agg(*named(**counts))
+        index = index_shapes(distinct_windows)
+        if kind_of(objects) is Kind.POINT and not index.cells.fits_broadcast():
+            matches = partial_counts(index, objects, predicate, values)
+        else:
+            matches = spatial_join(index, objects, predicate).selectExpr("fingerprint", *values, "1L AS n_copies")
+        by_value = matches.groupBy("fingerprint", *values).agg(*named(n_copies="sum(n_copies)"))
+        return by_value.groupBy("fingerprint").agg(*named(**counts))
 
     return per_geometry(windows, count, "left").fillna(0, list(counts))
 

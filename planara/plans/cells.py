@@ -67,6 +67,10 @@ class CellIndex:
     def n_bytes(self) -> int:
         return sum(self.grid_bytes.values())
 
+    def finest_cell(self) -> float:
+        """The width of the smallest cells in use, which is about that of the smaller boxes."""
+        return _FINEST_CELL * 4 ** min(self.grid_bytes)
+
     def fits_broadcast(self) -> bool:
         return self.n_bytes() <= broadcast_limit(self.rows.sparkSession)
 
