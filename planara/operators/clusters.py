@@ -10,20 +10,22 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
-from planara.functions.literals import double, each_of
+from planara.functions.literals import Sql, double, each_of
 from planara.functions.measures import squared_distance, squared_gap
 from planara.operators.collections import collapse_copies
 from planara.operators.components import connected_components
 from planara.operators.distance import distance_join
-from planara.plans.frames import named
+from planara.plans.frames import named, union_all
 from planara.plans.skew import lookup, measure
-from planara.plans.staging import stage
+from planara.plans.staging import stage, stage_measured
 from planara.session import task_rows
 
 # A cell is 0.7 radii wide: its diagonal is just below the radius, and neighbours are at most two cells apart.
 _CELL_RADII = 0.7
 _CELLS_AHEAD = [step for step in product(range(-2, 3), repeat=2) if step > (0, 0)]
 _CELL = ["cx", "cy"]
+_MEMBER = ["patch", "site", "x", "y"]
+_PARTS_PER_AXIS = 4
 # Beyond this cell, rounding could put points that are no neighbours together. Each position there is a cell of its own.
 _LAST_CELL = 2**40
 _REMOTE_COLUMN = 2**50
@@ -68,11 +70,7 @@ def _sites(points: DataFrame, key: str, cell_size: float, min_points: int) -> Da
 
 def _cell_clusters(cores: DataFrame, around_remote: DataFrame, radius: float) -> DataFrame:
     """The ``cluster_id`` of each cell with core points."""
-    extremes = ", ".join(f"{pick}(struct(x, y), {axis})" for pick in ("min_by", "max_by") for axis in "xy")
-    bounds = ", ".join(f"{bound} AS {name}" for name, bound in Box.point().overall().items())
-    n_parts = f"ceil(count(*) / {task_rows(cores.sparkSession)})"
-    summary = f"struct({bounds}, array_distinct(array({extremes})) AS extremes, {n_parts} AS n_parts)"
-    cells = stage(cores.groupBy(*_CELL).agg(*named(node="min(site)", summary=summary)))
+    cells = stage(cores.groupBy(*_CELL).agg(*named(node="min(site)", summary=_summary())))
     links = _cell_links(cells, cores, radius)
     if not around_remote.isEmpty():
         nodes = lookup(cores, cells.select(*_CELL, "node"), _CELL).select("site", "node")
@@ -83,30 +81,64 @@ def _cell_clusters(cores: DataFrame, around_remote: DataFrame, radius: float) ->
     return lookup(labelled, clusters, ["component"]).select(*_CELL, "cluster_id")
 
 
+def _summary() -> Sql:
+    """The box of a patch of sites, the outermost of them and their number."""
+    extremes = ", ".join(f"{pick}(struct(x, y), {axis})" for pick in ("min_by", "max_by") for axis in "xy")
+    bounds = ", ".join(f"{bound} AS {name}" for name, bound in Box.point().overall().items())
+    return f"struct({bounds}, array_distinct(array({extremes})) AS extremes, count(*) AS n_sites)"
+
+
 def _cell_links(cells: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells that have neighbouring core points.
 
-    The boxes and the outermost points of two cells settle most pairs. For the rest, the points of one cell that
-    come close to the other's box each look for a single partner there, in every part of it if it is crowded.
+    Each cell starts as one patch. The boxes and the outermost points of two patches settle most pairs, and small ones
+    are compared point by point. The rest are cut into smaller patches, most of which are out of each other's reach.
     """
     within = f"<= {double(radius * radius)}"
-    ahead = cells.selectExpr("cx AS other_cx", "cy AS other_cy", "node AS other", "summary AS other_summary")
+    may_meet = f"{squared_gap(Box.named('summary.'), Box.named('other_summary.'))} {within}"
     outermost_meet = f"""exists(summary.extremes, _one -> exists(other_summary.extremes, _other ->
         {squared_distance("_one.x", "_one.y", "_other.x", "_other.y")} {within}))"""
-    close = stage(
+    is_large = f"double(summary.n_sites) * other_summary.n_sites > {task_rows(cores.sparkSession)}"
+    ahead = cells.selectExpr("cx AS other_cx", "cy AS other_cy", "node AS other", "summary AS other_summary")
+    pairs = (
         cells.selectExpr("*", each_of(_CELLS_AHEAD, "dx", "dy"))
         .selectExpr(*cells.columns, "cx + dx AS other_cx", "try_add(cy, dy) AS other_cy")
         .join(ahead, ["other_cx", "other_cy"])
-        .where(f"{squared_gap(Box.named('summary.'), Box.named('other_summary.'))} {within}")
-        .selectExpr("*", f"{outermost_meet} AS is_linked")
-    )
-    seekers = lookup(cores.select(*_CELL, "x", "y"), close.where("NOT is_linked").drop("summary"), _CELL)
-    seekers = seekers.where(f"{squared_gap(Box.point(), Box.named('other_summary.'))} {within}")
-    seekers = seekers.selectExpr("* EXCEPT (other_summary)", "explode(sequence(0, other_summary.n_parts - 1)) AS part")
-    partners = lookup(cores, cells.select(*_CELL, "summary.n_parts").where("n_parts > 1"), _CELL, "left").selectExpr(
-        *(f"{name} AS other_{name}" for name in (*_CELL, "x", "y")),
-        "coalesce(pmod(xxhash64(site), n_parts), 0) AS part",
+        .selectExpr("node", "other", "node AS patch", "other AS other_patch", "summary", "other_summary")
     )
+    members, links = lookup(cores, cells.selectExpr(*_CELL, "node AS patch"), _CELL).select(*_MEMBER), []
+    while True:
+        close = pairs.where(may_meet).selectExpr("*", f"{outermost_meet} AS is_linked")
+        close, found = stage_measured(close, n_large=f"count_if(NOT is_linked AND {is_large})")
+        linked, small = close.where("is_linked").select("node", "other"), close.where(f"NOT (is_linked OR {is_large})")
+        links += [linked, _links_by_points(small, members, within)]
+        if not found["n_large"]:
+            return union_all(links)
+        pairs, members = _subdivided(stage(close.where(is_large).join(linked, ["node", "other"], "left_anti")), members)
+
+
+def _links_by_points(pairs: DataFrame, members: DataFrame, within: Sql) -> DataFrame:
+    """The points of one patch that come close to the other's box each look for a single partner there."""
+    seekers = lookup(members, pairs.drop("summary"), ["patch"])
+    seekers = seekers.where(f"{squared_gap(Box.point(), Box.named('other_summary.'))} {within}").drop("other_summary")
     is_neighbour = f"{squared_distance('x', 'y', 'other_x', 'other_y')} {within}"
-    found = lookup(seekers, partners, ["other_cx", "other_cy", "part"], "left_semi", is_neighbour)
-    return close.where("is_linked").select("node", "other").unionByName(found.select("node", "other"))
+    return lookup(seekers, _as_other(members), ["other_patch"], "left_semi", is_neighbour).select("node", "other")
+
+
+def _subdivided(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the box of each paired patch into equal parts. Returns the pairs of those parts, and their members."""
+    cuts = (f"width_bucket({axis}, summary.min{axis}, summary.max{axis}, {_PARTS_PER_AXIS})" for axis in "xy")
+    # A box without width has no buckets, and lies in the last part as a whole.
+    part = f"array({', '.join(f'least({cut}, {_PARTS_PER_AXIS})' for cut in cuts)})"
+    parents = pairs.select("patch", "summary").union(pairs.select("other_patch", "other_summary"))
+    members = lookup(members, parents.dropDuplicates(["patch"]), ["patch"])
+    members = stage(members.selectExpr("patch AS parent", f"{part} AS part", "site", "x", "y"))
+    parts = stage(members.groupBy("parent", "part").agg(*named(patch="min(site)", summary=_summary())))
+    pairs = pairs.selectExpr("node", "other", "patch AS parent", "other_patch AS other_parent")
+    pairs = pairs.join(parts.drop("part"), "parent").join(_as_other(parts.drop("part")), "other_parent")
+    members = lookup(members, parts.drop("summary"), ["parent", "part"]).select(*_MEMBER)
+    return pairs.drop("parent", "other_parent"), members
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))

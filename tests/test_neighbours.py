@@ -3,9 +3,10 @@ import random
 
 import pytest
 
-from planara.operators.clusters import density_clusters
+from planara.operators.clusters import _links_by_points, density_clusters
 from planara.operators.components import connected_components
 from planara.operators.nearest import nearest_neighbours, nearest_to
+from planara.session import TASK_ROWS
 from tests.support import clustering, frames, geometry
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.tables import grouped
@@ -73,3 +74,22 @@ def test_density_clusters(spark, at_any_size):
     expected = clustering.density_clusters([(key, *position) for key, position in enumerate(positions)], 1, 5)
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     assert_rows(density_clusters(frames.points(spark, positions), "id", 1, 5), expected)
+
+
+def test_crowds_that_just_miss_each_other_are_not_compared_pair_by_pair(spark, configure, monkeypatch):
+    n_compared = []
+
+    def counted(pairs, members, within):
+        n_compared.append(pairs.selectExpr("sum(summary.n_sites * other_summary.n_sites)").first()[0] or 0)
+        return _links_by_points(pairs, members, within)
+
+    monkeypatch.setattr("planara.operators.clusters._links_by_points", counted)
+    configure({TASK_ROWS: 2000})
+    # Two pairs of slanted rows that lie just over a radius apart. One point in the middle bridges the second pair.
+    row = [(0.05 + n / 1000, 0.65 - n / 1000) for n in range(600)]
+    positions = [(start + shift + x, shift + y) for start in (0, 7) for shift in (0, 0.708) for x, y in row]
+    positions.append((7.351, 0.351))
+    expected = clustering.density_clusters([(key, *position) for key, position in enumerate(positions)], 1, 5)
+    assert len({cluster for _, _, cluster in expected}) == 3
+    assert_rows(density_clusters(frames.points(spark, positions), "id", 1, 5), expected)
+    assert sum(n_compared) < len(row) ** 2
