@@ -1,9 +1,9 @@
 """Small files and listings, on whichever file system Spark is set up to reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -13,7 +13,7 @@ class Files:
     """The Hadoop file systems of a session."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
@@ -74,6 +74,26 @@ class Files:
                 with self._opened(part) as source:
                     copy(source, target, _COPY_BUFFER_BYTES)
 
+    def can_splice(self, path: str) -> bool:
+        """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
+        system, located = self._locate(path)
+        return system.hasPathCapability(located, "fs.capability.paths.concat")
+
+    def splice(self, parts: Sequence[str], path: str) -> None:
+        """Have the file system turn files of one folder, which were written for this purpose, into a single one."""
+        # Some file systems append to the target and others replace it. For an empty one, that is the same.
+        self.write(whole := f"{parts[0]}.whole", [])
+        system, joined = self._locate(whole)
+        system.concat(joined, self._array(self._path, [self._path(part) for part in parts if self.size(part)]))
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._settings)
+        modes = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        context.rename(joined, self._path(path), self._array(modes, [modes.OVERWRITE]))
+
+    def _array(self, item_class: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
+        array = self._gateway.new_array(item_class, len(items))
+        array[:] = items
+        return array
+
     def _opened(self, path: str) -> closing:
         system, located = self._locate(path)
         return closing(system.open(located))

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planara.files import Files
 from planara.functions.boxes import Box
 from planara.functions.literals import string
 from planara.geometry import Envelope, Kind, attributes_of, kind_of
@@ -23,7 +22,7 @@ from planara.raster.drawing import draw, draw_outlines, draw_points, fill_polygo
 from planara.raster.filters import blur, zoom_out
 from planara.sinks.images import save_image, save_tiled_image, save_tiles
 from planara.sinks.png import save_png
-from planara.sinks.svg import join_svg_fragments, save_svg_fragments, svg_elements
+from planara.sinks.svg import save_svg, svg_elements
 from planara.sinks.tables import write_table
 from planara.sources.loading import Input, Layout, reporting_loader
 from planara.sources.swaths import sample_points
@@ -118,7 +117,7 @@ def layered_map(spark: SparkSession, layers: Sequence[Layer], output: str, canva
     pixels, _ = together(
         spark,
         lambda: save_image(stage(front.drop("depth")), canvas, output),
-        lambda: save_svg_fragments(stage(union_all(drawings)), ["depth", "lot"], canvas, f"{output}/fragments"),
+        lambda: save_svg(stage(union_all(drawings)), ["depth", "lot"], canvas, f"{output}/fragments"),
     )
     return pixels
 
@@ -155,14 +154,13 @@ def vector_map(
 ) -> DataFrame:
     """Draw shapes as SVG, in the order of their lines: as a folder ``fragments`` and as the file ``map.svg``.
 
-    The fragments are written in parallel, the single file by one process; leave it out for large collections.
+    Unless the file system can join files, one process copies the single file; leave it out for large collections.
     """
     with reporting_loader(spark, output) as load:
         shapes = _identified(load(shapes, layout))
         elements = stage(svg_elements(shapes, canvas, ramp))
-        save_svg_fragments(elements, attributes_of(shapes), canvas, f"{output}/fragments")
-    if single_file:
-        join_svg_fragments(Files(spark), f"{output}/fragments", f"{output}/map.svg")
+        path = f"{output}/map.svg" if single_file else None
+        save_svg(elements, attributes_of(shapes), canvas, f"{output}/fragments", path)
     return elements
 
 

@@ -44,15 +44,23 @@ def svg_elements(shapes: DataFrame, canvas: Canvas, ramp: ChannelRamp) -> DataFr
     )
 
 
-def save_svg_fragments(elements: DataFrame, order: Sequence[str], canvas: Canvas, folder: str) -> None:
-    """Write text files in parallel that form one document when they are joined in name order."""
+def save_svg(elements: DataFrame, order: Sequence[str], canvas: Canvas, folder: str, path: str | None = None) -> None:
+    """Write text files in parallel that form one document when joined in name order, and that document at ``path``.
+
+    A file system that can join files gets a second set of them to do so. On any other, this process streams the copy.
+    """
     size = f'width="{canvas.width}" height="{canvas.height}" viewBox="0 0 {canvas.width} {canvas.height}"'
     opening = string(f'<svg xmlns="http://www.w3.org/2000/svg" {size}>')
     frame = elements.sparkSession.sql(f"VALUES (0, {opening}), (2, '</svg>') AS frame(section, element)")
-    document = elements.selectExpr("1 AS section", *order, "element").unionByName(frame, allowMissingColumns=True)
-    writer(document.orderBy("section", *order).select("element"), folder).text(folder)
+    sections = elements.selectExpr("1 AS section", *order, "element").unionByName(frame, allowMissingColumns=True)
+    document, files = sections.orderBy("section", *order).select("element"), Files(elements.sparkSession)
+    writer(document, folder).text(folder)
+    if path and files.can_splice(path):
+        document.write.text(draft := f"{folder}/_draft")
+        files.splice(_fragments(files, draft), path)
+    elif path:
+        files.concatenate(_fragments(files, folder), path)
 
 
-def join_svg_fragments(files: Files, folder: str, path: str) -> None:
-    """Stream the fragments of a folder into a single file."""
-    files.concatenate([f"{folder}/{name}" for name in files.names_in(folder) if name.startswith("part-")], path)
+def _fragments(files: Files, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.names_in(folder) if name.startswith("part-")]

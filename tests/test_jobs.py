@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 import pytest
 
 from planara import cli
+from planara.files import Files
 from planara.geometry import Envelope
 from planara.jobs import ingest, maps, places
 from planara.jobs.join import join_files, join_mapped
@@ -47,6 +48,18 @@ def output(tmp_path) -> Path:
     return tmp_path / "output"
 
 
+@pytest.fixture
+def joining_file_system(spark):
+    """Reach local files through Hadoop's plain file system, which can join them."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for key, value in settings.items():
+        hadoop.set(key, value)
+    yield
+    for key in settings:
+        hadoop.unset(key)
+
+
 def colours(pixels) -> dict:
     return {(px, py): value for px, py, value in rows_of(pixels.select("px", "py", "argb"))}
 
@@ -183,6 +196,16 @@ def test_choropleth_lays_outlines_over_fills(spark, text_file, output):
     assert (17, 6) not in values and read_png(output / "map.png") == ((20, 10), colours(pixels))
 
 
+def test_a_file_system_that_can_join_files_makes_the_svg(spark, text_file, output, joining_file_system, monkeypatch):
+    monkeypatch.delattr(Files, "concatenate")
+    for n_lines in (1, 20_000):
+        lines = [f"{n % 19},1,{n % 7},5,3,{n % 11}.5" for n in range(n_lines)]
+        maps.vector_map(spark, text_file("zones.csv", lines), str(output), canvas=CANVAS)
+        parts = [part.read_text() for part in sorted((output / "fragments").glob("part-*"))]
+        assert (output / "map.svg").read_text() == "".join(parts)
+    assert len(parts) > 1
+
+
 def test_both_svg_forms_are_the_same_document(spark, text_file, output):
     lines = [f"{n % 19},1,{n % 7},5,3,{n % 11}.5" for n in range(3000)] + ["90,90,91,90,91,91"]
     elements = maps.vector_map(spark, text_file("zones.csv", lines), str(output), canvas=CANVAS)
