@@ -29,7 +29,7 @@ def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
 def probe(
     point_id: int, time: datetime | None, x: float | None, device: int | None = 1, payload: int | None = None
 ) -> tuple:
-    return point_id, device, time, at(20, point_id), x, 1.0, payload
+    return point_id, device, time, at(20, point_id % 24), x, 1.0, payload
 
 
 class Landing:
@@ -178,8 +178,8 @@ def test_a_batch_opens_no_more_files_as_history_grows(spark, landing, monkeypatc
     assert opened[-1] == opened[4] > 0
 
     opened.clear()
-    for batch in range(5):
+    for batch in range(20):
         landing.deliver([probe(2 * batch, at(batch + 3, 1), 1.0), probe(2 * batch + 1, at(batch + 2, 2), 9.0)])
     zones = frames.polygons(spark, [geometry.rectangle(0, 0, 2, 2)], "line_id")
-    assert track_zone_transitions(spark, landing.feed, zones, landing.output).count() == 9
-    assert opened[-1] == opened[2] > 0
+    assert track_zone_transitions(spark, landing.feed, zones, landing.output).count() == 39
+    assert opened[-1] == opened[4] > 0
