@@ -1,5 +1,6 @@
 """Texts as sequences of tokens with hashed features, and token labels derived from labels of whole documents."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,15 +10,19 @@ import pyarrow as pa
 from planara.kernels.arrays import run_starts
 from planara.llm.batches import code_points, fold, mix
 
+_STEM_LENGTHS = (4, 5, 7)
+
 N_FEATURES = 1 << 21
+TOKEN_FEATURES = 1 + len(_STEM_LENGTHS)
 
-_STEM_LENGTHS = (4, 5, 7)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A cue is at least this many times as frequent in marked documents as in the others.
 _CUE_RATIO = 8
 # Features seen less often can prove nothing, so they do not count as tested.
 _LEAST_TESTED = 3
 _MARKS_PER_TEXT = 4
+# Tokens are sorted and looked up in this many parts, which needs far less room than they take themselves.
+_PARTS = 32
 
 
 class Tokens(NamedTuple):
@@ -70,11 +75,10 @@ def has_cue(features: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
 
     A word counts once for each word that it follows, so that repeating a phrase adds no evidence.
     """
-    counted = _first_of_each((np.roll(features[0], 1).astype(np.int64) * N_FEATURES + features[0]) * 2 + is_marked)
     marked, other = np.zeros((2, N_FEATURES), np.int32)
-    for of_tokens in features:
-        np.add.at(marked, of_tokens[counted & is_marked], np.int32(1))
-        np.add.at(other, of_tokens[counted & ~is_marked], np.int32(1))
+    for counted in _first_of_each_pair(features[0], is_marked):
+        np.add.at(marked, features[:, counted[is_marked[counted]]].ravel(), np.int32(1))
+        np.add.at(other, features[:, counted[~is_marked[counted]]].ravel(), np.int32(1))
     is_cue = np.zeros(N_FEATURES, bool)
     if marked.any() and other.any():
         share, tested = marked.sum() / (marked + other).sum(), np.flatnonzero(marked + other >= _LEAST_TESTED)
@@ -83,12 +87,13 @@ def has_cue(features: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
         evidence = (counts * np.log(counts.clip(1) / expected)).sum(axis=0)
         is_lopsided = counts[0] * (1 - share) >= _CUE_RATIO * counts[1] * share
         is_cue[tested] = is_lopsided & (evidence > np.log1p(len(tested)))
-    return np.any([is_cue[of_tokens] for of_tokens in features], axis=0)
+    return np.concatenate([is_cue[part].any(axis=0) for part in np.array_split(features, _PARTS, axis=1)])
 
 
-def _first_of_each(values: np.ndarray) -> np.ndarray:
-    """Marks one item for each distinct value. The values are sorted in place, to save a copy."""
-    order, is_first = np.argsort(values), np.zeros(len(values), bool)
-    values.sort()
-    is_first[order] = run_starts(values)
-    return is_first
+def _first_of_each_pair(words: np.ndarray, is_marked: np.ndarray) -> Iterator[np.ndarray]:
+    """The first token of each distinct combination of word, word before it and label, a range of words at a time."""
+    width = N_FEATURES // _PARTS
+    for lowest in range(0, N_FEATURES, width):
+        at = np.flatnonzero((words >= lowest) & (words < lowest + width))
+        pairs = (words[at - 1].astype(np.int64) * N_FEATURES + words[at]) * 2 + is_marked[at]
+        yield at[np.unique(pairs, return_index=True)[1]]

@@ -17,7 +17,7 @@ from planara.llm.batches import over_texts, text_slices, valid_text
 from planara.llm.columns import attach, quoted, restore, set_aside
 from planara.llm.crf import ChainModel, fit_chain_model
 from planara.llm.logistic import fit_logistic, sigmoid
-from planara.llm.token_features import N_FEATURES, Tokens, has_cue, originals, tokenize
+from planara.llm.token_features import N_FEATURES, TOKEN_FEATURES, Tokens, has_cue, originals, tokenize
 from planara.plans.staging import store
 
 THRESHOLD = 0.5
@@ -58,12 +58,11 @@ def learn_toxicity(
     documents from others, as when it is empty or all of one class, the model finds nothing toxic.
     """
     texts, is_toxic = _sample(docs, labels, most_documents, most_bytes, key, text, label)
-    field = _fit_field(texts, is_toxic)
-    if field is None:
-        return ToxicityModel(ChainModel(np.zeros(N_FEATURES, np.float32), -np.inf, 0.0), np.array(_ASSUMED_CURVE))
-    evidence = np.concatenate([_tag(texts[part], field)[2] for part in text_slices(texts, _TRAINING_SLICE_BYTES)])
-    curve = fit_logistic(evidence, is_toxic, np.ones(len(texts)), np.array(_ASSUMED_CURVE), _CURVE_PULL)
-    return ToxicityModel(field, curve)
+    _release_memory()
+    model = _fit(texts, is_toxic)
+    del texts
+    _release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -99,26 +98,55 @@ def _tag(texts: pa.Array, field: ChainModel) -> tuple[Tokens, np.ndarray, np.nda
     return tokens, chances, np.column_stack([np.ones(len(texts)), n_toxic / (n_toxic + 1), np.log1p(percent)])
 
 
-def _fit_field(texts: pa.Array, is_toxic: np.ndarray) -> ChainModel | None:
-    rows, features, seen = [], [], set()
+def _fit(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
+    chains = _training_chains(*_original_tokens(texts, is_toxic))
+    if chains is None:
+        return ToxicityModel(ChainModel(np.zeros(N_FEATURES, np.float32), -np.inf, 0.0), np.array(_ASSUMED_CURVE))
+    field = fit_chain_model(*chains, N_FEATURES)
+    evidence = np.concatenate([_tag(texts[part], field)[2] for part in text_slices(texts, _TRAINING_SLICE_BYTES)])
+    curve = fit_logistic(evidence, is_toxic, np.ones(len(texts)), np.array(_ASSUMED_CURVE), _CURVE_PULL)
+    return ToxicityModel(field, curve)
+
+
+def _original_tokens(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of the texts that are no copies: its features, whether it starts its text, and its label."""
+    # A token and its separator take two bytes at least. The room that stays unwritten takes no memory.
+    room = (texts.nbytes + len(texts)) // 2
+    features, (is_first, is_marked) = np.empty((TOKEN_FEATURES, room), np.int32), np.empty((2, room), bool)
+    n_tokens, seen = 0, set()
     for part in text_slices(texts, _TRAINING_SLICE_BYTES):
         tokens = tokenize(texts[part])
         is_original = originals(tokens, is_toxic[part], seen)[tokens.row]
-        rows.append(tokens.row[is_original] + part.start)
-        features.append(tokens.features[:, is_original])
-    rows, features = np.concatenate(rows), np.concatenate(features, axis=1)
-    is_cue = has_cue(features, is_toxic[rows])
+        rows = tokens.row[is_original]
+        at = slice(n_tokens, n_tokens + len(rows))
+        features[:, at] = tokens.features[:, is_original]
+        is_first[at], is_marked[at], n_tokens = run_starts(rows), is_toxic[part][rows], at.stop
+    return features[:, :n_tokens], is_first[:n_tokens], is_marked[:n_tokens]
+
+
+def _training_chains(
+    features: np.ndarray, is_first: np.ndarray, is_marked: np.ndarray
+) -> tuple[np.ndarray, ...] | None:
+    """The features, chain starts, tags and counts of the tokens to train on, or None if no token has a cue."""
+    is_cue = has_cue(features, is_marked)
     if not is_cue.any():
         return None
 
-    is_first = run_starts(rows)
     is_first[::_CHAIN_TOKENS] = True
-    chains = np.cumsum(is_first, dtype=np.int32)
-    holds_cue = np.bincount(chains[is_cue], minlength=chains[-1] + 1) > 0
-    stride = len(holds_cue) // _PLAIN_CHAINS + 1
-    used = np.flatnonzero(holds_cue[chains] | (chains % stride == 0))
-    counts = np.where(holds_cue[chains[used]], 1.0, stride)
-    return fit_chain_model(features[:, used], is_first[used], is_cue[used] & is_toxic[rows[used]], counts, N_FEATURES)
+    starts = np.flatnonzero(is_first)
+    lengths, holds_cue = np.diff(starts, append=len(is_first)), np.logical_or.reduceat(is_cue, starts)
+    stride = (len(starts) + 1) // _PLAIN_CHAINS + 1
+    is_used = holds_cue.copy()
+    is_used[stride - 1 :: stride] = True
+    used = np.flatnonzero(np.repeat(is_used, lengths))
+    counts = np.repeat(np.where(holds_cue[is_used], 1.0, stride), lengths[is_used])
+    return features[:, used], is_first[used], is_cue[used] & is_marked[used], counts
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the GNU C library would keep it for the rest of the job."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _sample(

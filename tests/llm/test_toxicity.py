@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from planara.llm.crf import ChainModel, fit_chain_model
+from planara.llm.token_features import N_FEATURES, TOKEN_FEATURES, has_cue
 from planara.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpus import AWKWARD, column, documents, edited, frame, prose
 
@@ -62,3 +64,22 @@ def test_new_texts_are_scored_and_their_insults_located(spark, model):
 def test_without_contrast_in_the_sample_nothing_is_toxic(spark, values, options):
     docs = documents(spark, [*map(insulting, range(20)), *(prose(n, 100) for n in range(100, 120))])
     assert drop_toxic(docs, learn_toxicity(docs, labels(spark, values), **options)).count() == 40
+
+
+def test_texts_with_a_token_for_every_two_bytes_are_learned_from(spark):
+    docs = documents(spark, ["a", "b " * 5000 + "b", "c.d"])
+    assert drop_toxic(docs, learn_toxicity(docs, labels(spark, [0, 0, 0]))).count() == 3
+
+
+def test_finding_cues_takes_less_than_half_the_room_of_the_tokens():
+    draw = np.random.default_rng(1)
+    words = draw.choice(np.arange(1, N_FEATURES, 100, dtype=np.int32), 6_000_000)
+    is_marked = np.arange(len(words)) < len(words) // 10
+    words[: len(words) // 10 : 500] = 0
+    features = np.tile(words, (TOKEN_FEATURES, 1))
+    tracemalloc.start()
+    try:
+        found, (_, peak) = has_cue(features, is_marked), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(found, words == 0) and peak < features.nbytes / 2
