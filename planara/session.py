@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.planara.broadcastBytes"
 TASK_ROWS = "spark.planara.taskRows"
+TASK_BYTES = "spark.planara.taskBytes"
 
 _SPARK_THRESHOLDS = ("spark.sql.adaptive.autoBroadcastJoinThreshold", "spark.sql.autoBroadcastJoinThreshold")
 _DEFAULT_BROADCAST_BYTES = 64 << 20
+_DEFAULT_TASK_BYTES = 16 << 20
 
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +53,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is split over several tasks."""
     return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The measured size, in bytes, of the rows that one task gets to group or sort. It needs a multiple of that."""
+    return int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from planara.functions.boxes import Box
 from planara.geometry import Envelope
+from planara.plans.shares import distinct_by
 
 PROBE_SCHEMA = (
     "point_id bigint, device_id bigint, observed_at timestamp_ntz, arrived_at timestamp_ntz,"
@@ -20,4 +21,4 @@ def located(probes: DataFrame) -> DataFrame:
 
 def once(probes: DataFrame, *attributes: str) -> DataFrame:
     """One row per ``point_id``, with its position and the named attributes."""
-    return probes.select("point_id", "x", "y", *attributes).dropDuplicates(["point_id"])
+    return distinct_by(probes.select("point_id", "x", "y", *attributes), ["point_id"])
