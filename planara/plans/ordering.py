@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.plans.frames import named
+from planara.plans.shares import n_shares, sized
 from planara.plans.skew import lookup
 from planara.plans.staging import stage
 
@@ -14,8 +15,15 @@ _BORDER_TABLE_BYTES = 64 << 20
 
 
 def in_runs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Cut the rows, in order of key and then as given, into numbered runs (``run``) of about equally many."""
-    return stage(rows.repartitionByRange(key, *order).withColumn("run", F.spark_partition_id()))
+    """Cut the rows, in order of key and then as given, into numbered runs (``run``) of about equally many.
+
+    More rows make more runs, not longer ones. Large inputs come with one task per run, in which work by run stays.
+    """
+    rows, n_bytes = sized(rows)
+    n_runs = n_shares(rows.sparkSession, n_bytes)
+    ranges = rows.repartitionByRange(n_runs, key, *order) if n_runs else rows.repartitionByRange(key, *order)
+    runs = stage(ranges.withColumn("run", F.spark_partition_id()))
+    return runs.repartitionById(n_runs, "run") if n_runs else runs
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planara.plans.skew import measure
+from planara.plans.skew import Measured, measure
 from planara.plans.staging import rereadable
 from planara.session import task_bytes
 
@@ -38,3 +38,8 @@ def distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     distinct = deal(rows, keys, n_bytes).dropDuplicates(list(keys))
     _dealt[distinct] = n_bytes
     return distinct
+
+
+def sized(rows: DataFrame) -> Measured:
+    """The rows and their size. They are staged to measure it, unless it is known."""
+    return Measured(rows, _dealt[rows]) if rows in _dealt else measure(rows)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.analysis.districts import tag_with_district
+from planara.jobs.trips import split_trips
+from planara.plans.ordering import in_runs, with_previous
 from planara.session import TASK_BYTES
 from planara.sources.probes import once
 from tests.support import frames
@@ -34,3 +36,14 @@ def test_probes_are_tagged_with_their_district_in_bounded_shares(spark, points):
     tagged = tag_with_district(districts, once(points.union(points.where("point_id % 7 = 0"))))
     assert_rows(tagged, [(n, 0, "strip", 1) if n <= 180 else (n, None, None, 0) for n in IDS])
     assert fullest_task(tagged) <= MOST_ROWS
+
+
+def test_a_longer_track_is_sorted_in_more_runs(points):
+    clock = "to_timestamp_ntz(timestamp_seconds(point_id + 2000 * (point_id div 1000))) AS observed_at"
+    track = points.selectExpr("point_id", "x / 32 AS x", "y", "1L AS device_id", clock)
+    trips = split_trips(track).select("first.point_id", "n_probes", "length", "seconds")
+    assert_rows(trips, [(first, 1000, 999 / 32, 999) for first in IDS[::1000]])
+    previous = with_previous(track, "device_id", ["observed_at"], "point_id").select("point_id", "previous")
+    assert_rows(previous, [(n, n - 1 if n else None) for n in IDS])
+    runs = in_runs(track, "device_id", ["observed_at"])
+    assert fullest_task(runs.selectExpr("rank() OVER (PARTITION BY device_id, run ORDER BY x)")) <= MOST_ROWS
