@@ -12,6 +12,7 @@ grids the guests are broadcast if they are small. Otherwise both sides are shuff
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
 from planara.plans.frames import union_all
+from planara.plans.shares import deal, in_shares, n_shares
 from planara.plans.sizes import row_bytes
 from planara.plans.skew import SALTS, measure, salted_join
 from planara.plans.staging import rereadable, stage_measured
@@ -35,6 +37,8 @@ _PLACEMENT = [*_CELL_KEY, *SALTS]
 _SHARE_WORTH_A_GRID = 0.05
 # Its cell key makes even the narrowest point at most this many times as large.
 _KEYED_POINT_GROWTH = 2
+# The sizes of keyed rows allow for the most copies and the widest keys, so a task can take this many shares of them.
+_KEYED_SHARES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -106,21 +110,25 @@ def join_points(
     index: CellIndex,
     x: Sql = "x",
     y: Sql = "y",
-    refine: Callable[[DataFrame], DataFrame] = lambda candidates: candidates,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
     on: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with the indexed rows whose box holds it, and that agree with it in the columns ``on``.
 
-    ``refine`` is applied where the pairs arise. If it groups by all their scalar columns, it adds no shuffle to a
-    shuffled join, nor to a broadcast one whose points are partitioned by some of their columns.
+    ``refine`` is applied where the pairs arise, and may group by all their scalar columns. Unless the points are few
+    enough to be broadcast, they are dealt into bounded shares for it: a task then holds the pairs of one share only.
     """
     points, n_bytes = (points, math.inf) if index.fits_broadcast() else measure(points)
 
-    def guests(grids: list[int]) -> DataFrame:
-        return _with_cells(points.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
+    def guests(rows: DataFrame, grids: list[int]) -> DataFrame:
+        return _with_cells(rows.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
 
-    visits = _visit(guests, _KEYED_POINT_GROWTH * n_bytes, index, list(index.grid_bytes), Box.named().holds(x, y), on)
-    return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visits)
+    keyed_bytes, in_box = _KEYED_POINT_GROWTH * n_bytes, Box.named().holds(x, y)
+    visit = partial(_visit, partial(guests, points), keyed_bytes, index, list(index.grid_bytes), in_box, on)
+    if not refine:
+        return union_all(pairs.drop(*_PLACEMENT) for pairs in visit())
+    dealt = in_shares(points) if index.fits_broadcast() else deal(points, points.columns, n_bytes)
+    return union_all(refine(pairs).drop(*_PLACEMENT) for pairs in visit(dealt_guests=partial(guests, dealt)))
 
 
 def join_boxes(left: CellIndex, right: CellIndex, shared: Sequence[str] = ()) -> DataFrame:
@@ -168,8 +176,12 @@ def _visit(
     grids: list[int],
     condition: Sql,
     on: Sequence[str] = (),
+    dealt_guests: Callable[[list[int]], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
-    """Pair guests with the hosts of their cells: once for the grids that can be broadcast, and once for the rest."""
+    """Pair guests with the hosts of their cells: once for the grids that can be broadcast, and once for the rest.
+
+    ``dealt_guests`` are the same guests in bounded shares. With them, the shuffled join gets bounded shares too.
+    """
     by_bytes = sorted(grids, key=hosts.grid_bytes.get)
     limit = broadcast_limit(hosts.rows.sparkSession)
     n_small = sum(total <= limit for total in accumulate(hosts.grid_bytes[grid] for grid in by_bytes))
@@ -180,11 +192,14 @@ def _visit(
         return _with_cells(rows.where(f"array_contains({_listed(some_grids)}, _grid)"), Box.named(hosts.prefix))
 
     if small:
-        yield guests(small).join(F.broadcast(at_home(small)), keys).where(condition).drop(*_CELL_KEY)
+        streamed = (dealt_guests or guests)(small)
+        yield streamed.join(F.broadcast(at_home(small)), keys).where(condition).drop(*_CELL_KEY)
     if large and guest_bytes_per_grid * len(large) <= limit:
         yield at_home(large).join(F.broadcast(guests(large)), keys).where(condition).drop(*_CELL_KEY)
     elif large:
-        yield salted_join(guests(large), at_home(large), keys).where(condition)
+        n_bytes = sum(guest_bytes_per_grid + hosts.grid_bytes[grid] for grid in large)
+        n_tasks = n_shares(hosts.rows.sparkSession, n_bytes / _KEYED_SHARES_PER_TASK) if dealt_guests else None
+        yield salted_join(guests(large), at_home(large), keys, n_tasks=n_tasks).where(condition)
 
 
 def _listed(grids: Sequence[int]) -> Sql:

@@ -43,3 +43,12 @@ def distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sized(rows: DataFrame) -> Measured:
     """The rows and their size. They are staged to measure it, unless it is known."""
     return Measured(rows, _dealt[rows]) if rows in _dealt else measure(rows)
+
+
+def in_shares(rows: DataFrame) -> DataFrame:
+    """The rows, ready to be grouped by all of their columns in bounded shares. No rows are dealt twice."""
+    if rows not in _dealt and not rows.isStreaming:
+        staged, n_bytes = measure(rows)
+        rows = deal(staged, rows.columns, n_bytes)
+        _dealt[rows] = n_bytes
+    return rows

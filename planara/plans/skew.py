@@ -56,21 +56,28 @@ def lookup(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Sql = "true"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Sql = "true",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join in which each busy key is spread over a grid of tasks.
 
     The rows of such a key are dealt into parts on each side, and every left part meets every right part once.
     Only an inner join deals the right side; in left, semi and anti joins each left row sees all of its partners.
-    Both sides are read twice, so they should be staged or cheap.
+    Both sides are read twice, so they should be staged or cheap. Without ``n_tasks``, Spark chooses their number.
 
     If any key was split, the result keeps the :data:`SALTS`: grouping by them and the keys needs no further shuffle.
     """
     splits = _busy_keys(left, right, keys, split_right=how == "inner")
-    if splits is None:
-        return _join(left, right, keys, how, condition, "merge")
-    left, right = _salted(left, splits, keys, "left", "right"), _salted(right, splits, keys, "right", "left")
-    return _join(left, right, [*keys, *SALTS], how, condition, "merge")
+    if splits is not None:
+        left, right = _salted(left, splits, keys, "left", "right"), _salted(right, splits, keys, "right", "left")
+        keys = [*keys, *SALTS]
+    if n_tasks:
+        left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+    return _join(left, right, keys, how, condition, "merge")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sql, limit: int, rank: str = "rank") -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.analysis.districts import tag_with_district
+from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
 from planara.plans.ordering import in_runs, with_previous
-from planara.session import TASK_BYTES
+from planara.session import BROADCAST_BYTES, TASK_BYTES
 from planara.sources.probes import once
 from tests.support import frames
 from tests.support.comparing import assert_rows, rows_of
@@ -47,3 +48,13 @@ def test_a_longer_track_is_sorted_in_more_runs(points):
     assert_rows(previous, [(n, n - 1 if n else None) for n in IDS])
     runs = in_runs(track, "device_id", ["observed_at"])
     assert fullest_task(runs.selectExpr("rank() OVER (PARTITION BY device_id, run ORDER BY x)")) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20])
+def test_saved_points_meet_their_windows_in_bounded_shares(spark, points, configure, tmp_path, broadcast_bytes):
+    configure({BROADCAST_BYTES: broadcast_bytes})
+    triangles = [[frames.ring((n, 0), (n + 1, 0), (n, 1))] for n in IDS[::2]]
+    save_on_grid(spark, points, str(tmp_path), 4)
+    held = join_on_grid(spark, frames.polygons(spark, triangles, "window"), str(tmp_path))
+    assert_rows(held.select("window", "point_id"), [(n // 2, n) for n in IDS])
+    assert fullest_task(held) <= MOST_ROWS
