@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from planara.plans.skew import Measured, measure
-from planara.plans.staging import rereadable
+from planara.plans.staging import rereadable, store
 from planara.session import task_bytes
 
 # The sizes of the frames that are partitioned by some of their columns into bounded shares, or that fit one share.
@@ -52,3 +52,9 @@ def in_shares(rows: DataFrame) -> DataFrame:
         rows = deal(staged, rows.columns, n_bytes)
         _dealt[rows] = n_bytes
     return rows
+
+
+def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store rows whose number cannot be foreseen, such as the pairs of a join, and deal them by their real size."""
+    stored, n_bytes = measure(store(rows))
+    return deal(stored, keys, n_bytes)

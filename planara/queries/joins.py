@@ -13,6 +13,7 @@ from planara.operators.estimates import estimate_pairs
 from planara.operators.joins import spatial_join
 from planara.plans.concurrency import together
 from planara.plans.frames import named
+from planara.plans.shares import regroup
 from planara.plans.staging import stage
 from planara.queries.tables import Tables
 from planara.sources.mappers import labelled_box_mapper, wkt_payload_mapper
@@ -134,8 +135,9 @@ def distance_join(spark: SparkSession, folder: str) -> DataFrame:
 def shape_distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored shape with the landmarks in or near any of its pieces."""
     tables = Tables(spark, folder)
-    pairs = distance.distance_join(tables.shapes(), tables.landmarks(), NEAR)
-    return pairs.groupBy("shape_id", "landmark_id").agg(*named(distance="min(distance)"))
+    pieces = distance.distance_join(tables.shapes(), tables.landmarks(), NEAR).drop("x", "y")
+    pair = ["shape_id", "landmark_id"]
+    return regroup(pieces, pair).groupBy(*pair).agg(*named(distance="min(distance)"))
 
 
 def nearest_road(spark: SparkSession, folder: str) -> DataFrame:

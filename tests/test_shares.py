@@ -10,7 +10,9 @@ from planara.analysis.districts import tag_with_district
 from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
 from planara.plans.ordering import in_runs, with_previous
+from planara.queries.joins import shape_distance_join
 from planara.session import BROADCAST_BYTES, TASK_BYTES
+from planara.sources.lines import LINE_SCHEMA
 from planara.sources.probes import once
 from tests.support import frames
 from tests.support.comparing import assert_rows, rows_of
@@ -58,3 +60,14 @@ def test_saved_points_meet_their_windows_in_bounded_shares(spark, points, config
     held = join_on_grid(spark, frames.polygons(spark, triangles, "window"), str(tmp_path))
     assert_rows(held.select("window", "point_id"), [(n // 2, n) for n in IDS])
     assert fullest_task(held) <= MOST_ROWS
+
+
+def test_the_nearest_piece_of_a_shape_is_found_in_bounded_shares(spark, points, tmp_path):
+    piece = f"((0 -1, {EAST} -1, {EAST} 1, 0 1, 0 -1))"
+    shapes = frames.frame(spark, [(7, f"MULTIPOLYGON({piece}, {piece})")], "shape_id bigint, wkt string")
+    shapes.write.parquet(f"{tmp_path}/stored_shapes.parquet")
+    landmarks = frames.frame(spark, [(n, "landmarks.csv", f"{n},0") for n in IDS], LINE_SCHEMA)
+    landmarks.write.parquet(f"{tmp_path}/landmark_lines.parquet")
+    pairs = shape_distance_join(spark, str(tmp_path))
+    assert_rows(pairs, [(7, n, 0.0) for n in IDS if n <= EAST])
+    assert fullest_task(pairs) <= MOST_ROWS
