@@ -13,8 +13,9 @@ from planara.operators.crowds import partial_counts
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
 from planara.plans.frames import named, union_all
-from planara.plans.skew import lookup
-from planara.plans.staging import rereadable, stage
+from planara.plans.shares import deal, in_shares
+from planara.plans.skew import lookup, measure
+from planara.plans.staging import rereadable
 from planara.session import task_rows
 
 
@@ -47,8 +48,16 @@ def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggr
     match. Points that are not ``eligible`` match nothing.
     """
     windows = index_shapes(windows)
-    points = points if windows.cells.fits_broadcast() else stage(points)
-    matches = union_all([spatial_join(windows, points).where(eligible), points])
+
+    def with_matches(rows: DataFrame) -> DataFrame:
+        return union_all([spatial_join(windows, rows).where(eligible), rows])
+
+    if windows.cells.fits_broadcast():
+        # Matches arise in the task of their point, and a union of equally partitioned frames keeps them there.
+        matches = with_matches(in_shares(points))
+    else:
+        staged, n_bytes = measure(points)
+        matches = deal(with_matches(staged), points.columns, n_bytes)
     return matches.groupBy(*points.columns).agg(*named(**aggregates))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planara.analysis.coverage import best_coverage
 from planara.analysis.districts import tag_with_district
 from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
@@ -71,3 +72,11 @@ def test_the_nearest_piece_of_a_shape_is_found_in_bounded_shares(spark, points,
     pairs = shape_distance_join(spark, str(tmp_path))
     assert_rows(pairs, [(7, n, 0.0) for n in IDS if n <= EAST])
     assert fullest_task(pairs) <= MOST_ROWS
+
+
+def test_the_best_coverage_is_chosen_in_bounded_shares(spark, points, at_any_size):
+    windows = frames.polygons(spark, [STRIP, STRIP], "window_id")
+    windows = windows.selectExpr("*", "0 AS piece", "int(window_id - 90) AS payload")
+    best = best_coverage(windows, points.selectExpr("*", "-80 AS payload"))
+    assert_rows(best, [(n, 2, 1, 0, -89, 9) if n <= EAST else (n, 0, None, None, None, None) for n in IDS])
+    assert fullest_task(best) <= MOST_ROWS
