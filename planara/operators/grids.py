@@ -4,16 +4,24 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from planara.functions.literals import double, doubles
 from planara.functions.quantiles import cuts_of, interval
 from planara.geometry import BOX
 from planara.operators.collections import box_of
-from planara.plans.frames import named
+from planara.plans.frames import named, union_all
+from planara.plans.sizes import row_bytes
+from planara.plans.skew import Measured, lookup
+from planara.plans.staging import rereadable, stage_measured, store
 
 _GRID_SCHEMA = pa.schema([("strip", pa.int32()), ("cell", pa.int32()), *((bound, pa.float64()) for bound in BOX)])
 
+# A pass of the quadtree keeps at most 4^3 counts for each crowded square.
+_DEPTHS_PER_PASS = 3
+# There is at most one crowded square for every ``capacity`` points.
+_CROWDED_TABLE_BYTES = 64 << 20
+
 
 def regular_cells(shapes: DataFrame, cell_size: float) -> DataFrame:
     """One row per shape and square cell ``cx, cy`` that its box touches; ``is_first`` marks the lowest of them.
@@ -103,20 +111,42 @@ class BalancedGrid:
 def quadtree_cells(points: DataFrame, capacity: int = 500, max_depth: int = 20, root_size: float = 256) -> DataFrame:
     """Squares ``depth, cx, cy`` with their ``n_points``, quartered for as long as they hold more than ``capacity``.
 
-    A square is final if it is not split but its parent is. So counting the quarters of every occupied square, at
-    all depths in one aggregation, settles the whole tree without a pass per depth.
+    The tree is counted from the top, a few depths per pass, and only inside the squares that the pass before found
+    crowded. So the number of counts follows the size of the tree, and not the number of distinct positions.
     """
     finest = double(root_size / 2**max_depth)
+    positions = store(points.selectExpr(*(f"floor({axis} / {finest}) AS finest_{axis}" for axis in "xy")))
+
+    def square_at(depth: int) -> list[Column]:
+        return named(**{f"c{axis}": f"shiftright(finest_{axis}, {max_depth - depth})" for axis in "xy"})
+
+    passes, unsettled, is_crowded = [], positions, f"count > {capacity}"
+    for top in range(0, max_depth + 1, _DEPTHS_PER_PASS):
+        bottom = min(top + _DEPTHS_PER_PASS - 1, max_depth)
+        counts = unsettled.groupBy(*square_at(bottom)).count()
+        counts, size = stage_measured(counts, n_bytes=f"sum(IF({is_crowded}, {row_bytes(counts.schema)}, 0))")
+        passes.append(counts.selectExpr("*", f"{top} AS top", f"{bottom} AS bottom"))
+        if bottom == max_depth or not size["n_bytes"]:
+            break
+        crowded, placed = Measured(counts.where(is_crowded), size["n_bytes"]), positions.select("*", *square_at(bottom))
+        unsettled = lookup(rereadable(placed), crowded, ["cx", "cy"], "left_semi", most_bytes=_CROWDED_TABLE_BYTES)
+    return _final_squares(union_all(passes), capacity, max_depth)
+
+
+def _final_squares(squares: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+    """The leaves of the tree, from counted squares of depth ``bottom`` that stand for the depths from ``top`` on.
+
+    A square is final if it is not split but its parent is. So counting the quarters of every occupied square, at
+    all depths in one aggregation, settles the whole tree.
+    """
     quarters = [(dx, dy) for dx in (0, 1) for dy in (0, 1)]
     counts = ", ".join(
         f"struct({dx} AS dx, {dy} AS dy, sum(IF(cx & 1 = {dx} AND cy & 1 = {dy}, count, 0)) AS n_points)"
         for dx, dy in quarters
     )
     return (
-        points.groupBy(*named(cx=f"floor(x / {finest})", cy=f"floor(y / {finest})"))
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {max_depth})) AS depth")
-        .selectExpr("depth", *(f"shiftright({axis}, {max_depth} - depth) AS {axis}" for axis in ("cx", "cy")), "count")
+        squares.selectExpr("*", "explode(sequence(top, bottom)) AS depth")
+        .selectExpr("depth", *(f"shiftright({axis}, bottom - depth) AS {axis}" for axis in ("cx", "cy")), "count")
         .groupBy("depth", *named(parent_x="shiftright(cx, 1)", parent_y="shiftright(cy, 1)"))
         .agg(*named(in_parent="sum(count)", quarters=f"array({counts})"))
         .where(f"in_parent > {capacity} OR depth = 0")

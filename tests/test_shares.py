@@ -1,6 +1,7 @@
 """More data makes more tasks, and not larger ones."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from planara.analysis.coverage import best_coverage
 from planara.analysis.districts import tag_with_district
 from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
+from planara.operators.grids import quadtree_cells
 from planara.plans.ordering import in_runs, with_previous
 from planara.queries.joins import shape_distance_join
 from planara.session import BROADCAST_BYTES, TASK_BYTES
@@ -80,3 +82,38 @@ def test_the_best_coverage_is_chosen_in_bounded_shares(spark, points, at_any_siz
     best = best_coverage(windows, points.selectExpr("*", "-80 AS payload"))
     assert_rows(best, [(n, 2, 1, 0, -89, 9) if n <= EAST else (n, 0, None, None, None, None) for n in IDS])
     assert fullest_task(best) <= MOST_ROWS
+
+
+def quadtree_leaves(positions: list, capacity: int, max_depth: int, depth: int = 0) -> list[tuple]:
+    squares, side, leaves = defaultdict(list), 256 / 2**depth, []
+    for x, y in positions:
+        squares[math.floor(x / side), math.floor(y / side)].append((x, y))
+    for square, held in squares.items():
+        is_split = len(held) > capacity and depth < max_depth
+        leaves += quadtree_leaves(held, capacity, max_depth, depth + 1) if is_split else [(depth, *square, len(held))]
+    return leaves
+
+
+def test_a_quadtree_keeps_far_fewer_counts_than_positions(spark, monkeypatch):
+    positions = [(n % 60 / 7 - 4, n // 60 / 7 - 4) for n in IDS]
+    scattered, grouped = frames.points(spark, positions), []
+    group_by = type(scattered).groupBy
+
+    def watched(frame, *keys):
+        grouped.append(group_by(frame, *keys))
+        return grouped[-1]
+
+    monkeypatch.setattr(type(scattered), "groupBy", watched)
+    assert_rows(quadtree_cells(scattered), quadtree_leaves(positions, 500, 20))
+    assert max(groups.count().count() for groups in grouped) <= N_POINTS / 4
+
+
+@pytest.mark.parametrize("max_depth", [0, 7, 20])
+def test_a_quadtree_splits_a_pile_down_to_its_last_depth(spark, max_depth):
+    positions = [(-3.3, 1.7)] * 9 + [(n * n / 40 - 9, n / 3) for n in range(40)]
+    leaves = quadtree_cells(frames.points(spark, positions), capacity=4, max_depth=max_depth)
+    assert_rows(leaves, quadtree_leaves(positions, 4, max_depth))
+
+
+def test_a_quadtree_without_points_has_no_squares(spark):
+    assert_rows(quadtree_cells(frames.points(spark, [])), [])
