@@ -10,6 +10,7 @@ from planara.operators.collections import as_polygons, box_of, collapse_copies,
 from planara.operators.points import NEAR_EDGE, relate_points
 from planara.plans.cells import CellIndex, join_points
 from planara.plans.frames import named
+from planara.plans.shares import regroup
 from planara.plans.skew import lookup
 
 
@@ -41,11 +42,14 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, limit: float)
     Among shapes that are equally near but for rounding, as roads at a junction, the lowest key wins.
     """
     distinct = keep(collapse_copies(shapes, **{key: f"min({key})"}), key)
+    pairs = distance_join(distinct, points.select("x", "y").distinct(), limit)
+    # A window normalises doubles, and would not recognise a partitioning by the coordinates themselves.
     nearest = (
-        distance_join(distinct, points.select("x", "y").distinct(), limit)
-        .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS shortest")
+        regroup(pairs.selectExpr("*", "hash(x, y) AS _place"), ["_place"])
+        .selectExpr("*", "min(distance) OVER (PARTITION BY _place, x, y) AS shortest")
         .where(f"distance <= shortest + {double(measures.SMALLEST_DISTANCE)}")
-        .groupBy("x", "y")
+        .groupBy("_place", "x", "y")
         .agg(*named(**{key: f"min({key})"}, distance="min(distance)"))
+        .drop("_place")
     )
     return lookup(points, nearest, ["x", "y"], "left")

@@ -11,6 +11,7 @@ from planara.analysis.coverage import best_coverage
 from planara.analysis.districts import tag_with_district
 from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
+from planara.operators import distance
 from planara.operators.grids import quadtree_cells
 from planara.plans.ordering import in_runs, with_previous
 from planara.queries.joins import shape_distance_join
@@ -117,3 +118,17 @@ def test_a_quadtree_splits_a_pile_down_to_its_last_depth(spark, max_depth):
 
 def test_a_quadtree_without_points_has_no_squares(spark):
     assert_rows(quadtree_cells(frames.points(spark, [])), [])
+
+
+def test_the_nearest_road_is_chosen_in_bounded_shares(spark, points, monkeypatch):
+    chosen, lookup = [], distance.lookup
+
+    def watched(rows, table, *options):
+        chosen.append(table)
+        return lookup(rows, table, *options)
+
+    monkeypatch.setattr(distance, "lookup", watched)
+    roads = frames.paths(spark, [[(0.0, y), (float(EAST), y)] for y in (0.5, 0.25, -0.25)], "road_id")
+    nearest = distance.nearest_shape(points, roads, "road_id", 0.5).drop("x", "y")
+    assert_rows(nearest, [(n, 1, 0.25) if n <= EAST else (n, None, None) for n in IDS])
+    assert fullest_task(chosen[0]) <= MOST_ROWS
