coverage_dissolve: merge each small cluster in one task

Symptom: coverage_dissolve wrote and read 346 MB of shuffle for 0.007 GB of coverage lines.
Evidence: On the large input, 119 MB were outlines copied to their grid cells for the self-join, 88 MB were 2.7 million rows of changes along edges, and 34 MB were border segments, although most clusters hold only a few polygons.
Fix: A cluster whose polygons times vertices fit spark.planara.taskRows is shuffled once, in shares that grow in number with the data, and is cut and traced where it lands. Larger clusters keep the grid join and the window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 842 -> 588 s, shuffle 3.25 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 2627 -> 1640 s, shuffle 21.80 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 844 -> 614 s, shuffle 3.21 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 107 MB.

@@ -1,8 +1,9 @@
 """The union of each group of polygons, as valid polygons without inner borders.
 
 A stretch of an edge is on the border of the union if the group fills exactly one of its sides. What fills them is
-found piece by piece and pair by pair, and summed along each edge by a window. So no task ever holds the polygons of
-a whole group: only the finished border of each cluster of polygons is gathered, to be joined into rings.
+found piece by piece and pair by pair, and summed along each edge. A small cluster of polygons is sent to one task,
+which does all of that without a further shuffle. A large one is paired by a grid join and summed by a window, so no
+task ever holds its polygons: only its finished border is gathered, to be joined into rings.
 
 A pile of polygons on one place is first merged in small batches, and the results again, so that its pairs stay few.
 """
@@ -10,6 +11,7 @@ A pile of polygons on one place is first merged in small batches, and the result
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +22,27 @@ from planara.functions.boxes import Box
 from planara.functions.edges import Edge
 from planara.functions.outlines import runs_near
 from planara.geometry import BOX
-from planara.kernels.arrays import Segments, pack, structs, unpack
+from planara.kernels.arrays import Segments, pack, run_starts, structs, unpack, unpack_edges
 from planara.kernels.cutting import BOTH, Stretches, cut
+from planara.kernels.neighbours import near_pairs
 from planara.kernels.rings import REGION_TYPE, trace
-from planara.kernels.udf import as_udf
+from planara.kernels.udf import as_udf, in_slices
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import collapse_copies, keep
 from planara.operators.components import connected_components
 from planara.operators.piles import ANCHOR, find_piles
 from planara.plans.cells import LEFT, RIGHT, CellIndex, join_own_boxes
 from planara.plans.frames import named, union_all
-from planara.plans.skew import lookup
-from planara.plans.staging import stage, stage_measured
+from planara.plans.shares import deal
+from planara.plans.skew import lookup, measure
+from planara.plans.staging import rereadable, stage, stage_measured
+from planara.session import broadcast_limit, task_rows
 
 _BATCH_POLYGONS = 8
+# The size of an index allows for at least this many copies of each row.
+_INDEXED_COPIES = 4
+# Small groups are merged side by side until their polygons times their edges add up to this much.
+_WORK_AT_ONCE = 1 << 17
 
 # At a position x, y on the edge x1, y1, x2, y2: how the numbers of polygons on its two sides change, and the
 # number of other edges that speak for the same stretch.
@@ -99,9 +108,35 @@ def _with_batches_merged(index: CellIndex) -> CellIndex:
 
 
 def _merged(index: CellIndex) -> DataFrame:
-    members = union_all([_border_segments(index), index.rows.select("_group", "n_copies")])
+    merged, large = _merge_small_groups(index)
+    members = union_all([_border_segments(large), large.rows.select("_group", "n_copies")])
     borders = members.groupBy("_group").agg(*named(n_pieces="sum(n_copies)", segments="collect_list(segment)"))
-    return _trace_borders(borders)
+    return merged.unionByName(_trace_borders(borders))
+
+
+def _merge_small_groups(index: CellIndex) -> tuple[DataFrame, CellIndex]:
+    """The union of each group that one task can merge, and an index of the polygons of all other groups.
+
+    A vertex is looked at no more than once for each polygon of its group, which bounds the work whatever overlaps.
+    """
+    spark, rows = index.rows.sparkSession, rereadable(index.rows.select("_group", "n_copies", *BOX, "outline"))
+    n_vertices = "aggregate(outline, 0D, (_count, _chain) -> _count + size(_chain.xs))"
+    work = rows.groupBy("_group").agg(*named(_work=f"count(*) * sum({n_vertices})"))
+    large = measure(work.where(f"_work > {task_rows(spark)}"))
+    marked = lookup(rows, large, ["_group"], "left")
+    if large.n_bytes > broadcast_limit(spark):
+        marked = stage(marked)
+
+    runs = "transform(outline, _chain -> struct(_chain.xs AS xs, _chain.ys AS ys))"
+    small = marked.where("_work IS NULL").selectExpr("_group", "n_copies", f"{runs} AS runs")
+    merged = (
+        deal(small, ["_group"], index.n_bytes() / _INDEXED_COPIES)
+        .groupBy("_group")
+        .agg(*named(n_pieces="sum(n_copies)", members="collect_list(runs)"))
+        .withColumn("region", as_udf(_united, REGION_TYPE)("members"))
+        .select("_group", "n_pieces", "region.*")
+    )
+    return merged, CellIndex.build(marked.where("_work IS NOT NULL").drop("_work"))
 
 
 def _merged_clusters(index: CellIndex) -> DataFrame:
@@ -170,3 +205,28 @@ def _as_changes(stretches: Stretches, counted: np.ndarray, n_rows: int) -> pa.Ar
 
 def _traced(segments: pa.Array) -> pa.Array:
     return trace(Segments(*unpack(segments, ("x1", "y1"), ("x2", "y2"))), len(segments))
+
+
+def _united(groups: pa.Array) -> pa.Array:
+    """The region that each list of polygons holds."""
+    (row,), edges = unpack(groups), unpack_edges(groups.flatten())
+    work = np.bincount(row, minlength=len(groups)) * np.bincount(row[edges.row], minlength=len(groups))
+    starts = np.flatnonzero(run_starts(np.cumsum(work) // _WORK_AT_ONCE))[1:]
+    parts = (groups[start:end] for start, end in pairwise([0, *starts, len(groups)]))
+    return pa.concat_arrays([trace(_joint_border(part), len(part)) for part in parts])
+
+
+def _joint_border(groups: pa.Array) -> Segments:
+    """What :func:`_border_segments` finds, for groups that are each at hand as a list of polygons."""
+    (own_row,), (pair_row, one, other) = unpack(groups), near_pairs(groups)
+    listed = pa.concat_arrays([in_slices(_own_changes)(groups.flatten()), in_slices(_mutual_changes)(one, other)])
+    source, low, high, position = unpack(listed, ("x1", "y1"), ("x2", "y2"), ("x", "y"))
+    row, onward = np.append(own_row, pair_row)[source], np.where(high.real < low.real, -position.real, position.real)
+    order = np.lexsort((onward, position.imag, high.imag, high.real, low.imag, low.real, row))
+    # The changes along an edge add up to nothing, so one running sum serves all edges.
+    on_left, on_right, hidden = (
+        np.cumsum(listed.flatten().field(count).to_numpy()[order]) > 0 for count in ("on_left", "on_right", "hidden")
+    )
+    here, ahead = position[order], np.roll(position[order], -1)
+    segments = Segments(row[order], np.where(on_left, here, ahead), np.where(on_left, ahead, here))
+    return segments.take((on_left != on_right) & ~hidden & (here != ahead))

@@ -10,12 +10,13 @@ from planara.kernels.arrays import Segments
 from planara.kernels.rings import trace
 from planara.operators.candidates import index_shapes
 from planara.operators.collections import duplicate_polygons
-from planara.operators.dissolve import dissolve, dissolve_clusters
+from planara.operators.dissolve import _border_segments, dissolve, dissolve_clusters
 from planara.operators.overlay import clip_to_tiles, lengths_within, overlap_areas
 from planara.operators.topology import connected_shapes, linking_pairs
 from planara.operators.validity import audit_polygons, measure_polygons, repair_shapes
 from planara.plans.cells import join_own_boxes
 from planara.raster.polygonize import polygonize
+from planara.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import frames, geometry
 from tests.support.comparing import assert_rows, rows_of
 from tests.support.frames import LATTICES, Lattice, ring
@@ -99,6 +100,41 @@ def test_a_group_can_be_dissolved_cluster_by_cluster(spark):
     assert_rows(clusters, [("a", 4, 3.0, 5), ("a", 2, 2.0, 5), ("a", 1, 1.0, 5)])
 
 
+def test_only_large_clusters_are_shuffled_edge_by_edge(spark, configure, monkeypatch):
+    n_spread = []
+
+    def counted(index):
+        n_spread.append(index.rows.count())
+        return _border_segments(index)
+
+    monkeypatch.setattr("planara.operators.dissolve._border_segments", counted)
+    configure({TASK_ROWS: 1000})
+    strip, couples = [[square(x, 0)] for x in range(30)], [[square(3 * x, y)] for x in range(50) for y in (5, 6)]
+    merged = dissolve(frames.polygons(spark, strip + couples).selectExpr("*", "1 AS batch"), ["batch"])
+    assert_rows(merged.selectExpr("n_pieces", "area", "size(polygons)"), [(130, 130.0, 51)])
+    assert n_spread == [len(strip)]
+
+
+def odd_groups(spark):
+    """Groups with a null key, repeated rows, crossed and flat rings, long outlines, and no geometry at all."""
+    shapes = [shape for grain in LATTICES.values() for shape in Lattice(7, size=5, **grain).polygons(60)]
+    shapes += [[wavy_disc(0, 10, 400), wavy_disc(0, 6, 90)], [wavy_disc(12, 4, 200)], [square(7, 0)], [square(0, 0)]]
+    rows = frames.polygons(spark, [*shapes, [ring((1, 1), (1, 1), (1, 1))]])
+    rows = rows.union(rows.where("id % 9 = 0")).unionByName(spark.range(999, 1000), allowMissingColumns=True)
+    return rows.selectExpr("*", "nullif(id div 4, 0) AS batch")
+
+
+def test_a_cluster_gives_the_same_vertices_in_one_task_as_in_many(spark, configure):
+    def merged():
+        clusters = dissolve_clusters(odd_groups(spark), ["batch"])
+        return rows_of(clusters.selectExpr("batch", "n_pieces", "area", region_text("polygons")))
+
+    in_one_task = merged()
+    assert {(46, 1, 0.0, None), (249, 1, 0.0, None)} < set(in_one_task)
+    configure({TASK_ROWS: 20, BROADCAST_BYTES: 0})
+    assert_rows(in_one_task, merged())
+
+
 def test_repair_keeps_both_loops_and_frees_a_stray_hole(spark):
     figure_eight, flat = [ring((0, 0), (2, 2), (2, 0), (0, 2))], [ring((0, 0), (1, 1), (2, 2))]
     pinched = [ring((0, 0), (2, 0), (1, 1), (3, 1), (2, 0), (4, 0), (4, 4), (0, 4))]
