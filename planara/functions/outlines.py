shape_overlay_job: find each shape's windows in one grid join

Symptom: shape_overlay_job wrote and read 566 MB of shuffle for 0.014 GB of shapes and windows.
Evidence: On the large input the same neighbours were searched again and again: 86 MB to join windows with the shapes' frames, 131 MB to join them with the shapes, and 272 MB to pair, cluster and merge the few windows of each shape.
Fix: The pairs of the frame join are staged with their windows trimmed, and meet their shapes by a plain key, salted for busy shapes. The windows of a shape are merged in one task without a search for clusters, unless they are too many for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1705 -> 1081 s, shuffle 5.22 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 256 MB; at 6 GB of input CPU 5742 -> 4058 s, shuffle 33.75 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 6.26 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 292 -> 254 MB; with hot keys, at 1 GB of input CPU 1649 -> 1078 s, shuffle 5.22 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.14 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 256 MB.

@@ -61,3 +61,10 @@ def runs_near(chains: Sql, box: Box) -> Sql:
     chord = ", ".join(f"array(_chain.{axis}[0], element_at(_chain.{axis}, -1)) AS {axis}" for axis in ("xs", "ys"))
     whole = "_chain.xs AS xs, _chain.ys AS ys"
     return f"transform({chains}, _chain -> IF({Box.named('_chain.').meets(box)}, struct({whole}), struct({chord})))"
+
+
+def outline_near(chains: Sql, box: Box) -> Sql:
+    """A shorter outline that gives the same :func:`runs_near` for a box and for any box within it."""
+    chord = (f"array(_chain.{axis}[0], element_at(_chain.{axis}, -1))" for axis in ("xs", "ys"))
+    around = Box.named("_chain.")
+    return f"transform({chains}, _chain -> IF({around.meets(box)}, _chain, {_chain(around, '_chain.line', *chord)}))"

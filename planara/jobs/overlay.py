@@ -6,12 +6,16 @@ from planara.analysis.coverage import SLIVER_AREA
 from planara.functions import measures, wkt
 from planara.functions.boxes import Box
 from planara.functions.literals import double
-from planara.operators.candidates import ShapeIndex, index_in_place
+from planara.functions.outlines import box_outline, outline_near
+from planara.operators.candidates import ShapeIndex, candidate_pairs, index_in_place
 from planara.operators.collections import keep
 from planara.operators.dissolve import dissolve
 from planara.operators.overlay import common_regions, difference, intersections
+from planara.plans.cells import LEFT, RIGHT
 from planara.plans.concurrency import together
 from planara.plans.frames import bind, union_all
+from planara.plans.shares import n_shares
+from planara.plans.skew import Measured, measure, salted_join
 from planara.plans.staging import stage, store
 from planara.sinks.tables import write_table
 from planara.sources.loading import Input, reporting_loader
@@ -32,7 +36,9 @@ def overlay_shapes(spark: SparkSession, shapes: DataFrame, windows: Input, outpu
             lambda: index_in_place(keep(load(windows, "wkt", "windows"), *details)),
             lambda: _whole_shapes(shapes, f"{output}/rejected/shapes"),
         )
-    regions = union_all([common_regions(windows, index_in_place(shapes)), _remainders(shapes, windows)])
+    frames = _frames(shapes)
+    near = _windows_near(windows, frames)
+    regions = union_all([_parts(windows, index_in_place(shapes), near), _remainders(shapes, windows, frames, near)])
     has_area = f"{measures.area_moments('_polygon')}.area >= {double(measures.SMALLEST_AREA)}"
     solid = bind(regions.where(f"area > {double(SLIVER_AREA)}"), "solid", f"filter(polygons, _polygon -> {has_area})")
     columns = ("shape_id", "window_id", "window_piece", "shape_payload", "window_payload", "area")
@@ -40,21 +46,48 @@ def overlay_shapes(spark: SparkSession, shapes: DataFrame, windows: Input, outpu
 
 
 def _whole_shapes(table: DataFrame, rejected: str) -> DataFrame:
-    """Each shape as one polygon that holds what any of its pieces holds."""
+    """Each shape as one polygon that holds what any of its pieces holds. ``shape_no`` is unique even if ids are not."""
     checked = store(check_wkt(table.selectExpr("shape_id", "wkt", "payload AS shape_payload")))
     write_table(checked.where("status != 'ok'").select("shape_id", "status"), rejected)
     pieces, names = checked.where("status = 'ok'"), ["shape_id", "shape_payload"]
-    merged = dissolve(pieces.where("geom_type != 'POLYGON'"), names).where("size(polygons) > 0")
+    merged = dissolve(pieces.where("geom_type != 'POLYGON'"), names, mostly_small=True).where("size(polygons) > 0")
     box = Box.around("flatten(flatten(polygons))")
     merged = merged.selectExpr(*names, "flatten(polygons) AS rings", *box.columns())
-    return stage(keep(pieces.where("geom_type = 'POLYGON'"), *names).unionByName(merged))
+    whole = keep(pieces.where("geom_type = 'POLYGON'"), *names).unionByName(merged)
+    return stage(whole.selectExpr("*", "monotonically_increasing_id() AS shape_no"))
 
 
-def _remainders(shapes: DataFrame, windows: ShapeIndex) -> DataFrame:
-    """Each shape less the union of the windows. These are clipped to a frame, wide enough to leave its edges uncut."""
+def _frames(shapes: DataFrame) -> ShapeIndex:
+    """A rectangle around each shape, wide enough to leave its edges uncut."""
     margin = "(maxx - minx + maxy - miny) / 64"
     frame = Box(f"minx - {margin}", f"miny - {margin}", f"maxx + {margin}", f"maxy + {margin}")
-    clipped = intersections(windows, index_in_place(shapes.selectExpr("shape_id", *frame.columns())))
-    covers = dissolve(clipped, ["shape_id"]).selectExpr("shape_id", "flatten(polygons) AS cover")
+    return index_in_place(shapes.selectExpr("shape_id", "shape_no", *frame.columns()))
+
+
+def _windows_near(windows: ShapeIndex, frames: ShapeIndex) -> Measured:
+    """Each window and frame whose boxes meet, with the window trimmed to its edges near the frame."""
+    trimmed = f"{outline_near('left_outline', RIGHT)} AS left_outline"
+    pairs = candidate_pairs(windows, frames)
+    return measure(pairs.selectExpr(*windows.attributes, *frames.attributes, *LEFT, *RIGHT, trimmed))
+
+
+def _parts(windows: ShapeIndex, shapes: ShapeIndex, near: Measured) -> DataFrame:
+    """The part of each shape under each window.
+
+    A window that meets a shape is ``near`` its frame, so no second grid join has to shuffle both collections.
+    """
+    if windows.cells.fits_broadcast() or shapes.cells.fits_broadcast():
+        return common_regions(windows, shapes)
+    nearby = near.rows.select("shape_no", *windows.attributes, *LEFT, "left_outline")
+    outlined = shapes.cells.prefixed("right_", ["outline"]).rows.select(*shapes.attributes, *RIGHT, "right_outline")
+    n_tasks = n_shares(nearby.sparkSession, near.n_bytes + shapes.cells.own_bytes())
+    pairs = salted_join(nearby, outlined, ["shape_no"], condition=LEFT.meets(RIGHT), n_tasks=n_tasks)
+    return common_regions(windows, shapes, pairs)
+
+
+def _remainders(shapes: DataFrame, windows: ShapeIndex, frames: ShapeIndex, near: Measured) -> DataFrame:
+    """Each shape less the union of the windows, which are clipped to its frame."""
+    clipped = intersections(windows, frames, near.rows.selectExpr("*", f"{box_outline(RIGHT)} AS right_outline"))
+    covers = dissolve(clipped, ["shape_id"], mostly_small=True).selectExpr("shape_id", "flatten(polygons) AS cover")
     covered = shapes.select("shape_id", "shape_payload", "rings").join(covers, "shape_id", "left")
     return difference(covered, "rings", "cover")

@@ -39,8 +39,6 @@ from planara.plans.staging import rereadable, stage, stage_measured
 from planara.session import broadcast_limit, task_rows
 
 _BATCH_POLYGONS = 8
-# The size of an index allows for at least this many copies of each row.
-_INDEXED_COPIES = 4
 # Small groups are merged side by side until their polygons times their edges add up to this much.
 _WORK_AT_ONCE = 1 << 17
 
@@ -52,18 +50,26 @@ _CHANGES = (
 )
 
 
-def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
+def dissolve(polygons: DataFrame, by: Sequence[str], mostly_small: bool = False) -> DataFrame:
     """One row per group, with ``n_pieces``, the merged ``polygons`` and their ``area``.
 
     Input rings may cross; each polygon is read by the even-odd rule. Parts without area are left out.
+    If the groups are ``mostly_small``, they are measured first, and only the large ones are searched for clusters.
     """
     summary = named(n_pieces="sum(n_pieces)", polygons="flatten(collect_list(polygons))", area="sum(area)")
-    return dissolve_clusters(polygons, by).groupBy(*by).agg(*summary)
+    return dissolve_clusters(polygons, by, mostly_small).groupBy(*by).agg(*summary)
 
 
-def dissolve_clusters(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like :func:`dissolve`, but with a row for each cluster of a group whose boxes are clear of all the rest."""
-    return _merged_clusters(_index_groups(polygons, by))
+def dissolve_clusters(polygons: DataFrame, by: Sequence[str], mostly_small: bool = False) -> DataFrame:
+    """Like :func:`dissolve`, but with a row for each cluster of a group whose boxes are clear of all the rest.
+
+    With ``mostly_small``, a group that one task can merge counts as one cluster.
+    """
+    index = _index_groups(polygons, by)
+    if not mostly_small:
+        return _merged_clusters(index)
+    merged, large = _merge_small_groups(index)
+    return merged.select("_group.*", "n_pieces", "polygons", "area").unionByName(_merged_clusters(large))
 
 
 def union_areas(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -130,7 +136,7 @@ def _merge_small_groups(index: CellIndex) -> tuple[DataFrame, CellIndex]:
     runs = "transform(outline, _chain -> struct(_chain.xs AS xs, _chain.ys AS ys))"
     small = marked.where("_work IS NULL").selectExpr("_group", "n_copies", f"{runs} AS runs")
     merged = (
-        deal(small, ["_group"], index.n_bytes() / _INDEXED_COPIES)
+        deal(small, ["_group"], index.own_bytes())
         .groupBy("_group")
         .agg(*named(n_pieces="sum(n_copies)", members="collect_list(runs)"))
         .withColumn("region", as_udf(_united, REGION_TYPE)("members"))

@@ -57,17 +57,22 @@ def overlap_areas(left: Shapes, right: Shapes, more_than: float = 0.0) -> DataFr
     return pairs.where(f"area > {double(more_than)}")
 
 
-def common_regions(left: Shapes, right: Shapes) -> DataFrame:
-    """The attributes of each two polygons whose boxes meet, with their common valid ``polygons`` and ``area``."""
+def common_regions(left: Shapes, right: Shapes, candidates: DataFrame | None = None) -> DataFrame:
+    """The attributes of each two polygons whose boxes meet, with their common valid ``polygons`` and ``area``.
+
+    A caller that has these pairs already passes them as ``candidates``, laid out like those of ``candidate_pairs``.
+    """
     left, right = index_both(left, right)
     attributes = left.attributes + right.attributes
-    pairs = _cut_pairs(candidate_pairs(left, right), attributes, "region", as_udf(_common_region, REGION_TYPE))
+    candidates = candidate_pairs(left, right) if candidates is None else candidates
+    pairs = _cut_pairs(candidates, attributes, "region", as_udf(_common_region, REGION_TYPE))
     return pairs.select(*attributes, "region.*")
 
 
-def intersections(left: Shapes, right: Shapes) -> DataFrame:
+def intersections(left: Shapes, right: Shapes, candidates: DataFrame | None = None) -> DataFrame:
     """The valid polygons that each two polygons have in common, as a collection with the attributes of both."""
-    polygons = common_regions(left, right).selectExpr("* EXCEPT (polygons, area)", "explode(polygons) AS rings")
+    regions = common_regions(left, right, candidates)
+    polygons = regions.selectExpr("* EXCEPT (polygons, area)", "explode(polygons) AS rings")
     return polygons.selectExpr("*", *Box.around("rings[0]").columns())
 
 

@@ -71,6 +71,10 @@ class CellIndex:
     def n_bytes(self) -> int:
         return sum(self.grid_bytes.values())
 
+    def own_bytes(self) -> float:
+        """A bound on the size of the rows without copies; ``grid_bytes`` allows for at least four of each."""
+        return self.n_bytes() / 4
+
     def finest_cell(self) -> float:
         """The width of the smallest cells in use, which is about that of the smaller boxes."""
         return _FINEST_CELL * 4 ** min(self.grid_bytes)

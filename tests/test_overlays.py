@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from planara.functions.wkt import region_text
+from planara.jobs.overlay import overlay_shapes
 from planara.kernels.arrays import Segments
 from planara.kernels.rings import trace
 from planara.operators.candidates import index_shapes
@@ -14,7 +15,7 @@ from planara.operators.dissolve import _border_segments, dissolve, dissolve_clus
 from planara.operators.overlay import clip_to_tiles, lengths_within, overlap_areas
 from planara.operators.topology import connected_shapes, linking_pairs
 from planara.operators.validity import audit_polygons, measure_polygons, repair_shapes
-from planara.plans.cells import join_own_boxes
+from planara.plans.cells import join_boxes, join_own_boxes
 from planara.raster.polygonize import polygonize
 from planara.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import frames, geometry
@@ -135,6 +136,59 @@ def test_a_cluster_gives_the_same_vertices_in_one_task_as_in_many(spark, configu
     assert_rows(in_one_task, merged())
 
 
+def test_small_groups_need_no_search_for_clusters(spark, configure, monkeypatch):
+    n_searched = []
+
+    def counted(index, on):
+        n_searched.append(index.rows.count())
+        return join_own_boxes(index, on)
+
+    def merged(**options):
+        groups = dissolve(odd_groups(spark), ["batch"], **options)
+        return rows_of(groups.selectExpr("batch", "n_pieces", "area", region_text("sort_array(polygons)")))
+
+    by_clusters = merged()
+    configure({TASK_ROWS: 1000})
+    monkeypatch.setattr("planara.operators.dissolve.join_own_boxes", counted)
+    assert_rows(merged(mostly_small=True), by_clusters, tolerance=1e-12)
+    assert max(n_searched) == 4
+
+
+def overlaid(spark, shapes: list, windows: list, output) -> list[tuple]:
+    table = frames.frame(spark, shapes, "shape_id bigint, wkt string, payload int")
+    pieces = frames.polygons(spark, windows, "line_id").selectExpr("*", "0 AS piece", "-70 AS payload")
+    regions = overlay_shapes(spark, table, pieces, str(output))
+    return rows_of(regions.select("shape_id", "window_id", "shape_payload", "area"))
+
+
+def test_an_overlay_of_large_tables_takes_one_grid_join(spark, configure, monkeypatch, tmp_path):
+    joins = []
+
+    def counted(*sides, **options):
+        joins.append(sides)
+        return join_boxes(*sides, **options)
+
+    monkeypatch.setattr("planara.operators.candidates.join_boxes", counted)
+    configure({BROADCAST_BYTES: 0})
+    disc, twice, flat = [wavy_disc(100, 10, 400)], square(0, 0, 4), ring((0, 0), (1, 1), (2, 2))
+    rings = [twice, twice, square(2, 2, 4), square(20, 0), square(30, 0, 2), flat, square(109, 0, 3)]
+    shapes = [(key, geometry.to_text([one]), None) for key, one in zip([1, 1, None, 2, 2, 3, 4], rings)]
+    # The broken text is made up. The third window stops just short of its shape.
+    shapes += [(5, None, 0), (6, "POLYGON ((0 0", 0)]
+    windows = [[square(3, 3, 2)], [square(3, 3, 2)], [square(21 + 2**-7, 0)], disc]
+    under_disc = geometry.common_area(disc, [rings[-1]])
+    expected = [(1, 0, 1.0), (1, 1, 1.0), (1, None, 15.0)] * 2 + [(None, 0, 4.0), (None, 1, 4.0), (None, None, 16.0)]
+    expected += [(2, None, 1.0), (2, None, 4.0), (4, 3, under_disc), (4, None, 9 - under_disc)]
+    found = overlaid(spark, shapes, windows, tmp_path)
+    assert_rows(found, [(key, window, None, area) for key, window, area in expected], tolerance=1e-9)
+    assert len(joins) == 1
+
+
+def test_an_overlay_without_windows_or_without_shapes(spark, as_if_huge, tmp_path):
+    assert overlaid(spark, [(1, geometry.to_text([square(0, 0)]), 5)], [], tmp_path) == [(1, None, 5, 1.0)]
+    assert overlaid(spark, [], [[square(0, 0)]], tmp_path) == []
+
+
 def test_repair_keeps_both_loops_and_frees_a_stray_hole(spark):
     figure_eight, flat = [ring((0, 0), (2, 2), (2, 0), (0, 2))], [ring((0, 0), (1, 1), (2, 2))]
     pinched = [ring((0, 0), (2, 0), (1, 1), (3, 1), (2, 0), (4, 0), (4, 4), (0, 4))]
