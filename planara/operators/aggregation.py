stream_zone_transitions: stop reshuffling whole probe rows

Symptom: stream_zone_transitions wrote and read 749 MB of shuffle for 0.064 GB of probes and zones.
Evidence: On the large input whole probes were shuffled once for each of three zone grids (211 MB), again with every match (139 MB), and three more times to find the probe before each (109 MB).
Fix: Probes go through the zone join as id and position, and skip a grid of few wide zones unless they lie in one of its boxes; those boxes are broadcast only within the session's measured limit. Short tracks are shuffled once, and only long ones are still cut into runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 1156 s, shuffle 7.38 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 311 MB; at 6 GB of input CPU 5655 -> 5518 s, shuffle 52.04 -> 34.26 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 12.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1367 -> 1253 s, shuffle 7.59 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.93 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 244 MB.

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from planara.functions.literals import Sql
 from planara.functions.quantiles import cuts_of, interval
 from planara.geometry import Kind, kind_of
-from planara.operators.candidates import Shapes, index_shapes
+from planara.operators.candidates import ShapeIndex, Shapes, index_shapes, require_distinct
 from planara.operators.collections import collapse_copies, keep, per_geometry
 from planara.operators.crowds import partial_counts
 from planara.operators.joins import Predicate, spatial_join
 from planara.operators.points import locate_points
 from planara.plans.frames import named, union_all
-from planara.plans.shares import deal, in_shares
+from planara.plans.shares import deal, in_shares, narrow
 from planara.plans.skew import lookup, measure
 from planara.plans.staging import rereadable
 from planara.session import task_rows
@@ -41,11 +41,16 @@ def count_per_window(
     return per_geometry(windows, count, "left").fillna(0, list(counts))
 
 
-def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggregates: Sql) -> DataFrame:
+def per_point(
+    windows: Shapes, points: DataFrame, eligible: Sql = "true", key: str | None = None, **aggregates: Sql
+) -> DataFrame:
     """Every point with aggregates over the windows that hold it. The attributes of the points must tell them apart.
 
     Each point also takes part once with nulls for the window, so that no join is needed to keep those without a
     match. Points that are not ``eligible`` match nothing.
+
+    If one column, the ``key``, tells the points apart, their other attributes are not shuffled through the join.
+    ``eligible`` may then use only the key and position of a point, and the aggregates only the key.
     """
     windows = index_shapes(windows)
 
@@ -55,12 +60,24 @@ def per_point(windows: Shapes, points: DataFrame, eligible: Sql = "true", **aggr
     if windows.cells.fits_broadcast():
         # Matches arise in the task of their point, and a union of equally partitioned frames keeps them there.
         matches = with_matches(in_shares(points))
+    elif key:
+        return _per_key(windows, points, eligible, key, aggregates)
     else:
         staged, n_bytes = measure(points)
         matches = deal(with_matches(staged), points.columns, n_bytes)
     return matches.groupBy(*points.columns).agg(*named(**aggregates))
 
 
+def _per_key(windows: ShapeIndex, points: DataFrame, eligible: Sql, key: str, aggregates: dict[str, Sql]) -> DataFrame:
+    """Join bare positions. The one row with which a point takes part itself brings its other columns."""
+    require_distinct(windows.attributes, points.columns)
+    staged = measure(points)
+    found = spatial_join(windows, narrow(staged, key, "x", "y")).where(eligible).drop("x", "y")
+    own = {name: f"any_value({name}, true)" for name in points.columns if name != key}
+    matches = deal(union_all([found, staged.rows]), [key], staged.n_bytes)
+    return matches.groupBy(key).agg(*named(**own, **aggregates)).select(*points.columns, *aggregates)
+
+
 def list_matches(pairs: DataFrame, window: Sequence[str], object_key: str, longest: int) -> DataFrame:
     """Each matched window with ``n_objects`` and the ascending, comma-joined ``object_ids``.
 

@@ -31,6 +31,10 @@ class ShapeIndex:
     def attribute_rows(self) -> DataFrame:
         return self.cells.rows.select(*self.attributes)
 
+    def screened(self) -> "ShapeIndex":
+        """The same index, made ready at the cost of a scan to turn away far points before they are shuffled."""
+        return replace(self, cells=self.cells.screened())
+
 
 Shapes = DataFrame | ShapeIndex
 

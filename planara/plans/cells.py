@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from planara.functions.boxes import Box
 from planara.functions.literals import Sql, double
 from planara.plans.frames import union_all
-from planara.plans.shares import deal, in_shares, n_shares
+from planara.plans.shares import deal, in_shares, measure_whole, n_shares
 from planara.plans.sizes import row_bytes
-from planara.plans.skew import SALTS, measure, salted_join
-from planara.plans.staging import rereadable, stage_measured
+from planara.plans.skew import SALTS, Measured, lookup, salted_join
+from planara.plans.staging import rereadable, stage, stage_measured
 from planara.session import broadcast_limit
 
 LEFT, RIGHT = Box.named("left_"), Box.named("right_")
@@ -46,11 +46,13 @@ class CellIndex:
     """Staged rows with a box, an ``entry`` number and the number of their ``grid``, for any number of joins.
 
     ``grid_bytes`` bounds the size of each grid's rows once they are copied to all of their cells.
+    A ``screen`` holds the bare boxes of some grids, cell by cell, and fits a broadcast.
     """
 
     rows: DataFrame
     grid_bytes: dict[int, int]
     prefix: str = ""
+    screen: "CellIndex | None" = None
 
     @classmethod
     def build(cls, boxes: DataFrame, entry: Sql | None = None, more_bytes: Sql = "0") -> "CellIndex":
@@ -82,6 +84,23 @@ class CellIndex:
     def fits_broadcast(self) -> bool:
         return self.n_bytes() <= broadcast_limit(self.rows.sparkSession)
 
+    def screened(self) -> "CellIndex":
+        """The same index with a screen for the grids of few but detailed shapes, which cannot be broadcast whole.
+
+        A point is shuffled for such a grid only if it lies in one of its boxes.
+        """
+        limit = broadcast_limit(self.rows.sparkSession)
+        if not (large := [grid for grid, n_bytes in self.grid_bytes.items() if n_bytes > limit]):
+            return self
+        boxes = _with_cells(self.rows.selectExpr("grid AS _grid", *Box.named()), Box.named())
+        sizes = dict(boxes.groupBy("_grid").agg(F.expr(f"sum({row_bytes(boxes.schema)})")).collect())
+        by_bytes = sorted(sizes.keys() & large, key=sizes.get)
+        few = [grid for grid, total in zip(by_bytes, accumulate(map(sizes.get, by_bytes))) if total <= limit]
+        if not few:
+            return self
+        kept = stage(boxes.where(f"array_contains({_listed(few)}, _grid)"))
+        return replace(self, screen=CellIndex(kept, {grid: sizes[grid] for grid in few}))
+
     def prefixed(self, prefix: str, also: Sequence[str]) -> "CellIndex":
         """The same index with a prefix on the names of its own columns and of some others."""
         renamed = {name: prefix + name for name in ("entry", "grid", *Box.named(), *also)}
@@ -122,12 +141,21 @@ def join_points(
     ``refine`` is applied where the pairs arise, and may group by all their scalar columns. Unless the points are few
     enough to be broadcast, they are dealt into bounded shares for it: a task then holds the pairs of one share only.
     """
-    points, n_bytes = (points, math.inf) if index.fits_broadcast() else measure(points)
+    points, n_bytes = (points, math.inf) if index.fits_broadcast() else measure_whole(points)
+    keyed_bytes, in_box = _KEYED_POINT_GROWTH * n_bytes, Box.named().holds(x, y)
 
-    def guests(rows: DataFrame, grids: list[int]) -> DataFrame:
+    def keyed(rows: DataFrame, grids: list[int]) -> DataFrame:
         return _with_cells(rows.selectExpr("*", f"explode({_listed(grids)}) AS _grid"), Box.point(x, y))
 
-    keyed_bytes, in_box = _KEYED_POINT_GROWTH * n_bytes, Box.named().holds(x, y)
+    def guests(rows: DataFrame, grids: list[int]) -> DataFrame:
+        screened = [grid for grid in grids if index.screen and grid in index.screen.grid_bytes]
+        if not screened:
+            return keyed(rows, grids)
+        boxes = Measured(index.screen.rows, index.screen.n_bytes())
+        admitted = lookup(keyed(rows, screened), boxes, _CELL_KEY, "left_semi", in_box)
+        others = [grid for grid in grids if grid not in screened]
+        return admitted.unionByName(keyed(rows, others)) if others else admitted
+
     visit = partial(_visit, partial(guests, points), keyed_bytes, index, list(index.grid_bytes), in_box, on)
     if not refine:
         return union_all(pairs.drop(*_PLACEMENT) for pairs in visit())

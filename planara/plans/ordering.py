@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planara.plans.frames import named
-from planara.plans.shares import n_shares, sized
-from planara.plans.skew import lookup
+from planara.plans.shares import deal, n_shares, sized
+from planara.plans.sizes import row_bytes
+from planara.plans.skew import lookup, measure
 from planara.plans.staging import stage
+from planara.session import broadcast_limit, task_bytes
 
 # There is at most one row for each border between two runs.
 _BORDER_TABLE_BYTES = 64 << 20
+# A key that fills at most this much of a share stays whole.
+_SHARE_OF_A_SHORT_KEY = 1 / 8
+# Whole keys fill their tasks less evenly than runs do, so they get this many times the room.
+_ROOM_FOR_WHOLE_KEYS = 1.5
 
 
 def in_runs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -27,7 +33,23 @@ def in_runs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add the ``previous`` value in the order of each key, null for its first row. Runs pass on their last row."""
+    """Add the ``previous`` value in the order of each key, null for its first row.
+
+    The rows of a short key are shuffled once. Only long keys are cut into runs, which takes further shuffles.
+    """
+    spark, (rows, n_bytes) = rows.sparkSession, sized(rows)
+    sizes = rows.groupBy(key).agg(*named(_bytes=f"sum({row_bytes(rows.schema)})"))
+    long_keys = measure(sizes.where(f"_bytes > {_SHARE_OF_A_SHORT_KEY * task_bytes(spark)}"))
+    marked, is_long = lookup(rows, long_keys, [key], "left"), f"(_bytes IS NOT NULL OR {key} IS NULL)"
+    if long_keys.n_bytes > broadcast_limit(spark):
+        marked = stage(marked)
+    short = deal(marked.where(f"NOT {is_long}").drop("_bytes"), [key], _ROOM_FOR_WHOLE_KEYS * n_bytes)
+    short = short.selectExpr("*", f"lag({value}) OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS previous")
+    return short.unionByName(_previous_in_runs(marked.where(is_long).drop("_bytes"), key, order, value))
+
+
+def _previous_in_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Runs pass on their last row."""
     runs, own = in_runs(rows, key, order), f"struct({', '.join(order)}, {value})"
     lasts = runs.groupBy(key, "run").agg(*named(last=f"max({own})"))
     passed = lasts.selectExpr(key, "run", f"lag(last) OVER (PARTITION BY {key} ORDER BY run) AS _passed")

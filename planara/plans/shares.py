@@ -16,6 +16,8 @@ from planara.session import task_bytes
 
 # The sizes of the frames that are partitioned by some of their columns into bounded shares, or that fit one share.
 _dealt: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# For frames with some of the columns of a staged table, the size of that table.
+_narrowed: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def n_shares(spark: SparkSession, n_bytes: float) -> int | None:
@@ -45,6 +47,18 @@ def sized(rows: DataFrame) -> Measured:
     return Measured(rows, _dealt[rows]) if rows in _dealt else measure(rows)
 
 
+def narrow(table: Measured, *columns: str) -> DataFrame:
+    """Some columns of a table. Their rows find as many partners in a join as whole ones, so they get as many tasks."""
+    rows = table.rows.select(*columns)
+    _narrowed[rows] = table.n_bytes
+    return rows
+
+
+def measure_whole(rows: DataFrame) -> Measured:
+    """Like :func:`measure`, but rows from :func:`narrow` have the size of their table and are not read for it."""
+    return Measured(rows, _narrowed[rows]) if rows in _narrowed else measure(rows)
+
+
 def in_shares(rows: DataFrame) -> DataFrame:
     """The rows, ready to be grouped by all of their columns in bounded shares. No rows are dealt twice."""
     if rows not in _dealt and not rows.isStreaming:

@@ -5,9 +5,9 @@ reported. Each batch therefore stores its probes as visits, with the zones that
 the tracks that it affects.
 
 Visits are filed by day, and a compact calendar tells on which days each device was seen. A batch thus opens only the
-days it brings and, for each device, the active days next to them, however long the history is. Tracks are cut by row
-count, so even the busiest device is spread over many tasks. Zones with the same geometry are tracked as one, and told
-apart only in the result.
+days it brings and, for each device, the active days next to them, however long the history is. Long tracks are cut by
+row count, so even the busiest device is spread over many tasks. Zones with the same geometry are tracked as one, and
+told apart only in the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
         zones = with_fingerprint(keep(load(zones, "polygons"), "line_id AS zone_id"))
         index, copies = together(
             spark,
-            lambda: index_shapes(keep(zones, "fingerprint").dropDuplicates(["fingerprint"])),
+            lambda: index_shapes(keep(zones, "fingerprint").dropDuplicates(["fingerprint"])).screened(),
             lambda: measure(zones.select("fingerprint", "zone_id")),
         )
     visits = DailyLog(spark, f"{output}/visits", _VISIT_SCHEMA)
@@ -53,8 +53,9 @@ def track_zone_transitions(spark: SparkSession, probes: Feed, zones: Input, outp
     def handle(arrived: DataFrame, batch: int) -> None:
         if batch <= transitions.version:
             return
-        placed = per_point(index, once(arrived, "device_id", "observed_at"), zones="collect_list(fingerprint)")
-        placed = stage(_with_day(placed))
+        distinct = once(arrived, "device_id", "observed_at")
+        placed = per_point(index, distinct, key="point_id", zones="collect_list(fingerprint)")
+        placed = stage(_with_day(placed.drop("x", "y")))
         new_days = stage(placed.groupBy("device_id").agg(*named(days="collect_set(day)")))
         together(
             spark, lambda: visits.append(placed, ["device_id"]), lambda: calendar.merge(new_days, _all_days, batch)

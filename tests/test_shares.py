@@ -12,6 +12,7 @@ from planara.analysis.districts import tag_with_district
 from planara.jobs.places import join_on_grid, save_on_grid
 from planara.jobs.trips import split_trips
 from planara.operators import distance
+from planara.operators.aggregation import per_point
 from planara.operators.grids import quadtree_cells
 from planara.plans.ordering import in_runs, with_previous
 from planara.queries.joins import shape_distance_join
@@ -56,6 +57,38 @@ def test_a_longer_track_is_sorted_in_more_runs(points):
     assert fullest_task(runs.selectExpr("rank() OVER (PARTITION BY device_id, run ORDER BY x)")) <= MOST_ROWS
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20])
+def test_only_long_tracks_are_cut_into_runs(points, configure, monkeypatch, broadcast_bytes):
+    n_cut = []
+
+    def counted(rows, *keys):
+        n_cut.append(rows.count())
+        return in_runs(rows, *keys)
+
+    monkeypatch.setattr("planara.plans.ordering.in_runs", counted)
+    configure({BROADCAST_BYTES: broadcast_bytes})
+    # One device sends a fifth of all rows, and the others five each.
+    tracks = points.selectExpr("point_id", "x", "IF(point_id < 600, 0, point_id div 5) AS device_id")
+    previous = with_previous(tracks, "device_id", ["x"], "point_id").select("point_id", "previous")
+    assert_rows(previous, [(n, n - 1 if n % 5 or 0 < n < 600 else None) for n in IDS])
+    assert n_cut == [600] and fullest_task(previous) <= MOST_ROWS
+
+
+def test_previous_values_of_null_keys_null_values_and_repeated_rows(spark):
+    rows = [(None, 1, 7), (1, None, 3), (1, 1, None), (1, 2, 5), (1, 2, 5)]
+    tracks = frames.frame(spark, rows, "device_id bigint, x int, level int")
+    expected = [(*row, previous) for row, previous in zip(rows, [None, None, 3, None, 5])]
+    assert_rows(with_previous(tracks, "device_id", ["x"], "level"), expected)
+    assert_rows(with_previous(tracks.where("x > 9"), "device_id", ["x"], "level"), [])
+
+
+def test_points_with_a_key_keep_their_nulls(spark, as_if_huge):
+    rows = [(None, 1.0, 0.0, "a"), (1, 1.0, 0.0, None), (2, None, 0.0, ""), (3, -5.0, 0.0, "b")]
+    points = frames.frame(spark, rows, "point_id bigint, x double, y double, name string")
+    counted = per_point(frames.polygons(spark, [STRIP, STRIP]), points, key="point_id", n_windows="count(id)")
+    assert_rows(counted, [(*row, n) for row, n in zip(rows, [2, 2, 0, 0])])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20])
 def test_saved_points_meet_their_windows_in_bounded_shares(spark, points, configure, tmp_path, broadcast_bytes):
     configure({BROADCAST_BYTES: broadcast_bytes})

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from planara.files import Files
 from planara.geometry import Envelope
+from planara.plans.skew import salted_join
 from planara.raster.canvas import Canvas
+from planara.session import BROADCAST_BYTES
 from planara.sinks.incremental import DailyLog
 from planara.sources import swaths
 from planara.sources.probes import PROBE_SCHEMA
@@ -127,6 +129,26 @@ def test_late_probes_withdraw_and_add_transitions(spark, landing, interrupted):
     assert_rows(job(), expected)
 
 
+def test_probes_are_shuffled_bare_and_not_for_wide_zones_that_they_miss(spark, landing, configure, monkeypatch):
+    shuffled = []
+
+    def watched(guests, *rest, **options):
+        shuffled.append(([name for name in guests.columns if not name.startswith("_")], guests.count()))
+        return salted_join(guests, *rest, **options)
+
+    monkeypatch.setattr("planara.plans.cells.salted_join", watched)
+    configure({BROADCAST_BYTES: 500})
+    small = [geometry.rectangle(x, 0.5, x + 1, 1.5) for x in range(0, 20, 2)]
+    zones = frames.polygons(spark, [*small, geometry.rectangle(18, -20, 70, 20)], "line_id")
+    track = [probe(n, at(5, n), x) for n, x in enumerate([0.5, 1.5, 18.0, 70.0, 71.0])]
+    odd = [track[2], probe(5, None, 0.5), probe(6, at(6), None), probe(7, at(6), 0.5, device=None)]
+    landing.deliver(track + odd)
+    found = track_zone_transitions(spark, landing.feed, zones, landing.output)
+    expected = [(0, 0, "enter"), (1, 0, "exit"), (2, 9, "enter"), (2, 10, "enter"), (3, 9, "exit"), (4, 10, "exit")]
+    assert_rows(found.select("point_id", "zone_id", "transition"), expected)
+    assert shuffled == [(["point_id", "x", "y"], len(track) + 2)]
+
+
 def test_neither_clouds_nor_older_passes_replace_a_temperature(spark, landing):
     granules = frames.frame(
         spark,
